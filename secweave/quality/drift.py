@@ -1,0 +1,35 @@
+"""Schema drift in delivered files."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from secweave.functions.codes import first_label
+from secweave.sources.csv_feeds import FEEDS, Feed
+
+_FIRST_LINE = r"\A﻿?+(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)"
+
+
+def header_drift(deliveries: DataFrame, feeds: Iterable[Feed] = FEEDS.values()) -> DataFrame:
+    """The columns that each file of an inbox table lacks, adds or moves, with positions from 1."""
+    columns = F.coalesce(*(F.when(F.col("feed") == feed.name, F.lit(feed.schema.names)) for feed in feeds))
+    headers = deliveries.select(
+        "file_name", columns.alias("expected"), F.regexp_extract("content", _FIRST_LINE, 1).alias("header")
+    ).where(F.col("expected").isNotNull() & (F.col("header") != ""))
+    names = headers.withColumn("found", F.split(F.lower("header"), ",")).withColumn(
+        "column_name", F.explode(F.array_union("expected", "found"))
+    )
+    expected, found = (
+        F.nullifzero(F.array_position(side, F.col("column_name"))).cast("int") for side in ("expected", "found")
+    )
+    finding = first_label({"missing": found.isNull(), "unexpected": expected.isNull(), "moved": expected != found})
+    return names.select(
+        "file_name",
+        "column_name",
+        finding.alias("finding"),
+        expected.alias("expected_position"),
+        found.alias("found_position"),
+    ).dropna(subset="finding")
