@@ -19,7 +19,13 @@ from secweave.operators.lookups import (
 )
 from secweave.operators.sequences import position, with_sequence
 from secweave.plans import target
-from secweave.plans.class_map import CLASS_TARGETS, CLASS_TIEBREAK, fallback_targets, with_target_class
+from secweave.plans.class_map import (
+    CLASS_TARGETS,
+    CLASS_TIEBREAK,
+    fallback_targets,
+    fill_unknown_class,
+    with_target_class,
+)
 from secweave.plans.options import Options
 from secweave.plans.strategy_map import STRATEGY_TARGETS, map_strategies, rank_strategies
 from secweave.sources.scratch import materialize
@@ -124,9 +130,8 @@ def crosswalk_change_impact(
     rows = affected.select(key).dropna().distinct()
     for side, class_map in {"old": old_map, "new": new_map}.items():
         strategies = map_strategies(affected, class_map, strategy_crosswalk, options)
-        mapped = lookup(
-            with_target_class(rows, class_map, options), strategies.select("security_id", "tgt_strategy_code"), "security_id"
-        )
+        classed = fill_unknown_class(with_target_class(rows, class_map), options)
+        mapped = lookup(classed, strategies.select("security_id", "tgt_strategy_code"), "security_id")
         rows = mapped.select(
             *rows.columns,
             F.col("tgt_asset_class_code").alias(f"{side}_class_code"),

@@ -15,17 +15,35 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # Bounds the broadcast of hot keys. A key outside this many holds under 1/50,000 of the rows.
 MAX_HOT_KEYS = 50_000
 
+WORTH_SPREADING_BYTES = 2**20
+ROW_GROUP_BYTES = 128 * 2**20
+
 SPLITS = "_splits"
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the planner's size for the rows is within `spark.sql.autoBroadcastJoinThreshold`.
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size for the rows.
 
     For stored data this is the size of the files. For derived data it errs on the large side,
     because filters and aggregates are assumed to remove nothing.
     """
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a mid-sized table out to all cores before costly work on each row.
+
+    Such a table is often one Parquet row group, which a single task would process alone. Larger
+    tables split by themselves and smaller ones are not worth a shuffle, so both are left as they are.
+    """
+    if not WORTH_SPREADING_BYTES < estimated_bytes(table) < ROW_GROUP_BYTES:
+        return table
+    return table.repartition(min(table.sparkSession.sparkContext.defaultParallelism, 64))
 
 
 def measured(rows: DataFrame) -> DataFrame:

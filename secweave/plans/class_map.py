@@ -15,6 +15,9 @@ from secweave.plans.options import Options
 CLASS_TARGETS = ["tgt_asset_class", "tgt_asset_class_code", "mapping_priority"]
 CLASS_TIEBREAK = ["tgt_asset_class_code", "tgt_asset_class"]
 
+# What a security takes from the class map.
+FROM_CLASS_MAP = ["tgt_asset_class_code", "tgt_asset_class", "mapping_method"]
+
 _DESCRIPTION = ["asset_class_code", "asset_class_name", "top_level_code", "top_level_name", "hierarchy_path"]
 
 
@@ -59,15 +62,15 @@ def map_asset_classes(classes: DataFrame, crosswalk: DataFrame, options: Options
     return add_audit_columns(winners, {}, "mapped_at", options.run_time)
 
 
-def with_target_class(securities: DataFrame, class_map: DataFrame, options: Options) -> DataFrame:
+def with_target_class(securities: DataFrame, class_map: DataFrame) -> DataFrame:
     """Add each staged security's target class and `mapping_method`, all null for an unknown class."""
-    unknown = {
-        "tgt_asset_class_code": target.FALLBACK_CLASS_CODE,
-        "tgt_asset_class": options.fallback_label,
-        "mapping_method": target.FALLBACK,
-    }
-    targets = class_map.select("src_asset_class_code", *unknown)
-    classed = lookup(securities, targets, {"asset_class_code": "src_asset_class_code"})
-    if options.fill_unknown:
-        return fill_defaults(classed, unknown, where=F.col("mapping_method").isNull())
-    return classed
+    targets = class_map.select("src_asset_class_code", *FROM_CLASS_MAP)
+    return lookup(securities, targets, {"asset_class_code": "src_asset_class_code"})
+
+
+def fill_unknown_class(classed: DataFrame, options: Options) -> DataFrame:
+    """Send the rows of an unknown class to the fallback, if the options ask for that."""
+    if not options.fill_unknown:
+        return classed
+    fallback = (target.FALLBACK_CLASS_CODE, options.fallback_label, target.FALLBACK)
+    return fill_defaults(classed, dict(zip(FROM_CLASS_MAP, fallback)), where=F.col("mapping_method").isNull())

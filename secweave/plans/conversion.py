@@ -6,8 +6,9 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from secweave.operators.skew import spread
 from secweave.plans import mart
-from secweave.plans.class_map import map_asset_classes, with_target_class
+from secweave.plans.class_map import FROM_CLASS_MAP, fill_unknown_class, map_asset_classes, with_target_class
 from secweave.plans.options import Options
 from secweave.plans.staging import stage_asset_classes, stage_securities
 from secweave.plans.strategy_map import map_strategies
@@ -53,12 +54,12 @@ class Conversion:
         if "securities_mart" in self._relations or needed.intersection(mart.FROM_STRATEGY_MAP):
             return self["securities_mart"].select(*names)
         rows = self["stage_securities"]
-        if needed.intersection(mart.FROM_CLASS_MAP):
-            rows = with_target_class(rows, self["map_asset_classes"], self.options)
+        if needed.intersection(FROM_CLASS_MAP):
+            rows = fill_unknown_class(with_target_class(rows, self["map_asset_classes"]), self.options)
         return mart.to_layout(rows, self.options, layout)
 
     def _stage_securities(self) -> DataFrame:
-        return stage_securities(self["securities"], self.options.strict)
+        return stage_securities(spread(self["securities"]), self.options.strict)
 
     def _stage_asset_classes(self) -> DataFrame:
         return stage_asset_classes(self["asset_classes"], self.options.strict)

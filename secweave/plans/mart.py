@@ -11,14 +11,13 @@ from secweave.functions.codes import encode_status, recode_values
 from secweave.operators.columns import TargetColumn, add_audit_columns, conform_schema
 from secweave.operators.lookups import lookup
 from secweave.plans import target
-from secweave.plans.class_map import with_target_class
+from secweave.plans.class_map import fill_unknown_class, with_target_class
 from secweave.plans.options import Options
 from secweave.plans.strategy_map import STRATEGY_TARGETS, map_strategies, with_target_strategy
 
 FULL_LAYOUT = (*target.MART_LAYOUT, *target.AUDIT_LAYOUT)
 
-# What the mart takes from each mapping level.
-FROM_CLASS_MAP = ["tgt_asset_class_code", "tgt_asset_class", "mapping_method"]
+# What a security takes from the strategy map.
 FROM_STRATEGY_MAP = [*STRATEGY_TARGETS, "strategy_mapping_method"]
 
 
@@ -56,7 +55,8 @@ def with_targets(
     securities: DataFrame, class_map: DataFrame, strategy_crosswalk: DataFrame, options: Options
 ) -> DataFrame:
     """Add both mapping levels row by row."""
-    rows = with_target_strategy(with_target_class(securities, class_map, options), strategy_crosswalk)
+    rows = with_target_strategy(with_target_class(securities, class_map), strategy_crosswalk, options)
+    rows = fill_unknown_class(rows, options)
     has_id = F.col("security_id").isNotNull()
     return rows.withColumns({name: F.when(has_id, F.col(name)) for name in FROM_STRATEGY_MAP})
 

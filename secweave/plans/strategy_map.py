@@ -9,7 +9,7 @@ from secweave.operators.columns import add_audit_columns, fill_defaults
 from secweave.operators.lookups import lookup, lookup_group_default
 from secweave.operators.ranking import dedupe_by_priority, rank_group_defaults
 from secweave.plans import target
-from secweave.plans.class_map import with_target_class
+from secweave.plans.class_map import fill_unknown_class, with_target_class
 from secweave.plans.options import Options
 
 STRATEGY_TARGETS = ["tgt_strategy_code", "tgt_strategy_desc"]
@@ -22,11 +22,12 @@ def rank_strategies(crosswalk: DataFrame) -> DataFrame:
     return rank_group_defaults(crosswalk.select("tgt_asset_class_code", *_ENTRY), "tgt_asset_class_code", _ENTRY)
 
 
-def with_target_strategy(classed: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def with_target_strategy(classed: DataFrame, crosswalk: DataFrame, options: Options) -> DataFrame:
     """Add the strategy that each row of `with_target_class` earns by its own codes.
 
     That is the best entry for its strategy code, else its target class's default, else the
-    fallback. A known strategy in an unknown class earns none: the added columns are null.
+    fallback. Unless `fill_unknown` is on, a known strategy in an unknown class earns none: the
+    added columns are null.
     """
     entries = crosswalk.select("src_strategy_code", *_ENTRY)
     best = dedupe_by_priority(entries, ["src_strategy_code"], "mapping_priority")
@@ -49,17 +50,18 @@ def with_target_strategy(classed: DataFrame, crosswalk: DataFrame) -> DataFrame:
         rows, {"tgt_strategy_code": target.FALLBACK_STRATEGY_CODE, "tgt_strategy_desc": target.FALLBACK_STRATEGY_LABEL}
     )
     direct = {**{name: F.col("own")[name] for name in _ENTRY}, "strategy_mapping_method": F.lit(target.DIRECT)}
-    class_is_known = F.col("mapping_method").isNotNull()
+    has_class = F.col("mapping_method").isNotNull() | F.lit(options.fill_unknown)
     return rows.withColumns(
-        {name: F.when(F.col("own").isNull(), F.col(name)).when(class_is_known, own) for name, own in direct.items()}
+        {name: F.when(F.col("own").isNull(), F.col(name)).when(has_class, own) for name, own in direct.items()}
     ).drop("own")
 
 
 def map_strategies(securities: DataFrame, class_map: DataFrame, crosswalk: DataFrame, options: Options) -> DataFrame:
     """Give every security id one target strategy: the best that any of its staged rows earns."""
     codes = securities.select("security_id", "asset_class_code", "sub_asset_class_code")
-    rows = with_target_strategy(with_target_class(codes, class_map, options), crosswalk)
+    rows = with_target_strategy(with_target_class(codes, class_map), crosswalk, options)
     method = F.col("strategy_mapping_method")
+    rows = fill_unknown_class(rows, options)
     rows = fill_defaults(rows, {"tgt_asset_class_code": target.FALLBACK_CLASS_CODE}, where=method != target.DIRECT)
     candidates = rows.where(method.isNotNull()).select(
         "security_id",

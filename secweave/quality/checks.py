@@ -26,6 +26,9 @@ from secweave.quality.metrics import (
 # Spark's type names where standard SQL has another.
 SQL_TYPE_NAMES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
+# How many offending values a description quotes. The count of them is always exact.
+EXAMPLES_SHOWN = 10
+
 
 class Outcome(NamedTuple):
     """What a check found: a count of failures and a description.
@@ -160,10 +163,11 @@ def check_accepted_values(relation: str, column: str, accepted: Iterable, mode:
         raise ValueError(f"Unknown mode {mode!r}")
 
     def judge(found: ValueSummary) -> Outcome:
-        examples = f", such as {', '.join(map(repr, found.examples))}" if found.examples else ""
+        examples = ", such as " + ", ".join(f"[{value}]" for value in found.examples) if found.examples else ""
         return Outcome(found.distinct, f"{found.distinct} other values{examples}")
 
-    return Check(relation, "accepted_values", column, "Validity", (Values(relation, column, accepted),), judge)
+    others = Values(relation, column, ignored=accepted, examples=EXAMPLES_SHOWN)
+    return Check(relation, "accepted_values", column, "Validity", (others,), judge)
 
 
 def check_row_count_between(relation: str, least: int, most: int) -> Check:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from secweave.functions.codes import first_label
 from secweave.functions.conversions import seconds_between, try_convert, zoneless
+from secweave.operators.lookups import union_tiers
+from secweave.sources.csv_feeds import SOURCE_FEEDS
 
 # The oldest that a price may be, in days, to count as fresh or as merely stale.
 FRESH_PRICE_DAYS = 5
@@ -41,6 +44,20 @@ def check_freshness(
     )
 
 
+def source_freshness(
+    tables: Mapping[str, DataFrame], now: datetime, limits: FreshnessLimits = FreshnessLimits()
+) -> DataFrame:
+    """The freshness of each of the three source tables."""
+    return union_tiers(
+        *(
+            check_freshness(tables[feed.name], "_loaded_at", now, limits).select(
+                F.lit(feed.name).alias("source_table"), "*"
+            )
+            for feed in SOURCE_FEEDS
+        )
+    )
+
+
 def price_staleness(mart: DataFrame, today: date) -> DataFrame:
     """Count the active securities of each type by the age of their price."""
     age = F.datediff(F.lit(today), "PRICE_DATE")

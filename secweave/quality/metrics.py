@@ -9,12 +9,15 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secweave.operators.columns import stack_columns
+from secweave.operators.ranking import top_per_key
 from secweave.sources.catalog import qualified
 
 type Relations = Mapping[str, DataFrame]
@@ -78,7 +81,7 @@ class Aggregate(RelationMetric):
 
     def analyze(self, tables: Relations) -> None:
         rows = tables[self.relation]
-        rows.agg(self.expression(rows)).schema
+        rows.agg(self.expression(rows))
 
     @classmethod
     def measure(cls, metrics: Sequence[Self], tables: Relations) -> Sequence:
@@ -101,11 +104,11 @@ def rows_where(relation: str, column: str, condition: Callable[[Column], Column]
 
 
 class ValueSummary(NamedTuple):
-    """How many different values there are, how many of them repeat, and a few of them."""
+    """How many different values there are, how many of them repeat, and the first few in order."""
 
-    distinct: int
-    repeated: int
-    examples: list[str]
+    distinct: int = 0
+    repeated: int = 0
+    examples: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -114,9 +117,11 @@ class Values(RelationMetric):
 
     column: str
     ignored: tuple = ()
+    examples: int = 0
 
-    EXAMPLES = 10
-    EXAMPLE_BUCKETS = 256
+    @property
+    def batch(self) -> Hashable:
+        return type(self), self.relation, self.examples
 
     def _expression(self, rows: DataFrame) -> Column:
         value = find_column(rows, self.column)
@@ -124,34 +129,25 @@ class Values(RelationMetric):
 
     def analyze(self, tables: Relations) -> None:
         rows = tables[self.relation]
-        rows.select(self._expression(rows)).schema
+        rows.select(self._expression(rows))
 
     @classmethod
     def measure(cls, metrics: Sequence[Self], tables: Relations) -> Sequence:
-        rows = tables[metrics[0].relation]
+        rows, examples = tables[metrics[0].relation], metrics[0].examples
         columns = {str(index): metric._expression(rows) for index, metric in enumerate(metrics)}
-        # Taking one value per hash bucket yields examples without gathering the values anywhere.
-        summaries = (
-            stack_columns(rows, [], columns, "metric", "value")
-            .groupBy("metric", "value")
-            .count()
-            .groupBy("metric", F.pmod(F.xxhash64("value"), cls.EXAMPLE_BUCKETS))
-            .agg(
-                F.count("*").alias("distinct"),
-                F.count_if(F.col("count") > 1).alias("repeated"),
-                F.min("value").alias("example"),
-            )
-            .collect()
+        counts = stack_columns(rows, [], columns, "metric", "value").groupBy("metric", "value").count()
+        found = counts.groupBy("metric").agg(
+            F.lit(0).alias("rank"), F.count("*").alias("distinct"), F.count_if(F.col("count") > 1).alias("repeated")
         )
-        per_metric = ([bucket for bucket in summaries if bucket.metric == name] for name in columns)
-        return [
-            ValueSummary(
-                sum(bucket.distinct for bucket in buckets),
-                sum(bucket.repeated for bucket in buckets),
-                sorted(bucket.example for bucket in buckets)[: cls.EXAMPLES],
-            )
-            for buckets in per_metric
-        ]
+        if examples:
+            first_values = top_per_key(counts, ["metric"], ["value"], examples, "rank")
+            found = found.unionByName(first_values, allowMissingColumns=True)
+
+        summaries = dict.fromkeys(columns, ValueSummary())
+        for name, group in groupby(sorted(found.collect()), key=attrgetter("metric")):
+            totals, *values = group
+            summaries[name] = ValueSummary(totals.distinct, totals.repeated, tuple(row.value for row in values))
+        return list(summaries.values())
 
 
 @dataclass(frozen=True)

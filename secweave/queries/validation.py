@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from secweave.operators.lookups import union_tiers
 from secweave.plans.build import publish_layers
-from secweave.quality import checks, rules, suites
-from secweave.quality.freshness import check_freshness
+from secweave.quality import checks, freshness, rules, suites
 from secweave.quality.runner import run_suite
-from secweave.quality.suites import MART, RAW_CLASSES, RAW_CLASSIFICATIONS, RAW_SECURITIES, STAGED_SECURITIES
+from secweave.quality.suites import MART, RAW_SECURITIES, STAGED_SECURITIES
 from secweave.quality.summaries import summarize_run
 from secweave.quality.validation import Run, validate
 from secweave.queries.context import RUN_TIME, TODAY, new_warehouse, open_conversion
@@ -108,13 +106,7 @@ def validate_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn about each source table whose newest load is over a day old, and fail it after two."""
-    tables = open_conversion(spark, data_dir)
-    return union_tiers(
-        *(
-            check_freshness(tables[name], "_loaded_at", RUN_TIME).select(F.lit(name).alias("source_table"), "*")
-            for name in (RAW_SECURITIES, RAW_CLASSES, RAW_CLASSIFICATIONS)
-        )
-    )
+    return freshness.source_freshness(open_conversion(spark, data_dir), RUN_TIME)
 
 
 def run_rule_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from secweave.operators.lookups import lookup
 from secweave.session import run_concurrently
-from secweave.sources.csv_feeds import Feed, ParsedFiles
+from secweave.sources.csv_feeds import FEEDS, Feed, ParsedFiles
 from secweave.sources.deliveries import list_deliveries, read_lines
+from secweave.sources.raw import Source
 from secweave.sources.scratch import materialize_counting, scratch_scope
 from secweave.sources.tables import StoredTable
 
@@ -62,3 +63,17 @@ class FeedTables:
     def _append_lines(self, parsed: ParsedFiles, tag: str) -> None:
         writes = [lambda: self.rows.append(parsed.rows(), tag), lambda: self.rejects.append(parsed.rejects(), tag)]
         run_concurrently(self.spark, writes)
+
+
+class LoadedSource(Source):
+    """The tables that `FeedTables` keeps under a root, as the input of a conversion."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark)
+        self.root = root
+
+    def __contains__(self, table: str) -> bool:
+        return table in FEEDS and FeedTables(self.spark, self.root, FEEDS[table]).rows.exists()
+
+    def _open(self, table: str) -> DataFrame:
+        return FeedTables(self.spark, self.root, FEEDS[table]).rows.read().drop("file_name")

@@ -133,7 +133,7 @@ class QualityWindows(MessageJob):
             "unmapped": method.isNull() | (method == target.FALLBACK),
         }
         return (
-            with_target_class(messages.dropna(subset="updated_at"), self.class_map, Options())
+            with_target_class(messages.dropna(subset="updated_at"), self.class_map)
             .groupBy(F.window("updated_at", "1 hour"))
             .agg(F.count("*").alias("message_count"), *(F.count_if(fault).alias(name) for name, fault in faults.items()))
             .select(
@@ -173,7 +173,8 @@ class FeedSilences(MessageJob):
         silent_from = F.lag("last_load").over(Window.partitionBy("country_iso").orderBy("window_start"))
         gaps = self.table.read().select("country_iso", silent_from.alias("silent_from"), F.col("first_load").alias("resumed_at"))
         gap = seconds_between("silent_from", "resumed_at")
-        return gaps.withColumns({"gap_seconds": gap, "status": self.limits.status(gap)}).where(F.col("status") != "pass")
+        judged = gaps.dropna().withColumns({"gap_seconds": gap, "status": self.limits.status(gap)})
+        return judged.where(F.col("status") != "pass")
 
 
 class ReclassificationAlerts(MessageJob):
@@ -197,7 +198,7 @@ class ReclassificationAlerts(MessageJob):
         return KeyedTable(self.spark, f"{self.root}/table", self.keys, StructType.fromDDL(self.SCHEMA))
 
     def stream(self) -> DataFrame:
-        mapped = with_target_class(self.messages("security_id", "updated_at", "asset_class_code"), self.class_map, Options())
+        mapped = with_target_class(self.messages("security_id", "updated_at", "asset_class_code"), self.class_map)
         return mapped.select("security_id", *self.ORDER, F.col("tgt_asset_class_code").alias("new_class_code")).dropna()
 
     def write(self, batch: DataFrame, tag: str) -> None:
