@@ -28,17 +28,17 @@ MAX_CLASSES = 100
 def classify_held_out(rows: DataFrame, key: str, tokens: Column, prediction: str) -> DataFrame:
     """For each `key`, its `label` if it has one, the predicted label, and a `confidence` from 0 to 1.
 
-    The rows are dealt into folds, and each fold is scored by a model trained on the labels of the
-    others. Without anything to train on, prediction and confidence are null. Training is one
-    aggregation per fold, and scoring needs no shuffle.
+    The labelled rows are dealt into folds and the others make one more. Each fold is scored by a
+    model trained on the labels outside it. Without anything to train on, prediction and confidence
+    are null. Training is one aggregation per fold, and scoring needs no shuffle.
     """
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
     examples = materialize(hashing.transform(rows.select(key, "label", tokens.alias("tokens"))).drop("tokens"))
     labelled = examples.dropna(subset="label")
-    fold = _assign_folds(labelled, key)
+    fold = F.when(F.col("label").isNull(), FOLDS).otherwise(_assign_folds(labelled, key))
     jobs = [
         partial(_fit_and_score, labelled.where(fold != held_out), examples.where(fold == held_out), prediction)
-        for held_out in range(FOLDS)
+        for held_out in range(FOLDS + 1)
     ]
     return union_tiers(*run_concurrently(rows.sparkSession, jobs))
 

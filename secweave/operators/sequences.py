@@ -94,12 +94,13 @@ def with_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **
 def _fold_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: dict[str, Fold], items: dict[str, Column]
 ) -> DataFrame:
-    # Range bounds come from a sample, so the slice numbers are stored before they are used twice.
+    # The input partition ends the sort order, so that even equal rows can be cut apart. Range bounds
+    # are estimated, and so the slice numbers are stored before they are used twice.
     slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = materialize(
-        rows.repartitionByRange(slices, *keys, *map(F.asc_nulls_last, order)).withColumn(
-            _SLICE, F.spark_partition_id()
-        )
+        rows.withColumn(_SLICE, F.spark_partition_id())
+        .repartitionByRange(slices, *keys, *map(F.asc_nulls_last, order), _SLICE)
+        .withColumn(_SLICE, F.spark_partition_id())
     )
     # A struct key lets null keys match. There is at most one summary per hot key plus one per slice.
     slice_key = F.struct(*keys, _SLICE).alias("_slice_key")
