@@ -7,8 +7,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from secweave.operators.lookups import lookup, repeated_keys, union_tiers
+from secweave.operators.ranking import first_per_key
 from secweave.operators.sequences import following, position, previous, with_sequence
-from secweave.plans.incremental import as_images, newest_images
+from secweave.plans.incremental import RECENCY, as_images, newest_images
 
 TRACKED = ["asset_class_code", "sub_asset_class_code", "is_active"]
 
@@ -20,11 +22,21 @@ def attribute_history(securities: DataFrame, messages: DataFrame) -> DataFrame:
     time, so late and repeated messages make no difference.
     """
     moment = ["security_id", "updated_at"]
-    images = newest_images(as_images(securities).unionByName(messages).dropna(subset=moment), moment)
+    columns = ["security_id", *RECENCY, *TRACKED]
+    # Only master rows with the same id can tie on recency, so only those are compared whole.
+    repeated = repeated_keys(securities, "security_id")
+    single, rivals = (
+        lookup(as_images(securities), repeated, "security_id", how, stored=True) for how in ("left_anti", "left_semi")
+    )
+    images = union_tiers(*(rows.select(columns) for rows in (single, newest_images(rivals, moment), messages)))
+    images = first_per_key(images, moment, [*map(F.desc_nulls_last, RECENCY)]).dropna(subset=moment)
+
     state = F.struct(*TRACKED)
     compared = with_sequence(images.select(*moment, *TRACKED), ["security_id"], ["updated_at"], before=previous(state))
     starts = compared.where(~state.eqNullSafe(F.col("before"))).drop("before")
-    periods = with_sequence(starts, ["security_id"], ["updated_at"], version=position(), valid_to=following("updated_at"))
+    periods = with_sequence(
+        starts, ["security_id"], ["updated_at"], version=position(), valid_to=following("updated_at")
+    )
     return periods.select("security_id", "version", *TRACKED, F.col("updated_at").alias("valid_from"), "valid_to")
 
 

@@ -41,7 +41,12 @@ def classifications_as_of(periods: DataFrame, day: date) -> DataFrame:
     Among several, the latest start wins, then the latest load, the least code and the latest end.
     """
     in_force = periods.where((F.col("effective_dt") <= day) & (F.col("end_dt").isNull() | (F.col("end_dt") > day)))
-    order = [F.desc("effective_dt"), F.desc_nulls_last("loaded_at"), "classification_code", F.desc_nulls_first("end_dt")]
+    order = [
+        F.desc("effective_dt"),
+        F.desc_nulls_last("loaded_at"),
+        F.asc("classification_code"),
+        F.desc_nulls_first("end_dt"),
+    ]
     return first_per_key(in_force, MEMBERSHIP, order).select(PERIOD)
 
 
@@ -70,7 +75,8 @@ def period_faults(periods: DataFrame) -> DataFrame:
     rows = with_sequence(periods, MEMBERSHIP, ["effective_dt", "end_dt", "classification_code"], reach=reach)
     gap = F.datediff(start, "reach.end_dt")
     fault = first_label({"inverted": inverted, "overlap": F.col("reach.open") | (gap < 0), "gap": gap > 0})
-    return rows.select(*PERIOD, fault.alias("fault"), F.when(fault == "gap", gap).alias("gap_days")).dropna(subset="fault")
+    judged = rows.select(*PERIOD, fault.alias("fault"), F.when(fault == "gap", gap).alias("gap_days"))
+    return judged.dropna(subset="fault")
 
 
 def derive_scheme_crosswalk(classified: DataFrame) -> DataFrame:
@@ -80,7 +86,8 @@ def derive_scheme_crosswalk(classified: DataFrame) -> DataFrame:
     a one-to-one join on the security, so the work is the rows times the number of schemes.
     """
     codes = materialize(classified.select(*MEMBERSHIP, "classification_code"))
-    pairs = codes.toDF("sec_id", "from_scheme", "from_code").join(codes.toDF("sec_id", "to_scheme", "to_code"), "sec_id")
+    origins, targets = (codes.toDF("sec_id", f"{side}_scheme", f"{side}_code") for side in ("from", "to"))
+    pairs = origins.join(targets, "sec_id")
     translation = ["from_scheme", "from_code", "to_scheme"]
     votes = pairs.where(F.col("from_scheme") != F.col("to_scheme")).groupBy(*translation, "to_code").count()
     return votes.groupBy(translation).agg(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from secweave.functions.text import or_else
@@ -15,13 +15,14 @@ _METHODS = {"l1_method": "_L1_MAPPING_METHOD", "l2_method": "_L2_MAPPING_METHOD"
 def mapping_coverage(mart: DataFrame) -> DataFrame:
     """Rows and market capitalisation by security type and mapping method, with ALL for every subtotal."""
     dimensions = {"security_type": "SECURITY_TYPE", **_METHODS}
-    # The mart is reduced before the cube multiplies it. Types and methods allow 250 cells at most.
+    # The mart is reduced to a few cells before the cube multiplies its rows by eight.
     cells = mart.groupBy(*(or_else(column, "NONE").alias(name) for name, column in dimensions.items())).agg(
         F.count("*").alias("row_count"), F.sum(F.col("MARKET_CAP").cast("decimal(38,2)")).alias("market_cap")
     )
+    cells = materialize(cells)
     cube = cells.cube(*dimensions).agg(F.sum("row_count").alias("row_count"), F.sum("market_cap").alias("market_cap"))
-    grand_total = F.max("row_count").over(Window.partitionBy())
-    return cube.fillna("ALL", list(dimensions)).withColumn("share", F.col("row_count") / grand_total)
+    all_rows = cells.agg(F.sum("row_count")).scalar()
+    return cube.fillna("ALL", list(dimensions)).withColumn("share", F.col("row_count") / all_rows)
 
 
 def mapping_audit_sample(mart: DataFrame, per_stratum: int = 25) -> DataFrame:

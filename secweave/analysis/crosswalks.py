@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from secweave.functions.codes import all_labels
 from secweave.functions.text import normalize, or_else
-from secweave.operators.columns import stack_columns
 from secweave.operators.lookups import (
     lookup,
     lookup_direct,
@@ -37,10 +36,11 @@ def class_mapping_candidates(classes: DataFrame, crosswalk: DataFrame, options:
     placed = materialize(classes.select("asset_class_code", "top_level_code").dropna().distinct().toDF(code, root))
     entries = crosswalk.select(F.col(code).alias("entry_code"), *CLASS_TARGETS)
     unmatched = lookup_unmatched(lookup_unmatched(placed, entries, {code: "entry_code"}), entries, {root: "entry_code"})
+    fallback = {name: F.lit(value) for name, value in fallback_targets(options).items()}
     tiers = {
         target.DIRECT: lookup_direct(placed, entries, {code: "entry_code"}),
         target.PARENT_ROLLUP: lookup_root_rollup(placed, entries, code, root, "entry_code"),
-        target.FALLBACK: unmatched.withColumns({name: F.lit(value) for name, value in fallback_targets(options).items()}),
+        target.FALLBACK: unmatched.withColumns(fallback),
     }
     candidates = union_tiers(*(rows.withColumn("mapping_method", F.lit(method)) for method, rows in tiers.items()))
     ranked = with_sequence(candidates, [code], ["mapping_priority", *CLASS_TIEBREAK, root], candidate_rank=position())
@@ -63,7 +63,9 @@ def rank_default_strategies(crosswalk: DataFrame, strategy_map: DataFrame) -> Da
     )
 
 
-def unmapped_code_worklist(securities: DataFrame, class_crosswalk: DataFrame, strategy_crosswalk: DataFrame) -> DataFrame:
+def unmapped_code_worklist(
+    securities: DataFrame, class_crosswalk: DataFrame, strategy_crosswalk: DataFrame
+) -> DataFrame:
     """The class and strategy codes in use that have no entry of their own, with the weight of each.
 
     `near_miss` marks a code that would match if an existing key were trimmed and upper-cased.
@@ -121,8 +123,8 @@ def crosswalk_change_impact(
     A strategy can change only for an id with a row in a retargeted class, so only those ids are mapped.
     """
     key = ["security_id", "asset_class_code"]
-    old_targets, new_targets = (side.select("src_asset_class_code", "tgt_asset_class_code") for side in (old_map, new_map))
-    retargeted = old_targets.unionByName(new_targets).groupBy(old_targets.columns).count().where(F.col("count") == 1)
+    targets = old_map.unionByName(new_map).groupBy("src_asset_class_code", "tgt_asset_class_code").count()
+    retargeted = targets.where(F.col("count") == 1)
     codes = securities.select(*key, "sub_asset_class_code")
     touched = lookup_matched(codes, retargeted, {"asset_class_code": "src_asset_class_code"})
     affected = materialize(lookup_matched(codes, touched, "security_id").distinct())

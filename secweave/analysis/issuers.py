@@ -77,7 +77,10 @@ def resolve_issuers(securities: DataFrame) -> DataFrame:
         F.count("*").alias("issuer_spellings"),
         F.sum("security_count").alias("issuer_securities"),
     )
-    relation = {"preferred": trim("issuer_name") == F.col("preferred.name"), "variant": F.col("stem") == F.col("preferred.stem")}
+    relation = {
+        "preferred": trim("issuer_name") == F.col("preferred.name"),
+        "variant": F.col("stem") == F.col("preferred.stem"),
+    }
     return lookup(grouped, issuers, "issuer_id").select(
         "issuer_name",
         "issuer_id",

@@ -68,7 +68,8 @@ def field_breaks(mart: DataFrame, legacy: DataFrame, tolerance: Decimal = PRICE_
         return F.when(differs | (ours.isNull() != theirs.isNull()), values)
 
     breaks = stack_columns(paired, ["security_id"], {name: disagreement(name) for name in fields}, "field", "values")
-    kind = first_label({"only_mart": F.isnull("values.legacy_value"), "only_legacy": F.isnull("values.mart_value")}, "differs")
+    one_sided = {"only_mart": F.isnull("values.legacy_value"), "only_legacy": F.isnull("values.mart_value")}
+    kind = first_label(one_sided, "differs")
     return breaks.select("security_id", "field", kind.alias("kind"), "values.*")
 
 
@@ -103,5 +104,7 @@ def match_by_identifier(legacy: DataFrame, securities: DataFrame) -> DataFrame:
     outcomes = {method: match.isNotNull() for method, match in tiers.items()}
     outcomes["AMBIGUOUS"] = F.col("isin_is_shared") | F.col("cusip_is_shared")
     return rows.select(
-        "legacy_id", F.coalesce(*tiers.values()).alias("security_id"), first_label(outcomes, "NONE").alias("match_method")
+        "legacy_id",
+        F.coalesce(*tiers.values()).alias("security_id"),
+        first_label(outcomes, "NONE").alias("match_method"),
     )

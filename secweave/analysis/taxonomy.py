@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from secweave.functions.codes import all_labels, first_label
@@ -62,7 +62,7 @@ def unreachable_classes(links: DataFrame, securities: DataFrame) -> DataFrame:
     own = on_cycle.union(top).distinct()
     inherited = lookup(ancestors, own, {"ancestor": "code"}, "inner").select("code", F.concat(F.lit("below "), "fact"))
 
-    def holds(*facts: str):
+    def holds(*facts: str) -> Column:
         return F.bool_or(F.col("fact").isin(*facts))
 
     reason = first_label(
@@ -82,7 +82,8 @@ def unreachable_classes(links: DataFrame, securities: DataFrame) -> DataFrame:
 def consistency_faults(staged_classes: DataFrame) -> DataFrame:
     """Each flattened class with a wrong level, several roots, a broken path or no active parent."""
     columns = [CODE, PARENT, "hierarchy_level", "is_active", "top_level_code", "resolved_depth"]
-    classes = materialize(staged_classes.select(*columns, F.isnull("hierarchy_path").alias("null_path")).dropna(subset=CODE))
+    coded = staged_classes.dropna(subset=CODE)
+    classes = materialize(coded.select(*columns, F.isnull("hierarchy_path").alias("null_path")))
     rows = lookup_flag(classes, classes.where("is_active"), {PARENT: CODE}, "parent_is_active")
     faults = {
         "level_mismatch": F.bool_or(~F.col("hierarchy_level").eqNullSafe(F.col("resolved_depth"))),
@@ -109,10 +110,12 @@ def map_nearest_ancestor(links: DataFrame, crosswalk: DataFrame) -> DataFrame:
     candidates = lookup(reached, entries.withColumn("mapped", F.lit(True)), "ancestor_code")
     order = ["mapped", "distance", "mapping_priority", "tgt_asset_class_code", "ancestor_code"]
     mapped = F.col("mapped").isNotNull()
+    target_code = F.when(mapped, F.col("tgt_asset_class_code")).otherwise(target.FALLBACK_CLASS_CODE)
+    method = first_label({target.FALLBACK: ~mapped, target.DIRECT: F.col("distance") == 0}, "ANCESTOR")
     return first_per_key(candidates, [CODE], order).select(
         CODE,
-        F.when(mapped, F.col("tgt_asset_class_code")).otherwise(target.FALLBACK_CLASS_CODE).alias("tgt_asset_class_code"),
-        first_label({target.FALLBACK: ~mapped, target.DIRECT: F.col("distance") == 0}, "ANCESTOR").alias("mapping_method"),
+        target_code.alias("tgt_asset_class_code"),
+        method.alias("mapping_method"),
         F.when(mapped, F.col("ancestor_code")).alias("via_code"),
         F.when(mapped, F.col("distance")).alias("distance"),
     )

@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from secweave.functions.text import as_column, trim
+from secweave.functions.text import SPACE_SEPARATORS, as_column
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
@@ -41,7 +41,7 @@ def try_convert(text: Column | str, data_type: str) -> Column:
     if data_type == "string":
         return text
     family = data_type.partition("(")[0]
-    value = F.when(_is_spelled(text, SPELLINGS[family]), trim(text).try_cast(data_type))
+    value = F.when(_is_spelled(text, SPELLINGS[family]), F.trim(text, F.lit(SPACE_SEPARATORS)).try_cast(data_type))
     if family == "decimal":
         return F.coalesce(value, F.when(_is_spelled(text, _EXTREME_ZERO), F.lit(0).cast(data_type)))
     return value

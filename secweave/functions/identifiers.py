@@ -6,6 +6,7 @@ code; array lambdas would be interpreted.
 
 from __future__ import annotations
 
+from itertools import cycle
 from string import ascii_uppercase, digits
 
 from pyspark.sql import Column
@@ -28,43 +29,32 @@ SEDOL_WEIGHTS = (1, 3, 1, 7, 3, 9, 1)
 _ALPHABET = digits + ascii_uppercase
 
 
-def _last_digit_of_digit_sum(number: int) -> str:
-    return str(sum(map(int, str(number))) % 10)
-
-
-# What each character of the alphabet adds to a total modulo 10: its digit sum as it is, and doubled.
-_PLAIN = "".join(_last_digit_of_digit_sum(worth) for worth in range(len(_ALPHABET)))
-_DOUBLED = "".join(_last_digit_of_digit_sum(2 * worth) for worth in range(len(_ALPHABET)))
-
-
-def _luhn_total(text: Column, length: int) -> Column:
-    """Digit sums of `length` characters, doubling every second one from the next-to-last."""
-    terms = (
-        F.translate(text.substr(position, 1), _ALPHABET, _DOUBLED if (length - position) % 2 else _PLAIN)
-        for position in range(1, length + 1)
-    )
-    return sum(term.cast("int") for term in terms)
+def _worths(text: Column, length: int) -> list[Column]:
+    return [F.instr(F.lit(_ALPHABET), text.substr(position, 1)) - 1 for position in range(1, length + 1)]
 
 
-def _worths(text: Column, length: int) -> list[Column]:
-    return [F.conv(text.substr(position, 1), 36, 10) for position in range(1, length + 1)]
+def _luhn_total(numbers: list[Column]) -> Column:
+    """The digits of the numbers added up, modulo 10, with every second one from the next-to-last doubled."""
+    # Modulo 10, the digit sum of a number below 100 is the number plus its tens: eleven tenths of it.
+    return sum((number * tenths / 10).cast("int") for number, tenths in zip(reversed(numbers), cycle((11, 22))))
 
 
 def _check_total(value: Column, kind: str) -> Column:
-    length = LENGTHS[kind]
+    worths = _worths(value, LENGTHS[kind])
     if kind == "cusip":
-        return _luhn_total(value, length)
+        return _luhn_total(worths)
     if kind == "sedol":
-        return sum(worth.cast("int") * weight for worth, weight in zip(_worths(value, length), SEDOL_WEIGHTS))
-    return _luhn_total(F.lpad(F.concat(*_worths(value, length)), 2 * length, "0"), 2 * length)
+        return sum(worth * weight for worth, weight in zip(worths, SEDOL_WEIGHTS))
+    most_digits = 2 * len(worths)
+    return _luhn_total(_worths(F.lpad(F.concat(*worths), most_digits, "0"), most_digits))
 
 
 def identifier_fault(value: Column | str, kind: str) -> Column:
     """`format` or `check_digit` for a damaged identifier; null for a valid or a null one."""
     value = as_column(value)
-    return first_label(
-        {"format": ~value.rlike(FORMATS[kind]), "check_digit": _check_total(value, kind) % 10 != 0}
-    )
+    # The total comes first, because Spark shares its repeated parts only where they are always evaluated.
+    mistyped, well_formed = _check_total(value, kind) % 10 != 0, value.rlike(FORMATS[kind])
+    return first_label({"check_digit": mistyped & well_formed, "format": ~well_formed})
 
 
 def is_valid(value: Column | str, kind: str) -> Column:

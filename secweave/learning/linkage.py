@@ -1,7 +1,8 @@
 """Linking the outgoing platform's records to securities by name and terms, without identifiers.
 
-Candidates come from sorted neighbourhoods. Among the securities that agree with a record on a set of
-fields, the nearest in price on either side are found by sorting, not by comparing every two. Each
+A record's candidate is the security that agrees with it on every term. If there is none, candidates
+come from sorted neighbourhoods: among the securities that agree with the record on some terms, the
+nearest in price on either side, found by sorting and not by comparing every two. Each
 candidate is then reduced to a pattern of agreements, and its score is how often that pattern was
 the right link among the other records whose link is known (Fellegi and Sunter, 1969).
 """
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from secweave.functions.codes import first_label
 from secweave.functions.text import empty_to_null, normalize, or_else, words
-from secweave.operators.lookups import lookup, lookup_flag
+from secweave.operators.lookups import lookup, lookup_flag, lookup_matched
 from secweave.operators.ranking import first_per_key
 from secweave.operators.sequences import following, previous, with_sequence
 from secweave.sources.scratch import materialize
@@ -23,7 +24,7 @@ NEIGHBOURHOODS = (
     ("skeleton", "maturity_date", "currency"),
     ("skeleton",),
     ("first_word", "maturity_date"),
-    ("currency", "maturity_date"),
+    ("currency", "maturity_date", "price"),
 )
 
 MIN_SCORE = 0.5
@@ -50,18 +51,11 @@ def link_by_description(legacy: DataFrame, securities: DataFrame, min_score: flo
         F.when(F.col("is_known"), F.col("security_id")).alias("known_id"),
         *_terms(normalize("base_currency"), F.col("price")),
     )
-    # Securities that nothing tells apart are one candidate, marked so that the model learns to distrust it.
-    lookalikes = (
-        securities.dropna(subset="security_id")
-        .groupBy(*_terms(F.col("currency_iso"), F.col("latest_price")))
-        .agg(F.min("security_id").alias("security_id"), (F.min("security_id") != F.max("security_id")).alias("has_twin"))
-    )
+    nearest = F.min_by("candidate.security_id", F.struct(_price_gap(), "candidate.security_id"))
     candidates = materialize(
-        _nearest_in_price(records, lookalikes)
+        _find_candidates(records, securities)
         .groupBy("legacy_id", "known_id", _agreement_pattern().alias("pattern"))
-        .agg(
-            F.min_by("candidate.security_id", F.struct(_price_gap(), "candidate")).alias("proposed_id"),
-        )
+        .agg(nearest.alias("proposed_id"))
         .withColumn("is_right", (F.col("proposed_id") == F.col("known_id")).cast("int"))
     )
     experience = candidates.groupBy("pattern").agg(F.sum("is_right").alias("right"), F.count("is_right").alias("seen"))
@@ -95,16 +89,37 @@ def _first_word(skeleton: str) -> Column:
     return F.substring_index(skeleton, " ", 1)
 
 
+def _find_candidates(records: DataFrame, securities: DataFrame) -> DataFrame:
+    """Each record at least once, with a security's id and terms as `candidate`, or with null."""
+    # Securities that nothing tells apart are one candidate, marked so that the model learns to distrust it.
+    least, greatest = F.min("security_id"), F.max("security_id")
+    lookalikes = materialize(
+        securities.dropna(subset="security_id")
+        .groupBy(*_terms(F.col("currency_iso"), F.col("latest_price")))
+        .agg(least.alias("security_id"), (least != greatest).alias("has_twin"))
+    )
+    all_terms = F.struct(*_TERMS).alias("terms")
+    by_terms = lookalikes.select(all_terms, F.struct("*").alias("candidate"))
+    matched = materialize(lookup(records.select("*", all_terms), by_terms, "terms", stored=True).drop("terms"))
+    unmatched = matched.where(F.isnull("candidate")).drop("candidate")
+    return matched.dropna(subset="candidate").unionByName(_nearest_in_price(unmatched, lookalikes))
+
+
+def _in_neighbourhoods(rows: DataFrame) -> DataFrame:
+    hashes = (F.xxhash64(F.lit(index), *terms) for index, terms in enumerate(NEIGHBOURHOODS))
+    rows = rows.withColumn("first_word", _first_word("skeleton"))
+    return rows.withColumn("neighbourhood", F.explode(F.array(*hashes))).drop("first_word")
+
+
 def _nearest_in_price(records: DataFrame, securities: DataFrame) -> DataFrame:
     """Each record once per neighbourhood and side, with the security found there as `candidate`, or null."""
-    both = records.unionByName(securities, allowMissingColumns=True).withColumn("first_word", _first_word("skeleton"))
-    hashes = (F.xxhash64(F.lit(index), *fields) for index, fields in enumerate(NEIGHBOURHOODS))
-    placed = materialize(both).withColumn("neighbourhood", F.explode(F.array(*hashes)))
-    security, is_security = F.struct(*_TERMS, "has_twin", "security_id"), F.col("security_id").isNotNull()
+    seeking = _in_neighbourhoods(records)
+    sought = lookup_matched(_in_neighbourhoods(securities), seeking, "neighbourhood")
+    security, is_security = F.struct(*securities.columns), F.col("security_id").isNotNull()
     found = with_sequence(
-        placed,
+        seeking.unionByName(sought, allowMissingColumns=True),
         ["neighbourhood"],
-        ["price", "skeleton", "security_id", "legacy_id"],
+        ["price", "skeleton", "maturity_date", "currency", "security_id", "legacy_id"],
         below=previous(security, among=is_security),
         above=following(security, among=is_security),
     )

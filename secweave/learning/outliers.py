@@ -52,7 +52,8 @@ def score_unusual(mart: DataFrame, today: date, threshold: float = UNUSUAL_SCORE
     profile = materialize(_class_profile(described, list(terms)))
     rows = described
     for name in terms:
-        rows = lookup(rows, profile.toDF("asset_class_code", name, f"{name}_rarity"), ["asset_class_code", name], stored=True)
+        of_term = profile.toDF("asset_class_code", name, f"{name}_rarity")
+        rows = lookup(rows, of_term, ["asset_class_code", name], stored=True)
     rarities = [F.col(f"{name}_rarity") for name in terms]
     score = F.round(sum(rarity["surprise"] for rarity in rarities), 6)
     return rows.select(
@@ -72,5 +73,6 @@ def _class_profile(described: DataFrame, terms: list[str]) -> DataFrame:
     classes = counts.groupBy("asset_class_code").agg(
         (F.sum(count) / len(terms)).alias("size"), (F.sum(count * F.log2(count)) / F.sum(count)).alias("typical")
     )
-    rarity = F.struct((count / F.col("size")).alias("share"), "term", (F.col("typical") - F.log2(count)).alias("surprise"))
+    surprise = F.col("typical") - F.log2(count)
+    rarity = F.struct((count / F.col("size")).alias("share"), "term", surprise.alias("surprise"))
     return lookup(counts, classes, "asset_class_code").select("asset_class_code", "term", rarity.alias("rarity"))

@@ -81,7 +81,8 @@ def flatten_hierarchy(
 def _paths_to_roots(nodes: DataFrame, key: str, parent: str, name: str, separator: str) -> DataFrame:
     """Every cycle-free path from a code up to a root, with `codes` listed from the root down.
 
-    Repeated rows travel as one path with a number of `copies`, so they cost nothing on the way.
+    A path is open while it has a `next` code above it. It is joined to the paths that start there,
+    and dropped at a dead end or a cycle. Repeated rows travel as one path with a number of `copies`.
     """
     paths = (
         nodes.where(F.col(key) != "")
@@ -90,32 +91,26 @@ def _paths_to_roots(nodes: DataFrame, key: str, parent: str, name: str, separato
         .where(~F.col("code").eqNullSafe(F.col("next")))
         .withColumns({"codes": F.array("code"), "top_name": F.col("path")})
     )
-    is_open = F.col("next").isNotNull()
-    while True:
-        upper = paths.select(F.col("code").alias("next"), F.struct("*").alias("upper"))
-        longer = paths.where(is_open)
-        for _ in range(jumps_per_pass(upper)):
-            longer = _prepend_upper(lookup(longer, upper, "next", stored=True), separator)
-        paths, still_open = materialize_counting(paths.where(~is_open).unionByName(longer), is_open)
-        if not still_open:
-            return paths
-
-
-def _prepend_upper(paths: DataFrame, separator: str) -> DataFrame:
-    """Extend each open path by the one found above it, dropping dead ends and cycles."""
-    upper = F.col("upper")
-    finished = F.col("next").isNull()
+    is_open, upper = F.col("next").isNotNull(), F.col("upper")
     loops = F.arrays_overlap("codes", upper["codes"]) | or_else(F.array_contains("codes", upper["next"]), False)
-    extended = {
+    goes_on = ~is_open | (upper.isNotNull() & ~loops)
+    joined = {
         "next": upper["next"],
         "path": F.concat(upper["path"], F.lit(separator), "path"),
         "copies": upper["copies"] * F.col("copies"),
         "codes": F.concat(upper["codes"], "codes"),
         "top_name": upper["top_name"],
     }
-    return paths.where(finished | (upper.isNotNull() & ~loops)).select(
-        "code", *(F.when(finished, F.col(name)).otherwise(value).alias(name) for name, value in extended.items())
-    )
+    extended = [F.when(is_open, value).otherwise(F.col(column)).alias(column) for column, value in joined.items()]
+
+    still_open = True
+    while still_open:
+        uppers = paths.select(F.col("code").alias("next"), F.struct("*").alias("upper"))
+        longer = paths.where(is_open)
+        for _ in range(jumps_per_pass(uppers)):
+            longer = lookup(longer, uppers, "next", stored=True).where(goes_on).select("code", *extended)
+        paths, still_open = materialize_counting(paths.where(~is_open).unionByName(longer), is_open)
+    return paths
 
 
 def find_ancestors(links: DataFrame, key: str, parent: str) -> DataFrame:

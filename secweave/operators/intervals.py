@@ -24,21 +24,20 @@ def best_in_force(
     expressions over `periods`. Days without any period in force get no row.
     """
     days = measured(days.select(key, day).dropna().distinct())
-    spans = measured(days.groupBy(key).agg(F.min(day).alias("_first"), F.max(day).alias("_last")))
-    levels = F.sequence(F.lit(0), F.length(F.bin(F.datediff("_last", "_first"))))
+    # Days are counted from a key's first. Its `_top` level has a single block, which holds all of them.
+    spans = days.groupBy(key).agg(F.min(day).alias("_first"), F.max(day).alias("_last"))
+    spans = measured(spans.withColumn("_top", F.length(F.bin(F.datediff("_last", "_first")))))
     block = [key, "_level", "_block"]
 
+    periods = periods.withColumns(choices).select(key, start, end, *choices)
     best_of_block = (
-        lookup(periods.dropna(subset=start), spans, key, "inner", stored=True)
-        .where((F.col(start) <= F.col("_last")) & (F.col(end).isNull() | (F.col(end) > F.col("_first"))))
-        .withColumn("_level", F.explode(levels))
-        .withColumn("_block", F.explode(_blocks_at_level(start, end, top=F.size(levels) - 1)))
+        _cut_into_blocks(lookup(periods, spans, key, "inner", stored=True), F.col(start), F.col(end))
         .groupBy(block)
-        .agg(*(F.min(choice).alias(name) for name, choice in choices.items()))
+        .agg(*(F.min(name).alias(name) for name in choices))
     )
     return (
         lookup(days, spans, key, "inner", stored=True)
-        .withColumn("_level", F.explode(levels))
+        .withColumn("_level", F.explode(F.sequence(F.lit(0), "_top")))
         .withColumn("_block", _block_of(F.datediff(day, "_first")))
         .join(best_of_block, block)
         .groupBy(key, day)
@@ -50,10 +49,22 @@ def _block_of(offset: Column) -> Column:
     return F.call_function("shiftright", offset, F.col("_level"))
 
 
-def _blocks_at_level(start: str, end: str, top: Column) -> Column:
-    """The blocks of this level that lie within the period, while the block of twice their size does not."""
-    low = F.greatest(F.datediff(start, "_first"), F.lit(0))
-    beyond_span = F.call_function("shiftleft", F.lit(1), top)
-    high = F.when(F.col(end) <= F.col("_last"), F.datediff(end, "_first")).otherwise(beyond_span)
+def _cut_into_blocks(periods: DataFrame, start: Column, end: Column) -> DataFrame:
+    """One row per period and block that lies within it while the block of twice the size does not."""
+    beyond = F.call_function("shiftleft", F.lit(1), F.col("_top"))
+    clipped = periods.where(start <= F.col("_last")).withColumns(
+        {
+            "_low": F.greatest(F.datediff(start, "_first"), F.lit(0)),
+            "_high": F.when(end <= F.col("_last"), F.datediff(end, "_first")).otherwise(beyond),
+        }
+    )
+    low, high = F.col("_low"), F.col("_high")
+    # Most periods hold either all of a key's days, and are its top block, or none of them.
+    lowest_level = F.when(high - low == beyond, F.col("_top")).when(low < high, 0)
     first, last = -_block_of(-low), _block_of(high) - 1
-    return F.when(first <= last, F.array_compact(F.array(F.when(first % 2 == 1, first), F.when(last % 2 == 0, last))))
+    ends = F.array(F.when(first % 2 == 1, first), F.when(last % 2 == 0, last))
+    return (
+        clipped.withColumn("_level", F.explode(F.sequence(lowest_level, "_top")))
+        .withColumn("_block", F.explode(F.when(first <= last, ends)))
+        .dropna(subset="_block")
+    )

@@ -19,7 +19,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: On, how: str = "left", *, stor
     """Join rows, in which one key may dominate, to a table of any size.
 
     A table that proves small is broadcast, and the rows do not move. Otherwise both sides are
-    shuffled, with each hot key of the rows spread over several tasks.
+    shuffled, with each hot key of the rows spread over several tasks. A stream cannot be searched
+    for hot keys; the size of its batches bounds them instead.
 
     `how` is left, inner, left_semi or left_anti. The result has the rows' columns, then the table's
     without its keys. `stored` says that the table is a plain scan, whose size needs no measuring.
@@ -60,6 +61,12 @@ def distinct_keys(table: DataFrame, on: On) -> DataFrame:
     return table.select(keys).dropna().distinct()
 
 
+def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The non-null keys that are on several rows, with their `row_count`. Only the keys are shuffled."""
+    counts = rows.select(key).dropna().groupBy(key).agg(F.count("*").alias("row_count"))
+    return measured(counts.where(F.col("row_count") > 1))
+
+
 def lookup_direct(rows: DataFrame, crosswalk: DataFrame, on: On) -> DataFrame:
     """One row per row and crosswalk entry for its own code."""
     return lookup(rows, crosswalk, on, "inner")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from secweave.functions.text import as_column, or_else
-from secweave.operators.skew import SPLITS, find_hot_keys, is_small, with_splits
+from secweave.operators.skew import SPLITS, find_hot_keys, is_small, measured, with_splits
 from secweave.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -22,44 +22,49 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Fold:
-    """A value computed from all earlier rows of a key, or from all later ones.
+    """A value computed from the `item` of all earlier rows of a key, or of all later ones.
 
-    `item` gives a row's contribution from its sort key. `combine` is an aggregate that can be
-    applied to its own results, and `finish` turns the combined items into the value.
+    running: the aggregate over items that arrive in order.
+    summary: the same aggregate over items in any order, given their sort key.
+    merge: the value, from the aggregates over the farther slices and over the row's own.
     """
 
-    item: Callable[[Column], Column]
-    combine: Callable[[Column], Column]
-    finish: Callable[[Column], Column] = lambda combined: combined
+    item: Column
+    running: Callable[[Column], Column]
+    summary: Callable[[Column], Column]
+    merge: Callable[[Column, Column], Column]
     backwards: bool = False
 
     def over(self, items: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
         direction = F.desc_nulls_first if self.backwards else F.asc_nulls_last
         window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-        return self.combine(items).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-    def merge(self, left: Column, right: Column) -> Column:
-        if self.combine is F.sum:
-            return F.coalesce(left + right, left, right)
-        return F.greatest(left, right) if self.combine is F.max else F.least(left, right)
+        return self.running(items).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def position() -> Fold:
     """The row's number within its key, from 1."""
-    return Fold(lambda _: F.lit(1), F.sum, lambda earlier: (or_else(earlier, 0) + 1).cast("int"))
+    return Fold(
+        F.lit(1), F.sum, lambda _: F.count("*"), lambda far, near: (or_else(far, 0) + or_else(near, 0) + 1).cast("int")
+    )
 
 
 def max_before(value: Column | str) -> Fold:
     """The greatest non-null value among the earlier rows."""
-    return Fold(lambda _: as_column(value), F.max)
+    return Fold(as_column(value), F.max, lambda _: F.max(value), F.greatest)
 
 
 def _neighbour(value: Column | str, among: Column | None, backwards: bool) -> Fold:
-    def item(sort_key: Column) -> Column:
-        entry = F.struct(sort_key.alias("sort_key"), as_column(value).alias("value"))
-        return entry if among is None else F.when(among, entry)
-
-    return Fold(item, F.min if backwards else F.max, lambda nearest: nearest["value"], backwards)
+    among = F.lit(True) if among is None else among
+    # The struct tells a neighbour whose value is null from having no neighbour.
+    item = F.when(among, F.struct(as_column(value).alias("value")))
+    nearest = F.min_by if backwards else F.max_by
+    return Fold(
+        item,
+        lambda items: F.last(items, ignorenulls=True),
+        lambda sort_key: nearest(item, F.when(among, sort_key)),
+        lambda far, near: F.coalesce(near, far)["value"],
+        backwards,
+    )
 
 
 def previous(value: Column | str, among: Column | None = None) -> Fold:
@@ -77,23 +82,18 @@ def with_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **
 
     For `previous` and `following`, `order` must leave no ties between rows of different values.
     """
-    flagged = (part for name in order for part in (F.col(name).isNull(), F.col(name)))
-    sort_key = F.struct(*(part.alias(f"_{index}") for index, part in enumerate(flagged)))
-    items = {name: fold.item(sort_key) for name, fold in folds.items()}
-    whole = {name: fold.finish(fold.over(items[name], keys, order)) for name, fold in folds.items()}
-
+    whole = {name: fold.merge(F.lit(None), fold.over(fold.item, keys, order)) for name, fold in folds.items()}
+    rows = measured(rows)
     hot_keys = None if is_small(rows) else find_hot_keys(rows, keys)
     if hot_keys is None:
         return rows.withColumns(whole)
-    marked = materialize(with_splits(rows, hot_keys))
+    marked = with_splits(rows, hot_keys)
     ordinary = marked.where(F.col(SPLITS).isNull()).drop(SPLITS)
     hot = marked.where(F.col(SPLITS).isNotNull()).drop(SPLITS)
-    return ordinary.withColumns(whole).unionByName(_fold_in_slices(hot, keys, order, folds, items))
+    return ordinary.withColumns(whole).unionByName(_fold_in_slices(hot, keys, order, folds))
 
 
-def _fold_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: dict[str, Fold], items: dict[str, Column]
-) -> DataFrame:
+def _fold_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: dict[str, Fold]) -> DataFrame:
     # The input partition ends the sort order, so that even equal rows can be cut apart. Range bounds
     # are estimated, and so the slice numbers are stored before they are used twice.
     slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -102,17 +102,16 @@ def _fold_in_slices(
         .repartitionByRange(slices, *keys, *map(F.asc_nulls_last, order), _SLICE)
         .withColumn(_SLICE, F.spark_partition_id())
     )
-    # A struct key lets null keys match. There is at most one summary per hot key plus one per slice.
+    flagged = (part for name in order for part in (F.isnull(name), F.col(name)))
+    sort_key = F.struct(*(part.alias(f"_{index}") for index, part in enumerate(flagged)))
+    summaries = sliced.groupBy(*keys, _SLICE).agg(*(fold.summary(sort_key).alias(name) for name, fold in folds.items()))
+
+    # There is at most one summary per hot key plus one per slice. A struct key lets null keys match.
     slice_key = F.struct(*keys, _SLICE).alias("_slice_key")
-    summaries = sliced.groupBy(*keys, _SLICE).agg(
-        *(fold.combine(items[name]).alias(f"_total_{name}") for name, fold in folds.items())
-    )
-    carried = summaries.select(
-        slice_key,
-        *(fold.over(F.col(f"_total_{name}"), keys, [_SLICE]).alias(f"_carried_{name}") for name, fold in folds.items()),
-    )
-    values = [
-        fold.finish(fold.merge(F.col(f"_carried_{name}"), fold.over(items[name], [*keys, _SLICE], order))).alias(name)
+    farther = F.struct(*(fold.over(F.col(name), keys, [_SLICE]).alias(name) for name, fold in folds.items()))
+    carried = F.broadcast(summaries.select(slice_key, farther.alias("_farther")))
+    values = (
+        fold.merge(F.col("_farther")[name], fold.over(fold.item, [*keys, _SLICE], order)).alias(name)
         for name, fold in folds.items()
-    ]
-    return sliced.select("*", slice_key).join(F.broadcast(carried), "_slice_key").select(*rows.columns, *values)
+    )
+    return sliced.select("*", slice_key).join(carried, "_slice_key").select(*rows.columns, *values)

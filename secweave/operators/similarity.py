@@ -14,31 +14,24 @@ from pyspark.sql import functions as F
 from secweave.operators.lookups import lookup, union_tiers
 from secweave.sources.scratch import materialize, materialize_counting
 
-# A bucket is split further while both of its sides have more texts than this.
-SMALL_SIDE = 16
+# A bucket is divided while both of its sides have more texts than this. Below it, comparing is cheaper.
+SMALL_SIDE = 64
 
 
-def similar_pairs(texts: DataFrame, column: str, max_edits: int) -> DataFrame:
+def similar_pairs(texts: DataFrame, column: str, max_edits: int, small_side: int = SMALL_SIDE) -> DataFrame:
     """All pairs (`left` < `right`) of different texts within `max_edits` edits, with their `distance`."""
     entries = _seed_entries(texts.select(F.col(column).alias("text")).dropna().distinct(), max_edits)
     is_probe = F.col("is_probe")
     candidates, crowded = [], True
     while crowded:
         pieces = materialize(_cut_pieces(entries, max_edits))
-        buckets = pieces.groupBy("bucket").agg(
-            F.least(F.count_if(is_probe), F.count_if(~is_probe)).alias("smaller_side"),
-            (F.min("text") != F.max("text")).alias("mixed"),
-            F.bool_and(is_probe | (F.length("rest") > max_edits)).alias("divisible"),
-        )
         # In a bucket that cannot be divided, so little is left that the texts do resemble each other.
-        is_crowded = (F.col("smaller_side") > SMALL_SIDE) & F.col("divisible")
-        buckets, crowded = materialize_counting(
-            buckets.where(F.col("mixed") & (F.col("smaller_side") > 0)).select("bucket", is_crowded.alias("crowded")),
-            F.col("crowded"),
-        )
-        pieces = lookup(pieces, buckets, "bucket", "inner", stored=True)
-        candidates.append(_pair_up(pieces.where(~F.col("crowded"))))
-        entries = pieces.where("crowded")
+        divisible = F.bool_and(is_probe | (F.length("rest") > max_edits))
+        is_crowded = divisible & (F.least(F.count_if(is_probe), F.count_if(~is_probe)) > small_side)
+        buckets = pieces.groupBy("bucket").agg(is_crowded.alias("is_crowded"))
+        buckets, crowded = materialize_counting(buckets.where("is_crowded"))
+        candidates.append(_pair_up(lookup(pieces, buckets, "bucket", "left_anti", stored=True)))
+        entries = lookup(pieces, buckets, "bucket", "left_semi", stored=True)
 
     distance = F.levenshtein("left", "right", max_edits)
     return union_tiers(*candidates).withColumn("distance", distance).where(F.col("distance") > 0).distinct()

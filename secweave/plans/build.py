@@ -49,7 +49,7 @@ def publish_layers(
         if resume and warehouse.holds(relation, run):
             conversion[relation] = warehouse.announce(relation)
             continue
-        rows = conversion[relation]
+        rows = conversion.derive(relation)
         if relation in CROSSWALK_SCHEMAS:
             rows = _typed_crosswalk(relation, rows)
         elif relation == "stage_securities" and options.strict:
@@ -67,7 +67,7 @@ def refresh_crosswalk(
     warehouse.publish(crosswalk, _typed_crosswalk(crosswalk, entries), run)
     conversion = open_build(source, warehouse, options, leaving_out=DEPENDANTS[crosswalk])
     for relation in DEPENDANTS[crosswalk]:
-        conversion[relation] = warehouse.publish(relation, conversion[relation], run)
+        conversion[relation] = warehouse.publish(relation, conversion.derive(relation), run)
     return run_suite(conversion, declared_tests(), relations=["securities_mart"])
 
 

@@ -37,7 +37,9 @@ class Conversion:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._relations:
-            self._relations[name] = self._recipes[name]() if name in self._recipes else self.source[name]
+            rows = self.derive(name)
+            # The class map is read several times, and its size decides whether it is broadcast.
+            self._relations[name] = materialize(rows) if name == "map_asset_classes" else rows
         return self._relations[name]
 
     def __setitem__(self, name: str, rows: DataFrame) -> None:
@@ -46,6 +48,10 @@ class Conversion:
     def __contains__(self, name: str) -> bool:
         return name in self._relations or name in self._recipes or name in self.source
 
+    def derive(self, name: str) -> DataFrame:
+        """A relation derived anew from those before it, for a caller that is going to store it."""
+        return self._recipes[name]() if name in self._recipes else self.source[name]
+
     def mart_columns(self, *names: str) -> DataFrame:
         """Some columns of the mart, computed without any mapping level that they do not draw on."""
         by_name = {column.name: column for column in mart.FULL_LAYOUT}
@@ -65,8 +71,7 @@ class Conversion:
         return stage_asset_classes(self["asset_classes"], self.options.strict)
 
     def _map_asset_classes(self) -> DataFrame:
-        # Stored because it is read several times, and its size decides whether it is broadcast.
-        return materialize(map_asset_classes(self["stage_asset_classes"], self["class_crosswalk"], self.options))
+        return map_asset_classes(self["stage_asset_classes"], self["class_crosswalk"], self.options)
 
     def _map_strategies(self) -> DataFrame:
         return map_strategies(*self._mapping_inputs())

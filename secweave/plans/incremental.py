@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from secweave.operators.lookups import lookup
 from secweave.operators.ranking import first_per_key
 from secweave.plans.mart import convert_independently
 from secweave.plans.options import Options
@@ -51,14 +50,15 @@ class SecurityMaster:
 
     def merge(self, messages: DataFrame, batch: str) -> None:
         """Merge staged messages. Only images newer than the stored ones are written, and a batch only once."""
+        if not self.images.has(INITIAL_LOAD):
+            raise RuntimeError("The master must be loaded before messages are merged into it.")
         tag = f"batch {batch}"
         if self.images.has(tag):
             return
         with scratch_scope():
             incoming = materialize(self._newest(messages))
-            stored = self.images.read().select("security_id", F.struct(*RECENCY).alias("stored"), "action")
-            # The batch's ids narrow the master where it lies, so the master is not shuffled.
-            affected = lookup(stored, incoming, "security_id", "left_semi", stored=True)
+            stored = self.images.read_keys(incoming)
+            affected = stored.select("security_id", F.struct(*RECENCY).alias("stored"), "action")
             changes = (
                 incoming.join(affected, "security_id", "left")
                 .where(F.col("stored").isNull() | (F.struct(*RECENCY) > F.col("stored")))

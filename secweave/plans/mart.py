@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from secweave.functions.codes import encode_status, recode_values
 from secweave.operators.columns import TargetColumn, add_audit_columns, conform_schema
-from secweave.operators.lookups import lookup
+from secweave.operators.lookups import lookup, repeated_keys
 from secweave.plans import target
 from secweave.plans.class_map import fill_unknown_class, with_target_class
 from secweave.plans.options import Options
@@ -30,8 +30,7 @@ def securities_mart(
     a single row has that row's own strategy, so only repeated ids need their strategy map row, and
     finding those shuffles nothing but the ids.
     """
-    ids = securities.select("security_id").dropna().groupBy("security_id").count()
-    repeated = lookup(securities, ids.where(F.col("count") > 1), "security_id", "left_semi")
+    repeated = lookup(securities, repeated_keys(securities, "security_id"), "security_id", "left_semi", stored=True)
     agreed = map_strategies(repeated, class_map, strategy_crosswalk, options)
 
     rows = with_targets(securities, class_map, strategy_crosswalk, options)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from secweave.functions.codes import first_label
-from secweave.operators.lookups import lookup
+from secweave.operators.lookups import lookup, repeated_keys
 from secweave.plans.target import ASSET_CLASS_CODES
 from secweave.session import run_concurrently
 from secweave.sources.tables import materialize_table
@@ -14,18 +14,18 @@ from secweave.sources.tables import materialize_table
 
 def with_quarantine_reason(mart: DataFrame) -> DataFrame:
     """Add `reason`: the first guarantee that the row breaks, or null if it may be published."""
-    ids = mart.select("SECURITY_ID").dropna().groupBy("SECURITY_ID").agg(F.count("*").alias("id_rows"))
+    counted = lookup(mart, repeated_keys(mart, "SECURITY_ID"), "SECURITY_ID", stored=True)
     reason = first_label(
         {
             "null_id": F.col("SECURITY_ID").isNull(),
-            "repeated_id": F.col("id_rows").isNotNull(),
+            "repeated_id": F.col("row_count").isNotNull(),
             "null_name": F.col("SECURITY_NAME").isNull(),
             "null_class": F.col("ASSET_CLASS_CODE").isNull() | F.col("ASSET_CLASS").isNull(),
             "invalid_class": ~F.col("ASSET_CLASS_CODE").isin(*ASSET_CLASS_CODES),
             "empty_cusip": F.col("CUSIP") == "",
         }
     )
-    return lookup(mart, ids.where(F.col("id_rows") > 1), "SECURITY_ID").withColumn("reason", reason).drop("id_rows")
+    return counted.withColumn("reason", reason).drop("row_count")
 
 
 def publish_with_quarantine(mart: DataFrame, destination: str) -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,7 @@ from secweave.functions.codes import all_labels
 from secweave.functions.conversions import fails_to_convert
 from secweave.functions.text import empty_to_null, normalize
 from secweave.operators.columns import TargetColumn, stack_columns
-from secweave.operators.lookups import lookup, union_tiers
+from secweave.operators.lookups import lookup, repeated_keys, union_tiers
 from secweave.plans.staging import SECURITY_CASTS
 from secweave.plans.target import ASSET_CLASS_CODES
 
@@ -42,8 +42,8 @@ def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
 
     The keys alone are counted first, so only the rows of repeated keys are shuffled whole.
     """
-    repeated = rows.select(key).dropna().groupBy(key).count().where(F.col("count") > 1)
-    variants = lookup(rows, repeated, key, "left_semi").groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    repeated = lookup(rows, repeated_keys(rows, key), key, "left_semi", stored=True)
+    variants = repeated.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
     disagree = {
         name: (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
         for name in rows.columns

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from secweave.functions.codes import first_label
 from secweave.sources.csv_feeds import FEEDS, Feed
 
-_FIRST_LINE = r"\A﻿?+(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)"
+_FIRST_LINE = r"\A\ufeff?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 
 
 def header_drift(deliveries: DataFrame, feeds: Iterable[Feed] = FEEDS.values()) -> DataFrame:

@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from secweave.functions.codes import first_label
 from secweave.functions.identifiers import LENGTHS, identifier_fault, is_valid
-from secweave.functions.text import empty_to_null
 from secweave.operators.columns import stack_columns
 
 
 def identifier_faults(securities: DataFrame) -> DataFrame:
     """One row per staged CUSIP, ISIN or SEDOL with a wrong format or check digit."""
-    faults = {kind: identifier_fault(empty_to_null(kind), kind) for kind in LENGTHS}
+    faults = {kind: identifier_fault(kind, kind) for kind in LENGTHS}
     found = stack_columns(securities, ["security_id", *LENGTHS], faults, "kind", "fault")
     value = F.coalesce(*(F.when(F.col("kind") == kind, F.col(kind)) for kind in LENGTHS))
-    return found.select("security_id", "kind", value.alias("value"), "fault")
+    return found.where(value != "").select("security_id", "kind", value.alias("value"), "fault")
 
 
 def repair_cusips(securities: DataFrame) -> DataFrame:
@@ -25,8 +24,9 @@ def repair_cusips(securities: DataFrame) -> DataFrame:
     Spreadsheets strip the leading zeros of an all-digit CUSIP, which padding restores, or turn it
     into scientific notation, after which only the copy inside a US or Canadian ISIN can help.
     """
-    fault = {"cusip": identifier_fault(empty_to_null("cusip"), "cusip")}
-    damaged = stack_columns(securities, ["security_id", "cusip", "isin"], fault, "kind", "fault")
+    fault = {"cusip": identifier_fault("cusip", "cusip")}
+    stated = securities.where(F.col("cusip") != "")
+    damaged = stack_columns(stated, ["security_id", "cusip", "isin"], fault, "kind", "fault")
     isin = F.col("isin")
     guesses = {
         "zero_padded": F.when(F.col("cusip").rlike(r"\A(?!0+\z)[0-9]{1,8}\z"), F.lpad("cusip", 9, "0")),

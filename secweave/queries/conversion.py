@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secweave.plans import build, quarantine, staging
+from secweave.plans.conversion import Conversion
 from secweave.plans.incremental import IncrementalMart, SecurityMaster
 from secweave.plans.options import Options
+from secweave.plans.warehouse import Warehouse
 from secweave.queries.context import RUN_TIME, new_namespace, new_warehouse, open_conversion
 from secweave.sources.raw import FolderSource
 from secweave.sources.scratch import scratch_folder
@@ -20,19 +22,20 @@ logger = logging.getLogger(__name__)
 
 
 def _publish(spark: SparkSession, data_dir: str, relation: str, **options: object) -> DataFrame:
-    return new_warehouse(spark).publish(relation, open_conversion(spark, data_dir, **options)[relation])
+    return new_warehouse(spark).publish(relation, open_conversion(spark, data_dir, **options).derive(relation))
 
 
 def _report(results: DataFrame) -> None:
     for test in results.collect():
-        logger.info("%s: %s (%s)", test.check_name, test.status, test.observed)
+        level = logging.INFO if test.status == "pass" else logging.WARNING
+        logger.log(level, "%s: %s (%s)", test.check_name, test.status, test.observed)
 
 
 def stage_securities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw master through the catalog, clean and type it row for row, and publish it as a view."""
     warehouse = new_warehouse(spark, new_namespace())
     source = FolderSource(spark, data_dir).attach(f"{warehouse.namespace}_raw", ["securities"], f"{warehouse.root}/raw")
-    return warehouse.publish("stage_securities", staging.stage_securities(source["securities"]))
+    return warehouse.publish("stage_securities", Conversion(source)["stage_securities"])
 
 
 def stage_asset_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,11 +64,12 @@ def mart_fill_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build up to the mappings, resume to publish the mart and test it, and list what was published."""
-    source, warehouse, options = FolderSource(spark, data_dir), new_warehouse(spark, new_namespace()), Options(RUN_TIME)
-    build.publish_layers(source, warehouse, options, last_layer="mappings")
-    _report(build.build(source, warehouse, options, resume=True))
-    return warehouse.inventory()
+    """Build up to the mappings and stop, start again to publish and test the mart, and list what was published."""
+    stopped, options = new_warehouse(spark, new_namespace()), Options(RUN_TIME)
+    build.publish_layers(FolderSource(spark, data_dir), stopped, options, last_layer="mappings")
+    reopened = Warehouse(spark, stopped.root, stopped.namespace)
+    _report(build.build(FolderSource(spark, data_dir), reopened, options, resume=True))
+    return reopened.inventory()
 
 
 def crosswalk_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ def _run(spark: SparkSession, data_dir: str, suite: Iterable[checks.Check], tags
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every change message has the id and the times that a merge needs."""
-    return _run(spark, data_dir, (checks.check_not_null(UPDATES, name) for name in ("sec_id", "modify_ts", "_loaded_at")))
+    names = ("sec_id", "modify_ts", "_loaded_at")
+    return _run(spark, data_dir, (checks.check_not_null(UPDATES, name) for name in names))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that no change message has a blank id, name or CUSIP."""
-    return _run(spark, data_dir, (checks.check_not_empty(UPDATES, name) for name in ("sec_id", "sec_name", "cusip_num")))
+    names = ("sec_id", "sec_name", "cusip_num")
+    return _run(spark, data_dir, (checks.check_not_empty(UPDATES, name) for name in names))
 
 
 def check_row_count_between(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,8 @@ def check_uppercase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_no_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the class crosswalk's labels for source jargon, before it reaches the mart."""
-    return _run(spark, data_dir, [checks.check_no_leakage(CROSSWALK, "tgt_asset_class", suites.SOURCE_JARGON["ASSET_CLASS"])])
+    jargon = suites.SOURCE_JARGON["ASSET_CLASS"]
+    return _run(spark, data_dir, [checks.check_no_leakage(CROSSWALK, "tgt_asset_class", jargon)])
 
 
 def check_expression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from secweave.plans.build import publish_layers
 from secweave.quality import checks, freshness, rules, suites

@@ -19,7 +19,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every expression triples the time it takes to build a plan.
+    # A build generates more than the default 100 classes, and would compile many of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression doubles the calls that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -38,13 +38,14 @@ def land_deliveries(deliveries: DataFrame, landing: str, feeds: Iterable[str]) -
         targets = {feed: FileSystem.from_uri(uri) for feed, uri in folders.items()}
         for batch in batches:
             for delivery in batch.to_pylist():
-                name = quote(delivery["file_name"], safe="")
+                name, content = quote(delivery["file_name"], safe=""), delivery["content"] or ""
                 if name.startswith(("_", ".")) or not name.lower().endswith(".csv"):
                     name = name.replace("_", "%5F").replace(".", "%2E")
                 system, path = targets[delivery["feed"]]
                 hidden = f"{path}/.{uuid4().hex}"
                 with system.open_output_stream(hidden) as file:
-                    file.write((delivery["content"] or "").encode())
+                    # A final carriage return is data, and would be taken for a line end without one after it.
+                    file.write((content + "\r\n" if content.endswith("\r") else content).encode())
                 system.move(hidden, f"{path}/{name}")
             yield batch.select(["file_name"])
 
@@ -72,11 +73,12 @@ def stream_lines(spark: SparkSession, folder: str, max_bytes_per_batch: int) ->
 def _lines(text: DataFrame) -> DataFrame:
     # The reader drops a leading byte-order mark, and reports file names encoded once more.
     value = F.col("value")
-    return text.select(
-        F.col("_metadata.file_name").alias("landed_as"),
+    lines = text.select(
+        _decode(_decode(F.col("_metadata.file_name"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
-    ).select(_decode(_decode(F.col("landed_as"))).alias("file_name"), "split_start", "line").where(F.col("line") != "")
+    )
+    return lines.where(F.col("line") != "")
 
 
 def _decode(name: Column) -> Column:

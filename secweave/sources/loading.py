@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from secweave.operators.lookups import lookup
 from secweave.session import run_concurrently
@@ -58,7 +59,10 @@ class FeedTables:
             run_concurrently(self.spark, writes)
 
     def _parse(self, folder: str, files: DataFrame) -> ParsedFiles:
-        return ParsedFiles(lookup(read_lines(self.spark, folder), files, "file_name", "left_semi"), self.feed)
+        # Files outside the range of names are not even opened. With dated names, those are all earlier loads.
+        first, last = files.agg(F.min("file_name"), F.max("file_name")).first()
+        lines = read_lines(self.spark, folder).where(F.col("file_name").between(first, last))
+        return ParsedFiles(lookup(lines, files, "file_name", "left_semi"), self.feed)
 
     def _append_lines(self, parsed: ParsedFiles, tag: str) -> None:
         writes = [lambda: self.rows.append(parsed.rows(), tag), lambda: self.rejects.append(parsed.rejects(), tag)]

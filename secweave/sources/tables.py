@@ -11,7 +11,6 @@ to the storage's retention rules.
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from secweave.operators.lookups import lookup, union_tiers
 from secweave.operators.ranking import first_per_key
 from secweave.sources.files import Folder
 
@@ -128,7 +128,11 @@ class KeyedTable(StoredTable):
         if not changes:
             return base
         unchanged = base.join(self.read_commits(*changes).select(self.keys), self.keys, "left_anti")
-        return self._newest(changes).unionByName(unchanged)
+        return self._newest(self._versions(changes)).unionByName(unchanged)
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The rows with the keys of `wanted`. All others are dropped at the scan, before versions are compared."""
+        return self._newest(lookup(self._versions(self.current()), wanted, self.keys, "left_semi"))
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Insert the rows, one per key, in place of any stored rows with the same keys."""
@@ -136,11 +140,10 @@ class KeyedTable(StoredTable):
         if len(self.current()) > self.compact_after:
             self.replace(self.read())
 
-    def _newest(self, commits: list[Commit]) -> DataFrame:
-        if len(commits) == 1:
-            return self.read_commits(*commits)
-        numbered = (self.read_commits(commit).withColumn("_commit", F.lit(commit.number)) for commit in commits)
-        versions = reduce(DataFrame.unionByName, numbered)
+    def _versions(self, commits: list[Commit]) -> DataFrame:
+        return union_tiers(*(self.read_commits(each).withColumn("_commit", F.lit(each.number)) for each in commits))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
         return first_per_key(versions, self.keys, [F.desc("_commit")]).drop("_commit")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +21,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream copies the session's settings as it starts, so jobs that share a session start one at a time.
+_STARTING = Lock()
+
 
 class StreamingJob(ABC):
     """A stream that keeps its checkpoint and its tables under `root`.
@@ -54,7 +58,7 @@ class StreamingJob(ABC):
         """Poll for input at an interval such as "1 minute" or, without one, stop once all input is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self._write_once)
-        with temporary_settings(self.spark, STATE_SETTINGS):
+        with _STARTING, temporary_settings(self.spark, STATE_SETTINGS):
             return writer.trigger(**trigger).option("checkpointLocation", f"{self.root}/checkpoint").start()
 
     def catch_up(self) -> None:

@@ -20,13 +20,12 @@ from secweave.operators.lookups import lookup
 from secweave.operators.sequences import previous, with_sequence
 from secweave.plans import target
 from secweave.plans.class_map import with_target_class
+from secweave.plans.incremental import RECENCY
 from secweave.plans.mart import FULL_LAYOUT, convert_independently
 from secweave.plans.options import Options
 from secweave.plans.staging import stage_updates
-from secweave.plans.incremental import RECENCY
 from secweave.quality.freshness import FreshnessLimits
 from secweave.quality.suites import MAX_FALLBACK_SHARE
-from secweave.session import local_frame
 from secweave.sources.schemas import SECURITY_UPDATES
 from secweave.sources.scratch import materialize
 from secweave.sources.tables import KeyedTable, StoredTable
@@ -135,7 +134,10 @@ class QualityWindows(MessageJob):
         return (
             with_target_class(messages.dropna(subset="updated_at"), self.class_map)
             .groupBy(F.window("updated_at", "1 hour"))
-            .agg(F.count("*").alias("message_count"), *(F.count_if(fault).alias(name) for name, fault in faults.items()))
+            .agg(
+                F.count("*").alias("message_count"),
+                *(F.count_if(fault).alias(name) for name, fault in faults.items()),
+            )
             .select(
                 F.col("window.start").alias("window_start"),
                 "message_count",
@@ -171,7 +173,8 @@ class FeedSilences(MessageJob):
     def result(self) -> DataFrame:
         # A country has one row per window of the calendar, however many messages it sends.
         silent_from = F.lag("last_load").over(Window.partitionBy("country_iso").orderBy("window_start"))
-        gaps = self.table.read().select("country_iso", silent_from.alias("silent_from"), F.col("first_load").alias("resumed_at"))
+        windows = self.table.read()
+        gaps = windows.select("country_iso", silent_from.alias("silent_from"), F.col("first_load").alias("resumed_at"))
         gap = seconds_between("silent_from", "resumed_at")
         judged = gaps.dropna().withColumns({"gap_seconds": gap, "status": self.limits.status(gap)})
         return judged.where(F.col("status") != "pass")
@@ -187,7 +190,9 @@ class ReclassificationAlerts(MessageJob):
     keys = ["update_id"]
 
     ORDER = ["updated_at", "update_id"]
-    SCHEMA = "update_id bigint, security_id string, updated_at timestamp_ntz, old_class_code string, new_class_code string"
+    SCHEMA = """
+        update_id bigint, security_id string, updated_at timestamp_ntz, old_class_code string, new_class_code string
+    """
 
     def __init__(self, spark: SparkSession, inbox: str, root: str, class_map: DataFrame):
         super().__init__(spark, inbox, root)
@@ -204,7 +209,8 @@ class ReclassificationAlerts(MessageJob):
     def write(self, batch: DataFrame, tag: str) -> None:
         arrived = materialize(batch.withColumn("is_new", F.lit(True)))
         timeline = arrived.unionByName(self._neighbours(arrived), allowMissingColumns=True)
-        timeline = with_sequence(timeline, ["security_id"], self.ORDER, before=previous(F.struct("new_class_code", "is_new")))
+        before = previous(F.struct("new_class_code", "is_new"))
+        timeline = with_sequence(timeline, ["security_id"], self.ORDER, before=before)
         changed = timeline.where(F.col("is_new") | F.col("before.is_new"))
         rows = changed.withColumn("old_class_code", F.col("before.new_class_code")).select(self.table.schema.names)
         self.table.upsert(rows, tag)

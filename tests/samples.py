@@ -30,12 +30,16 @@ def write_untidy_copy(source: Path, target: Path) -> Path:
     """Copy the tables with extra nulls, repeated keys and repeated rows, in a shuffled order."""
     for name, filled in ALWAYS_FILLED.items():
         table, random = pq.read_table(source / f"{name}.parquet"), np.random.default_rng(zlib.crc32(name.encode()))
+        if "update_id" in filled:
+            # A redelivered message is an exact copy, so messages are damaged first and repeated afterwards.
+            table = table.take(np.unique(table["update_id"], return_index=True)[1])
         size = table.num_rows
         for index, column in enumerate(table.column_names):
             if column not in filled:
                 borrowed = (random.random(size) < 0.03) & (index == 0)
                 rows = np.where(borrowed, random.integers(size, size=size), np.arange(size))
-                table = table.set_column(index, column, table[column].take(pa.array(rows, mask=random.random(size) < 0.03)))
+                with_nulls = pa.array(rows, mask=random.random(size) < 0.03)
+                table = table.set_column(index, column, table[column].take(with_nulls))
         repeats = random.integers(size, size=0 if name in WITH_PRIMARY_KEY else size // 20)
         order = random.permutation(np.concatenate([np.arange(size), repeats]))
         pq.write_table(table.take(order), target / f"{name}.parquet")

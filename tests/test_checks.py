@@ -17,7 +17,7 @@ from tests.support import bag
 
 @pytest.fixture(scope="module")
 def tables(spark):
-    rows = [(1, "a", "secX"), (2, "a", "Securities"), (3, "a", "　"), (4, None, None), (5, "BB", "OK")]
+    rows = [(1, "a", "secX"), (2, "a", "Securities"), (3, "a", "\u3000"), (4, None, None), (5, "BB", "OK")]
     return {
         "t": local_frame(spark, rows, "id int, code string, label string"),
         "swapped": local_frame(spark, [(key,) for key in "12346"], "key string"),
@@ -28,7 +28,8 @@ def tables(spark):
 
 def assert_outcomes(tables, *cases):
     results = run_suite(tables, [check for check, *_ in cases]).collect()
-    assert [(row.check_name, row.status, row.failures) for row in results] == [(check.name, *rest) for check, *rest in cases]
+    expected = [(check.name, status, failures) for check, status, failures in cases]
+    assert [(row.check_name, row.status, row.failures) for row in results] == expected
 
 
 def test_schema_checks(tables):
@@ -67,6 +68,7 @@ def test_column_checks(tables):
 
 
 def test_table_checks(tables):
+    shared_keys = "WITH j AS (FROM t JOIN swapped ON id = key) SELECT count(*) FROM j"
     assert_outcomes(
         tables,
         (checks.check_row_count_between("t", 5, 5), "pass", 0),
@@ -79,7 +81,7 @@ def test_table_checks(tables):
         (checks.check_max_ratio("t", "id <= 2", 0.2), "fail", 1),
         (checks.check_max_ratio("none", "id <= 2", 0.2), "pass", 0),
         (checks.check_custom_sql("SELECT count(*) FROM t WHERE code RLIKE 'a{2}';", "t"), "pass", 0),
-        (checks.check_custom_sql("WITH j AS (FROM t JOIN swapped ON id = key) SELECT count(*) FROM j", "t", "swapped"), "fail", 4),
+        (checks.check_custom_sql(shared_keys, "t", "swapped"), "fail", 4),
         (checks.check_custom_sql("SELECT max(id) FROM none -- no rows", "none"), "fail", None),
     )
 

@@ -59,7 +59,7 @@ def test_class_tiers(conversion):
 
 
 def test_strategy_tiers(conversion):
-    columns = ("security_id", "tgt_asset_class_code", "tgt_strategy_desc", "strategy_mapping_method", "mapping_priority")
+    columns = "security_id tgt_asset_class_code tgt_strategy_desc strategy_mapping_method mapping_priority".split()
     assert bag(conversion["map_strategies"], *columns) == bag(
         [
             ("direct", "EQD", "Growth", "DIRECT", 1),
@@ -110,7 +110,8 @@ def test_fill_unknown_changes_only_the_rows_of_an_unknown_class(conversion):
 
 
 def test_staging_keeps_the_id_as_written_and_a_blank_description_blank(spark):
-    raw = records(spark, schemas.SECURITIES, security(" a ", sec_name=" Name "), security("b", sec_name="N", sec_desc=" "))
+    rows = [security(" a ", sec_name=" Name "), security("b", sec_name="N", sec_desc=" ")]
+    raw = records(spark, schemas.SECURITIES, *rows)
     assert bag(stage_securities(raw), "security_id", "security_description") == bag([(" a ", "Name"), ("b", "")])
 
 
@@ -125,7 +126,8 @@ def test_strict_staging_succeeds_exactly_when_no_failure_is_listed(spark):
 
 
 def test_strict_taxonomy_stops_on_a_bad_value_of_an_unreachable_class(spark):
-    raw = records(spark, schemas.ASSET_CLASSES, {"asset_cls_code": "A", "parent_cls_code": "GONE", "hierarchy_level": "L2"})
+    orphan = {"asset_cls_code": "A", "parent_cls_code": "GONE", "hierarchy_level": "L2"}
+    raw = records(spark, schemas.ASSET_CLASSES, orphan)
     assert stage_asset_classes(raw).isEmpty()
     with pytest.raises(Exception, match="hierarchy_level: 'L2' does not convert"):
         stage_asset_classes(raw, strict=True)

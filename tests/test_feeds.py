@@ -16,11 +16,12 @@ HEADER = ",".join(FEED.schema.names)
 
 
 def inbox(spark, files: dict[str, str | None]):
-    return local_frame(spark, [(FEED.name, *file) for file in files.items()], "feed string, file_name string, content string")
+    rows = [(FEED.name, name, content) for name, content in files.items()]
+    return local_frame(spark, rows, "feed string, file_name string, content string")
 
 
 def test_values_are_kept_character_for_character(spark, tmp_path):
-    lines = ["﻿", "ID,Note", "007, 1.23E+08 ", "", '"a,b"', ",", "#x,N/A\ry", "ID,Note", " ", "1,2,3", "\x00,é"]
+    lines = ["\ufeff", "ID,Note", "007, 1.23E+08 ", "", '"a,b"', ",", "#x,N/A\ry", "ID,Note", " ", "1,2,3", "\x00,é"]
     (tmp_path / "a+b 100%.csv").write_bytes("\r\n".join(lines).encode())
     parsed = csv_feed_load(spark, str(tmp_path), ["id", "note"])
     assert bag(parsed.rows(), "id", "note") == bag(
@@ -52,7 +53,7 @@ def test_every_file_and_line_is_accounted_for(spark, tmp_path):
         "_odd/näme: 1.gz": f"{HEADER}\r\nb,,,,,,",
         "header only.csv": HEADER,
         "drifted.csv": f"extra,{HEADER}\nc,,,,,,,",
-        "blank.csv": "﻿\r\n\n",
+        "blank.csv": "\ufeff\r\n\n",
         "null.csv": None,
     }
     land_deliveries(inbox(spark, files), tmp_path / "landing", [FEED.name])
@@ -95,7 +96,7 @@ def test_rerun_after_a_stop_loads_each_file_once(spark, tmp_path, monkeypatch):
 
 def test_header_drift_compares_untrimmed_names_at_their_first_position(spark):
     header = HEADER.replace("sec_id,classification_scheme", "CLASSIFICATION_SCHEME,sec_id").replace("end_dt", "end_dt ")
-    files = {"drifted": f"﻿\r\n{header},sec_id\r\nx", "sound": HEADER, "blank": "\n", "null": None}
+    files = {"drifted": f"\ufeff\r\n{header},sec_id\r\nx", "sound": HEADER, "blank": "\n", "null": None}
     assert bag(header_drift(inbox(spark, files))) == bag(
         [
             ("drifted", "sec_id", "moved", 1, 2),

@@ -28,18 +28,19 @@ def test_space_separators_are_those_of_unicode():
 
 
 def test_normalize_strips_spaces_but_not_tabs(spark):
-    expected = {" eq ": "EQ", " eq　": "EQ", "eq\t": "EQ\t", "a b": "A B", "  ": "", "é ": "É", None: None}
+    expected = {" eq ": "EQ", "\u00a0eq\u3000": "EQ", "eq\t": "EQ\t", " \u2003": "", "é ": "É", None: None}
     assert_maps(spark, text.normalize("value"), expected)
 
 
 def test_patterns_have_two_wildcards_and_no_escape(spark):
-    expected = {"a secX": True, "Securities": False, "sec": False, "Pool\n2031": True, "a\\b": True, "ab": False, None: None}
+    matching, others = ["a secX", "Pool\n2031", "a\\b"], ["Securities", "sec", "ab"]
+    expected = dict.fromkeys(matching, True) | dict.fromkeys(others, False) | {None: None}
     assert_maps(spark, text.contains_any("value", ["sec_", "Pool%31", "a\\b"]), expected)
 
 
 CONVERSIONS = {
     "date": (
-        {"2024-02-29": date(2024, 2, 29), " 2026-01-05 ": date(2026, 1, 5), "9999-12-31": date.max},
+        {"2024-02-29": date(2024, 2, 29), "\u00a02026-01-05 ": date(2026, 1, 5), "9999-12-31": date.max},
         ["2026-02-29", "2026", "2026-1-5", "2026-01-05\t", "2026-01-05 6:00:00", "0000-01-01", "27/02/2026", ""],
     ),
     "timestamp_ntz": (
@@ -95,7 +96,8 @@ def test_recoding_sends_everything_unlisted_to_the_default(spark):
     ],
 )
 def test_identifier_faults(spark, kind, valid, mistyped, malformed):
-    expected = dict.fromkeys([*valid, None]) | dict.fromkeys(mistyped, "check_digit") | dict.fromkeys(malformed, "format")
+    faults = dict.fromkeys(mistyped, "check_digit") | dict.fromkeys(malformed, "format")
+    expected = dict.fromkeys([*valid, None]) | faults
     assert_maps(spark, identifiers.identifier_fault("value", kind), expected)
 
 

@@ -23,7 +23,7 @@ def result(run: int, status: str | None = "pass", **others: object) -> dict:
 
 
 def test_history_keeps_every_value_and_a_repeated_append_adds_nothing(spark, tmp_path):
-    first = [result(0, message=""), result(0, message=""), result(0, None, message='é "x"\r\n 😀', failures=2**62)]
+    first = [result(0, message=""), result(0, message=""), result(0, None, message='é "x"\r\n\u2028😀', failures=2**62)]
     second = [result(1, execution_time=float("inf")), result(0, book="other", execution_time=0.1)]
     results_write(records(spark, CHECK_RESULTS, *first), tmp_path)
     before = {file: file.read_bytes() for file in tmp_path.rglob("*.json")}

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from secweave.analysis.issuers import resolve_issuers
-from secweave.operators.similarity import similar_pairs
+from secweave.operators.similarity import SMALL_SIDE, similar_pairs
 from secweave.session import local_frame
 from tests.support import bag
 
@@ -18,12 +18,13 @@ def edit_distance(left: str, right: str) -> int:
     for row, letter in enumerate(left, 1):
         diagonal, costs[0] = costs[0], row
         for column, other in enumerate(right, 1):
-            diagonal, costs[column] = costs[column], min(costs[column] + 1, costs[column - 1] + 1, diagonal + (letter != other))
+            cheapest = min(costs[column] + 1, costs[column - 1] + 1, diagonal + (letter != other))
+            diagonal, costs[column] = costs[column], cheapest
     return costs[-1]
 
 
-@pytest.mark.parametrize("max_edits", [1, 2])
-def test_similar_pairs_are_exactly_the_true_pairs(spark, max_edits):
+@pytest.mark.parametrize(("max_edits", "small_side"), [(1, 2), (2, 16), (2, SMALL_SIDE)])
+def test_similar_pairs_are_exactly_the_true_pairs(spark, max_edits, small_side):
     random = Random(6)
 
     def noise(alphabet: str, longest: int) -> str:
@@ -36,7 +37,8 @@ def test_similar_pairs_are_exactly_the_true_pairs(spark, max_edits):
         *("FUND " + noise("ab", 9) + " LP" for _ in range(200)),
     ]
     distances = ((*pair, edit_distance(*pair)) for pair in combinations(sorted(set(texts)), 2))
-    found = similar_pairs(local_frame(spark, [(text,) for text in [*texts, None]], "text string"), "text", max_edits)
+    rows = local_frame(spark, [(text,) for text in [*texts, None]], "text string")
+    found = similar_pairs(rows, "text", max_edits, small_side)
     assert bag(found) == bag(pair for pair in distances if pair[2] <= max_edits)
 
 

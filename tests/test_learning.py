@@ -27,7 +27,7 @@ from tests.support import bag, records
         (learning.suggest_crosswalk_entries, "sf0.1", "suggested_class", 1000),
     ],
 )
-def test_classes_are_predicted_far_better_than_by_the_commonest_label(spark, data_root, job, size, prediction, least_labelled):
+def test_predictions_far_outdo_the_commonest_label(spark, data_root, job, size, prediction, least_labelled):
     scored = job(spark, str(data_root / size))
     quality, rows = held_out_accuracy(scored, prediction).first(), scored.collect()
     assert quality.labelled >= least_labelled and quality.accuracy >= quality.commonest_label_share + 0.5
@@ -56,7 +56,8 @@ def test_links_are_precise_and_nearly_complete(spark, data_root):
     links = learning.link_legacy_by_description(spark, str(data_root / "sf0.01"))
     quality, rows = link_quality(links).first(), links.collect()
     assert quality.known_links >= 2000 and quality.precision >= 0.97 and quality.recall >= 0.9
-    assert bag(links, "legacy_id") == bag(open_conversion(spark, data_root / "sf0.01")["legacy_securities"], "legacy_id")
+    legacy = open_conversion(spark, data_root / "sf0.01")["legacy_securities"]
+    assert bag(links, "legacy_id") == bag(legacy, "legacy_id")
     assert all(row.score is None if row.proposed_id is None else 0 <= row.score <= 1 for row in rows)
 
 
@@ -69,7 +70,10 @@ def test_record_is_linked_by_what_other_links_teach_but_not_by_its_own(spark, ei
         (2, "unknown", "BOREALIS SR NT 3 PCT 2040", "USD", None, Decimal("99.13")),
         (3, None, None, None, date(2030, 1, 1), None),
     ]
-    schema = "legacy_id int, security_id string, security_name string, base_currency string, maturity_date date, price decimal(18,6)"
+    schema = """
+        legacy_id int, security_id string, security_name string, base_currency string, maturity_date date,
+        price decimal(18,6)
+    """
     links = link_by_description(local_frame(spark, legacy, schema), stage_securities(records(spark, SECURITIES, *raw)))
     assert bag(links) == bag([(1, "a", None, None), (2, None, "b", 0.5), (3, None, None, None)])
 
@@ -77,12 +81,13 @@ def test_record_is_linked_by_what_other_links_teach_but_not_by_its_own(spark, ei
 def test_shares_mapped_to_a_debt_class_stand_out(spark, data_root):
     mart = open_conversion(spark, data_root / "sf0.01").mart_columns(*MART_COLUMNS)
     # The wrong mappings are planted for the test.
-    planted = (F.col("SECURITY_TYPE") == "EQUITY") & F.col("MARKET_CAP").isNotNull() & (F.crc32("SECURITY_ID") % 100 == 0)
-    mart = mart.withColumns(
-        {name: F.when(planted, value).otherwise(F.col(name)) for name, value in [("ASSET_CLASS_CODE", "FIMB"), ("SECURITY_ID", "planted")]}
-    )
+    is_share = (F.col("SECURITY_TYPE") == "EQUITY") & F.col("MARKET_CAP").isNotNull()
+    planted = is_share & (F.crc32("SECURITY_ID") % 100 == 0)
+    changes = {"ASSET_CLASS_CODE": "FIMB", "SECURITY_ID": "planted"}
+    mart = mart.withColumns({name: F.when(planted, value).otherwise(F.col(name)) for name, value in changes.items()})
     scores = score_unusual(mart, TODAY).collect()
     wrong = [row for row in scores if row.security_id == "planted"]
-    assert len(scores) == mart.dropna(subset="ASSET_CLASS_CODE").count() and all(row.score is not None for row in scores)
+    assert len(scores) == mart.dropna(subset="ASSET_CLASS_CODE").count()
+    assert all(row.score is not None for row in scores)
     assert len(wrong) >= 5 and all(row.is_unusual and row.term_share < 0.05 for row in wrong)
     assert sum(row.is_unusual for row in scores) < 0.05 * len(scores)

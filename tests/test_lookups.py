@@ -67,7 +67,8 @@ def test_best_rows_are_chosen_before_the_shuffle(spark):
 
 
 def test_group_default_keeps_rows_of_groups_without_one(spark):
-    crosswalk = local_frame(spark, [("g", None, "A"), ("g", 2, "B"), (None, 1, "C")], "group string, priority int, code string")
+    entries = [("g", None, "A"), ("g", 2, "B"), (None, 1, "C")]
+    crosswalk = local_frame(spark, entries, "group string, priority int, code string")
     ranked = ranking.rank_group_defaults(crosswalk, "group", ["priority"])
     members = local_frame(spark, [("g",), ("h",), (None,)], "group string")
     found = lookups.lookup_group_default(members, ranked, "group")

@@ -84,7 +84,11 @@ def test_strict_build_stops_before_the_mart_on_a_value_that_the_mart_does_not_sh
     assert "securities_mart" not in warehouse
 
 
-MASTER = [security("old", "HOME", modify_ts=book.at_hour(5), sec_name="Named"), security("still", "JUNK"), security(None)]
+MASTER = [
+    security("old", "HOME", modify_ts=book.at_hour(5), sec_name="Named"),
+    security("still", "JUNK"),
+    security(None),
+]
 BATCHES = {
     "late": [message(1, "old", 4, "JUNK"), message(2, "new", 1, "JUNK"), message(3, None, 9)],
     "fresh": [message(4, "old", 6, "DEBT"), message(5, "old", 6, "SMALL"), message(6, "new", 2), message(6, "new", 2)],

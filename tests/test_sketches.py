@@ -51,7 +51,8 @@ def test_quantiles_are_prices_close_to_their_ranks(spark, folder, exact):
 def test_quantiles_of_a_large_group_keep_all_eighteen_digits(spark, monkeypatch):
     monkeypatch.setattr(sketches, "PARTITIONS_PER_BUNDLE", 3)
     base, size = Decimal("999999999990.000001"), 500_000
-    prices = spark.range(0, size, numPartitions=8).select((F.col("id") * Decimal("0.00001") + base).cast("decimal(18,6)"))
+    price = (F.col("id") * Decimal("0.00001") + base).cast("decimal(18,6)")
+    prices = spark.range(0, size, numPartitions=8).select(price)
     count, median = sketches.decimal_quantiles(prices.toDF("price"), [], "price", {"p50": 0.5}).first()
     place = (median - base) * 100_000
     assert count == size and place % 1 == 0 and abs(place - size // 2) <= 0.002 * size
@@ -64,7 +65,8 @@ def test_heavy_values_are_all_found_and_no_light_ones(spark, folder, exact):
         "UNPIVOT (value FOR name IN (asset_class_code, sub_asset_class_code, issuer)) WHERE value <> '' GROUP BY ALL"
     )
     truth = {(name, value): count for name, value, count in counted}
-    found = {(name, value): count for name, value, count in diagnostics.approx_heavy_codes(spark, str(folder)).collect()}
+    estimates = diagnostics.approx_heavy_codes(spark, str(folder)).collect()
+    found = {(name, value): count for name, value, count in estimates}
     assert {key for key, count in truth.items() if count >= 0.005 * size} <= found.keys()
     assert all(truth[key] >= 0.004 * size and abs(count - truth[key]) <= 0.001 * size for key, count in found.items())
 
@@ -79,7 +81,8 @@ def test_heavy_values_among_far_more_values_than_the_sketch_tracks(spark, monkey
 
 def test_key_overlap_of_the_sample_tables(spark, folder, exact):
     def ids(table: str) -> set:
-        return set(exact(f"SELECT {'security_id' if table.startswith('legacy') else 'sec_id'} FROM {table}")) - {(None,)}
+        key = "security_id" if table == "legacy_securities" else "sec_id"
+        return set(exact(f"SELECT {key} FROM {table} WHERE {key} IS NOT NULL"))
 
     overlaps = diagnostics.approx_key_overlap(spark, str(folder)).collect()
     assert len(overlaps) == 6
