@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from secweave.functions.codes import all_labels
+from secweave.functions.codes import all_labels, first_label
 from secweave.functions.text import normalize, or_else
 from secweave.operators.lookups import (
     lookup,
@@ -21,6 +21,7 @@ from secweave.plans import target
 from secweave.plans.class_map import (
     CLASS_TARGETS,
     CLASS_TIEBREAK,
+    best_class_entries,
     fallback_targets,
     fill_unknown_class,
     with_target_class,
@@ -115,6 +116,32 @@ def audit_crosswalk(crosswalk: DataFrame, codes_in_use: DataFrame) -> DataFrame:
     return groups.select(code, F.explode(F.concat(in_key, "faults")).alias("fault"), "entries")
 
 
+def revision_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each source code whose winning targets differ between two class crosswalks, with the kind of change.
+
+    Edits to losing entries, and priorities that leave the winner as it was, have no effect and no row.
+    """
+    old_winners, new_winners = (
+        best_class_entries(crosswalk).select("src_asset_class_code", F.struct(*CLASS_TIEBREAK).alias(side))
+        for side, crosswalk in (("old", old), ("new", new))
+    )
+    change = first_label(
+        {
+            "added": F.isnull("old"),
+            "removed": F.isnull("new"),
+            "relabelled": F.col("old.tgt_asset_class_code").eqNullSafe(F.col("new.tgt_asset_class_code")),
+        },
+        "retargeted",
+    )
+    paired = old_winners.join(new_winners, "src_asset_class_code", "full")
+    return paired.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "src_asset_class_code",
+        change.alias("change"),
+        *(F.col(f"{side}.tgt_asset_class_code").alias(f"{side}_class_code") for side in ("old", "new")),
+        *(F.col(f"{side}.tgt_asset_class").alias(f"{side}_class") for side in ("old", "new")),
+    )
+
+
 def crosswalk_change_impact(
     securities: DataFrame, old_map: DataFrame, new_map: DataFrame, strategy_crosswalk: DataFrame, options: Options
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from secweave.functions.codes import first_label
 from secweave.functions.identifiers import usable
 from secweave.functions.text import empty_to_null, normalize, or_else
 from secweave.operators.columns import stack_columns
-from secweave.operators.lookups import lookup, lookup_flag
+from secweave.operators.lookups import enrich_left
 
 SIDES = ("mart", "legacy")
 TEXT_FIELDS = ("cusip", "isin", "asset_class_code", "base_currency", "status")
@@ -83,6 +83,41 @@ def control_totals(mart: DataFrame, legacy: DataFrame, tolerance: Decimal = PRIC
     return rows.groupBy(*group).agg(*_row_counts(), *totals).withColumn("balanced", balanced)
 
 
+def class_disagreements(mart: DataFrame, legacy: DataFrame) -> DataFrame:
+    """The source classes for which most securities were given another target class by hand.
+
+    One security that differs is probably a slip on the outgoing platform; most of a class differing
+    in the same way points to the crosswalk. An id counts once, and only if each side is of one mind on it.
+    """
+
+    def undisputed(rows: DataFrame, value: Column, name: str) -> DataFrame:
+        agreed = F.when(F.min(value) == F.max(value), F.min(value)).alias(name)
+        return rows.groupBy(F.col("security_id").alias("security_id")).agg(agreed).dropna()
+
+    mapping = F.struct(
+        F.col("_SRC_ASSET_CLASS_CODE").alias("src_asset_class_code"),
+        F.col("_L1_MAPPING_METHOD").alias("l1_method"),
+        F.col("ASSET_CLASS_CODE").alias("mart_class_code"),
+    )
+    compared = undisputed(mart, mapping, "mapping").join(
+        undisputed(legacy, empty_to_null(normalize("asset_class_code")), "chosen"), "security_id"
+    )
+    tallies = (
+        compared.groupBy("mapping", "chosen")
+        .count()
+        .groupBy("mapping")
+        .agg(
+            F.max_by("chosen", "count").alias("legacy_class_code"),
+            F.max("count").alias("support"),
+            F.sum("count").alias("security_count"),
+        )
+        .select("mapping.*", "legacy_class_code", "support", "security_count")
+    )
+    is_majority = 2 * F.col("support") > F.col("security_count")
+    differs = ~F.col("legacy_class_code").eqNullSafe(F.col("mart_class_code"))
+    return tallies.where(is_majority & differs & (F.col("support") > 1) & (F.col("src_asset_class_code") != ""))
+
+
 def match_by_identifier(legacy: DataFrame, securities: DataFrame) -> DataFrame:
     """Match every legacy record to a staged security by its id, else its ISIN, else its CUSIP.
 
@@ -91,13 +126,15 @@ def match_by_identifier(legacy: DataFrame, securities: DataFrame) -> DataFrame:
     kinds = ("isin", "cusip")
     securities = securities.dropna(subset="security_id")
     rows = legacy.select("legacy_id", "security_id", *(usable(normalize(kind), kind).alias(kind) for kind in kinds))
-    rows = lookup_flag(rows, securities, "security_id", "id_is_known")
-    for kind in kinds:
-        least, greatest = F.min("security_id"), F.max("security_id")
-        holders = securities.groupBy(usable(kind, kind).alias(kind)).agg(
+    least, greatest = F.min("security_id"), F.max("security_id")
+
+    def holders(kind: str) -> DataFrame:
+        return securities.groupBy(usable(kind, kind).alias(kind)).agg(
             F.when(least == greatest, least).alias(f"{kind}_holder"), (least != greatest).alias(f"{kind}_is_shared")
         )
-        rows = lookup(rows, holders, kind)
+
+    ids = securities.groupBy("security_id").agg(F.lit(True).alias("id_is_known"))
+    rows = enrich_left(rows, [(ids, "security_id"), *((holders(kind), kind) for kind in kinds)])
 
     tiers = {"ID": F.when(F.col("id_is_known"), F.col("security_id"))}
     tiers |= {kind.upper(): F.col(f"{kind}_holder") for kind in kinds}

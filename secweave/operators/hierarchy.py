@@ -14,6 +14,9 @@ from secweave.operators.lookups import lookup
 from secweave.operators.skew import is_small
 from secweave.sources.scratch import materialize_counting
 
+PATH_SEPARATOR = " > "
+COPIES_PER_CHUNK = 65_536
+
 
 def jumps_per_pass(table: DataFrame) -> int:
     """How often to join a table in one pass. Broadcast joins share a stage, so more are nearly free."""
@@ -35,7 +38,7 @@ def flatten_hierarchy(
     key: str,
     parent: str,
     name: str,
-    separator: str = " > ",
+    separator: str = PATH_SEPARATOR,
     max_depth: int | None = None,
     strict: bool = False,
 ) -> DataFrame:
@@ -45,6 +48,19 @@ def flatten_hierarchy(
     no root reaches vanish. A null name nulls the path from there down. A row is never placed below
     its own code; if `strict`, the attempt fails the job, and so does a depth above `max_depth`.
     """
+    return repeat_copies(place_nodes(nodes, key, parent, name, separator, max_depth, strict))
+
+
+def place_nodes(
+    nodes: DataFrame,
+    key: str,
+    parent: str,
+    name: str,
+    separator: str = PATH_SEPARATOR,
+    max_depth: int | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Like `flatten_hierarchy`, but what repeated ancestors would multiply is one row with a number of `copies`."""
     paths = _paths_to_roots(nodes, key, parent, name, separator)
     above = F.col("_above")
     placed = lookup(
@@ -54,10 +70,9 @@ def flatten_hierarchy(
         stored=True,
     ).where(F.col("_parent").isNull() | above.isNotNull())
 
-    in_own_ancestry = or_else(F.array_contains(above["codes"], F.col(key)), False)
     on_cycle = F.raise_error(F.format_string("A root reaches the cycle through '%s'", key)) if strict else False
     depth = F.when(above.isNull(), 1).otherwise(F.size(above["codes"]) + 1)
-    keep = F.when(in_own_ancestry, on_cycle)
+    keep = F.when(F.array_contains(above["codes"], F.col(key)), on_cycle)
     if max_depth is not None:
         too_deep = F.format_string(f"'%s' lies deeper than {max_depth} levels", key)
         keep = keep.when(depth > max_depth, F.raise_error(too_deep))
@@ -65,19 +80,24 @@ def flatten_hierarchy(
     def inherited(value: Column, own: str) -> Column:
         return F.when(above.isNull(), F.col(own)).otherwise(value)
 
-    return (
-        placed.where(keep.otherwise(True))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), or_else(above["copies"], 1).cast("int"))))
-        .select(
-            *nodes.columns,
-            inherited(above["codes"][0], key).alias("top_level_code"),
-            inherited(above["top_name"], name).alias("top_level_name"),
-            inherited(F.concat(above["path"], F.lit(separator), name), name).alias("hierarchy_path"),
-            depth.alias("resolved_depth"),
-        )
+    return placed.where(keep.otherwise(True)).select(
+        *nodes.columns,
+        inherited(above["codes"][0], key).alias("top_level_code"),
+        inherited(above["top_name"], name).alias("top_level_name"),
+        inherited(F.concat(above["path"], F.lit(separator), name), name).alias("hierarchy_path"),
+        depth.alias("resolved_depth"),
+        or_else(above["copies"], 1).alias("copies"),
     )
 
 
+def repeat_copies(placed: DataFrame) -> DataFrame:
+    """Turn each row into its number of `copies`, a chunk at a time so that no array grows large."""
+    copies = F.col("copies").cast("bigint")
+    chunks = placed.withColumn("_left", F.explode(F.sequence(copies, F.lit(1), F.lit(-COPIES_PER_CHUNK))))
+    in_chunk = F.sequence(F.lit(1), F.least("_left", F.lit(COPIES_PER_CHUNK)))
+    return chunks.withColumn("_copy", F.explode(in_chunk)).drop("copies", "_left", "_copy")
+
+
 def _paths_to_roots(nodes: DataFrame, key: str, parent: str, name: str, separator: str) -> DataFrame:
     """Every cycle-free path from a code up to a root, with `codes` listed from the root down.
 
@@ -87,6 +107,7 @@ def _paths_to_roots(nodes: DataFrame, key: str, parent: str, name: str, separato
     paths = (
         nodes.where(F.col(key) != "")
         .groupBy(F.col(key).alias("code"), empty_to_null(parent).alias("next"), F.col(name).alias("path"))
+        # A double, so that the product along a path that no root reaches cannot overflow.
         .agg(F.count("*").cast("double").alias("copies"))
         .where(~F.col("code").eqNullSafe(F.col("next")))
         .withColumns({"codes": F.array("code"), "top_name": F.col("path")})

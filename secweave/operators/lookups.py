@@ -15,7 +15,15 @@ from secweave.operators.skew import SPLITS, find_hot_keys, is_small, measured, w
 type On = str | Sequence[str] | Mapping[str, str]
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: On, how: str = "left", *, stored: bool = False) -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: On,
+    how: str = "left",
+    *,
+    stored: bool = False,
+    origin: DataFrame | None = None,
+) -> DataFrame:
     """Join rows, in which one key may dominate, to a table of any size.
 
     A table that proves small is broadcast, and the rows do not move. Otherwise both sides are
@@ -24,6 +32,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: On, how: str = "left", *, stor
 
     `how` is left, inner, left_semi or left_anti. The result has the rows' columns, then the table's
     without its keys. `stored` says that the table is a plain scan, whose size needs no measuring.
+    `origin` is the rows before earlier joins, which need not be run again to find the hot keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if isinstance(on, Mapping):
@@ -33,10 +42,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: On, how: str = "left", *, stor
     table = table.select(*keys, *added)
     if not stored:
         table = measured(table)
+    if origin is None or not set(keys) <= set(origin.columns):
+        origin = rows
 
     if is_small(table):
         joined = rows.join(F.broadcast(table), keys, how)
-    elif not rows.isStreaming and (hot_keys := find_hot_keys(rows, keys)) is not None:
+    elif not rows.isStreaming and (hot_keys := find_hot_keys(origin, keys)) is not None:
         joined = _salted_join(rows, table, keys, how, hot_keys)
     else:
         joined = rows.join(table, keys, how)
@@ -96,12 +107,12 @@ def lookup_root_rollup(rows: DataFrame, crosswalk: DataFrame, key: str, root_key
 
 def lookup_multi(rows: DataFrame, tables: Iterable[tuple[DataFrame, On]]) -> DataFrame:
     """The rows that match in every table, each looked up by a key of its own."""
-    return reduce(lambda found, entry: lookup(found, *entry, "inner"), tables, rows)
+    return reduce(lambda found, entry: lookup(found, *entry, "inner", origin=rows), tables, rows)
 
 
 def enrich_left(rows: DataFrame, tables: Iterable[tuple[DataFrame, On]]) -> DataFrame:
     """All rows, with the columns of every table where it matches and nulls where it does not."""
-    return reduce(lambda found, entry: lookup(found, *entry, "left"), tables, rows)
+    return reduce(lambda found, entry: lookup(found, *entry, "left", origin=rows), tables, rows)
 
 
 def lookup_group_default(rows: DataFrame, ranked: DataFrame, on: On, rank: str = "default_rank") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from secweave.operators.lookups import lookup, union_tiers
+from secweave.operators.skew import hot_key_rows
 from secweave.sources.scratch import materialize, materialize_counting
 
 # A bucket is divided while both of its sides have more texts than this. Below it, comparing is cheaper.
@@ -21,17 +22,12 @@ SMALL_SIDE = 64
 def similar_pairs(texts: DataFrame, column: str, max_edits: int, small_side: int = SMALL_SIDE) -> DataFrame:
     """All pairs (`left` < `right`) of different texts within `max_edits` edits, with their `distance`."""
     entries = _seed_entries(texts.select(F.col(column).alias("text")).dropna().distinct(), max_edits)
-    is_probe = F.col("is_probe")
     candidates, crowded = [], True
     while crowded:
         pieces = materialize(_cut_pieces(entries, max_edits))
-        # In a bucket that cannot be divided, so little is left that the texts do resemble each other.
-        divisible = F.bool_and(is_probe | (F.length("rest") > max_edits))
-        is_crowded = divisible & (F.least(F.count_if(is_probe), F.count_if(~is_probe)) > small_side)
-        buckets = pieces.groupBy("bucket").agg(is_crowded.alias("is_crowded"))
-        buckets, crowded = materialize_counting(buckets.where("is_crowded"))
+        buckets, crowded = materialize_counting(_crowded_buckets(pieces, max_edits, small_side), F.col("has_pairs"))
         candidates.append(_pair_up(lookup(pieces, buckets, "bucket", "left_anti", stored=True)))
-        entries = lookup(pieces, buckets, "bucket", "left_semi", stored=True)
+        entries = lookup(pieces, buckets.where("has_pairs"), "bucket", "left_semi", stored=True)
 
     distance = F.levenshtein("left", "right", max_edits)
     return union_tiers(*candidates).withColumn("distance", distance).where(F.col("distance") > 0).distinct()
@@ -69,6 +65,17 @@ def _cut_pieces(entries: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
+def _crowded_buckets(pieces: DataFrame, max_edits: int, small_side: int) -> DataFrame:
+    """The buckets with too many pairs to compare, or too many texts for one task."""
+    is_probe = F.col("is_probe")
+    smaller_side = F.least(F.count_if(is_probe), F.count_if(~is_probe))
+    is_large = (smaller_side > small_side) | (F.count("*") > hot_key_rows(pieces.sparkSession))
+    # In a bucket that cannot be divided, so little is left that the texts do resemble each other.
+    divisible = F.bool_and(is_probe | (F.length("rest") > max_edits))
+    findings = [(is_large & divisible).alias("crowded"), (smaller_side > 0).alias("has_pairs")]
+    return pieces.groupBy("bucket").agg(*findings).where("crowded")
+
+
 def _pair_up(pieces: DataFrame) -> DataFrame:
     probes = pieces.where("is_probe").select("bucket", F.col("text").alias("longer"))
     waiting = pieces.where(~F.col("is_probe")).select("bucket", F.col("text").alias("shorter"))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secweave.sources.scratch import materialize, materialize_counting
 
 HOT_KEY_ROWS_SETTING = "spark.secweave.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
+ROWS_COUNTED_PER_HOT_KEY = 200
 
 # Bounds the broadcast of hot keys. A key outside this many holds under 1/50,000 of the rows.
 MAX_HOT_KEYS = 50_000
@@ -51,18 +52,29 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The most rows of one key that a single task should get."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with too many rows for one task, each with the number of tasks it needs, or None."""
-    settings = rows.sparkSession.conf
-    limit = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    """The keys with too many rows for one task, each with the number of tasks it needs, or None.
+
+    The counts are estimated, which spares a shuffle of every key. They decide only where rows are
+    processed, never which: a key that is missed or overrated gives the same result.
+    """
+    spark = rows.sparkSession
+    limit, tasks = hot_key_rows(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counted_share = min(1.0, ROWS_COUNTED_PER_HOT_KEY / limit)
     hot, found = materialize_counting(
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > limit)
-        .orderBy(F.desc("_rows"))
+        rows.select(*keys)
+        .sample(counted_share, seed=0)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / (counted_share * limit)).alias(SPLITS))
+        .where(F.col(SPLITS) > 1)
+        .orderBy(F.desc(SPLITS))
         .limit(MAX_HOT_KEYS)
-        .select(*keys, F.least(F.ceil(F.col("_rows") / limit), F.lit(tasks)).cast("int").alias(SPLITS))
+        .withColumn(SPLITS, F.least(SPLITS, F.lit(tasks)).cast("int"))
     )
     return hot if found else None
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from secweave.operators.hierarchy import repeat_copies
 from secweave.operators.skew import spread
 from secweave.plans import mart
 from secweave.plans.class_map import FROM_CLASS_MAP, fill_unknown_class, map_asset_classes, with_target_class
 from secweave.plans.options import Options
-from secweave.plans.staging import stage_asset_classes, stage_securities
+from secweave.plans.staging import place_asset_classes, stage_securities
 from secweave.plans.strategy_map import map_strategies
 from secweave.sources.raw import Source
 from secweave.sources.scratch import materialize
@@ -48,6 +50,11 @@ class Conversion:
     def __contains__(self, name: str) -> bool:
         return name in self._relations or name in self._recipes or name in self.source
 
+    @cached_property
+    def placed_classes(self) -> DataFrame:
+        """The staged classes before repeated ancestors multiply them."""
+        return place_asset_classes(self["asset_classes"], self.options.strict)
+
     def derive(self, name: str) -> DataFrame:
         """A relation derived anew from those before it, for a caller that is going to store it."""
         return self._recipes[name]() if name in self._recipes else self.source[name]
@@ -68,10 +75,10 @@ class Conversion:
         return stage_securities(spread(self["securities"]), self.options.strict)
 
     def _stage_asset_classes(self) -> DataFrame:
-        return stage_asset_classes(self["asset_classes"], self.options.strict)
+        return repeat_copies(self.placed_classes)
 
     def _map_asset_classes(self) -> DataFrame:
-        return map_asset_classes(self["stage_asset_classes"], self["class_crosswalk"], self.options)
+        return map_asset_classes(self.placed_classes, self["class_crosswalk"], self.options)
 
     def _map_strategies(self) -> DataFrame:
         return map_strategies(*self._mapping_inputs())

@@ -32,9 +32,10 @@ def securities_mart(
     """
     repeated = lookup(securities, repeated_keys(securities, "security_id"), "security_id", "left_semi", stored=True)
     agreed = map_strategies(repeated, class_map, strategy_crosswalk, options)
+    agreed = agreed.select("security_id", F.struct(*FROM_STRATEGY_MAP).alias("agreed"))
 
     rows = with_targets(securities, class_map, strategy_crosswalk, options)
-    rows = lookup(rows, agreed.select("security_id", F.struct(*FROM_STRATEGY_MAP).alias("agreed")), "security_id")
+    rows = lookup(rows, agreed, "security_id", origin=securities)
     strategy = F.coalesce("agreed", F.struct(*FROM_STRATEGY_MAP))
     return to_layout(rows.withColumns({name: strategy[name] for name in FROM_STRATEGY_MAP}), options)
 

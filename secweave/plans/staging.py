@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from secweave.functions.codes import decode_binary_flag, decode_tristate_flag
 from secweave.operators.columns import cast_columns, clean_text, coalesce_text, normalize_codes
-from secweave.operators.hierarchy import flatten_hierarchy
+from secweave.operators.hierarchy import place_nodes, repeat_copies
 from secweave.sources.scratch import materialize
 
 SECURITY_CODES = {
@@ -87,12 +87,19 @@ def clean_asset_classes(raw: DataFrame, strict: bool = False) -> DataFrame:
     return rows.select(*CLASS_TREE, "asset_class_description", "hierarchy_level", "is_active", *RECORD_TIMES)
 
 
-def stage_asset_classes(raw: DataFrame, strict: bool = False) -> DataFrame:
-    """Clean the taxonomy and give each class its root, name path and depth.
+def place_asset_classes(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """The staged classes for uses to which repeats mean nothing: a row stands for its `copies`.
 
     If `strict`, a bad value on any row, reachable or not, or a cycle below a root fails the call.
     """
     if strict:
-        classes = materialize(clean_asset_classes(raw, strict))
-        return materialize(flatten_hierarchy(classes, *CLASS_TREE, strict=True).select(STAGED_CLASS_COLUMNS))
-    return flatten_hierarchy(clean_asset_classes(raw), *CLASS_TREE).select(STAGED_CLASS_COLUMNS)
+        classes = materialize(clean_asset_classes(raw, strict=True))
+        placed = materialize(place_nodes(classes, *CLASS_TREE, strict=True))
+    else:
+        placed = place_nodes(clean_asset_classes(raw), *CLASS_TREE)
+    return placed.select(*STAGED_CLASS_COLUMNS, "copies")
+
+
+def stage_asset_classes(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """Clean the taxonomy and give each class its root, name path and depth."""
+    return repeat_copies(place_asset_classes(raw, strict))

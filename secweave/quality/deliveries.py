@@ -1,4 +1,4 @@
-"""Schema drift in delivered files."""
+"""What is wrong with delivered files as a whole: drifting headers, and content that is sent again."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from secweave.functions.codes import first_label
+from secweave.operators.lookups import lookup
+from secweave.operators.skew import measured
 from secweave.sources.csv_feeds import FEEDS, Feed
 
 _FIRST_LINE = r"\A\ufeff?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
@@ -33,3 +35,22 @@ def header_drift(deliveries: DataFrame, feeds: Iterable[Feed] = FEEDS.values())
         expected.alias("expected_position"),
         found.alias("found_position"),
     ).dropna(subset="finding")
+
+
+def resent_files(deliveries: DataFrame) -> DataFrame:
+    """Each file with data lines whose content its feed has delivered before, with the first such delivery.
+
+    A load goes by file names, so it would take these rows a second time. Only digests are shuffled.
+    """
+    delivery = F.struct("delivered_at", "file_name")
+    with_data = deliveries.where(F.col("content").rlike(r"[^\r\n\x{FEFF}]\r?\n[\r\n]*+[^\r\n]"))
+    files = measured(with_data.select("file_name", "feed", "delivered_at", F.sha2("content", 256).alias("digest")))
+    firsts = files.groupBy("feed", "digest").agg(F.when(F.count("*") > 1, F.min(delivery)).alias("first")).dropna()
+    repeats = lookup(files, firsts, ["feed", "digest"], "inner").where(delivery > F.col("first"))
+    return repeats.select(
+        "file_name",
+        "feed",
+        "delivered_at",
+        F.col("first.file_name").alias("first_file_name"),
+        F.col("first.delivered_at").alias("first_delivered_at"),
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secweave.operators.lookups import union_tiers
-from secweave.quality.drift import header_drift
+from secweave.quality.deliveries import header_drift, resent_files
 from secweave.queries.context import read
 from secweave.session import run_concurrently
 from secweave.sources import csv_feeds, schemas
@@ -74,3 +74,8 @@ def seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns that each delivered file lacks, adds or moves."""
     return header_drift(read(spark, data_dir, "feed_files"))
+
+
+def resent_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the files that repeat an earlier delivery under a new name, before a load doubles their rows."""
+    return resent_files(read(spark, data_dir, "feed_files"))

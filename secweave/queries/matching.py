@@ -29,6 +29,12 @@ def legacy_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return parallel_run.control_totals(*_mart_and_legacy(spark, data_dir, "asset_class_code", "base_currency", "price"))
 
 
+def legacy_class_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the source classes whose mapping most hand-made choices on the outgoing platform contradict."""
+    columns = ("security_id", "_src_asset_class_code", "_l1_mapping_method", "asset_class_code")
+    return parallel_run.class_disagreements(*_mart_and_legacy(spark, data_dir, *columns))
+
+
 def legacy_identifier_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every record of the outgoing platform to a security by id, then ISIN, then CUSIP."""
     layers = open_conversion(spark, data_dir)

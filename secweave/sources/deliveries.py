@@ -8,6 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from secweave.functions.text import or_else
 from secweave.session import local_frame
 from secweave.sources.files import Folder
 
@@ -18,8 +19,8 @@ TEXT_OPTIONS = {"lineSep": "\n"}
 def land_deliveries(deliveries: DataFrame, landing: str, feeds: Iterable[str]) -> None:
     """Write the files of an inbox table (`feed`, `file_name`, `content`) to the landing folder.
 
-    The executors write them, each under a hidden name first, so readers never see part of a file and
-    a repeated task does no harm. Names that Spark would skip or decompress are percent-encoded.
+    The executors write them, each under a hidden name first, so readers never see part of a file. One
+    that has already landed is left alone. Names that Spark would skip or decompress are percent-encoded.
     """
     spark = deliveries.sparkSession
     folders = {}
@@ -36,20 +37,27 @@ def land_deliveries(deliveries: DataFrame, landing: str, feeds: Iterable[str]) -
         from pyarrow.fs import FileSystem
 
         targets = {feed: FileSystem.from_uri(uri) for feed, uri in folders.items()}
+
+        def write(feed: str, file_name: str, content: str) -> None:
+            name = quote(file_name, safe="")
+            if name.startswith(("_", ".")) or not name.lower().endswith(".csv"):
+                name = name.replace("_", "%5F").replace(".", "%2E")
+            system, folder = targets[feed]
+            hidden, final = f"{folder}/.{uuid4().hex}", f"{folder}/{name}"
+            if not system.get_file_info(final).is_file:
+                with system.open_output_stream(hidden) as file:
+                    file.write(content.encode())
+                system.move(hidden, final)
+
         for batch in batches:
             for delivery in batch.to_pylist():
-                name, content = quote(delivery["file_name"], safe=""), delivery["content"] or ""
-                if name.startswith(("_", ".")) or not name.lower().endswith(".csv"):
-                    name = name.replace("_", "%5F").replace(".", "%2E")
-                system, path = targets[delivery["feed"]]
-                hidden = f"{path}/.{uuid4().hex}"
-                with system.open_output_stream(hidden) as file:
-                    # A final carriage return is data, and would be taken for a line end without one after it.
-                    file.write((content + "\r\n" if content.endswith("\r") else content).encode())
-                system.move(hidden, f"{path}/{name}")
+                write(**delivery)
             yield batch.select(["file_name"])
 
-    chosen = deliveries.where(F.col("feed").isin(*folders)).select("feed", "file_name", "content")
+    # A final carriage return is data, and would be taken for a line end unless one follows it.
+    content = or_else("content", "")
+    content = F.when(content.endswith("\r"), F.concat(content, F.lit("\r\n"))).otherwise(content)
+    chosen = deliveries.where(F.col("feed").isin(*folders)).select("feed", "file_name", content.alias("content"))
     chosen.mapInArrow(write_files, "file_name string").write.format("noop").mode("append").save()
 
 

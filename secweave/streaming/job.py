@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from secweave.session import temporary_settings
 from secweave.sources.scratch import scratch_scope
 
-MAX_BYTES_PER_BATCH = 64 * 2**30
+# Bounds a batch after an outage, and with it the rows that one key can send to one task.
+MAX_BYTES_PER_BATCH = 4 * 2**30
 
 # Messages count however late they are, so no watermark can evict state. It is kept on disk instead.
 STATE_SETTINGS = {

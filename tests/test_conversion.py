@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,6 +111,15 @@ def test_fill_unknown_changes_only_the_rows_of_an_unknown_class(conversion):
     )
 
 
+def test_copies_of_classes_do_not_multiply_the_work_of_the_class_map(spark):
+    # Flattened in full, the last of these classes would appear 200^6 times.
+    links = pairwise([None, "SHARES", *"ABCDE"])
+    chain = [{"asset_cls_code": code, "parent_cls_code": parent} for parent, code in links]
+    layers = Conversion(book.tables(spark))
+    layers["asset_classes"] = records(spark, schemas.ASSET_CLASSES, *chain * 200)
+    assert bag(layers["map_asset_classes"], "tgt_asset_class_code") == {("EQI",): 6}
+
+
 def test_staging_keeps_the_id_as_written_and_a_blank_description_blank(spark):
     rows = [security(" a ", sec_name=" Name "), security("b", sec_name="N", sec_desc=" ")]
     raw = records(spark, schemas.SECURITIES, *rows)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from secweave.quality.drift import header_drift
+from secweave.quality.deliveries import header_drift
 from secweave.session import local_frame, temporary_settings
 from secweave.sources.csv_feeds import FEEDS, csv_feed_load, seed_load
 from secweave.sources.deliveries import land_deliveries

@@ -54,6 +54,11 @@ def test_flattening_any_dense_graph_equals_a_walk(spark, nodes):
     assert bag(flatten(spark, nodes)) == bag(flatten_by_walking(nodes))
 
 
+def test_row_below_many_copies_appears_once_for_each(spark):
+    nodes = [("a", None, "A")] * 300 + [("b", "a", "B")] * 300 + [("c", "b", "C")]
+    assert bag(flatten(spark, nodes).groupBy("code").count()) == bag([("a", 300), ("b", 90_000), ("c", 90_000)])
+
+
 def test_depth_is_unlimited(spark):
     chain = [(str(level), str(level - 1) if level else None, "x") for level in range(300)]
     assert bag(flatten(spark, chain)) == bag(flatten_by_walking(chain))
