@@ -19,6 +19,10 @@ from secweave.sources.scratch import materialize
 FOLDS = 4
 SMOOTHING = 0.05
 
+# A word also shows in two word pairs, and terms echo the words, so naive Bayes counts each fact about
+# this many times. Dividing that out brings the confidence close to the share of right predictions.
+ECHO = 3.5
+
 # Together these bound the size of a model. A target taxonomy has a few dozen codes, so labels outside
 # the commonest hundred are typing errors: their rows are scored, but not learned from.
 HASHED_FEATURES = 2**14
@@ -82,9 +86,14 @@ def _fit_and_score(training: DataFrame, held_out: DataFrame, prediction: str) ->
     if labels:
         indexed = training.withColumn("index", F.array_position(F.lit(labels), F.col("label")) - 1)
         model = NaiveBayes(labelCol="index", smoothing=SMOOTHING).fit(indexed.where(F.col("index") >= 0))
-        held_out = model.transform(held_out)
+        held_out = model.transform(held_out).withColumn("evidence", vector_to_array("rawPrediction"))
         label = F.lit(labels)[F.col("prediction").cast("int")]
-        confidence = F.array_max(vector_to_array("probability"))
+        confidence = _top_probability(F.col("evidence"))
     else:
         label, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
     return held_out.select(*kept, label.alias(prediction), confidence.alias("confidence"))
+
+
+def _top_probability(log_likelihoods: Column) -> Column:
+    best = F.array_max(log_likelihoods)
+    return 1 / F.aggregate(log_likelihoods, F.lit(0.0), lambda total, value: total + F.exp((value - best) / ECHO))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +14,7 @@ from secweave.plans.class_map import FROM_CLASS_MAP, fill_unknown_class, map_ass
 from secweave.plans.options import Options
 from secweave.plans.staging import place_asset_classes, stage_securities
 from secweave.plans.strategy_map import map_strategies
+from secweave.session import run_concurrently
 from secweave.sources.raw import Source
 from secweave.sources.scratch import materialize
 
@@ -87,4 +88,7 @@ class Conversion:
         return mart.securities_mart(*self._mapping_inputs())
 
     def _mapping_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame, Options]:
-        return self["stage_securities"], self["map_asset_classes"], self["strategy_crosswalk"], self.options
+        crosswalk = self["strategy_crosswalk"]
+        # The two share no input, so one is planned while Spark works on the other.
+        sides = [partial(self.__getitem__, name) for name in ("stage_securities", "map_asset_classes")]
+        return *run_concurrently(crosswalk.sparkSession, sides), crosswalk, self.options

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from secweave.plans.mart import convert_independently
 from secweave.plans.options import Options
 from secweave.plans.staging import STAGED_SECURITY_COLUMNS
 from secweave.sources.scratch import materialize, scratch_scope
-from secweave.sources.tables import FULL, KeyedTable, StoredTable
+from secweave.sources.tables import PART, Commit, KeyedTable, StoredTable
 
 # What makes one image of a security newer than another, null being oldest each time.
 RECENCY = ["updated_at", "loaded_at", "update_id"]
@@ -44,13 +46,13 @@ class SecurityMaster:
 
     def load(self, securities: DataFrame) -> None:
         """Start the table from the staged master, unless that has been done."""
-        if not self.images.has(INITIAL_LOAD):
+        if not self.images.exists():
             images = as_images(securities)
             self._write(images, self._newest(images).withColumn("action", F.lit("kept")), INITIAL_LOAD)
 
     def merge(self, messages: DataFrame, batch: str) -> None:
         """Merge staged messages. Only images newer than the stored ones are written, and a batch only once."""
-        if not self.images.has(INITIAL_LOAD):
+        if not self.images.exists():
             raise RuntimeError("The master must be loaded before messages are merged into it.")
         tag = f"batch {batch}"
         if self.images.has(tag):
@@ -94,10 +96,17 @@ class IncrementalMart:
 
     def catch_up(self, options: Options) -> None:
         """Convert, in order, the master's changes that the mart lacks, as it may after a stop."""
-        applied = {commit.tag for commit in self.table.commits()}
-        for commit in self.master.images.commits():
-            if commit.kind != FULL and commit.tag not in applied:
-                with scratch_scope():
-                    changed = self.master.images.read_commits(commit)
-                    converted = convert_independently(changed, self.class_map, self.strategy_crosswalk, options)
-                    self.table.upsert(converted, commit.tag)
+        # Each write to the mart is tagged with the number of the master's write that it reflects.
+        images, reflected = self.master.images, self.table.latest()
+        if reflected is None:
+            self._convert(images.read(), images.latest(), options)
+            return
+        pending = list(takewhile(lambda commit: commit.number > int(reflected.tag), images.history()))
+        for commit in reversed(pending):
+            if commit.kind == PART:
+                self._convert(images.read_commits(commit), commit, options)
+
+    def _convert(self, changed: DataFrame, commit: Commit, options: Options) -> None:
+        with scratch_scope():
+            converted = convert_independently(changed, self.class_map, self.strategy_crosswalk, options)
+            self.table.upsert(converted, str(commit.number))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from secweave.operators.lookups import union_tiers
 from secweave.sources.catalog import create_schema, create_view
+from secweave.sources.files import Folder
 from secweave.sources.tables import StoredTable, materialize_view
 
 # The layer of every published relation, in the order in which they are built.
@@ -35,7 +36,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = Folder(spark, str(root)).absolute
         self.namespace = namespace
         self._tables = {
             relation: StoredTable(spark, f"{self.root}/{layer}/{relation}")
@@ -59,7 +60,8 @@ class Warehouse:
 
     def holds(self, relation: str, run: str) -> bool:
         """Whether the relation is a table that this run was the last to publish."""
-        return self.stores(relation) and [commit.tag for commit in self._tables[relation].current()] == [run]
+        latest = self._tables[relation].latest() if self.stores(relation) else None
+        return latest is not None and latest.tag == run
 
     def publish(self, relation: str, rows: DataFrame, run: str = "") -> DataFrame:
         """Replace the relation in full and return it as published."""
@@ -74,7 +76,7 @@ class Warehouse:
         if self.namespace:
             layer = LAYER_OF[relation]
             create_schema(self.spark, f"{self.namespace}_{layer}", f"{self.root}/{layer}")
-            create_view(self.spark, f"{self.namespace}_{layer}", relation, table.current()[0].path)
+            create_view(self.spark, f"{self.namespace}_{layer}", relation, table.latest().path)
         return table.read()
 
     def inventory(self) -> DataFrame:

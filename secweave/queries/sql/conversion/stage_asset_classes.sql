@@ -3,7 +3,7 @@ WITH RECURSIVE classes AS ${cleaned_classes}, walks AS (
     FROM classes WHERE ifnull(parent_class_code, '') = ''
     UNION ALL
     SELECT classes, codes || [asset_class_code], names || [asset_class_name]
-    FROM walks JOIN classes ON parent_class_code = codes[-1]
+    FROM walks JOIN classes ON nullif(parent_class_code, '') = codes[-1]
     WHERE asset_class_code IS NULL OR NOT list_contains(codes, asset_class_code)
 )
 SELECT node.* EXCLUDE (created_at, updated_at, loaded_at), codes[1] AS top_level_code, names[1] AS top_level_name,

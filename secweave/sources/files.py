@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +15,11 @@ class Folder:
         self._system = self._new_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(self._new_path(path))
 
+    @property
+    def absolute(self) -> str:
+        """The path in a form that means the same in every session."""
+        return self._path.toString()
+
     @property
     def uri(self) -> str:
         """The full, percent-encoded address, with its scheme."""
@@ -26,12 +31,12 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
-    def subfolders(self, holding: str | None = None) -> list[str]:
-        """The sorted names of the entries, or only of the subfolders that hold a file of the given name."""
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._path.toString())
-        pattern = f"{literal}/*/{holding}" if holding else f"{literal}/*"
-        paths = [status.getPath() for status in self._system.globStatus(self._new_path(pattern)) or ()]
-        return sorted((path.getParent() if holding else path).getName() for path in paths)
+    def last_first(self, pattern: str, holding: str | None = None) -> Iterator[str]:
+        """The names that match a glob, from the greatest down; with `holding`, of subfolders with that file."""
+        found = self._system.globStatus(self._new_path(self._path, f"{pattern}/{holding}" if holding else pattern))
+        for index in reversed(range(len(found or ()))):
+            path = found[index].getPath()
+            yield (path.getParent() if holding else path).getName()
 
 
 class TemporaryFolder(Folder):

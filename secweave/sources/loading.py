@@ -33,14 +33,13 @@ class FeedTables:
         folder = f"{landing}/{self.feed.name}"
         with scratch_scope():
             files = list_deliveries(self.spark, folder)
-            if loads := self.manifest.commits():
-                last = loads[-1]
+            if last := self.manifest.latest():
                 if not (self.rows.has(last.tag) and self.rejects.has(last.tag)):
                     self._append_lines(self._parse(folder, self.manifest.read_commits(last)), last.tag)
                 files, new = materialize_counting(files.join(self.manifest.read(), "file_name", "left_anti"))
                 if not new:
                     return
-            tag = f"load {len(loads) + 1}"
+            tag = f"load {last.number + 1 if last else 1}"
             parsed = self._parse(folder, files)
             self.manifest.append(parsed.manifest(files), tag)
             self._append_lines(parsed, tag)

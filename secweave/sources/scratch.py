@@ -56,8 +56,8 @@ def scratch_scope() -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a scan of shared storage."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    path = scratch_folder(spark)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)
 
 

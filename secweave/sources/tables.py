@@ -11,6 +11,7 @@ to the storage's retention rules.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -24,6 +25,7 @@ from secweave.sources.files import Folder
 
 FULL = "full"
 PART = "part"
+NUMBER_DIGITS = 10
 
 
 class Commit(NamedTuple):
@@ -35,6 +37,11 @@ class Commit(NamedTuple):
     path: str
 
 
+def _folder_name(number: str, kind: str, tag: str) -> str:
+    """The tag is percent-encoded, with a sign for the percent that neither globs nor URIs interpret."""
+    return f"{number}-{kind}-{quote(tag, safe='').replace('%', '@')}"
+
+
 class StoredTable:
     """A table that is replaced in full or appended to."""
 
@@ -46,26 +53,30 @@ class StoredTable:
         self.schema = schema
         self._folder = Folder(spark, self.path)
 
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        commits = []
-        for name in self._folder.subfolders(holding="_SUCCESS"):
+    def history(self) -> Iterator[Commit]:
+        """The finished writes, newest first."""
+        for name in self._folder.last_first("[0-9]*", holding="_SUCCESS"):
             number, kind, tag = name.split("-", 2)
-            commits.append(Commit(int(number), kind, unquote(tag.replace("+", "%")), f"{self.path}/{name}"))
-        return commits
+            yield Commit(int(number), kind, unquote(tag.replace("@", "%")), f"{self.path}/{name}")
+
+    def latest(self) -> Commit | None:
+        return next(self.history(), None)
 
     def current(self) -> list[Commit]:
-        """The writes that make up the table now: the last full one and all after it."""
-        commits = self.commits()
-        start = max((index for index, commit in enumerate(commits) if commit.kind == FULL), default=0)
-        return commits[start:]
+        """The writes that make up the table now, oldest first: the last full one and all after it."""
+        commits = []
+        for commit in self.history():
+            commits.append(commit)
+            if commit.kind == FULL:
+                break
+        return commits[::-1]
 
     def exists(self) -> bool:
-        return bool(self.commits())
+        return self.latest() is not None
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""
-        return any(commit.tag == tag for commit in self.commits())
+        return any(self._folder.last_first(_folder_name("?" * NUMBER_DIGITS, "????", tag), holding="_SUCCESS"))
 
     def read(self) -> DataFrame:
         """The table's rows. One with a declared schema is empty before its first write."""
@@ -90,9 +101,8 @@ class StoredTable:
 
     def _commit(self, rows: DataFrame, kind: str, tag: str) -> None:
         # Unfinished subfolders keep their numbers, so that no later write lands among their files.
-        taken = [name.partition("-")[0] for name in self._folder.subfolders()]
-        number = 1 + max((int(text) for text in taken if text.isdigit()), default=0)
-        self._save(rows, f"{self.path}/{number:010d}-{kind}-{quote(tag, safe='').replace('%', '+')}")
+        number = 1 + int(next(self._folder.last_first("[0-9]*"), "0").partition("-")[0])
+        self._save(rows, f"{self.path}/{_folder_name(str(number).zfill(NUMBER_DIGITS), kind, tag)}")
 
     def _save(self, rows: DataFrame, path: str) -> None:
         rows.write.options(**self.MARK_SUCCESS).parquet(path)
@@ -138,7 +148,7 @@ class KeyedTable(StoredTable):
         """Insert the rows, one per key, in place of any stored rows with the same keys."""
         self.append(rows, tag)
         if len(self.current()) > self.compact_after:
-            self.replace(self.read())
+            self.replace(self.read(), tag)
 
     def _versions(self, commits: list[Commit]) -> DataFrame:
         return union_tiers(*(self.read_commits(each).withColumn("_commit", F.lit(each.number)) for each in commits))

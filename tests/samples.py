@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,40 @@ ALWAYS_FILLED = {
 }
 WITH_PRIMARY_KEY = {"feed_files", "legacy_securities", "check_rules"}
 
+CROWDED_SIZES = {
+    "securities": 120,
+    "asset_classes": 24,
+    "security_classifications": 300,
+    "class_crosswalk": 10,
+    "class_crosswalk_revised": 10,
+    "strategy_crosswalk": 8,
+    "security_updates": 200,
+    "legacy_securities": 50,
+    "check_results": 300,
+}
+
+# The values of the crowded copy, by a pattern for the names of the columns that draw on them.
+FEW_VALUES = {
+    "^sec(urity)?_id": [*(f"S{number}" for number in range(40)), *["hot"] * 15, " hot", "", "\uffee", "😀"],
+    "sub_asset|src_strategy_code": ["G", " g", "V", "W", "X", ""],
+    "cls_code|src_asset_class_code": [*"ABCDEFGHIJ", " a ", "", " "],
+    "^(tgt_)?asset_class_code": ["EQD", "EQD", "OTHR", "FIG", "eqd ", ""],
+    "^tgt_asset_class$": ["Other / Unclassified", "cls x", "EQ-DOM"],
+    "priority": [1, 1, 99, 100],
+    "cusip": ["037833100", "37833100", "38259p508", "000000000", "0", "1.23E+08", " ", *[None] * 20],
+    "isin": ["US0378331005", "us0378331004", "CA38259P5081", "XXXXXXXXXXXX", "", *[None] * 20],
+    "sedol": ["0263494", "B0YBKL7", "é263494", *[None] * 20],
+    "_dt$": ["2025-12-30", "2025-12-31", "2026-02-25", "2026-03-02", "2026-03-03", "9999-12-31", "1500-01-01", "n/a"],
+    "(create|modify)_ts|_loaded_at": [
+        *("2026-03-02 6:00:00", "2026-03-02 06:00:00", "2026-03-03 6:00:00", "2026-03-03 6:00:01"),
+        *("2026-03-05 6:00:01", "1969-12-31 23:59:59", "9999-12-31 23:59:59", "2026-02-30 1:00:00"),
+    ],
+    "_amt$|coupon_rate": ["1", "1.5", "1.499999", "0", "-2", "999999999999.999999", "1e3", "0.0000005", "x"],
+    "status_flag|is_active": ["A", " i", "Y", "y", "N", ""],
+    "classification_scheme": ["TRADE5", "house ", "HOUSE", "RISKBAND", "OTHER", " "],
+    "^status$": ["pass", "passed", "pass", "fail", "warn", "A", " a"],
+}
+
 
 def write_untidy_copy(source: Path, target: Path) -> Path:
     """Copy the tables with extra nulls, repeated keys and repeated rows, in a shuffled order."""
@@ -46,6 +82,24 @@ def write_untidy_copy(source: Path, target: Path) -> Path:
     return target
 
 
+def write_crowded_copy(source: Path, target: Path, seed: int = 0) -> Path:
+    """Write small tables whose columns draw on so few values that every tie-break is needed."""
+    random = Random(seed)
+    for name, filled in ALWAYS_FILLED.items():
+        table = pq.read_table(source / f"{name}.parquet")
+        if name in CROWDED_SIZES:
+            columns = {}
+            for column in table.column_names:
+                known = next((values for pattern, values in FEW_VALUES.items() if re.search(pattern, column)), None)
+                values = known or random.sample(table[column].drop_null().to_pylist(), 3)
+                columns[column] = random.choices(values if column in filled else [*values, None], k=CROWDED_SIZES[name])
+            for key in {"update_id", "legacy_id"} & columns.keys():
+                columns[key] = random.sample(range(10_000), CROWDED_SIZES[name])
+            table = pa.table(columns, table.schema)
+        pq.write_table(table, target / f"{name}.parquet")
+    return target
+
+
 def write_empty_copy(source: Path, target: Path) -> Path:
     """Copy the tables' columns without their rows."""
     for name in ALWAYS_FILLED:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ def test_predictions_far_outdo_the_commonest_label(spark, data_root, job, size,
     assert len({row[0] for row in rows} - {None}) == len(rows)
     assert {row[prediction] for row in rows} <= {row.label for row in rows} - {None}
     assert all(0 <= row.confidence <= 1 for row in rows)
+    assert fmean(row.confidence for row in rows if row.label) == pytest.approx(quality.accuracy, abs=0.1)
 
 
 @pytest.mark.parametrize(

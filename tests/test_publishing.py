@@ -110,7 +110,7 @@ def test_master_holds_the_newest_images_whatever_the_order(spark, tmp_path, orde
     assert bag(master.images.read(), "security_id", "update_id", "security_name", "action") == bag(
         [("old", 5, None, "updated"), ("new", 6, None, "inserted"), ("still", None, None, "kept")]
     )
-    assert master.images.read_commits(master.images.commits()[-1]).isEmpty()
+    assert master.images.read_commits(master.images.latest()).isEmpty()
     assert bag(master.unidentified.read(), "update_id") == bag([(None,), (3,)])
 
 

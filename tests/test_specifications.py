@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from secweave.session import temporary_settings
-from tests.samples import write_empty_copy, write_untidy_copy
+from tests.samples import write_crowded_copy, write_empty_copy, write_untidy_copy
 from tests.support import SPECIFIED_JOBS, assert_meets_specification
 
 # Jobs that owe an answer even when there is nothing to read, or that loop or publish.
@@ -17,7 +17,15 @@ WITH_NO_ROWS = """
     stream_latest_security
 """.split()
 
-CASES = [*(("untidy", name) for name in SPECIFIED_JOBS), *(("empty", name) for name in WITH_NO_ROWS)]
+# Jobs that choose among rivals or put rows in order.
+WITH_MANY_TIES = """
+    stage_asset_classes map_asset_classes map_strategies securities_mart upsert_security_master crosswalk_audit
+    crosswalk_change_impact map_nearest_ancestor security_attribute_history price_jump_check classifications_as_of
+    classification_period_faults classify_updates_as_of golden_security_records check_failure_streaks check_regressions
+""".split()
+
+JOBS_BY_TABLES = {"untidy": SPECIFIED_JOBS, "empty": WITH_NO_ROWS, "crowded": WITH_MANY_TIES}
+CASES = [(tables, name) for tables, names in JOBS_BY_TABLES.items() for name in names]
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +34,7 @@ def comparisons(request, spark, data_root, tmp_path_factory):
     folders = {
         "untidy": write_untidy_copy(data_root / "sf0.01", tmp_path_factory.mktemp("untidy")),
         "empty": write_empty_copy(data_root / "sf0.01", tmp_path_factory.mktemp("empty")),
+        "crowded": write_crowded_copy(data_root / "sf0.001", tmp_path_factory.mktemp("crowded")),
     }
     selected = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
     with ThreadPoolExecutor(6) as pool:
