@@ -67,11 +67,13 @@ class ParsedFiles:
     an empty field is null.
     """
 
-    def __init__(self, lines: DataFrame, feed: Feed):
+    def __init__(self, lines: DataFrame, feed: Feed, only: DataFrame | None = None):
+        """`lines` must come straight from the files, in their order. `only` names the files to keep."""
         self.feed = feed
-        # Stored, because line numbers hold for one reading only, and three outputs draw on them.
         place = F.struct("split_start", F.monotonically_increasing_id().alias("number"))
-        numbered = materialize(lines.select("file_name", place.alias("place"), "line"))
+        numbered = lines.select("file_name", place.alias("place"), "line")
+        # Stored, because line numbers hold for one reading only, and three outputs draw on them.
+        numbered = materialize(numbered if only is None else lookup(numbered, only, "file_name", "left_semi"))
 
         names = F.transform(feed.split(F.col("first.line")), lambda name: F.lower(name))
         headers = numbered.groupBy("file_name").agg(F.min(F.struct("place", "line")).alias("first"))

@@ -61,7 +61,7 @@ class FeedTables:
         # Files outside the range of names are not even opened. With dated names, those are all earlier loads.
         first, last = files.agg(F.min("file_name"), F.max("file_name")).first()
         lines = read_lines(self.spark, folder).where(F.col("file_name").between(first, last))
-        return ParsedFiles(lookup(lines, files, "file_name", "left_semi"), self.feed)
+        return ParsedFiles(lines, self.feed, only=files)
 
     def _append_lines(self, parsed: ParsedFiles, tag: str) -> None:
         writes = [lambda: self.rows.append(parsed.rows(), tag), lambda: self.rejects.append(parsed.rejects(), tag)]

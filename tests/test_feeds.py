@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+
 import pytest
 
 from secweave.quality.deliveries import header_drift
@@ -47,7 +49,7 @@ def test_crosswalk_fields_may_be_quoted_and_priorities_must_be_whole(spark, tmp_
     assert bag(parsed.rejects(), "line", "reason") == bag(bad.items())
 
 
-def test_every_file_and_line_is_accounted_for(spark, tmp_path):
+def test_every_file_and_line_is_accounted_for(spark, tmp_path, either_plan):
     files = {
         "good.csv": f"{HEADER.upper()}\na,,,,,,\na,,,,,,\nshort,\n",
         "_odd/näme: 1.gz": f"{HEADER}\r\nb,,,,,,",
@@ -94,6 +96,17 @@ def test_rerun_after_a_stop_loads_each_file_once(spark, tmp_path, monkeypatch):
         assert bag(table.read(), "file_name") == bag([("first.csv",), ("same content.csv",)])
 
 
+def test_earlier_files_are_not_opened_again(spark, tmp_path):
+    folder, tables = tmp_path / "landing" / FEED.name, FeedTables(spark, tmp_path / "raw", FEED)
+    folder.mkdir(parents=True)
+    (folder / "day1.csv.gz").write_bytes(gzip.compress(f"{HEADER}\na,,,,,,".encode()))
+    tables.load_new(tmp_path / "landing")
+    (folder / "day1.csv.gz").write_bytes(b"unreadable now")
+    (folder / "day2.csv").write_text(f"{HEADER}\nb,,,,,,")
+    tables.load_new(tmp_path / "landing")
+    assert bag(tables.rows.read(), "sec_id") == bag("ab")
+
+
 def test_header_drift_compares_untrimmed_names_at_their_first_position(spark):
     header = HEADER.replace("sec_id,classification_scheme", "CLASSIFICATION_SCHEME,sec_id").replace("end_dt", "end_dt ")
     files = {"drifted": f"\ufeff\r\n{header},sec_id\r\nx", "sound": HEADER, "blank": "\n", "null": None}
