@@ -1,6 +1,6 @@
 """The command line: load, build, refresh, test and validate, or run any ready-made job.
 
-The exit status is 1 if a check failed or could not run, and 0 otherwise.
+The exit status is 1 if a check failed or could not run, and 2 if an argument or an input is missing.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from secweave.quality.runner import run_suite
 from secweave.quality.validation import Mode, Run, validate
 from secweave.session import build_session
 from secweave.sources.csv_feeds import CROSSWALK_FEEDS, FEEDS, seed_load
+from secweave.sources.files import Folder
 from secweave.sources.loading import FeedTables, LoadedSource
 from secweave.sources.raw import DEFAULT_DATABASE, DEFAULT_SCHEMA, CatalogSource, FolderSource, Source
 
@@ -35,10 +36,14 @@ ROWS_SHOWN = 100
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    parsed = _parser().parse_args(arguments)
+    parser = _parser()
+    parsed = parser.parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("secweave").setLevel(logging.INFO)
-    return parsed.command(SparkSession.getActiveSession() or build_session(), parsed)
+    try:
+        return parsed.command(SparkSession.getActiveSession() or build_session(), parsed)
+    except FileNotFoundError as missing:
+        parser.error(str(missing))
 
 
 def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -54,8 +59,11 @@ def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load a landing folder: append new source files to their raw tables, and replace the crosswalks."""
+    delivered = [name for name in args.feed or FEEDS if Folder(spark, f"{args.landing}/{name}").exists()]
+    if not delivered:
+        raise FileNotFoundError(f"{args.landing} has no subfolder named after a feed to load")
     manifests = []
-    for feed in map(FEEDS.get, args.feed or FEEDS):
+    for feed in map(FEEDS.get, delivered):
         tables = FeedTables(spark, args.destination, feed)
         (tables.load_in_full if feed in CROSSWALK_FEEDS else tables.load_new)(args.landing)
         manifests.append(tables.manifest.read())
@@ -74,10 +82,13 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     source = _source(spark, args)
     if args.csv:
         parsed = seed_load(spark, args.csv, FEEDS[args.crosswalk].schema)
-        if not parsed.rejects().isEmpty():
+        entries = parsed.rows()
+        if entries.isEmpty() or not parsed.rejects().isEmpty():
+            print(f"Nothing was refreshed: {args.csv} is empty or has these faulty lines.")
             _show(parsed.rejects())
             return 1
-    entries = parsed.rows() if args.csv else source[args.crosswalk]
+    else:
+        entries = source[args.crosswalk]
     return _verdict(build.refresh_crosswalk(source, _warehouse(spark, args), args.crosswalk, entries, _options(args)))
 
 
@@ -167,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_load)
     load.add_argument("--landing", required=True, help="a folder with one subfolder of CSV files per feed")
     load.add_argument("--destination", required=True, help="the folder of the raw tables")
-    load.add_argument("--feed", action="append", choices=FEEDS, help="default: all")
+    load.add_argument("--feed", action="append", choices=FEEDS, help="default: all that have a subfolder")
 
     resume_help = "keep the tables that a stopped build with the same --run-time finished"
     command(_build, converting).add_argument("--resume", action="store_true", help=resume_help)

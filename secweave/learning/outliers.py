@@ -32,7 +32,7 @@ def _terms(today: date) -> dict[str, Column]:
 
 
 def score_unusual(mart: DataFrame, today: date, threshold: float = UNUSUAL_SCORE) -> DataFrame:
-    """Score every mart row that has a class by how rare its terms are within that class.
+    """Score every mart row by how rare its terms are within its class. A row without a class has no score.
 
     `score` is the row's surprise, in bits, beyond the average in its class, so varied classes are
     not flagged more than uniform ones. `rarest_term` names the term that contributes most, and
@@ -41,7 +41,7 @@ def score_unusual(mart: DataFrame, today: date, threshold: float = UNUSUAL_SCORE
     """
     terms = _terms(today)
     described = materialize(
-        mart.dropna(subset="ASSET_CLASS_CODE").select(
+        mart.select(
             F.col("SECURITY_ID").alias("security_id"),
             F.col("ASSET_CLASS_CODE").alias("asset_class_code"),
             F.col("_SRC_ASSET_CLASS_CODE").alias("src_asset_class_code"),
@@ -59,7 +59,7 @@ def score_unusual(mart: DataFrame, today: date, threshold: float = UNUSUAL_SCORE
     return rows.select(
         *described.drop(*terms).columns,
         score.alias("score"),
-        (score >= threshold).alias("is_unusual"),
+        (score >= threshold).eqNullSafe(True).alias("is_unusual"),
         F.least(*rarities)["term"].alias("rarest_term"),
         F.least(*rarities)["share"].alias("term_share"),
     )

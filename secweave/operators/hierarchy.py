@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from secweave.functions.text import empty_to_null, or_else
-from secweave.operators.lookups import lookup
+from secweave.operators.lookups import lookup, lookup_matched
 from secweave.operators.skew import is_small
 from secweave.sources.scratch import materialize_counting
 
@@ -99,13 +99,13 @@ def repeat_copies(placed: DataFrame) -> DataFrame:
 
 
 def _paths_to_roots(nodes: DataFrame, key: str, parent: str, name: str, separator: str) -> DataFrame:
-    """Every cycle-free path from a code up to a root, with `codes` listed from the root down.
+    """Every cycle-free path from a parent's code up to a root, with `codes` listed from the root down.
 
     A path is open while it has a `next` code above it. It is joined to the paths that start there,
     and dropped at a dead end or a cycle. Repeated rows travel as one path with a number of `copies`.
     """
     paths = (
-        nodes.where(F.col(key) != "")
+        lookup_matched(nodes, nodes.where(~is_root(parent)), {key: parent})
         .groupBy(F.col(key).alias("code"), empty_to_null(parent).alias("next"), F.col(name).alias("path"))
         # A double, so that the product along a path that no root reaches cannot overflow.
         .agg(F.count("*").cast("double").alias("copies"))

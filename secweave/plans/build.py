@@ -43,10 +43,9 @@ def publish_layers(
     With `resume`, tables that a stopped build with the same run time has finished are kept.
     """
     conversion = Conversion(source, options)
-    run = options.run_time.isoformat()
     wanted = LAYERS[: LAYERS.index(last_layer) + 1]
     for relation in (name for name, layer in LAYER_OF.items() if layer in wanted):
-        if resume and warehouse.holds(relation, run):
+        if resume and warehouse.holds(relation, options.run_tag):
             conversion[relation] = warehouse.announce(relation)
             continue
         rows = conversion.derive(relation)
@@ -55,7 +54,7 @@ def publish_layers(
         elif relation == "stage_securities" and options.strict:
             # A view converts only what is read, and no later layer reads the record times.
             rows.select(*SECURITY_CASTS).write.format("noop").mode("append").save()
-        conversion[relation] = warehouse.publish(relation, rows, run)
+        conversion[relation] = warehouse.publish(relation, rows, options.run_tag)
     return conversion
 
 
@@ -63,11 +62,10 @@ def refresh_crosswalk(
     source: Tables, warehouse: Warehouse, crosswalk: str, entries: DataFrame, options: Options
 ) -> DataFrame:
     """Replace one stored crosswalk, rebuild only what depends on it, and return the mart's test results."""
-    run = options.run_time.isoformat()
-    warehouse.publish(crosswalk, _typed_crosswalk(crosswalk, entries), run)
+    warehouse.publish(crosswalk, _typed_crosswalk(crosswalk, entries), options.run_tag)
     conversion = open_build(source, warehouse, options, leaving_out=DEPENDANTS[crosswalk])
     for relation in DEPENDANTS[crosswalk]:
-        conversion[relation] = warehouse.publish(relation, conversion.derive(relation), run)
+        conversion[relation] = warehouse.publish(relation, conversion.derive(relation), options.run_tag)
     return run_suite(conversion, declared_tests(), relations=["securities_mart"])
 
 

@@ -22,3 +22,8 @@ class Options:
     strict: bool = False
     fill_unknown: bool = False
     fallback_label: str = FALLBACK_CLASS_LABEL
+
+    @property
+    def run_tag(self) -> str:
+        """What the tables published by this run are tagged with."""
+        return f"{self.run_time:%Y%m%dT%H%M%S.%f}"

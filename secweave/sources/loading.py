@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from secweave.operators.lookups import lookup
 from secweave.session import run_concurrently
 from secweave.sources.csv_feeds import FEEDS, Feed, ParsedFiles
 from secweave.sources.deliveries import list_deliveries, read_lines

@@ -4,19 +4,25 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from math import log2
 from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from secweave.learning.classes import predict_target_class, suggest_crosswalk_entries
 from secweave.learning.classifier import classify_held_out, held_out_accuracy
 from secweave.learning.linkage import link_by_description, link_quality
 from secweave.learning.outliers import MART_COLUMNS, score_unusual
+from secweave.plans.conversion import Conversion
+from secweave.plans.mart import FULL_LAYOUT
 from secweave.plans.staging import stage_securities
 from secweave.queries import learning
 from secweave.queries.context import TODAY, open_conversion
 from secweave.session import local_frame
 from secweave.sources.schemas import SECURITIES
+from tests import book
 from tests.book import security
 from tests.support import bag, records
 
@@ -54,6 +60,31 @@ def test_single_label_reaches_every_other_row(spark):
     assert bag(scored, "label", "predicted") == {("x", None): 1, (None, "x"): 39}
 
 
+def test_every_id_is_predicted_from_its_wording_and_labelled_only_if_undisputed(spark):
+    # The securities are made up for the test. The odd ones carry the class codes of the other kind.
+    kinds = {"FIG": ("State Loan", "DEBT"), "EQD": ("Voting Shares", "SHARES")}
+    usual = {f"{label}{number}": label for label in kinds for number in range(8)}
+    raw = [security(key, kinds[label][1], sec_name=kinds[label][0]) for key, label in usual.items()]
+    raw += [security("disputed", "SHARES", sec_name="State Loan", coupon_rate="FLOAT")] * 2
+    raw += [security("twice", "DEBT", sec_desc=" voting shares"), security("bare", mkt_cap_amt="-1"), security(None)]
+    chosen = [*usual.items(), ("disputed", "FIG"), ("disputed", "EQD"), ("twice", "EQD"), ("twice", None), (None, "X")]
+    legacy = local_frame(spark, chosen, "security_id string, asset_class_code string")
+
+    scored = predict_target_class(stage_securities(records(spark, SECURITIES, *raw)), legacy).collect()
+    assert bag(row[:3] for row in scored if row.sec_id != "bare") == bag(
+        [*((key, label, label) for key, label in usual.items()), ("disputed", None, "FIG"), ("twice", "EQD", "EQD")]
+    )
+    assert [row.predicted_class in kinds for row in scored if row.sec_id == "bare"] == [True]
+
+
+def test_only_classes_with_an_entry_of_their_own_are_labelled(spark):
+    layers = Conversion(book.tables(spark))
+    scored = suggest_crosswalk_entries(layers["map_asset_classes"], layers["stage_asset_classes"]).collect()
+    labels = {row.src_asset_class_code: row.label for row in scored if row.label}
+    assert len(scored) == 8 and labels == {"SHARES": "EQI", "HOME": "EQD", "JUNK": "FIHY"}
+    assert all(row.suggested_class in set(labels.values()) - {row.label} for row in scored)
+
+
 def test_links_are_precise_and_nearly_complete(spark, data_root):
     links = learning.link_legacy_by_description(spark, str(data_root / "sf0.01"))
     quality, rows = link_quality(links).first(), links.collect()
@@ -80,6 +111,23 @@ def test_record_is_linked_by_what_other_links_teach_but_not_by_its_own(spark, ei
     assert bag(links) == bag([(1, "a", None, None), (2, None, "b", 0.5), (3, None, None, None)])
 
 
+def test_unusual_scores_equal_a_count_by_hand(spark, either_plan):
+    rows = [("FIG", "BOND", "USD")] * 6 + [("FIG", "BOND", None), ("FIG", "EQUITY", None), ("", None, "USD")]
+
+    def surprise(row: tuple) -> float:
+        peers = [other for other in rows if other[0] == row[0]]
+        return sum(-log2(fmean(peer[term] == row[term] for peer in peers)) for term in (1, 2))
+
+    typical = {code: fmean(surprise(row) for row in rows if row[0] == code) for code, *_ in rows}
+    columns = ("ASSET_CLASS_CODE", "SECURITY_TYPE", "BASE_CURRENCY")
+    schema = StructType.fromDDL(", ".join(f"{column.name} {column.data_type}" for column in FULL_LAYOUT))
+    scores = score_unusual(records(spark, schema, {}, *(dict(zip(columns, row)) for row in rows)), TODAY, 3).collect()
+    assert sorted(row.score for row in scores if row.score is not None) == pytest.approx(
+        sorted(surprise(row) - typical[row[0]] for row in rows), abs=1e-6
+    )
+    assert [(row.rarest_term, row.term_share) for row in scores if row.is_unusual] == [("type=EQUITY", 1 / 8)]
+
+
 def test_shares_mapped_to_a_debt_class_stand_out(spark, data_root):
     mart = open_conversion(spark, data_root / "sf0.01").mart_columns(*MART_COLUMNS)
     # The wrong mappings are planted for the test.
@@ -89,7 +137,7 @@ def test_shares_mapped_to_a_debt_class_stand_out(spark, data_root):
     mart = mart.withColumns({name: F.when(planted, value).otherwise(F.col(name)) for name, value in changes.items()})
     scores = score_unusual(mart, TODAY).collect()
     wrong = [row for row in scores if row.security_id == "planted"]
-    assert len(scores) == mart.dropna(subset="ASSET_CLASS_CODE").count()
-    assert all(row.score is not None for row in scores)
+    assert len(scores) == mart.count()
+    assert all((row.score is None) == (row.asset_class_code is None) for row in scores)
     assert len(wrong) >= 5 and all(row.is_unusual and row.term_share < 0.05 for row in wrong)
     assert sum(row.is_unusual for row in scores) < 0.05 * len(scores)

@@ -35,6 +35,13 @@ def test_distinct_counts_are_within_five_percent(spark, folder, exact):
         assert estimated[:2] == true[:2] and estimated[2:] == pytest.approx(true[2:], rel=0.05, abs=2)
 
 
+def test_few_values_are_counted_exactly_leaving_out_null_and_empty_ones(spark):
+    rows = [(None, "a"), ("", "a"), ("", "\t"), ("none", ""), ("none", None)]
+    table = local_frame(spark, rows, "kind string, name string")
+    assert bag(sketches.distinct_profile(table, "kind", {"names": "name"})) == bag([("", 3, 2), ("none", 2, 0)])
+    assert bag(sketches.heavy_values(table, ["name"])) == bag([("name", "a", 2), ("name", "\t", 1)])
+
+
 def test_quantiles_are_prices_close_to_their_ranks(spark, folder, exact):
     group = "ifnull(ASSET_CLASS_CODE, ''), ifnull(BASE_CURRENCY, '')"
     mart = specification("securities_mart")
