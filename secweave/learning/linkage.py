@@ -17,6 +17,7 @@ from secweave.functions.text import empty_to_null, normalize, or_else, words
 from secweave.operators.lookups import lookup, lookup_flag, lookup_matched
 from secweave.operators.ranking import first_per_key
 from secweave.operators.sequences import following, previous, with_sequence
+from secweave.operators.skew import spread
 from secweave.sources.scratch import materialize
 
 # The sets of fields to agree on. Each later one survives a fault: a wrong date, a cut name, no name.
@@ -46,7 +47,7 @@ def link_by_description(legacy: DataFrame, securities: DataFrame, min_score: flo
 
     The proposal and the score are null where no candidate reaches `min_score`.
     """
-    records = lookup_flag(legacy, securities, "security_id", "is_known").select(
+    records = lookup_flag(spread(legacy), securities, "security_id", "is_known").select(
         "legacy_id",
         F.when(F.col("is_known"), F.col("security_id")).alias("known_id"),
         *_terms(normalize("base_currency"), F.col("price")),

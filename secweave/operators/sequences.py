@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from secweave.functions.text import as_column, or_else
-from secweave.operators.skew import SPLITS, find_hot_keys, is_small, measured, with_splits
+from secweave.operators.skew import SPLITS, find_hot_keys, has_room_for_hot_key, with_splits
 from secweave.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -83,8 +83,10 @@ def with_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **
     For `previous` and `following`, `order` must leave no ties between rows of different values.
     """
     whole = {name: fold.merge(F.lit(None), fold.over(fold.item, keys, order)) for name, fold in folds.items()}
-    rows = measured(rows)
-    hot_keys = None if is_small(rows) else find_hot_keys(rows, keys)
+    hot_keys = None
+    if has_room_for_hot_key(rows):
+        rows = materialize(rows)
+        hot_keys = find_hot_keys(rows, keys)
     if hot_keys is None:
         return rows.withColumns(whole)
     marked = with_splits(rows, hot_keys)

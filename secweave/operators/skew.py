@@ -11,13 +11,19 @@ from secweave.sources.scratch import materialize, materialize_counting
 
 HOT_KEY_ROWS_SETTING = "spark.secweave.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
+
+# Counting this many rows of a barely hot key estimates its size to within a tenth.
 ROWS_COUNTED_PER_HOT_KEY = 200
 
+# About the least that a row takes in a Parquet file.
+COMPRESSED_ROW_BYTES = 16
+
 # Bounds the broadcast of hot keys. A key outside this many holds under 1/50,000 of the rows.
 MAX_HOT_KEYS = 50_000
 
-WORTH_SPREADING_BYTES = 2**20
-ROW_GROUP_BYTES = 128 * 2**20
+# The sizes between which a lone file is dealt out, and to how many tasks.
+ONE_TASK_FILE_BYTES = (2**20, 8 * 2**20)
+SPREAD_TASKS = 8
 
 SPLITS = "_splits"
 
@@ -37,14 +43,14 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Deal a mid-sized table out to all cores before costly work on each row.
+    """Deal a single file of a few megabytes out to several tasks before costly work on each row.
 
-    Such a table is often one Parquet row group, which a single task would process alone. Larger
-    tables split by themselves and smaller ones are not worth a shuffle, so both are left as they are.
+    Spark would give such a file to one task. Any other table splits by itself or is not worth a
+    shuffle, and is left as it is.
     """
-    if not WORTH_SPREADING_BYTES < estimated_bytes(table) < ROW_GROUP_BYTES:
-        return table
-    return table.repartition(min(table.sparkSession.sparkContext.defaultParallelism, 64))
+    least, most = ONE_TASK_FILE_BYTES
+    is_one_task = least < estimated_bytes(table) < most and len(table.inputFiles()) == 1
+    return table.repartition(SPREAD_TASKS) if is_one_task else table
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -57,6 +63,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def has_room_for_hot_key(rows: DataFrame) -> bool:
+    """Whether the rows are large enough for a search for hot keys to be worth its while."""
+    return estimated_bytes(rows) > hot_key_rows(rows.sparkSession) * COMPRESSED_ROW_BYTES
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task, each with the number of tasks it needs, or None.
 

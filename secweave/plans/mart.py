@@ -27,8 +27,8 @@ def securities_mart(
     """Convert every staged row. Rows with one id share its strategy, and a null id has none.
 
     Joining the whole strategy map back by id would shuffle every column of the master. But an id on
-    a single row has that row's own strategy, so only repeated ids need their strategy map row, and
-    finding those shuffles nothing but the ids.
+    a single row has that row's own strategy, so only repeated ids need their strategy map row. While
+    those and the class map are small enough to broadcast, nothing but the ids is shuffled.
     """
     repeated = lookup(securities, repeated_keys(securities, "security_id"), "security_id", "left_semi", stored=True)
     agreed = map_strategies(repeated, class_map, strategy_crosswalk, options)

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from secweave.operators.columns import add_audit_columns, fill_defaults
 from secweave.operators.lookups import lookup, lookup_group_default
-from secweave.operators.ranking import dedupe_by_priority, rank_group_defaults
+from secweave.operators.ranking import dedupe_by_priority, rank_group_defaults, top_per_key
 from secweave.plans import target
 from secweave.plans.class_map import fill_unknown_class, with_target_class
 from secweave.plans.options import Options
 
 STRATEGY_TARGETS = ["tgt_strategy_code", "tgt_strategy_desc"]
 
+# An entry's columns, in the order in which they decide between rivals.
 _ENTRY = ["mapping_priority", *STRATEGY_TARGETS]
 
 
@@ -36,7 +37,8 @@ def with_target_strategy(classed: DataFrame, crosswalk: DataFrame, options: Opti
         best.select("src_strategy_code", F.struct(*_ENTRY).alias("own")),
         {"sub_asset_class_code": "src_strategy_code"},
     )
-    ranked = rank_strategies(crosswalk).select("tgt_asset_class_code", "default_rank", *STRATEGY_TARGETS)
+    ranked = top_per_key(crosswalk, ["tgt_asset_class_code"], _ENTRY, 1, "default_rank")
+    ranked = ranked.select("tgt_asset_class_code", "default_rank", *STRATEGY_TARGETS)
     rows = lookup_group_default(rows, ranked, "tgt_asset_class_code")
 
     has_default = F.col("tgt_strategy_code").isNotNull()

@@ -12,6 +12,7 @@ from secweave.functions.conversions import fails_to_convert
 from secweave.functions.text import empty_to_null, normalize
 from secweave.operators.columns import TargetColumn, stack_columns
 from secweave.operators.lookups import lookup, repeated_keys, union_tiers
+from secweave.operators.skew import spread
 from secweave.plans.staging import SECURITY_CASTS
 from secweave.plans.target import ASSET_CLASS_CODES
 
@@ -34,7 +35,7 @@ def conversion_failures(
 ) -> DataFrame:
     """Every raw value that would stop a strict build, given the (column, type) pairs that it converts."""
     failing = {name: F.when(fails_to_convert(name, data_type), F.col(name)) for name, data_type in conversions}
-    return stack_columns(raw, [key], failing, "column_name", "raw_value")
+    return stack_columns(spread(raw), [key], failing, "column_name", "raw_value")
 
 
 def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,11 @@ class Run:
 
     book: str
     time: datetime
-    run_id: int = 1
+
+    @property
+    def run_id(self) -> int:
+        """A number that differs between runs, and is the same when a stopped run is repeated."""
+        return int.from_bytes(sha256(f"{self.book} {self.time.isoformat()}".encode()).digest()[:7])
 
 
 def validate(

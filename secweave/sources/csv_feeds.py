@@ -24,6 +24,8 @@ BAD_HEADER = "bad_header"
 WRONG_FIELD_COUNT = "wrong_field_count"
 BAD_VALUE = "bad_value"
 
+REJECTS_SCHEMA = schemas.all_text(["file_name", "line", "reason"])
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -117,7 +119,7 @@ class ParsedFiles:
     def rejects(self) -> DataFrame:
         """The rejected lines, wrong headers included: `file_name`, `line` and `reason`."""
         rejected = (F.col("reason") == BAD_HEADER) | (F.col("is_data") & F.col("reason").isNotNull())
-        return self._lines.where(rejected).select("file_name", "line", "reason")
+        return self._lines.where(rejected).select(REJECTS_SCHEMA.names)
 
     def manifest(self, files: DataFrame) -> DataFrame:
         """For each `file_name` in `files`: its status, and its lines after the header, loaded and rejected."""
@@ -142,10 +144,7 @@ class ParsedFiles:
 
 def csv_feed_load(spark: SparkSession, path: str, columns: list[str]) -> ParsedFiles:
     """Read an unquoted CSV file, or a folder of them, with these columns, all as text."""
-    schema = StructType()
-    for name in columns:
-        schema.add(name, StringType())
-    return ParsedFiles(read_lines(spark, path), Feed("feed", schema))
+    return ParsedFiles(read_lines(spark, path), Feed("feed", schemas.all_text(columns)))
 
 
 def seed_load(spark: SparkSession, path: str, column_types: StructType | str) -> ParsedFiles:

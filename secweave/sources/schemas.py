@@ -13,34 +13,35 @@ from pyspark.sql.types import (
 )
 
 
-def _texts(names: str) -> list[StructField]:
-    return [StructField(name, StringType()) for name in names.split()]
+def all_text(names: list[str]) -> StructType:
+    """A schema in which every column is text."""
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _texts(names: str) -> StructType:
+    return all_text(names.split())
 
 
 _PRIORITY = StructField("mapping_priority", IntegerType())
 
 # Raw feeds are all text: guessing types would cost identifiers their leading zeros.
-SECURITIES = StructType(
-    _texts(
-        """
-        sec_id sec_name sec_desc cusip_num isin_code sedol_code ticker_sym sec_type_code asset_cls_code
-        sub_asset_cls_code currency_code country_code issuer_name maturity_dt coupon_rate price_amt
-        price_dt mkt_cap_amt sector_code status_flag create_ts modify_ts _loaded_at
-        """
-    )
+SECURITIES = _texts(
+    """
+    sec_id sec_name sec_desc cusip_num isin_code sedol_code ticker_sym sec_type_code asset_cls_code
+    sub_asset_cls_code currency_code country_code issuer_name maturity_dt coupon_rate price_amt
+    price_dt mkt_cap_amt sector_code status_flag create_ts modify_ts _loaded_at
+    """
 )
 
-ASSET_CLASSES = StructType(
-    _texts(
-        """
-        asset_cls_code asset_cls_name asset_cls_desc parent_cls_code hierarchy_level is_active
-        create_ts modify_ts _loaded_at
-        """
-    )
+ASSET_CLASSES = _texts(
+    """
+    asset_cls_code asset_cls_name asset_cls_desc parent_cls_code hierarchy_level is_active
+    create_ts modify_ts _loaded_at
+    """
 )
 
-SECURITY_CLASSIFICATIONS = StructType(
-    _texts("sec_id classification_scheme classification_code classification_name effective_dt end_dt _loaded_at")
+SECURITY_CLASSIFICATIONS = _texts(
+    "sec_id classification_scheme classification_code classification_name effective_dt end_dt _loaded_at"
 )
 
 CLASS_CROSSWALK = StructType(

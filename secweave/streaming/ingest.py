@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
 from secweave.plans.staging import stage_securities
 from secweave.session import local_frame
-from secweave.sources.csv_feeds import FEEDS, ParsedFiles
+from secweave.sources.csv_feeds import FEEDS, REJECTS_SCHEMA, ParsedFiles
 from secweave.sources.deliveries import stream_lines
+from secweave.sources.schemas import all_text
 from secweave.sources.tables import StoredTable
 from secweave.streaming.job import MAX_BYTES_PER_BATCH, StreamingJob
 
@@ -24,9 +24,9 @@ class FeedIngest(StreamingJob):
     def __init__(self, spark: SparkSession, landing: str, root: str):
         super().__init__(spark, root)
         self.landing = str(landing)
-        no_rows = local_frame(spark, [], StructType([StructField("file_name", StringType()), *SECURITIES_FEED.schema]))
+        no_rows = local_frame(spark, [], all_text(["file_name", *SECURITIES_FEED.schema.names]))
         self.staged = StoredTable(spark, f"{self.root}/staged", self._stage(no_rows).schema)
-        self.rejects = StoredTable(spark, f"{self.root}/rejects")
+        self.rejects = StoredTable(spark, f"{self.root}/rejects", REJECTS_SCHEMA)
 
     def stream(self) -> DataFrame:
         return stream_lines(self.spark, f"{self.landing}/{SECURITIES_FEED.name}", MAX_BYTES_PER_BATCH)

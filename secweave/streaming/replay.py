@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from secweave.functions.conversions import try_convert, zoneless
 from secweave.functions.text import or_else
+from secweave.operators.skew import spread
 from secweave.sources.deliveries import land_deliveries
 from secweave.streaming.ingest import SECURITIES_FEED, FeedIngest
 from secweave.streaming.job import StreamingJob
@@ -20,7 +21,7 @@ def split_by_time(rows: DataFrame, time: Column, parts: int) -> list[DataFrame]:
     first, last = rows.agg(F.min(time), F.max(time)).first()
     bounds = [] if first is None else [first + (last - first) * index / parts for index in range(1, parts)]
     span = sum((or_else(time > zoneless(bound), False).cast("int") for bound in bounds), F.lit(0))
-    return [rows.where(span == index) for index in range(parts)]
+    return [spread(rows).where(span == index) for index in range(parts)]
 
 
 def message_batches(updates: DataFrame, parts: int = 2) -> list[DataFrame]:

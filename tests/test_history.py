@@ -47,7 +47,7 @@ def test_each_mode_runs_its_checks_and_report_mode_reloads_the_newest(spark, tmp
     declared = validate(spark, layers, tmp_path, Run("b", START), Mode.DECLARED)
     expectations = validate(spark, layers, tmp_path, Run("b", START + timedelta(1)), Mode.EXPECTATIONS)
     assert bag(declared, "runner") == {("declared",): 30} and bag(expectations, "runner") == {("expectation",): 59}
-    assert results_read(spark, tmp_path).count() == 89
+    assert sorted(bag(results_read(spark, tmp_path), "run_id").values()) == [30, 59]
     assert bag(validate(spark, {}, tmp_path, Run("b", START), Mode.REPORT)) == bag(expectations)
 
 

@@ -76,6 +76,11 @@ def test_stopped_build_resumes_and_a_refresh_rebuilds_only_dependants(spark, tmp
     assert bag(spark.sql(outcome)) == bag([("a", "EQI", "T3"), ("b", "EQI", "T1")])
     assert [name for name, writes in writes_per_table(tmp_path).items() if writes == 1] == ["strategy_crosswalk"]
 
+    revised = source["strategy_crosswalk"].where("src_strategy_code <> 'VALUE'")
+    build.refresh_crosswalk(source, warehouse, "strategy_crosswalk", revised, Options(book.NOON + timedelta(2)))
+    assert bag(spark.sql(outcome)) == bag([("a", "EQI", "T3"), ("b", "EQI", "T3")])
+    assert [writes_per_table(tmp_path)[name] for name in ("map_asset_classes", "map_strategies")] == [2, 3]
+
 
 def test_strict_build_stops_before_the_mart_on_a_value_that_the_mart_does_not_show(spark, tmp_path):
     source, warehouse = book.tables(spark, security("a", create_ts="unknown")), Warehouse(spark, tmp_path)
