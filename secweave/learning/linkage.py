@@ -2,9 +2,9 @@
 
 A record's candidate is the security that agrees with it on every term. If there is none, candidates
 come from sorted neighbourhoods: among the securities that agree with the record on some terms, the
-nearest in price on either side, found by sorting and not by comparing every two. Each
-candidate is then reduced to a pattern of agreements, and its score is how often that pattern was
-the right link among the other records whose link is known (Fellegi and Sunter, 1969).
+nearest in price on either side, found by sorting and not by comparing every two. Each candidate is
+then reduced to a pattern of agreements, and its score is how often that pattern was the right link
+among the other records whose link is known (Fellegi and Sunter, 1969).
 """
 
 from __future__ import annotations

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from secweave.functions.text import empty_to_null, or_else
 from secweave.operators.lookups import lookup, lookup_matched
 from secweave.operators.skew import is_small
-from secweave.sources.scratch import materialize_counting
+from secweave.sources.scratch import materialize, materialize_counting
 
 PATH_SEPARATOR = " > "
 COPIES_PER_CHUNK = 65_536
 
+# So few open paths that counting the nodes to compare them with would cost more than extending them.
+FEW_PATHS = 256
+
 
 def jumps_per_pass(table: DataFrame) -> int:
     """How often to join a table in one pass. Broadcast joins share a stage, so more are nearly free."""
@@ -124,16 +127,28 @@ def _paths_to_roots(nodes: DataFrame, key: str, parent: str, name: str, separato
     }
     extended = [F.when(is_open, value).otherwise(F.col(column)).alias(column) for column, value in joined.items()]
 
-    still_open = True
+    still_open, pruned = True, False
     while still_open:
         uppers = paths.select(F.col("code").alias("next"), F.struct("*").alias("upper"))
         longer = paths.where(is_open)
         for _ in range(jumps_per_pass(uppers)):
             longer = lookup(longer, uppers, "next", stored=True).where(goes_on).select("code", *extended)
         paths, still_open = materialize_counting(paths.where(~is_open).unionByName(longer), is_open)
+        # More paths than nodes means that codes with several parents multiply them. Where no root is in
+        # reach that could grow without yielding a row, so those paths are given up now.
+        if not pruned and still_open > FEW_PATHS and still_open > nodes.count():
+            hopeful = lookup_matched(paths, _rooted_codes(nodes, key, parent), {"next": "code"})
+            paths, pruned = materialize(paths.where(~is_open).unionByName(hopeful)), True
     return paths
 
 
+def _rooted_codes(nodes: DataFrame, key: str, parent: str) -> DataFrame:
+    """Each `code` that is a root or has one among its ancestors."""
+    roots = filter_roots(nodes, parent).select(F.col(key).alias("code"))
+    ancestors = find_ancestors(nodes.where(~is_root(parent)), key, parent)
+    return roots.union(lookup_matched(ancestors, roots, {"ancestor": "code"}).select("code"))
+
+
 def find_ancestors(links: DataFrame, key: str, parent: str) -> DataFrame:
     """Every (`code`, `ancestor`) pair joined by one or more links, with the fewest as `distance`.
 

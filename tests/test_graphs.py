@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import permutations
 from random import Random
 
 import pytest
@@ -59,6 +60,15 @@ def test_row_below_many_copies_appears_once_for_each(spark):
     assert bag(flatten(spark, nodes).groupBy("code").count()) == bag([("a", 300), ("b", 90_000), ("c", 90_000)])
 
 
+def test_tangles_that_no_root_reaches_are_not_explored(spark):
+    # There are 2^40 ways up the ladder, and billions through the clique.
+    ladder = [(f"{side}{level}", f"{above}{level + 1}", "x") for level in range(40) for side in "LR" for above in "LR"]
+    clique = [(code, parent, "x") for code, parent in permutations("abcdefghijklm", 2)]
+    chain = [(str(level), str(level - 1) if level else None, "x") for level in range(9)]
+    nodes = [*ladder, *clique, *chain, ("3", "L0", "x"), ("7", "a", "x")]
+    assert bag(flatten(spark, nodes)) == bag(flatten_by_walking(chain))
+
+
 def test_depth_is_unlimited(spark):
     chain = [(str(level), str(level - 1) if level else None, "x") for level in range(300)]
     assert bag(flatten(spark, chain)) == bag(flatten_by_walking(chain))
