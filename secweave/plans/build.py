@@ -62,8 +62,8 @@ def refresh_crosswalk(
     source: Tables, warehouse: Warehouse, crosswalk: str, entries: DataFrame, options: Options
 ) -> DataFrame:
     """Replace one stored crosswalk, rebuild only what depends on it, and return the mart's test results."""
-    warehouse.publish(crosswalk, _typed_crosswalk(crosswalk, entries), options.run_tag)
-    conversion = open_build(source, warehouse, options, leaving_out=DEPENDANTS[crosswalk])
+    conversion = open_build(source, warehouse, options, leaving_out=(crosswalk, *DEPENDANTS[crosswalk]))
+    conversion[crosswalk] = warehouse.publish(crosswalk, _typed_crosswalk(crosswalk, entries), options.run_tag)
     for relation in DEPENDANTS[crosswalk]:
         conversion[relation] = warehouse.publish(relation, conversion.derive(relation), options.run_tag)
     return run_suite(conversion, declared_tests(), relations=["securities_mart"])

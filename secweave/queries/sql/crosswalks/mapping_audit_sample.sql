@@ -1,5 +1,6 @@
 WITH members AS (
-    SELECT DISTINCT ifnull(ASSET_CLASS_CODE, 'NONE') AS asset_class_code, ifnull(_L1_MAPPING_METHOD, 'NONE') AS l1_method,
+    SELECT DISTINCT ifnull(ASSET_CLASS_CODE, 'NONE') AS asset_class_code,
+           ifnull(_L1_MAPPING_METHOD, 'NONE') AS l1_method,
            ifnull(_L2_MAPPING_METHOD, 'NONE') AS l2_method, SECURITY_ID AS security_id
     FROM ${securities_mart} WHERE SECURITY_ID IS NOT NULL
 )

@@ -1,5 +1,6 @@
 WITH widths(column_name, declared_width, fixed) AS (VALUES
-    ('SECURITY_ID', 50, false), ('CUSIP', 9, true), ('ISIN', 12, true), ('SEDOL', 7, true), ('TICKER_SYMBOL', 20, false),
+    ('SECURITY_ID', 50, false), ('CUSIP', 9, true), ('ISIN', 12, true), ('SEDOL', 7, true),
+    ('TICKER_SYMBOL', 20, false),
     ('SECURITY_NAME', 100, false), ('SECURITY_DESCRIPTION', 255, false), ('ISSUER_NAME', 100, false),
     ('ASSET_CLASS_CODE', 10, false), ('ASSET_CLASS', 100, false), ('STRATEGY_CODE', 20, false),
     ('STRATEGY_DESCRIPTION', 255, false), ('SECURITY_TYPE', 20, false), ('BASE_CURRENCY', 3, true),

@@ -4,7 +4,8 @@ WITH guesses AS (
            if(isin[:2] IN ('US', 'CA'), isin[3:11], NULL) AS embedded
     FROM ${stage_securities} WHERE cusip <> ''
 ), identifiers AS (
-    SELECT DISTINCT unnest(['cusip', 'cusip', 'cusip', 'isin']) AS kind, unnest([cusip, padded, embedded, isin]) AS value
+    SELECT DISTINCT unnest(['cusip', 'cusip', 'cusip', 'isin']) AS kind,
+           unnest([cusip, padded, embedded, isin]) AS value
     FROM guesses
 ), valid AS (SELECT kind, value FROM ${identifier_faults} WHERE fault IS NULL AND value IS NOT NULL), methods AS (
     SELECT *, CASE WHEN padded IN (SELECT value FROM valid WHERE kind = 'cusip') THEN 'zero_padded'
@@ -13,6 +14,7 @@ WITH guesses AS (
                    ELSE 'unrepaired' END AS method
     FROM guesses WHERE cusip NOT IN (SELECT value FROM valid WHERE kind = 'cusip')
 )
-SELECT security_id, cusip, CASE method WHEN 'zero_padded' THEN padded WHEN 'from_isin' THEN embedded END AS repaired_cusip,
+SELECT security_id, cusip,
+       CASE method WHEN 'zero_padded' THEN padded WHEN 'from_isin' THEN embedded END AS repaired_cusip,
        method
 FROM methods

@@ -3,7 +3,8 @@ WITH aged AS (
            dense_rank() OVER (PARTITION BY book ORDER BY run_ts DESC, run_id DESC) AS age
     FROM ${check_states}
 ), runs AS (
-    SELECT book, max(run_id) FILTER (WHERE age = 2) AS previous_run_id, max(run_id) FILTER (WHERE age = 1) AS latest_run_id
+    SELECT book, max(run_id) FILTER (WHERE age = 2) AS previous_run_id,
+           max(run_id) FILTER (WHERE age = 1) AS latest_run_id
     FROM aged GROUP BY book HAVING max(age) > 1
 )
 SELECT book, suite, check_name, previous_run_id, latest_run_id,

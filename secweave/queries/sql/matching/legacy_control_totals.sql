@@ -1,7 +1,8 @@
 WITH records AS (
     SELECT side, ifnull(upper(trim(asset_class_code)), '') AS asset_class_code,
            ifnull(upper(trim(base_currency)), '') AS base_currency, price
-    FROM (SELECT 'legacy' AS side, * FROM legacy_securities UNION ALL BY NAME SELECT 'mart' AS side, * FROM ${securities_mart})
+    FROM (SELECT 'legacy' AS side, * FROM legacy_securities
+          UNION ALL BY NAME SELECT 'mart' AS side, * FROM ${securities_mart})
 )
 SELECT asset_class_code, base_currency,
        count(*) FILTER (WHERE side = 'mart') AS mart_rows, count(*) FILTER (WHERE side = 'legacy') AS legacy_rows,

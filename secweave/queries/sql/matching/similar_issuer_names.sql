@@ -4,7 +4,8 @@ letters AS (SELECT DISTINCT unnest(string_split(name, '')) AS letter FROM names)
     SELECT name, translate(
         name,
         (SELECT ifnull(string_agg(letter, ''), '') FROM letters WHERE unicode(letter) > 127),
-        (SELECT string_agg(chr(code::INTEGER), '') FROM range(1, 128) codes(code) WHERE chr(code::INTEGER) NOT IN (FROM letters))
+        (SELECT string_agg(chr(code::INTEGER), '') FROM range(1, 128) codes(code)
+        WHERE chr(code::INTEGER) NOT IN (FROM letters))
     ) AS bytes
     FROM names
 )

@@ -8,7 +8,8 @@ WITH class_defaults AS (
            if(direct AND class.mapping_method IS NOT NULL, class.tgt_asset_class_code,
               ifnull(class.tgt_asset_class_code, 'OTHR')) AS tgt_asset_class_code,
            if(direct, own.tgt_strategy_code, ifnull(usual.tgt_strategy_code, 'OTHR_DEF')) AS tgt_strategy_code,
-           if(direct, own.tgt_strategy_desc, ifnull(usual.tgt_strategy_desc, 'Other - Unclassified')) AS tgt_strategy_desc,
+           if(direct, own.tgt_strategy_desc, ifnull(usual.tgt_strategy_desc, 'Other - Unclassified'))
+               AS tgt_strategy_desc,
            if(direct, 'DIRECT', if(usual.tgt_strategy_code IS NULL, 'FALLBACK', 'ASSET_CLASS_DEFAULT'))
                AS strategy_mapping_method,
            if(direct, own.mapping_priority, 99) AS mapping_priority

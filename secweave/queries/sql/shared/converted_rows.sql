@@ -5,7 +5,8 @@ SELECT s.scope, s.security_id AS SECURITY_ID, cusip AS CUSIP, isin AS ISIN, sedo
        if(fill_unknown AND mapping_method IS NULL, 'OTHR', class_map.tgt_asset_class_code) AS ASSET_CLASS_CODE,
        if(fill_unknown AND mapping_method IS NULL, 'Other / Unclassified', tgt_asset_class) AS ASSET_CLASS,
        tgt_strategy_code AS STRATEGY_CODE, tgt_strategy_desc AS STRATEGY_DESCRIPTION,
-       ifnull(types.security_type, 'OTHER') AS SECURITY_TYPE, currency_iso AS BASE_CURRENCY, country_iso AS COUNTRY_CODE,
+       ifnull(types.security_type, 'OTHER') AS SECURITY_TYPE, currency_iso AS BASE_CURRENCY,
+       country_iso AS COUNTRY_CODE,
        maturity_date AS MATURITY_DATE, coupon_rate AS COUPON_RATE, latest_price AS PRICE, price_date AS PRICE_DATE,
        market_cap AS MARKET_CAP, if(is_active IS NULL, 'U', if(is_active, 'A', 'I')) AS STATUS,
        ifnull(mapping_method, if(fill_unknown, 'FALLBACK', NULL)) AS _L1_MAPPING_METHOD,

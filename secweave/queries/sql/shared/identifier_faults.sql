@@ -1,12 +1,14 @@
 -- The rows of `identifiers` with the `fault` of their `value` as an identifier of their `kind`.
 WITH numbered AS (
-    SELECT *, [instr('0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ', letter) - 1 FOR letter IN string_split(value, '')] AS numbers,
+    SELECT *, [instr('0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ', letter) - 1
+           FOR letter IN string_split(value, '')] AS numbers,
            regexp_full_match(value, CASE kind WHEN 'cusip' THEN '[A-Z0-9]{8}\d' WHEN 'isin' THEN '[A-Z]{2}[A-Z0-9]{9}\d'
                                               ELSE '[A-Z0-9]{6}\d' END) AS well_formed
     FROM identifiers
 ), backwards AS (
-    SELECT *, list_reverse(if(kind = 'isin', try_cast(string_split(array_to_string(numbers, ''), '') AS BIGINT[]), numbers))
-        AS terms
+    SELECT *, list_reverse(
+        if(kind = 'isin', try_cast(string_split(array_to_string(numbers, ''), '') AS BIGINT[]), numbers)
+    ) AS terms
     FROM numbered
 )
 SELECT * EXCLUDE (numbers, well_formed, terms), CASE

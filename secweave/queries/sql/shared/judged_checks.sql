@@ -29,7 +29,8 @@ WITH cells AS (
                                format('{} rows; 1 to {} are expected', row_count, number))
         WHEN 'length' THEN ('Format', offending, format('{} rows do not have {} characters', offending, number))
         WHEN 'uppercase' THEN ('Standardization', offending, offending || ' rows are not in upper case')
-        WHEN 'no_leakage' THEN ('Business Rule', offending, offending || ' rows contain ' || array_to_string(texts, ' or '))
+        WHEN 'no_leakage' THEN ('Business Rule', offending,
+                                offending || ' rows contain ' || array_to_string(texts, ' or '))
         WHEN 'max_share' THEN ('Business Rule', (100 * offending > number * row_count)::INTEGER,
                                format('{} of {} rows; the limit is {}', offending, row_count, number / 100))
         WHEN 'equal_rowcount' THEN ('Reconciliation', abs(row_count - number),

@@ -1,2 +1,4 @@
-WITH loads AS (SELECT 'security_updates' AS source_table, ARRAY(SELECT DISTINCT _loaded_at FROM security_updates) AS times)
+WITH loads AS (
+    SELECT 'security_updates' AS source_table, ARRAY(SELECT DISTINCT _loaded_at FROM security_updates) AS times
+)
 SELECT * EXCLUDE (source_table) FROM ${load_ages}

@@ -1,4 +1,5 @@
 WITH counted AS (
-    SELECT 'securities', 'missing_keys', 'sec_id', count(*) FROM securities ANTI JOIN legacy_securities ON security_id = sec_id
+    SELECT 'securities', 'missing_keys', 'sec_id', count(*)
+    FROM securities ANTI JOIN legacy_securities ON security_id = sec_id
 )
 FROM ${counted_checks}

@@ -1,4 +1,5 @@
 WITH counted AS (
-    SELECT 'legacy_securities', 'equal_rowcount', '*', abs(count(*) - (SELECT count(*) FROM securities)) FROM legacy_securities
+    SELECT 'legacy_securities', 'equal_rowcount', '*', abs(count(*) - (SELECT count(*) FROM securities))
+    FROM legacy_securities
 )
 FROM ${counted_checks}

@@ -5,6 +5,7 @@ WITH periods AS (SELECT DISTINCT * EXCLUDE (loaded_at) FROM ${classification_per
     ) AS reach
     FROM periods WHERE end_dt IS NULL OR end_dt > effective_dt
 )
-SELECT * EXCLUDE (reach), 'gap' AS fault, (effective_dt - reach)::INTEGER AS gap_days FROM compared WHERE reach < effective_dt
+SELECT * EXCLUDE (reach), 'gap' AS fault, (effective_dt - reach)::INTEGER AS gap_days FROM compared
+WHERE reach < effective_dt
 UNION ALL SELECT * EXCLUDE (reach), 'overlap', NULL FROM compared WHERE reach > effective_dt
 UNION ALL SELECT *, 'inverted', NULL FROM periods WHERE end_dt <= effective_dt

@@ -3,7 +3,8 @@ in_force AS (
     SELECT DISTINCT ON (sec_id, change_date, classification_scheme) *
     FROM (SELECT DISTINCT sec_id, change_date FROM messages) JOIN ${classification_periods} USING (sec_id)
     WHERE effective_dt <= change_date AND (end_dt IS NULL OR end_dt > change_date)
-    ORDER BY sec_id, change_date, classification_scheme, effective_dt DESC, loaded_at DESC NULLS LAST, classification_code
+    ORDER BY sec_id, change_date, classification_scheme,
+             effective_dt DESC, loaded_at DESC NULLS LAST, classification_code
 )
 SELECT update_id, sec_id, change_date,
        max(classification_code) FILTER (WHERE classification_scheme = 'TRADE5') AS trade_code,

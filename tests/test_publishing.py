@@ -82,6 +82,15 @@ def test_stopped_build_resumes_and_a_refresh_rebuilds_only_dependants(spark, tmp
     assert [writes_per_table(tmp_path)[name] for name in ("map_asset_classes", "map_strategies")] == [2, 3]
 
 
+def test_refresh_without_a_build_changes_nothing(spark, tmp_path):
+    source = book.tables(spark)
+    with pytest.raises(FileNotFoundError):
+        build.refresh_crosswalk(
+            source, Warehouse(spark, tmp_path), "class_crosswalk", source["class_crosswalk"], Options()
+        )
+    assert not writes_per_table(tmp_path)
+
+
 def test_strict_build_stops_before_the_mart_on_a_value_that_the_mart_does_not_show(spark, tmp_path):
     source, warehouse = book.tables(spark, security("a", create_ts="unknown")), Warehouse(spark, tmp_path)
     with pytest.raises(Exception, match="create_ts: 'unknown' does not convert"):
