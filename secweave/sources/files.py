@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -25,12 +26,23 @@ class Folder:
         """The full, percent-encoded address, with its scheme."""
         return self._path.toUri().toASCIIString()
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
+    def write(self, name: str, content: bytes) -> str:
+        """Write a small new file, and return its path."""
+        path = self._new_path(self._path, name)
+        with closing(self._system.create(path, False)) as stream:
+            stream.write(content)
+        return path.toString()
+
     def last_first(self, pattern: str, holding: str | None = None) -> Iterator[str]:
         """The names that match a glob, from the greatest down; with `holding`, of subfolders with that file."""
         found = self._system.globStatus(self._new_path(self._path, f"{pattern}/{holding}" if holding else pattern))

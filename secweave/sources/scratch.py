@@ -28,13 +28,17 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="secweave-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
+
+
+def application_folder(spark: SparkSession) -> TemporaryFolder:
+    """Make a new shared folder that lasts until the application ends."""
+    return TemporaryFolder(spark, f"{shared_folder(spark).rstrip('/')}/secweave-{uuid4().hex}")
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new shared folder that lasts until the application, or the open `scratch_scope`, ends."""
-    folder = TemporaryFolder(spark, f"{shared_folder(spark).rstrip('/')}/secweave-{uuid4().hex}")
+    folder = application_folder(spark)
     if (made := _scope.get()) is not None:
         made.append(folder)
     return folder.path
