@@ -67,7 +67,7 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int =
         words = F.regexp_extract_all(text_of(), F.lit(WORD), 0)
         return let(F.zip_with(gaps, words, lambda gap, word: F.concat(gap, word)), lambda units: rebuild(gaps, units))
 
-    text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(let(F.split(text_of(), GAP), cut))
+    text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(let(F.split(text_of(), WORD), cut))
     return attach(docs, _document_key(), findings).withColumn("text", text).drop(spans)
 
 
