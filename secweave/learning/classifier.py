@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
 from itertools import count
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from secweave.functions.text import or_else
-from secweave.operators.lookups import union_tiers
-from secweave.session import run_concurrently
+from secweave.operators.lookups import lookup
+from secweave.operators.ranking import first_per_key
 from secweave.sources.scratch import materialize
 
 FOLDS = 4
@@ -23,10 +19,12 @@ SMOOTHING = 0.05
 # this many times. Dividing that out brings the confidence close to the share of right predictions.
 ECHO = 3.5
 
-# Together these bound the size of a model. A target taxonomy has a few dozen codes, so labels outside
-# the commonest hundred are typing errors: their rows are scored, but not learned from.
-HASHED_FEATURES = 2**14
-MAX_CLASSES = 100
+# Smoothing assumes so many tokens that a label has not met yet. It limits nothing, but keeps a label
+# with a handful of rows from explaining every text.
+UNSEEN_TOKENS = 2**14
+
+# Every row has this token, so its counts are those of the labels themselves.
+ANY_ROW = ""
 
 
 def classify_held_out(rows: DataFrame, key: str, tokens: Column, prediction: str) -> DataFrame:
@@ -34,17 +32,33 @@ def classify_held_out(rows: DataFrame, key: str, tokens: Column, prediction: str
 
     The labelled rows are dealt into folds and the others make one more. Each fold is scored by a
     model trained on the labels outside it. Without anything to train on, prediction and confidence
-    are null. Training is one aggregation per fold, and scoring needs no shuffle.
+    are null. The model is a table that rows are joined to, so it learns any number of labels and
+    tokens. A row's candidates are the labels that share a token with it, and the commonest label.
     """
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
-    examples = materialize(hashing.transform(rows.select(key, "label", tokens.alias("tokens"))).drop("tokens"))
-    labelled = examples.dropna(subset="label")
-    fold = F.when(F.col("label").isNull(), FOLDS).otherwise(_assign_folds(labelled, key))
-    jobs = [
-        partial(_fit_and_score, labelled.where(fold != held_out), examples.where(fold == held_out), prediction)
-        for held_out in range(FOLDS + 1)
-    ]
-    return union_tiers(*run_concurrently(rows.sparkSession, jobs))
+    distinct_tokens = F.array_distinct(F.array_append(F.coalesce(tokens, F.array()), ANY_ROW))
+    examples = materialize(rows.select(key, "label", distinct_tokens.alias("tokens")))
+    fold = F.when(F.col("label").isNull(), FOLDS).otherwise(_assign_folds(examples.dropna(subset="label"), key))
+    uses = examples.select(
+        key, "label", fold.alias("fold"), (F.size("tokens") - 1).alias("length"), F.explode("tokens").alias("token")
+    )
+    weights, labels = _fit(uses.dropna(subset="label"))
+
+    evidence = (
+        lookup(uses, weights, ["fold", "token"])
+        .groupBy(key, "label", "fold", "length", "candidate")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    log_likelihood = F.col("log_prior") + F.col("length") * F.col("log_unseen") + F.col("weight")
+    rival = F.when(F.col("candidate").isNotNull(), F.struct((-F.round(log_likelihood, 9)).alias("cost"), "candidate"))
+    ranked = (
+        lookup(evidence, labels, ["fold", "candidate"])
+        .groupBy(key, "label")
+        .agg(F.sort_array(F.collect_list(rival)).alias("rivals"))
+    )
+    best = F.get("rivals", 0)
+    odds = F.aggregate("rivals", F.lit(0.0), lambda total, other: total + F.exp((best["cost"] - other["cost"]) / ECHO))
+    confidence = F.try_divide(F.lit(1.0), odds)
+    return ranked.select(key, "label", best["candidate"].alias(prediction), confidence.alias("confidence"))
 
 
 def held_out_accuracy(scored: DataFrame, prediction: str) -> DataFrame:
@@ -79,21 +93,23 @@ def _assign_folds(labelled: DataFrame, key: str) -> Column:
     return fold(key, next(filter(separates, count())))
 
 
-def _fit_and_score(training: DataFrame, held_out: DataFrame, prediction: str) -> DataFrame:
-    commonest = training.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MAX_CLASSES)
-    labels = sorted(row.label for row in commonest.collect())
-    kept = held_out.drop("features").columns
-    if labels:
-        indexed = training.withColumn("index", F.array_position(F.lit(labels), F.col("label")) - 1)
-        model = NaiveBayes(labelCol="index", smoothing=SMOOTHING).fit(indexed.where(F.col("index") >= 0))
-        held_out = model.transform(held_out).withColumn("evidence", vector_to_array("rawPrediction"))
-        label = F.lit(labels)[F.col("prediction").cast("int")]
-        confidence = _top_probability(F.col("evidence"))
-    else:
-        label, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    return held_out.select(*kept, label.alias(prediction), confidence.alias("confidence"))
-
-
-def _top_probability(log_likelihoods: Column) -> Column:
-    best = F.array_max(log_likelihoods)
-    return 1 / F.aggregate(log_likelihoods, F.lit(0.0), lambda total, value: total + F.exp((value - best) / ECHO))
+def _fit(uses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The models of all folds, each from the counts of the others.
+
+    Returns the `weight` by which a token favours a `candidate` more than an unseen token would, and each
+    candidate's `log_prior` and `log_unseen`.
+    """
+    by_fold = uses.groupBy(F.col("fold").alias("own_fold"), "token", F.col("label").alias("candidate")).count()
+    taught = by_fold.withColumn("fold", F.explode(F.lit(list(range(FOLDS + 1))).cast("array<bigint>")))
+    others = taught.where(F.col("fold") != F.col("own_fold"))
+    counts = materialize(others.groupBy("fold", "token", "candidate").agg(F.sum("count").alias("count")))
+
+    is_token, count_of = F.col("token") != ANY_ROW, F.col("count")
+    all_tokens = F.sum(F.when(is_token, count_of).otherwise(0))
+    labels = counts.groupBy("fold", "candidate").agg(
+        F.log(F.max(count_of)).alias("log_prior"),
+        F.log(SMOOTHING / (all_tokens + SMOOTHING * UNSEEN_TOKENS)).alias("log_unseen"),
+    )
+    commonest = first_per_key(counts.where(~is_token), ["fold"], [count_of.desc(), "candidate"])
+    weight = F.when(is_token, F.log1p(count_of / SMOOTHING)).otherwise(0.0)
+    return counts.where(is_token).unionByName(commonest).withColumn("weight", weight).drop("count"), labels
