@@ -1,10 +1,11 @@
 """Linking the outgoing platform's records to securities by name and terms, without identifiers.
 
-A record's candidate is the security that agrees with it on every term. If there is none, candidates
-come from sorted neighbourhoods: among the securities that agree with the record on some terms, the
-nearest in price on either side, found by sorting and not by comparing every two. Each candidate is
-then reduced to a pattern of agreements, and its score is how often that pattern was the right link
-among the other records whose link is known (Fellegi and Sunter, 1969).
+A record's candidate is the security with its full name and terms, or else the only one with the
+skeleton of its name and its terms. Failing both, candidates come from sorted neighbourhoods: among
+the securities that agree with the record on some terms, the nearest in price and name on either side,
+found by sorting and not by comparing every two. Each candidate is then reduced to a pattern of
+agreements, and its score is how often that pattern was the right link among the other records whose
+link is known (Fellegi and Sunter, 1969).
 """
 
 from __future__ import annotations
@@ -14,10 +15,9 @@ from pyspark.sql import functions as F
 
 from secweave.functions.codes import first_label
 from secweave.functions.text import empty_to_null, normalize, or_else, words
-from secweave.operators.lookups import lookup, lookup_flag, lookup_matched
+from secweave.operators.lookups import lookup, lookup_flag, lookup_matched, union_tiers
 from secweave.operators.ranking import first_per_key
 from secweave.operators.sequences import following, previous, with_sequence
-from secweave.operators.skew import spread
 from secweave.sources.scratch import materialize
 
 # The sets of fields to agree on. Each later one survives a fault: a wrong date, a cut name, no name.
@@ -33,13 +33,17 @@ MIN_SCORE = 0.5
 _TERMS = ["skeleton", "currency", "maturity_date", "price"]
 
 
+def plain_name(name: Column | str) -> Column:
+    """A name's words and numbers in upper case, without punctuation; null if it has none."""
+    return empty_to_null(F.array_join(words(F.replace(name, F.lit("%"), F.lit(" PCT "))), " "))
+
+
 def name_skeleton(name: Column | str) -> Column:
     """What abbreviation leaves of a name: its first word, its numbers, and the initials of the rest.
 
     "Acme Senior Note 4.5% 2031" and "ACME SR NT 4.5 PCT 2031" both give "ACME S N 4.5 P 2031".
     """
-    spelled = F.array_join(words(F.replace(name, F.lit("%"), F.lit(" PCT "))), " ")
-    return empty_to_null(F.regexp_replace(spelled, r"( \p{L})\p{L}++(?!\S)", "$1"))
+    return F.regexp_replace(plain_name(name), r"( \p{L})\p{L}++(?!\S)", "$1")
 
 
 def link_by_description(legacy: DataFrame, securities: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -47,16 +51,16 @@ def link_by_description(legacy: DataFrame, securities: DataFrame, min_score: flo
 
     The proposal and the score are null where no candidate reaches `min_score`.
     """
-    records = lookup_flag(spread(legacy), securities, "security_id", "is_known").select(
+    records = lookup_flag(legacy, securities, "security_id", "is_known").select(
         "legacy_id",
         F.when(F.col("is_known"), F.col("security_id")).alias("known_id"),
         *_terms(normalize("base_currency"), F.col("price")),
     )
-    nearest = F.min_by("candidate.security_id", F.struct(_price_gap(), "candidate.security_id"))
+    nearest = F.min(F.struct(_price_gap().alias("price_gap"), _name_gap().alias("name_gap"), "candidate.security_id"))
     candidates = materialize(
         _find_candidates(records, securities)
         .groupBy("legacy_id", "known_id", _agreement_pattern().alias("pattern"))
-        .agg(nearest.alias("proposed_id"))
+        .agg(nearest["security_id"].alias("proposed_id"))
         .withColumn("is_right", (F.col("proposed_id") == F.col("known_id")).cast("int"))
     )
     experience = candidates.groupBy("pattern").agg(F.sum("is_right").alias("right"), F.count("is_right").alias("seen"))
@@ -83,7 +87,7 @@ def link_quality(links: DataFrame) -> DataFrame:
 
 def _terms(currency: Column, price: Column) -> list[Column]:
     values = (name_skeleton("security_name"), empty_to_null(currency), F.col("maturity_date"), F.round(price, 2))
-    return [value.alias(name) for name, value in zip(_TERMS, values)]
+    return [plain_name("security_name").alias("name"), *(value.alias(name) for name, value in zip(_TERMS, values))]
 
 
 def _first_word(skeleton: str) -> Column:
@@ -99,11 +103,16 @@ def _find_candidates(records: DataFrame, securities: DataFrame) -> DataFrame:
         .groupBy(*_terms(F.col("currency_iso"), F.col("latest_price")))
         .agg(least.alias("security_id"), (least != greatest).alias("has_twin"))
     )
-    all_terms = F.struct(*_TERMS).alias("terms")
-    by_terms = lookalikes.select(all_terms, F.struct("*").alias("candidate"))
-    matched = materialize(lookup(records.select("*", all_terms), by_terms, "terms", stored=True).drop("terms"))
-    unmatched = matched.where(F.isnull("candidate")).drop("candidate")
-    return matched.dropna(subset="candidate").unionByName(_nearest_in_price(unmatched, lookalikes))
+    candidate = F.struct(*lookalikes.columns)
+    found, unmatched = [], records
+    for fields in (["name", *_TERMS], _TERMS):
+        terms = F.struct(*fields).alias("terms")
+        sharing = lookalikes.groupBy(terms).agg(F.first(candidate).alias("candidate"), F.count("*").alias("rivals"))
+        sole = sharing.where(F.col("rivals") == 1).drop("rivals")
+        matched = materialize(lookup(unmatched.select("*", terms), sole, "terms").drop("terms"))
+        found.append(matched.dropna(subset="candidate"))
+        unmatched = matched.where(F.isnull("candidate")).drop("candidate")
+    return union_tiers(*found, _nearest_in_price(unmatched, lookalikes))
 
 
 def _in_neighbourhoods(rows: DataFrame) -> DataFrame:
@@ -120,7 +129,7 @@ def _nearest_in_price(records: DataFrame, securities: DataFrame) -> DataFrame:
     found = with_sequence(
         seeking.unionByName(sought, allowMissingColumns=True),
         ["neighbourhood"],
-        ["price", "skeleton", "maturity_date", "currency", "security_id", "legacy_id"],
+        ["price", "skeleton", "maturity_date", "currency", "name", "security_id", "legacy_id"],
         below=previous(security, among=is_security),
         above=following(security, among=is_security),
     )
@@ -131,15 +140,21 @@ def _price_gap() -> Column:
     return F.abs(F.col("price") - F.col("candidate.price"))
 
 
+def _name_gap() -> Column:
+    return F.levenshtein("name", "candidate.name")
+
+
 def _agreement_pattern() -> Column:
-    """How far a record and its candidate agree on each term: one of a few hundred patterns."""
+    """How far a record and its candidate agree on each term: one of a few thousand patterns."""
 
     def grade(term: str, **partly: Column) -> Column:
         ours, theirs = F.col(term), F.col(f"candidate.{term}")
         absent = {"neither": ours.isNull() & theirs.isNull(), "missing": ours.isNull() | theirs.isNull()}
         return first_label({**absent, "same": ours == theirs, **partly}, "different")
 
+    left_out = F.length("candidate.name") - F.length("name")
     grades = (
+        grade("name", shortened=_name_gap() == left_out),
         grade(
             "skeleton",
             cut=F.col("candidate.skeleton").startswith(F.col("skeleton")),

@@ -34,10 +34,12 @@ from tests.support import bag, records
         (learning.suggest_crosswalk_entries, "sf0.1", "suggested_class", 1000),
     ],
 )
-def test_predictions_far_outdo_the_commonest_label(spark, data_root, job, size, prediction, least_labelled):
-    scored = job(spark, str(data_root / size))
+def test_predictions_far_outdo_the_commonest_label(spark, data_root, caplog, job, size, prediction, least_labelled):
+    with caplog.at_level("INFO", "secweave"):
+        scored = job(spark, str(data_root / size))
     quality, rows = held_out_accuracy(scored, prediction).first(), scored.collect()
     assert quality.labelled >= least_labelled and quality.accuracy >= quality.commonest_label_share + 0.5
+    assert str(quality.accuracy) in caplog.text
     assert len({row[0] for row in rows} - {None}) == len(rows)
     assert {row[prediction] for row in rows} <= {row.label for row in rows} - {None}
     assert all(0 <= row.confidence <= 1 for row in rows)
@@ -54,6 +56,12 @@ def test_row_learns_only_from_the_labels_of_others(spark, labels, predictions):
     assert bag(scored, "key", "predicted") == bag(zip("ab", predictions))
 
 
+def test_every_one_of_many_labels_is_learned(spark, either_plan):
+    rows = local_frame(spark, ((key, f"L{key % 150}") for key in range(1500)), "key int, label string")
+    tokens = F.array(F.concat(F.lit("sign of "), "label"), F.lit("common"))
+    assert held_out_accuracy(classify_held_out(rows, "key", tokens, "guess"), "guess").first().accuracy > 0.95
+
+
 def test_single_label_reaches_every_other_row(spark):
     rows = local_frame(spark, [(key, "x" if key == 0 else None) for key in range(40)], "key int, label string")
     scored = classify_held_out(rows, "key", F.array().cast("array<string>"), "predicted")
@@ -111,6 +119,21 @@ def test_record_is_linked_by_what_other_links_teach_but_not_by_its_own(spark, ei
     assert bag(links) == bag([(1, "a", None, None), (2, None, "b", 0.5), (3, None, None, None)])
 
 
+@pytest.mark.parametrize("typed_as", [("Senior Note", "Subordinated Note"), ("SR NT", "SUB NT")])
+def test_securities_with_equal_initials_and_terms_link_to_their_own_records(spark, typed_as):
+    ranks = list(zip(("Senior Note", "Subordinated Note"), typed_as))
+    notes = [(f"{rank}-{issuer}", f"Issuer{issuer}", rank, typed) for issuer in range(30) for rank, typed in ranks]
+    masters = (security(key, sec_name=f"{issuer} {rank}", price_amt="100") for key, issuer, rank, _ in notes)
+    legacy = local_frame(
+        spark,
+        ((n, key, f"{issuer} {typed}", None, None, Decimal(100)) for n, (key, issuer, _, typed) in enumerate(notes)),
+        "legacy_id long, security_id string, security_name string, base_currency string, maturity_date date, "
+        "price decimal(18,6)",
+    )
+    links = link_by_description(legacy, stage_securities(records(spark, SECURITIES, *masters)))
+    assert tuple(link_quality(links).first()) == (60, 1.0, 1.0)
+
+
 def test_unusual_scores_equal_a_count_by_hand(spark, either_plan):
     rows = [("FIG", "BOND", "USD")] * 6 + [("FIG", "BOND", None), ("FIG", "EQUITY", None), ("", None, "USD")]
 
