@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from secweave.functions.codes import first_label
 from secweave.functions.text import empty_to_null, normalize, trim, words
 from secweave.operators.components import connected_components
-from secweave.operators.lookups import lookup
-from secweave.operators.similarity import similar_pairs
+from secweave.operators.lookups import lookup, lookup_flag, lookup_matched
+from secweave.operators.ranking import first_per_key
+from secweave.operators.similarity import similar_pairs, swapped_pairs
 from secweave.sources.scratch import materialize
 
 # Legal forms, and the words around them, that end a name without telling one issuer from another.
@@ -32,8 +33,9 @@ ABBREVIATIONS = {
     "SVCS": "SERVICES",
 }
 
-# In a shorter name, one changed letter is more likely another issuer than a slip.
-SHORTEST_CORRECTABLE_NAME = 12
+# A name that is one slip from another misspells it only if that one is used so many times as often.
+# Two names in regular use, like those of Iceland and Ireland, are two issuers.
+MISSPELLING_RATIO = 4
 
 # Digits, single letters and Roman numerals, which number the series of a family of issuers.
 _SERIES_MARK = r"\d+|\b(?:[A-Z]|[IVX]+)\b"
@@ -54,19 +56,18 @@ def issuer_stem(name: Column | str) -> Column:
     return F.coalesce(empty_to_null(stem), normalize(name))
 
 
-def resolve_issuers(securities: DataFrame) -> DataFrame:
+def resolve_issuers(securities: DataFrame, misspelling_ratio: float = MISSPELLING_RATIO) -> DataFrame:
     """The issuer master: each spelling in the raw securities, with its issuer's id and preferred name.
 
-    Spellings denote one issuer if their stems are equal or, directly or through other spellings, one
-    slip apart. The spelling on the most securities is preferred. `match` tells how a spelling relates
-    to it: `preferred`, `variant` (the same stem) or `misspelling`.
+    Spellings denote one issuer if their stems are equal, or if one stem misspells the other. The
+    spelling on the most securities is preferred. `match` tells how a spelling relates to it:
+    `preferred`, `variant` (the same stem) or `misspelling`.
     """
     spellings = securities.groupBy("issuer_name").agg(F.count("*").alias("security_count"))
     spellings = materialize(spellings.where(trim("issuer_name") != "").withColumn("stem", issuer_stem("issuer_name")))
 
-    slips = similar_pairs(spellings.where(F.length("stem") >= SHORTEST_CORRECTABLE_NAME), "stem", max_edits=1)
-    left_series, right_series = (F.regexp_extract_all(side, F.lit(_SERIES_MARK), 0) for side in ("left", "right"))
-    merged = connected_components(slips.where(left_series == right_series), "left", "right")
+    stems = materialize(spellings.groupBy("stem").agg(F.sum("security_count").alias("uses")))
+    merged = connected_components(_misspellings(stems, misspelling_ratio), "stem", "meant")
     grouped = lookup(spellings, merged, {"stem": "node"}, stored=True).withColumn(
         "issuer_id", F.md5(F.coalesce("component", "stem"))
     )
@@ -90,3 +91,32 @@ def resolve_issuers(securities: DataFrame) -> DataFrame:
         "issuer_spellings",
         "issuer_securities",
     )
+
+
+def match_issuer_mentions(mentions: DataFrame, securities: DataFrame) -> DataFrame:
+    """Give each statement line (`mention_id`, `issuer_name`) its issuer, and say whether the master has it.
+
+    Statements and securities are resolved together, so each side's common spellings explain the other's
+    slips. A redelivered line counts once, and one whose name has no letter or digit has no issuer.
+    """
+    lines = materialize(mentions.select("mention_id", "issuer_name").distinct())
+    names = securities.select("issuer_name").union(lines.select("issuer_name"))
+    master = materialize(resolve_issuers(names.where(F.col("issuer_name").rlike(r"[\p{L}\p{N}]"))))
+    in_master = lookup_matched(master, securities, "issuer_name")
+    issuers = lookup_flag(master, in_master, "issuer_id", "has_securities")
+    described = issuers.select("issuer_name", "issuer_id", "preferred_name", "match", "has_securities")
+    return lookup(lines, described, "issuer_name")
+
+
+def _misspellings(stems: DataFrame, ratio: float) -> DataFrame:
+    """Each `stem` with the far more common one that it `meant`: a letter replaced, added, dropped or swapped.
+
+    A stem follows only its commonest neighbour, so a slip between two names never joins them.
+    """
+    slips = similar_pairs(stems, "stem", max_edits=1).drop("distance").union(swapped_pairs(stems, "stem"))
+    left_series, right_series = (F.regexp_extract_all(side, F.lit(_SERIES_MARK), 0) for side in ("left", "right"))
+    both_ways = slips.where(left_series == right_series).select(F.stack(F.lit(2), "left", "right", "right", "left"))
+    pairs = lookup(materialize(both_ways.toDF("stem", "meant")), stems, "stem", stored=True)
+    pairs = lookup(pairs, stems.toDF("meant", "meant_uses"), "meant", stored=True)
+    outnumbered = pairs.where(F.col("meant_uses") >= ratio * F.col("uses"))
+    return first_per_key(outnumbered, ["stem"], [F.desc("meant_uses"), "meant"])

@@ -33,6 +33,16 @@ def similar_pairs(texts: DataFrame, column: str, max_edits: int, small_side: int
     return union_tiers(*candidates).withColumn("distance", distance).where(F.col("distance") > 0).distinct()
 
 
+def swapped_pairs(texts: DataFrame, column: str) -> DataFrame:
+    """All pairs (`left` < `right`) of texts that differ by a swap of two neighbouring characters."""
+    distinct = texts.select(F.col(column).alias("left")).where(F.length("left") > 1).distinct()
+    left, place, one = F.col("left"), F.col("place"), F.lit(1)
+    swapped = F.overlay(left, F.reverse(F.substr(left, place, F.lit(2))), place)
+    variants = distinct.withColumn("place", F.explode(F.sequence(one, F.length(left) - 1)))
+    ascending = variants.select(left, swapped.alias("right")).where(left < F.col("right"))
+    return ascending.join(distinct.toDF("right"), "right", "left_semi").select("left", "right")
+
+
 def _seed_entries(texts: DataFrame, max_edits: int) -> DataFrame:
     """Bucket texts by length. For each surplus in length, a text probes for shorter ones and awaits longer ones."""
     entries = texts.withColumn("surplus", F.explode(F.lit(list(range(max_edits + 1)))))
@@ -79,6 +89,6 @@ def _crowded_buckets(pieces: DataFrame, max_edits: int, small_side: int) -> Data
 def _pair_up(pieces: DataFrame) -> DataFrame:
     probes = pieces.where("is_probe").select("bucket", F.col("text").alias("longer"))
     waiting = pieces.where(~F.col("is_probe")).select("bucket", F.col("text").alias("shorter"))
-    return probes.join(waiting, "bucket").select(
+    return lookup(probes, waiting, "bucket", "inner", stored=True).select(
         F.least("longer", "shorter").alias("left"), F.greatest("longer", "shorter").alias("right")
     )

@@ -59,3 +59,9 @@ def similar_issuer_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_issuers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the issuer master: every spelling with the id and the preferred name of its issuer."""
     return issuers.resolve_issuers(read(spark, data_dir, "securities"))
+
+
+def match_issuer_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which issuer each statement line means, however it was typed, and whether the master has that issuer."""
+    tables = open_conversion(spark, data_dir)
+    return issuers.match_issuer_mentions(tables["issuer_mentions"], tables["securities"])

@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from secweave.analysis.issuers import resolve_issuers
+from secweave.analysis.issuers import match_issuer_mentions, resolve_issuers
 from secweave.operators.similarity import SMALL_SIDE, similar_pairs
 from secweave.session import local_frame
 from tests.support import bag
@@ -50,8 +50,12 @@ def test_issuer_master_groups_spellings_and_keeps_different_issuers_apart(spark)
             "Northwind Harbours & Co.": "variant",
             "Northwind Harbours Trust, The": "variant",
             "Northwind Harbors Corp": "misspelling",
-            "Nortwind Harbors Inc": "misspelling",
+            "Nortwind Harbours Inc": "misspelling",
+            "Northwind Habrours Inc": "misspelling",
         },
+        "Minisoft Corp": {"Minisft Corp": "misspelling", "Imnisoft": "misspelling"},
+        "Republic of Aceland": {},
+        "Republic of Areland": {},
         "Quill International Holdings Ltd": {"The Quill Intl Hldgs L.P.": "variant"},
         "Lantern Credit Fund II": {},
         "Lantern Credit Fund III": {},
@@ -67,9 +71,25 @@ def test_issuer_master_groups_spellings_and_keeps_different_issuers_apart(spark)
         for name, others in issuers.items()
         for spelling, match in {name: "preferred", **others}.items()
     ]
-    spellings = [*issuers, *(spelling for spelling, _, _ in expected), None, " "]
+    spellings = [*list(issuers) * 4, *(spelling for spelling, _, _ in expected), None, " "]
     master = resolve_issuers(local_frame(spark, [(name,) for name in spellings], "issuer_name string")).collect()
 
     assert bag((row.issuer_name, row.preferred_name, row.match) for row in master) == bag(expected)
     totals = {(row.issuer_id, row.issuer_spellings, row.issuer_securities) for row in master}
-    assert bag(total[1:] for total in totals) == bag((len(others) + 1, len(others) + 2) for others in issuers.values())
+    assert bag(total[1:] for total in totals) == bag((len(others) + 1, len(others) + 5) for others in issuers.values())
+
+
+def test_slip_between_two_names_follows_the_commoner_and_joins_neither_to_the_other(spark):
+    uses = {"Zambar Bank": 40, "Gambar Bank": 50, "Xambar Bank": 5, "Xambr Bank": 1}
+    names = local_frame(spark, [(name,) for name, count in uses.items() for _ in range(count)], "issuer_name string")
+    preferred = dict(resolve_issuers(names).select("issuer_name", "preferred_name").collect())
+    assert preferred == {**dict.fromkeys(uses, "Gambar Bank"), "Zambar Bank": "Zambar Bank"}
+
+
+def test_mentions_find_their_issuers_and_redeliveries_carry_no_weight(spark):
+    securities = local_frame(spark, [("Quill Mining Ltd",)] * 4, "issuer_name string")
+    lines = [*[(1, "quill minign")] * 9, (2, "Other Works"), (3, "?"), (4, None)]
+    matched = match_issuer_mentions(local_frame(spark, lines, "mention_id long, issuer_name string"), securities)
+    assert bag(matched, "mention_id", "preferred_name", "has_securities") == bag(
+        [(1, "Quill Mining Ltd", True), (2, "Other Works", False), (3, None, None), (4, None, None)]
+    )
