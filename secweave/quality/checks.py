@@ -26,7 +26,7 @@ from secweave.quality.metrics import (
 # Spark's type names where standard SQL has another.
 SQL_TYPE_NAMES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
-# How many offending values a description quotes. The count of them is always exact.
+# How many offending values a result quotes by default. The count of them is always exact.
 EXAMPLES_SHOWN = 10
 
 
@@ -47,7 +47,7 @@ class Outcome(NamedTuple):
 class Check:
     """A check on a relation. `judge` gets the values of `metrics`, in their order.
 
-    A violated check fails, unless its severity is `warn`.
+    A violated check fails, unless its severity is `warn`. Its `description` is reported with any result.
     """
 
     relation: str
@@ -61,6 +61,7 @@ class Check:
     suite: str = "custom"
     title: str | None = None
     tolerated_share: float | None = None
+    description: str = ""
 
     @property
     def name(self) -> str:
@@ -69,6 +70,9 @@ class Check:
     def named(self, name: str) -> Check:
         return replace(self, title=name)
 
+    def described(self, description: str) -> Check:
+        return replace(self, description=description)
+
     def tagged(self, *tags: str) -> Check:
         return replace(self, tags=self.tags.union(tags))
 
@@ -153,8 +157,13 @@ def check_unique(relation: str, column: str, mode: str = "surplus") -> Check:
     return Check(relation, "unique", column, "Uniqueness", metrics, judge)
 
 
-def check_accepted_values(relation: str, column: str, accepted: Iterable, mode: str = "values") -> Check:
-    """Every non-null value, as written, is accepted. Counts the offending `values` or their `rows`."""
+def check_accepted_values(
+    relation: str, column: str, accepted: Iterable, mode: str = "values", examples: int = EXAMPLES_SHOWN
+) -> Check:
+    """Every non-null value, as written, is accepted. Counts the offending `values` or their `rows`.
+
+    The result quotes the first so many `examples` of the values, and says how many more there are.
+    """
     accepted = tuple(accepted)
     if mode == "rows":
         offending = rows_where(relation, column, lambda value: value.isNotNull() & ~value.isin(*accepted))
@@ -163,10 +172,11 @@ def check_accepted_values(relation: str, column: str, accepted: Iterable, mode:
         raise ValueError(f"Unknown mode {mode!r}")
 
     def judge(found: ValueSummary) -> Outcome:
-        examples = ", such as " + ", ".join(f"[{value}]" for value in found.examples) if found.examples else ""
-        return Outcome(found.distinct, f"{found.distinct} other values{examples}")
+        quoted = ": " + ", ".join(f"[{value}]" for value in found.examples) if found.examples else ""
+        more = f" and {found.distinct - examples} more" if found.distinct > examples > 0 else ""
+        return Outcome(found.distinct, f"{found.distinct} other values{quoted}{more}")
 
-    others = Values(relation, column, ignored=accepted, examples=EXAMPLES_SHOWN)
+    others = Values(relation, column, ignored=accepted, examples=examples)
     return Check(relation, "accepted_values", column, "Validity", (others,), judge)
 
 
@@ -229,10 +239,10 @@ def _judge_number(number: object) -> Outcome:
     return Outcome(int(number) or int(number != 0), f"the result is {number}")
 
 
-def check_custom_sql(query: str, *relations: str) -> Check:
+def check_custom_sql(query: str, *relations: str, description: str = "") -> Check:
     """The first cell of a SQL query is 0; null fails. It may read catalog tables and the relations named."""
-    subject = relations[0] if relations else "catalog"
-    return Check(subject, "custom_sql", "*", "Business Rule", (Scalar(query, relations),), _judge_number)
+    subject, metric = relations[0] if relations else "catalog", Scalar(query, relations)
+    return Check(subject, "custom_sql", "*", "Business Rule", (metric,), _judge_number, description=description)
 
 
 def reconcile_row_counts(relation: str, other: str) -> Check:

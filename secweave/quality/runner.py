@@ -17,7 +17,7 @@ from secweave.session import local_frame, run_concurrently
 RESULT_SCHEMA = """
     suite string, check_name string, relation string, kind string, subject string, category string,
     severity string, status string, failures bigint, observed string, share double, left_rows bigint,
-    right_rows bigint, execution_time double
+    right_rows bigint, execution_time double, details string
 """
 
 # Generated code slows down sharply for aggregates much wider than this, so further ones get another scan.
@@ -85,8 +85,8 @@ def _attempt[T](action: Callable[[], T]) -> T | Exception:
         return problem
 
 
-def _measure(batch: Sequence[Metric], tables: Relations) -> dict[Metric, Measurement]:
-    """Measure a batch in one job. If that fails, narrow the failure down to the metrics that cause it."""
+def _measure(batch: Sequence[Metric], tables: Relations, readable: bool = False) -> dict[Metric, Measurement]:
+    """Measure a batch in one job. If that fails, narrow the failure down to the table or the metrics at fault."""
     started = time.perf_counter()
     values = _attempt(partial(batch[0].measure, batch, tables))
     seconds = round(time.perf_counter() - started, 3)
@@ -96,13 +96,18 @@ def _measure(batch: Sequence[Metric], tables: Relations) -> dict[Metric, Measure
         return {batch[0]: Measurement(values, seconds)}
 
     problems = {metric: _attempt(partial(metric.analyze, tables)) for metric in batch}
-    measurements = {metric: Measurement(problem) for metric, problem in problems.items() if problem is not None}
-    sound = [metric for metric in batch if metric not in measurements]
-    # If every metric is well formed, the fault shows only on the data, and halving finds it.
-    for part in [sound] if measurements else [sound[::2], sound[1::2]]:
-        if part:
-            measurements.update(_measure(part, tables))
-    return measurements
+    if malformed := {metric: Measurement(problem) for metric, problem in problems.items() if problem is not None}:
+        sound = [metric for metric in batch if metric not in malformed]
+        return malformed | (_measure(sound, tables, readable) if sound else {})
+    # The fault shows only on the data. One plain scan tells whether halving the batch can find it.
+    if not readable and isinstance(_attempt(partial(_scan, batch[0].relations, tables)), Exception):
+        return dict.fromkeys(batch, Measurement(values, seconds))
+    return _measure(batch[::2], tables, readable=True) | _measure(batch[1::2], tables, readable=True)
+
+
+def _scan(relations: Iterable[str], tables: Relations) -> None:
+    for relation in relations:
+        tables[relation].write.format("noop").mode("append").save()
 
 
 def _result(check: Check, measurements: dict[Metric, Measurement]) -> tuple:
@@ -118,4 +123,4 @@ def _result(check: Check, measurements: dict[Metric, Measurement]) -> tuple:
         status = "warn" if check.severity == "warn" else "fail"
     seconds = max((measurement.seconds for measurement in found), default=0.0)
     identity = (check.suite, check.name, check.relation, check.kind, check.subject, check.category, check.severity)
-    return *identity, status, *outcome, seconds
+    return *identity, status, *outcome, seconds, check.description

@@ -148,9 +148,9 @@ def staged_securities_checks() -> list[Check]:
         "validate_staged_securities",
         _keyed(STAGED_SECURITIES),
         _filled(STAGED_SECURITIES, "asset_class_code"),
-        check_length(STAGED_SECURITIES, "currency_iso", 3),
-        check_length(STAGED_SECURITIES, "country_iso", 2),
-        check_uppercase(STAGED_SECURITIES, "asset_class_code"),
+        check_length(STAGED_SECURITIES, "currency_iso", 3).described("A currency is a three-letter ISO 4217 code."),
+        check_length(STAGED_SECURITIES, "country_iso", 2).described("A country is a two-letter ISO 3166 code."),
+        check_uppercase(STAGED_SECURITIES, "asset_class_code").described("Class codes are matched in upper case."),
         reconcile_row_counts(STAGED_SECURITIES, RAW_SECURITIES),
     )
 
@@ -162,7 +162,9 @@ def class_map_checks() -> list[Check]:
         _keyed(CLASS_MAP),
         _filled(CLASS_MAP, "tgt_asset_class tgt_asset_class_code"),
         check_accepted_values(CLASS_MAP, "mapping_method", target.CLASS_METHODS),
-        check_max_ratio(CLASS_MAP, f"mapping_method = '{target.FALLBACK}'", MAX_FALLBACK_SHARE, "mapping_method"),
+        check_max_ratio(
+            CLASS_MAP, f"mapping_method = '{target.FALLBACK}'", MAX_FALLBACK_SHARE, "mapping_method"
+        ).described(f"At most {MAX_FALLBACK_SHARE:.0%} of the classes fall back; more means gaps in the crosswalk."),
     )
 
 
@@ -199,8 +201,8 @@ def reconciliation_checks() -> list[Check]:
         "reconcile_layers",
         reconcile_row_counts(MART, RAW_SECURITIES).named("mart_count_vs_source"),
         reconcile_row_counts(MART, STAGED_SECURITIES).named("mart_count_vs_staging"),
-        reconcile_missing_keys(*keys).named("missing_in_mart"),
-        reconcile_orphan_keys(*keys).named("orphans_in_mart"),
+        reconcile_missing_keys(*keys).named("missing_in_mart").described("Every source security is in the mart."),
+        reconcile_orphan_keys(*keys).named("orphans_in_mart").described("Every mart row has a source security."),
     )
 
 

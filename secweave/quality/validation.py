@@ -14,7 +14,7 @@ from secweave.functions.conversions import zoneless
 from secweave.quality import suites
 from secweave.quality.metrics import Relations
 from secweave.quality.runner import run_suite
-from secweave.sources.history import results_latest, results_write
+from secweave.sources.history import ResultHistory, results_latest, results_write
 
 
 class Mode(StrEnum):
@@ -26,6 +26,9 @@ class Mode(StrEnum):
     REPORT = "report"
 
 
+RUNNERS = {Mode.ALL: {"declared", "expectation"}, Mode.DECLARED: {"declared"}, Mode.EXPECTATIONS: {"expectation"}}
+
+
 @dataclass(frozen=True)
 class Run:
     """What identifies a validation run in the history. A time without a zone is taken as UTC."""
@@ -54,16 +57,24 @@ def validate(
     """
     mode = Mode(mode)
     if mode is Mode.REPORT:
-        return results_latest(spark, history).where(F.col("book") == run.book)
+        return results_latest(spark, history, run.book)
     checks = [
         *(suites.declared_tests() if mode is not Mode.EXPECTATIONS else ()),
         *(suites.expectations(volume) if mode is not Mode.DECLARED else ()),
     ]
     results = as_history(run_suite(layers, checks), run)
-    results_write(results, history)
+    record(results, history, run, mode)
     return results
 
 
+def record(results: DataFrame, history: str, run: Run, mode: Mode = Mode.ALL) -> None:
+    """Append a run's results to the history. A run that is repeated, in whatever mode, stores no check twice."""
+    stored = ResultHistory(results.sparkSession, history)
+    known = {runner for earlier in RUNNERS if stored.has(f"{run.run_id} {earlier}") for runner in RUNNERS[earlier]}
+    if not known.issuperset(RUNNERS[mode]):
+        results_write(results.where(~F.col("runner").isin(*known)), history, f"{run.run_id} {mode}")
+
+
 def as_history(results: DataFrame, run: Run) -> DataFrame:
     """Arrange the results of `run_suite` as rows of the history."""
     return results.select(
@@ -78,4 +89,5 @@ def as_history(results: DataFrame, run: Run) -> DataFrame:
         "failures",
         "execution_time",
         F.col("observed").alias("message"),
+        "details",
     )

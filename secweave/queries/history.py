@@ -41,12 +41,12 @@ def results_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the archived results and then the recent ones, retry that append, and read the history back."""
     results, archived = _results(spark, data_dir), F.col("run_ts") < zoneless(ARCHIVE_CUTOFF)
     recent = results.where(~archived)
-    return history.results_read(spark, _write_history(spark, results.where(archived), recent, recent))
+    return history.results_read(spark, _write_history(spark, results.where(archived), recent, recent)).drop("details")
 
 
 def results_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the results as a JSON history, and reload those of each book's newest run."""
-    return history.results_latest(spark, _write_history(spark, _results(spark, data_dir)))
+    return history.results_latest(spark, _write_history(spark, _results(spark, data_dir))).drop("details")
 
 
 def report_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ WITH cells AS (
                             format('{} rows hold {} different values', row_count, different))
         WHEN 'unique_keys' THEN ('Uniqueness', repeated, '')
         WHEN 'accepted_values' THEN ('Validity', len(others), len(others) || ' other values'
-            || if(len(others) = 0, '', ', such as [' || array_to_string(others[:10], '], [') || ']'))
+            || if(len(others) = 0, '', ': [' || array_to_string(others[:10], '], [') || ']')
+            || if(len(others) > 10, format(' and {} more', len(others) - 10), ''))
         WHEN 'row_count' THEN ('Volume', (row_count NOT BETWEEN 1 AND number)::INTEGER,
                                format('{} rows; 1 to {} are expected', row_count, number))
         WHEN 'length' THEN ('Format', offending, format('{} rows do not have {} characters', offending, number))

@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from secweave.operators.lookups import lookup_matched, lookup_unmatched
+from secweave.operators.lookups import lookup_matched
 from secweave.sources.schemas import CHECK_RESULTS
-from secweave.sources.scratch import materialize_counting, scratch_scope
-from secweave.sources.tables import StoredTable
+from secweave.sources.tables import Commit, StoredTable
 
 RUN = ["book", "run_ts", "run_id"]
-
-# Results are stored a whole suite at a time, so this is what a repeated append is recognised by.
-_SUITE_OF_RUN = [*RUN, "runner", "suite"]
+HISTORY_SCHEMA = StructType([*CHECK_RESULTS, StructField("details", StringType())])
 
 # Spark's default format would drop the microseconds.
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class ResultHistory(StoredTable):
-    """An append-only table of check results: JSON lines, a folder per day, in order of run time."""
+    """An append-only table of check results: JSON lines, a folder per day, in order of run time.
+
+    A small index holds each book's newest run, tagged with the number of the last append that it covers.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, CHECK_RESULTS)
+        super().__init__(spark, path, HISTORY_SCHEMA)
+        self._index = StoredTable(spark, f"{self.path}/newest_runs", StructType([CHECK_RESULTS[name] for name in RUN]))
 
     def _save(self, rows: DataFrame, path: str) -> None:
         (
@@ -36,29 +42,44 @@ class ResultHistory(StoredTable):
         )
 
     def _load(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(CHECK_RESULTS).options(**_JSON_OPTIONS, recursiveFileLookup=True).json(paths)
+        return self.spark.read.schema(HISTORY_SCHEMA).options(**_JSON_OPTIONS, recursiveFileLookup=True).json(paths)
 
-    def read_days(self, first: str, last: str) -> DataFrame:
-        """The results of a span of ISO days. The files of other days are not opened."""
-        if not self.exists():
-            return self.read()
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The results of some days. The files of other days are not opened."""
+        if not days:
+            return self.read_commits()
         day = F.regexp_extract("_metadata.file_path", r"/run_date=([^/]+)/[^/]+$", 1)
-        return self.read().where(day.between(first, last))
-
-
-def results_write(results: DataFrame, path: str) -> None:
-    """Add results to the history. Earlier files are never touched, and no run's suite is stored twice."""
+        return self.read().where(day.isin(*map(date.isoformat, days)))
+
+    def newest_runs(self) -> DataFrame:
+        """Each book's newest run, from the index and from any append that stopped before it was indexed."""
+        if not (pending := self._unindexed()):
+            return self._index.read()
+        runs = self._index.read().union(self.read_commits(*pending).select(RUN))
+        return runs.groupBy("book").agg(F.max(F.struct("run_ts", "run_id")).alias("run")).select("book", "run.*")
+
+    def update_index(self) -> None:
+        if pending := self._unindexed():
+            self._index.replace(self.newest_runs(), str(pending[0].number))
+
+    def _unindexed(self) -> list[Commit]:
+        covered = int(indexed.tag) if (indexed := self._index.latest()) else 0
+        return list(takewhile(lambda commit: commit.number > covered, self.history()))
+
+
+def results_write(results: DataFrame, path: str, append_id: str | None = None) -> None:
+    """Add all of the results to the history, unless this very append has been made. Earlier files stay untouched.
+
+    An append is recognised by its `append_id` or, without one, by its rows in whatever order.
+    """
+    details = F.col("details") if "details" in results.columns else F.lit(None).cast("string").alias("details")
+    results = results.select(*CHECK_RESULTS.names, details)
+    if append_id is None:
+        row_hash = F.xxhash64(F.to_json(F.struct("*"), _JSON_OPTIONS)).cast("decimal(38, 0)")
+        append_id = "{} rows {}".format(*results.agg(F.count("*"), F.sum(row_hash)).first())
     history = ResultHistory(results.sparkSession, path)
-    results = results.select(CHECK_RESULTS.names)
-    if not history.exists():
-        history.append(results)
-        return
-    day = F.to_date("run_ts").cast("string")
-    first, last = results.agg(F.min(day), F.max(day)).first()
-    with scratch_scope():
-        unseen, count = materialize_counting(lookup_unmatched(results, history.read_days(first, last), _SUITE_OF_RUN))
-        if count:
-            history.append(unseen)
+    history.append(results, append_id)
+    history.update_index()
 
 
 def results_read(spark: SparkSession, path: str) -> DataFrame:
@@ -66,8 +87,9 @@ def results_read(spark: SparkSession, path: str) -> DataFrame:
     return ResultHistory(spark, path).read()
 
 
-def results_latest(spark: SparkSession, path: str) -> DataFrame:
-    """The results of each book's newest run; no rows if there is no history yet."""
-    results = results_read(spark, path)
-    newest = results.groupBy("book").agg(F.max(F.struct("run_ts", "run_id")).alias("run"))
-    return lookup_matched(results, newest.select("book", "run.*"), RUN)
+def results_latest(spark: SparkSession, path: str, book: str | None = None) -> DataFrame:
+    """The results of the newest run of one book or of each; no rows if there is no history yet."""
+    history = ResultHistory(spark, path)
+    newest = history.newest_runs().where(F.lit(True) if book is None else F.col("book") == book)
+    days = [day for (day,) in newest.select(F.to_date("run_ts")).dropna().distinct().collect()]
+    return lookup_matched(history.read_days(days), newest, RUN)

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from secweave.quality import checks, metrics, suites
+from secweave.quality import checks, metrics, runner, suites
 from secweave.quality.freshness import check_freshness
 from secweave.quality.rules import run_rule_catalog
 from secweave.quality.runner import run_suite, select_checks
@@ -130,6 +130,34 @@ def test_row_checks_on_one_table_share_a_scan(tables, monkeypatch):
     assert batches == [6]
 
 
+def test_unreadable_table_costs_two_scans_however_many_checks_it_has(spark):
+    scans = []
+
+    class Watched(dict):
+        def __getitem__(self, name):
+            scans.append(name)
+            return super().__getitem__(name)
+
+    broken = spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error("torn")).alias("id"))
+    batch = [metrics.rows_where("t", "id", lambda value, limit=limit: value > limit) for limit in range(8)]
+    measured = runner._measure(batch, Watched(t=broken))
+    assert all("torn" in str(found.value) for found in measured.values())
+    # Besides the scans, each metric looks at the table's schema once.
+    assert len(scans) - len(batch) == 2
+
+
+def test_results_quote_offending_values_and_carry_descriptions(tables):
+    suite = [
+        checks.check_accepted_values("t", "id", [1], examples=2).described("Only the first."),
+        checks.check_custom_sql("SELECT nothing FROM t", "t", description=" Kept\nas written "),
+        checks.reconcile_row_counts("t", "nulls"),
+    ]
+    values, broken, counts = run_suite(tables, suite).collect()
+    assert (values.observed, values.details) == ("4 other values: [2], [3] and 2 more", "Only the first.")
+    assert (broken.status, broken.details) == ("error", " Kept\nas written ")
+    assert (counts.observed, counts.details) == ("5 rows against 2 in nulls", "")
+
+
 def test_standing_checks_have_distinct_names_and_can_be_selected():
     declared, expectations = suites.declared_tests(), suites.expectations()
     assert (len(declared), len(expectations)) == (30, 59)

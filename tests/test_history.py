@@ -5,11 +5,13 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+import pytest
+
 from secweave.plans.conversion import Conversion
 from secweave.quality import summaries
-from secweave.quality.validation import Mode, Run, validate
+from secweave.quality.validation import Mode, Run, record, validate
 from secweave.queries.history import report_latest_run
-from secweave.sources.history import results_latest, results_read, results_write
+from secweave.sources.history import ResultHistory, results_latest, results_read, results_write
 from secweave.sources.schemas import CHECK_RESULTS
 from tests import book
 from tests.support import bag, records
@@ -27,15 +29,39 @@ def test_history_keeps_every_value_and_a_repeated_append_adds_nothing(spark, tmp
     second = [result(1, execution_time=float("inf")), result(0, book="other", execution_time=0.1)]
     results_write(records(spark, CHECK_RESULTS, *first), tmp_path)
     before = {file: file.read_bytes() for file in tmp_path.rglob("*.json")}
-    for append in (second, second, first + second):
+    for append in (second, second, first[::-1]):
         results_write(records(spark, CHECK_RESULTS, *append), tmp_path)
 
-    assert bag(results_read(spark, tmp_path)) == bag(records(spark, CHECK_RESULTS, *first, *second))
+    assert bag(results_read(spark, tmp_path).drop("details")) == bag(records(spark, CHECK_RESULTS, *first, *second))
     assert all(file.parent.name == "run_date=2026-03-08" and file.read_bytes() == text for file, text in before.items())
-    assert len(list(tmp_path.iterdir())) == 2
+    assert len(list(tmp_path.glob("[0-9]*"))) == 2
     assert bag(results_latest(spark, tmp_path), "book", "run_id") == bag([("b", 1), ("other", 0)])
 
 
+def test_one_run_can_be_stored_in_parts_that_share_rows(spark, tmp_path):
+    parts = [[result(0), result(0, check_name=name)] for name in ("tagged source", "tagged mart")]
+    for part in parts * 2:
+        results_write(records(spark, CHECK_RESULTS, *part), tmp_path)
+    for append_id in ("again on purpose", "again on purpose"):
+        results_write(records(spark, CHECK_RESULTS, *parts[0]), tmp_path, append_id)
+    assert bag(results_read(spark, tmp_path), "check_name") == {("c",): 3, ("tagged source",): 2, ("tagged mart",): 1}
+
+
+def test_latest_results_open_no_file_of_an_older_day(spark, tmp_path, monkeypatch):
+    results_write(records(spark, CHECK_RESULTS, result(0), result(1), result(2, book="other")), tmp_path)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(ResultHistory, "update_index", lambda history: None)
+        results_write(records(spark, CHECK_RESULTS, result(3, book="other")), tmp_path)
+    # The oldest day is corrupted on purpose, so that reading it fails its checksum.
+    (oldest,) = tmp_path.glob("*/run_date=2026-03-08/*.json")
+    oldest.write_text("damaged")
+
+    assert bag(results_latest(spark, tmp_path), "book", "run_id") == bag([("b", 1), ("other", 3)])
+    assert bag(results_latest(spark, tmp_path, "b"), "run_id") == bag([(1,)])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        results_read(spark, tmp_path).collect()
+
+
 def test_missing_history_is_not_an_error(spark, tmp_path):
     assert results_latest(spark, tmp_path / "absent").isEmpty()
     assert report_latest_run(spark, str(tmp_path)).isEmpty()
@@ -50,6 +76,10 @@ def test_each_mode_runs_its_checks_and_report_mode_reloads_the_newest(spark, tmp
     assert sorted(bag(results_read(spark, tmp_path), "run_id").values()) == [30, 59]
     assert bag(validate(spark, {}, tmp_path, Run("b", START), Mode.REPORT)) == bag(expectations)
 
+    for mode in (Mode.DECLARED, Mode.ALL, Mode.EXPECTATIONS):
+        record(declared.union(expectations), tmp_path, Run("b", START), mode)
+    assert results_read(spark, tmp_path).count() == 30 + 2 * 59
+
 
 def test_pass_rates_round_exact_halves_to_even_and_warnings_fail_nothing(spark):
     runs = {0: ["pass"] + ["warn"] * 15, 1: ["passed"] * 3 + ["failed"] * 13, 2: ["pass", "skipped", None]}
