@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, date, datetime
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from secweave.plans.conversion import Conversion
 from secweave.plans.options import Options
 from secweave.plans.warehouse import Warehouse
+from secweave.session import run_concurrently
 from secweave.sources.raw import FolderSource
 from secweave.sources.scratch import scratch_folder
 
@@ -18,6 +20,9 @@ RUN_TIME = datetime(2026, 3, 2, 12, tzinfo=UTC)
 TODAY = RUN_TIME.date()
 LAST_YEAR_END = date(TODAY.year - 1, 12, 31)
 
+# The run that follows the last of the deliveries and change messages.
+LATER_RUN_TIME = datetime(2026, 4, 6, 12, tzinfo=UTC)
+
 
 def open_conversion(spark: SparkSession, data_dir: str, **options: object) -> Conversion:
     """The folder's tables and the layers derived from them."""
@@ -29,6 +34,18 @@ def read(spark: SparkSession, data_dir: str, relation: str) -> DataFrame:
     return open_conversion(spark, data_dir)[relation]
 
 
+def raw_copy(spark: SparkSession, data_dir: str, *tables: str) -> FolderSource:
+    """Some of the folder's tables, stored anew as raw tables that a job may load more rows into."""
+    given, raw = FolderSource(spark, data_dir), FolderSource(spark, scratch_folder(spark))
+    run_concurrently(spark, [partial(raw.append, table, given[table]) for table in tables])
+    return raw
+
+
+def load_updates(raw: FolderSource, data_dir: str) -> None:
+    """Append the folder's change messages to a raw master, as a plain load would."""
+    raw.append("securities", FolderSource(raw.spark, data_dir)["security_updates"].drop("update_id"))
+
+
 def new_namespace() -> str:
     """A prefix for catalog names that no other job uses."""
     return f"secweave_{uuid4().hex[:12]}"

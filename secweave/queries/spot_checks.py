@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from secweave.plans import target
 from secweave.quality import checks, freshness, runner, suites
-from secweave.queries.context import RUN_TIME, open_conversion, read
+from secweave.queries.context import LATER_RUN_TIME, open_conversion, read
 
 LEGACY = "legacy_securities"
 UPDATES = "security_updates"
@@ -16,11 +16,14 @@ CLASSIFICATIONS = "security_classifications"
 CROSSWALK = "class_crosswalk"
 
 _MASTER_TO_LEGACY = ("securities", "sec_id", LEGACY, "security_id")
+_SIZES = ("left_rows", "right_rows")
 
 
-def _run(spark: SparkSession, data_dir: str, suite: Iterable[checks.Check], tags: list[str] | None = None) -> DataFrame:
+def _run(
+    spark: SparkSession, data_dir: str, suite: Iterable[checks.Check], *findings: str, tags: list[str] | None = None
+) -> DataFrame:
     results = runner.run_suite(open_conversion(spark, data_dir), suite, tags)
-    return results.select("relation", "kind", "subject", "status", "failures")
+    return results.select("relation", "kind", "subject", "status", "failures", *findings, "observed", "details")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +75,14 @@ def check_no_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the outgoing platform's active securities have positive prices."""
-    return _run(spark, data_dir, [checks.check_expression(LEGACY, "status <> 'A' OR price > 0", "price")])
+    check = checks.check_expression(LEGACY, "status <> 'A' OR price > 0", "price")
+    return _run(spark, data_dir, [check.described("An active security has a positive price.")])
 
 
 def check_max_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that at most one in twenty of the outgoing platform's records lacks a source id."""
-    return _run(spark, data_dir, [checks.check_max_ratio(LEGACY, "security_id IS NULL", 0.05, "security_id")])
+    check = checks.check_max_ratio(LEGACY, "security_id IS NULL", 0.05, "security_id")
+    return _run(spark, data_dir, [check.described("At most one record in twenty lacks a source id.")], "share")
 
 
 def check_custom_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,27 +93,28 @@ def check_custom_sql(spark: SparkSession, data_dir: str) -> DataFrame:
             GROUP BY sec_id, classification_scheme HAVING count(*) > 1
         )
     """
-    return _run(spark, data_dir, [checks.check_custom_sql(query, CLASSIFICATIONS)])
+    description = "A security has at most one open period in a scheme."
+    return _run(spark, data_dir, [checks.check_custom_sql(query, CLASSIFICATIONS, description=description)])
 
 
 def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the row counts of the outgoing platform and the raw master."""
-    return _run(spark, data_dir, [checks.reconcile_row_counts(LEGACY, "securities")])
+    return _run(spark, data_dir, [checks.reconcile_row_counts(LEGACY, "securities")], *_SIZES)
 
 
 def reconcile_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the raw master whose id the outgoing platform lacks."""
-    return _run(spark, data_dir, [checks.reconcile_missing_keys(*_MASTER_TO_LEGACY)])
+    return _run(spark, data_dir, [checks.reconcile_missing_keys(*_MASTER_TO_LEGACY)], *_SIZES)
 
 
 def reconcile_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the outgoing platform's records whose id the raw master lacks."""
-    return _run(spark, data_dir, [checks.reconcile_orphan_keys(*_MASTER_TO_LEGACY)])
+    return _run(spark, data_dir, [checks.reconcile_orphan_keys(*_MASTER_TO_LEGACY)], *_SIZES)
 
 
 def check_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the age of the newest change message."""
-    return freshness.check_freshness(read(spark, data_dir, UPDATES), "_loaded_at", RUN_TIME)
+    """Check the age of the newest change message, as the run that follows the feed finds it."""
+    return freshness.check_freshness(read(spark, data_dir, UPDATES), "_loaded_at", LATER_RUN_TIME)
 
 
 def run_suite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def qualified(*names: str) -> str:
@@ -16,8 +16,17 @@ def create_schema(spark: SparkSession, schema: str, location: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {qualified(schema)} LOCATION '{literal}'")
 
 
-def create_view(spark: SparkSession, schema: str, name: str, parquet_path: str) -> None:
-    """Give Parquet data a read-only name."""
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {qualified(schema, name)} AS SELECT * FROM {qualified('parquet', parquet_path)}"
-    )
+def parquet_table(path: str) -> str:
+    """What SQL calls the Parquet data at a path. Its files are listed anew by every query."""
+    return qualified("parquet", path)
+
+
+def create_view(spark: SparkSession, schema: str, name: str, table: str, columns: str = "*") -> None:
+    """Give some columns of a table a lasting, read-only name, in place of any view with that name."""
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(schema, name)} AS SELECT {columns} FROM {table}")
+
+
+def select_list(projection: DataFrame) -> str:
+    """The columns of a single `select` as SQL text, so that a view and the library share one definition."""
+    columns = projection._jdf.queryExecution().analyzed().projectList()
+    return ", ".join(columns.apply(index).sql() for index in range(columns.size()))

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from secweave.sources.catalog import create_schema, create_view, qualified
+from secweave.sources.catalog import create_schema, create_view, parquet_table, qualified
 from secweave.sources.files import Folder
 
 DEFAULT_DATABASE = "spark_catalog"
@@ -37,6 +37,10 @@ class Source(ABC):
     @abstractmethod
     def __contains__(self, table: str) -> bool: ...
 
+    @abstractmethod
+    def sql_name(self, table: str) -> str:
+        """What a query calls the table, in any session."""
+
     @abstractmethod
     def _open(self, table: str) -> DataFrame: ...
 
@@ -50,7 +54,10 @@ class CatalogSource(Source):
         self.schema = schema
 
     def __contains__(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(qualified(self.database, self.schema, table))
+        return self.spark.catalog.tableExists(self.sql_name(table))
+
+    def sql_name(self, table: str) -> str:
+        return qualified(self.database, self.schema, table)
 
     def _open(self, table: str) -> DataFrame:
         return source_scan(self.spark, table, self.database, self.schema)
@@ -66,6 +73,14 @@ class FolderSource(Source):
     def __contains__(self, table: str) -> bool:
         return Folder(self.spark, self._path(table)).exists()
 
+    def sql_name(self, table: str) -> str:
+        return parquet_table(Folder(self.spark, self._path(table)).absolute)
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a table of the folder, which starts it if it is new."""
+        rows.write.parquet(self._path(table), mode="append")
+        self._opened.pop(table, None)
+
     def _open(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self._path(table))
 
@@ -76,5 +91,5 @@ class FolderSource(Source):
         """Make the tables readable under a catalog schema, kept at `location`, without copying them."""
         create_schema(self.spark, schema, location)
         for table in tables:
-            create_view(self.spark, schema, table, self._path(table))
+            create_view(self.spark, schema, table, self.sql_name(table))
         return CatalogSource(self.spark, self.spark.catalog.currentCatalog(), schema)

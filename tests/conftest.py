@@ -29,6 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -44,3 +46,10 @@ def either_plan(request: pytest.FixtureRequest) -> None:
     """Run a test once with the plans for small tables and once with those for large ones."""
     if request.param == "large":
         request.getfixturevalue("large_plans")
+
+
+@pytest.fixture
+def fixed_plans(spark: SparkSession) -> Iterator[None]:
+    """Turn adaptive execution off, so that a plan can be inspected node by node."""
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        yield

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from importlib import import_module
 from pathlib import Path
 
@@ -41,6 +41,14 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_nodes(rows: DataFrame) -> Iterator:
+    """The nodes of the physical plan, which must have been made without adaptive execution."""
+    waiting = [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        yield (node := waiting.pop())
+        waiting += map(node.children().apply, range(node.children().size()))
+
+
 def connect(folder: Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the folder."""
     connection = duckdb.connect()
@@ -61,6 +69,10 @@ def assert_meets_specification(spark: SparkSession, name: str, folder: Path) ->
     if name in STAMPED_BY_THE_CLOCK:
         assert actual["_TRANSFORMATION_TS"].null_count == 0
         actual = actual.drop_columns("_TRANSFORMATION_TS")
+    if SQL_FILES[name].parent.name == "spot_checks" and "observed" in actual.column_names:
+        # Free text, which `test_checks` looks at.
+        assert actual["observed"].null_count == actual["details"].null_count == 0
+        actual = actual.drop_columns(["observed", "details"])
     assert actual.column_names == expected.column_names
     got, wanted = _arrow_bag(actual), _arrow_bag(expected)
     surplus, missing = list(got - wanted), list(wanted - got)
