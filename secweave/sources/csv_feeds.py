@@ -16,8 +16,9 @@ from secweave.functions.codes import first_label
 from secweave.functions.conversions import try_convert
 from secweave.functions.text import empty_to_null, trim
 from secweave.operators.lookups import lookup
+from secweave.operators.skew import measured
 from secweave.sources import schemas
-from secweave.sources.deliveries import read_lines
+from secweave.sources.deliveries import read_lines, with_true_names
 from secweave.sources.scratch import materialize
 
 BAD_HEADER = "bad_header"
@@ -69,25 +70,32 @@ class ParsedFiles:
     an empty field is null.
     """
 
-    def __init__(self, lines: DataFrame, feed: Feed, only: DataFrame | None = None):
-        """`lines` must come straight from the files, in their order. `only` names the files to keep."""
+    def __init__(self, lines: DataFrame, feed: Feed, folder: str, only: DataFrame | None = None):
+        """`lines` must come straight from the folder's files, in their order. `only` names the files to keep."""
         self.feed = feed
         place = F.struct("split_start", F.monotonically_increasing_id().alias("number"))
-        numbered = lines.select("file_name", place.alias("place"), "line")
-        # Stored, because line numbers hold for one reading only, and three outputs draw on them.
-        numbered = materialize(numbered if only is None else lookup(numbered, only, "file_name", "left_semi"))
-
-        names = F.transform(feed.split(F.col("first.line")), lambda name: F.lower(name))
-        headers = numbered.groupBy("file_name").agg(F.min(F.struct("place", "line")).alias("first"))
-        headers = headers.select(
-            "file_name",
-            F.col("first.place").alias("header_place"),
-            names.eqNullSafe(F.lit([name.lower() for name in feed.schema.names])).alias("header_is_right"),
+        numbered = with_true_names(lines.select("file_name", place.alias("place"), "line"), folder)
+        chosen = numbered if only is None else lookup(numbered, only, "file_name", "left_semi")
+        # The one-element explode keeps the optimizer from splitting the line anew for every use.
+        split = chosen.withColumn("fields", F.explode(F.array(feed.split(F.col("line")))))
+        names_columns = F.lower(F.array_join("fields", ",", "")) == ",".join(feed.schema.names).lower()
+        judged = split.withColumns({"fault": self._fault(), "names_columns": names_columns})
+        # Stored, because line numbers hold for one reading only. An unquoted line is just its fields.
+        parsed = materialize(judged if feed.quoted else judged.drop("line"))
+
+        is_header = F.col("names_columns") & ~F.col("fault").eqNullSafe(WRONG_FIELD_COUNT)
+        first = F.min(F.struct("place", is_header.alias("is_header"), "fault"))
+        sound_lines = F.count_if(F.isnull("fault")) - first["fault"].isNull().cast("int")
+        self._files = measured(
+            parsed.groupBy("file_name").agg(
+                first["place"].alias("header_place"),
+                first["is_header"].alias("header_is_right"),
+                (F.count("*") - 1).alias("data_lines"),
+                F.when(first["is_header"], sound_lines).otherwise(0).alias("rows_loaded"),
+            )
         )
-        # The one-element explode keeps the optimizer from splitting the line anew for every field.
-        lines = lookup(numbered, headers, "file_name", "inner")
-        lines = lines.withColumn("fields", F.explode(F.array(feed.split(F.col("line")))))
-        self._lines = lines.withColumns({"is_data": F.col("place") != F.col("header_place"), "reason": self._reason()})
+        with_headers = lookup(parsed, self._files, "file_name", "inner", stored=True)
+        self._lines = with_headers.where(~F.col("header_is_right") | (F.col("place") != F.col("header_place")))
 
     def _fields(self) -> list[tuple[str, Column, Column | None]]:
         """Each column's name, its text and, unless it is text, its typed value."""
@@ -98,38 +106,30 @@ class ParsedFiles:
             fields.append((field.name, text, typed))
         return fields
 
-    def _reason(self) -> Column:
+    def _fault(self) -> Column:
         has_bad_value = F.lit(False)
         for _, text, typed in self._fields():
             if typed is not None:
                 has_bad_value |= text.isNotNull() & (typed.isNull() | (text != trim(text)))
-        return first_label(
-            {
-                BAD_HEADER: ~F.col("header_is_right"),
-                WRONG_FIELD_COUNT: ~F.array_size("fields").eqNullSafe(len(self.feed.schema)),
-                BAD_VALUE: has_bad_value,
-            }
-        )
+        misfits = ~F.array_size("fields").eqNullSafe(len(self.feed.schema))
+        return first_label({WRONG_FIELD_COUNT: misfits, BAD_VALUE: has_bad_value})
 
     def rows(self) -> DataFrame:
         """The accepted lines: `file_name`, then the feed's columns."""
         values = ((text if typed is None else typed).alias(name) for name, text, typed in self._fields())
-        return self._lines.where(F.col("is_data") & F.col("reason").isNull()).select("file_name", *values)
+        return self._lines.where(F.col("header_is_right") & F.isnull("fault")).select("file_name", *values)
 
     def rejects(self) -> DataFrame:
         """The rejected lines, wrong headers included: `file_name`, `line` and `reason`."""
-        rejected = (F.col("reason") == BAD_HEADER) | (F.col("is_data") & F.col("reason").isNotNull())
-        return self._lines.where(rejected).select(REJECTS_SCHEMA.names)
+        line = F.col("line") if self.feed.quoted else F.array_join("fields", ",")
+        reason = F.when(F.col("header_is_right"), F.col("fault")).otherwise(BAD_HEADER)
+        return self._lines.where(reason.isNotNull()).select("file_name", line, reason).toDF(*REJECTS_SCHEMA.names)
 
     def manifest(self, files: DataFrame) -> DataFrame:
         """For each `file_name` in `files`: its status, and its lines after the header, loaded and rejected."""
-        counts = self._lines.groupBy("file_name", "header_is_right").agg(
-            F.count_if("is_data").alias("data_lines"),
-            F.count_if(F.col("is_data") & F.col("reason").isNull()).alias("rows_loaded"),
-        )
         right = F.col("header_is_right")
         return (
-            files.join(counts, "file_name", "left")
+            lookup(files, self._files, "file_name", stored=True)
             .fillna(0)
             .select(
                 "file_name",
@@ -144,10 +144,10 @@ class ParsedFiles:
 
 def csv_feed_load(spark: SparkSession, path: str, columns: list[str]) -> ParsedFiles:
     """Read an unquoted CSV file, or a folder of them, with these columns, all as text."""
-    return ParsedFiles(read_lines(spark, path), Feed("feed", schemas.all_text(columns)))
+    return ParsedFiles(read_lines(spark, path), Feed("feed", schemas.all_text(columns)), path)
 
 
 def seed_load(spark: SparkSession, path: str, column_types: StructType | str) -> ParsedFiles:
     """Read a hand-edited CSV file, or a folder of them, with quoted fields and declared column types."""
     schema = StructType.fromDDL(column_types) if isinstance(column_types, str) else column_types
-    return ParsedFiles(read_lines(spark, path), Feed("seed", schema, quoted=True))
+    return ParsedFiles(read_lines(spark, path), Feed("seed", schema, quoted=True), path)

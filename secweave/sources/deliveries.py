@@ -3,24 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secweave.functions.text import or_else
-from secweave.session import local_frame
+from secweave.operators.lookups import lookup
 from secweave.sources.files import Folder
 
 # Lines are cut at LF only, so a stray carriage return inside a value stays where it is.
 TEXT_OPTIONS = {"lineSep": "\n"}
 
+# A name that is longer than this once encoded lands as its hash, and is itself kept in a subfolder.
+LONGEST_NAME = 200
+HASHED_SUFFIX = ".hashed"
+NAMES_FOLDER = "_names/by_hash"
+
+WRITES_AT_ONCE = 8
+
 
 def land_deliveries(deliveries: DataFrame, landing: str, feeds: Iterable[str]) -> None:
     """Write the files of an inbox table (`feed`, `file_name`, `content`) to the landing folder.
 
     The executors write them, each under a hidden name first, so readers never see part of a file. One
     that has already landed is left alone. Names that Spark would skip or decompress are percent-encoded.
+    Each task writes several files at a time, as an object store answers slowly.
     """
     spark = deliveries.sparkSession
     folders = {}
@@ -31,6 +38,8 @@ def land_deliveries(deliveries: DataFrame, landing: str, feeds: Iterable[str]) -
 
     # Self-contained, so that the executors need not have this package installed.
     def write_files(batches):
+        from concurrent.futures import ThreadPoolExecutor
+        from hashlib import sha256
         from urllib.parse import quote
         from uuid import uuid4
 
@@ -38,21 +47,27 @@ def land_deliveries(deliveries: DataFrame, landing: str, feeds: Iterable[str]) -
 
         targets = {feed: FileSystem.from_uri(uri) for feed, uri in folders.items()}
 
-        def write(feed: str, file_name: str, content: str) -> None:
-            name = quote(file_name, safe="")
-            if name.startswith(("_", ".")) or not name.lower().endswith(".csv"):
-                name = name.replace("_", "%5F").replace(".", "%2E")
-            system, folder = targets[feed]
+        def write(system: FileSystem, folder: str, name: str, content: str) -> None:
             hidden, final = f"{folder}/.{uuid4().hex}", f"{folder}/{name}"
             if not system.get_file_info(final).is_file:
                 with system.open_output_stream(hidden) as file:
                     file.write(content.encode())
                 system.move(hidden, final)
 
-        for batch in batches:
-            for delivery in batch.to_pylist():
-                write(**delivery)
-            yield batch.select(["file_name"])
+        def land(feed: str, file_name: str, content: str) -> None:
+            name, (system, folder) = quote(file_name, safe=""), targets[feed]
+            if name.startswith(("_", ".")) or not name.lower().endswith(".csv"):
+                name = name.replace("_", "%5F").replace(".", "%2E")
+            if not 0 < len(name) <= LONGEST_NAME:
+                encoded, name = name, sha256(name.encode()).hexdigest() + HASHED_SUFFIX
+                system.create_dir(f"{folder}/{NAMES_FOLDER}")
+                write(system, f"{folder}/{NAMES_FOLDER}", name, f"{encoded}\n")
+            write(system, folder, name, content)
+
+        with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+            for batch in batches:
+                list(pool.map(land, *batch.to_pydict().values()))
+                yield batch.select(["file_name"])
 
     # A final carriage return is data, and would be taken for a line end unless one follows it.
     content = or_else("content", "")
@@ -62,10 +77,24 @@ def land_deliveries(deliveries: DataFrame, landing: str, feeds: Iterable[str]) -
 
 
 def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` of every file in a feed's folder, empty ones included."""
-    paths = spark.read.text(folder).inputFiles()
-    listing = local_frame(spark, ((unquote(path.rpartition("/")[2]),) for path in paths), "landed_as string")
-    return listing.select(_decode(F.col("landed_as")).alias("file_name"))
+    """The `file_name` of every file in a feed's folder.
+
+    No scan reports empty files, so the list is that of Spark's file index, made a table inside the JVM.
+    """
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(spark.read.text(folder)._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listing = DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
+    return with_true_names(listing.select(_file_name(F.substring_index("value", "/", -1))), folder)
+
+
+def with_true_names(rows: DataFrame, folder: str) -> DataFrame:
+    """Replace each `file_name` that is a hash by the name that the file was delivered under."""
+    spark, names_folder = rows.sparkSession, f"{folder}/{NAMES_FOLDER}"
+    if not Folder(spark, names_folder).exists():
+        return rows
+    names = spark.read.text(names_folder).select("_metadata.file_name", _decode(F.col("value")).alias("true_name"))
+    named = lookup(rows, names, "file_name", stored=True)
+    return named.withColumn("file_name", F.coalesce("true_name", "file_name")).drop("true_name")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,16 +108,21 @@ def stream_lines(spark: SparkSession, folder: str, max_bytes_per_batch: int) ->
 
 
 def _lines(text: DataFrame) -> DataFrame:
-    # The reader drops a leading byte-order mark, and reports file names encoded once more.
+    # The reader drops a leading byte-order mark.
     value = F.col("value")
     lines = text.select(
-        _decode(_decode(F.col("_metadata.file_name"))).alias("file_name"),
+        _file_name(F.col("_metadata.file_name")),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
     )
     return lines.where(F.col("line") != "")
 
 
+def _file_name(reported: Column) -> Column:
+    """Spark reports names as parts of addresses, and so encoded once more."""
+    return _decode(_decode(reported)).alias("file_name")
+
+
 def _decode(name: Column) -> Column:
     decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return F.coalesce(F.when(name.contains("%"), decoded), name)

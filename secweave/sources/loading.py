@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secweave.session import run_concurrently
+from secweave.sources.catalog import parquet_table
 from secweave.sources.csv_feeds import FEEDS, Feed, ParsedFiles
-from secweave.sources.deliveries import list_deliveries, read_lines
+from secweave.sources.deliveries import HASHED_SUFFIX, list_deliveries, read_lines
+from secweave.sources.files import Folder
 from secweave.sources.raw import Source
 from secweave.sources.scratch import materialize_counting, scratch_scope
 from secweave.sources.tables import StoredTable
@@ -59,8 +61,8 @@ class FeedTables:
     def _parse(self, folder: str, files: DataFrame) -> ParsedFiles:
         # Files outside the range of names are not even opened. With dated names, those are all earlier loads.
         first, last = files.agg(F.min("file_name"), F.max("file_name")).first()
-        lines = read_lines(self.spark, folder).where(F.col("file_name").between(first, last))
-        return ParsedFiles(lines, self.feed, only=files)
+        in_range = F.col("file_name").between(first, last) | F.col("file_name").endswith(HASHED_SUFFIX)
+        return ParsedFiles(read_lines(self.spark, folder).where(in_range), self.feed, folder, only=files)
 
     def _append_lines(self, parsed: ParsedFiles, tag: str) -> None:
         writes = [lambda: self.rows.append(parsed.rows(), tag), lambda: self.rejects.append(parsed.rejects(), tag)]
@@ -77,5 +79,11 @@ class LoadedSource(Source):
     def __contains__(self, table: str) -> bool:
         return table in FEEDS and FeedTables(self.spark, self.root, FEEDS[table]).rows.exists()
 
+    def sql_name(self, table: str) -> str:
+        """The table as far as it has been loaded by now. Later loads need a new name."""
+        rows = FeedTables(self.spark, self.root, FEEDS[table]).rows
+        loads = ",".join(Folder(self.spark, commit.path).name for commit in rows.current())
+        return parquet_table(f"{Folder(self.spark, rows.path).absolute}/{{{loads}}}")
+
     def _open(self, table: str) -> DataFrame:
         return FeedTables(self.spark, self.root, FEEDS[table]).rows.read().drop("file_name")

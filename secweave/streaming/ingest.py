@@ -24,15 +24,16 @@ class FeedIngest(StreamingJob):
     def __init__(self, spark: SparkSession, landing: str, root: str):
         super().__init__(spark, root)
         self.landing = str(landing)
+        self._folder = f"{self.landing}/{SECURITIES_FEED.name}"
         no_rows = local_frame(spark, [], all_text(["file_name", *SECURITIES_FEED.schema.names]))
         self.staged = StoredTable(spark, f"{self.root}/staged", self._stage(no_rows).schema)
         self.rejects = StoredTable(spark, f"{self.root}/rejects", REJECTS_SCHEMA)
 
     def stream(self) -> DataFrame:
-        return stream_lines(self.spark, f"{self.landing}/{SECURITIES_FEED.name}", MAX_BYTES_PER_BATCH)
+        return stream_lines(self.spark, self._folder, MAX_BYTES_PER_BATCH)
 
     def write(self, batch: DataFrame, tag: str) -> None:
-        parsed = ParsedFiles(batch, SECURITIES_FEED)
+        parsed = ParsedFiles(batch, SECURITIES_FEED, self._folder)
         self.rejects.append(parsed.rejects(), tag)
         self.staged.append(self._stage(parsed.rows()), tag)
 

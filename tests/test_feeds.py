@@ -11,6 +11,7 @@ from secweave.session import local_frame, temporary_settings
 from secweave.sources.csv_feeds import FEEDS, csv_feed_load, seed_load
 from secweave.sources.deliveries import land_deliveries
 from secweave.sources.loading import FeedTables
+from secweave.streaming.ingest import SECURITIES_FEED, FeedIngest
 from tests.support import bag
 
 FEED = FEEDS["security_classifications"]
@@ -75,6 +76,22 @@ def test_every_file_and_line_is_accounted_for(spark, tmp_path, either_plan):
     assert bag(tables.rejects.read(), "file_name") == bag([("good.csv",), ("drifted.csv",), ("drifted.csv",)])
 
 
+def test_names_too_long_for_the_file_system_load_under_their_true_names(spark, tmp_path):
+    files = {"証券" * 15 + ".csv": f"{HEADER}\n1,,,,,,", "_" + "é%+ " * 2000: None, "short.csv": f"{HEADER}\n2,,,,,,"}
+    tables, landing = FeedTables(spark, tmp_path / "raw", FEED), tmp_path / "landing"
+    for _ in range(2):
+        land_deliveries(inbox(spark, files), landing, [FEED.name])
+        tables.load_new(landing)
+    assert bag(tables.manifest.read(), "file_name", "status") == bag(zip(files, ("loaded", "empty", "loaded")))
+    assert bag(csv_feed_load(spark, str(landing / FEED.name), FEED.schema.names).rows()) == bag(tables.rows.read())
+
+    name, content = next(iter(files)), ",".join(SECURITIES_FEED.schema.names) + "\na" + "," * 22
+    land_deliveries(inbox(spark, {name: content}).replace(FEED.name, "securities"), landing, ["securities"])
+    stream = FeedIngest(spark, landing, tmp_path / "stream")
+    stream.catch_up()
+    assert bag(stream.result(), "file_name", "security_id") == bag([(name, "a")])
+
+
 def test_rerun_after_a_stop_loads_each_file_once(spark, tmp_path, monkeypatch):
     def deliver(name: str, sec_id: str):
         land_deliveries(inbox(spark, {name: f"{HEADER}\n{sec_id},,,,,,\nshort"}), tmp_path / "landing", [FEED.name])
