@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from secweave.operators.hierarchy import jumps_per_pass
 from secweave.operators.lookups import lookup
-from secweave.sources.scratch import materialize, materialize_counting
+from secweave.sources.scratch import Passes
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -19,24 +19,23 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     left. Any two contractions at least halve the nodes, so chains of any length end quickly, and no
     step gathers a component or a node's neighbours in one task.
     """
-    edges, remaining = _downhill_edges(links, left, right)
-    merges = []
+    graphs, merges = Passes(), []
+    edges, remaining = graphs.store_counting(_downhill_edges(links, left, right), F.lit(True))
     while remaining:
         merged = _follow_to_end(edges.groupBy("node").agg(F.min("component").alias("component")))
         merges.append(merged)
         contracted = _relabel(_relabel(edges, "node", merged), "component", merged)
-        edges, remaining = _downhill_edges(contracted, "node", "component")
+        edges, remaining = graphs.store_counting(_downhill_edges(contracted, "node", "component"), F.lit(True))
 
     labels = merges.pop() if merges else edges
     for merged in reversed(merges):
-        labels = materialize(_relabel(merged, "component", labels).drop("moved").unionByName(labels))
+        labels = graphs.store(_relabel(merged, "component", labels).drop("moved").unionByName(labels))
     return labels
 
 
-def _downhill_edges(links: DataFrame, left: str, right: str) -> tuple[DataFrame, int]:
+def _downhill_edges(links: DataFrame, left: str, right: str) -> DataFrame:
     proper = links.where(F.col(left) != F.col(right))
-    edges = proper.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("component"))
-    return materialize_counting(edges.distinct())
+    return proper.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("component")).distinct()
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -47,11 +46,11 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 def _follow_to_end(pointers: DataFrame) -> DataFrame:
     """Replace each pointer by the end of its chain, at least halving the chains with every pass."""
-    moved = True
+    passes, moved = Passes(), True
     while moved:
         jumped = pointers
         for _ in range(jumps_per_pass(pointers)):
             jumped = _relabel(jumped, "component", pointers)
-        jumped, moved = materialize_counting(jumped, F.col("moved"))
+        jumped, moved = passes.store_counting(jumped, F.col("moved"))
         pointers = jumped.drop("moved")
     return pointers

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from secweave.functions.text import empty_to_null, or_else
 from secweave.operators.lookups import lookup, lookup_matched
 from secweave.operators.skew import is_small
-from secweave.sources.scratch import materialize, materialize_counting
+from secweave.sources.scratch import Passes
 
 PATH_SEPARATOR = " > "
 COPIES_PER_CHUNK = 65_536
@@ -21,9 +21,9 @@ COPIES_PER_CHUNK = 65_536
 FEW_PATHS = 256
 
 
-def jumps_per_pass(table: DataFrame) -> int:
+def jumps_per_pass(table: DataFrame, n_rows: int = 0) -> int:
     """How often to join a table in one pass. Broadcast joins share a stage, so more are nearly free."""
-    return 3 if is_small(table) else 1
+    return 3 if is_small(table, n_rows) else 1
 
 
 def is_root(parent: str) -> Column:
@@ -64,13 +64,14 @@ def place_nodes(
     strict: bool = False,
 ) -> DataFrame:
     """Like `flatten_hierarchy`, but what repeated ancestors would multiply is one row with a number of `copies`."""
-    paths = _paths_to_roots(nodes, key, parent, name, separator)
+    paths, n_paths = _paths_to_roots(nodes, key, parent, name, separator)
     above = F.col("_above")
     placed = lookup(
         nodes.withColumn("_parent", empty_to_null(parent)),
         paths.select(F.col("code").alias("_parent"), F.struct("*").alias("_above")),
         "_parent",
         stored=True,
+        table_rows=n_paths,
     ).where(F.col("_parent").isNull() | above.isNotNull())
 
     on_cycle = F.raise_error(F.format_string("A root reaches the cycle through '%s'", key)) if strict else False
@@ -101,8 +102,8 @@ def repeat_copies(placed: DataFrame) -> DataFrame:
     return chunks.withColumn("_copy", F.explode(in_chunk)).drop("copies", "_left", "_copy")
 
 
-def _paths_to_roots(nodes: DataFrame, key: str, parent: str, name: str, separator: str) -> DataFrame:
-    """Every cycle-free path from a parent's code up to a root, with `codes` listed from the root down.
+def _paths_to_roots(nodes: DataFrame, key: str, parent: str, name: str, separator: str) -> tuple[DataFrame, int]:
+    """Every cycle-free path from a parent's code up to a root, with `codes` from the root down; and their number.
 
     A path is open while it has a `next` code above it. It is joined to the paths that start there,
     and dropped at a dead end or a cycle. Repeated rows travel as one path with a number of `copies`.
@@ -127,19 +128,21 @@ def _paths_to_roots(nodes: DataFrame, key: str, parent: str, name: str, separato
     }
     extended = [F.when(is_open, value).otherwise(F.col(column)).alias(column) for column, value in joined.items()]
 
-    still_open, pruned = True, False
+    passes, n_paths, still_open, pruned = Passes(), 0, True, False
     while still_open:
         uppers = paths.select(F.col("code").alias("next"), F.struct("*").alias("upper"))
         longer = paths.where(is_open)
-        for _ in range(jumps_per_pass(uppers)):
-            longer = lookup(longer, uppers, "next", stored=True).where(goes_on).select("code", *extended)
-        paths, still_open = materialize_counting(paths.where(~is_open).unionByName(longer), is_open)
+        for _ in range(jumps_per_pass(uppers, n_paths)):
+            joined_up = lookup(longer, uppers, "next", stored=True, table_rows=n_paths)
+            longer = joined_up.where(goes_on).select("code", *extended)
+        paths, still_open, closed = passes.store_counting(paths.where(~is_open).unionByName(longer), is_open, ~is_open)
+        n_paths = still_open + closed
         # More paths than nodes means that codes with several parents multiply them. Where no root is in
         # reach that could grow without yielding a row, so those paths are given up now.
         if not pruned and still_open > FEW_PATHS and still_open > nodes.count():
             hopeful = lookup_matched(paths, _rooted_codes(nodes, key, parent), {"next": "code"})
-            paths, pruned = materialize(paths.where(~is_open).unionByName(hopeful)), True
-    return paths
+            paths, pruned = passes.store(paths.where(~is_open).unionByName(hopeful)), True
+    return paths, n_paths
 
 
 def _rooted_codes(nodes: DataFrame, key: str, parent: str) -> DataFrame:
@@ -155,8 +158,8 @@ def find_ancestors(links: DataFrame, key: str, parent: str) -> DataFrame:
     A code is its own ancestor exactly when it lies on a cycle.
     """
     pairs = links.select(F.col(key).alias("code"), F.col(parent).alias("ancestor"), F.lit(1).alias("distance"))
-    pairs, longest = materialize_counting(pairs.dropna().distinct())
-    reach = 1
+    passes, reach = Passes(), 1
+    pairs, longest = passes.store_counting(pairs.dropna().distinct(), F.lit(True))
     while longest:
         # Only pairs at full reach are extended, which builds each pair of a tree exactly once.
         onward, stride = pairs.toDF("ancestor", "further", "extra"), reach
@@ -168,5 +171,5 @@ def find_ancestors(links: DataFrame, key: str, parent: str) -> DataFrame:
             frontier = longer.where(F.col("distance") == reach).distinct()
             pairs = pairs.unionByName(longer)
         shortest = pairs.groupBy("code", "ancestor").agg(F.min("distance").alias("distance"))
-        pairs, longest = materialize_counting(shortest, F.col("distance") == reach)
+        pairs, longest = passes.store_counting(shortest, F.col("distance") == reach)
     return pairs

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from secweave.functions.text import or_else
 from secweave.operators.skew import SPLITS, find_hot_keys, is_small, measured, with_splits
+from secweave.sources.scratch import materialize
 
 # A shared column name, several of them, or a mapping from the rows' columns to the table's.
 type On = str | Sequence[str] | Mapping[str, str]
 
+STREAM_SPLITS = 16
+
 
 def lookup(
     rows: DataFrame,
@@ -23,16 +26,18 @@ def lookup(
     *,
     stored: bool = False,
     origin: DataFrame | None = None,
+    table_rows: int = 0,
 ) -> DataFrame:
     """Join rows, in which one key may dominate, to a table of any size.
 
     A table that proves small is broadcast, and the rows do not move. Otherwise both sides are
     shuffled, with each hot key of the rows spread over several tasks. A stream cannot be searched
-    for hot keys; the size of its batches bounds them instead.
+    for hot keys, so all of its keys are spread.
 
     `how` is left, inner, left_semi or left_anti. The result has the rows' columns, then the table's
     without its keys. `stored` says that the table is a plain scan, whose size needs no measuring.
     `origin` is the rows before earlier joins, which need not be run again to find the hot keys.
+    `table_rows` is the table's row count, for one that compresses too well to be judged by its files.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if isinstance(on, Mapping):
@@ -45,27 +50,40 @@ def lookup(
     if origin is None or not set(keys) <= set(origin.columns):
         origin = rows
 
-    if is_small(table):
-        joined = rows.join(F.broadcast(table), keys, how)
-    elif not rows.isStreaming and (hot_keys := find_hot_keys(origin, keys)) is not None:
-        joined = _salted_join(rows, table, keys, how, hot_keys)
+    if is_small(table, table_rows):
+        return rows.join(F.broadcast(table), keys, how).select(*rows.columns, *added)
+    if table_rows:
+        table = table.hint("merge")
+    if rows.isStreaming:
+        joined = _salted_join(*(side.withColumn(SPLITS, F.lit(STREAM_SPLITS)) for side in (rows, table)), keys, how)
+    elif (hot_keys := find_hot_keys(origin, keys)) is not None:
+        joined = _salted_join(with_splits(rows, hot_keys), with_splits(table, hot_keys), keys, how)
     else:
         joined = rows.join(table, keys, how)
     return joined.select(*rows.columns, *added)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot_keys: DataFrame) -> DataFrame:
-    """Deal the rows of each hot key out to several tasks, each with a copy of the key's table rows.
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Deal the rows of each key out to its number of tasks, each with a copy of the key's table rows.
 
     The salt is the number of the input partition. Unlike a hash of the row it separates exact
     copies, and unlike a random number it comes out the same when a lost task is run again.
     """
     splits = or_else(SPLITS, 1)
-    dealt = with_splits(rows, hot_keys).withColumn("_salt", F.spark_partition_id() % splits)
-    copied = with_splits(table, hot_keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
+    dealt = rows.withColumn("_salt", F.spark_partition_id() % splits)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
     return dealt.drop(SPLITS).join(copied.drop(SPLITS), [*keys, "_salt"], how)
 
 
+def enrich_by_keys(rows: DataFrame, keys: Sequence[str], enrich: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The same as `enrich(rows)`, for a function that adds columns and looks at nothing but the keys.
+
+    Its joins see only the distinct keys. The wide rows then move once, however many joins there are.
+    """
+    enriched, key = enrich(materialize(rows.select(*keys).distinct())), F.struct(*keys)
+    return lookup(rows.withColumn("_keys", key), enriched.withColumn("_keys", key).drop(*keys), "_keys").drop("_keys")
+
+
 def distinct_keys(table: DataFrame, on: On) -> DataFrame:
     """The table's side of a lookup reduced to its keys, each once."""
     keys = [on] if isinstance(on, str) else list(on.values() if isinstance(on, Mapping) else on)

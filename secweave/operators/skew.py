@@ -18,13 +18,12 @@ ROWS_COUNTED_PER_HOT_KEY = 200
 # About the least that a row takes in a Parquet file.
 COMPRESSED_ROW_BYTES = 16
 
+# What a row is taken to need in a broadcast at least, however well it compresses.
+BROADCAST_ROW_BYTES = 64
+
 # Bounds the broadcast of hot keys. A key outside this many holds under 1/50,000 of the rows.
 MAX_HOT_KEYS = 50_000
 
-# The sizes between which a lone file is dealt out, and to how many tasks.
-ONE_TASK_FILE_BYTES = (2**20, 8 * 2**20)
-SPREAD_TASKS = 8
-
 SPLITS = "_splits"
 
 
@@ -37,20 +36,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def spread(table: DataFrame) -> DataFrame:
-    """Deal a single file of a few megabytes out to several tasks before costly work on each row.
-
-    Spark would give such a file to one task. Any other table splits by itself or is not worth a
-    shuffle, and is left as it is.
-    """
-    least, most = ONE_TASK_FILE_BYTES
-    is_one_task = least < estimated_bytes(table) < most and len(table.inputFiles()) == 1
-    return table.repartition(SPREAD_TASKS) if is_one_task else table
+def is_small(rows: DataFrame, n_rows: int = 0) -> bool:
+    """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`, by their size and their number if known."""
+    size = max(estimated_bytes(rows), n_rows * BROADCAST_ROW_BYTES)
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def measured(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from secweave.functions.text import is_blank
-from secweave.operators.skew import spread
 from secweave.session import local_frame
 
 
@@ -15,7 +14,6 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
     One scan counts every (column, value); all figures are read off those counts.
     """
-    rows = spread(rows)
     texts = rows.select(*(rows[index].cast("string") for index in range(len(rows.columns))))
     counts = texts.unpivot([], None, "column_name", "value").groupBy("column_name", "value").count()
     # A weightless null for each column keeps it in the profile of an empty table.

@@ -38,10 +38,14 @@ def application_folder(spark: SparkSession) -> TemporaryFolder:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new shared folder that lasts until the application, or the open `scratch_scope`, ends."""
+    return _scoped_folder(spark).path
+
+
+def _scoped_folder(spark: SparkSession) -> TemporaryFolder:
     folder = application_folder(spark)
     if (made := _scope.get()) is not None:
         made.append(folder)
-    return folder.path
+    return folder
 
 
 @contextmanager
@@ -59,15 +63,32 @@ def scratch_scope() -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a scan of shared storage."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, mode="append")
-    return spark.read.schema(rows.schema).parquet(path)
+    return Passes().store(rows)
 
 
 def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """Materialize the rows and, in the same pass, count them or those that meet the condition."""
-    observation = Observation()
-    count = F.count("*") if condition is None else F.count_if(condition)
-    stored = materialize(rows.observe(observation, count.alias("count")))
-    return stored, observation.get["count"]
+    return Passes().store_counting(rows, F.lit(True) if condition is None else condition)
+
+
+class Passes:
+    """The results of a loop that needs only its latest. Storing one removes the one before it."""
+
+    def __init__(self) -> None:
+        self._latest: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        folder = _scoped_folder(spark)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path, mode="append")
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return spark.read.schema(rows.schema).parquet(folder.path)
+
+    def store_counting(self, rows: DataFrame, *conditions: Column) -> tuple[DataFrame, *tuple[int, ...]]:
+        """Store the rows and, in the same pass, count those that meet each condition."""
+        observation = Observation()
+        counts = (F.count_if(condition).alias(str(index)) for index, condition in enumerate(conditions))
+        stored, counted = self.store(rows.observe(observation, *counts)), observation.get
+        return stored, *(counted[str(index)] for index in range(len(conditions)))
