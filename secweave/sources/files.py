@@ -33,6 +33,10 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files in it."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         self._system.mkdirs(self._path)
 

@@ -15,21 +15,29 @@ from collections.abc import Iterator
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from secweave.operators.lookups import lookup, union_tiers
 from secweave.operators.ranking import first_per_key
+from secweave.session import local_frame
 from secweave.sources.files import Folder
 
 FULL = "full"
 PART = "part"
+FOLD = "fold"
 NUMBER_DIGITS = 10
 
+# A keyed table is laid out in so many slots by a hash of its key. A batch that wants more than
+# a small part of them would touch every row group anyway, and reads them all.
+SLOTS = 2**16
+MOST_SLOTS_SOUGHT = 2**11
+SMALL_PAGES = {"parquet.page.row.count.limit": 2048}
+
 
 class Commit(NamedTuple):
-    """One finished write: the whole table (`full`) or an addition to it (`part`)."""
+    """One finished write: the whole table (`full`), an addition (`part`), or all additions so far (`fold`)."""
 
     number: int
     kind: str
@@ -63,10 +71,11 @@ class StoredTable:
         return next(self.history(), None)
 
     def current(self) -> list[Commit]:
-        """The writes that make up the table now, oldest first: the last full one and all after it."""
+        """The writes that make up the table now, oldest first: the last full one and what was added to it."""
         commits = []
         for commit in self.history():
-            commits.append(commit)
+            if commit.kind == FULL or not commits or commits[-1].kind != FOLD:
+                commits.append(commit)
             if commit.kind == FULL:
                 break
         return commits[::-1]
@@ -88,7 +97,7 @@ class StoredTable:
             return self._load([commit.path for commit in commits])
         if self.schema is None:
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        return local_frame(self.spark, [], self.schema)
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make the rows the whole content of the table. They may be derived from the table itself."""
@@ -116,8 +125,10 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table with one row per non-null key, into which changed rows are merged.
 
-    A merge writes only the changed rows, so its cost follows the batch and not the table. Reading
-    lays the changes over the base; after `compact_after` merges they are folded into a new base.
+    A merge writes only the changed rows, and reading lays the changes over the base. After
+    `compact_after` merges they are folded into one, or into a new base once they are a quarter of its
+    size. All files are partitioned and sorted by a hash of `sought_by`, the keys unless stated, so that
+    Parquet can skip the row groups and pages that a small batch does not touch.
     """
 
     def __init__(
@@ -127,10 +138,12 @@ class KeyedTable(StoredTable):
         keys: list[str],
         schema: StructType | None = None,
         compact_after: int = 16,
+        sought_by: list[str] | None = None,
     ):
         super().__init__(spark, path, schema)
         self.keys = keys
         self.compact_after = compact_after
+        self.sought_by = sought_by or keys
 
     def read(self) -> DataFrame:
         commits = self.current()
@@ -141,17 +154,43 @@ class KeyedTable(StoredTable):
         return self._newest(self._versions(changes)).unionByName(unchanged)
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The rows with the keys of `wanted`. All others are dropped at the scan, before versions are compared."""
-        return self._newest(lookup(self._versions(self.current()), wanted, self.keys, "left_semi"))
+        """The rows that agree with any of `wanted` on the columns that the table is sought by."""
+        if not (commits := self.current()):
+            return self.read()
+        slots = [slot for (slot,) in wanted.select(self._slot()).distinct().take(MOST_SLOTS_SOUGHT + 1)]
+        sought = None if len(slots) > MOST_SLOTS_SOUGHT else f"_slot IN ({', '.join(map(str, slots or [-1]))})"
+        return self._newest(lookup(self._versions(commits, sought), wanted, self.sought_by, "left_semi"))
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Insert the rows, one per key, in place of any stored rows with the same keys."""
-        self.append(rows, tag)
-        if len(self.current()) > self.compact_after:
+        (self.append if self.exists() else self.replace)(rows, tag)
+        base, *changes = self.current()
+        if len(changes) < self.compact_after:
+            return
+        base_bytes, *change_bytes = (Folder(self.spark, commit.path).size() for commit in (base, *changes))
+        if base.kind == FULL and 4 * sum(change_bytes) < base_bytes:
+            self._commit(self._newest(self._versions(changes)), FOLD, tag)
+        else:
             self.replace(self.read(), tag)
 
-    def _versions(self, commits: list[Commit]) -> DataFrame:
-        return union_tiers(*(self.read_commits(each).withColumn("_commit", F.lit(each.number)) for each in commits))
+    def _slot(self) -> Column:
+        as_text = (F.col(name).cast("string") for name in self.sought_by)
+        return F.pmod(F.xxhash64(*as_text), F.lit(SLOTS)).cast("int")
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        slotted = rows.withColumn("_slot", self._slot()).hint("rebalance", "_slot").sortWithinPartitions("_slot")
+        slotted.write.options(**self.MARK_SUCCESS, **SMALL_PAGES).parquet(path)
+        self.schema = rows.schema
+
+    def _load(self, paths: list[str], sought: str | None = None) -> DataFrame:
+        reader = self.spark.read
+        if self.schema:
+            reader = reader.schema(StructType(list(self.schema)).add("_slot", "integer"))
+        return reader.parquet(*paths).where(sought or "true").drop("_slot")
+
+    def _versions(self, commits: list[Commit], sought: str | None = None) -> DataFrame:
+        numbered = (self._load([each.path], sought).withColumn("_commit", F.lit(each.number)) for each in commits)
+        return union_tiers(*numbered)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return first_per_key(versions, self.keys, [F.desc("_commit")]).drop("_commit")

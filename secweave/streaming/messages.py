@@ -200,14 +200,16 @@ class ReclassificationAlerts(MessageJob):
 
     @cached_property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/table", self.keys, StructType.fromDDL(self.SCHEMA))
+        schema = StructType.fromDDL(self.SCHEMA)
+        return KeyedTable(self.spark, f"{self.root}/table", self.keys, schema, sought_by=["security_id"])
 
     def stream(self) -> DataFrame:
-        mapped = with_target_class(self.messages("security_id", "updated_at", "asset_class_code"), self.class_map)
-        return mapped.select("security_id", *self.ORDER, F.col("tgt_asset_class_code").alias("new_class_code")).dropna()
+        return self.messages("security_id", "updated_at", "asset_class_code").dropna()
 
     def write(self, batch: DataFrame, tag: str) -> None:
-        arrived = materialize(batch.withColumn("is_new", F.lit(True)))
+        mapped = with_target_class(materialize(batch), self.class_map)
+        mapped = mapped.select("security_id", *self.ORDER, F.col("tgt_asset_class_code").alias("new_class_code"))
+        arrived = materialize(mapped.dropna().withColumn("is_new", F.lit(True)))
         timeline = arrived.unionByName(self._neighbours(arrived), allowMissingColumns=True)
         before = previous(F.struct("new_class_code", "is_new"))
         timeline = with_sequence(timeline, ["security_id"], self.ORDER, before=before)
@@ -219,7 +221,7 @@ class ReclassificationAlerts(MessageJob):
         """For each security in the batch, its stored messages from the last one before the batch's first."""
         moment = F.struct(*self.ORDER)
         earliest = arrived.groupBy("security_id").agg(F.min(moment).alias("earliest"))
-        stored = lookup(self.table.read(), earliest, "security_id", "inner")
+        stored = lookup(self.table.read_keys(earliest), earliest, "security_id", "inner")
         # Later messages each form a group; all earlier ones form a single group, which yields its last.
         groups = stored.groupBy("security_id", F.when(moment > F.col("earliest"), F.col("update_id")))
         return groups.agg(F.max(F.struct(*self.ORDER, "new_class_code")).alias("last")).select("security_id", "last.*")
