@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from secweave.plans.conversion import Conversion
 from secweave.plans.options import Options
 from secweave.plans.staging import SECURITY_CASTS
-from secweave.plans.warehouse import LAYER_OF, LAYERS, Warehouse
+from secweave.plans.warehouse import LAYER_OF, LAYERS, LIVE_VIEW, Warehouse
 from secweave.quality.runner import run_suite
 from secweave.quality.suites import declared_tests
 from secweave.sources import schemas
@@ -47,17 +47,27 @@ def publish_layers(
     for relation in (name for name, layer in LAYER_OF.items() if layer in wanted):
         if resume and warehouse.holds(relation, options.run_tag):
             conversion[relation] = warehouse.announce(relation)
-            continue
-        rows = conversion.derive(relation)
-        if relation in CROSSWALK_SCHEMAS:
-            rows = _typed_crosswalk(relation, rows)
-        elif relation == "stage_securities" and options.strict:
-            # A view converts only what is read, and no later layer reads the record times.
-            rows.select(*SECURITY_CASTS).write.format("noop").mode("append").save()
-        conversion[relation] = warehouse.publish(relation, rows, options.run_tag)
+        else:
+            _publish(conversion, warehouse, relation)
     return conversion
 
 
+def publish_staging(source: Tables, warehouse: Warehouse, options: Options) -> None:
+    """Publish, or replace, the two staging views and nothing else."""
+    conversion = Conversion(source, options)
+    for relation in (name for name, layer in LAYER_OF.items() if layer == "staging"):
+        _publish(conversion, warehouse, relation)
+
+
+def rebuild_mart(source: Tables, warehouse: Warehouse, options: Options, **maps: DataFrame) -> DataFrame:
+    """Replace only the mart, from the source as it now is and the published maps or those given by name."""
+    conversion = Conversion(source, options)
+    for relation in ("map_asset_classes", "map_strategies"):
+        conversion[relation] = maps[relation] if relation in maps else warehouse[relation]
+    _publish(conversion, warehouse, "securities_mart")
+    return conversion["securities_mart"]
+
+
 def refresh_crosswalk(
     source: Tables, warehouse: Warehouse, crosswalk: str, entries: DataFrame, options: Options
 ) -> DataFrame:
@@ -65,14 +75,14 @@ def refresh_crosswalk(
     conversion = open_build(source, warehouse, options, leaving_out=(crosswalk, *DEPENDANTS[crosswalk]))
     conversion[crosswalk] = warehouse.publish(crosswalk, _typed_crosswalk(crosswalk, entries), options.run_tag)
     for relation in DEPENDANTS[crosswalk]:
-        conversion[relation] = warehouse.publish(relation, conversion.derive(relation), options.run_tag)
+        _publish(conversion, warehouse, relation)
     return run_suite(conversion, declared_tests(), relations=["securities_mart"])
 
 
 def open_build(
     source: Tables, warehouse: Warehouse, options: Options | None = None, leaving_out: tuple[str, ...] = ()
 ) -> Conversion:
-    """The published tables of an earlier build. Staging views of an earlier session are derived anew."""
+    """The published relations of an earlier build. Staged securities without a lasting view are derived anew."""
     conversion = Conversion(source, options)
     for relation in LAYER_OF:
         if relation not in leaving_out and (relation in warehouse or warehouse.stores(relation)):
@@ -80,5 +90,20 @@ def open_build(
     return conversion
 
 
+def _publish(conversion: Conversion, warehouse: Warehouse, relation: str) -> None:
+    """Derive a relation, publish it, and let the relations after it start from what was published."""
+    rows, source = conversion.derive(relation), conversion.source
+    if relation == LIVE_VIEW:
+        if conversion.options.strict:
+            # A view converts only what is read, and no later layer reads the record times.
+            rows.select(*SECURITY_CASTS).write.format("noop").mode("append").save()
+        warehouse.publish_view(rows, source.sql_name("securities") if isinstance(source, Source) else None)
+        # The view follows later loads, while all layers of one build must see the same rows.
+        conversion[relation] = rows
+    else:
+        rows = _typed_crosswalk(relation, rows) if relation in CROSSWALK_SCHEMAS else rows
+        conversion[relation] = warehouse.publish(relation, rows, conversion.options.run_tag)
+
+
 def _typed_crosswalk(name: str, entries: DataFrame) -> DataFrame:
     return entries.select(*(F.col(field.name).cast(field.dataType) for field in CROSSWALK_SCHEMAS[name]))

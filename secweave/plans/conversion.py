@@ -8,7 +8,6 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 
 from secweave.operators.hierarchy import repeat_copies
-from secweave.operators.skew import spread
 from secweave.plans import mart
 from secweave.plans.class_map import FROM_CLASS_MAP, fill_unknown_class, map_asset_classes, with_target_class
 from secweave.plans.options import Options
@@ -30,6 +29,7 @@ class Conversion:
         self.source = source
         self.options = options or Options()
         self._relations: dict[str, DataFrame] = {}
+        self._assigned: set[str] = set()
         self._recipes: dict[str, Callable[[], DataFrame]] = {
             "stage_securities": self._stage_securities,
             "stage_asset_classes": self._stage_asset_classes,
@@ -47,6 +47,7 @@ class Conversion:
 
     def __setitem__(self, name: str, rows: DataFrame) -> None:
         self._relations[name] = rows
+        self._assigned.add(name)
 
     def __contains__(self, name: str) -> bool:
         return name in self._relations or name in self._recipes or name in self.source
@@ -73,18 +74,22 @@ class Conversion:
         return mart.to_layout(rows, self.options, layout)
 
     def _stage_securities(self) -> DataFrame:
-        return stage_securities(spread(self["securities"]), self.options.strict)
+        return stage_securities(self["securities"], self.options.strict)
 
     def _stage_asset_classes(self) -> DataFrame:
         return repeat_copies(self.placed_classes)
 
     def _map_asset_classes(self) -> DataFrame:
-        return map_asset_classes(self.placed_classes, self["class_crosswalk"], self.options)
+        classes = self["stage_asset_classes"] if "stage_asset_classes" in self._assigned else self.placed_classes
+        return map_asset_classes(classes, self["class_crosswalk"], self.options)
 
     def _map_strategies(self) -> DataFrame:
         return map_strategies(*self._mapping_inputs())
 
     def _securities_mart(self) -> DataFrame:
+        if "map_strategies" in self._assigned:
+            maps = self["map_asset_classes"], self["map_strategies"]
+            return mart.mart_from_maps(self["stage_securities"], *maps, self.options)
         return mart.securities_mart(*self._mapping_inputs())
 
     def _mapping_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame, Options]:

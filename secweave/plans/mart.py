@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from secweave.functions.codes import encode_status, recode_values
 from secweave.operators.columns import TargetColumn, add_audit_columns, conform_schema
-from secweave.operators.lookups import lookup, repeated_keys
+from secweave.operators.lookups import enrich_by_keys, lookup, repeated_keys
+from secweave.operators.skew import is_small, measured
 from secweave.plans import target
-from secweave.plans.class_map import fill_unknown_class, with_target_class
+from secweave.plans.class_map import FROM_CLASS_MAP, fill_unknown_class, with_target_class
 from secweave.plans.options import Options
-from secweave.plans.strategy_map import STRATEGY_TARGETS, map_strategies, with_target_strategy
+from secweave.plans.strategy_map import MAPPED_BY, STRATEGY_TARGETS, best_strategies, with_target_strategy
+from secweave.sources.scratch import materialize
 
 FULL_LAYOUT = (*target.MART_LAYOUT, *target.AUDIT_LAYOUT)
 
@@ -26,18 +28,51 @@ def securities_mart(
 ) -> DataFrame:
     """Convert every staged row. Rows with one id share its strategy, and a null id has none.
 
-    Joining the whole strategy map back by id would shuffle every column of the master. But an id on
-    a single row has that row's own strategy, so only repeated ids need their strategy map row. While
-    those and the class map are small enough to broadcast, nothing but the ids is shuffled.
+    An id on a single row has that row's own strategy, so only repeated ids need their strategy map
+    row. While those and the class map are small enough to broadcast, nothing but the ids is shuffled.
+    Beyond that the mappings are resolved on the key columns, and the wide rows are shuffled once.
     """
-    repeated = lookup(securities, repeated_keys(securities, "security_id"), "security_id", "left_semi", stored=True)
-    agreed = map_strategies(repeated, class_map, strategy_crosswalk, options)
-    agreed = agreed.select("security_id", F.struct(*FROM_STRATEGY_MAP).alias("agreed"))
 
-    rows = with_targets(securities, class_map, strategy_crosswalk, options)
-    rows = lookup(rows, agreed, "security_id", origin=securities)
+    def own_targets(rows: DataFrame) -> DataFrame:
+        return with_targets(rows, class_map, strategy_crosswalk, options)
+
+    def agreed_targets(codes: DataFrame) -> DataFrame:
+        return _agree_within_ids(materialize(own_targets(codes)), codes, options)
+
+    if is_small(_class_targets(class_map)) and is_small(strategy_crosswalk):
+        return to_layout(_agree_within_ids(own_targets(securities), securities, options), options)
+    return to_layout(enrich_by_keys(securities, MAPPED_BY, agreed_targets), options)
+
+
+def mart_from_maps(securities: DataFrame, class_map: DataFrame, strategy_map: DataFrame, options: Options) -> DataFrame:
+    """Convert every staged row by two given maps, so that the mart agrees with them whatever the source now says.
+
+    The class follows the row's own code and the strategy its id. The wide rows are shuffled once at most.
+    """
+    classes = measured(_class_targets(class_map))
+    strategies = measured(strategy_map.select("security_id", *FROM_STRATEGY_MAP))
+
+    def mapped(rows: DataFrame) -> DataFrame:
+        classed = fill_unknown_class(with_target_class(rows, classes), options)
+        return lookup(classed, strategies, "security_id", stored=True, origin=rows)
+
+    if is_small(classes) or is_small(strategies):
+        return to_layout(mapped(securities), options)
+    return to_layout(enrich_by_keys(securities, ["security_id", "asset_class_code"], mapped), options)
+
+
+def _class_targets(class_map: DataFrame) -> DataFrame:
+    return class_map.select("src_asset_class_code", *FROM_CLASS_MAP)
+
+
+def _agree_within_ids(rows: DataFrame, origin: DataFrame, options: Options) -> DataFrame:
+    """Give the rows of a repeated id the best strategy that any of them earns. `origin` is the rows unmapped."""
+    repeated_ids = repeated_keys(origin, "security_id")
+    rivals = lookup(rows, repeated_ids, "security_id", "left_semi", stored=True, origin=origin)
+    agreed = best_strategies(rivals, options).select("security_id", F.struct(*FROM_STRATEGY_MAP).alias("agreed"))
     strategy = F.coalesce("agreed", F.struct(*FROM_STRATEGY_MAP))
-    return to_layout(rows.withColumns({name: strategy[name] for name in FROM_STRATEGY_MAP}), options)
+    rows = lookup(rows, agreed, "security_id", origin=origin)
+    return rows.withColumns({name: strategy[name] for name in FROM_STRATEGY_MAP}).drop("agreed")
 
 
 def convert_independently(

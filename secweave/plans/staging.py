@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from secweave.functions.codes import decode_binary_flag, decode_tristate_flag
-from secweave.operators.columns import cast_columns, clean_text, coalesce_text, normalize_codes
+from secweave.functions.conversions import convert_or_raise, try_convert
+from secweave.functions.text import normalize, trim
+from secweave.operators.columns import cast_columns, clean_text, normalize_codes
 from secweave.operators.hierarchy import place_nodes, repeat_copies
 from secweave.sources.scratch import materialize
 
@@ -63,14 +65,16 @@ def stage_securities(raw: DataFrame, strict: bool = False, keep: Sequence[str] =
     The id is left exactly as written, since other systems know the security by it. Values that do
     not convert become null or, if `strict`, fail the job.
     """
-    rows = normalize_codes(raw, SECURITY_CODES)
-    rows = clean_text(rows, SECURITY_TEXTS)
-    rows = coalesce_text(rows, "security_description", ["sec_desc", "sec_name"])
-    rows = cast_columns(rows, SECURITY_CASTS, strict)
-    rows = rows.withColumns(
-        {"security_id": F.col("sec_id").cast("string"), "is_active": decode_tristate_flag("status_flag")}
-    )
-    return rows.select(*keep, *STAGED_SECURITY_COLUMNS)
+    convert = convert_or_raise if strict else try_convert
+    columns = {
+        "security_id": F.col("sec_id").cast("string"),
+        "security_description": trim(F.coalesce("sec_desc", "sec_name")),
+        "is_active": decode_tristate_flag("status_flag"),
+        **{name: normalize(source) for name, source in SECURITY_CODES.items()},
+        **{name: trim(source) for name, source in SECURITY_TEXTS.items()},
+        **{name: convert(*conversion) for name, conversion in SECURITY_CASTS.items()},
+    }
+    return raw.select(*keep, *(columns[name].alias(name) for name in STAGED_SECURITY_COLUMNS))
 
 
 def stage_updates(raw: DataFrame, strict: bool = False) -> DataFrame:

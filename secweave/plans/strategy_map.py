@@ -14,6 +14,9 @@ from secweave.plans.options import Options
 
 STRATEGY_TARGETS = ["tgt_strategy_code", "tgt_strategy_desc"]
 
+# All that the mappings look at in a staged security.
+MAPPED_BY = ["security_id", "asset_class_code", "sub_asset_class_code"]
+
 # An entry's columns, in the order in which they decide between rivals.
 _ENTRY = ["mapping_priority", *STRATEGY_TARGETS]
 
@@ -60,8 +63,12 @@ def with_target_strategy(classed: DataFrame, crosswalk: DataFrame, options: Opti
 
 def map_strategies(securities: DataFrame, class_map: DataFrame, crosswalk: DataFrame, options: Options) -> DataFrame:
     """Give every security id one target strategy: the best that any of its staged rows earns."""
-    codes = securities.select("security_id", "asset_class_code", "sub_asset_class_code")
-    rows = with_target_strategy(with_target_class(codes, class_map), crosswalk, options)
+    classed = with_target_class(securities.select(MAPPED_BY), class_map)
+    return best_strategies(with_target_strategy(classed, crosswalk, options), options)
+
+
+def best_strategies(rows: DataFrame, options: Options) -> DataFrame:
+    """The strategy map of rows that have been through `with_target_strategy`."""
     method = F.col("strategy_mapping_method")
     rows = fill_unknown_class(rows, options)
     rows = fill_defaults(rows, {"tgt_asset_class_code": target.FALLBACK_CLASS_CODE}, where=method != target.DIRECT)

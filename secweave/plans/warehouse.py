@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secweave.operators.lookups import union_tiers
-from secweave.sources.catalog import create_schema, create_view
+from secweave.sources.catalog import create_schema, create_view, parquet_table, qualified, select_list
 from secweave.sources.files import Folder
 from secweave.sources.tables import StoredTable, materialize_view
 
@@ -23,39 +23,58 @@ LAYER_OF = {
     "securities_mart": "marts",
 }
 LAYERS = tuple(dict.fromkeys(LAYER_OF.values()))
-VIEW_LAYER = "staging"
+
+# The one relation that is never stored: it cleans the raw master row for row, as that is read.
+LIVE_VIEW = "stage_securities"
+
+
+def key_counts(rows: DataFrame) -> list[Column]:
+    """Aggregates that count the rows, and the distinct and null values of their first column."""
+    key = rows[0]
+    return [
+        F.count("*").alias("row_count"),
+        F.count_distinct(key).alias("distinct_keys"),
+        F.count_if(key.isNull()).alias("null_keys"),
+    ]
 
 
 class Warehouse:
     """Published relations by name: `warehouse["securities_mart"]`.
 
-    Tables are stored under `<root>/<layer>/<relation>`. With a `namespace`, SQL users find them as
-    `<namespace>_<layer>.<relation>`, a name that moves to new data only once it is complete.
-    Staging stores nothing; its relations are views of the session, `<namespace>_staging_<relation>`.
+    They are stored under `<root>/<layer>/<relation>`. With a `namespace`, any later session finds them
+    as the views `<namespace>_<layer>.<relation>`, names that move to new data only once it is complete;
+    `staging_schema` overrides the schema of that layer. The staged securities are a view of the raw
+    table and follow it. The staged classes rest on their stored flattening, which takes several passes.
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, namespace: str | None = None, staging_schema: str | None = None
+    ):
         self.spark = spark
         self.root = Folder(spark, str(root)).absolute
         self.namespace = namespace
+        self._schemas = {layer: f"{namespace}_{layer}" for layer in LAYERS if namespace}
+        if staging_schema:
+            self._schemas["staging"] = staging_schema
         self._tables = {
             relation: StoredTable(spark, f"{self.root}/{layer}/{relation}")
             for relation, layer in LAYER_OF.items()
-            if layer != VIEW_LAYER
+            if relation != LIVE_VIEW
         }
+        self._session_view = f"warehouse_{sha256(self.root.encode()).hexdigest()[:12]}_{LIVE_VIEW}"
 
     def __contains__(self, relation: str) -> bool:
         if self.stores(relation):
             return self._tables[relation].exists()
-        return relation in LAYER_OF and self.spark.catalog.tableExists(self._view_name(relation))
+        return relation == LIVE_VIEW and self.spark.catalog.tableExists(self._view_name())
 
     def __getitem__(self, relation: str) -> DataFrame:
         if self.stores(relation):
             return self._tables[relation].read()
-        return self.spark.table(self._view_name(relation))
+        return self.spark.table(self._view_name())
 
     def stores(self, relation: str) -> bool:
-        """Whether the relation is kept as a table rather than as a view."""
+        """Whether the relation has stored rows of its own."""
         return relation in self._tables
 
     def holds(self, relation: str, run: str) -> bool:
@@ -64,36 +83,41 @@ class Warehouse:
         return latest is not None and latest.tag == run
 
     def publish(self, relation: str, rows: DataFrame, run: str = "") -> DataFrame:
-        """Replace the relation in full and return it as published."""
-        if not self.stores(relation):
-            return materialize_view(rows, self._view_name(relation))
+        """Replace a stored relation in full and return it as published."""
         self._tables[relation].replace(rows, run)
         return self.announce(relation)
 
+    def publish_view(self, staged: DataFrame, raw_table: str | None) -> DataFrame:
+        """Publish the staged securities, a projection of the raw table with that SQL name, and return the view.
+
+        Without such a name or a staging schema, the view lasts only as long as the session.
+        """
+        if raw_table and self._name(LIVE_VIEW, raw_table, select_list(staged)):
+            self.spark.catalog.dropTempView(self._session_view)
+            return self[LIVE_VIEW]
+        return materialize_view(staged, self._session_view)
+
     def announce(self, relation: str) -> DataFrame:
         """Point the catalog at the stored table, and return the table."""
         table = self._tables[relation]
-        if self.namespace:
-            layer = LAYER_OF[relation]
-            create_schema(self.spark, f"{self.namespace}_{layer}", f"{self.root}/{layer}")
-            create_view(self.spark, f"{self.namespace}_{layer}", relation, table.latest().path)
+        self._name(relation, parquet_table(table.latest().path))
         return table.read()
 
+    def _name(self, relation: str, table: str, columns: str = "*") -> bool:
+        layer = LAYER_OF[relation]
+        if layer in self._schemas:
+            create_schema(self.spark, self._schemas[layer], f"{self.root}/{layer}")
+            create_view(self.spark, self._schemas[layer], relation, table, columns)
+        return layer in self._schemas
+
     def inventory(self) -> DataFrame:
         """One row per published relation: its rows, and the distinct and null values of its first column."""
         return union_tiers(*(self._describe(relation) for relation in LAYER_OF if relation in self))
 
     def _describe(self, relation: str) -> DataFrame:
         rows = self[relation]
-        key = rows[0]
-        return rows.agg(
-            F.lit(LAYER_OF[relation]).alias("layer"),
-            F.lit(relation).alias("relation"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(key).alias("distinct_keys"),
-            F.count_if(key.isNull()).alias("null_keys"),
-        )
-
-    def _view_name(self, relation: str) -> str:
-        prefix = self.namespace or "warehouse_" + sha256(self.root.encode()).hexdigest()[:12]
-        return f"{prefix}_{VIEW_LAYER}_{relation}"
+        return rows.agg(F.lit(LAYER_OF[relation]).alias("layer"), F.lit(relation).alias("relation"), *key_counts(rows))
+
+    def _view_name(self) -> str:
+        is_lasting = "staging" in self._schemas and not self.spark.catalog.tableExists(self._session_view)
+        return qualified(self._schemas["staging"], LIVE_VIEW) if is_lasting else self._session_view

@@ -8,12 +8,22 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from secweave.plans import build, quarantine, staging
+from secweave.operators.lookups import union_tiers
+from secweave.plans import build, nightly, quarantine, staging
 from secweave.plans.conversion import Conversion
 from secweave.plans.incremental import IncrementalMart, SecurityMaster
 from secweave.plans.options import Options
-from secweave.plans.warehouse import Warehouse
-from secweave.queries.context import RUN_TIME, new_namespace, new_warehouse, open_conversion
+from secweave.plans.warehouse import Warehouse, key_counts
+from secweave.queries.context import (
+    LATER_RUN_TIME,
+    RUN_TIME,
+    load_updates,
+    new_namespace,
+    new_warehouse,
+    open_conversion,
+    raw_copy,
+)
+from secweave.session import local_frame
 from secweave.sources.raw import FolderSource
 from secweave.sources.scratch import scratch_folder
 from secweave.streaming.replay import message_batches
@@ -35,12 +45,34 @@ def stage_securities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw master through the catalog, clean and type it row for row, and publish it as a view."""
     warehouse = new_warehouse(spark, new_namespace())
     source = FolderSource(spark, data_dir).attach(f"{warehouse.namespace}_raw", ["securities"], f"{warehouse.root}/raw")
-    return warehouse.publish("stage_securities", Conversion(source)["stage_securities"])
+    return warehouse.publish_view(Conversion(source)["stage_securities"], source.sql_name("securities"))
 
 
 def stage_asset_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cleaned taxonomy as a view, each class with its root, name path and depth."""
-    return _publish(spark, data_dir, "stage_asset_classes")
+    classes = open_conversion(spark, data_dir)["stage_asset_classes"]
+    return new_warehouse(spark, new_namespace()).publish("stage_asset_classes", classes)
+
+
+def publish_staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both staging views, and describe them from new sessions before and after a load of the raw master."""
+    raw, schema = raw_copy(spark, data_dir, "securities", "asset_classes"), f"{new_namespace()}_staging"
+    build.publish_staging(raw, Warehouse(spark, scratch_folder(spark), staging_schema=schema), Options(RUN_TIME))
+
+    def describe(phase: str) -> DataFrame:
+        reader, newest = spark.newSession(), F.max("loaded_at").alias("newest_loaded_at")
+        views = {name: reader.table(f"{schema}.{name}") for name in ("stage_securities", "stage_asset_classes")}
+        described = union_tiers(
+            *(
+                view.agg(F.lit(phase).alias("phase"), F.lit(name).alias("relation"), *key_counts(view), newest)
+                for name, view in views.items()
+            )
+        )
+        return local_frame(spark, described.collect(), described.schema)
+
+    published = describe("published")
+    load_updates(raw, data_dir)
+    return published.union(describe("after_load"))
 
 
 def map_asset_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +104,22 @@ def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return reopened.inventory()
 
 
+def build_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the delivered securities and taxonomy files, rebuild and test every layer, and return the mart."""
+    source, warehouse = FolderSource(spark, data_dir), new_warehouse(spark)
+    _report(nightly.build_from_deliveries(source, source["feed_files"], warehouse, Options(LATER_RUN_TIME)))
+    return warehouse["securities_mart"]
+
+
+def mart_from_published_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both maps, load the change messages into the raw master, and build only the mart, by those maps."""
+    raw = raw_copy(spark, data_dir, "securities", "asset_classes", *build.CROSSWALK_SCHEMAS)
+    warehouse = new_warehouse(spark)
+    build.publish_layers(raw, warehouse, Options(RUN_TIME), last_layer="mappings")
+    load_updates(raw, data_dir)
+    return build.rebuild_mart(raw, warehouse, Options(LATER_RUN_TIME))
+
+
 def crosswalk_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a build, switch to the revised class crosswalk a day later, and return the refreshed mart."""
     source, warehouse = FolderSource(spark, data_dir), new_warehouse(spark)

@@ -3,14 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from secweave.plans.build import publish_layers
+from secweave.plans.build import open_build, publish_layers
+from secweave.plans.conversion import Conversion
+from secweave.plans.options import Options
+from secweave.plans.warehouse import Warehouse
 from secweave.quality import checks, freshness, rules, suites
 from secweave.quality.runner import run_suite
 from secweave.quality.suites import MART, RAW_SECURITIES, STAGED_SECURITIES
-from secweave.quality.summaries import summarize_run
-from secweave.quality.validation import Run, validate
-from secweave.queries.context import RUN_TIME, TODAY, new_warehouse, open_conversion
+from secweave.quality.summaries import categorize_checks, summarize_run
+from secweave.quality.validation import Run, as_history, record, validate
+from secweave.queries.context import (
+    LATER_RUN_TIME,
+    RUN_TIME,
+    TODAY,
+    load_updates,
+    new_namespace,
+    new_warehouse,
+    open_conversion,
+    raw_copy,
+)
+from secweave.session import local_frame
+from secweave.sources.csv_feeds import FEEDS
+from secweave.sources.raw import FolderSource
 from secweave.sources.scratch import scratch_folder
 
 EXPECTATION_COLUMNS = ["kind", "subject", "category", "status", "failures", "observed"]
@@ -52,9 +68,16 @@ def _expect(spark: SparkSession, data_dir: str, suite: list[checks.Check], *extr
     return run_suite(open_conversion(spark, data_dir), suite).select(*EXPECTATION_COLUMNS, *extra)
 
 
+def _with_published_mart(spark: SparkSession, data_dir: str) -> Conversion:
+    """Several jobs of a suite read the mart, so it is built once."""
+    layers = open_conversion(spark, data_dir)
+    layers[MART] = new_warehouse(spark).publish(MART, layers[MART])
+    return layers
+
+
 def run_declared_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the thirty tests on the keys and codes of the sources, staging, the class map and the mart."""
-    results = run_suite(open_conversion(spark, data_dir), suites.declared_tests())
+    results = run_suite(_with_published_mart(spark, data_dir), suites.declared_tests())
     return results.select("relation", "kind", "subject", "status", "failures")
 
 
@@ -85,14 +108,12 @@ def validate_strategy_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the mart has the target's columns and codes, and none of the source's."""
-    return _expect(spark, data_dir, suites.mart_checks())
+    return run_suite(_with_published_mart(spark, data_dir), suites.mart_checks()).select(EXPECTATION_COLUMNS)
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the mart, then compare its rows and ids with those of the source and of staging."""
-    layers = open_conversion(spark, data_dir)
-    layers[MART] = new_warehouse(spark).publish(MART, layers[MART])
-    results = run_suite(layers, suites.reconciliation_checks())
+    results = run_suite(_with_published_mart(spark, data_dir), suites.reconciliation_checks())
     return results.select("check_name", "left_rows", "right_rows", "failures", "status")
 
 
@@ -103,6 +124,28 @@ def validate_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_run(validate(spark, layers, scratch_folder(spark), Run("master", RUN_TIME)))
 
 
+def validate_published_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a build and let its source move on; then run all 89 checks from a new session, rebuilding nothing."""
+    raw, built = raw_copy(spark, data_dir, *FEEDS), new_warehouse(spark, new_namespace())
+    publish_layers(raw, built, Options(RUN_TIME))
+    load_updates(raw, data_dir)
+
+    auditor = spark.newSession()
+    layers = open_build(FolderSource(auditor, raw.folder), Warehouse(auditor, built.root, built.namespace))
+    suite = [
+        *(check.named(f"{check.relation}:{check.kind}:{check.subject}") for check in suites.declared_tests()),
+        *(check.named(check.title or f"{check.kind}:{check.subject}") for check in suites.expectations()),
+    ]
+    found = run_suite(layers, suite)
+    results = as_history(local_frame(spark, found.collect(), found.schema), Run("master", LATER_RUN_TIME))
+    # Declared tests are categorised by their names, as in the reports on the history.
+    own_category = F.when(F.col("runner") != "declared", F.col("category"))
+    results = categorize_checks(results.withColumn("category", own_category))
+    record(results, scratch_folder(spark), Run("master", LATER_RUN_TIME))
+    observed = F.col("message").alias("observed")
+    return results.select("suite", "check_name", "category", "status", "failures", observed, "details")
+
+
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn about each source table whose newest load is over a day old, and fail it after two."""
     return freshness.source_freshness(open_conversion(spark, data_dir), RUN_TIME)

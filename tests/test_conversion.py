@@ -16,7 +16,7 @@ from secweave.sources import schemas
 from secweave.sources.raw import FolderSource
 from tests import book
 from tests.book import security
-from tests.support import bag, plan_of, records
+from tests.support import bag, plan_nodes, plan_of, records
 
 SECURITIES = [
     security("direct", "home", " growth"),
@@ -144,8 +144,28 @@ def test_strict_taxonomy_stops_on_a_bad_value_of_an_unreachable_class(spark):
         stage_asset_classes(raw, strict=True)
 
 
-def test_mart_never_shuffles_the_wide_rows_and_stays_in_the_jvm(spark, data_root):
-    plan = plan_of(Conversion(FolderSource(spark, data_root / "sf0.01"))["securities_mart"])
+def test_assigned_layers_decide_what_follows_them(spark):
+    source = book.tables(spark, security("a", "SMALL"))
+    original, revised = Conversion(source), Conversion(source)
+    revised["stage_asset_classes"] = original["stage_asset_classes"].replace("SHARES", "JUNK", "top_level_code")
+    revised["map_strategies"] = original["map_strategies"].replace("T3", "BY HAND")
+    assert bag(revised["securities_mart"], "ASSET_CLASS_CODE", "STRATEGY_CODE") == bag([("FIHY", "BY HAND")])
+
+
+@pytest.mark.parametrize("from_strategy_map", [False, True])
+def test_mart_shuffles_the_wide_rows_once_when_nothing_is_small(
+    spark, data_root, large_plans, fixed_plans, from_strategy_map
+):
+    layers = Conversion(FolderSource(spark, data_root / "sf0.001"))
+    if from_strategy_map:
+        layers["map_strategies"] = layers["map_strategies"]
+    shuffles = [node for node in plan_nodes(layers["securities_mart"]) if node.nodeName() == "Exchange"]
+    assert sum("security_description" in node.schema().toDDL() for node in shuffles) == 1
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_mart_never_shuffles_the_wide_rows_and_stays_in_the_jvm(spark, data_root, size):
+    plan = plan_of(Conversion(FolderSource(spark, data_root / size))["securities_mart"])
     from_wide_scan_to_result = plan[: plan.index("FileScan")]
     assert "sec_desc" in from_wide_scan_to_result and "Exchange" not in from_wide_scan_to_result
     assert "Python" not in plan and "Cartesian" not in plan and "NestedLoop" not in plan

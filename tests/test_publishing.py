@@ -8,18 +8,21 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from secweave.plans import build
+from secweave.plans import build, nightly
 from secweave.plans.conversion import Conversion
 from secweave.plans.incremental import IncrementalMart, SecurityMaster
 from secweave.plans.options import Options
 from secweave.plans.staging import stage_updates
 from secweave.plans.warehouse import Warehouse
+from secweave.queries.validation import validate_published_build
 from secweave.session import local_frame
 from secweave.sources import schemas
+from secweave.sources.raw import FolderSource
+from secweave.sources.scratch import scratch_scope
 from secweave.sources.tables import KeyedTable, StoredTable
 from tests import book
 from tests.book import message, security
-from tests.support import bag, records
+from tests.support import bag, plan_nodes, records
 
 
 def writes_per_table(root) -> dict[str, int]:
@@ -56,6 +59,69 @@ def test_merges_store_only_their_rows_and_survive_compaction(spark, tmp_path):
     assert [table.read_commits(commit).count() for commit in table.current()] == [4, 1]
 
 
+def test_small_batches_neither_read_nor_rewrite_a_large_table(spark, tmp_path, fixed_plans):
+    table = KeyedTable(spark, tmp_path, ["id"], compact_after=2)
+    table.upsert(spark.range(1_000_000).withColumn("version", F.lit(0)))
+    for version, first in enumerate([7, 8, 9], 1):
+        table.upsert(spark.range(first, first + 2).withColumn("version", F.lit(version)), str(version))
+    assert [(commit.number, commit.kind) for commit in table.current()] == [(1, "full"), (6, "fold")]
+    assert bag(table.read().where("version > 0")) == bag([(7, 1), (8, 2), (9, 3), (10, 3)])
+
+    found = table.read_keys(spark.range(8, 9))
+    assert found.collect() == [(8, 2)]
+    scans = [node for node in plan_nodes(found) if node.nodeName().startswith("Scan parquet")]
+    assert 0 < sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 50_000
+
+
+def test_staging_views_outlast_the_scratch_files_and_follow_the_raw_master(spark, tmp_path):
+    raw, tables = FolderSource(spark, tmp_path / "it's raw"), book.tables(spark, security("a", "\u3000home"))
+    for name in ("securities", "asset_classes"):
+        raw.append(name, tables[name])
+    for _ in range(2):
+        with scratch_scope():
+            build.publish_staging(raw, Warehouse(spark, tmp_path / "built", staging_schema="lasting"), Options())
+    raw.append("securities", records(spark, schemas.SECURITIES, security("b", price_amt=" 1e2", price_dt="2026")))
+
+    reader = spark.newSession()
+    staged = reader.table("lasting.stage_securities").select("asset_class_code", "latest_price", "price_date")
+    assert bag(staged) == bag([("HOME", None, None), (None, 100, None)])
+    assert bag(reader.table("lasting.stage_asset_classes")) == bag(Conversion(tables)["stage_asset_classes"])
+
+
+def test_nightly_build_takes_the_latest_file_of_each_key_whatever_the_order(spark, tmp_path):
+    def delivery(name: str, day: int, *lines: str) -> tuple:
+        content = "\n".join([",".join(schemas.SECURITIES.names), *(line + "," * 21 for line in lines), "cut short"])
+        return "securities", name, book.NOON + timedelta(day), content
+
+    newest, older = delivery("a.csv", 2, "x,New", "x,New", ",No id"), delivery("z.csv", 1, "x,Late", "y,Added")
+    source, warehouse = book.tables(spark, security("x"), security("x "), security(None)), Warehouse(spark, tmp_path)
+    for files in ([newest], [older, newest]):
+        inbox = local_frame(spark, files, "feed string, file_name string, delivered_at timestamp, content string")
+        assert nightly.build_from_deliveries(source, inbox, warehouse, Options(book.NOON)).count() == 30
+
+    assert bag(warehouse["securities_mart"], "SECURITY_ID", "SECURITY_NAME") == bag(
+        [("x", "New"), ("x", "New"), ("y", "Added"), ("x ", None), (None, None)]
+    )
+    kept = tmp_path / "raw" / "securities"
+    unkeyed, rejects = (StoredTable(spark, kept / name).read() for name in ("unkeyed", "rejects"))
+    assert bag(unkeyed, "file_name", "sec_name") == bag([("a.csv", "No id")])
+    assert bag(rejects, "file_name", "line") == bag([("a.csv", "cut short"), ("z.csv", "cut short")])
+
+
+def test_stored_build_is_found_behind_its_source_and_not_rebuilt(spark, data_root):
+    folder = FolderSource(spark, data_root / "sf0.001")
+    built, loaded = folder["securities"].count(), folder["security_updates"].count()
+    results = {(row.suite, row.check_name): row for row in validate_published_build(spark, folder.folder).collect()}
+    assert len(results) == 89 and all(row.status != "error" and row.details is not None for row in results.values())
+
+    behind = results["run_declared_tests", "securities_mart:equal_rowcount:*"]
+    assert (behind.category, behind.status, behind.failures) == ("Reconciliation", "fail", loaded)
+    assert str(built) in behind.observed and str(built + loaded) in behind.observed
+    assert results["validate_staged_securities", "equal_rowcount:*"].status == "pass"
+    assert results["run_declared_tests", "securities_mart:not_empty:CUSIP"].category == "Other"
+    assert sum(bool(row.details) for row in results.values()) == 6
+
+
 def test_stopped_build_resumes_and_a_refresh_rebuilds_only_dependants(spark, tmp_path):
     source = book.tables(spark, security("a", "HOME"), security("b", "SMALL", "VALUE"))
     build.publish_layers(source, Warehouse(spark, tmp_path, "resumed"), Options(book.NOON), last_layer="mappings")
@@ -65,16 +131,18 @@ def test_stopped_build_resumes_and_a_refresh_rebuilds_only_dependants(spark, tmp
     results = build.build(source, warehouse, Options(book.NOON), resume=True)
     statuses = bag(results, "status")
     assert statuses.total() == 30 and statuses["fail",] and not statuses["error",]
-    assert list(writes_per_table(tmp_path).values()) == [1] * 5
+    assert list(writes_per_table(tmp_path).values()) == [1] * 6
     outcome = "SELECT SECURITY_ID, ASSET_CLASS_CODE, STRATEGY_CODE FROM resumed_marts.securities_mart"
     assert bag(spark.sql(outcome)) == bag([("a", "EQD", "T1"), ("b", "EQI", "T1")])
-    assert spark.catalog.getTable("resumed_staging_stage_securities").isTemporary
+    assert warehouse["stage_securities"].count() == 2
+    assert spark.newSession().catalog.getTable("resumed_staging.stage_asset_classes").tableType == "VIEW"
 
     revised = source["class_crosswalk"].where("src_asset_class_code <> 'HOME'")
     results = build.refresh_crosswalk(source, warehouse, "class_crosswalk", revised, Options(book.NOON + timedelta(1)))
     assert set(bag(results, "relation")) == {("securities_mart",)}
     assert bag(spark.sql(outcome)) == bag([("a", "EQI", "T3"), ("b", "EQI", "T1")])
-    assert [name for name, writes in writes_per_table(tmp_path).items() if writes == 1] == ["strategy_crosswalk"]
+    untouched = {name for name, writes in writes_per_table(tmp_path).items() if writes == 1}
+    assert untouched == {"strategy_crosswalk", "stage_asset_classes"}
 
     revised = source["strategy_crosswalk"].where("src_strategy_code <> 'VALUE'")
     build.refresh_crosswalk(source, warehouse, "strategy_crosswalk", revised, Options(book.NOON + timedelta(2)))

@@ -24,6 +24,10 @@ WITH_MANY_TIES = """
     classification_period_faults classify_updates_as_of golden_security_records check_failure_streaks check_regressions
 """.split()
 
+WITH_OTHER_PLANS_WHEN_LARGE = """
+    securities_mart mart_from_published_maps security_attribute_history check_failure_streaks stream_quality_windows
+""".split()
+
 JOBS_BY_TABLES = {"untidy": SPECIFIED_JOBS, "empty": WITH_NO_ROWS, "crowded": WITH_MANY_TIES}
 CASES = [(tables, name) for tables, names in JOBS_BY_TABLES.items() for name in names]
 
@@ -49,7 +53,7 @@ def test_job_returns_what_its_sql_states(comparisons, case):
     comparisons[case].result()
 
 
-@pytest.mark.parametrize("name", ["securities_mart", "security_attribute_history", "check_failure_streaks"])
+@pytest.mark.parametrize("name", WITH_OTHER_PLANS_WHEN_LARGE)
 def test_plans_for_large_tables_give_the_same_rows(spark, data_root, large_plans, name):
     assert_meets_specification(spark, name, data_root / "sf0.001")
 
