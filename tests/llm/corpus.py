@@ -12,7 +12,7 @@ from secweave.session import local_frame
 
 SYLLABLES = "ba be do du fa gi ka ko la li me mu na ne po ra ri sa so ta ti vu wa zo".split()
 
-ODD_TEXTS = [None, "", " \t\r\n", "?!", "x", "日本語の文章 😀", "a\x00b\x85c d"]
+ODD_TEXTS = [None, "", " \t\r\n", "?!", "x", "日本語の文章 😀", "a\x00b\x85c\u00a0d"]
 
 # Names that the operators use for their own working columns, and some that need quoting.
 CLASHING_NAMES = (

@@ -53,7 +53,8 @@ def test_findings_equal_a_full_search_even_where_hashes_collide(spark, monkeypat
     texts = [*ODD_TEXTS, "émile", "ÉMILE"]
     for _ in range(150):
         quotes = [rng.choice(passages)[rng.choice([0, 0, 1, 12]) :] + prose(rng, rng.randrange(3)) for _ in range(3)]
-        texts.append("".join(rng.choice([str, str.title])(word) + rng.choice([" ", ",\n", "_"]) for word in sum(quotes, [])))
+        spellings = (rng.choice([word, word.title()]) for quote in quotes for word in quote)
+        texts.append("".join(word + rng.choice([" ", ",\n", "_"]) for word in spellings))
     found = find_contamination(documents(spark, texts), benchmark(spark, items))
     assert by_id(found, "n_words", "n_hit", "item_ids") == [search_every_window(text, items) for text in texts]
     assert_no_python(found)

@@ -62,7 +62,8 @@ def test_near_duplicates(spark, folder):
 
 
 def test_toxicity(spark, data_root):
-    scored = result(queries.toxicity, spark, data_root / "sf0.1").join(table(data_root / "sf0.1", "labels"), how="inner")
+    largest = data_root / "sf0.1"
+    scored = result(queries.toxicity, spark, largest).join(table(largest, "labels"), how="inner")
     flagged = scored[scored.held_out].groupby("toxic").predicted.mean()
     assert flagged[0] < 0.005 and flagged[1] > 0.9
 
@@ -131,3 +132,10 @@ def test_run_leaves_files_that_decode_to_the_texts(spark, folder, tmp_path):
 def test_every_stage_takes_an_empty_table(spark, planted):
     nothing = local_frame(spark, [], DOCUMENTS)
     assert all(stage(spark, nothing, planted[0]).isEmpty() for _, stage in corpus_pipeline.STAGES)
+
+
+def test_bytes_that_are_not_utf_8_stop_no_stage(spark, planted):
+    # The text is corrupted on purpose.
+    broken = local_frame(spark, [(1, b"ba \xff\xfe be \xe6", "a")], "doc_id long, text binary, source string")
+    docs = materialize(broken.withColumn("text", broken.text.cast("string")))
+    assert [stage(spark, docs, planted[0]).count() for _, stage in corpus_pipeline.STAGES] == [1] * 5

@@ -41,9 +41,11 @@ def test_held_out_texts_get_their_language_however_little_was_learned_of_it(spar
 
 def test_mixture_is_estimated_from_the_whole_text(spark, model):
     rng = random.Random(2)
-    mixed = " ".join(written_in(name, n_words, rng) for name, n_words in [("east", 10_000), ("south", 30_000), ("north", 60_000)])
+    parts = {"east": 10_000, "south": 30_000, "north": 60_000}
+    mixed = " ".join(written_in(name, n_words, rng) for name, n_words in parts.items())
     stray_word = written_in("north", 2000, rng) + " кани"
-    (main, shares), (_, alone) = by_id(identify_languages(documents(spark, [mixed, stray_word]), model), "lang_pred", "languages")
+    found = identify_languages(documents(spark, [mixed, stray_word]), model)
+    (main, shares), (_, alone) = by_id(found, "lang_pred", "languages")
     assert main == "north" and shares == pytest.approx({"east": 0.1, "south": 0.3, "north": 0.6}, abs=0.02)
     assert alone == {"north": 1.0}
 
@@ -54,7 +56,7 @@ def test_more_words_give_more_confidence(spark, model):
 
 
 def test_texts_without_letters_are_undetermined(spark, model):
-    rows = [(None, None), (1, ""), (1, ""), (2, "12 ?! ́"), (3, "日本語")]
+    rows = [(None, None), (1, ""), (1, ""), (2, "12 ?! \u0301"), (3, "日本語")]
     found = identify_languages(cluttered(with_ids(spark, rows)), model)
     *undetermined, (unknown_script, _) = by_id(found, "lang_pred", "score")
     assert undetermined == [("und", 0.0)] * 4 and unknown_script in SYLLABLES

@@ -37,11 +37,12 @@ def test_accumulate_gives_running_sums_and_maxima(spark):
     rng = random.Random(1)
     arrays = [[rng.randrange(50) for _ in range(size)] for size in (0, 1, 2, 3, 4, 5, 8, 9, 64, 1000)]
     rows = local_frame(spark, ((array,) for array in arrays), "a array<int>")
-    for array, sums, maxima in rows.select("a", accumulate(rows.a, operator.add), accumulate(rows.a, F.greatest)).collect():
+    scanned = rows.select("a", accumulate(rows.a, operator.add), accumulate(rows.a, F.greatest))
+    for array, sums, maxima in scanned.collect():
         assert (sums, maxima) == (list(itertools.accumulate(array)), list(itertools.accumulate(array, max)))
 
 
-@given(st.lists(st.text("ab É1.\t\n\x0b\x1c ", max_size=12), min_size=1, max_size=6))
+@given(st.lists(st.text("ab É1.\t\n\x0b\x1c\u00a0", max_size=12), min_size=1, max_size=6))
 def test_words_are_split_as_a_regular_expression_would(texts):
     assert spelled(Words.between_spaces(pa.array(texts))) == [re.findall(r"[^ \t-\r]+", text) for text in texts]
     assert spelled(Words.of_letters(pa.array(texts))) == [re.findall("[abé]+", text.lower()) for text in texts]

@@ -65,7 +65,7 @@ def test_damage_is_noticed():
 def test_files_hold_what_the_tokenizer_gives_for_whole_texts(spark, tmp_path, monkeypatch, many_partitions, vocabulary):
     monkeypatch.setattr(token_files, "SEGMENT_TEXT_BYTES", 2000)
     rng = random.Random(0)
-    pieces = ["It's", "'S", "ΟΔΟΣ", "İ", "e", "́", "12", "...", "<|endoftext|>", " ", "\x1c", *" \n\t "]
+    pieces = ["It's", "'S", "ΟΔΟΣ", "İ", "e", "\u0301", "12", "...", "<|endoftext|>", "\u2003", "\x1c", *" \n\t "]
     texts = ["".join(rng.choices(pieces, k=40)) for _ in range(200)] + [" ".join(prose(rng, 60_000)), *ODD_TEXTS]
     rows = list(enumerate(texts))
     write_token_files(with_ids(spark, rng.sample(rows, len(rows))), str(tmp_path), tokenizer_file(vocabulary), END)

@@ -63,13 +63,14 @@ def test_margin_is_per_word_and_reads_to_the_end(spark, model):
     rng = random.Random(3)
     toxic, long_start = text_of_class(True, rng, 800), text_of_class(False, rng, 40_000)
     texts = [toxic, f"{toxic} " * 50, long_start, long_start + " grobnik ba" * 2000]
-    (once, _), (often, _), (_, clean), (_, spoilt) = by_id(score_toxicity(documents(spark, texts), model), "margin", "predicted")
+    scored = score_toxicity(documents(spark, texts), model)
+    (once, _), (often, _), (_, clean), (_, spoilt) = by_id(scored, "margin", "predicted")
     assert often == pytest.approx(once, rel=0.05) and (clean, spoilt) == (0, 1)
 
 
 def test_copies_of_one_toxic_text_do_not_taint_its_harmless_words(spark):
     rng = random.Random(4)
-    (texts, labels), harmless = training_set(rng), " ".join(f"plain{index}" for index in range(80))
+    (texts, labels), harmless = training_set(rng), " ".join(f"plain{word}" for word in prose(rng, 80))
     copies = [f"{harmless} grobnik snarfle {rng.choice(prose(rng, 9))}" for _ in range(400)]
     fitted = fit_toxicity(documents(spark, texts + copies), labelled(spark, labels + [1] * 400), max_examples=1000)
     assert by_id(score_toxicity(documents(spark, [harmless, copies[0]]), fitted), "predicted") == [0, 1]

@@ -39,7 +39,8 @@ def test_verdicts_equal_those_of_trying_every_rule(spark, large_plans, many_part
         return "".join(["/", *rng.choices("x/😀.", k=4)][: rng.randrange(6)])
 
     rules = [(host(), path(), rng.choice(["allow", "block"])) for _ in range(150)]
-    urls = [f"http://{rng.choice([str, str.upper])(host())}{path()}{rng.choice(['', '?q=/x', '#/x'])}" for _ in range(1500)]
+    endings = rng.choices(["", "?q=/x", "#/x"], k=1500)
+    urls = [f"http://{rng.choice([host(), host().upper()])}{path()}{ending}" for ending in endings]
     urls += [None, None, "", "a/x", "http://", "://a", "http://a?u=ftp://ab/", "http://.a/", "http://a./", *urls[:5]]
     urls += ["http://a/" + "x" * 100_000]
     judged = judge_urls(pages(spark, urls), local_frame(spark, rules, RULE_SCHEMA), bare_hosts=False)
@@ -48,7 +49,8 @@ def test_verdicts_equal_those_of_trying_every_rule(spark, large_plans, many_part
 
 
 def test_disguised_hosts_and_odd_rules(spark):
-    rules = [("Bad.Example.", None, "block"), ("bad.example", "", "allow"), (None, "/", "block"), ("example", "/", None)]
+    rules = [("Bad.Example.", None, "block"), ("bad.example", "", "allow")]
+    rules += [(None, "/", "block"), ("example", "/", None)]
     blocked = ["http://bad.example:8080/", "http://good.example@x.bad.example./a", "http://bad.example"]
     unruled = ["http://notbad.example/", "http://bad.example@good.example/", None]
     judged = judge_urls(cluttered(pages(spark, blocked + unruled)), local_frame(spark, rules, RULE_SCHEMA), "review")
