@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from secweave.llm.expressions import let, lower_ascii
+from secweave.llm.expressions import count_words, let, lower_ascii
 from secweave.llm.frames import attach, private_name, split_by_keys, text_of
 from secweave.operators.lookups import lookup
 from secweave.sources.scratch import materialize, materialize_counting
 
-# All of ASCII but letters and digits separates words.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# All of ASCII but letters and digits separates words. Java tests listed characters faster than ranges.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 GAP, WORD = f"[{SEPARATORS}]+", f"[^{SEPARATORS}]+"
 
 WINDOW_WORDS = 10
@@ -35,7 +35,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     """
     findings = _findings(docs, benchmark, window_words)
     nothing = {name: F.array().cast(findings.schema[name].dataType) for name in ("spans", "item_ids")}
-    counted = docs.withColumn("n_words", F.regexp_count(text_of(), F.lit(WORD)).cast("long"))
+    counted = docs.withColumn("n_words", count_words(text_of(), GAP))
     return attach(counted, _document_key(), findings).withColumns(
         {
             **{name: F.coalesce(name, empty) for name, empty in nothing.items()},

@@ -19,6 +19,11 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def count_words(text: Column, gap: str) -> Column:
+    """How many non-empty pieces a pattern splits a text into. `regexp_count` takes several times as long."""
+    return F.size(F.array_remove(F.split(text, gap), "")).cast("long")
+
+
 def accumulate(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sums or maxima of an array of non-negative integers.
 

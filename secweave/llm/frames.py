@@ -11,8 +11,8 @@ from secweave.operators.lookups import lookup, repeated_keys
 
 
 def text_of(column: str = "text") -> Column:
-    """A text column with nulls as empty texts and malformed bytes as replacement characters."""
-    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
+    """A text column with nulls as empty texts."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 def private_name() -> str:

@@ -13,13 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from secweave.llm.expressions import let
+from secweave.llm.expressions import count_words, let
 from secweave.llm.frames import attach, one_row_per_key, private_name, text_of
 from secweave.llm.ordering import SortedRows
 from secweave.operators.lookups import lookup
 from secweave.sources.scratch import materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
+ASCII_WHITE_SPACE = r"\s+"
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ def mix_sources(
     """
     if budget < 0 or max_epochs < 1:
         raise ValueError("The budget cannot be negative, and a mix needs at least one epoch")
-    size = F.regexp_count(text_of(), F.lit(WORD)).cast("long")
+    size = count_words(text_of(), ASCII_WHITE_SPACE)
     sized = materialize(docs.select(_row_key().alias("key"), "doc_id", _source_key(), size.alias("size")))
     queue = SortedRows.of(sized, "source", F.xxhash64("key", F.lit(seed)), "key").with_total("end", F.col("size"))
     queued = materialize(queue.rows)

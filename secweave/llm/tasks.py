@@ -49,6 +49,15 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     return map(slice, firsts, [*firsts[1:], len(texts)])
 
 
+def well_formed(texts: pa.Array) -> pa.Array:
+    """The texts with replacement characters for any bytes that are not UTF-8, which Spark lets through."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([raw.decode(errors="replace") for raw in texts.cast(pa.binary()).to_pylist()], texts.type)
+    return texts
+
+
 def per_text(
     spark: SparkSession, describe: Callable[[pa.Array], Columns], fields: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
@@ -58,6 +67,7 @@ def per_text(
     schema = to_arrow_schema(record)
 
     def describe_batch(texts: pa.Array) -> pa.Array:
+        texts = well_formed(texts)
         parts = [pa.record_batch(describe(texts[chunk]), schema=schema) for chunk in chunks(texts, chunk_bytes)]
         return pa.concat_batches(parts).to_struct_array()
 
@@ -73,6 +83,7 @@ def per_chunk(
 
     def derive_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.set_column(batch.schema.get_field_index("text"), "text", well_formed(batch["text"]))
             for chunk in chunks(batch["text"], chunk_bytes):
                 for columns in derive(batch[chunk]):
                     yield pa.record_batch(columns, schema=schema)
