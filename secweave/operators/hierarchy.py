@@ -64,7 +64,7 @@ def place_nodes(
     strict: bool = False,
 ) -> DataFrame:
     """Like `flatten_hierarchy`, but what repeated ancestors would multiply is one row with a number of `copies`."""
-    paths, n_paths = _paths_to_roots(nodes, key, parent, name, separator)
+    paths, n_paths = _paths_to_roots(nodes, key, parent, name)
     above = F.col("_above")
     placed = lookup(
         nodes.withColumn("_parent", empty_to_null(parent)),
@@ -84,11 +84,13 @@ def place_nodes(
     def inherited(value: Column, own: str) -> Column:
         return F.when(above.isNull(), F.col(own)).otherwise(value)
 
+    all_named = F.array_size(F.array_compact(above["names"])) == F.array_size(above["names"])
+    path_above = F.when(all_named, F.array_join(above["names"], separator))
     return placed.where(keep.otherwise(True)).select(
         *nodes.columns,
         inherited(above["codes"][0], key).alias("top_level_code"),
-        inherited(above["top_name"], name).alias("top_level_name"),
-        inherited(F.concat(above["path"], F.lit(separator), name), name).alias("hierarchy_path"),
+        inherited(above["names"][0], name).alias("top_level_name"),
+        inherited(F.concat(path_above, F.lit(separator), name), name).alias("hierarchy_path"),
         depth.alias("resolved_depth"),
         or_else(above["copies"], 1).alias("copies"),
     )
@@ -102,47 +104,45 @@ def repeat_copies(placed: DataFrame) -> DataFrame:
     return chunks.withColumn("_copy", F.explode(in_chunk)).drop("copies", "_left", "_copy")
 
 
-def _paths_to_roots(nodes: DataFrame, key: str, parent: str, name: str, separator: str) -> tuple[DataFrame, int]:
-    """Every cycle-free path from a parent's code up to a root, with `codes` from the root down; and their number.
+def _paths_to_roots(nodes: DataFrame, key: str, parent: str, name: str) -> tuple[DataFrame, int]:
+    """Every cycle-free path from a parent's code up to a root, with `codes` and `names` top down; and their number.
 
     A path is open while it has a `next` code above it. It is joined to the paths that start there,
     and dropped at a dead end or a cycle. Repeated rows travel as one path with a number of `copies`.
     """
-    paths = (
+    edges = (
         lookup_matched(nodes, nodes.where(~is_root(parent)), {key: parent})
-        .groupBy(F.col(key).alias("code"), empty_to_null(parent).alias("next"), F.col(name).alias("path"))
+        .groupBy(F.col(key).alias("code"), empty_to_null(parent).alias("next"), F.col(name).alias("name"))
         # A double, so that the product along a path that no root reaches cannot overflow.
         .agg(F.count("*").cast("double").alias("copies"))
-        .where(~F.col("code").eqNullSafe(F.col("next")))
-        .withColumns({"codes": F.array("code"), "top_name": F.col("path")})
+        .selectExpr("code", "next", "array(code) AS codes", "array(name) AS names", "copies")
     )
-    is_open, upper = F.col("next").isNotNull(), F.col("upper")
-    loops = F.arrays_overlap("codes", upper["codes"]) | or_else(F.array_contains("codes", upper["next"]), False)
-    goes_on = ~is_open | (upper.isNotNull() & ~loops)
-    joined = {
-        "next": upper["next"],
-        "path": F.concat(upper["path"], F.lit(separator), "path"),
-        "copies": upper["copies"] * F.col("copies"),
-        "codes": F.concat(upper["codes"], "codes"),
-        "top_name": upper["top_name"],
-    }
-    extended = [F.when(is_open, value).otherwise(F.col(column)).alias(column) for column, value in joined.items()]
-
-    passes, n_paths, still_open, pruned = Passes(), 0, True, False
+    passes, is_open, pruned = Passes(), F.col("next").isNotNull(), False
+    paths, still_open, closed = passes.store_counting(edges, is_open, ~is_open)
     while still_open:
-        uppers = paths.select(F.col("code").alias("next"), F.struct("*").alias("upper"))
-        longer = paths.where(is_open)
-        for _ in range(jumps_per_pass(uppers, n_paths)):
-            joined_up = lookup(longer, uppers, "next", stored=True, table_rows=n_paths)
-            longer = joined_up.where(goes_on).select("code", *extended)
-        paths, still_open, closed = passes.store_counting(paths.where(~is_open).unionByName(longer), is_open, ~is_open)
-        n_paths = still_open + closed
+        longer = _extend(paths.where(is_open), paths, still_open + closed)
+        paths, still_open, closed = passes.store_counting(paths.where(~is_open).union(longer), is_open, ~is_open)
         # More paths than nodes means that codes with several parents multiply them. Where no root is in
         # reach that could grow without yielding a row, so those paths are given up now.
         if not pruned and still_open > FEW_PATHS and still_open > nodes.count():
             hopeful = lookup_matched(paths, _rooted_codes(nodes, key, parent), {"next": "code"})
-            paths, pruned = passes.store(paths.where(~is_open).unionByName(hopeful)), True
-    return paths, n_paths
+            paths, pruned = passes.store(paths.where(~is_open).union(hopeful)), True
+    return paths, closed
+
+
+def _extend(open_paths: DataFrame, paths: DataFrame, n_paths: int) -> DataFrame:
+    """Continue open paths by the paths that start where they end, as often as one pass allows."""
+    uppers = paths.selectExpr("code AS next", "struct(next, codes, names, copies) AS upper")
+    for _ in range(jumps_per_pass(paths, n_paths)):
+        joined = lookup(open_paths, uppers, "next", stored=True, table_rows=n_paths)
+        open_paths = joined.where("next IS NULL OR NOT arrays_overlap(codes, upper.codes)").selectExpr(
+            "code",
+            "upper.next",
+            "coalesce(concat(upper.codes, codes), codes) AS codes",
+            "coalesce(concat(upper.names, names), names) AS names",
+            "coalesce(upper.copies, 1) * copies AS copies",
+        )
+    return open_paths.where("next IS NULL OR NOT array_contains(codes, next)")
 
 
 def _rooted_codes(nodes: DataFrame, key: str, parent: str) -> DataFrame:
