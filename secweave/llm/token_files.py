@@ -11,9 +11,6 @@ A token folder holds two Parquet tables, so Spark commits, splits and filters it
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import cached_property
-from itertools import batched
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from secweave.llm.rans import Block, Coder, checksum, quantize
 from secweave.llm.tasks import CHUNK_BYTES, Columns, per_chunk, supply_package
-from secweave.llm.words import WordCache, Words, offsets
+from secweave.llm.text_encoder import TextEncoder
+from secweave.llm.words import offsets
 from secweave.operators.lookups import lookup
 from secweave.session import local_frame
 from secweave.sources.scratch import scratch_folder, scratch_scope
@@ -44,45 +41,6 @@ LARGE_ROWS = {
     "parquet.enable.dictionary": False,
 }
 
-# A tokenizer that ignores white space encodes this as it encodes its words one by one.
-SPACING_PROBE = " It's 12 o'clock,  said\tthe\ncafé owner . "
-WORDS_PER_CALL = 256
-
-
-class TextEncoder:
-    """A tokenizer of the `tokenizers` library. One that ignores white space sees each distinct word once."""
-
-    def __init__(self, tokenizer_file: str):
-        self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _by_word(self) -> WordCache | None:
-        ignores_spacing = self._encode([SPACING_PROBE]).flatten() == self._encode(SPACING_PROBE.split()).flatten()
-        return WordCache(self._encode) if ignores_spacing else None
-
-    def _encode(self, texts: list[str]) -> pa.ListArray:
-        ids, lengths = [], []
-        for batch in batched(texts, WORDS_PER_CALL):
-            for encoding in self._tokenizer.encode_batch_fast(list(batch), add_special_tokens=False):
-                ids += encoding.ids
-                lengths.append(len(encoding))
-        return pa.ListArray.from_arrays(offsets(lengths), np.array(ids, np.int32))
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in order, and how many each has."""
-        if self._by_word is None:
-            encoded = self._encode(texts.to_pylist())
-            return encoded.flatten().to_numpy(), encoded.value_lengths().to_numpy()
-        words = Words.between_spaces(texts)
-        return words.expand(self._by_word(words.distinct))
-
 
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, order: Sequence[Column | str] = ("doc_id",)
