@@ -76,9 +76,10 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
     suspects, n_suspects = materialize_counting(_suspects(originals, texts))
     if n_suspects:
-        placed = _in_blocks(suspects, "anchor")
-        within = materialize(_compare(_seats_within_blocks(placed), similarity))
-        links = links.union(within).union(_compare(_seats_across_blocks(placed, within), similarity))
+        placed, contents = _in_blocks(suspects, "anchor"), suspects.select("doc_id", "buckets", "text")
+        within = materialize(_compare(_seats_within_blocks(placed, contents), similarity))
+        across = _compare(_seats_across_blocks(placed, within).join(contents, "doc_id"), similarity)
+        links = links.union(within).union(across)
 
     components = connected_components(links, "doc_id", "root").toDF("doc_id", "component_id")
     grouped = lookup(signed.select("doc_id", "n_shingles"), components, "doc_id", stored=True)
@@ -123,11 +124,9 @@ def _in_blocks(suspects: DataFrame, family: str) -> DataFrame:
     return dealt.drop("n_blocks")
 
 
-def _seats_within_blocks(placed: DataFrame) -> DataFrame:
-    contents = ["doc_id", "buckets", "text"]
+def _seats_within_blocks(placed: DataFrame, contents: DataFrame) -> DataFrame:
     visits = placed.select("block", F.explode("visitors").alias("doc_id")).distinct()
-    visitors = lookup(placed.select(*contents), visits, "doc_id", "inner")
-    seats = placed.select(*contents, "block").unionByName(visitors)
+    seats = placed.select(*contents.columns, "block").unionByName(lookup(visits, contents, "doc_id", stored=True))
     return seats.withColumns({"label": F.col("doc_id"), "other_block": F.col("block")})
 
 
@@ -167,8 +166,7 @@ def _seats_across_blocks(placed: DataFrame, links: DataFrame) -> DataFrame:
         .agg(F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids"))
         .select("block", "other_block", F.explode("ids").alias("doc_id"))
     )
-    contents = placed.select("doc_id", "buckets", "text").join(labelled.select("doc_id", "label").distinct(), "doc_id")
-    return seats.join(contents, "doc_id")
+    return seats.join(labelled.select("doc_id", "label").distinct(), "doc_id")
 
 
 def _compare(seats: DataFrame, similarity: Similarity) -> DataFrame:

@@ -82,7 +82,7 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn from the whole texts of the documents that `labels` (`doc_id`, `toxic`) marks 0 or 1.
 
-    Of more than `max_examples` labels, that many are used, chosen by a hash of the id. Null ids and labels are
+    Of more than `max_examples` labels, at most that many are used, chosen by a hash of the id. Nulls are
     ignored, an id with both labels is toxic, and copies of an example count once. With examples of one class
     or none, every text gets the same score.
     """
@@ -131,7 +131,9 @@ def _bounded_labels(labels: DataFrame, max_examples: int) -> DataFrame:
     distinct, n_labels = materialize_counting(known.groupBy("doc_id").agg(F.max("is_toxic").alias("is_toxic")))
     if n_labels <= max_examples:
         return distinct
-    return materialize(distinct.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    # The filter leaves about the right number, so that the task which applies the exact bound gets few more.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(n_labels))
+    return materialize(distinct.where(lot < max_examples).orderBy(lot, "doc_id").limit(max_examples))
 
 
 def _independent_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
