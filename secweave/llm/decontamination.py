@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from secweave.llm.expressions import count_words, let, lower_ascii
 from secweave.llm.frames import attach, private_name, split_by_keys, text_of
-from secweave.operators.lookups import lookup
+from secweave.operators.lookups import lookup, union_tiers
 from secweave.sources.scratch import materialize, materialize_counting
 
 # All of ASCII but letters and digits separates words. Java tests listed characters faster than ranges.
@@ -19,7 +19,9 @@ SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).is
 GAP, WORD = f"[{SEPARATORS}]+", f"[^{SEPARATORS}]+"
 
 WINDOW_WORDS = 10
-MAX_BROADCAST_HASHES = 1 << 24
+
+# A benchmark with more windows is broadcast in shares of about this size, with one scan of the documents each.
+MAX_BROADCAST_HASHES = 8_000_000
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -79,6 +81,10 @@ def _words() -> Column:
     return F.filter(F.split(lower_ascii(text_of()), GAP), lambda word: word != "")
 
 
+def _window_hash() -> Column:
+    return F.xxhash64("window")
+
+
 def _windows(rows: DataFrame, key: str) -> DataFrame:
     """Each `window` of `length` consecutive `words`, with its `start`."""
     last_start = F.size("words") - F.col("length")
@@ -98,12 +104,12 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame
 
     worded = docs.select(_document_key().alias("key"), _words().alias("words"))
     windows = _windows(worded.withColumn("length", F.explode(F.lit(lengths or [window_words]))), "key")
-    # A larger benchmark is folded into as many hashes. That lets more windows through to be verified.
-    code = F.xxhash64("window")
-    code = code if n_known <= MAX_BROADCAST_HASHES else F.pmod(code, F.lit(MAX_BROADCAST_HASHES))
-    hashes = F.broadcast(known.select(code.alias("known_hash")).distinct())
-    suspected = materialize(windows.join(hashes, code == F.col("known_hash"), "left_semi"))
-    return lookup(suspected, known, "window", "inner", stored=True)
+    hashes = known.select(_window_hash().alias("hash")).distinct()
+    n_shares, suspected = n_known // MAX_BROADCAST_HASHES + 1, []
+    for number in range(n_shares):
+        share = F.broadcast(hashes.where(F.pmod("hash", n_shares) == number))
+        suspected.append(materialize(windows.join(share, _window_hash() == F.col("hash"), "left_semi")))
+    return lookup(union_tiers(*suspected), known, "window", "inner", stored=True)
 
 
 def _findings(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:

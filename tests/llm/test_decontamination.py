@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from secweave.llm import decontamination
 from secweave.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
@@ -44,9 +45,11 @@ def benchmark(spark, items):
     return local_frame(spark, items, "item_id long, text string")
 
 
-@pytest.mark.parametrize("max_hashes", [decontamination.MAX_BROADCAST_HASHES, 3])
-def test_findings_equal_a_full_search_even_where_hashes_collide(spark, monkeypatch, large_plans, max_hashes):
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_HASHES", max_hashes)
+@pytest.mark.parametrize("in_shares_of_colliding_hashes", [False, True])
+def test_findings_equal_a_full_search(spark, monkeypatch, large_plans, in_shares_of_colliding_hashes):
+    if in_shares_of_colliding_hashes:
+        monkeypatch.setattr(decontamination, "MAX_BROADCAST_HASHES", 20)
+        monkeypatch.setattr(decontamination, "_window_hash", lambda: F.xxhash64("window") % 30)
     rng = random.Random(0)
     passages = [prose(rng, n_words) for n_words in (2, 9, 10, 11, 30, 30)] + [["Émile"]]
     items = [*enumerate([*map(" ".join, passages), " ".join(passages[4][5:]), None, "?!"]), (0, " ".join(passages[0]))]
