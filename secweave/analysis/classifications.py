@@ -87,7 +87,7 @@ def derive_scheme_crosswalk(classified: DataFrame) -> DataFrame:
     """
     codes = materialize(classified.select(*MEMBERSHIP, "classification_code"))
     origins, targets = (codes.toDF("sec_id", f"{side}_scheme", f"{side}_code") for side in ("from", "to"))
-    pairs = origins.join(targets, "sec_id")
+    pairs = lookup(origins, targets, "sec_id", "inner", stored=True)
     translation = ["from_scheme", "from_code", "to_scheme"]
     votes = pairs.where(F.col("from_scheme") != F.col("to_scheme")).groupBy(*translation, "to_code").count()
     return votes.groupBy(translation).agg(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from secweave.operators.lookups import lookup, union_tiers
 from secweave.operators.skew import hot_key_rows
-from secweave.sources.scratch import materialize, materialize_counting
+from secweave.sources.scratch import Passes, materialize, materialize_counting
 
 # A bucket is divided while both of its sides have more texts than this. Below it, comparing is cheaper.
 SMALL_SIDE = 64
@@ -22,15 +22,15 @@ SMALL_SIDE = 64
 def similar_pairs(texts: DataFrame, column: str, max_edits: int, small_side: int = SMALL_SIDE) -> DataFrame:
     """All pairs (`left` < `right`) of different texts within `max_edits` edits, with their `distance`."""
     entries = _seed_entries(texts.select(F.col(column).alias("text")).dropna().distinct(), max_edits)
-    candidates, crowded = [], True
+    distance = F.levenshtein("left", "right", max_edits)
+    passes, found, crowded = Passes(), [], True
     while crowded:
-        pieces = materialize(_cut_pieces(entries, max_edits))
+        pieces = passes.store(_cut_pieces(entries, max_edits))
         buckets, crowded = materialize_counting(_crowded_buckets(pieces, max_edits, small_side), F.col("has_pairs"))
-        candidates.append(_pair_up(lookup(pieces, buckets, "bucket", "left_anti", stored=True)))
+        candidates = _pair_up(lookup(pieces, buckets, "bucket", "left_anti", stored=True))
+        found.append(materialize(candidates.withColumn("distance", distance).where(F.col("distance") > 0)))
         entries = lookup(pieces, buckets.where("has_pairs"), "bucket", "left_semi", stored=True)
-
-    distance = F.levenshtein("left", "right", max_edits)
-    return union_tiers(*candidates).withColumn("distance", distance).where(F.col("distance") > 0).distinct()
+    return union_tiers(*found).distinct()
 
 
 def swapped_pairs(texts: DataFrame, column: str) -> DataFrame:
