@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from secweave import queries
 from secweave.operators.lookups import union_tiers
-from secweave.plans import build
+from secweave.plans import build, nightly
 from secweave.plans.options import Options
 from secweave.plans.target import FALLBACK_CLASS_LABEL
 from secweave.plans.warehouse import Warehouse
@@ -77,6 +77,19 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     return _verdict(build.build(_source(spark, args), _warehouse(spark, args), _options(args), args.resume))
 
 
+def _nightly(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Apply a table of delivered files to the raw master and taxonomy, then build and test every layer."""
+    source, deliveries = _source(spark, args), spark.read.parquet(args.deliveries)
+    return _verdict(nightly.build_from_deliveries(source, deliveries, _warehouse(spark, args), _options(args)))
+
+
+def _mart(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Rebuild only the mart, by the maps as they were published, and test it."""
+    source, warehouse = _source(spark, args), _warehouse(spark, args)
+    build.rebuild_mart(source, warehouse, _options(args))
+    return _verdict(run_suite(build.open_build(source, warehouse), suites.declared_tests(), relations=[suites.MART]))
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Reload one crosswalk, rebuild what depends on it, and test the mart."""
     source = _source(spark, args)
@@ -132,7 +145,7 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.destination, args.namespace)
+    return Warehouse(spark, args.destination, args.namespace, args.staging_schema)
 
 
 def _options(args: argparse.Namespace) -> Options:
@@ -160,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     published = argparse.ArgumentParser(add_help=False, parents=[reading])
     published.add_argument("--destination", required=True, help="the folder of the published layers")
     published.add_argument("--namespace", help="also name the tables in the catalog, as <namespace>_<layer>.<table>")
+    published.add_argument("--staging-schema", help="the schema of the staging views (default: <namespace>_staging)")
 
     converting = argparse.ArgumentParser(add_help=False, parents=[published])
     converting.add_argument("--strict", action="store_true", help="stop on a value that does not convert")
@@ -183,6 +197,10 @@ def _parser() -> argparse.ArgumentParser:
     resume_help = "keep the tables that a stopped build with the same --run-time finished"
     command(_build, converting).add_argument("--resume", action="store_true", help=resume_help)
 
+    deliveries_help = "a Parquet table of feed, file_name, delivered_at and content"
+    command(_nightly, converting).add_argument("--deliveries", required=True, help=deliveries_help)
+    command(_mart, converting)
+
     refresh = command(_refresh, converting)
     refresh.add_argument("crosswalk", choices=build.DEPENDANTS)
     refresh.add_argument("--csv", help="take the entries from this file instead of the source")

@@ -21,12 +21,14 @@ def test_load_build_refresh_and_validate(spark, tmp_path, capsys):
     for name, rows in tables.items():
         write_csv(tmp_path / "landing" / name / "1.csv", rows.columns, rows.collect())
     source = ["--loaded", f"{tmp_path}/raw"]
-    built = [*source, "--destination", f"{tmp_path}/built"]
+    built = [*source, "--destination", f"{tmp_path}/built", "--staging-schema", "from_files"]
 
     assert main(["load", "--landing", f"{tmp_path}/landing", "--destination", f"{tmp_path}/raw"]) == 0
     # The book's taxonomy repeats a code, which fails a test but leaves the mart published and sound.
     assert main(["build", *built]) == 1
     assert main(["test", *built, "--tag", "mart"]) == 0
+    assert main(["mart", *built]) == 0
+    assert bag(spark.newSession().table("from_files.stage_securities"), "security_id") == bag([("a",)])
 
     edited, refresh = tmp_path / "edited.csv", ["refresh", "class_crosswalk", *built, "--csv"]
     write_csv(edited, tables["class_crosswalk"].columns, [("HOME", "", "Cash", "CASH", "first")])
