@@ -83,6 +83,22 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, percent, blo
     assert by_id(groups, "n_shingles", "component_id", "kept") == all_pairs_grouping(texts, width, percent)
 
 
+def test_huge_group_of_near_copies_takes_linear_work_in_small_tiles(spark, monkeypatch):
+    rng, compare, tile_sizes = random.Random(0), near_duplicates._compare, []
+
+    def watched(seats, similarity):
+        tile_sizes.extend(row["count"] for row in seats.groupBy("block", "other_block").count().collect())
+        return compare(seats, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_compare", watched)
+    base = prose(rng, 150)
+    # The least ids share buckets with the group without belonging to it.
+    texts = [edited(base, n_edits, rng) for n_edits in [6, 6] + [1] * 12_000]
+    groups = group_near_duplicates(documents(spark, map(" ".join, texts)))
+    assert bag(groups, "component_id") == {(0,): 1, (1,): 1, (2,): 12_000}
+    assert max(tile_sizes) < 2 * near_duplicates.BLOCK_DOCUMENTS and sum(tile_sizes) < 4 * len(texts)
+
+
 def test_threshold_is_exact_and_whole_texts_count(spark, large_plans):
     words, long = [f"w{index}" for index in range(22)], [f"long{index}" for index in range(60_000)]
     others = [word.upper() + "x" for word in words]
