@@ -34,9 +34,9 @@ def read(spark: SparkSession, data_dir: str, relation: str) -> DataFrame:
     return open_conversion(spark, data_dir)[relation]
 
 
-def raw_copy(spark: SparkSession, data_dir: str, *tables: str) -> FolderSource:
+def raw_copy(spark: SparkSession, data_dir: str, *tables: str, to: str | None = None) -> FolderSource:
     """Some of the folder's tables, stored anew as raw tables that a job may load more rows into."""
-    given, raw = FolderSource(spark, data_dir), FolderSource(spark, scratch_folder(spark))
+    given, raw = FolderSource(spark, data_dir), FolderSource(spark, to or scratch_folder(spark))
     run_concurrently(spark, [partial(raw.append, table, given[table]) for table in tables])
     return raw
 

@@ -55,9 +55,14 @@ def stage_asset_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish both staging views, and describe them from new sessions before and after a load of the raw master."""
-    raw, schema = raw_copy(spark, data_dir, "securities", "asset_classes"), f"{new_namespace()}_staging"
-    build.publish_staging(raw, Warehouse(spark, scratch_folder(spark), staging_schema=schema), Options(RUN_TIME))
+    """Publish both staging views, and describe them from new sessions before and after a load of the raw master.
+
+    The views must outlast the job, so their tables stay in a new folder of `spark.sql.warehouse.dir`.
+    """
+    schema = f"{new_namespace()}_staging"
+    root = f"{spark.conf.get('spark.sql.warehouse.dir')}/{schema}"
+    raw = raw_copy(spark, data_dir, "securities", "asset_classes", to=f"{root}/raw")
+    build.publish_staging(raw, Warehouse(spark, root, staging_schema=schema), Options(RUN_TIME))
 
     def describe(phase: str) -> DataFrame:
         reader, newest = spark.newSession(), F.max("loaded_at").alias("newest_loaded_at")
