@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from secweave.functions.text import or_else
 from secweave.operators.skew import SPLITS, find_hot_keys, is_small, measured, with_splits
-from secweave.sources.scratch import materialize
+from secweave.sources.scratch import materialize, materialize_counting
 
 # A shared column name, several of them, or a mapping from the rows' columns to the table's.
 type On = str | Sequence[str] | Mapping[str, str]
@@ -37,7 +37,7 @@ def lookup(
     `how` is left, inner, left_semi or left_anti. The result has the rows' columns, then the table's
     without its keys. `stored` says that the table is a plain scan, whose size needs no measuring.
     `origin` is the rows before earlier joins, which need not be run again to find the hot keys.
-    `table_rows` is the table's row count, for one that compresses too well to be judged by its files.
+    `table_rows` is a stored table's row count, as files can compress too well to be judged by their size.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if isinstance(on, Mapping):
@@ -45,8 +45,8 @@ def lookup(
         table = table.toDF(*(names.get(name, name) for name in table.columns))
     added = [name for name in table.columns if name not in keys] if how in ("left", "inner") else []
     table = table.select(*keys, *added)
-    if not stored:
-        table = measured(table)
+    if not stored and not is_small(table):
+        table, table_rows = materialize_counting(table)
     if origin is None or not set(keys) <= set(origin.columns):
         origin = rows
 

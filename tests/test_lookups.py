@@ -73,3 +73,10 @@ def test_group_default_keeps_rows_of_groups_without_one(spark):
     members = local_frame(spark, [("g",), ("h",), (None,)], "group string")
     found = lookups.lookup_group_default(members, ranked, "group")
     assert bag(found, "group", "code") == bag([("g", "B"), ("h", None), (None, None)])
+
+
+def test_table_of_many_rows_is_not_broadcast_however_well_it_compresses(spark):
+    table = spark.range(1_000_000).select((F.col("id") * 0).alias("key"), F.lit("x" * 100).alias("value"))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        plan = plan_of(lookups.lookup(local_frame(spark, [(1,)], "key long"), table, "key"))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
