@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the
 last return the columns of those documents. Null and empty texts pass the three filters, as nothing speaks
-against them, and end at the mix, which takes words. An empty table stays empty.
+against them, and end at the mix, which takes words. An empty table stays empty. Repeated rows become one with
+the near duplicates, a null id or source keeps no row out, and extra columns pass through whatever their names.
 """
 
 from __future__ import annotations

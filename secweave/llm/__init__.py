@@ -1,6 +1,6 @@
 """Preparing text corpora for language-model training. Nothing else in the library depends on this package.
 
-Documents are rows with a `doc_id` and a `text`. Throughout the package a null text counts as an empty
-one, an empty table gives an empty result, other columns pass through untouched, and a result column
-replaces an input column of the same name.
+Documents are rows with an integer `doc_id` and a `text`. Throughout the package texts of any length are
+read whole, a null text counts as an empty one, an empty table gives an empty result, other columns pass
+through untouched, and a result column replaces an input column of the same name.
 """

@@ -34,6 +34,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
     Null and empty texts have no words, on either side. Every row is judged by its own text, whether its id
     is null or repeated. A repeated item counts once, and one without an id hits words but is not listed.
+    An empty table stays empty, and the added columns replace any of the same name.
     """
     findings = _findings(docs, benchmark, window_words)
     nothing = {name: F.array().cast(findings.schema[name].dataType) for name in ("spans", "item_ids")}

@@ -56,7 +56,7 @@ def add_fingerprints(docs: DataFrame, lexicon: Lexicon, text: str = "text", outp
 
     A subset that has none of the text's terms has an empty signature. A text without any lexicon term is signed
     with all of its terms, so that such texts do not all look alike, and null is the empty text. Equal texts have
-    equal fingerprints, whatever their ids.
+    equal fingerprints, whatever their ids. An empty table stays empty, and an earlier `output` column is replaced.
     """
     chosen, terms = private_name(), _terms(text_of(text))
     if lexicon.size <= MAX_BROADCAST_TERMS:

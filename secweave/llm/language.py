@@ -71,6 +71,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_gain: float =
 
     A text that is null or has no letter is `und` with score 0, as is every text under a model that has
     seen no language. Every row is judged by itself, repeated or not.
+    An empty table stays empty, and the added columns replace any of the same name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     verdict = per_text(

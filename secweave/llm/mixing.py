@@ -64,7 +64,8 @@ def mix_sources(
 
     Null is a source like any other. A source without a schedule is not taken, of several the greatest counts,
     and null or negative weights are 0. Words are separated by ASCII white space, and a text without any is not
-    taken. Every row is a document, whether its id is null or repeated. Reruns give the same mix.
+    taken. Every row is a document, whether its id is null or repeated. Reruns give the same mix, as equal
+    positions go by id and content. An empty table gives an empty mix, and other columns pass through.
     """
     if budget < 0 or max_epochs < 1:
         raise ValueError("The budget cannot be negative, and a mix needs at least one epoch")

@@ -63,6 +63,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     The component is the least id that a chain of links reaches, and that document is the one kept. A text
     that is null or has no word is linked with nothing. So is a row without an id, which is kept and has a
     null component. Rows that share an id are one document, with the links of all its texts.
+    An empty table gives no rows, and no other column is read.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
     banding = Banding.for_threshold(similarity.threshold, similarity.miss_rate)

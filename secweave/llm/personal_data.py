@@ -127,7 +127,7 @@ def find_personal_data(
 
     Positions count code points from 0, with the end exclusive. Spans are listed by start, then in the
     recognizers' order; those of different kinds may overlap. Every row is judged by itself, repeated or
-    not, and a null or empty text has no spans.
+    not, and a null or empty text has no spans. An empty table stays empty, and an earlier `spans` is replaced.
     """
     return docs.withColumn("spans", _spans(text_of(), recognizers, min_score))
 

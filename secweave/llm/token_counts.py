@@ -102,6 +102,7 @@ def count_tokens(docs: DataFrame, counter: PieceCounter) -> DataFrame:
 
     Words are separated by ASCII white space. One that the vocabulary cannot spell is one unknown token. A
     null or empty text has three zeros. Every row is counted by itself, repeated or not.
+    An empty table stays empty, and the added columns replace any of the same name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(counter)
 

@@ -48,7 +48,7 @@ def write_token_files(
     """Encode every whole `text`, append `end_id`, and write the ids to a new folder in ascending `order`.
 
     Every row is written, repeated or not. Nulls sort first, and ties are ordered by a hash of the row. A
-    null or empty text is the end id alone.
+    null or empty text is the end id alone. An empty table gives files without ids, and no other column is stored.
     """
     spark = docs.sparkSession
     with scratch_scope():

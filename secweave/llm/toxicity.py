@@ -103,6 +103,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
     A text that is null or has no letter is scored as the empty sequence. Every row is scored by itself, repeated
     or not, and a score equal to the threshold is toxic.
+    An empty table stays empty, and the added columns replace any of the same name.
     """
     scored = with_fields(docs, _margin(docs, model)).withColumn("score", _score(F.col("margin"), model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

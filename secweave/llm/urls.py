@@ -36,6 +36,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, bare_ho
 
     A URL that is null or has no `://` has an empty host and path, and no rule. A rule without a host or verdict
     is ignored, and a null path is the empty one. Every row is judged by its URL alone, repeated or not.
+    An empty table stays empty, and the added columns replace any of the same name.
     """
     host, path = (F.regexp_extract(text_of("url"), HOST_AND_PATH, group) for group in (1, 2))
     parsed = pages.withColumns({"host": lower_ascii(host), "path": path})
