@@ -92,24 +92,19 @@ class Warehouse:
 
         Without such a name or a staging schema, the view lasts only as long as the session.
         """
-        if raw_table and self._name(LIVE_VIEW, raw_table, select_list(staged)):
-            self.spark.catalog.dropTempView(self._session_view)
-            return self[LIVE_VIEW]
-        return materialize_view(staged, self._session_view)
+        if not raw_table or "staging" not in self._schemas:
+            return materialize_view(staged, self._session_view)
+        self._create_view(LIVE_VIEW, raw_table, select_list(staged))
+        self.spark.catalog.dropTempView(self._session_view)
+        return self[LIVE_VIEW]
 
     def announce(self, relation: str) -> DataFrame:
         """Point the catalog at the stored table, and return the table."""
         table = self._tables[relation]
-        self._name(relation, parquet_table(table.latest().path))
+        if LAYER_OF[relation] in self._schemas:
+            self._create_view(relation, parquet_table(table.latest().path))
         return table.read()
 
-    def _name(self, relation: str, table: str, columns: str = "*") -> bool:
-        layer = LAYER_OF[relation]
-        if layer in self._schemas:
-            create_schema(self.spark, self._schemas[layer], f"{self.root}/{layer}")
-            create_view(self.spark, self._schemas[layer], relation, table, columns)
-        return layer in self._schemas
-
     def inventory(self) -> DataFrame:
         """One row per published relation: its rows, and the distinct and null values of its first column."""
         return union_tiers(*(self._describe(relation) for relation in LAYER_OF if relation in self))
@@ -118,6 +113,11 @@ class Warehouse:
         rows = self[relation]
         return rows.agg(F.lit(LAYER_OF[relation]).alias("layer"), F.lit(relation).alias("relation"), *key_counts(rows))
 
+    def _create_view(self, relation: str, table: str, columns: str = "*") -> None:
+        layer = LAYER_OF[relation]
+        create_schema(self.spark, self._schemas[layer], f"{self.root}/{layer}")
+        create_view(self.spark, self._schemas[layer], relation, table, columns)
+
     def _view_name(self) -> str:
         is_lasting = "staging" in self._schemas and not self.spark.catalog.tableExists(self._session_view)
         return qualified(self._schemas["staging"], LIVE_VIEW) if is_lasting else self._session_view
