@@ -52,7 +52,8 @@ def test_exact_copies_are_numbered_without_gaps(spark, either_plan):
 
 
 def test_no_task_gets_most_of_a_hot_key_even_if_its_rows_are_equal(spark, large_plans):
-    rows = spark.range(0, 8000, numPartitions=8).select(F.lit("hot").alias("key"), F.lit(1).alias("time")).checkpoint()
+    # Many more partitions than slices, so that the slices are even whichever rows Spark samples for their bounds.
+    rows = spark.range(0, 8000, numPartitions=80).select(F.lit("hot").alias("key"), F.lit(1).alias("time")).checkpoint()
     with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         numbered = with_sequence(rows, ["key"], ["time"], place=position())
         found = numbered.select(F.spark_partition_id().alias("task"), "place").collect()
