@@ -27,6 +27,10 @@ SUBSETS = 32
 SHRINKAGE = 0.82
 DIGITS = 8
 
+# A subset is the range of codes between two neighbouring fences. Codes of terms are even, and fences odd.
+GREATEST_CODE = 2**63 - 2
+FENCES = [GREATEST_CODE + 1, *(int(GREATEST_CODE * SHRINKAGE**subset) | 1 for subset in range(1, SUBSETS)), -1]
+
 # A lexicon of up to so many terms, at some 12 bytes each, is sent to every task. A larger one is joined.
 MAX_BROADCAST_TERMS = 2_000_000
 TERMS_PER_SLOT = 4
@@ -60,7 +64,7 @@ def add_fingerprints(docs: DataFrame, lexicon: Lexicon, text: str = "text", outp
     """
     chosen, terms = private_name(), _terms(text_of(text))
     if lexicon.size <= MAX_BROADCAST_TERMS:
-        slots = lexicon.size // TERMS_PER_SLOT + 1
+        slots = lexicon.size // TERMS_PER_SLOT | 1
         marked = docs.withColumn(chosen, _hash_table(lexicon, slots).scalar())
         kept = F.filter(terms, lambda term: F.array_contains(F.col(chosen)[term % slots], term))
     else:
@@ -69,8 +73,8 @@ def add_fingerprints(docs: DataFrame, lexicon: Lexicon, text: str = "text", outp
         found = lookup(postings, lexicon.terms, "term", "left_semi", stored=True)
         marked = attach(docs, key, found.groupBy("key").agg(F.collect_set("term").alias(chosen)))
         kept = F.col(chosen)
-    signed = let(kept, lambda own: F.sort_array(F.when(F.size(own) > 0, own).otherwise(terms), asc=False))
-    return marked.withColumn(output, let(signed, _signatures)).drop(chosen)
+    fingerprint = let(kept, lambda own: _signatures(F.when(F.size(own) > 0, own).otherwise(terms)))
+    return marked.withColumn(output, fingerprint).drop(chosen)
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -82,9 +86,13 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def _terms(text: Column) -> Column:
-    """The distinct terms as hashes that are evenly spread over the non-negative 64-bit integers."""
-    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
-    return F.array_distinct(F.transform(words, lambda word: F.shiftrightunsigned(F.xxhash64(word), 1)))
+    """The distinct terms as hashes that are evenly spread over the even, non-negative 64-bit integers."""
+
+    def code(word: Column) -> Column:
+        return F.xxhash64(word).bitwiseAND(GREATEST_CODE)
+
+    words = F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+")
+    return F.array_remove(F.array_distinct(F.transform(words, code)), code(F.lit("")))
 
 
 def _hash_table(lexicon: Lexicon, slots: int) -> DataFrame:
@@ -96,23 +104,19 @@ def _hash_table(lexicon: Lexicon, slots: int) -> DataFrame:
 
 
 def _signatures(terms: Column) -> Column:
-    """Sign terms in descending order. A subset is a range of hashes, so its terms stand together."""
-
-    def subset_of(term: Column) -> Column:
-        return F.least(F.floor(F.log(SHRINKAGE, (term + 1.0) / 2.0**63)), F.lit(SUBSETS - 1)).cast("int")
-
-    def sign_subsets(subsets: Column) -> Column:
-        ends = F.transform(subsets, lambda subset, i: F.when(~F.get(subsets, i + 1).eqNullSafe(subset), i + 1))
+    """Sign the terms and each subset of them. Sorted among the fences, a subset's terms stand between two."""
 
-        def sign_run(bounds: Column, end: Column, run: Column) -> Column:
-            start = F.coalesce(F.get(bounds, run - 1), F.lit(0))
-            return F.struct(subsets[start], F.right(_hash(F.slice(terms, start + 1, end - start)), F.lit(DIGITS)))
+    def sign(fenced: Column) -> Column:
+        def sign_subset(posts: Column, subset: Column) -> Column:
+            n_terms = posts[subset + 1] - posts[subset] - 1
+            return F.when(n_terms > 0, F.substring(_hash(F.slice(fenced, posts[subset] + 2, n_terms)), 1, DIGITS))
 
-        runs = let(F.array_compact(ends), lambda bounds: F.transform(bounds, lambda end, i: sign_run(bounds, end, i)))
+        places = F.filter(F.sequence(F.lit(0), F.size(fenced) - 1), lambda place: fenced[place].bitwiseAND(1) == 1)
         every_subset = F.sequence(F.lit(0), F.lit(SUBSETS - 1))
-        return let(F.map_from_entries(runs), lambda signed: F.transform(every_subset, lambda subset: signed[subset]))
+        by_subset = let(places, lambda posts: F.transform(every_subset, lambda subset: sign_subset(posts, subset)))
+        return F.array_join(F.array_prepend(by_subset, _hash(fenced)), ":", "")
 
-    return F.array_join(F.array_prepend(let(F.transform(terms, subset_of), sign_subsets), _hash(terms)), ":", "")
+    return let(F.sort_array(F.concat(F.lit(FENCES), terms), asc=False), sign)
 
 
 def _hash(terms: Column) -> Column:

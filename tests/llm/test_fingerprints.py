@@ -54,6 +54,15 @@ def test_only_the_set_of_lexicon_terms_counts(spark, lexicon):
     assert same == [1.0] * 3 and 0.8 < one_term_less < 1
 
 
+def test_each_term_falls_into_one_subset_and_the_subsets_shrink(spark, lexicon):
+    signed = by_id(add_fingerprints(documents(spark, sorted(IN_BAND)), lexicon), "fingerprint")
+    used = [[subset for subset, signature in enumerate(one.split(":")[1:]) if signature] for one in signed]
+    sizes = Counter(subset for (subset,) in used)
+    for first in (1, 4, 12, SUBSETS - 1):
+        share = sum(sizes[subset] for subset in range(first, SUBSETS)) / len(IN_BAND)
+        assert share == pytest.approx(fingerprints.SHRINKAGE**first, abs=0.02)
+
+
 def test_edited_texts_are_more_alike_than_strangers(spark, lexicon):
     neighbours = list(zip(TEXTS, TEXTS[1:]))
     edited = likenesses(spark, lexicon, [(one, one[: len(one) * 3 // 4] + other[:300]) for one, other in neighbours])
