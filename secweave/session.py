@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A build generates more than the default 100 classes, and would compile many of them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # HotSpot never compiles a longer method, so a wide projection fused into one would run interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression doubles the calls that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
