@@ -3,12 +3,16 @@
 Two models that are estimated apart differ mostly by noise, above all in rare expressions, and that drowns the
 few toxic words of a long text. So both start from shared counts. Only a word or pair that is demonstrably more
 common in one class has its count divided between them; rare ones leave their mass to the shared backoff.
+
+The models are estimated in Spark. Their size decides how texts are scored, by broadcast or by a join, and never
+which expressions they know.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -16,20 +20,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from secweave.llm.frames import text_of, with_fields
+from secweave.llm.frames import attach, private_name, text_of, with_fields
 from secweave.llm.superminhash import Banding, sign
 from secweave.llm.tasks import CHUNK_BYTES, Columns, per_chunk, per_text
-from secweave.llm.words import Words, owners
+from secweave.llm.words import Words, offsets, owners, run_totals
+from secweave.operators.lookups import lookup
+from secweave.session import local_frame
 from secweave.sources.scratch import materialize, materialize_counting
 
 MAX_EXAMPLES = 2_000_000
 THRESHOLD = 0.7
 DISCOUNT = 0.75
 
-# An expression is rare unless a class has it in three texts, and in one for each 1/RESOLUTION of its bytes. A
-# text has no more expressions than bytes, so a class has at most RESOLUTION others, whatever its size.
+# An expression is rare unless a class has it in three texts or it tells the classes apart.
 LEAST_TEXTS = 3
-RESOLUTION = 2_000_000
+
+# The most expressions that are broadcast to score texts, and the most telling words to judge the pairs.
+MAX_BROADCAST = 4_000_000
+MAX_BROADCAST_WORDS = 500_000
 
 # An expression tells the classes apart if its texts reach this G statistic (p = 0.0001) and this odds ratio.
 LEAST_EVIDENCE = 15.1
@@ -48,6 +56,7 @@ COPY_SHINGLE_WORDS, COPY_BANDING = 3, Banding(bands=8, rows=3)
 RARE_WORD, TEXT_BOUNDARY = 0, 1
 WORD_MASK = (1 << 32) - 1
 CLASSES = ("ordinary", "toxic")
+COUNT_FIELDS = "expression long, uses long, ordinary long, toxic long"
 
 
 @dataclass(frozen=True)
@@ -79,51 +88,99 @@ class ToxicityModel:
         return np.bincount(owners(sizes), np.log(toxic / ordinary)) / (sizes + NEUTRAL_WORDS)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
+@dataclass(frozen=True)
+class StoredToxicityModel:
+    """Models too large to broadcast, as what each use of an expression adds to the gap in log-likelihood.
+
+    Every word adds `rare_weight`, and a known word or pair its own weight besides. `frequent` has the weights of
+    the most used ones by sorted key, and `others` (`expression`, `weight`) all the rest, in scratch space.
+    """
+
+    rare_weight: float
+    frequent: pd.Series
+    others: DataFrame
+    slope: float = 0.0
+    intercept: float = 0.0
+
+
+type Model = ToxicityModel | StoredToxicityModel
+
+
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_broadcast: int = MAX_BROADCAST
+) -> Model:
     """Learn from the whole texts of the documents that `labels` (`doc_id`, `toxic`) marks 0 or 1.
 
     Of more than `max_examples` labels, at most that many are used, chosen by a hash of the id. Nulls are
     ignored, an id with both labels is toxic, and copies of an example count once. With examples of one class
-    or none, every text gets the same score.
+    or none, every text gets the same score. A model of more than `max_broadcast` expressions stays a table,
+    and gives the same scores.
     """
     chosen = _independent_examples(docs, _bounded_labels(labels, max_examples))
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen.drop("bytes")), "doc_id").drop("doc_id")
-    class_bytes = dict(chosen.groupBy("is_toxic").sum("bytes").collect())
-    least_texts = [max(LEAST_TEXTS, class_bytes.get(is_toxic, 0) / RESOLUTION) for is_toxic in (False, True)]
-    model = _estimate(_count(examples, least_texts))
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
+    model = _estimate(examples, max_broadcast)
 
-    rounded = F.round(_compressed(_margin(docs, model)["margin"]), 2).alias("margin")
-    histogram = examples.select(rounded, "is_toxic").groupBy("margin", "is_toxic").count()
+    rounded = F.round(_compressed(F.col("margin")), 2).alias("margin")
+    histogram = _with_margin(examples, model, "margin").groupBy(rounded, "is_toxic").count()
     slope, intercept = _calibrate(np.array(sorted(histogram.collect()), float).reshape(-1, 3))
     return replace(model, slope=slope, intercept=intercept)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
     """Add the `margin` of the whole `text`, its calibrated `score` from 0 to 1, and `predicted`, 1 or 0.
 
     A text that is null or has no letter is scored as the empty sequence. Every row is scored by itself, repeated
     or not, and a score equal to the threshold is toxic.
     An empty table stays empty, and the added columns replace any of the same name.
     """
-    scored = with_fields(docs, _margin(docs, model)).withColumn("score", _score(F.col("margin"), model))
+    scored = _with_margin(docs, model, "margin").withColumn("score", _score(F.col("margin"), model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that `score_toxicity` predicts to be ordinary."""
-    return docs.where(_score(_margin(docs, model)["margin"], model) < threshold)
+    margin = private_name()
+    return _with_margin(docs, model, margin).where(_score(F.col(margin), model) < threshold).drop(margin)
 
 
-def _margin(docs: DataFrame, model: ToxicityModel) -> Column:
+def _with_margin(docs: DataFrame, model: Model, name: str) -> DataFrame:
+    if isinstance(model, StoredToxicityModel):
+        digest = F.unhex(F.sha2(text_of(), 256).substr(1, 32))
+        return attach(docs, digest, _joined_margins(docs.select(digest.alias("digest"), "text"), model, name))
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return per_text(docs.sparkSession, lambda texts: {"margin": shared.value.margins(texts)}, "margin double")
+    found = per_text(docs.sparkSession, lambda texts: {"margin": shared.value.margins(texts)}, "margin double")
+    return docs.withColumn(name, found["margin"])
+
+
+def _joined_margins(docs: DataFrame, model: StoredToxicityModel, name: str) -> DataFrame:
+    """The margin of each `digest`. Frequent expressions are weighed in place, and the others by a salted join."""
+    shared = docs.sparkSession.sparkContext.broadcast((model.frequent.index.to_numpy(), model.frequent.to_numpy()))
+    rare_weight = model.rare_weight
+
+    def weigh(texts: pa.Array) -> Columns:
+        (keys, weights), (pairs, sizes) = shared.value, _word_pairs(texts)
+        expressions = np.column_stack([pairs, pairs & WORD_MASK]).ravel()
+        places = _find(keys, expressions)
+        return {
+            "gap": np.bincount(owners(2 * sizes), weights[places]) + rare_weight * sizes,
+            "length": sizes + NEUTRAL_WORDS,
+            "others": pa.ListArray.from_arrays(offsets(run_totals(places == 0, 2 * sizes)), expressions[places == 0]),
+        }
+
+    fields = "gap double, length long, others array<long>"
+    weighed = materialize(with_fields(docs, per_text(docs.sparkSession, weigh, fields)).drop("text"))
+    uses = weighed.select("digest", F.explode("others").alias("expression"))
+    joined = lookup(uses, model.others, "expression", "inner").select("digest", F.col("weight").alias("gap"))
+    # Copies of a text multiply its gap and its length alike.
+    totals = _totals("digest", weighed.drop("others"), joined)
+    return totals.select("digest", (F.col("gap") / F.col("length")).alias(name))
 
 
 def _compressed(margin: Column) -> Column:
     return F.asinh(margin / MARGIN_SCALE)
 
 
-def _score(margin: Column, model: ToxicityModel) -> Column:
+def _score(margin: Column, model: Model) -> Column:
     return 1 / (1 + F.exp(-model.intercept - model.slope * _compressed(margin)))
 
 
@@ -138,15 +195,15 @@ def _bounded_labels(labels: DataFrame, max_examples: int) -> DataFrame:
 
 
 def _independent_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The `doc_id`, label and `bytes` of the examples that come first in their class in all of their buckets."""
+    """The `doc_id` and label of the examples that come first in their class in all of their buckets."""
     labelled = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
-    signed = sign(labelled.withColumn("bytes", F.octet_length(text_of()) + 3), COPY_SHINGLE_WORDS, COPY_BANDING)
+    signed = sign(labelled, COPY_SHINGLE_WORDS, COPY_BANDING)
     firsts = (
-        signed.select("doc_id", "is_toxic", "bytes", F.explode_outer("buckets").alias("bucket"))
+        signed.select("doc_id", "is_toxic", F.explode_outer("buckets").alias("bucket"))
         .groupBy("is_toxic", "bucket")
-        .agg(F.min("doc_id").alias("doc_id"), F.min_by("bytes", "doc_id").alias("bytes"))
+        .agg(F.min("doc_id").alias("doc_id"))
     )
-    wins = firsts.groupBy("doc_id", "is_toxic").agg(F.max("bytes").alias("bytes"), F.count("*").alias("wins"))
+    wins = firsts.groupBy("doc_id", "is_toxic").agg(F.count("*").alias("wins"))
     return materialize(wins.where(F.col("wins") >= COPY_BANDING.bands).drop("wins"))
 
 
@@ -158,84 +215,176 @@ def _word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.roll(sequence, 1) << 32 | sequence, words.counts + 1
 
 
-def _count_chunk(batch: pa.RecordBatch) -> Iterator[Columns]:
-    pairs, sizes = _word_pairs(batch["text"])
-    text, is_toxic = owners(sizes), batch["is_toxic"].to_numpy(zero_copy_only=False)
-    for expressions in (pairs, pairs & WORD_MASK):
-        codes, distinct = pd.factorize(expressions)
+def _totals(key: str, *parts: DataFrame) -> DataFrame:
+    """The sum of every other column for each key. A part that lacks a column adds nothing to it."""
+    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
+    return rows.groupBy(key).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns if name != key))
+
+
+def _count(examples: DataFrame, of_pairs: bool) -> DataFrame:
+    """Every word, or every pair, as an `expression` with its `uses` and its texts in both classes."""
+
+    def count_chunk(batch: pa.RecordBatch) -> Iterator[Columns]:
+        pairs, sizes = _word_pairs(batch["text"])
+        text, is_toxic = owners(sizes), batch["is_toxic"].to_numpy(zero_copy_only=False)
+        codes, distinct = pd.factorize(pairs if of_pairs else pairs & WORD_MASK)
         found, found_in = np.divmod(pd.unique(codes * len(sizes) + text), len(sizes))
         texts = np.bincount(2 * found + is_toxic[found_in], minlength=2 * len(distinct))
         yield {"expression": distinct, "uses": np.bincount(codes), "ordinary": texts[::2], "toxic": texts[1::2]}
 
+    return _totals("expression", per_chunk(examples, count_chunk, COUNT_FIELDS, 2 * CHUNK_BYTES))
 
-def _count(examples: DataFrame, least_texts: list[float]) -> pd.DataFrame:
-    """Each common `expression` with its `uses`, its texts in both classes and, for a word, its `contexts`."""
-    tallies = ("uses", *CLASSES)
-    expression, is_pair = F.col("expression"), F.col("expression") > WORD_MASK
-    is_common = (F.col("ordinary") >= least_texts[0]) | (F.col("toxic") >= least_texts[1])
 
-    def totals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("expression").agg(*(F.sum(name).alias(name) for name in rows.columns[1:]))
+def _estimate(examples: DataFrame, max_broadcast: int) -> Model:
+    counts = materialize(_count(examples, of_pairs=False))
+    # One more rare word, seen in both classes, keeps every probability above zero.
+    counts = counts.union(local_frame(examples.sparkSession, [(RARE_WORD, 1, 1, 1)], COUNT_FIELDS))
+    texts = counts.agg(*(F.sum(name).alias(name) for name in CLASSES)).first()
+    prior = {name: F.lit(texts[name] / sum(texts)) for name in CLASSES}
 
-    fields = "expression long, uses long, ordinary long, toxic long"
-    counted = totals(per_chunk(examples, _count_chunk, fields, 2 * CHUNK_BYTES))
-    # Every distinct pair, rare or not, is one context of its word: Kneser-Ney's continuation count.
-    as_itself = F.when(~is_pair | is_common, F.array(expression, *tallies, F.lit(0)))
-    as_context = F.when(is_pair, F.array(expression.bitwiseAND(WORD_MASK), *[F.lit(0)] * len(tallies), F.lit(1)))
-    roles = counted.select(F.explode(F.array(as_itself, as_context)).alias("role")).dropna()
-    names = ("expression", *tallies, "contexts")
-    complete = totals(roles.select(*(F.col("role")[index].alias(name) for index, name in enumerate(names))))
-    pooled = totals(complete.withColumn("expression", F.when(is_common, expression).otherwise(RARE_WORD)))
-    return pooled.toArrow().to_pandas().set_index("expression")
+    is_pair = F.col("expression") > WORD_MASK
+    pooled, n_pairs = materialize_counting(_pooled_pairs(_count(examples, of_pairs=True), counts, prior), is_pair)
+    words, n_words = materialize_counting(_pooled_words(counts, pooled, prior))
+    words, pairs = _with_continuation(words), pooled.where(is_pair)
+    return _collected(words, pairs) if n_words + n_pairs <= max_broadcast else _stored(words, pairs, max_broadcast)
 
 
-def _estimate(counts: pd.DataFrame) -> ToxicityModel:
-    # One more rare word, seen in both classes, keeps every probability above zero.
-    counts = counts.add(pd.DataFrame(1, [RARE_WORD], counts.columns), fill_value=0).sort_index().astype(float)
-    words, pairs = counts[counts.index <= WORD_MASK], counts[counts.index > WORD_MASK]
-    word_keys, pair_keys = words.index.to_numpy(np.int64), pairs.index.to_numpy(np.int64)
-    word_texts = words[list(CLASSES)].to_numpy()
-    prior = word_texts.sum(axis=0) / word_texts.sum()
-
-    word_shares = _class_shares(word_texts, prior)
-    word_shares[0] = prior
-    contexts = words[["contexts"]].to_numpy()
-    class_contexts = contexts * word_shares / prior
-    kept = np.maximum(class_contexts - DISCOUNT, 0) / class_contexts.sum(axis=0)
-    continuation = kept + (1 - kept.sum(axis=0)) * contexts / contexts.sum()
-
-    context, word = _find(word_keys, pair_keys >> 32), _find(word_keys, pair_keys & WORD_MASK)
-
-    def per_context(values: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.bincount(context, column, len(words)) for column in values.T])
-
-    uses = pairs[["uses"]].to_numpy()
-    class_uses = uses * _class_shares(pairs[list(CLASSES)].to_numpy(), word_shares[word]) / prior
-    rare_uses = (words[["uses"]].to_numpy() - per_context(uses)) * word_shares / prior
-    context_uses = np.maximum(per_context(class_uses) + rare_uses, DISCOUNT)
-    discounted = np.maximum(class_uses - DISCOUNT, 0) / context_uses[context]
-    return ToxicityModel(
-        word_keys,
-        continuation,
-        1 - per_context(discounted),
-        np.append(RARE_WORD, pair_keys),
-        np.vstack([np.zeros(len(CLASSES)), discounted]),
-    )
+def _is_common() -> Column:
+    return F.greatest(*CLASSES) >= LEAST_TEXTS
+
 
+def _observed(name: str) -> Column:
+    return F.col(name) / (F.col("ordinary") + F.col("toxic"))
 
-def _class_shares(texts: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """How each expression's count is divided: as its texts are if that is telling, or else as expected."""
-    observed, tiny = texts / texts.sum(axis=1, keepdims=True), 1e-12
-    log_ratios = np.log((observed + tiny) / (expected + tiny))
-    is_telling = (2 * (texts * log_ratios).sum(axis=1) >= LEAST_EVIDENCE) & (
-        np.abs(log_ratios[:, 1] - log_ratios[:, 0]) >= np.log(LEAST_ODDS_RATIO)
+
+def _is_telling(expected: dict[str, Column]) -> Column:
+    tiny = 1e-12
+    ordinary, toxic = (F.log((_observed(name) + tiny) / (expected[name] + tiny)) for name in CLASSES)
+    evidence = 2 * (F.col("ordinary") * ordinary + F.col("toxic") * toxic)
+    return (evidence >= LEAST_EVIDENCE) & (F.abs(toxic - ordinary) >= F.log(F.lit(LEAST_ODDS_RATIO)))
+
+
+def _with_shares(counts: DataFrame, expected: dict[str, Column]) -> DataFrame:
+    """Add how each expression's count is divided: as its texts are if it `is_telling`, or else as expected."""
+    shares = (F.when(F.col("is_telling"), _observed(name)).otherwise(expected[name]) for name in CLASSES)
+    return counts.withColumn("is_telling", _is_telling(expected)).withColumns(dict(zip(_both("share"), shares)))
+
+
+def _both(measure: str) -> list[str]:
+    """The columns that hold a measure for the two classes."""
+    return [f"{name}_{measure}" for name in CLASSES]
+
+
+def _with_halves(pairs: DataFrame) -> DataFrame:
+    pair = F.col("expression")
+    return pairs.withColumns({"context": F.shiftright(pair, 32), "word": pair.bitwiseAND(WORD_MASK)})
+
+
+def _pooled_pairs(pairs: DataFrame, words: DataFrame, prior: dict[str, Column]) -> DataFrame:
+    """Each common or telling pair with its uses in both classes, and how many are `kept` after the discount.
+
+    The rare ones are pooled under their word. Every distinct pair, rare or not, is one of its word's `contexts`:
+    Kneser-Ney's continuation count.
+    """
+    telling = _with_shares(words, prior).where(F.col("is_telling") & (F.col("expression") != RARE_WORD))
+    telling = telling.select("expression", *_both("share")).toDF("word", *_both("expected"))
+    telling, n_telling = materialize_counting(telling)
+    if n_telling <= MAX_BROADCAST_WORDS:
+        pairs = _with_halves(pairs).join(F.broadcast(telling), "word", "left")
+    else:
+        pairs = lookup(_with_halves(materialize(pairs)), telling, "word", stored=True, table_rows=n_telling)
+    judged = _with_shares(pairs, {name: F.coalesce(f"{name}_expected", prior[name]) for name in CLASSES})
+
+    key = F.when(_is_common() | F.col("is_telling"), F.col("expression")).otherwise(F.col("word"))
+    class_uses = ((F.col("uses") * F.col(f"{name}_share") / prior[name]).alias(f"{name}_uses") for name in CLASSES)
+    keyed = judged.select(key.alias("expression"), F.lit(1).alias("contexts"), "uses", *class_uses)
+    kept = {f"{name}_kept": _less_discount(f"{name}_uses") for name in CLASSES}
+    return _totals("expression", keyed).withColumns(kept)
+
+
+def _less_discount(count: str) -> Column:
+    return F.greatest(F.col(count) - DISCOUNT, F.lit(0.0))
+
+
+def _pooled_words(counts: DataFrame, pooled_pairs: DataFrame, prior: dict[str, Column]) -> DataFrame:
+    """Each word's `contexts` in both classes and, as a context, its `total` uses and its `backoff`.
+
+    A word that is not common, telling or half of a known pair is pooled into the rare word.
+    """
+    halves = _with_halves(pooled_pairs).withColumn("known_pairs", (F.col("expression") > WORD_MASK).cast("int"))
+    as_word = halves.select(F.col("word").alias("expression"), "known_pairs", "contexts")
+    as_context = (
+        halves.where(F.col("known_pairs") > 0)
+        .select("context", "known_pairs", "uses", *_both("uses"), *_both("kept"))
+        .withColumnsRenamed({"context": "expression", "uses": "pair_uses"})
     )
-    return np.where(is_telling[:, None], observed, expected)
+    unseen = local_frame(counts.sparkSession, [(RARE_WORD, 1)], "expression long, contexts long")
+    complete = _totals("expression", counts, as_word, as_context, unseen)
+    is_known, word = _is_common() | _is_telling(prior) | (F.col("known_pairs") > 0), F.col("expression")
+    pooled = _totals("expression", complete.withColumn("expression", F.when(is_known, word).otherwise(RARE_WORD)))
+
+    measures = []
+    for name in CLASSES:
+        scale = F.when(word == RARE_WORD, 1.0).otherwise(F.col(f"{name}_share") / prior[name])
+        total = F.greatest(F.col(f"{name}_uses") + (F.col("uses") - F.col("pair_uses")) * scale, F.lit(DISCOUNT))
+        measures += [
+            (F.col("contexts") * scale).alias(f"{name}_contexts"),
+            total.alias(f"{name}_total"),
+            (1 - F.col(f"{name}_kept") / total).alias(f"{name}_backoff"),
+        ]
+    return _with_shares(pooled, prior).select("expression", "uses", "contexts", *measures)
+
+
+def _with_continuation(words: DataFrame) -> DataFrame:
+    sums = words.agg(
+        *(F.sum(column).alias(column) for column in ("contexts", *_both("contexts"))),
+        *(F.sum(_less_discount(f"{name}_contexts")).alias(f"{name}_kept") for name in CLASSES),
+    ).first()
+    for name in CLASSES:
+        total = sums[f"{name}_contexts"]
+        spread = (total - sums[f"{name}_kept"]) * F.col("contexts") / sums["contexts"]
+        words = words.withColumn(f"{name}_continuation", (_less_discount(f"{name}_contexts") + spread) / total)
+    return words
+
+
+def _arrays(table: DataFrame, *groups: list[str]) -> list[np.ndarray]:
+    """The sorted expressions, and a matrix in their order for each group of columns."""
+    rows = table.select("expression", *(name for group in groups for name in group)).toArrow().sort_by("expression")
+    return [rows["expression"].to_numpy(), *(np.column_stack([rows[name] for name in group]) for group in groups)]
+
+
+def _collected(words: DataFrame, pairs: DataFrame) -> ToxicityModel:
+    word_keys, continuation, backoff, totals = _arrays(words, _both("continuation"), _both("backoff"), _both("total"))
+    pair_keys, kept = _arrays(pairs, _both("kept"))
+    discounted = np.vstack([np.zeros(len(CLASSES)), kept / totals[_find(word_keys, pair_keys >> 32)]])
+    return ToxicityModel(word_keys, continuation, backoff, np.append(RARE_WORD, pair_keys), discounted)
+
+
+def _stored(words: DataFrame, pairs: DataFrame, max_broadcast: int) -> StoredToxicityModel:
+    # Each word of a text is once predicted and once a context. A known pair corrects what its two words add.
+    lower = {name: F.col(f"{name}_backoff") * F.col(f"{name}_continuation") for name in CLASSES}
+    ordinary, toxic = (F.log(lower[name]) for name in CLASSES)
+    rare_weight = words.where(F.col("expression") == RARE_WORD).select(toxic - ordinary).first()[0]
+    weights = words.select("expression", "uses", (toxic - ordinary - rare_weight).alias("weight"))
+
+    halves = _with_halves(pairs)
+    pairs = lookup(halves, words.select("expression", *_both("backoff"), *_both("total")), {"context": "expression"})
+    pairs = lookup(pairs, words.select("expression", *_both("continuation")), {"word": "expression"}, origin=halves)
+    ordinary, toxic = (F.log1p(F.col(f"{name}_kept") / F.col(f"{name}_total") / lower[name]) for name in CLASSES)
+    weights = materialize(weights.union(pairs.select("expression", "uses", toxic - ordinary)))
+
+    # Fewer than n expressions can each have more than one n-th of all uses.
+    is_frequent = F.col("uses") / weights.agg(F.sum("uses")).first()[0] * max_broadcast > 1
+    is_frequent |= F.col("expression") == RARE_WORD
+    keys, frequent = _arrays(weights.where(is_frequent), ["weight"])
+    return StoredToxicityModel(rare_weight, pd.Series(frequent[:, 0], keys), weights.where(~is_frequent).drop("uses"))
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The place of each wanted key, and 0 for one that is not there."""
-    return np.maximum(pd.Index(keys).get_indexer(wanted), 0)
+    """The place of each wanted key among the sorted ones, and 0 for one that is not there."""
+    codes, distinct = pd.factorize(wanted, sort=True)
+    places = np.searchsorted(keys, distinct)
+    return np.where(keys.take(places, mode="clip") == distinct, places, 0)[codes]
 
 
 def _calibrate(histogram: np.ndarray) -> tuple[float, float]:

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from secweave.llm import toxicity
 from secweave.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from secweave.session import local_frame
 from tests.llm.corpus import ODD_TEXTS, assert_clutter_survives, by_id, cluttered, documents, prose, with_ids
@@ -76,6 +77,44 @@ def test_copies_of_one_toxic_text_do_not_taint_its_harmless_words(spark):
     assert by_id(score_toxicity(documents(spark, [harmless, copies[0]]), fitted), "predicted") == [0, 1]
 
 
+def test_long_examples_do_not_hide_a_word_of_few_texts(spark):
+    rng = random.Random(5)
+    texts, labels = training_set(rng)
+    # Digits are no words, so they add 21 MB to the class and nothing else.
+    marked = [f"{text_of_class(True, rng, marks=['blorptang'])} {'7' * 3_000_000}" for _ in range(7)]
+    fitted = fit_toxicity(documents(spark, texts + marked), labelled(spark, labels + [1] * 7))
+    unseen = documents(spark, ["ba blorptang be blorptang do", "ba unheard be unheard do"])
+    assert by_id(score_toxicity(unseen, fitted), "predicted") == [1, 0]
+
+
+def test_telling_expressions_are_known_however_few_their_texts(spark):
+    rng = random.Random(6)
+    texts = [text_of_class(False, rng, marks=[" ".join(PHRASE)]) for _ in range(400)]
+    texts += [" ".join([*prose(rng, 40), "blorptang", *prose(rng, 20), *PHRASE, *prose(rng, 20)]) for _ in range(2)]
+    fitted = fit_toxicity(documents(spark, texts), labelled(spark, [0] * 400 + [1] * 2))
+    unseen = documents(spark, ["blorptang", "unheard", "purple walrus", "walrus purple"])
+    word, unknown, phrase, reversed_phrase = by_id(score_toxicity(unseen, fitted), "margin")
+    assert word > unknown + 0.1 and phrase > reversed_phrase + 0.1
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 1000])
+def test_model_too_large_to_broadcast_gives_the_same_scores(spark, model, large_plans, monkeypatch, max_broadcast):
+    monkeypatch.setattr(toxicity, "MAX_BROADCAST_WORDS", max_broadcast)
+    texts, labels = training_set(random.Random(0))
+    stored = fit_toxicity(documents(spark, [*texts, None]), labelled(spark, [*labels, 0]), max_broadcast=max_broadcast)
+    assert len(stored.frequent) <= max_broadcast + 1
+    assert len(stored.frequent) + stored.others.count() == len(model.words) + len(model.pairs) - 1
+
+    unseen = training_set(random.Random(7))[0][:40]
+    rows = [(None, "grobnik ba"), *enumerate([*texts[:40], *unseen, *unseen, *ODD_TEXTS]), (0, "ba be")]
+    docs = cluttered(with_ids(spark, rows))
+    joined, sent = (score_toxicity(docs, each).sort("doc_id", "text").collect() for each in (stored, model))
+    assert [row[:-3] for row in joined] == [row[:-3] for row in sent]
+    assert np.array([row[-3:] for row in joined]) == pytest.approx(np.array([row[-3:] for row in sent]), abs=1e-9)
+    assert drop_toxic(docs, stored).sort("doc_id", "text").collect() == [row[:-3] for row in sent if not row.predicted]
+    assert drop_toxic(documents(spark, []), stored).isEmpty()
+
+
 def test_odd_rows_are_scored_and_kept(spark, model):
     docs = cluttered(with_ids(spark, [(None, "ba"), (0, None), *enumerate(ODD_TEXTS), (99, "grobnik ba wuzzock")]))
     assert all(0 <= score <= 1 for score in by_id(score_toxicity(docs, model), "score"))
