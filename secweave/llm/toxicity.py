@@ -17,12 +17,14 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secweave.llm.frames import attach, private_name, text_of, with_fields
-from secweave.llm.superminhash import Banding, sign
-from secweave.llm.tasks import CHUNK_BYTES, Columns, per_chunk, per_text
+from secweave.llm.near_duplicates import Similarity
+from secweave.llm.superminhash import Banding, numbered_shingles, sign
+from secweave.llm.tasks import CHUNK_BYTES, Columns, chunks, per_chunk, per_text, supply_package, well_formed
 from secweave.llm.words import Words, offsets, owners, run_totals
 from secweave.operators.lookups import lookup
 from secweave.session import local_frame
@@ -49,8 +51,8 @@ NEUTRAL_WORDS = 10
 # Margins are compressed beyond this many nats per word before they are calibrated.
 MARGIN_SCALE = 0.02
 
-# Near copies of an example are no further evidence. These bands catch most from a similarity of 0.6.
-COPY_SHINGLE_WORDS, COPY_BANDING = 3, Banding(bands=8, rows=3)
+# Near copies of an example are no further evidence. The bands propose most of them, and the texts confirm each.
+COPY_SIMILARITY, COPY_BANDING = Similarity(shingle_words=3, threshold=0.6), Banding(bands=8, rows=3)
 
 # Words are 31-bit hashes, but for these two. A pair has its context in the upper half of 64 bits.
 RARE_WORD, TEXT_BOUNDARY = 0, 1
@@ -112,7 +114,8 @@ def fit_toxicity(
     """Learn from the whole texts of the documents that `labels` (`doc_id`, `toxic`) marks 0 or 1.
 
     Of more than `max_examples` labels, at most that many are used, chosen by a hash of the id. Nulls are
-    ignored, an id with both labels is toxic, and copies of an example count once. With examples of one class
+    ignored, and an id with both labels is toxic. An example is left out as a copy only if its three-word shingles
+    have a Jaccard similarity of 0.6 or more with those of a smaller id of its class. With examples of one class
     or none, every text gets the same score. A model of more than `max_broadcast` expressions stays a table,
     and gives the same scores.
     """
@@ -195,16 +198,45 @@ def _bounded_labels(labels: DataFrame, max_examples: int) -> DataFrame:
 
 
 def _independent_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The `doc_id` and label of the examples that come first in their class in all of their buckets."""
-    labelled = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
-    signed = sign(labelled, COPY_SHINGLE_WORDS, COPY_BANDING)
-    firsts = (
-        signed.select("doc_id", "is_toxic", F.explode_outer("buckets").alias("bucket"))
-        .groupBy("is_toxic", "bucket")
-        .agg(F.min("doc_id").alias("doc_id"))
-    )
-    wins = firsts.groupBy("doc_id", "is_toxic").agg(F.count("*").alias("wins"))
-    return materialize(wins.where(F.col("wins") >= COPY_BANDING.bands).drop("wins"))
+    """The `doc_id` and label of the examples that are no copy of the first of their class in any of their buckets.
+
+    Rows that share an id are told apart by a `version`, and the id stays unless all of them are copies.
+    """
+    own, first, bucket = ["doc_id", "version"], ["first_id", "first_version"], ["is_toxic", "bucket"]
+    texts = docs.select("doc_id", F.xxhash64(text_of()).alias("version"), text_of().alias("text"))
+    labelled = texts.join(F.broadcast(labels), "doc_id")
+    signed = materialize(sign(labelled, COPY_SIMILARITY.shingle_words, COPY_BANDING).drop("text"))
+
+    # The digest is one more bucket, so that equal texts meet even where other texts come first in all their bands.
+    buckets = F.array_append("buckets", F.xxhash64("digest"))
+    postings = signed.select(*own, "is_toxic", F.explode(buckets).alias("bucket"))
+    firsts = postings.groupBy(bucket).agg(F.min(F.struct(*own)).alias("first"), F.count("*").alias("size"))
+    collisions = lookup(postings, firsts.where(F.col("size") > 1), bucket, "inner")
+    suspects = collisions.select(*own, "first.*").toDF(*own, *first).where(F.col("doc_id") != F.col("first_id"))
+    suspects = materialize(suspects.distinct())
+
+    involved = suspects.select(F.explode(F.array("doc_id", "first_id")).alias("doc_id")).distinct()
+    compared = materialize(texts.join(F.broadcast(involved), "doc_id").distinct())
+    pairs = lookup(suspects, compared, own, "inner", stored=True)
+    pairs = lookup(pairs, compared.toDF(*first, "first_text"), first, "inner", stored=True, origin=suspects)
+    copies = materialize(pairs.where(_is_copy(docs.sparkSession)).select(own))
+    return materialize(signed.join(copies, own, "left_anti").select("doc_id", "is_toxic").distinct())
+
+
+def _is_copy(spark: SparkSession) -> Column:
+    """Whether the whole sets of shingles of `text` and `first_text` are similar enough."""
+    supply_package(spark)
+
+    def compare(texts: pa.Array, firsts: pa.Array) -> pa.Array:
+        texts, firsts, verdicts = well_formed(texts), well_formed(firsts), []
+        for chunk in chunks(pc.binary_join_element_wise(texts, firsts, pa.scalar("", texts.type))):
+            sets = numbered_shingles(pa.concat_arrays([texts[chunk], firsts[chunk]]), COPY_SIMILARITY.shingle_words)
+            for own, other in zip(sets, sets[len(sets) // 2 :]):
+                common = len(np.intersect1d(own, other, assume_unique=True))
+                verdicts.append(COPY_SIMILARITY.holds(common, len(own) + len(other) - common))
+        return pa.array(verdicts, pa.bool_())
+
+    return F.arrow_udf(compare, "boolean")("text", "first_text")
 
 
 def _word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

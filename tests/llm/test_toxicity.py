@@ -77,6 +77,18 @@ def test_copies_of_one_toxic_text_do_not_taint_its_harmless_words(spark):
     assert by_id(score_toxicity(documents(spark, [harmless, copies[0]]), fitted), "predicted") == [0, 1]
 
 
+def test_examples_that_only_share_a_passage_are_no_copies(spark, either_plan):
+    rng = random.Random(8)
+    passage = prose(rng, 60)
+    distinct = [" ".join(passage + prose(rng, 25)) for _ in range(100)]
+    others = [" ".join(prose(rng, 80)) for _ in range(2)]
+    texts = [*distinct, others[0], None, *distinct, f"{others[0]} ba", "", distinct[0], distinct[1]]
+    # The last two are copies too, but one is of the other class and one has a second text under its id.
+    docs, labels = with_ids(spark, [*enumerate(texts), (205, others[1])]), labelled(spark, [1] * 204 + [0, 1])
+    chosen = toxicity._independent_examples(docs, toxicity._bounded_labels(labels, toxicity.MAX_EXAMPLES))
+    assert sorted(row.doc_id for row in chosen.collect()) == [*range(102), 204, 205]
+
+
 def test_long_examples_do_not_hide_a_word_of_few_texts(spark):
     rng = random.Random(5)
     texts, labels = training_set(rng)
