@@ -324,7 +324,7 @@ def _pooled_pairs(pairs: DataFrame, words: DataFrame, prior: dict[str, Column])
     if n_telling <= MAX_BROADCAST_WORDS:
         pairs = _with_halves(pairs).join(F.broadcast(telling), "word", "left")
     else:
-        pairs = lookup(_with_halves(materialize(pairs)), telling, "word", stored=True, table_rows=n_telling)
+        pairs = lookup(_with_halves(materialize(pairs)), telling, "word", stored=True)
     judged = _with_shares(pairs, {name: F.coalesce(f"{name}_expected", prior[name]) for name in CLASSES})
 
     key = F.when(_is_common() | F.col("is_telling"), F.col("expression")).otherwise(F.col("word"))
