@@ -38,4 +38,5 @@ def mapping_audit_sample(mart: DataFrame, per_stratum: int = 25) -> DataFrame:
     members = materialize(labelled.dropna().distinct())
     sizes = members.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
     drawn = top_per_key(members, list(stratum), [F.sha2("security_id", 256)], per_stratum, "sample_rank")
-    return drawn.join(sizes, list(stratum)).select(*stratum, "sample_rank", "security_id", "stratum_size")
+    with_sizes = drawn.join(sizes.hint("merge"), list(stratum))
+    return with_sizes.select(*stratum, "sample_rank", "security_id", "stratum_size")

@@ -76,7 +76,7 @@ def unreachable_classes(links: DataFrame, securities: DataFrame) -> DataFrame:
     )
     lost = own.union(inherited).groupBy(F.col("code").alias(CODE)).agg(reason.alias("reason")).dropna()
     counts = securities.groupBy(CODE).agg(F.count("*").alias("security_count"))
-    return lost.join(counts, CODE, "left").fillna(0)
+    return lost.join(counts.hint("merge"), CODE, "left").fillna(0)
 
 
 def consistency_faults(staged_classes: DataFrame) -> DataFrame:

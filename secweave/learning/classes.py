@@ -31,7 +31,7 @@ def predict_target_class(securities: DataFrame, legacy: DataFrame) -> DataFrame:
         "security_id", "updated_at", wording.alias("wording"), terms.alias("terms")
     )
     newest = first_per_key(described, ["security_id"], [F.desc_nulls_last("updated_at"), "wording", "terms"])
-    rows = newest.join(labels, "security_id", "left").withColumnRenamed("security_id", "sec_id")
+    rows = newest.join(labels.hint("merge"), "security_id", "left").withColumnRenamed("security_id", "sec_id")
     return classify_held_out(rows, "sec_id", F.concat(phrases("wording"), "terms"), "predicted_class")
 
 
@@ -46,7 +46,7 @@ def suggest_crosswalk_entries(class_map: DataFrame, classes: DataFrame) -> DataF
         F.min("asset_class_description").alias("description")
     )
     label = F.when(F.col("mapping_method") == DIRECT, F.col("tgt_asset_class_code"))
-    rows = class_map.dropna(subset=key).join(descriptions, key, "left").withColumn("label", label)
+    rows = class_map.dropna(subset=key).join(descriptions.hint("merge"), key, "left").withColumn("label", label)
     wording = F.concat_ws(" | ", "src_asset_class_name", "description")
     tokens = F.concat(phrases(wording), F.array(tagged("root", "src_top_level_name")))
     return classify_held_out(rows, key, tokens, "suggested_class")

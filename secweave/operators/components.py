@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from secweave.operators.hierarchy import jumps_per_pass
 from secweave.operators.lookups import lookup
+from secweave.operators.skew import cut_from
 from secweave.sources.scratch import Passes
 
 
@@ -22,7 +23,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     graphs, merges = Passes(), []
     edges, remaining = graphs.store_counting(_downhill_edges(links, left, right), F.lit(True))
     while remaining:
-        merged = _follow_to_end(edges.groupBy("node").agg(F.min("component").alias("component")))
+        merged = _follow_to_end(cut_from(edges, edges.groupBy("node").agg(F.min("component").alias("component"))))
         merges.append(merged)
         contracted = _relabel(_relabel(edges, "node", merged), "component", merged)
         edges, remaining = graphs.store_counting(_downhill_edges(contracted, "node", "component"), F.lit(True))
@@ -40,7 +41,7 @@ def _downhill_edges(links: DataFrame, left: str, right: str) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their labels, and note in `moved` where there was one."""
-    found = lookup(rows, labels.toDF(column, "label"), column, stored=True)
+    found = lookup(rows, cut_from(labels, labels.toDF(column, "label")), column, stored=True)
     return found.withColumns({column: F.coalesce("label", column), "moved": F.col("label").isNotNull()}).drop("label")
 
 
@@ -52,5 +53,5 @@ def _follow_to_end(pointers: DataFrame) -> DataFrame:
         for _ in range(jumps_per_pass(pointers)):
             jumped = _relabel(jumped, "component", pointers)
         jumped, moved = passes.store_counting(jumped, F.col("moved"))
-        pointers = jumped.drop("moved")
+        pointers = cut_from(jumped, jumped.drop("moved"))
     return pointers

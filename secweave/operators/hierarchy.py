@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from secweave.functions.text import empty_to_null, or_else
 from secweave.operators.lookups import lookup, lookup_matched
-from secweave.operators.skew import is_small
+from secweave.operators.skew import cut_from, is_small
 from secweave.sources.scratch import Passes
 
 PATH_SEPARATOR = " > "
@@ -21,9 +21,9 @@ COPIES_PER_CHUNK = 65_536
 FEW_PATHS = 256
 
 
-def jumps_per_pass(table: DataFrame, n_rows: int = 0) -> int:
+def jumps_per_pass(table: DataFrame) -> int:
     """How often to join a table in one pass. Broadcast joins share a stage, so more are nearly free."""
-    return 3 if is_small(table, n_rows) else 1
+    return 3 if is_small(table) else 1
 
 
 def is_root(parent: str) -> Column:
@@ -64,14 +64,13 @@ def place_nodes(
     strict: bool = False,
 ) -> DataFrame:
     """Like `flatten_hierarchy`, but what repeated ancestors would multiply is one row with a number of `copies`."""
-    paths, n_paths = _paths_to_roots(nodes, key, parent, name)
+    paths = _paths_to_roots(nodes, key, parent, name)
     above = F.col("_above")
     placed = lookup(
         nodes.withColumn("_parent", empty_to_null(parent)),
-        paths.select(F.col("code").alias("_parent"), F.struct("*").alias("_above")),
+        cut_from(paths, paths.selectExpr("code AS _parent", "struct(codes, names, copies) AS _above")),
         "_parent",
         stored=True,
-        table_rows=n_paths,
     ).where(F.col("_parent").isNull() | above.isNotNull())
 
     on_cycle = F.raise_error(F.format_string("A root reaches the cycle through '%s'", key)) if strict else False
@@ -104,8 +103,8 @@ def repeat_copies(placed: DataFrame) -> DataFrame:
     return chunks.withColumn("_copy", F.explode(in_chunk)).drop("copies", "_left", "_copy")
 
 
-def _paths_to_roots(nodes: DataFrame, key: str, parent: str, name: str) -> tuple[DataFrame, int]:
-    """Every cycle-free path from a parent's code up to a root, with `codes` and `names` top down; and their number.
+def _paths_to_roots(nodes: DataFrame, key: str, parent: str, name: str) -> DataFrame:
+    """Every cycle-free path from a parent's code up to a root, with `codes` and `names` top down.
 
     A path is open while it has a `next` code above it. It is joined to the paths that start there,
     and dropped at a dead end or a cycle. Repeated rows travel as one path with a number of `copies`.
@@ -118,23 +117,23 @@ def _paths_to_roots(nodes: DataFrame, key: str, parent: str, name: str) -> tuple
         .selectExpr("code", "next", "array(code) AS codes", "array(name) AS names", "copies")
     )
     passes, is_open, pruned = Passes(), F.col("next").isNotNull(), False
-    paths, still_open, closed = passes.store_counting(edges, is_open, ~is_open)
+    paths, still_open = passes.store_counting(edges, is_open)
     while still_open:
-        longer = _extend(paths.where(is_open), paths, still_open + closed)
-        paths, still_open, closed = passes.store_counting(paths.where(~is_open).union(longer), is_open, ~is_open)
+        longer = _extend(paths.where(is_open), paths)
+        paths, still_open = passes.store_counting(paths.where(~is_open).union(longer), is_open)
         # More paths than nodes means that codes with several parents multiply them. Where no root is in
         # reach that could grow without yielding a row, so those paths are given up now.
         if not pruned and still_open > FEW_PATHS and still_open > nodes.count():
             hopeful = lookup_matched(paths, _rooted_codes(nodes, key, parent), {"next": "code"})
             paths, pruned = passes.store(paths.where(~is_open).union(hopeful)), True
-    return paths, closed
+    return paths
 
 
-def _extend(open_paths: DataFrame, paths: DataFrame, n_paths: int) -> DataFrame:
+def _extend(open_paths: DataFrame, paths: DataFrame) -> DataFrame:
     """Continue open paths by the paths that start where they end, as often as one pass allows."""
-    uppers = paths.selectExpr("code AS next", "struct(next, codes, names, copies) AS upper")
-    for _ in range(jumps_per_pass(paths, n_paths)):
-        joined = lookup(open_paths, uppers, "next", stored=True, table_rows=n_paths)
+    uppers = cut_from(paths, paths.selectExpr("code AS next", "struct(next, codes, names, copies) AS upper"))
+    for _ in range(jumps_per_pass(paths)):
+        joined = lookup(open_paths, uppers, "next", stored=True)
         open_paths = joined.where("next IS NULL OR NOT arrays_overlap(codes, upper.codes)").selectExpr(
             "code",
             "upper.next",
@@ -162,7 +161,7 @@ def find_ancestors(links: DataFrame, key: str, parent: str) -> DataFrame:
     pairs, longest = passes.store_counting(pairs.dropna().distinct(), F.lit(True))
     while longest:
         # Only pairs at full reach are extended, which builds each pair of a tree exactly once.
-        onward, stride = pairs.toDF("ancestor", "further", "extra"), reach
+        onward, stride = cut_from(pairs, pairs.toDF("ancestor", "further", "extra")), reach
         frontier = pairs.where(F.col("distance") == reach)
         for _ in range(jumps_per_pass(onward)):
             step = lookup(frontier, onward, "ancestor", "inner", stored=True)

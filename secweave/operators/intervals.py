@@ -39,7 +39,7 @@ def best_in_force(
         lookup(days, spans, key, "inner", stored=True)
         .withColumn("_level", F.explode(F.sequence(F.lit(0), "_top")))
         .withColumn("_block", _block_of(F.datediff(day, "_first")))
-        .join(best_of_block, block)
+        .join(best_of_block.hint("merge"), block)
         .groupBy(key, day)
         .agg(*(F.min(name).alias(name) for name in choices))
     )

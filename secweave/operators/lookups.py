@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from secweave.functions.text import or_else
-from secweave.operators.skew import SPLITS, find_hot_keys, is_small, measured, with_splits
-from secweave.sources.scratch import materialize, materialize_counting
+from secweave.operators.skew import SPLITS, cut_from, find_hot_keys, is_small, measured, with_splits
+from secweave.sources.catalog import qualified
+from secweave.sources.scratch import materialize
 
 # A shared column name, several of them, or a mapping from the rows' columns to the table's.
 type On = str | Sequence[str] | Mapping[str, str]
@@ -26,41 +27,44 @@ def lookup(
     *,
     stored: bool = False,
     origin: DataFrame | None = None,
-    table_rows: int = 0,
 ) -> DataFrame:
     """Join rows, in which one key may dominate, to a table of any size.
 
-    A table that proves small is broadcast, and the rows do not move. Otherwise both sides are
-    shuffled, with each hot key of the rows spread over several tasks. A stream cannot be searched
-    for hot keys, so all of its keys are spread.
+    A table whose decoded bytes prove small is broadcast, and the rows do not move. Otherwise it is a
+    merge join, whatever the size of either side's files, with each hot key of the rows spread over
+    several tasks. A stream cannot be searched for hot keys, so all of its keys are spread. Sides
+    that are bucketed alike and have no hot key are not shuffled.
 
     `how` is left, inner, left_semi or left_anti. The result has the rows' columns, then the table's
-    without its keys. `stored` says that the table is a plain scan, whose size needs no measuring.
+    without its keys. `stored` says that the table is a plain scan, which is not worth storing again.
     `origin` is the rows before earlier joins, which need not be run again to find the hot keys.
-    `table_rows` is a stored table's row count, as files can compress too well to be judged by their size.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if isinstance(on, Mapping):
-        names = {table_key: row_key for row_key, table_key in on.items()}
-        table = table.toDF(*(names.get(name, name) for name in table.columns))
-    added = [name for name in table.columns if name not in keys] if how in ("left", "inner") else []
-    table = table.select(*keys, *added)
-    if not stored and not is_small(table):
-        table, table_rows = materialize_counting(table)
+    pairs = _key_pairs(on)
+    keys, added = list(pairs), [name for name in table.columns if name not in pairs.values()]
+    if added and how not in ("left", "inner"):
+        table, added = cut_from(table, table.select(*pairs.values())), []
+    if not stored:
+        table = measured(table)
+    fits = is_small(table)
+    renamed = (f"{qualified(table_key)} AS {qualified(key)}" for key, table_key in pairs.items())
+    table = table.selectExpr(*renamed, *map(qualified, added))
     if origin is None or not set(keys) <= set(origin.columns):
         origin = rows
 
-    if is_small(table, table_rows):
-        return rows.join(F.broadcast(table), keys, how).select(*rows.columns, *added)
-    if table_rows:
-        table = table.hint("merge")
-    if rows.isStreaming:
+    if fits:
+        joined = rows.join(F.broadcast(table), keys, how)
+    elif rows.isStreaming:
         joined = _salted_join(*(side.withColumn(SPLITS, F.lit(STREAM_SPLITS)) for side in (rows, table)), keys, how)
     elif (hot_keys := find_hot_keys(origin, keys)) is not None:
         joined = _salted_join(with_splits(rows, hot_keys), with_splits(table, hot_keys), keys, how)
     else:
-        joined = rows.join(table, keys, how)
-    return joined.select(*rows.columns, *added)
+        joined = rows.join(table.hint("merge"), keys, how)
+    return joined.selectExpr(*map(qualified, [*rows.columns, *added]))
+
+
+def _key_pairs(on: On) -> dict[str, str]:
+    """The table's column for each key of the rows."""
+    return dict(on) if isinstance(on, Mapping) else {key: key for key in ([on] if isinstance(on, str) else on)}
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -72,7 +76,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
     splits = or_else(SPLITS, 1)
     dealt = rows.withColumn("_salt", F.spark_partition_id() % splits)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
-    return dealt.drop(SPLITS).join(copied.drop(SPLITS), [*keys, "_salt"], how)
+    return dealt.drop(SPLITS).join(copied.drop(SPLITS).hint("merge"), [*keys, "_salt"], how)
 
 
 def enrich_by_keys(rows: DataFrame, keys: Sequence[str], enrich: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -86,14 +90,19 @@ def enrich_by_keys(rows: DataFrame, keys: Sequence[str], enrich: Callable[[DataF
 
 def distinct_keys(table: DataFrame, on: On) -> DataFrame:
     """The table's side of a lookup reduced to its keys, each once."""
-    keys = [on] if isinstance(on, str) else list(on.values() if isinstance(on, Mapping) else on)
-    return table.select(keys).dropna().distinct()
+    return table.select(*_key_pairs(on).values()).dropna().distinct()
+
+
+def _key_list(table: DataFrame, on: On) -> DataFrame:
+    """The table's keys. Their repeats are worth a shuffle to remove only if they stand in the way of a broadcast."""
+    keys = table.select(*_key_pairs(on).values())
+    return keys if is_small(keys) else distinct_keys(table, on)
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The non-null keys that are on several rows, with their `row_count`. Only the keys are shuffled."""
     counts = rows.select(key).dropna().groupBy(key).agg(F.count("*").alias("row_count"))
-    return measured(counts.where(F.col("row_count") > 1))
+    return materialize(counts.where(F.col("row_count") > 1))
 
 
 def lookup_direct(rows: DataFrame, crosswalk: DataFrame, on: On) -> DataFrame:
@@ -103,12 +112,12 @@ def lookup_direct(rows: DataFrame, crosswalk: DataFrame, on: On) -> DataFrame:
 
 def lookup_matched(rows: DataFrame, table: DataFrame, on: On) -> DataFrame:
     """The rows that have an entry in the table, however many."""
-    return lookup(rows, distinct_keys(table, on), on, "left_semi")
+    return lookup(rows, _key_list(table, on), on, "left_semi")
 
 
 def lookup_unmatched(rows: DataFrame, table: DataFrame, on: On) -> DataFrame:
     """The rows without an entry in the table, those with a null key included."""
-    return lookup(rows, distinct_keys(table, on), on, "left_anti")
+    return lookup(rows, _key_list(table, on), on, "left_anti")
 
 
 def lookup_flag(rows: DataFrame, table: DataFrame, on: On, flag: str) -> DataFrame:

@@ -40,7 +40,7 @@ def swapped_pairs(texts: DataFrame, column: str) -> DataFrame:
     swapped = F.overlay(left, F.reverse(F.substr(left, place, F.lit(2))), place)
     variants = distinct.withColumn("place", F.explode(F.sequence(one, F.length(left) - 1)))
     ascending = variants.select(left, swapped.alias("right")).where(left < F.col("right"))
-    return ascending.join(distinct.toDF("right"), "right", "left_semi").select("left", "right")
+    return ascending.join(distinct.toDF("right").hint("merge"), "right", "left_semi").select("left", "right")
 
 
 def _seed_entries(texts: DataFrame, max_edits: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secweave.sources.scratch import materialize, materialize_counting
+from secweave.sources.sizes import known_size, measure_size, row_bytes, with_size
 
 HOT_KEY_ROWS_SETTING = "spark.secweave.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -18,11 +19,13 @@ ROWS_COUNTED_PER_HOT_KEY = 200
 # About the least that a row takes in a Parquet file.
 COMPRESSED_ROW_BYTES = 16
 
-# What a row is taken to need in a broadcast at least, however well it compresses.
-BROADCAST_ROW_BYTES = 64
+# The width of the rows that the setting is meant for.
+USUAL_ROW_BYTES = 1024
 
-# Bounds the broadcast of hot keys. A key outside this many holds under 1/50,000 of the rows.
+# Bound the broadcast of hot keys. A key outside this many holds under 1/50,000 of the rows, and a longer one
+# is left to the skew handling of adaptive execution.
 MAX_HOT_KEYS = 50_000
+MAX_HOT_KEY_BYTES = 1024
 
 SPLITS = "_splits"
 
@@ -36,15 +39,25 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def is_small(rows: DataFrame, n_rows: int = 0) -> bool:
-    """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`, by their size and their number if known."""
-    size = max(estimated_bytes(rows), n_rows * BROADCAST_ROW_BYTES)
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def is_small(rows: DataFrame) -> bool:
+    """Whether the decoded rows are proven to be within `spark.sql.autoBroadcastJoinThreshold`.
+
+    The planner's size can only speak against that, which spares large tables a pass to measure them.
+    """
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if known_size(rows) is None and estimated_bytes(rows) > limit:
+        return False
+    return measure_size(rows).bytes <= limit
 
 
 def measured(rows: DataFrame) -> DataFrame:
-    """The same rows, materialized if that is the only way to learn whether they are small."""
-    return rows if is_small(rows) else materialize(rows)
+    """The same rows with a known size, materialized if computing them a second time could be costly."""
+    return rows if known_size(rows) is not None or is_small(rows) else materialize(rows)
+
+
+def cut_from(whole: DataFrame, part: DataFrame) -> DataFrame:
+    """Return `part`, which holds only some rows and columns of `whole` and so needs no measuring if that is small."""
+    return with_size(part, measure_size(whole)) if is_small(whole) else part
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -54,24 +67,29 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 def has_room_for_hot_key(rows: DataFrame) -> bool:
     """Whether the rows are large enough for a search for hot keys to be worth its while."""
-    return estimated_bytes(rows) > hot_key_rows(rows.sparkSession) * COMPRESSED_ROW_BYTES
+    size, limit = known_size(rows), hot_key_rows(rows.sparkSession)
+    return estimated_bytes(rows) > limit * COMPRESSED_ROW_BYTES if size is None else size.rows > limit
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows for one task, each with the number of tasks it needs, or None.
 
     The counts are estimated, which spares a shuffle of every key. They decide only where rows are
-    processed, never which: a key that is missed or overrated gives the same result.
+    processed, never which: a key that is missed or overrated gives the same result. Of rows that
+    are known to be wide, fewer make a key hot.
     """
     spark = rows.sparkSession
     limit, tasks = hot_key_rows(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counted_share = min(1.0, ROWS_COUNTED_PER_HOT_KEY / limit)
+    if (size := known_size(rows)) is not None:
+        limit = max(1, min(limit, limit * USUAL_ROW_BYTES * size.rows // max(size.bytes, 1)))
+        if size.rows <= limit:
+            return None
+    counted_share, keyed = min(1.0, ROWS_COUNTED_PER_HOT_KEY / limit), rows.select(*keys)
     hot, found = materialize_counting(
-        rows.select(*keys)
-        .sample(counted_share, seed=0)
+        keyed.sample(counted_share, seed=0)
         .groupBy(*keys)
         .agg(F.ceil(F.count("*") / (counted_share * limit)).alias(SPLITS))
-        .where(F.col(SPLITS) > 1)
+        .where(f"{SPLITS} > 1 AND {row_bytes(keyed.schema)} <= {MAX_HOT_KEY_BYTES}")
         .orderBy(F.desc(SPLITS))
         .limit(MAX_HOT_KEYS)
         .withColumn(SPLITS, F.least(SPLITS, F.lit(tasks)).cast("int"))

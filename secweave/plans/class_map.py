@@ -9,6 +9,7 @@ from secweave.functions.codes import first_label
 from secweave.operators.columns import add_audit_columns, fill_defaults
 from secweave.operators.lookups import enrich_left, lookup
 from secweave.operators.ranking import dedupe_by_priority
+from secweave.operators.skew import cut_from
 from secweave.plans import target
 from secweave.plans.options import Options
 
@@ -43,8 +44,8 @@ def map_asset_classes(classes: DataFrame, crosswalk: DataFrame, options: Options
     matched = enrich_left(
         classes.select(_DESCRIPTION),
         [
-            (entries.toDF("asset_class_code", "own"), "asset_class_code"),
-            (entries.toDF("top_level_code", "root"), "top_level_code"),
+            (cut_from(crosswalk, entries.toDF("asset_class_code", "own")), "asset_class_code"),
+            (cut_from(crosswalk, entries.toDF("top_level_code", "root")), "top_level_code"),
         ],
     )
     fallback = F.struct(*(F.lit(value).alias(name) for name, value in fallback_targets(options).items()))
@@ -62,10 +63,14 @@ def map_asset_classes(classes: DataFrame, crosswalk: DataFrame, options: Options
     return add_audit_columns(winners, {}, "mapped_at", options.run_time)
 
 
-def with_target_class(securities: DataFrame, class_map: DataFrame) -> DataFrame:
+def class_targets(class_map: DataFrame) -> DataFrame:
+    """The part of the class map that securities are looked up in."""
+    return cut_from(class_map, class_map.select("src_asset_class_code", *FROM_CLASS_MAP))
+
+
+def with_target_class(securities: DataFrame, class_map: DataFrame, origin: DataFrame | None = None) -> DataFrame:
     """Add each staged security's target class and `mapping_method`, all null for an unknown class."""
-    targets = class_map.select("src_asset_class_code", *FROM_CLASS_MAP)
-    return lookup(securities, targets, {"asset_class_code": "src_asset_class_code"})
+    return lookup(securities, class_targets(class_map), {"asset_class_code": "src_asset_class_code"}, origin=origin)
 
 
 def fill_unknown_class(classed: DataFrame, options: Options) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from secweave.operators.hierarchy import repeat_copies
 from secweave.plans import mart
@@ -16,6 +16,7 @@ from secweave.plans.strategy_map import map_strategies
 from secweave.session import run_concurrently
 from secweave.sources.raw import Source
 from secweave.sources.scratch import materialize
+from secweave.sources.sizes import measure_size
 
 
 class Conversion:
@@ -80,20 +81,31 @@ class Conversion:
         return repeat_copies(self.placed_classes)
 
     def _map_asset_classes(self) -> DataFrame:
-        classes = self["stage_asset_classes"] if "stage_asset_classes" in self._assigned else self.placed_classes
-        return map_asset_classes(classes, self["class_crosswalk"], self.options)
+        def classes() -> DataFrame:
+            return self["stage_asset_classes"] if "stage_asset_classes" in self._assigned else self.placed_classes
+
+        inputs = self._side_by_side(classes, partial(self._measured_crosswalk, "class_crosswalk"))
+        return map_asset_classes(*inputs, self.options)
 
     def _map_strategies(self) -> DataFrame:
-        return map_strategies(*self._mapping_inputs())
+        return map_strategies(*self._beside_the_mappings(lambda: self["stage_securities"]), self.options)
 
     def _securities_mart(self) -> DataFrame:
         if "map_strategies" in self._assigned:
             maps = self["map_asset_classes"], self["map_strategies"]
             return mart.mart_from_maps(self["stage_securities"], *maps, self.options)
-        return mart.securities_mart(*self._mapping_inputs())
+        rivals, *mappings = self._beside_the_mappings(lambda: mart.rival_codes(self["stage_securities"]))
+        return mart.securities_mart(self["stage_securities"], *mappings, self.options, rivals)
+
+    def _measured_crosswalk(self, name: str) -> DataFrame:
+        measure_size(self[name])
+        return self[name]
+
+    def _beside_the_mappings(self, prepare: Callable[[], DataFrame]) -> list[DataFrame]:
+        """What `prepare` makes of the securities, then the class map and the strategy crosswalk."""
+        crosswalk = partial(self._measured_crosswalk, "strategy_crosswalk")
+        return self._side_by_side(prepare, lambda: self["map_asset_classes"], crosswalk)
 
-    def _mapping_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame, Options]:
-        crosswalk = self["strategy_crosswalk"]
-        # The two share no input, so one is planned while Spark works on the other.
-        sides = [partial(self.__getitem__, name) for name in ("stage_securities", "map_asset_classes")]
-        return *run_concurrently(crosswalk.sparkSession, sides), crosswalk, self.options
+    def _side_by_side(self, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+        """Run steps that share no input, so that one is planned while Spark works on another."""
+        return run_concurrently(self.source.spark if isinstance(self.source, Source) else SparkSession.active(), steps)

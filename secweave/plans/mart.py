@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from secweave.functions.codes import encode_status, recode_values
 from secweave.operators.columns import TargetColumn, add_audit_columns, conform_schema
 from secweave.operators.lookups import enrich_by_keys, lookup, repeated_keys
-from secweave.operators.skew import is_small, measured
+from secweave.operators.skew import cut_from, is_small, measured
 from secweave.plans import target
-from secweave.plans.class_map import FROM_CLASS_MAP, fill_unknown_class, with_target_class
+from secweave.plans.class_map import class_targets, fill_unknown_class, with_target_class
 from secweave.plans.options import Options
-from secweave.plans.strategy_map import MAPPED_BY, STRATEGY_TARGETS, best_strategies, with_target_strategy
+from secweave.plans.strategy_map import MAPPED_BY, STRATEGY_TARGETS, map_strategies, with_target_strategy
 from secweave.sources.scratch import materialize
+from secweave.sources.sizes import known_size
 
 FULL_LAYOUT = (*target.MART_LAYOUT, *target.AUDIT_LAYOUT)
 
@@ -24,57 +25,61 @@ FROM_STRATEGY_MAP = [*STRATEGY_TARGETS, "strategy_mapping_method"]
 
 
 def securities_mart(
-    securities: DataFrame, class_map: DataFrame, strategy_crosswalk: DataFrame, options: Options
+    securities: DataFrame,
+    class_map: DataFrame,
+    strategy_crosswalk: DataFrame,
+    options: Options,
+    rivals: DataFrame | None = None,
 ) -> DataFrame:
     """Convert every staged row. Rows with one id share its strategy, and a null id has none.
 
     An id on a single row has that row's own strategy, so only repeated ids need their strategy map
     row. While those and the class map are small enough to broadcast, nothing but the ids is shuffled.
     Beyond that the mappings are resolved on the key columns, and the wide rows are shuffled once.
+    `rivals` is the securities' `rival_codes`, if they are at hand.
     """
+    rivals = rival_codes(securities) if rivals is None else rivals
+    winners = map_strategies(rivals, class_map, strategy_crosswalk, options)
+    agreed = materialize(winners.select("security_id", F.struct(*FROM_STRATEGY_MAP).alias("agreed")))
+    strategy = F.coalesce("agreed", F.struct(*FROM_STRATEGY_MAP))
 
-    def own_targets(rows: DataFrame) -> DataFrame:
-        return with_targets(rows, class_map, strategy_crosswalk, options)
+    def mapped(rows: DataFrame) -> DataFrame:
+        both = lookup(with_targets(rows, class_map, strategy_crosswalk, options), agreed, "security_id", origin=rows)
+        return both.withColumns({name: strategy[name] for name in FROM_STRATEGY_MAP}).drop("agreed")
 
-    def agreed_targets(codes: DataFrame) -> DataFrame:
-        return _agree_within_ids(materialize(own_targets(codes)), codes, options)
+    if is_small(class_targets(class_map)) and is_small(strategy_crosswalk):
+        return to_layout(mapped(securities), options)
+    return to_layout(enrich_by_keys(securities, MAPPED_BY, mapped), options)
 
-    if is_small(_class_targets(class_map)) and is_small(strategy_crosswalk):
-        return to_layout(_agree_within_ids(own_targets(securities), securities, options), options)
-    return to_layout(enrich_by_keys(securities, MAPPED_BY, agreed_targets), options)
 
+def rival_codes(securities: DataFrame) -> DataFrame:
+    """Each repeated id with every pair of codes that its rows have. No mapping is needed to find them."""
+    codes = securities.select(MAPPED_BY)
+    return materialize(lookup(codes, repeated_keys(codes, "security_id"), "security_id", "left_semi").distinct())
 
-def mart_from_maps(securities: DataFrame, class_map: DataFrame, strategy_map: DataFrame, options: Options) -> DataFrame:
+
+def mart_from_maps(
+    securities: DataFrame, class_map: DataFrame, strategy_map: DataFrame, options: Options, bucketed: bool = False
+) -> DataFrame:
     """Convert every staged row by two given maps, so that the mart agrees with them whatever the source now says.
 
     The class follows the row's own code and the strategy its id. The wide rows are shuffled once at most.
+    If they are `bucketed` by id like the strategy map, that join, the only one of two large tables, moves neither.
     """
-    classes = measured(_class_targets(class_map))
-    strategies = measured(strategy_map.select("security_id", *FROM_STRATEGY_MAP))
+    classes = measured(class_targets(class_map))
+    strategies = cut_from(strategy_map, strategy_map.select("security_id", *FROM_STRATEGY_MAP))
+    if known_size(strategy_map) is None:
+        strategies = measured(strategies)
 
     def mapped(rows: DataFrame) -> DataFrame:
-        classed = fill_unknown_class(with_target_class(rows, classes), options)
-        return lookup(classed, strategies, "security_id", stored=True, origin=rows)
+        with_strategy = lookup(rows, strategies, "security_id", stored=True)
+        return fill_unknown_class(with_target_class(with_strategy, classes, origin=rows), options)
 
-    if is_small(classes) or is_small(strategies):
+    if bucketed or is_small(classes) or is_small(strategies):
         return to_layout(mapped(securities), options)
     return to_layout(enrich_by_keys(securities, ["security_id", "asset_class_code"], mapped), options)
 
 
-def _class_targets(class_map: DataFrame) -> DataFrame:
-    return class_map.select("src_asset_class_code", *FROM_CLASS_MAP)
-
-
-def _agree_within_ids(rows: DataFrame, origin: DataFrame, options: Options) -> DataFrame:
-    """Give the rows of a repeated id the best strategy that any of them earns. `origin` is the rows unmapped."""
-    repeated_ids = repeated_keys(origin, "security_id")
-    rivals = lookup(rows, repeated_ids, "security_id", "left_semi", stored=True, origin=origin)
-    agreed = best_strategies(rivals, options).select("security_id", F.struct(*FROM_STRATEGY_MAP).alias("agreed"))
-    strategy = F.coalesce("agreed", F.struct(*FROM_STRATEGY_MAP))
-    rows = lookup(rows, agreed, "security_id", origin=origin)
-    return rows.withColumns({name: strategy[name] for name in FROM_STRATEGY_MAP}).drop("agreed")
-
-
 def convert_independently(
     securities: DataFrame,
     class_map: DataFrame,

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from secweave.functions.text import or_else
 from secweave.operators.columns import add_audit_columns, fill_defaults
-from secweave.operators.lookups import lookup, lookup_group_default
-from secweave.operators.ranking import dedupe_by_priority, rank_group_defaults, top_per_key
+from secweave.operators.lookups import enrich_left
+from secweave.operators.ranking import dedupe_by_priority, first_per_key, rank_group_defaults
+from secweave.operators.skew import cut_from
 from secweave.plans import target
 from secweave.plans.class_map import fill_unknown_class, with_target_class
 from secweave.plans.options import Options
@@ -33,31 +35,25 @@ def with_target_strategy(classed: DataFrame, crosswalk: DataFrame, options: Opti
     fallback. Unless `fill_unknown` is on, a known strategy in an unknown class earns none: the
     added columns are null.
     """
-    entries = crosswalk.select("src_strategy_code", *_ENTRY)
-    best = dedupe_by_priority(entries, ["src_strategy_code"], "mapping_priority")
-    rows = lookup(
-        classed,
-        best.select("src_strategy_code", F.struct(*_ENTRY).alias("own")),
-        {"sub_asset_class_code": "src_strategy_code"},
+    best = dedupe_by_priority(crosswalk.select("src_strategy_code", *_ENTRY), ["src_strategy_code"], "mapping_priority")
+    own = cut_from(crosswalk, best.select("src_strategy_code", F.struct(*_ENTRY).alias("own")))
+    first = first_per_key(crosswalk, ["tgt_asset_class_code"], _ENTRY)
+    defaults = cut_from(crosswalk, first.select("tgt_asset_class_code", *STRATEGY_TARGETS))
+    rows = enrich_left(
+        classed, [(own, {"sub_asset_class_code": "src_strategy_code"}), (defaults, "tgt_asset_class_code")]
     )
-    ranked = top_per_key(crosswalk, ["tgt_asset_class_code"], _ENTRY, 1, "default_rank")
-    ranked = ranked.select("tgt_asset_class_code", "default_rank", *STRATEGY_TARGETS)
-    rows = lookup_group_default(rows, ranked, "tgt_asset_class_code")
 
     has_default = F.col("tgt_strategy_code").isNotNull()
-    rows = rows.withColumns(
-        {
-            "mapping_priority": F.lit(target.FALLBACK_PRIORITY),
-            "strategy_mapping_method": F.when(has_default, target.ASSET_CLASS_DEFAULT).otherwise(target.FALLBACK),
-        }
-    )
-    rows = fill_defaults(
-        rows, {"tgt_strategy_code": target.FALLBACK_STRATEGY_CODE, "tgt_strategy_desc": target.FALLBACK_STRATEGY_LABEL}
-    )
-    direct = {**{name: F.col("own")[name] for name in _ENTRY}, "strategy_mapping_method": F.lit(target.DIRECT)}
-    has_class = F.col("mapping_method").isNotNull() | F.lit(options.fill_unknown)
+    by_default = {
+        "tgt_strategy_code": or_else("tgt_strategy_code", target.FALLBACK_STRATEGY_CODE),
+        "tgt_strategy_desc": or_else("tgt_strategy_desc", target.FALLBACK_STRATEGY_LABEL),
+        "mapping_priority": F.lit(target.FALLBACK_PRIORITY),
+        "strategy_mapping_method": F.when(has_default, target.ASSET_CLASS_DEFAULT).otherwise(target.FALLBACK),
+    }
+    direct = {**{name: F.col(f"own.{name}") for name in _ENTRY}, "strategy_mapping_method": F.lit(target.DIRECT)}
+    has_no_entry, has_class = F.isnull("own"), F.col("mapping_method").isNotNull() | F.lit(options.fill_unknown)
     return rows.withColumns(
-        {name: F.when(F.col("own").isNull(), F.col(name)).when(has_class, own) for name, own in direct.items()}
+        {name: F.when(has_no_entry, default).when(has_class, direct[name]) for name, default in by_default.items()}
     ).drop("own")
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from secweave.sources.sizes import ROW_BYTES, WORD_BYTES, Size, with_size
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -70,4 +72,6 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     """Turn a few Python rows into a DataFrame of known size that needs no Python workers to read."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    table = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    size = Size(len(table), table.nbytes + len(table) * (ROW_BYTES + WORD_BYTES * len(schema)))
+    return with_size(spark.createDataFrame(table, schema), size)

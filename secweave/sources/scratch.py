@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder.
 
 They are written as Parquet. That cuts the lineage, survives the loss of any executor, lets later
-steps read only the columns they need, and tells the planner the true size of the data.
+steps read only the columns they need, and measures the data on the way.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from secweave.sources.files import TemporaryFolder
+from secweave.sources.sizes import Size, size_metrics, with_size
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -62,7 +63,7 @@ def scratch_scope() -> Iterator[None]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and return them as a scan of shared storage."""
+    """Compute the rows once and return them as a scan of shared storage, whose size is known."""
     return Passes().store(rows)
 
 
@@ -78,17 +79,17 @@ class Passes:
         self._latest: TemporaryFolder | None = None
 
     def store(self, rows: DataFrame) -> DataFrame:
-        spark = rows.sparkSession
-        folder = _scoped_folder(spark)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path, mode="append")
-        if self._latest:
-            self._latest.remove()
-        self._latest = folder
-        return spark.read.schema(rows.schema).parquet(folder.path)
+        return self.store_counting(rows)[0]
 
     def store_counting(self, rows: DataFrame, *conditions: Column) -> tuple[DataFrame, *tuple[int, ...]]:
         """Store the rows and, in the same pass, count those that meet each condition."""
-        observation = Observation()
+        spark, observation = rows.sparkSession, Observation()
+        folder = _scoped_folder(spark)
         counts = (F.count_if(condition).alias(str(index)) for index, condition in enumerate(conditions))
-        stored, counted = self.store(rows.observe(observation, *counts)), observation.get
-        return stored, *(counted[str(index)] for index in range(len(conditions)))
+        writer = rows.observe(observation, *size_metrics(rows.schema), *counts).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path, mode="append")
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        stored, observed = spark.read.schema(rows.schema).parquet(folder.path), observation.get
+        return with_size(stored, Size.observed(observed)), *(observed[str(index)] for index in range(len(conditions)))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from importlib import import_module
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -49,6 +51,19 @@ def plan_nodes(rows: DataFrame) -> Iterator:
         waiting += map(node.children().apply, range(node.children().size()))
 
 
+@contextmanager
+def jobs_started(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, once the block has ended, holds the Spark jobs which it started."""
+    context, group, jobs = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def connect(folder: Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the folder."""
     connection = duckdb.connect()

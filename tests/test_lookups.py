@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from secweave.operators import lookups, ranking
-from secweave.operators.skew import HOT_KEY_ROWS_SETTING
+from secweave.operators import columns, lookups, ranking
+from secweave.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys
 from secweave.session import local_frame, temporary_settings
-from tests.support import bag, plan_of
+from secweave.sources.scratch import materialize
+from tests.support import bag, plan_nodes, plan_of
 
 
 @pytest.fixture
@@ -80,3 +81,85 @@ def test_table_of_many_rows_is_not_broadcast_however_well_it_compresses(spark):
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
         plan = plan_of(lookups.lookup(local_frame(spark, [(1,)], "key long"), table, "key"))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+@pytest.fixture(scope="module")
+def copies_on_disk(spark, tmp_path_factory):
+    """8,000 copies of a 20 KB text: 160 MB in memory, and next to nothing as Parquet."""
+    folder = tmp_path_factory.mktemp("copies") / "table"
+    values = ["id AS key", "repeat('a made-up sentence. ', 1000) AS note", "1 AS default_rank"]
+    spark.range(8000, numPartitions=1).selectExpr(*values).write.parquet(str(folder))
+    assert sum(file.stat().st_size for file in folder.iterdir()) < 200_000
+    return str(folder)
+
+
+EVERY_LOOKUP = {
+    "direct": lambda rows, table: lookups.lookup_direct(rows, table, {"id": "key"}),
+    "root_rollup": lambda rows, table: lookups.lookup_root_rollup(rows, table, "own", "id", "key"),
+    "multi": lambda rows, table: lookups.lookup_multi(rows, [(table, {"id": "key"})]),
+    "group_default": lambda rows, table: lookups.lookup_group_default(rows, table, {"id": "key"}),
+    "enrich_left": lambda rows, table: lookups.enrich_left(rows, [(table, {"id": "key"})]),
+    "stored": lambda rows, table: lookups.lookup(rows, table, {"id": "key"}, stored=True),
+    "materialized": lambda rows, table: lookups.lookup(rows, materialize(table), {"id": "key"}),
+}
+
+
+def broadcast_columns(rows) -> set[str]:
+    sent = (node.schema().fieldNames() for node in plan_nodes(rows) if node.nodeName() == "BroadcastExchange")
+    return {name for names in sent for name in names}
+
+
+@pytest.mark.parametrize("kind", EVERY_LOOKUP)
+def test_table_that_is_tiny_on_disk_and_large_in_memory_is_not_broadcast(spark, copies_on_disk, fixed_plans, kind):
+    rows = local_frame(spark, [(7, -1)], "id long, own long")
+    found = EVERY_LOOKUP[kind](rows, spark.read.parquet(copies_on_disk))
+    assert "note" not in broadcast_columns(found) and "SortMergeJoin" in plan_of(found)
+    assert bag(found.select("id", F.length("note"))) == bag([(7, 20_000)])
+
+
+def test_rows_that_are_tiny_on_disk_are_not_broadcast_in_place_of_a_large_table(spark, copies_on_disk, fixed_plans):
+    copies = spark.read.parquet(copies_on_disk)
+    assert not broadcast_columns(lookups.lookup_direct(copies, copies.selectExpr("key", "note AS other"), "key"))
+
+
+def test_only_the_columns_that_a_lookup_needs_count_towards_the_size(spark, copies_on_disk, fixed_plans):
+    found = lookups.lookup(spark.range(3), spark.read.parquet(copies_on_disk), {"id": "key"}, "left_semi")
+    assert broadcast_columns(found) == {"id"}
+
+
+def test_fewer_rows_make_a_key_hot_when_they_are_wide(spark, copies_on_disk):
+    wide = materialize(spark.read.parquet(copies_on_disk))
+    assert find_hot_keys(wide, ["default_rank"]) is not None
+    assert find_hot_keys(materialize(wide.drop("note")), ["default_rank"]) is None
+
+
+def test_hot_key_finds_its_entry_in_a_table_with_another_key_type(spark, large_plans):
+    rows = spark.range(0, 80, numPartitions=8).select(F.lit(7).alias("key"))
+    found = lookups.lookup(rows, local_frame(spark, [(7, "x"), (2**40, "y")], "key long, target string"), "key")
+    assert bag(found) == {(7, "x"): 80}
+
+
+def test_multi_lookup_needs_both_matches_and_multiplies_their_entries(spark, either_plan):
+    held = [("a", "EQ", "G"), ("b", "EQ", None), ("c", None, "G"), ("d", "", ""), ("e", "FI", "G"), ("f", "EQ", "g")]
+    classes = local_frame(spark, [("EQ", "E1"), ("EQ", "E2"), ("", "blank"), (None, "none")], "class string, c string")
+    strategies = local_frame(spark, [("G", "T1"), ("G", None), ("", "T0"), (None, "T9")], "code string, s string")
+    rows = local_frame(spark, held, "id string, class string, strategy string")
+    found = lookups.lookup_multi(rows, [(classes, "class"), (strategies, {"strategy": "code"})])
+    assert found.columns == ["id", "class", "strategy", "c", "s"]
+    assert bag(found, "id", "c", "s") == bag(
+        [("a", "E1", "T1"), ("a", "E1", None), ("a", "E2", "T1"), ("a", "E2", None), ("d", "blank", "T0")]
+    )
+
+
+def test_first_text_is_trimmed_and_a_blank_one_does_not_give_way(spark):
+    expected = {
+        (" Bond\u00a0", "Name"): "Bond",
+        (None, "\u3000Name "): "Name",
+        ("  ", "Name"): "",
+        ("", None): "",
+        ("\tTab ", "Name"): "\tTab",
+        (None, None): None,
+    }
+    rows = local_frame(spark, expected, "description string, name string")
+    found = columns.coalesce_text(rows, "text", ["description", "name"])
+    assert bag(found) == bag((*sources, text) for sources, text in expected.items())
