@@ -1,5 +1,6 @@
 """The command line: load, build, refresh, test and validate, or run any ready-made job.
 
+Only `build` and `nightly` are told where the raw tables are; the other commands find them from the destination.
 The exit status is 1 if a check failed or could not run, and 2 if an argument or an input is missing.
 """
 
@@ -18,16 +19,17 @@ from pyspark.sql import functions as F
 
 from secweave import queries
 from secweave.operators.lookups import union_tiers
-from secweave.plans import build, nightly
+from secweave.plans import build, extract, nightly
 from secweave.plans.options import Options
+from secweave.plans.status import build_status
 from secweave.plans.target import FALLBACK_CLASS_LABEL
 from secweave.plans.warehouse import Warehouse
 from secweave.quality import suites, summaries
 from secweave.quality.freshness import source_freshness
 from secweave.quality.runner import run_suite
-from secweave.quality.validation import Mode, Run, validate
+from secweave.quality.validation import Mode, Run, keep_results, standing_checks, validate
 from secweave.session import build_session
-from secweave.sources.csv_feeds import CROSSWALK_FEEDS, FEEDS, seed_load
+from secweave.sources.csv_feeds import FEEDS, seed_load
 from secweave.sources.files import Folder
 from secweave.sources.loading import FeedTables, LoadedSource
 from secweave.sources.raw import DEFAULT_DATABASE, DEFAULT_SCHEMA, CatalogSource, FolderSource, Source
@@ -65,7 +67,10 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     manifests = []
     for feed in map(FEEDS.get, delivered):
         tables = FeedTables(spark, args.destination, feed)
-        (tables.load_in_full if feed in CROSSWALK_FEEDS else tables.load_new)(args.landing)
+        if tables.is_replaced:
+            tables.load_in_full(args.landing)
+        else:
+            tables.load_new(args.landing, args.recheck)
         manifests.append(tables.manifest.read())
     totals = [F.count("*").alias("files"), *(F.sum(name).alias(name) for name in ("rows_loaded", "rows_rejected"))]
     _show(union_tiers(*manifests).groupBy("feed", "status").agg(*totals).sort("feed", "status"))
@@ -73,8 +78,16 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Build and publish every layer, then run the declared tests."""
-    return _verdict(build.build(_source(spark, args), _warehouse(spark, args), _options(args), args.resume))
+    """Build and publish every layer under the declared tests or, with a history, under all checks."""
+    warehouse = _warehouse(spark, args)
+    source = _named_source(spark, args) or (warehouse.source() if warehouse.knows_source() else _source(spark, args))
+    if args.keep_master:
+        source = warehouse.keep_raw({"securities": source["securities"]}, beside=source)
+    checks = standing_checks(volume=tuple(args.volume)) if args.history else None
+    results = build.build(source, warehouse, _options(args), args.resume, checks)
+    if args.history:
+        keep_results(results, args.history, Run(args.book, args.run_time))
+    return _verdict(results)
 
 
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -85,14 +98,13 @@ def _nightly(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _mart(spark: SparkSession, args: argparse.Namespace) -> int:
     """Rebuild only the mart, by the maps as they were published, and test it."""
-    source, warehouse = _source(spark, args), _warehouse(spark, args)
-    build.rebuild_mart(source, warehouse, _options(args))
-    return _verdict(run_suite(build.open_build(source, warehouse), suites.declared_tests(), relations=[suites.MART]))
+    tests = build.mart_tests()
+    return _verdict(tests.results(build.rebuild_mart(_warehouse(spark, args), _options(args), tests)))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Reload one crosswalk, rebuild what depends on it, and test the mart."""
-    source = _source(spark, args)
+    warehouse = _warehouse(spark, args)
     if args.csv:
         parsed = seed_load(spark, args.csv, FEEDS[args.crosswalk].schema)
         entries = parsed.rows()
@@ -101,19 +113,19 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
             _show(parsed.rejects())
             return 1
     else:
-        entries = source[args.crosswalk]
-    return _verdict(build.refresh_crosswalk(source, _warehouse(spark, args), args.crosswalk, entries, _options(args)))
+        entries = (_named_source(spark, args) or warehouse.source())[args.crosswalk]
+    return _verdict(build.refresh_crosswalk(warehouse, args.crosswalk, entries, _options(args)))
 
 
 def _test(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the declared tests on a published build, all of them or by relation or tag."""
-    layers = build.open_build(_source(spark, args), _warehouse(spark, args))
+    layers = build.open_build(_warehouse(spark, args))
     return _verdict(run_suite(layers, suites.declared_tests(), args.tag, args.relation))
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
     """Validate a published build, keep the results in a history, and give the verdict."""
-    layers = {} if args.mode == Mode.REPORT else build.open_build(_source(spark, args), _warehouse(spark, args))
+    layers = {} if args.mode == Mode.REPORT else build.open_build(_warehouse(spark, args))
     results = validate(spark, layers, args.history, Run(args.book, args.run_time), args.mode, tuple(args.volume))
     _show(summaries.summarize_run(results).sort("suite"))
     _show(summaries.summarize_categories(results).drop("run_id"))
@@ -122,12 +134,34 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _freshness(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check the age of each source table's newest load."""
-    ages = source_freshness(_source(spark, args), args.run_time).collect()
+    source = Warehouse(spark, args.destination).source() if args.destination else _source(spark, args)
+    ages = source_freshness(source, args.run_time).collect()
     for age in ages:
         print(f"{age.source_table}: {age.status}, last loaded {age.newest_loaded_at or 'never'}")
     return int(any(age.status == "fail" for age in ages))
 
 
+def _status(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Compare the mart with its raw tables as they stand now."""
+    status = build_status(_warehouse(spark, args))
+    status.show(vertical=True)
+    return int(status.where("source_rows = staged_rows AND source_rows = mart_rows").isEmpty())
+
+
+def _extract(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Store the mart's inserts, updates and deletions since its last version, or since another build."""
+    mart = _warehouse(spark, args).table(suites.MART)
+    if args.since:
+        old = Warehouse(spark, args.since)[suites.MART]
+    elif len(versions := mart.versions()) > 1:
+        old = mart.read_version(versions[1])
+    else:
+        raise FileNotFoundError(f"{mart.path} has no earlier version to compare with")
+    changes = extract.publish_change_extract(old, mart.read(), args.output)
+    _show(changes.groupBy("change").agg(F.sum("copies").alias("rows")).sort("change"))
+    return 0
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a ready-made job on a folder of Parquet tables."""
     result = ready_made_jobs()[args.job](spark, args.data)
@@ -139,9 +173,15 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
+    return _named_source(spark, args) or CatalogSource(spark, args.database)
+
+
+def _named_source(spark: SparkSession, args: argparse.Namespace) -> Source | None:
     if args.source:
         return FolderSource(spark, args.source)
-    return LoadedSource(spark, args.loaded) if args.loaded else CatalogSource(spark, args.database, args.schema)
+    if args.loaded:
+        return LoadedSource(spark, args.loaded)
+    return CatalogSource(spark, args.database, args.schema) if args.schema else None
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -162,15 +202,25 @@ def _verdict(results: DataFrame) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    reading = argparse.ArgumentParser(add_help=False)
-    origin = reading.add_mutually_exclusive_group()
-    origin.add_argument("--source", help="a folder of Parquet tables")
-    origin.add_argument("--loaded", help="the destination of the load command")
-    origin.add_argument("--schema", default=DEFAULT_SCHEMA, help="a catalog schema (default: %(default)s)")
-    reading.add_argument("--database", default=DEFAULT_DATABASE, help="its catalog (default: %(default)s)")
-    reading.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
-
-    published = argparse.ArgumentParser(add_help=False, parents=[reading])
+    timed = argparse.ArgumentParser(add_help=False)
+    timed.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
+
+    def add_origins(parser: argparse.ArgumentParser, or_build: bool = False) -> argparse.ArgumentParser:
+        origin = parser.add_mutually_exclusive_group()
+        origin.add_argument("--source", help="a folder of Parquet tables")
+        origin.add_argument("--loaded", help="the destination of the load command")
+        origin.add_argument("--schema", help=f"a catalog schema; the last resort is {DEFAULT_SCHEMA}")
+        if or_build:
+            origin.add_argument("--destination", help="a build, to take the raw tables that it was made from")
+        parser.add_argument("--database", default=DEFAULT_DATABASE, help="the schema's catalog (default: %(default)s)")
+        return parser
+
+    def add_history(parser: argparse.ArgumentParser, required: bool) -> None:
+        parser.add_argument("--history", required=required, help="the folder of the JSON results")
+        parser.add_argument("--book", default="master", help="the name under which the results are kept")
+        parser.add_argument("--volume", nargs=2, type=int, default=suites.EXPECTED_VOLUME, metavar=("LEAST", "MOST"))
+
+    published = argparse.ArgumentParser(add_help=False, parents=[timed])
     published.add_argument("--destination", required=True, help="the folder of the published layers")
     published.add_argument("--namespace", help="also name the tables in the catalog, as <namespace>_<layer>.<table>")
     published.add_argument("--staging-schema", help="the schema of the staging views (default: <namespace>_staging)")
@@ -193,29 +243,37 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--landing", required=True, help="a folder with one subfolder of CSV files per feed")
     load.add_argument("--destination", required=True, help="the folder of the raw tables")
     load.add_argument("--feed", action="append", choices=FEEDS, help="default: all that have a subfolder")
+    load.add_argument("--recheck", action="store_true", help="also list the days that were finished and loaded")
 
+    full = add_origins(command(_build, converting))
+    add_history(full, required=False)
     resume_help = "keep the tables that a stopped build with the same --run-time finished"
-    command(_build, converting).add_argument("--resume", action="store_true", help=resume_help)
+    full.add_argument("--resume", action="store_true", help=resume_help)
+    keep_help = "build from a copy of the raw master that is bucketed by id, so that refreshes need not shuffle it"
+    full.add_argument("--keep-master", action="store_true", help=keep_help)
 
     deliveries_help = "a Parquet table of feed, file_name, delivered_at and content"
-    command(_nightly, converting).add_argument("--deliveries", required=True, help=deliveries_help)
+    add_origins(command(_nightly, converting)).add_argument("--deliveries", required=True, help=deliveries_help)
     command(_mart, converting)
 
-    refresh = command(_refresh, converting)
+    refresh = add_origins(command(_refresh, converting))
     refresh.add_argument("crosswalk", choices=build.DEPENDANTS)
-    refresh.add_argument("--csv", help="take the entries from this file instead of the source")
+    refresh.add_argument("--csv", help="take the entries from this file, not from a source or the build's own")
 
     test = command(_test, published)
     test.add_argument("--relation", action="append", choices=suites.RELATION_TAGS)
     test.add_argument("--tag", action="append")
 
     validation = command(_validate, published)
-    validation.add_argument("--history", required=True, help="the folder of the JSON results")
+    add_history(validation, required=True)
     validation.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.ALL)
-    validation.add_argument("--book", default="master", help="the name under which the results are kept")
-    validation.add_argument("--volume", nargs=2, type=int, default=suites.EXPECTED_VOLUME, metavar=("LEAST", "MOST"))
 
-    command(_freshness, reading)
+    add_origins(command(_freshness, timed), or_build=True)
+    command(_status, published)
+
+    changes = command(_extract, published)
+    changes.add_argument("--output", required=True, help="the folder of the extract's table")
+    changes.add_argument("--since", help="the destination of the build to compare with")
 
     run = command(_run)
     run.add_argument("job", choices=sorted(ready_made_jobs()), metavar="job", help="one of: %(choices)s")

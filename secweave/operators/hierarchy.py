@@ -2,20 +2,26 @@
 
 Each pass joins the partial results to themselves and so at least doubles their reach: a tree 1,000
 levels deep takes ten passes, not 1,000. Passes are stored, so a lost executor repeats only one.
+A view can store nothing, so for views `flattening_query` states the same result as a recursive query.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from secweave.functions.text import empty_to_null, or_else
 from secweave.operators.lookups import lookup, lookup_matched
 from secweave.operators.skew import cut_from, is_small
+from secweave.sources.catalog import literal, qualified
 from secweave.sources.scratch import Passes
 
 PATH_SEPARATOR = " > "
 COPIES_PER_CHUNK = 65_536
+ANY_DEPTH = 2**31 - 1
+CYCLE_MESSAGE = "A root reaches the cycle through '%s'"
 
 # So few open paths that counting the nodes to compare them with would cost more than extending them.
 FEW_PATHS = 256
@@ -54,6 +60,50 @@ def flatten_hierarchy(
     return repeat_copies(place_nodes(nodes, key, parent, name, separator, max_depth, strict))
 
 
+def flattening_query(
+    nodes: str,
+    columns: Sequence[str],
+    key: str,
+    parent: str,
+    name: str,
+    separator: str = PATH_SEPARATOR,
+    max_depth: int = ANY_DEPTH,
+    strict: bool = False,
+) -> str:
+    """SQL for some `columns` of what `flatten_hierarchy` makes of the rows of the query `nodes`.
+
+    It descends one level per step, with codes and names only, and joins the other columns on at the end.
+    The session's limits on the levels and the rows of a recursion do not apply. A depth above `max_depth`
+    fails the query, and never shortens its result.
+    """
+    key, parent, name, separator = *map(qualified, (key, parent, name)), literal(separator)
+    is_root = f"coalesce(node.{parent}, '') = ''"
+    below = f"nullif(node.{parent}, '') = above.code"
+    on_cycle = f"raise_error(format_string({literal(CYCLE_MESSAGE)}, node.{key}))" if strict else "false"
+    is_new = f"CASE WHEN array_contains(above.codes, node.{key}) THEN {on_cycle} ELSE true END"
+    return f"""
+        WITH RECURSIVE nodes AS ({nodes}),
+        paths (code, codes, root_name, names) MAX RECURSION LEVEL {max_depth} AS (
+            SELECT {key}, array({key}), {name}, {name} FROM nodes node WHERE {is_root}
+            UNION ALL
+            SELECT /*+ MERGE(node) */ node.{key}, array_append(above.codes, node.{key}), above.root_name,
+                concat(above.names, {separator}, node.{name})
+            FROM paths above JOIN nodes node ON {below}
+            WHERE {is_new}
+        ),
+        placed AS (
+            SELECT /*+ MERGE(above) */ node.*,
+                if({is_root}, node.{key}, above.codes[0]) AS top_level_code,
+                if({is_root}, node.{name}, above.root_name) AS top_level_name,
+                if({is_root}, node.{name}, concat(above.names, {separator}, node.{name})) AS hierarchy_path,
+                if({is_root}, 1, array_size(above.codes) + 1) AS resolved_depth
+            FROM nodes node LEFT JOIN (SELECT * FROM paths LIMIT ALL) above ON {below}
+            WHERE {is_root} OR above.code IS NOT NULL AND {is_new}
+        )
+        SELECT {", ".join(map(qualified, columns))} FROM placed
+    """
+
+
 def place_nodes(
     nodes: DataFrame,
     key: str,
@@ -73,7 +123,7 @@ def place_nodes(
         stored=True,
     ).where(F.col("_parent").isNull() | above.isNotNull())
 
-    on_cycle = F.raise_error(F.format_string("A root reaches the cycle through '%s'", key)) if strict else False
+    on_cycle = F.raise_error(F.format_string(CYCLE_MESSAGE, key)) if strict else False
     depth = F.when(above.isNull(), 1).otherwise(F.size(above["codes"]) + 1)
     keep = F.when(F.array_contains(above["codes"], F.col(key)), on_cycle)
     if max_depth is not None:

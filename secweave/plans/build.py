@@ -1,8 +1,13 @@
-"""Building and publishing the layers, in full or after a crosswalk edit."""
+"""Building and publishing the layers, in full or after a crosswalk edit.
+
+Only a full build is given raw tables. Everything after it finds them in the warehouse's record, so no later step can
+fall back on tables that the build has left behind.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,99 +15,156 @@ from pyspark.sql import functions as F
 from secweave.plans.conversion import Conversion
 from secweave.plans.options import Options
 from secweave.plans.staging import SECURITY_CASTS
-from secweave.plans.warehouse import LAYER_OF, LAYERS, LIVE_VIEW, Warehouse
-from secweave.quality.runner import run_suite
-from secweave.quality.suites import declared_tests
+from secweave.plans.warehouse import LAYER_OF, LAYERS, RAW_TABLES, VIEWS, Warehouse
+from secweave.quality.checks import Check
+from secweave.quality.runner import Inspection, select_checks
+from secweave.quality.suites import CLASS_MAP, MART, STRATEGY_MAP, declared_tests
+from secweave.session import run_concurrently
 from secweave.sources import schemas
-from secweave.sources.raw import Source
+from secweave.sources.bucketing import Bucketing
+from secweave.sources.raw import Source, Tables
 
 CROSSWALK_SCHEMAS = {"class_crosswalk": schemas.CLASS_CROSSWALK, "strategy_crosswalk": schemas.STRATEGY_CROSSWALK}
 
 # What is derived from each crosswalk, in the order in which it is rebuilt.
-DEPENDANTS = {
-    "class_crosswalk": ("map_asset_classes", "map_strategies", "securities_mart"),
-    "strategy_crosswalk": ("map_strategies", "securities_mart"),
-}
-
-type Tables = Source | Mapping[str, DataFrame]
+DEPENDANTS = {"class_crosswalk": (CLASS_MAP, STRATEGY_MAP, MART), "strategy_crosswalk": (STRATEGY_MAP, MART)}
 
 
-def build(source: Tables, warehouse: Warehouse, options: Options, resume: bool = False) -> DataFrame:
-    """Publish every layer, then run the declared tests on what was published and return their results.
+def build(
+    source: Tables,
+    warehouse: Warehouse,
+    options: Options,
+    resume: bool = False,
+    checks: Iterable[Check] | None = None,
+) -> DataFrame:
+    """Publish every layer, check what was published, and return the results, by default of the declared tests.
 
-    Failing tests are reported but do not undo the build.
+    The row checks of a table are taken while it is written. Failing checks are reported but do not undo the build.
     """
-    return run_suite(publish_layers(source, warehouse, options, resume=resume), declared_tests())
+    inspection = Inspection(declared_tests() if checks is None else checks)
+    return inspection.results(publish_layers(source, warehouse, options, resume=resume, inspection=inspection))
 
 
 def publish_layers(
-    source: Tables, warehouse: Warehouse, options: Options, last_layer: str = LAYERS[-1], resume: bool = False
+    source: Tables,
+    warehouse: Warehouse,
+    options: Options,
+    last_layer: str = LAYERS[-1],
+    resume: bool = False,
+    inspection: Inspection | None = None,
 ) -> Conversion:
     """Publish the layers in order up to `last_layer`, each derived from the published ones before it.
 
-    With `resume`, tables that a stopped build with the same run time has finished are kept.
+    With `resume`, tables that a stopped build with the same run time has finished are kept. Raw tables
+    that are given as mere DataFrames are stored in the warehouse, where later sessions can find them.
     """
-    conversion = Conversion(source, options)
-    wanted = LAYERS[: LAYERS.index(last_layer) + 1]
-    for relation in (name for name, layer in LAYER_OF.items() if layer in wanted):
-        if resume and warehouse.holds(relation, options.run_tag):
-            conversion[relation] = warehouse.announce(relation)
-        else:
-            _publish(conversion, warehouse, relation)
-    return conversion
+    publisher = _Publisher(Conversion(_lasting(source, warehouse), options), warehouse, inspection, resume)
+    wanted = [name for name, layer in LAYER_OF.items() if LAYERS.index(layer) <= LAYERS.index(last_layer)]
+    independent = [partial(publisher.table, name) for name in CROSSWALK_SCHEMAS]
+    if "stage_securities" in wanted:
+        independent.append(partial(publisher.staging, flatten=CLASS_MAP in wanted and not publisher.keeps(CLASS_MAP)))
+    run_concurrently(warehouse.spark, independent)
+    publisher.tables([name for name in DEPENDANTS["class_crosswalk"] if name in wanted])
+    return publisher.conversion
 
 
 def publish_staging(source: Tables, warehouse: Warehouse, options: Options) -> None:
-    """Publish, or replace, the two staging views and nothing else."""
-    conversion = Conversion(source, options)
-    for relation in (name for name, layer in LAYER_OF.items() if layer == "staging"):
-        _publish(conversion, warehouse, relation)
+    """Publish, or replace, the two staging views and nothing else. They follow every later load of their tables."""
+    _Publisher(Conversion(_lasting(source, warehouse), options), warehouse).staging()
 
 
-def rebuild_mart(source: Tables, warehouse: Warehouse, options: Options, **maps: DataFrame) -> DataFrame:
-    """Replace only the mart, from the source as it now is and the published maps or those given by name."""
-    conversion = Conversion(source, options)
-    for relation in ("map_asset_classes", "map_strategies"):
+def rebuild_mart(
+    warehouse: Warehouse, options: Options, inspection: Inspection | None = None, **maps: DataFrame
+) -> Conversion:
+    """Replace only the mart, from the raw tables as they now are and the published maps or those given by name."""
+    conversion = Conversion(warehouse.source(), options)
+    for relation in (CLASS_MAP, STRATEGY_MAP):
         conversion[relation] = maps[relation] if relation in maps else warehouse[relation]
-    _publish(conversion, warehouse, "securities_mart")
-    return conversion["securities_mart"]
+    _Publisher(conversion, warehouse, inspection).tables([MART])
+    return conversion
 
 
-def refresh_crosswalk(
-    source: Tables, warehouse: Warehouse, crosswalk: str, entries: DataFrame, options: Options
-) -> DataFrame:
+def refresh_crosswalk(warehouse: Warehouse, crosswalk: str, entries: DataFrame, options: Options) -> DataFrame:
     """Replace one stored crosswalk, rebuild only what depends on it, and return the mart's test results."""
-    conversion = open_build(source, warehouse, options, leaving_out=(crosswalk, *DEPENDANTS[crosswalk]))
+    conversion, inspection = Conversion(warehouse.source(), options), mart_tests()
+    for relation in LAYER_OF.keys() - {crosswalk, *DEPENDANTS[crosswalk], *VIEWS}:
+        conversion[relation] = warehouse[relation]
     conversion[crosswalk] = warehouse.publish(crosswalk, _typed_crosswalk(crosswalk, entries), options.run_tag)
-    for relation in DEPENDANTS[crosswalk]:
-        _publish(conversion, warehouse, relation)
-    return run_suite(conversion, declared_tests(), relations=["securities_mart"])
+    _Publisher(conversion, warehouse, inspection).tables(DEPENDANTS[crosswalk])
+    return inspection.results(conversion)
 
 
-def open_build(
-    source: Tables, warehouse: Warehouse, options: Options | None = None, leaving_out: tuple[str, ...] = ()
-) -> Conversion:
-    """The published relations of an earlier build. Staged securities without a lasting view are derived anew."""
-    conversion = Conversion(source, options)
+def mart_tests() -> Inspection:
+    """A run of the declared tests on the mart."""
+    return Inspection(select_checks(declared_tests(), relations=[MART]))
+
+
+def open_build(warehouse: Warehouse) -> Conversion:
+    """The raw tables and the published relations of an earlier build. Staging without a view is derived anew."""
+    conversion = Conversion(warehouse.source())
     for relation in LAYER_OF:
-        if relation not in leaving_out and (relation in warehouse or warehouse.stores(relation)):
+        if relation not in VIEWS or warehouse.has_view(relation):
             conversion[relation] = warehouse[relation]
     return conversion
 
 
-def _publish(conversion: Conversion, warehouse: Warehouse, relation: str) -> None:
-    """Derive a relation, publish it, and let the relations after it start from what was published."""
-    rows, source = conversion.derive(relation), conversion.source
-    if relation == LIVE_VIEW:
-        if conversion.options.strict:
+def publish_relation(conversion: Conversion, warehouse: Warehouse, relation: str) -> DataFrame:
+    """Derive one table and publish it, without those that it is derived from."""
+    _Publisher(conversion, warehouse).table(relation)
+    return conversion[relation]
+
+
+class _Publisher:
+    """Publishes relations of a conversion, and lets those after them start from what was published."""
+
+    def __init__(
+        self, conversion: Conversion, warehouse: Warehouse, inspection: Inspection | None = None, resume: bool = False
+    ):
+        self.conversion = conversion
+        self.warehouse = warehouse
+        self.inspection = inspection or Inspection()
+        self.resume = resume
+
+    def keeps(self, relation: str) -> bool:
+        return self.resume and self.warehouse.holds(relation, self.conversion.options.run_tag)
+
+    def staging(self, flatten: bool = False) -> None:
+        """Publish the views. With `flatten` the taxonomy is also made ready for the class map."""
+        conversion, strict = self.conversion, self.conversion.options.strict
+        if strict:
             # A view converts only what is read, and no later layer reads the record times.
-            rows.select(*SECURITY_CASTS).write.format("noop").mode("append").save()
-        warehouse.publish_view(rows, source.sql_name("securities") if isinstance(source, Source) else None)
-        # The view follows later loads, while all layers of one build must see the same rows.
-        conversion[relation] = rows
-    else:
-        rows = _typed_crosswalk(relation, rows) if relation in CROSSWALK_SCHEMAS else rows
-        conversion[relation] = warehouse.publish(relation, rows, conversion.options.run_tag)
+            conversion["stage_securities"].select(*SECURITY_CASTS).write.format("noop").mode("append").save()
+        if strict or flatten:
+            conversion.placed_classes()
+        self.warehouse.publish_staging(conversion.source, strict)
+
+    def tables(self, relations: Sequence[str]) -> None:
+        """Publish tables that build on each other. While the last is written, all others are checked."""
+        for relation in relations[:-1]:
+            self.table(relation)
+        if relations:
+            complete = {*RAW_TABLES, *list(LAYER_OF)[: list(LAYER_OF).index(relations[-1])]}
+            steps = [partial(self.table, relations[-1]), partial(self.inspection.measure, self.conversion, complete)]
+            run_concurrently(self.warehouse.spark, steps)
+
+    def table(self, relation: str) -> None:
+        conversion, warehouse, bucketing = self.conversion, self.warehouse, None
+        if self.keeps(relation):
+            warehouse.announce(relation)
+            conversion[relation] = warehouse[relation]
+            return
+        rows = conversion.derive(relation)
+        if relation in CROSSWALK_SCHEMAS:
+            rows = _typed_crosswalk(relation, rows)
+        elif relation == STRATEGY_MAP:
+            bucketing = Bucketing.like_shuffles(warehouse.spark, "security_id")
+            bucketing = bucketing._replace(count=conversion.master_buckets or bucketing.count)
+            rows = bucketing.cluster(rows, shuffled=True)
+        conversion[relation] = warehouse.publish(relation, rows, conversion.options.run_tag, bucketing, self.inspection)
+
+
+def _lasting(source: Tables, warehouse: Warehouse) -> Source:
+    return source if isinstance(source, Source) else warehouse.keep_raw({}, beside=source)
 
 
 def _typed_crosswalk(name: str, entries: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from secweave.plans.options import Options
 from secweave.plans.staging import place_asset_classes, stage_securities
 from secweave.plans.strategy_map import map_strategies
 from secweave.session import run_concurrently
-from secweave.sources.raw import Source
+from secweave.sources.raw import Source, Tables
 from secweave.sources.scratch import materialize
 from secweave.sources.sizes import measure_size
 
@@ -26,11 +26,12 @@ class Conversion:
     derived afterwards start from it.
     """
 
-    def __init__(self, source: Source | Mapping[str, DataFrame], options: Options | None = None):
+    def __init__(self, source: Tables, options: Options | None = None):
         self.source = source
         self.options = options or Options()
         self._relations: dict[str, DataFrame] = {}
         self._assigned: set[str] = set()
+        self._placed: DataFrame | None = None
         self._recipes: dict[str, Callable[[], DataFrame]] = {
             "stage_securities": self._stage_securities,
             "stage_asset_classes": self._stage_asset_classes,
@@ -53,10 +54,16 @@ class Conversion:
     def __contains__(self, name: str) -> bool:
         return name in self._relations or name in self._recipes or name in self.source
 
-    @cached_property
     def placed_classes(self) -> DataFrame:
-        """The staged classes before repeated ancestors multiply them."""
-        return place_asset_classes(self["asset_classes"], self.options.strict)
+        """The staged classes before repeated ancestors multiply them. The first call walks the taxonomy."""
+        if self._placed is None:
+            self._placed = place_asset_classes(self["asset_classes"], self.options.strict)
+        return self._placed
+
+    @cached_property
+    def master_buckets(self) -> int | None:
+        """The number of the raw master's buckets, if it is bucketed by id."""
+        return self.source.buckets("securities", "sec_id") if isinstance(self.source, Source) else None
 
     def derive(self, name: str) -> DataFrame:
         """A relation derived anew from those before it, for a caller that is going to store it."""
@@ -78,11 +85,11 @@ class Conversion:
         return stage_securities(self["securities"], self.options.strict)
 
     def _stage_asset_classes(self) -> DataFrame:
-        return repeat_copies(self.placed_classes)
+        return repeat_copies(self.placed_classes())
 
     def _map_asset_classes(self) -> DataFrame:
         def classes() -> DataFrame:
-            return self["stage_asset_classes"] if "stage_asset_classes" in self._assigned else self.placed_classes
+            return self["stage_asset_classes"] if "stage_asset_classes" in self._assigned else self.placed_classes()
 
         inputs = self._side_by_side(classes, partial(self._measured_crosswalk, "class_crosswalk"))
         return map_asset_classes(*inputs, self.options)
@@ -93,7 +100,7 @@ class Conversion:
     def _securities_mart(self) -> DataFrame:
         if "map_strategies" in self._assigned:
             maps = self["map_asset_classes"], self["map_strategies"]
-            return mart.mart_from_maps(self["stage_securities"], *maps, self.options)
+            return mart.mart_from_maps(self["stage_securities"], *maps, self.options, self.master_buckets is not None)
         rivals, *mappings = self._beside_the_mappings(lambda: mart.rival_codes(self["stage_securities"]))
         return mart.securities_mart(self["stage_securities"], *mappings, self.options, rivals)
 

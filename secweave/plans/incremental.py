@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from itertools import takewhile
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from secweave.operators.lookups import lookup
 from secweave.operators.ranking import first_per_key
 from secweave.plans.mart import convert_independently
 from secweave.plans.options import Options
 from secweave.plans.staging import STAGED_SECURITY_COLUMNS
+from secweave.sources.keyed import KeyedTable
 from secweave.sources.scratch import materialize, scratch_scope
-from secweave.sources.tables import PART, Commit, KeyedTable, StoredTable
+from secweave.sources.tables import StoredTable
 
 # What makes one image of a security newer than another, null being oldest each time.
 RECENCY = ["updated_at", "loaded_at", "update_id"]
@@ -36,48 +36,58 @@ class SecurityMaster:
 
     `action` tells where the image came from: `kept` from the initial load, `updated` by a message,
     or `inserted` for a security that the load did not have. Rows without an id cannot be merged and
-    are kept in `unidentified`.
+    are kept in `unidentified`. `changes` holds the images that each batch put in, for tables that follow the master.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.images = KeyedTable(spark, f"{root}/master", ["security_id"])
+        self.changes = StoredTable(spark, f"{root}/changes")
         self.unidentified = StoredTable(spark, f"{root}/unidentified")
 
     def load(self, securities: DataFrame) -> None:
         """Start the table from the staged master, unless that has been done."""
-        if not self.images.exists():
+        if self.images.last_tag() is None:
             images = as_images(securities)
-            self._write(images, self._newest(images).withColumn("action", F.lit("kept")), INITIAL_LOAD)
+            self._set_aside(images, INITIAL_LOAD)
+            self.images.upsert(self._newest(images).withColumn("action", F.lit("kept")), "0")
 
     def merge(self, messages: DataFrame, batch: str) -> None:
         """Merge staged messages. Only images newer than the stored ones are written, and a batch only once."""
-        if not self.images.exists():
-            raise RuntimeError("The master must be loaded before messages are merged into it.")
+        self.catch_up()
         tag = f"batch {batch}"
-        if self.images.has(tag):
+        if self.changes.has(tag):
             return
         with scratch_scope():
             incoming = materialize(self._newest(messages))
             stored = self.images.read_keys(incoming)
             affected = stored.select("security_id", F.struct(*RECENCY).alias("stored"), "action")
-            changes = (
-                incoming.join(affected, "security_id", "left")
+            newer = (
+                lookup(incoming, affected, "security_id")
                 .where(F.col("stored").isNull() | (F.struct(*RECENCY) > F.col("stored")))
                 .withColumn("action", F.when(F.col("action") != "inserted", "updated").otherwise("inserted"))
                 .drop("stored")
             )
-            self._write(messages, changes, tag)
+            self._set_aside(messages, tag)
+            self.changes.append(newer, tag)
+        self.catch_up()
+
+    def catch_up(self) -> int:
+        """Put any `changes` that the images lack into them, and return the number of the last."""
+        # Each write to the images is tagged with the number of the changes that it brings them up to.
+        if (applied := self.images.last_tag()) is None:
+            raise RuntimeError("The master must be loaded before messages are merged into it.")
+        for commit in self.changes.since(int(applied)):
+            self.images.upsert(self.changes.read_commits(commit), applied := str(commit.number))
+        return int(applied)
 
     @staticmethod
     def _newest(images: DataFrame) -> DataFrame:
         return newest_images(images.where(F.col("security_id").isNotNull()), ["security_id"])
 
-    def _write(self, images: DataFrame, changes: DataFrame, tag: str) -> None:
-        # The master is written last, because its tag is what marks the batch as done.
+    def _set_aside(self, images: DataFrame, tag: str) -> None:
         without_id = images.where(F.col("security_id").isNull())
         self.unidentified.append(without_id.select(*STAGED_SECURITY_COLUMNS, "update_id"), tag)
-        self.images.upsert(changes, tag)
 
 
 class IncrementalMart:
@@ -96,17 +106,14 @@ class IncrementalMart:
 
     def catch_up(self, options: Options) -> None:
         """Convert, in order, the master's changes that the mart lacks, as it may after a stop."""
-        # Each write to the mart is tagged with the number of the master's write that it reflects.
-        images, reflected = self.master.images, self.table.latest()
+        newest, reflected = self.master.catch_up(), self.table.last_tag()
         if reflected is None:
-            self._convert(images.read(), images.latest(), options)
+            self._convert(self.master.images.read(), newest, options)
             return
-        pending = list(takewhile(lambda commit: commit.number > int(reflected.tag), images.history()))
-        for commit in reversed(pending):
-            if commit.kind == PART:
-                self._convert(images.read_commits(commit), commit, options)
+        for commit in self.master.changes.since(int(reflected)):
+            self._convert(self.master.changes.read_commits(commit), commit.number, options)
 
-    def _convert(self, changed: DataFrame, commit: Commit, options: Options) -> None:
+    def _convert(self, changed: DataFrame, number: int, options: Options) -> None:
         with scratch_scope():
             converted = convert_independently(changed, self.class_map, self.strategy_crosswalk, options)
-            self.table.upsert(converted, str(commit.number))
+            self.table.upsert(converted, str(number))

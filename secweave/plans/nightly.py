@@ -2,92 +2,83 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from secweave.functions.text import normalize
-from secweave.operators.lookups import lookup
-from secweave.plans.build import Tables, build
+from secweave.operators.lookups import lookup, lookup_unmatched
+from secweave.plans.build import build
 from secweave.plans.options import Options
 from secweave.plans.warehouse import Warehouse
 from secweave.session import run_concurrently
-from secweave.sources.catalog import parquet_table
 from secweave.sources.csv_feeds import FEEDS
 from secweave.sources.deliveries import land_deliveries
 from secweave.sources.loading import FeedTables
-from secweave.sources.raw import Source
+from secweave.sources.raw import Tables
 from secweave.sources.scratch import materialize, scratch_scope
-from secweave.sources.tables import StoredTable
+from secweave.sources.tables import PublishedTable, StoredTable
 
 # How the key of each feed's rows is read from their first column.
 KEY_RULES: dict[str, Callable[[str], Column]] = {"securities": F.col, "asset_classes": normalize}
 
 
-class UpdatedSource(Source):
-    """A source in which stored tables take the place of some of the original ones."""
-
-    def __init__(self, spark: SparkSession, original: Tables, updated: Mapping[str, StoredTable]):
-        super().__init__(spark)
-        self.original = original
-        self.updated = updated
-
-    def __contains__(self, table: str) -> bool:
-        return table in self.original
-
-    def sql_name(self, table: str) -> str:
-        return parquet_table(self.updated[table].latest().path)
-
-    def _open(self, table: str) -> DataFrame:
-        return self.updated[table].read() if table in self.updated else self.original[table]
-
-
 def build_from_deliveries(source: Tables, deliveries: DataFrame, warehouse: Warehouse, options: Options) -> DataFrame:
     """Apply delivered files to the raw master and taxonomy, rebuild every layer, and return the tests' results.
 
     `deliveries` has a `feed`, `file_name`, `delivered_at` and `content`. The warehouse keeps every file
     that it has been given, so their order and grouping do not matter, and a file given again or a restart
-    changes nothing. Under `raw/<feed>` it holds the `updated` table, the `rejects`, and the `unkeyed` rows.
+    changes nothing. Under `raw/<feed>` it holds the updated `table`, the `rejects`, and the `unkeyed` rows.
+    The updated tables are recorded as those of the build, so every later command reads them.
     """
     root = f"{warehouse.root}/raw"
-    # A file's time is noted before it lands, so every row that gets loaded has one.
-    arrivals = _note_arrivals(deliveries.where(F.col("feed").isin(*KEY_RULES)), f"{root}/arrivals")
-    land_deliveries(deliveries, f"{root}/landing", KEY_RULES)
-    updates = [partial(_update_table, source[feed], feed, arrivals, root) for feed in KEY_RULES]
-    updated = dict(zip(KEY_RULES, run_concurrently(warehouse.spark, updates)))
-    return build(UpdatedSource(warehouse.spark, source, updated), warehouse, options)
-
+    with scratch_scope():
+        # A file's time is noted before it lands, so every row that gets loaded has one.
+        arrivals = _note_arrivals(deliveries.where(F.col("feed").isin(*KEY_RULES)), f"{root}/arrivals")
+        land_deliveries(deliveries, f"{root}/landing", KEY_RULES)
+        updates = [partial(_updated_table, source[feed], feed, arrivals, root) for feed in KEY_RULES]
+        updated = warehouse.keep_raw(dict(zip(KEY_RULES, run_concurrently(warehouse.spark, updates))), beside=source)
+    return build(updated, warehouse, options)
 
-def apply_deliveries(table: DataFrame, delivered: DataFrame, key: Column) -> DataFrame:
-    """Replace all rows of each delivered key by its rows in the latest file that holds it.
 
-    The latest file has the greatest `delivered_at`, then the greatest `file_name`. The table's other rows
-    stay, those without a key included; delivered rows without a key are left out.
-    """
+def latest_deliveries(delivered: DataFrame, key: Column) -> DataFrame:
+    """Each non-null key's rows in the latest file that holds it: by `delivered_at`, then by `file_name`."""
     keyed = delivered.withColumns({"_key": key, "_file": F.struct("delivered_at", "file_name")}).dropna(subset="_key")
     latest = materialize(keyed.groupBy("_key").agg(F.max("_file").alias("_file")))
-    arriving = lookup(keyed, latest, ["_key", "_file"], "left_semi", stored=True)
-    staying = lookup(table.withColumn("_key", key), latest, "_key", "left_anti", stored=True)
-    return staying.select(table.columns).union(arriving.select(table.columns))
+    return lookup(keyed, latest, ["_key", "_file"], "left_semi").select(delivered.columns)
+
+
+def apply_deliveries(table: DataFrame, latest: DataFrame, key: Column) -> DataFrame:
+    """Replace all rows of each key among the `latest_deliveries`. The others stay, those without a key included."""
+    staying = lookup_unmatched(table.withColumn("_key", key), latest.withColumn("_key", key), "_key")
+    return staying.select(table.columns).union(latest.select(table.columns))
 
 
 def _note_arrivals(deliveries: DataFrame, path: str) -> DataFrame:
-    times = deliveries.select("feed", "file_name", "delivered_at")
+    times, file = deliveries.select("feed", "file_name", "delivered_at"), ["feed", "file_name"]
     log = StoredTable(deliveries.sparkSession, path, times.schema)
-    log.append(times.join(log.read(), ["feed", "file_name"], "left_anti").dropDuplicates(["feed", "file_name"]))
+    log.append(lookup(times, log.read(), file, "left_anti", stored=True).dropDuplicates(file))
     return log.read()
 
 
-def _update_table(table: DataFrame, feed: str, arrivals: DataFrame, root: str) -> StoredTable:
+def _updated_table(table: DataFrame, feed: str, arrivals: DataFrame, root: str) -> DataFrame:
+    """Load a feed's new files, merge them into the stored winners of earlier nights, and lay those over the table."""
     spark, columns = table.sparkSession, FEEDS[feed].schema.names
     loaded, key = FeedTables(spark, root, FEEDS[feed]), KEY_RULES[feed](columns[0])
     loaded.load_new(f"{root}/landing")
-    updated, unkeyed = (StoredTable(spark, f"{root}/{feed}/{name}") for name in ("updated", "unkeyed"))
-    with scratch_scope():
-        rows = loaded.rows.read()
-        unkeyed.replace(rows.where(key.isNull()))
-        timed = lookup(rows, arrivals.where(F.col("feed") == feed), "file_name")
-        updated.replace(apply_deliveries(table.select(columns), timed, key))
-    return updated
+
+    # The winners are tagged with the number of the last load that they take into account.
+    winners = PublishedTable(spark, f"{root}/{feed}/winners")
+    merged = winners.latest()
+    if loads := loaded.rows.since(int(merged.tag) if merged else 0):
+        unkeyed = StoredTable(spark, f"{root}/{feed}/unkeyed")
+        for load in loads:
+            unkeyed.append(loaded.rows.read_commits(load).where(key.isNull()), load.tag)
+        times = arrivals.where(F.col("feed") == feed).drop("feed")
+        rivals = lookup(loaded.rows.read_commits(*loads), times, "file_name", stored=True)
+        if merged:
+            rivals = rivals.unionByName(winners.read())
+        winners.replace(latest_deliveries(rivals, key), str(loads[-1].number))
+    return apply_deliveries(table.select(columns), winners.read(), key)

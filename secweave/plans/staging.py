@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from secweave.functions.codes import decode_binary_flag, decode_tristate_flag
 from secweave.functions.conversions import convert_or_raise, try_convert
 from secweave.functions.text import normalize, trim
-from secweave.operators.columns import cast_columns, clean_text, normalize_codes
-from secweave.operators.hierarchy import place_nodes, repeat_copies
+from secweave.operators.hierarchy import flattening_query, place_nodes, repeat_copies
+from secweave.sources.catalog import select_list
+from secweave.sources.raw import Source
 from secweave.sources.scratch import materialize
 
 SECURITY_CODES = {
@@ -84,11 +85,17 @@ def stage_updates(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 def clean_asset_classes(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Clean and type the taxonomy row for row, before any flattening."""
-    rows = normalize_codes(raw, {"asset_class_code": "asset_cls_code", "parent_class_code": "parent_cls_code"})
-    rows = clean_text(rows, {"asset_class_name": "asset_cls_name", "asset_class_description": "asset_cls_desc"})
-    rows = cast_columns(rows, {"hierarchy_level": ("hierarchy_level", "int"), **RECORD_TIMES}, strict)
-    rows = rows.withColumn("is_active", decode_binary_flag("is_active"))
-    return rows.select(*CLASS_TREE, "asset_class_description", "hierarchy_level", "is_active", *RECORD_TIMES)
+    convert = convert_or_raise if strict else try_convert
+    columns = {
+        "asset_class_code": normalize("asset_cls_code"),
+        "parent_class_code": normalize("parent_cls_code"),
+        "asset_class_name": trim("asset_cls_name"),
+        "asset_class_description": trim("asset_cls_desc"),
+        "hierarchy_level": convert("hierarchy_level", "int"),
+        "is_active": decode_binary_flag("is_active"),
+        **{name: convert(*conversion) for name, conversion in RECORD_TIMES.items()},
+    }
+    return raw.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def place_asset_classes(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -107,3 +114,15 @@ def place_asset_classes(raw: DataFrame, strict: bool = False) -> DataFrame:
 def stage_asset_classes(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Clean the taxonomy and give each class its root, name path and depth."""
     return repeat_copies(place_asset_classes(raw, strict))
+
+
+def securities_view(source: Source, strict: bool = False) -> str:
+    """SQL for `stage_securities` over the raw master, as that stands whenever the query runs."""
+    return f"SELECT {select_list(stage_securities(source['securities'], strict))} FROM {source.sql_name('securities')}"
+
+
+def asset_classes_view(source: Source, strict: bool = False) -> str:
+    """SQL for `stage_asset_classes` over the raw taxonomy, as that stands whenever the query runs."""
+    cleaned = select_list(clean_asset_classes(source["asset_classes"], strict))
+    classes = f"SELECT {cleaned} FROM {source.sql_name('asset_classes')}"
+    return flattening_query(classes, STAGED_CLASS_COLUMNS, *CLASS_TREE, strict=strict)

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from hashlib import sha256
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secweave.operators.lookups import union_tiers
-from secweave.sources.catalog import create_schema, create_view, parquet_table, qualified, select_list
-from secweave.sources.files import Folder
-from secweave.sources.tables import StoredTable, materialize_view
+from secweave.plans import staging
+from secweave.quality.runner import Inspection
+from secweave.session import run_concurrently
+from secweave.sources.bucketing import Bucketing
+from secweave.sources.catalog import create_schema, create_view, qualified
+from secweave.sources.csv_feeds import FEEDS
+from secweave.sources.files import Folder, Record
+from secweave.sources.raw import Address, ListedSource, Published, Source, Tables
+from secweave.sources.tables import PublishedTable
 
 # The layer of every published relation, in the order in which they are built.
 LAYER_OF = {
@@ -24,8 +31,13 @@ LAYER_OF = {
 }
 LAYERS = tuple(dict.fromkeys(LAYER_OF.values()))
 
-# The one relation that is never stored: it cleans the raw master row for row, as that is read.
-LIVE_VIEW = "stage_securities"
+# The relations that are never stored: each with its raw table, its function of that table, and its SQL.
+VIEWS = {
+    "stage_securities": ("securities", staging.stage_securities, staging.securities_view),
+    "stage_asset_classes": ("asset_classes", staging.stage_asset_classes, staging.asset_classes_view),
+}
+
+RAW_TABLES = tuple(FEEDS)
 
 
 def key_counts(rows: DataFrame) -> list[Column]:
@@ -41,10 +53,12 @@ def key_counts(rows: DataFrame) -> list[Column]:
 class Warehouse:
     """Published relations by name: `warehouse["securities_mart"]`.
 
-    They are stored under `<root>/<layer>/<relation>`. With a `namespace`, any later session finds them
-    as the views `<namespace>_<layer>.<relation>`, names that move to new data only once it is complete;
-    `staging_schema` overrides the schema of that layer. The staged securities are a view of the raw
-    table and follow it. The staged classes rest on their stored flattening, which takes several passes.
+    Tables are stored under `<root>/<layer>/<relation>`. The two staging relations are not: they follow their
+    raw tables. With a `namespace`, any later session finds all of them as the views `<namespace>_<layer>.<relation>`,
+    names that move to new data only once it is complete; `staging_schema` overrides the schema of that layer.
+
+    The root keeps a record of the raw tables that the build was made from, and of these names. It is therefore all
+    that a later session needs to refresh, rebuild or check what is there.
     """
 
     def __init__(
@@ -52,58 +66,92 @@ class Warehouse:
     ):
         self.spark = spark
         self.root = Folder(spark, str(root)).absolute
-        self.namespace = namespace
-        self._schemas = {layer: f"{namespace}_{layer}" for layer in LAYERS if namespace}
-        if staging_schema:
-            self._schemas["staging"] = staging_schema
-        self._tables = {
-            relation: StoredTable(spark, f"{self.root}/{layer}/{relation}")
-            for relation, layer in LAYER_OF.items()
-            if relation != LIVE_VIEW
-        }
-        self._session_view = f"warehouse_{sha256(self.root.encode()).hexdigest()[:12]}_{LIVE_VIEW}"
+        self._record = Record(spark, f"{self.root}/_build")
+        recorded = self._record.read() or {}
+        self.namespace = namespace or recorded.get("namespace")
+        self.staging_schema = staging_schema or recorded.get("staging_schema")
+        self._schemas = {layer: f"{self.namespace}_{layer}" for layer in LAYERS if self.namespace}
+        if self.staging_schema:
+            self._schemas["staging"] = self.staging_schema
 
     def __contains__(self, relation: str) -> bool:
-        if self.stores(relation):
-            return self._tables[relation].exists()
-        return relation == LIVE_VIEW and self.spark.catalog.tableExists(self._view_name())
+        if relation in VIEWS:
+            return self.has_view(relation) or self.knows_source()
+        return relation in LAYER_OF and self.table(relation).exists()
 
     def __getitem__(self, relation: str) -> DataFrame:
-        if self.stores(relation):
-            return self._tables[relation].read()
-        return self.spark.table(self._view_name())
+        if relation not in VIEWS:
+            return self.table(relation).read()
+        if self.has_view(relation):
+            return self.spark.table(qualified(self._schemas["staging"], relation))
+        raw_table, stage, _ = VIEWS[relation]
+        return stage(self.source()[raw_table])
+
+    def table(self, relation: str) -> PublishedTable:
+        """The table that stores a relation."""
+        layer = LAYER_OF[relation]
+        return PublishedTable(self.spark, f"{self.root}/{layer}/{relation}", catalog_schema=self._schemas.get(layer))
 
-    def stores(self, relation: str) -> bool:
-        """Whether the relation has stored rows of its own."""
-        return relation in self._tables
+    def has_view(self, relation: str) -> bool:
+        """Whether this session's catalog knows the relation by its name."""
+        schema = self._schemas.get(LAYER_OF[relation])
+        return schema is not None and self.spark.catalog.tableExists(qualified(schema, relation))
 
     def holds(self, relation: str, run: str) -> bool:
         """Whether the relation is a table that this run was the last to publish."""
-        latest = self._tables[relation].latest() if self.stores(relation) else None
+        latest = None if relation in VIEWS else self.table(relation).latest()
         return latest is not None and latest.tag == run
 
-    def publish(self, relation: str, rows: DataFrame, run: str = "") -> DataFrame:
-        """Replace a stored relation in full and return it as published."""
-        self._tables[relation].replace(rows, run)
-        return self.announce(relation)
+    def knows_source(self) -> bool:
+        return self._record.read() is not None
 
-    def publish_view(self, staged: DataFrame, raw_table: str | None) -> DataFrame:
-        """Publish the staged securities, a projection of the raw table with that SQL name, and return the view.
+    def source(self) -> Source:
+        """The raw tables that the build was made from, as they stand now."""
+        if (recorded := self._record.read()) is None:
+            raise FileNotFoundError(f"Nothing has been built in {self.root}")
+        return ListedSource(self.spark, {table: Address.parse(text) for table, text in recorded["raw_tables"].items()})
 
-        Without such a name or a staging schema, the view lasts only as long as the session.
+    def keep_raw(self, tables: Mapping[str, DataFrame], beside: Tables | None = None) -> Source:
+        """Store raw tables under `<root>/raw`, the master bucketed by id, and return them as a source.
+
+        The source also has the other tables of `beside`: where they are, or stored too if they are mere DataFrames.
         """
-        if not raw_table or "staging" not in self._schemas:
-            return materialize_view(staged, self._session_view)
-        self._create_view(LIVE_VIEW, raw_table, select_list(staged))
-        self.spark.catalog.dropTempView(self._session_view)
-        return self[LIVE_VIEW]
-
-    def announce(self, relation: str) -> DataFrame:
-        """Point the catalog at the stored table, and return the table."""
-        table = self._tables[relation]
+        addresses = {}
+        if isinstance(beside, Source):
+            addresses = beside.addresses(RAW_TABLES)
+        elif beside is not None:
+            tables = {**{table: beside[table] for table in RAW_TABLES if table in beside}, **tables}
+        stored = run_concurrently(self.spark, [partial(self._keep_raw_table, *entry) for entry in tables.items()])
+        return ListedSource(self.spark, addresses | dict(zip(tables, stored)))
+
+    def publish_staging(self, source: Source, strict: bool = False) -> None:
+        """Record the raw tables as those of this build and, if there is a staging schema, put its views over them."""
+        raw_tables = {table: str(address) for table, address in source.addresses(RAW_TABLES).items()}
+        names = {"namespace": self.namespace, "staging_schema": self.staging_schema}
+        self._record.write({**names, "raw_tables": raw_tables})
+        if "staging" in self._schemas:
+            for relation, (raw_table, _, query) in VIEWS.items():
+                if raw_table in source:
+                    self._create_view(relation, query(source, strict))
+
+    def publish(
+        self,
+        relation: str,
+        rows: DataFrame,
+        run: str = "",
+        bucketing: Bucketing | None = None,
+        inspection: Inspection | None = None,
+    ) -> DataFrame:
+        """Replace a stored relation in full and return it as published. An `inspection` watches the write."""
+        table = self.table(relation)
+        version = (inspection or Inspection()).watch(relation, rows, lambda seen: table.replace(seen, run, bucketing))
+        self.announce(relation)
+        return table.read_version(version)
+
+    def announce(self, relation: str) -> None:
+        """Point the relation's view, if it has one, at the present version of its table."""
         if LAYER_OF[relation] in self._schemas:
-            self._create_view(relation, parquet_table(table.latest().path))
-        return table.read()
+            self._create_view(relation, f"SELECT * FROM {self.table(relation).sql_name()}")
 
     def inventory(self) -> DataFrame:
         """One row per published relation: its rows, and the distinct and null values of its first column."""
@@ -113,11 +161,13 @@ class Warehouse:
         rows = self[relation]
         return rows.agg(F.lit(LAYER_OF[relation]).alias("layer"), F.lit(relation).alias("relation"), *key_counts(rows))
 
-    def _create_view(self, relation: str, table: str, columns: str = "*") -> None:
+    def _keep_raw_table(self, name: str, rows: DataFrame) -> Address:
+        table = PublishedTable(self.spark, f"{self.root}/raw/{name}/table")
+        bucketing = Bucketing.like_shuffles(self.spark, "sec_id") if name == "securities" else None
+        table.replace(bucketing.cluster(rows) if bucketing else rows, bucketing=bucketing)
+        return Published(table.path)
+
+    def _create_view(self, relation: str, query: str) -> None:
         layer = LAYER_OF[relation]
         create_schema(self.spark, self._schemas[layer], f"{self.root}/{layer}")
-        create_view(self.spark, self._schemas[layer], relation, table, columns)
-
-    def _view_name(self) -> str:
-        is_lasting = "staging" in self._schemas and not self.spark.catalog.tableExists(self._session_view)
-        return qualified(self._schemas["staging"], LIVE_VIEW) if is_lasting else self._session_view
+        create_view(self.spark, self._schemas[layer], relation, query)

@@ -1,7 +1,8 @@
 """The measurements that checks are judged on.
 
 A metric reduces whole tables to a few numbers. Metrics with the same `batch` are measured by one
-Spark job, so a table is scanned once however many checks count its rows.
+Spark job, so a table is scanned once however many checks count its rows. Those that have a `tally`
+can also be taken while the table is being written, and then need no scan at all.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from secweave.sources.catalog import qualified
 
 type Relations = Mapping[str, DataFrame]
 
+# Stands for the value of a metric that has to be measured after all.
+UNSETTLED = object()
+
 
 def find_column(rows: DataFrame, name: str) -> Column:
     """The column with this name, ignoring case. Nothing in the name is read as SQL."""
@@ -47,6 +51,14 @@ class Metric(ABC):
     def analyze(self, tables: Relations) -> None:
         """Raise, without reading any rows, if the metric cannot be measured."""
 
+    def tally(self, rows: DataFrame) -> Column | None:
+        """An aggregate over the relation's rows that needs no shuffle and may settle the metric, if there is one."""
+        return None
+
+    def value_from(self, tally: object) -> object:
+        """The metric's value according to its tally, or `UNSETTLED`."""
+        return tally
+
     @classmethod
     @abstractmethod
     def measure(cls, metrics: Sequence[Self], tables: Relations) -> Sequence:
@@ -83,6 +95,9 @@ class Aggregate(RelationMetric):
         rows = tables[self.relation]
         rows.agg(self.expression(rows))
 
+    def tally(self, rows: DataFrame) -> Column:
+        return self.expression(rows)
+
     @classmethod
     def measure(cls, metrics: Sequence[Self], tables: Relations) -> Sequence:
         rows = tables[metrics[0].relation]
@@ -131,6 +146,12 @@ class Values(RelationMetric):
         rows = tables[self.relation]
         rows.select(self._expression(rows))
 
+    def tally(self, rows: DataFrame) -> Column:
+        return F.count(self._expression(rows))
+
+    def value_from(self, tally: object) -> object:
+        return UNSETTLED if tally else ValueSummary()
+
     @classmethod
     def measure(cls, metrics: Sequence[Self], tables: Relations) -> Sequence:
         rows, examples = tables[metrics[0].relation], metrics[0].examples

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import time
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from secweave.quality.checks import Check, Outcome
-from secweave.quality.metrics import Metric, Relations
+from secweave.quality.metrics import UNSETTLED, Metric, Relations, Scalar
 from secweave.session import local_frame, run_concurrently
 
 RESULT_SCHEMA = """
@@ -42,28 +42,105 @@ def run_suite(
     `status` is pass, fail, warn or, for a check that could not run, error. Only a few numbers per
     check leave the cluster.
     """
-    chosen = select_checks(checks, tags, relations)
-    metrics = list(dict.fromkeys(metric for check in chosen for metric in check.metrics))
-    names = dict.fromkeys(name for metric in metrics for name in metric.relations)
-    opened = {name: _attempt(partial(tables.__getitem__, name)) for name in names}
-    usable = {name: rows for name, rows in opened.items() if isinstance(rows, DataFrame)}
-    spark = next((rows.sparkSession for rows in usable.values()), None) or SparkSession.active()
-
-    measurements: dict[Metric, Measurement] = {}
+    return Inspection(select_checks(checks, tags, relations)).results(tables)
+
+
+class Inspection:
+    """One run of some checks, whose measurements can be taken bit by bit while a build goes on.
+
+    `watch` takes those of a table as it is written, `measure` those of tables that are complete, and
+    `results` whatever is left.
+    """
+
+    def __init__(self, checks: Iterable[Check] = ()):
+        self.checks = list(checks)
+        self._measurements: dict[Metric, Measurement] = {}
+        self._spark: SparkSession | None = None
+
+    def outstanding(self, relations: Collection[str] | None = None) -> list[Metric]:
+        """The metrics that have no measurement yet, or those of them that read nothing but these relations."""
+        wanted = dict.fromkeys(metric for check in self.checks for metric in check.metrics)
+        metrics = [metric for metric in wanted if metric not in self._measurements]
+        if relations is None:
+            return metrics
+        # A query may read any table of the catalog, so it waits for the end.
+        return [each for each in metrics if not isinstance(each, Scalar) and set(each.relations) <= set(relations)]
+
+    def watch[T](self, relation: str, rows: DataFrame, write: Callable[[DataFrame], T]) -> T:
+        """Have a relation's rows written, and take the tallies of its checks on the way.
+
+        `write` must add no shuffle: the tasks of a job's last stage are counted once however often they run, so
+        the tallies stay exact when executors are lost. A faulty check never fails the write; it is left for later.
+        """
+        tallies = _tallies(self.outstanding([relation]), rows)
+        if not tallies:
+            return write(rows)
+        self._spark, observation = rows.sparkSession, Observation()
+        written = _attempt(partial(write, rows.observe(observation, *_numbered(tallies.values()))))
+        if isinstance(written, Exception):
+            return write(rows)
+        observed = observation.get
+        for number, metric in enumerate(tallies):
+            if (value := metric.value_from(observed[str(number)])) is not UNSETTLED:
+                self._measurements[metric] = Measurement(value)
+        return written
+
+    def measure(self, tables: Relations, relations: Collection[str] | None = None) -> None:
+        """Take the outstanding measurements, or those that read nothing but these relations."""
+        metrics = self.outstanding(relations)
+        names = dict.fromkeys(name for metric in metrics for name in metric.relations)
+        opened = {name: _attempt(partial(tables.__getitem__, name)) for name in names}
+        usable = {name: rows for name, rows in opened.items() if isinstance(rows, DataFrame)}
+        self._spark = next((rows.sparkSession for rows in usable.values()), self._spark) or SparkSession.active()
+
+        for metric in metrics:
+            if problems := [opened[name] for name in metric.relations if name not in usable]:
+                self._measurements[metric] = Measurement(problems[0])
+        measurable = [metric for metric in metrics if metric not in self._measurements]
+        self._measurements.update(_measure_in_batches(self._spark, measurable, usable))
+
+    def results(self, tables: Relations) -> DataFrame:
+        """A row for each check; see `run_suite`."""
+        self.measure(tables)
+        return local_frame(self._spark, (_result(check, self._measurements) for check in self.checks), RESULT_SCHEMA)
+
+
+def measure_all(metrics: Collection[Metric], tables: Mapping[str, DataFrame]) -> list:
+    """The values of some metrics, in their order and with as few scans as possible. Any failure is raised."""
+    measurements = _measure_in_batches(next(iter(tables.values())).sparkSession, metrics, tables)
+    values = [measurements[metric].value for metric in metrics]
+    if problems := [value for value in values if isinstance(value, Exception)]:
+        raise problems[0]
+    return values
+
+
+def _measure_in_batches(spark: SparkSession, metrics: Iterable[Metric], tables: Relations) -> dict[Metric, Measurement]:
     batches = defaultdict(list)
     for metric in metrics:
-        if problems := [opened[name] for name in metric.relations if name not in usable]:
-            measurements[metric] = Measurement(problems[0])
-        else:
-            batches[metric.batch].append(metric)
+        batches[metric.batch].append(metric)
     jobs = [
-        partial(_measure, batch[start : start + METRICS_PER_JOB], usable)
+        partial(_measure, batch[start : start + METRICS_PER_JOB], tables)
         for batch in batches.values()
         for start in range(0, len(batch), METRICS_PER_JOB)
     ]
-    for measured in run_concurrently(spark, jobs):
-        measurements.update(measured)
-    return local_frame(spark, (_result(check, measurements) for check in chosen), RESULT_SCHEMA)
+    return {metric: found for measured in run_concurrently(spark, jobs) for metric, found in measured.items()}
+
+
+def _tallies(metrics: Iterable[Metric], rows: DataFrame) -> dict[Metric, Column]:
+    """The tallies that Spark can take of these rows. It refuses some aggregates, such as distinct counts."""
+
+    def are_accepted(*tallies: Column) -> bool:
+        return isinstance(_attempt(lambda: rows.observe("trial", *_numbered(tallies))), DataFrame)
+
+    offered = {metric: _attempt(partial(metric.tally, rows)) for metric in metrics}
+    offered = {metric: tally for metric, tally in offered.items() if isinstance(tally, Column)}
+    if are_accepted(*offered.values()):
+        return offered
+    return {metric: tally for metric, tally in offered.items() if are_accepted(tally)}
+
+
+def _numbered(columns: Iterable[Column]) -> list[Column]:
+    return [column.alias(str(number)) for number, column in enumerate(columns)]
 
 
 def select_checks(

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from secweave.functions.conversions import zoneless
 from secweave.quality import suites
+from secweave.quality.checks import Check
 from secweave.quality.metrics import Relations
 from secweave.quality.runner import run_suite
+from secweave.quality.summaries import categorize_checks
 from secweave.sources.history import ResultHistory, results_latest, results_write
 
 
@@ -58,11 +60,22 @@ def validate(
     mode = Mode(mode)
     if mode is Mode.REPORT:
         return results_latest(spark, history, run.book)
-    checks = [
-        *(suites.declared_tests() if mode is not Mode.EXPECTATIONS else ()),
-        *(suites.expectations(volume) if mode is not Mode.DECLARED else ()),
+    return keep_results(run_suite(layers, standing_checks(mode, volume)), history, run, mode)
+
+
+def standing_checks(mode: Mode = Mode.ALL, volume: tuple[int, int] = suites.EXPECTED_VOLUME) -> list[Check]:
+    """The checks of a mode, under the names by which the history knows them."""
+    declared = suites.declared_tests() if mode is not Mode.EXPECTATIONS else ()
+    expectations = suites.expectations(volume) if mode is not Mode.DECLARED else ()
+    return [
+        *(check.named(f"{check.relation}:{check.kind}:{check.subject}") for check in declared),
+        *(check.named(check.title or f"{check.kind}:{check.subject}") for check in expectations),
     ]
-    results = as_history(run_suite(layers, checks), run)
+
+
+def keep_results(found: DataFrame, history: str, run: Run, mode: Mode = Mode.ALL) -> DataFrame:
+    """Append the results of the `standing_checks` to the history, and return them in its layout."""
+    results = as_history(found, run)
     record(results, history, run, mode)
     return results
 
@@ -76,18 +89,20 @@ def record(results: DataFrame, history: str, run: Run, mode: Mode = Mode.ALL) ->
 
 
 def as_history(results: DataFrame, run: Run) -> DataFrame:
-    """Arrange the results of `run_suite` as rows of the history."""
-    return results.select(
+    """Arrange the results of `run_suite` as rows of the history, where declared tests are categorised by name."""
+    is_declared = F.col("suite") == suites.DECLARED_SUITE
+    rows = results.select(
         F.lit(run.run_id).cast("bigint").alias("run_id"),
         F.lit(run.book).alias("book"),
         zoneless(run.time).alias("run_ts"),
-        F.when(F.col("suite") == suites.DECLARED_SUITE, "declared").otherwise("expectation").alias("runner"),
+        F.when(is_declared, "declared").otherwise("expectation").alias("runner"),
         "suite",
         "check_name",
-        "category",
+        F.when(~is_declared, F.col("category")).alias("category"),
         "status",
         "failures",
         "execution_time",
         F.col("observed").alias("message"),
         "details",
     )
+    return categorize_checks(rows)

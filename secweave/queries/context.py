@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from secweave.plans.conversion import Conversion
 from secweave.plans.options import Options
 from secweave.plans.warehouse import Warehouse
-from secweave.session import run_concurrently
+from secweave.session import new_session, run_concurrently
 from secweave.sources.raw import FolderSource
 from secweave.sources.scratch import scratch_folder
 
@@ -54,3 +54,8 @@ def new_namespace() -> str:
 def new_warehouse(spark: SparkSession, namespace: str | None = None) -> Warehouse:
     """An empty destination on shared storage."""
     return Warehouse(spark, scratch_folder(spark), namespace)
+
+
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """A destination as a new session finds it, knowing nothing but its folder."""
+    return Warehouse(new_session(warehouse.spark), warehouse.root)

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import logging
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from secweave.operators.lookups import union_tiers
-from secweave.plans import build, nightly, quarantine, staging
+from secweave.functions.conversions import zoneless
+from secweave.operators.lookups import lookup, union_tiers
+from secweave.plans import build, extract, nightly, quarantine, staging
 from secweave.plans.conversion import Conversion
 from secweave.plans.incremental import IncrementalMart, SecurityMaster
 from secweave.plans.options import Options
-from secweave.plans.warehouse import Warehouse, key_counts
+from secweave.plans.status import build_status
+from secweave.plans.warehouse import VIEWS, Warehouse, key_counts
+from secweave.quality.validation import Run, validate
 from secweave.queries.context import (
     LATER_RUN_TIME,
     RUN_TIME,
@@ -22,17 +26,25 @@ from secweave.queries.context import (
     new_warehouse,
     open_conversion,
     raw_copy,
+    reopened,
 )
-from secweave.session import local_frame
+from secweave.session import local_frame, new_session, run_concurrently
+from secweave.sources.csv_feeds import FEEDS
+from secweave.sources.deliveries import land_deliveries
+from secweave.sources.loading import FeedTables, LoadedSource
 from secweave.sources.raw import FolderSource
 from secweave.sources.scratch import scratch_folder
+from secweave.sources.tables import StoredTable
 from secweave.streaming.replay import message_batches
 
+# Divides the delivered files into two loads.
+SECOND_LOAD_FROM = datetime(2026, 3, 16)
+
 logger = logging.getLogger(__name__)
 
 
 def _publish(spark: SparkSession, data_dir: str, relation: str, **options: object) -> DataFrame:
-    return new_warehouse(spark).publish(relation, open_conversion(spark, data_dir, **options).derive(relation))
+    return build.publish_relation(open_conversion(spark, data_dir, **options), new_warehouse(spark), relation)
 
 
 def _report(results: DataFrame) -> None:
@@ -41,17 +53,21 @@ def _report(results: DataFrame) -> None:
         logger.log(level, "%s: %s (%s)", test.check_name, test.status, test.observed)
 
 
+def _publish_view(spark: SparkSession, data_dir: str, relation: str, raw_table: str) -> DataFrame:
+    warehouse = new_warehouse(spark, new_namespace())
+    source = FolderSource(spark, data_dir).attach(f"{warehouse.namespace}_raw", [raw_table], f"{warehouse.root}/raw")
+    warehouse.publish_staging(source)
+    return warehouse[relation]
+
+
 def stage_securities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw master through the catalog, clean and type it row for row, and publish it as a view."""
-    warehouse = new_warehouse(spark, new_namespace())
-    source = FolderSource(spark, data_dir).attach(f"{warehouse.namespace}_raw", ["securities"], f"{warehouse.root}/raw")
-    return warehouse.publish_view(Conversion(source)["stage_securities"], source.sql_name("securities"))
+    return _publish_view(spark, data_dir, "stage_securities", "securities")
 
 
 def stage_asset_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the cleaned taxonomy as a view, each class with its root, name path and depth."""
-    classes = open_conversion(spark, data_dir)["stage_asset_classes"]
-    return new_warehouse(spark, new_namespace()).publish("stage_asset_classes", classes)
+    """Publish the cleaned taxonomy as a recursive view, each class with its root, name path and depth."""
+    return _publish_view(spark, data_dir, "stage_asset_classes", "asset_classes")
 
 
 def publish_staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +81,8 @@ def publish_staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
     build.publish_staging(raw, Warehouse(spark, root, staging_schema=schema), Options(RUN_TIME))
 
     def describe(phase: str) -> DataFrame:
-        reader, newest = spark.newSession(), F.max("loaded_at").alias("newest_loaded_at")
-        views = {name: reader.table(f"{schema}.{name}") for name in ("stage_securities", "stage_asset_classes")}
+        reader, newest = new_session(spark), F.max("loaded_at").alias("newest_loaded_at")
+        views = {name: reader.table(f"{schema}.{name}") for name in VIEWS}
         described = union_tiers(
             *(
                 view.agg(F.lit(phase).alias("phase"), F.lit(name).alias("relation"), *key_counts(view), newest)
@@ -80,6 +96,29 @@ def publish_staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.union(describe("after_load"))
 
 
+def staging_follows_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the staging views once, load the deliveries in two parts, and read the taxonomy through them after each.
+
+    A row stands for a row of the class view in one `phase`, with the number of staged securities in that class.
+    """
+    given, root, schema = FolderSource(spark, data_dir), scratch_folder(spark), f"{new_namespace()}_staging"
+    feeds = [FeedTables(spark, f"{root}/raw", FEEDS[name]) for name in ("securities", "asset_classes")]
+    run_concurrently(spark, [partial(tables.start_with, given[tables.feed.name]) for tables in feeds])
+    warehouse = Warehouse(spark, f"{root}/built", staging_schema=schema)
+    build.publish_staging(LoadedSource(spark, f"{root}/raw"), warehouse, Options(RUN_TIME))
+
+    seen, is_early = StoredTable(spark, f"{root}/seen"), F.col("delivered_at") < zoneless(SECOND_LOAD_FROM)
+    for phase, chosen in {"first_load": is_early, "second_load": ~is_early}.items():
+        land_deliveries(given["feed_files"].where(chosen), f"{root}/landing", [tables.feed.name for tables in feeds])
+        run_concurrently(spark, [partial(tables.load_new, f"{root}/landing") for tables in feeds])
+        securities, classes = map(new_session(spark).table, (f"{schema}.{name}" for name in VIEWS))
+        counts = securities.groupBy("asset_class_code").agg(F.count("*").alias("security_count"))
+        placed = classes.select("asset_class_code", "top_level_code", "hierarchy_path", "resolved_depth")
+        counted = lookup(placed, counts, "asset_class_code").fillna({"security_count": 0})
+        seen.append(counted.select(F.lit(phase).alias("phase"), "*"), phase)
+    return seen.read()
+
+
 def map_asset_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the target class of every source class, with the rule that chose it."""
     return _publish(spark, data_dir, "map_asset_classes")
@@ -116,13 +155,43 @@ def build_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse["securities_mart"]
 
 
+def operate_delivered_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a day's commands on one destination, each in a new session, and give the build's status after each `phase`.
+
+    They are the nightly build, a switch to the revised class crosswalk, and a rebuild of the mart. Only the first is
+    told where the raw tables are. At the end all 89 checks are run on what is stored, and reported.
+    """
+    destination, options = new_warehouse(spark, new_namespace()), Options(LATER_RUN_TIME)
+
+    def build_nightly(warehouse: Warehouse) -> None:
+        source = FolderSource(warehouse.spark, data_dir)
+        _report(nightly.build_from_deliveries(source, source["feed_files"], warehouse, options))
+
+    def refresh(warehouse: Warehouse) -> None:
+        revised = FolderSource(warehouse.spark, data_dir)["class_crosswalk_revised"]
+        _report(build.refresh_crosswalk(warehouse, "class_crosswalk", revised, options))
+
+    statuses = []
+    commands = {"nightly": build_nightly, "refresh": refresh, "mart": partial(build.rebuild_mart, options=options)}
+    for phase, command in commands.items():
+        command(reopened(destination))
+        status = build_status(reopened(destination)).select(F.lit(phase).alias("phase"), "*")
+        statuses.append(local_frame(spark, status.collect(), status.schema))
+
+    audited = reopened(destination)
+    run = Run("master", LATER_RUN_TIME)
+    results = validate(audited.spark, build.open_build(audited), f"{audited.root}/results", run)
+    _report(results.withColumnRenamed("message", "observed"))
+    return union_tiers(*statuses)
+
+
 def mart_from_published_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both maps, load the change messages into the raw master, and build only the mart, by those maps."""
     raw = raw_copy(spark, data_dir, "securities", "asset_classes", *build.CROSSWALK_SCHEMAS)
     warehouse = new_warehouse(spark)
     build.publish_layers(raw, warehouse, Options(RUN_TIME), last_layer="mappings")
     load_updates(raw, data_dir)
-    return build.rebuild_mart(raw, warehouse, Options(LATER_RUN_TIME))
+    return build.rebuild_mart(warehouse, Options(LATER_RUN_TIME))["securities_mart"]
 
 
 def crosswalk_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +199,7 @@ def crosswalk_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     source, warehouse = FolderSource(spark, data_dir), new_warehouse(spark)
     build.publish_layers(source, warehouse, Options(RUN_TIME))
     next_day = Options(RUN_TIME + timedelta(days=1))
-    _report(build.refresh_crosswalk(source, warehouse, "class_crosswalk", source["class_crosswalk_revised"], next_day))
+    _report(build.refresh_crosswalk(warehouse, "class_crosswalk", source["class_crosswalk_revised"], next_day))
     return warehouse["securities_mart"]
 
 
@@ -156,8 +225,18 @@ def upsert_security_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a mart with one row per id, keep it current from the change messages, and return it."""
+    return _merged_mart(open_conversion(spark, data_dir), scratch_folder(spark))
+
+
+def mart_change_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the inserts, updates and deletions that lead from the built mart to the one kept current by messages."""
     conversion, root = open_conversion(spark, data_dir), scratch_folder(spark)
-    master = SecurityMaster(spark, root)
+    built = build.publish_relation(conversion, new_warehouse(spark), "securities_mart")
+    return extract.publish_change_extract(built, _merged_mart(conversion, root), f"{root}/extract")
+
+
+def _merged_mart(conversion: Conversion, root: str) -> DataFrame:
+    master = SecurityMaster(conversion.source.spark, root)
     master.load(conversion["stage_securities"])
     mart = IncrementalMart(master, f"{root}/mart", conversion["map_asset_classes"], conversion["strategy_crosswalk"])
     mart.catch_up(Options())

@@ -16,7 +16,7 @@ from secweave.sources.scratch import materialize
 def class_mapping_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every crosswalk entry that competed for a class, winners and losers."""
     layers = open_conversion(spark, data_dir)
-    return crosswalks.class_mapping_candidates(layers.placed_classes, layers["class_crosswalk"], layers.options)
+    return crosswalks.class_mapping_candidates(layers.placed_classes(), layers["class_crosswalk"], layers.options)
 
 
 def rank_default_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def crosswalk_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def crosswalk_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview which securities the revised class crosswalk would move to another class or strategy."""
     layers = open_conversion(spark, data_dir)
-    revised = map_asset_classes(layers.placed_classes, layers["class_crosswalk_revised"], layers.options)
+    revised = map_asset_classes(layers.placed_classes(), layers["class_crosswalk_revised"], layers.options)
     return crosswalks.crosswalk_change_impact(
         layers["stage_securities"],
         layers["map_asset_classes"],
@@ -102,7 +102,7 @@ def taxonomy_unreachable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taxonomy_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find wrong levels, several roots, broken paths and active classes under inactive ones."""
-    return taxonomy.consistency_faults(open_conversion(spark, data_dir).placed_classes)
+    return taxonomy.consistency_faults(open_conversion(spark, data_dir).placed_classes())
 
 
 def map_nearest_ancestor(spark: SparkSession, data_dir: str) -> DataFrame:

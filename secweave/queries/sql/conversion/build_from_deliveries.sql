@@ -1,20 +1,2 @@
-WITH latest AS (
-    SELECT feed, if(feed = 'securities', f[1], upper(trim(f[1]))) AS key, f
-    FROM ${plain_fields} JOIN feed_files USING (file_name, feed)
-    WHERE f[1] IS NOT NULL
-    QUALIFY rank() OVER (PARTITION BY feed, key ORDER BY delivered_at DESC, file_name DESC) = 1
-),
-securities AS (
-    FROM memory.main.securities ANTI JOIN (FROM latest WHERE feed = 'securities') ON key = sec_id
-    UNION ALL
-    SELECT f[1], f[2], f[3], f[4], f[5], f[6], f[7], f[8], f[9], f[10], f[11], f[12],
-           f[13], f[14], f[15], f[16], f[17], f[18], f[19], f[20], f[21], f[22], f[23]
-    FROM latest WHERE feed = 'securities'
-),
-asset_classes AS (
-    FROM memory.main.asset_classes
-    ANTI JOIN (FROM latest WHERE feed = 'asset_classes') ON key = upper(trim(asset_cls_code))
-    UNION ALL
-    SELECT f[1], f[2], f[3], f[4], f[5], f[6], f[7], f[8], f[9] FROM latest WHERE feed = 'asset_classes'
-)
+WITH latest AS ${latest_deliveries}, securities AS ${delivered_securities}, asset_classes AS ${delivered_classes}
 SELECT * REPLACE (TIMESTAMPTZ '2026-04-06 12:00:00+00' AS _TRANSFORMATION_TS) FROM ${securities_mart}

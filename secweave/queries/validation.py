@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from secweave.plans.build import open_build, publish_layers
-from secweave.plans.conversion import Conversion
+from secweave.plans.build import build, open_build, publish_layers
 from secweave.plans.options import Options
-from secweave.plans.warehouse import Warehouse
 from secweave.quality import checks, freshness, rules, suites
-from secweave.quality.runner import run_suite
+from secweave.quality.runner import Inspection, run_suite
 from secweave.quality.suites import MART, RAW_SECURITIES, STAGED_SECURITIES
-from secweave.quality.summaries import categorize_checks, summarize_run
-from secweave.quality.validation import Run, as_history, record, validate
+from secweave.quality.summaries import summarize_run
+from secweave.quality.validation import Run, keep_results, standing_checks, validate
 from secweave.queries.context import (
     LATER_RUN_TIME,
     RUN_TIME,
@@ -23,6 +21,7 @@ from secweave.queries.context import (
     new_warehouse,
     open_conversion,
     raw_copy,
+    reopened,
 )
 from secweave.session import local_frame
 from secweave.sources.csv_feeds import FEEDS
@@ -68,16 +67,16 @@ def _expect(spark: SparkSession, data_dir: str, suite: list[checks.Check], *extr
     return run_suite(open_conversion(spark, data_dir), suite).select(*EXPECTATION_COLUMNS, *extra)
 
 
-def _with_published_mart(spark: SparkSession, data_dir: str) -> Conversion:
-    """Several jobs of a suite read the mart, so it is built once."""
-    layers = open_conversion(spark, data_dir)
-    layers[MART] = new_warehouse(spark).publish(MART, layers[MART])
-    return layers
+def _publish_mart_under(spark: SparkSession, data_dir: str, suite: list[checks.Check]) -> DataFrame:
+    """Several jobs of a suite read the mart, so it is built once, with its row checks taken on the way."""
+    layers, inspection = open_conversion(spark, data_dir), Inspection(suite)
+    layers[MART] = new_warehouse(spark).publish(MART, layers[MART], inspection=inspection)
+    return inspection.results(layers)
 
 
 def run_declared_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the thirty tests on the keys and codes of the sources, staging, the class map and the mart."""
-    results = run_suite(_with_published_mart(spark, data_dir), suites.declared_tests())
+    results = _publish_mart_under(spark, data_dir, suites.declared_tests())
     return results.select("relation", "kind", "subject", "status", "failures")
 
 
@@ -108,20 +107,19 @@ def validate_strategy_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the mart has the target's columns and codes, and none of the source's."""
-    return run_suite(_with_published_mart(spark, data_dir), suites.mart_checks()).select(EXPECTATION_COLUMNS)
+    return _publish_mart_under(spark, data_dir, suites.mart_checks()).select(EXPECTATION_COLUMNS)
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the mart, then compare its rows and ids with those of the source and of staging."""
-    results = run_suite(_with_published_mart(spark, data_dir), suites.reconciliation_checks())
+    results = _publish_mart_under(spark, data_dir, suites.reconciliation_checks())
     return results.select("check_name", "left_rows", "right_rows", "failures", "status")
 
 
 def validate_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all 89 checks on a published build, store their results, and give the verdict per suite and overall."""
-    conversion = open_conversion(spark, data_dir)
-    layers = publish_layers(conversion.source, new_warehouse(spark), conversion.options)
-    return summarize_run(validate(spark, layers, scratch_folder(spark), Run("master", RUN_TIME)))
+    """Publish a build under all 89 checks, store their results, and give the verdict per suite and overall."""
+    found = build(FolderSource(spark, data_dir), new_warehouse(spark), Options(RUN_TIME), checks=standing_checks())
+    return summarize_run(keep_results(found, scratch_folder(spark), Run("master", RUN_TIME)))
 
 
 def validate_published_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,20 +128,11 @@ def validate_published_build(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_layers(raw, built, Options(RUN_TIME))
     load_updates(raw, data_dir)
 
-    auditor = spark.newSession()
-    layers = open_build(FolderSource(auditor, raw.folder), Warehouse(auditor, built.root, built.namespace))
-    suite = [
-        *(check.named(f"{check.relation}:{check.kind}:{check.subject}") for check in suites.declared_tests()),
-        *(check.named(check.title or f"{check.kind}:{check.subject}") for check in suites.expectations()),
-    ]
-    found = run_suite(layers, suite)
-    results = as_history(local_frame(spark, found.collect(), found.schema), Run("master", LATER_RUN_TIME))
-    # Declared tests are categorised by their names, as in the reports on the history.
-    own_category = F.when(F.col("runner") != "declared", F.col("category"))
-    results = categorize_checks(results.withColumn("category", own_category))
-    record(results, scratch_folder(spark), Run("master", LATER_RUN_TIME))
+    audited = reopened(built)
+    results = validate(audited.spark, open_build(audited), scratch_folder(spark), Run("master", LATER_RUN_TIME))
     observed = F.col("message").alias("observed")
-    return results.select("suite", "check_name", "category", "status", "failures", observed, "details")
+    report = results.select("suite", "check_name", "category", "status", "failures", observed, "details")
+    return local_frame(spark, report.collect(), report.schema)
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def new_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings and catalog, but without the other's temporary views and cached listings."""
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    for key, value in spark.conf.getAll.items():
+        if defaults.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier values back."""

@@ -10,10 +10,14 @@ def qualified(*names: str) -> str:
     return ".".join("`" + name.replace("`", "``") + "`" for name in names)
 
 
+def literal(text: str) -> str:
+    """Quote a text for use in SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def create_schema(spark: SparkSession, schema: str, location: str) -> None:
     """Create the schema unless it exists."""
-    literal = location.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {qualified(schema)} LOCATION '{literal}'")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {qualified(schema)} LOCATION {literal(location)}")
 
 
 def parquet_table(path: str) -> str:
@@ -21,9 +25,9 @@ def parquet_table(path: str) -> str:
     return qualified("parquet", path)
 
 
-def create_view(spark: SparkSession, schema: str, name: str, table: str, columns: str = "*") -> None:
-    """Give some columns of a table a lasting, read-only name, in place of any view with that name."""
-    spark.sql(f"CREATE OR REPLACE VIEW {qualified(schema, name)} AS SELECT {columns} FROM {table}")
+def create_view(spark: SparkSession, schema: str, name: str, query: str) -> None:
+    """Give a query a lasting, read-only name, in place of any view with that name."""
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(schema, name)} AS {query}")
 
 
 def select_list(projection: DataFrame) -> str:

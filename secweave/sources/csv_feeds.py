@@ -16,7 +16,6 @@ from secweave.functions.codes import first_label
 from secweave.functions.conversions import try_convert
 from secweave.functions.text import empty_to_null, trim
 from secweave.operators.lookups import lookup
-from secweave.operators.skew import measured
 from secweave.sources import schemas
 from secweave.sources.deliveries import read_lines, with_true_names
 from secweave.sources.scratch import materialize
@@ -25,6 +24,9 @@ BAD_HEADER = "bad_header"
 WRONG_FIELD_COUNT = "wrong_field_count"
 BAD_VALUE = "bad_value"
 
+# What tells one delivered file from another.
+FILE = ["day_folder", "file_name"]
+
 REJECTS_SCHEMA = schemas.all_text(["file_name", "line", "reason"])
 
 
@@ -74,8 +76,8 @@ class ParsedFiles:
         """`lines` must come straight from the folder's files, in their order. `only` names the files to keep."""
         self.feed = feed
         place = F.struct("split_start", F.monotonically_increasing_id().alias("number"))
-        numbered = with_true_names(lines.select("file_name", place.alias("place"), "line"), folder)
-        chosen = numbered if only is None else lookup(numbered, only, "file_name", "left_semi")
+        numbered = with_true_names(lines.select(*FILE, place.alias("place"), "line"), folder)
+        chosen = numbered if only is None else lookup(numbered, only, FILE, "left_semi")
         # The one-element explode keeps the optimizer from splitting the line anew for every use.
         split = chosen.withColumn("fields", F.explode(F.array(feed.split(F.col("line")))))
         names_columns = F.lower(F.array_join("fields", ",", "")) == ",".join(feed.schema.names).lower()
@@ -86,15 +88,15 @@ class ParsedFiles:
         is_header = F.col("names_columns") & ~F.col("fault").eqNullSafe(WRONG_FIELD_COUNT)
         first = F.min(F.struct("place", is_header.alias("is_header"), "fault"))
         sound_lines = F.count_if(F.isnull("fault")) - first["fault"].isNull().cast("int")
-        self._files = measured(
-            parsed.groupBy("file_name").agg(
+        self._files = materialize(
+            parsed.groupBy(FILE).agg(
                 first["place"].alias("header_place"),
                 first["is_header"].alias("header_is_right"),
                 (F.count("*") - 1).alias("data_lines"),
                 F.when(first["is_header"], sound_lines).otherwise(0).alias("rows_loaded"),
             )
         )
-        with_headers = lookup(parsed, self._files, "file_name", "inner", stored=True)
+        with_headers = lookup(parsed, self._files, FILE, "inner")
         self._lines = with_headers.where(~F.col("header_is_right") | (F.col("place") != F.col("header_place")))
 
     def _fields(self) -> list[tuple[str, Column, Column | None]]:
@@ -126,10 +128,10 @@ class ParsedFiles:
         return self._lines.where(reason.isNotNull()).select("file_name", line, reason).toDF(*REJECTS_SCHEMA.names)
 
     def manifest(self, files: DataFrame) -> DataFrame:
-        """For each `file_name` in `files`: its status, and its lines after the header, loaded and rejected."""
+        """For each of the `files`: its status, and its lines after the header, loaded and rejected."""
         right = F.col("header_is_right")
         return (
-            lookup(files, self._files, "file_name", stored=True)
+            lookup(files, self._files, FILE)
             .fillna(0)
             .select(
                 "file_name",

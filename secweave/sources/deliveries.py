@@ -1,9 +1,16 @@
-"""Delivered files in a landing folder, which has one subfolder per feed."""
+"""Delivered files in a landing folder, which has one subfolder per feed and, below that, one per day.
+
+A day's folder, `day=2026-03-04`, is finished once it holds a `_SUCCESS` marker: nothing is added to it after that, so a
+loader that has seen it need never list it again. Files that come later go to a further folder of the same day,
+`day=2026-03-04.late0001`. Files without a day lie directly in the feed's folder.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from itertools import groupby
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +21,10 @@ from secweave.sources.files import Folder
 # Lines are cut at LF only, so a stray carriage return inside a value stays where it is.
 TEXT_OPTIONS = {"lineSep": "\n"}
 
+DAY_PREFIX = "day="
+LATE_INFIX = ".late"
+FINISHED_MARKER = "_SUCCESS"
+
 # A name that is longer than this once encoded lands as its hash, and is itself kept in a subfolder.
 LONGEST_NAME = 200
 HASHED_SUFFIX = ".hashed"
@@ -22,47 +33,123 @@ NAMES_FOLDER = "_names/by_hash"
 WRITES_AT_ONCE = 8
 
 
+class FeedFolder:
+    """The landing folder of one feed. It has one producer, who marks its days as finished."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._folder = Folder(spark, self.path)
+
+    def days(self) -> list[str]:
+        """The names of the days' folders, oldest first. None of them is looked into."""
+        return sorted(self._folder.last_first(f"{DAY_PREFIX}*"))
+
+    def is_finished(self, day: str) -> bool:
+        return self._folder.holds(f"{day}/{FINISHED_MARKER}")
+
+    def open(self, days: Sequence[str] | None = None, undated: bool = True) -> Delivery:
+        """List the files of some days' folders, by default of all, and unless declined those without a day."""
+        if not (all_days := self.days()):
+            return Delivery(self, [self.path])
+        names = list(all_days if days is None else days)
+        if undated:
+            names += (name for name in self._folder.last_first("[!_.]*") if not name.startswith(DAY_PREFIX))
+        return Delivery(self, [f"{self.path}/{_without_wildcards(name)}" for name in names])
+
+    def destinations(self) -> dict[str, list[str]]:
+        """For each day that has folders: all of them, ending with the one that takes new files."""
+        by_day = {day: list(folders) for day, folders in groupby(self.days(), _day_of)}
+        for day, folders in by_day.items():
+            if self.is_finished(folders[-1]):
+                folders.append(f"{day}{LATE_INFIX}{len(folders):04d}")
+        return by_day
+
+    def finish_earlier_days(self) -> None:
+        """Mark all days but the newest as finished."""
+        days, (system, root) = self.days(), FileSystem.from_uri(self.writable_uri())
+        for day in days:
+            if _day_of(day) < _day_of(days[-1]) and not self.is_finished(day):
+                system.open_output_stream(f"{root}/{day}/{FINISHED_MARKER}").close()
+
+    def writable_uri(self) -> str:
+        """Create the folder, and return the address by which Arrow's file systems know it."""
+        self._folder.create()
+        return self._folder.uri.replace("s3a://", "s3://", 1)
+
+
+class Delivery:
+    """Some files of a feed's folder, listed once."""
+
+    def __init__(self, folder: FeedFolder, paths: list[str]):
+        self.folder = folder
+        self._text = folder.spark.read.schema("value string").options(**TEXT_OPTIONS).text(paths)
+
+    def files(self) -> DataFrame:
+        """The `day_folder` and `file_name` of each.
+
+        No scan reports empty files, so the list is that of Spark's file index, made a table inside the JVM.
+        """
+        spark = self.folder.spark
+        paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._text._jdf.inputFiles())
+        as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+        listing = DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
+        path = F.col("value")
+        located = listing.select(_day_folder(path), _file_name(F.substring_index(path, "/", -1)))
+        return with_true_names(located, self.folder.path)
+
+    def lines(self) -> DataFrame:
+        """Their non-empty lines. A large file is read in splits, like any other input."""
+        return _lines(self._text)
+
+
 def land_deliveries(deliveries: DataFrame, landing: str, feeds: Iterable[str]) -> None:
     """Write the files of an inbox table (`feed`, `file_name`, `content`) to the landing folder.
 
-    The executors write them, each under a hidden name first, so readers never see part of a file. One
-    that has already landed is left alone. Names that Spark would skip or decompress are percent-encoded.
+    A file with a `delivered_at` goes to the folder of that day, and afterwards all days but the newest are
+    finished. The executors write the files, each under a hidden name first, so readers never see part of one.
+    One that has already landed is left alone. Names that Spark would skip or decompress are percent-encoded.
     Each task writes several files at a time, as an object store answers slowly.
     """
-    spark = deliveries.sparkSession
-    folders = {}
-    for feed in feeds:
-        folder = Folder(spark, f"{landing}/{feed}")
-        folder.create()
-        folders[feed] = folder.uri.replace("s3a://", "s3://", 1)
+    folders = {feed: FeedFolder(deliveries.sparkSession, f"{landing}/{feed}") for feed in feeds}
+    places = {feed: (folder.writable_uri(), folder.destinations()) for feed, folder in folders.items()}
 
     # Self-contained, so that the executors need not have this package installed.
     def write_files(batches):
         from concurrent.futures import ThreadPoolExecutor
+        from functools import cache
         from hashlib import sha256
         from urllib.parse import quote
         from uuid import uuid4
 
         from pyarrow.fs import FileSystem
 
-        targets = {feed: FileSystem.from_uri(uri) for feed, uri in folders.items()}
+        stores = {feed: FileSystem.from_uri(uri) for feed, (uri, _) in places.items()}
 
-        def write(system: FileSystem, folder: str, name: str, content: str) -> None:
-            hidden, final = f"{folder}/.{uuid4().hex}", f"{folder}/{name}"
-            if not system.get_file_info(final).is_file:
+        def path_of(feed: str, *names: str) -> str:
+            return "/".join(filter(None, (stores[feed][1], *names)))
+
+        @cache
+        def create(feed: str, folder: str) -> None:
+            stores[feed][0].create_dir(path_of(feed, folder))
+
+        def write(feed: str, folders: list[str], name: str, content: str) -> None:
+            system = stores[feed][0]
+            if not any(system.get_file_info(path_of(feed, folder, name)).is_file for folder in folders):
+                create(feed, folders[-1])
+                hidden = path_of(feed, folders[-1], f".{uuid4().hex}")
                 with system.open_output_stream(hidden) as file:
                     file.write(content.encode())
-                system.move(hidden, final)
+                system.move(hidden, path_of(feed, folders[-1], name))
 
-        def land(feed: str, file_name: str, content: str) -> None:
-            name, (system, folder) = quote(file_name, safe=""), targets[feed]
+        def land(feed: str, day: str, file_name: str, content: str) -> None:
+            name = quote(file_name, safe="")
             if name.startswith(("_", ".")) or not name.lower().endswith(".csv"):
                 name = name.replace("_", "%5F").replace(".", "%2E")
             if not 0 < len(name) <= LONGEST_NAME:
                 encoded, name = name, sha256(name.encode()).hexdigest() + HASHED_SUFFIX
-                system.create_dir(f"{folder}/{NAMES_FOLDER}")
-                write(system, f"{folder}/{NAMES_FOLDER}", name, f"{encoded}\n")
-            write(system, folder, name, content)
+                write(feed, [NAMES_FOLDER], name, f"{encoded}\n")
+            write(feed, places[feed][1].get(day, [day]), name, content)
 
         with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
             for batch in batches:
@@ -72,19 +159,13 @@ def land_deliveries(deliveries: DataFrame, landing: str, feeds: Iterable[str]) -
     # A final carriage return is data, and would be taken for a line end unless one follows it.
     content = or_else("content", "")
     content = F.when(content.endswith("\r"), F.concat(content, F.lit("\r\n"))).otherwise(content)
-    chosen = deliveries.where(F.col("feed").isin(*folders)).select("feed", "file_name", content.alias("content"))
-    chosen.mapInArrow(write_files, "file_name string").write.format("noop").mode("append").save()
-
-
-def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` of every file in a feed's folder.
-
-    No scan reports empty files, so the list is that of Spark's file index, made a table inside the JVM.
-    """
-    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(spark.read.text(folder)._jdf.inputFiles())
-    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    listing = DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
-    return with_true_names(listing.select(_file_name(F.substring_index("value", "/", -1))), folder)
+    delivered_on = F.to_date("delivered_at") if "delivered_at" in deliveries.columns else F.lit(None)
+    day = or_else(F.concat(F.lit(DAY_PREFIX), delivered_on.cast("string")), "")
+    chosen = deliveries.where(F.col("feed").isin(*folders))
+    files = chosen.select("feed", day.alias("day"), "file_name", content.alias("content"))
+    files.mapInArrow(write_files, "file_name string").write.format("noop").mode("append").save()
+    for folder in folders.values():
+        folder.finish_earlier_days()
 
 
 def with_true_names(rows: DataFrame, folder: str) -> DataFrame:
@@ -98,19 +179,21 @@ def with_true_names(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty lines of a feed's files. A large file is read in splits, like any other input."""
-    return _lines(spark.read.options(**TEXT_OPTIONS).text(folder))
+    """The non-empty lines of a file, or of all files in a feed's folder."""
+    return FeedFolder(spark, folder).open().lines()
 
 
 def stream_lines(spark: SparkSession, folder: str, max_bytes_per_batch: int) -> DataFrame:
-    """The same lines as a stream, which takes up each file name once."""
-    return _lines(spark.readStream.options(**TEXT_OPTIONS, maxBytesPerTrigger=max_bytes_per_batch).text(folder))
+    """The same lines as a stream, which takes up each file once."""
+    reader = spark.readStream.options(**TEXT_OPTIONS, maxBytesPerTrigger=max_bytes_per_batch, recursiveFileLookup=True)
+    return _lines(reader.text(folder))
 
 
 def _lines(text: DataFrame) -> DataFrame:
     # The reader drops a leading byte-order mark.
     value = F.col("value")
     lines = text.select(
+        _day_folder(F.col("_metadata.file_path")),
         _file_name(F.col("_metadata.file_name")),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
@@ -118,6 +201,20 @@ def _lines(text: DataFrame) -> DataFrame:
     return lines.where(F.col("line") != "")
 
 
+def _day_of(folder: str) -> str:
+    return folder.partition(LATE_INFIX)[0]
+
+
+def _day_folder(path: Column) -> Column:
+    """The name of the day's folder that a file lies in, or the empty string."""
+    parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    return F.when(parent.startswith(DAY_PREFIX), parent).otherwise("").alias("day_folder")
+
+
+def _without_wildcards(name: str) -> str:
+    return "".join(f"\\{sign}" if sign in "*?[]{}\\" else sign for sign in name)
+
+
 def _file_name(reported: Column) -> Column:
     """Spark reports names as parts of addresses, and so encoded once more."""
     return _decode(_decode(reported)).alias("file_name")

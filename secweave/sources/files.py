@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from contextlib import closing
+from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -33,18 +36,31 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes of all files in it."""
-        return self._system.getContentSummary(self._path).getLength()
+    def holds(self, name: str) -> bool:
+        return self._system.exists(self._new_path(self._path, name))
 
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._system.open(self._new_path(self._path, name))) as stream:
+            return bytes(stream.readAllBytes())
+
     def write(self, name: str, content: bytes) -> str:
-        """Write a small new file, and return its path."""
-        path = self._new_path(self._path, name)
-        with closing(self._system.create(path, False)) as stream:
+        """Write a small new file, which appears whole or not at all, and return its path."""
+        draft = f".{uuid4().hex}"
+        with closing(self._system.create(self._new_path(self._path, draft), False)) as stream:
             stream.write(content)
+        return self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> str:
+        """Give an entry a name that no other has, and return its path."""
+        path = self._new_path(self._path, new_name)
+        if self._system.exists(path):
+            raise FileExistsError(path.toString())
+        if not self._system.rename(self._new_path(self._path, name), path):
+            raise OSError(f"{name} could not be renamed to {path.toString()}")
         return path.toString()
 
     def last_first(self, pattern: str, holding: str | None = None) -> Iterator[str]:
@@ -69,3 +85,24 @@ class TemporaryFolder(Folder):
     def remove(self) -> None:
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
+
+
+class Record:
+    """A small JSON value in a folder. Each change is a new numbered file, so the earlier values can be looked up."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def read(self) -> Any:
+        """The value, or None before the first write."""
+        name = self._newest()
+        return name and json.loads(self._folder.read(name))
+
+    def write(self, value: Any) -> None:
+        name, content = self._newest(), json.dumps(value, indent=1, sort_keys=True).encode()
+        if name is None or self._folder.read(name) != content:
+            number = int(name.removesuffix(".json")) + 1 if name else 1
+            self._folder.write(f"{number:010d}.json", content)
+
+    def _newest(self) -> str | None:
+        return next(self._folder.last_first("[0-9]*.json"), None)

@@ -2,34 +2,62 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date
-from itertools import takewhile
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DateType, StringType, StructField, StructType
 
-from secweave.operators.lookups import lookup_matched
+from secweave.operators.lookups import lookup
+from secweave.operators.ranking import first_per_key
+from secweave.operators.skew import cut_from
 from secweave.sources.schemas import CHECK_RESULTS
-from secweave.sources.tables import Commit, StoredTable
+from secweave.sources.tables import Commit, PublishedTable, StoredTable
 
 RUN = ["book", "run_ts", "run_id"]
 HISTORY_SCHEMA = StructType([*CHECK_RESULTS, StructField("details", StringType())])
 
+_PARTITIONED_SCHEMA = StructType([*HISTORY_SCHEMA, StructField("run_date", DateType())])
+_INDEX_SCHEMA = StructType([*(CHECK_RESULTS[name] for name in RUN), StructField("appends", ArrayType(StringType()))])
+
 # Spark's default format would drop the microseconds.
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class ResultHistory(StoredTable):
-    """An append-only table of check results: JSON lines, a folder per day, in order of run time.
+    """An append-only table of check results: JSON lines, partitioned by `run_date`, in order of run time.
 
-    A small index holds each book's newest run, tagged with the number of the last append that it covers.
+    A small index holds each book's newest run with the appends that stored it, which together name its
+    partitions. The index is tagged with the number of the last append that it covers.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, HISTORY_SCHEMA)
-        self._index = StoredTable(spark, f"{self.path}/newest_runs", StructType([CHECK_RESULTS[name] for name in RUN]))
+        self._index = PublishedTable(spark, f"{self.path}/newest_runs", _INDEX_SCHEMA)
+
+    def newest_runs(self) -> DataFrame:
+        """Each book's newest run, from the index and from any append that stopped before it was indexed."""
+        if not (pending := self._unindexed()):
+            return self._index.read()
+        append = F.element_at(F.split("_metadata.file_path", "/"), -3)
+        stored = self._partitions([commit.path for commit in pending]).select(*RUN, append)
+        places = self._index.read().select(*RUN, F.explode("appends").alias("append")).union(stored)
+        runs = places.groupBy(RUN).agg(F.collect_set("append").alias("appends"))
+        return first_per_key(runs, ["book"], [F.desc("run_ts"), F.desc("run_id")])
+
+    def read_runs(self, runs: DataFrame) -> DataFrame:
+        """The results of some of the `newest_runs`. No other day, and no other append, is listed."""
+        places = runs.select(F.explode("appends"), F.to_date("run_ts")).dropna().distinct().collect()
+        if not places:
+            return self.read_commits()
+        partitions = self._partitions([f"{self.path}/{append}/run_date={day}" for append, day in places])
+        of_days = partitions.where(F.col("run_date").isin(sorted({day for _, day in places})))
+        return lookup(of_days.drop("run_date"), runs, RUN, "left_semi")
+
+    def update_index(self) -> None:
+        if pending := self._unindexed():
+            self._index.replace(self.newest_runs(), str(pending[-1].number))
+
+    def _unindexed(self) -> list[Commit]:
+        return self.since(int(indexed.tag) if (indexed := self._index.latest()) else 0)
 
     def _save(self, rows: DataFrame, path: str) -> None:
         (
@@ -42,29 +70,12 @@ class ResultHistory(StoredTable):
         )
 
     def _load(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(HISTORY_SCHEMA).options(**_JSON_OPTIONS, recursiveFileLookup=True).json(paths)
-
-    def read_days(self, days: Collection[date]) -> DataFrame:
-        """The results of some days. The files of other days are not opened."""
-        if not days:
-            return self.read_commits()
-        day = F.regexp_extract("_metadata.file_path", r"/run_date=([^/]+)/[^/]+$", 1)
-        return self.read().where(day.isin(*map(date.isoformat, days)))
-
-    def newest_runs(self) -> DataFrame:
-        """Each book's newest run, from the index and from any append that stopped before it was indexed."""
-        if not (pending := self._unindexed()):
-            return self._index.read()
-        runs = self._index.read().union(self.read_commits(*pending).select(RUN))
-        return runs.groupBy("book").agg(F.max(F.struct("run_ts", "run_id")).alias("run")).select("book", "run.*")
-
-    def update_index(self) -> None:
-        if pending := self._unindexed():
-            self._index.replace(self.newest_runs(), str(pending[0].number))
+        return self._partitions(paths).drop("run_date")
 
-    def _unindexed(self) -> list[Commit]:
-        covered = int(indexed.tag) if (indexed := self._index.latest()) else 0
-        return list(takewhile(lambda commit: commit.number > covered, self.history()))
+    def _partitions(self, paths: list[str]) -> DataFrame:
+        # Each append has partitions of its own, which Spark would otherwise take for different tables.
+        reader = self.spark.read.schema(_PARTITIONED_SCHEMA).options(**_JSON_OPTIONS)
+        return reader.options(basePath=self.path, ignoreInvalidPartitionPaths=True).json(paths)
 
 
 def results_write(results: DataFrame, path: str, append_id: str | None = None) -> None:
@@ -90,6 +101,5 @@ def results_read(spark: SparkSession, path: str) -> DataFrame:
 def results_latest(spark: SparkSession, path: str, book: str | None = None) -> DataFrame:
     """The results of the newest run of one book or of each; no rows if there is no history yet."""
     history = ResultHistory(spark, path)
-    newest = history.newest_runs().where(F.lit(True) if book is None else F.col("book") == book)
-    days = [day for (day,) in newest.select(F.to_date("run_ts")).dropna().distinct().collect()]
-    return lookup_matched(history.read_days(days), newest, RUN)
+    newest = history.newest_runs()
+    return history.read_runs(newest if book is None else cut_from(newest, newest.where(F.col("book") == book)))

@@ -2,55 +2,72 @@
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from secweave.operators.lookups import lookup
 from secweave.session import run_concurrently
-from secweave.sources.catalog import parquet_table
-from secweave.sources.csv_feeds import FEEDS, Feed, ParsedFiles
-from secweave.sources.deliveries import HASHED_SUFFIX, list_deliveries, read_lines
-from secweave.sources.files import Folder
-from secweave.sources.raw import Source
-from secweave.sources.scratch import materialize_counting, scratch_scope
-from secweave.sources.tables import StoredTable
+from secweave.sources.csv_feeds import CROSSWALK_FEEDS, FEEDS, Feed, ParsedFiles
+from secweave.sources.deliveries import HASHED_SUFFIX, Delivery, FeedFolder
+from secweave.sources.files import Record
+from secweave.sources.raw import ListedSource, Loaded, Published
+from secweave.sources.scratch import materialize, materialize_counting, scratch_scope
+from secweave.sources.tables import PublishedTable, StoredTable
+
+# A longer backlog is loaded in several steps, which bounds the file names that are held at a time.
+DAYS_PER_LOAD = 64
+
+OPENING_ROWS = "opening rows"
 
 
 class FeedTables:
-    """The three tables of one feed under `<root>/<feed>`: `rows`, `rejects` and `manifest`."""
+    """The three tables of one feed under `<root>/<feed>`: `rows`, `rejects` and `manifest`.
+
+    Those of a source feed grow by `load_new`. Those of a hand-edited crosswalk are replaced by `load_in_full`.
+    """
 
     def __init__(self, spark: SparkSession, root: str, feed: Feed):
         self.spark = spark
         self.feed = feed
+        self.is_replaced = feed in CROSSWALK_FEEDS
+        table = PublishedTable if self.is_replaced else StoredTable
         self.rows, self.rejects, self.manifest = (
-            StoredTable(spark, f"{root}/{feed.name}/{name}") for name in ("rows", "rejects", "manifest")
+            table(spark, f"{root}/{feed.name}/{name}") for name in ("rows", "rejects", "manifest")
         )
+        self.address = (Published if self.is_replaced else Loaded)(self.rows.path)
+        self._finished_days = Record(spark, f"{root}/{feed.name}/finished_days")
 
-    def load_new(self, landing: str) -> None:
-        """Append the files whose names the manifest does not list yet.
+    def start_with(self, rows: DataFrame) -> None:
+        """Open a source feed's table with rows that came from no file. Doing so again changes nothing."""
+        no_file = F.lit(None).cast("string").alias("file_name")
+        self.rows.append(rows.select(no_file, *self.feed.schema.names), OPENING_ROWS)
 
+    def load_new(self, landing: str, recheck: bool = False) -> None:
+        """Append the files whose names the manifest does not list yet. Of two with one name, the earlier day's counts.
+
+        Days that were finished when an earlier load took them are not listed again, unless `recheck` asks for it.
         A load enters its files in the manifest before it writes their lines. If it stops in between,
         the next load finishes those files first, so none is lost and none is loaded twice.
         """
-        folder = f"{landing}/{self.feed.name}"
-        with scratch_scope():
-            files = list_deliveries(self.spark, folder)
-            if last := self.manifest.latest():
-                if not (self.rows.has(last.tag) and self.rejects.has(last.tag)):
-                    self._append_lines(self._parse(folder, self.manifest.read_commits(last)), last.tag)
-                files, new = materialize_counting(files.join(self.manifest.read(), "file_name", "left_anti"))
-                if not new:
-                    return
-            tag = f"load {last.number + 1 if last else 1}"
-            parsed = self._parse(folder, files)
-            self.manifest.append(parsed.manifest(files), tag)
-            self._append_lines(parsed, tag)
+        folder = FeedFolder(self.spark, f"{landing}/{self.feed.name}")
+        self._finish_stopped_load(folder)
+        taken = set(self._finished_days.read() or ())
+        waiting = [day for day in folder.days() if recheck or day not in taken]
+        for step, days in enumerate(list(batched(waiting, DAYS_PER_LOAD)) or [()]):
+            # Asked before the listing, as a day may be finished while it is being loaded.
+            taken.update(filter(folder.is_finished, days))
+            with scratch_scope():
+                self._append_new(folder.open(days, undated=step == 0))
+            self._finished_days.write(sorted(taken))
 
     def load_in_full(self, landing: str) -> None:
-        """Replace the tables by what the folder holds now, as suits a hand-edited crosswalk."""
-        folder = f"{landing}/{self.feed.name}"
+        """Replace the tables by what the folder holds now."""
+        delivery = FeedFolder(self.spark, f"{landing}/{self.feed.name}").open()
         with scratch_scope():
-            files = list_deliveries(self.spark, folder)
-            parsed = self._parse(folder, files)
+            files = materialize(_first_of_each_name(delivery))
+            parsed = self._parse(delivery, files)
             writes = [
                 lambda: self.rows.replace(parsed.rows()),
                 lambda: self.rejects.replace(parsed.rejects()),
@@ -58,32 +75,43 @@ class FeedTables:
             ]
             run_concurrently(self.spark, writes)
 
-    def _parse(self, folder: str, files: DataFrame) -> ParsedFiles:
-        # Files outside the range of names are not even opened. With dated names, those are all earlier loads.
-        first, last = files.agg(F.min("file_name"), F.max("file_name")).first()
-        in_range = F.col("file_name").between(first, last) | F.col("file_name").endswith(HASHED_SUFFIX)
-        return ParsedFiles(read_lines(self.spark, folder).where(in_range), self.feed, folder, only=files)
+    def _append_new(self, delivery: Delivery) -> None:
+        files, last = _first_of_each_name(delivery), self.manifest.latest()
+        if last:
+            files = lookup(files, self.manifest.read().select("file_name"), "file_name", "left_anti", stored=True)
+        files, n_files = materialize_counting(files)
+        if n_files or not last:
+            tag = f"load {last.number + 1 if last else 1}"
+            parsed = self._parse(delivery, files, among_others=last is not None)
+            self.manifest.append(parsed.manifest(files), tag)
+            self._append_lines(parsed, tag)
+
+    def _finish_stopped_load(self, folder: FeedFolder) -> None:
+        if (last := self.manifest.latest()) and not (self.rows.has(last.tag) and self.rejects.has(last.tag)):
+            with scratch_scope():
+                delivery, entered = folder.open(), self.manifest.read_commits(last)
+                files = materialize(lookup(_first_of_each_name(delivery), entered, "file_name", "left_semi"))
+                self._append_lines(self._parse(delivery, files, among_others=True), last.tag)
+
+    def _parse(self, delivery: Delivery, files: DataFrame, among_others: bool = False) -> ParsedFiles:
+        lines = delivery.lines()
+        if among_others:
+            # Files outside the range of names are not even opened. With dated names, those are all earlier loads.
+            first, last = files.agg(F.min("file_name"), F.max("file_name")).first()
+            lines = lines.where(F.col("file_name").between(first, last) | F.col("file_name").endswith(HASHED_SUFFIX))
+        return ParsedFiles(lines, self.feed, delivery.folder.path, only=files)
 
     def _append_lines(self, parsed: ParsedFiles, tag: str) -> None:
         writes = [lambda: self.rows.append(parsed.rows(), tag), lambda: self.rejects.append(parsed.rejects(), tag)]
         run_concurrently(self.spark, writes)
 
 
-class LoadedSource(Source):
-    """The tables that `FeedTables` keeps under a root, as the input of a conversion."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark)
-        self.root = root
+def _first_of_each_name(delivery: Delivery) -> DataFrame:
+    return delivery.files().groupBy("file_name").agg(F.min("day_folder").alias("day_folder"))
 
-    def __contains__(self, table: str) -> bool:
-        return table in FEEDS and FeedTables(self.spark, self.root, FEEDS[table]).rows.exists()
 
-    def sql_name(self, table: str) -> str:
-        """The table as far as it has been loaded by now. Later loads need a new name."""
-        rows = FeedTables(self.spark, self.root, FEEDS[table]).rows
-        loads = ",".join(Folder(self.spark, commit.path).name for commit in rows.current())
-        return parquet_table(f"{Folder(self.spark, rows.path).absolute}/{{{loads}}}")
+class LoadedSource(ListedSource):
+    """The tables that `FeedTables` keeps under a root, as the input of a conversion. Views of them follow the loads."""
 
-    def _open(self, table: str) -> DataFrame:
-        return FeedTables(self.spark, self.root, FEEDS[table]).rows.read().drop("file_name")
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, {name: FeedTables(spark, root, feed).address for name, feed in FEEDS.items()})

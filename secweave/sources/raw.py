@@ -1,14 +1,18 @@
-"""Where the input tables live: a folder of Parquet tables, or a schema of the catalog."""
+"""Where the input tables live: a folder of Parquet tables, a schema of the catalog, or tables of this library."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from secweave.sources.bucketing import Bucketing
 from secweave.sources.catalog import create_schema, create_view, parquet_table, qualified
 from secweave.sources.files import Folder
+from secweave.sources.tables import PublishedTable, StoredTable
 
 DEFAULT_DATABASE = "spark_catalog"
 DEFAULT_SCHEMA = "raw"
@@ -21,6 +25,103 @@ def source_scan(
     return spark.read.table(qualified(database, schema, table))
 
 
+@dataclass(frozen=True)
+class Address(ABC):
+    """The place of a raw table, in a form that can be written down and means the same in every session."""
+
+    kind: ClassVar[str]
+    place: str
+
+    def __str__(self) -> str:
+        return f"{self.kind} {self.place}"
+
+    @staticmethod
+    def parse(text: str) -> Address:
+        kind, _, place = text.partition(" ")
+        return {each.kind: each for each in Address.__subclasses__()}[kind](place)
+
+    @abstractmethod
+    def exists(self, spark: SparkSession) -> bool: ...
+
+    @abstractmethod
+    def read(self, spark: SparkSession) -> DataFrame: ...
+
+    @abstractmethod
+    def sql_name(self, spark: SparkSession) -> str:
+        """What a query calls the table."""
+
+    def bucketing(self, spark: SparkSession) -> Bucketing | None:
+        return None
+
+
+class InFolder(Address):
+    """A Parquet file, or a folder of them."""
+
+    kind = "parquet"
+
+    def exists(self, spark: SparkSession) -> bool:
+        return Folder(spark, self.place).exists()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.place)
+
+    def sql_name(self, spark: SparkSession) -> str:
+        return parquet_table(self.place)
+
+
+class InCatalog(Address):
+    """A table or a view of the catalog, by its full name."""
+
+    kind = "catalog"
+
+    def exists(self, spark: SparkSession) -> bool:
+        return spark.catalog.tableExists(self.place)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.table(self.place)
+
+    def sql_name(self, spark: SparkSession) -> str:
+        return self.place
+
+    def bucketing(self, spark: SparkSession) -> Bucketing | None:
+        return Bucketing.of_table(spark, self.place)
+
+
+class Loaded(Address):
+    """A `StoredTable` that loads are appended to. The names of the rows' files are not part of the raw table."""
+
+    kind = "loaded"
+
+    def exists(self, spark: SparkSession) -> bool:
+        return StoredTable(spark, self.place).exists()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return StoredTable(spark, self.place).read().drop("file_name")
+
+    def sql_name(self, spark: SparkSession) -> str:
+        return StoredTable(spark, self.place).sql_name()
+
+
+class Published(Address):
+    """A `PublishedTable`, in whatever version it has when it is opened."""
+
+    kind = "published"
+
+    def exists(self, spark: SparkSession) -> bool:
+        return PublishedTable(spark, self.place).exists()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        rows = PublishedTable(spark, self.place).read()
+        return rows.drop("file_name") if "file_name" in rows.columns else rows
+
+    def sql_name(self, spark: SparkSession) -> str:
+        return PublishedTable(spark, self.place).sql_name()
+
+    def bucketing(self, spark: SparkSession) -> Bucketing | None:
+        version = PublishedTable(spark, self.place).latest()
+        return version and version.bucketing
+
+
 class Source(ABC):
     """A set of input tables, looked up by name: `source["securities"]`."""
 
@@ -31,18 +132,27 @@ class Source(ABC):
     def __getitem__(self, table: str) -> DataFrame:
         # Opening a table once fixes its list of files, so all steps of a job see the same rows.
         if table not in self._opened:
-            self._opened[table] = self._open(table)
+            self._opened.setdefault(table, self.address(table).read(self.spark))
         return self._opened[table]
 
-    @abstractmethod
-    def __contains__(self, table: str) -> bool: ...
+    def __contains__(self, table: str) -> bool:
+        return self.address(table).exists(self.spark)
 
     @abstractmethod
+    def address(self, table: str) -> Address: ...
+
+    def addresses(self, tables: Iterable[str]) -> dict[str, Address]:
+        """Where those of the tables are that this source has, or may have after a later load."""
+        return {table: self.address(table) for table in tables}
+
     def sql_name(self, table: str) -> str:
         """What a query calls the table, in any session."""
+        return self.address(table).sql_name(self.spark)
 
-    @abstractmethod
-    def _open(self, table: str) -> DataFrame: ...
+    def buckets(self, table: str, column: str) -> int | None:
+        """The number of the table's buckets, if it is bucketed by this column."""
+        bucketing = self.address(table).bucketing(self.spark)
+        return bucketing.count if bucketing and bucketing.column.lower() == column.lower() else None
 
 
 class CatalogSource(Source):
@@ -53,14 +163,8 @@ class CatalogSource(Source):
         self.database = database
         self.schema = schema
 
-    def __contains__(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.sql_name(table))
-
-    def sql_name(self, table: str) -> str:
-        return qualified(self.database, self.schema, table)
-
-    def _open(self, table: str) -> DataFrame:
-        return source_scan(self.spark, table, self.database, self.schema)
+    def address(self, table: str) -> Address:
+        return InCatalog(qualified(self.database, self.schema, table))
 
 
 class FolderSource(Source):
@@ -70,26 +174,39 @@ class FolderSource(Source):
         super().__init__(spark)
         self.folder = str(folder).rstrip("/")
 
-    def __contains__(self, table: str) -> bool:
-        return Folder(self.spark, self._path(table)).exists()
-
-    def sql_name(self, table: str) -> str:
-        return parquet_table(Folder(self.spark, self._path(table)).absolute)
+    def address(self, table: str) -> Address:
+        return InFolder(Folder(self.spark, f"{self.folder}/{table}.parquet").absolute)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table of the folder, which starts it if it is new."""
-        rows.write.parquet(self._path(table), mode="append")
+        rows.write.parquet(self.address(table).place, mode="append")
         self._opened.pop(table, None)
 
-    def _open(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self._path(table))
-
-    def _path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
-
     def attach(self, schema: str, tables: Iterable[str], location: str) -> CatalogSource:
         """Make the tables readable under a catalog schema, kept at `location`, without copying them."""
         create_schema(self.spark, schema, location)
         for table in tables:
-            create_view(self.spark, schema, table, self.sql_name(table))
+            create_view(self.spark, schema, table, f"SELECT * FROM {self.sql_name(table)}")
         return CatalogSource(self.spark, self.spark.catalog.currentCatalog(), schema)
+
+
+class ListedSource(Source):
+    """Tables from anywhere, each with its address."""
+
+    def __init__(self, spark: SparkSession, addresses: Mapping[str, Address]):
+        super().__init__(spark)
+        self._listed = addresses
+
+    def __contains__(self, table: str) -> bool:
+        return table in self._listed and super().__contains__(table)
+
+    def address(self, table: str) -> Address:
+        if table not in self._listed:
+            raise FileNotFoundError(f"There is no raw table {table} among {', '.join(self._listed)}")
+        return self._listed[table]
+
+    def addresses(self, tables: Iterable[str]) -> dict[str, Address]:
+        return {table: self._listed[table] for table in tables if table in self._listed}
+
+
+type Tables = Source | Mapping[str, DataFrame]

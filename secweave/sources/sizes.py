@@ -6,7 +6,7 @@ bytes of all values are summed, in the pass that stores a table wherever there i
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -55,12 +55,17 @@ def with_size(rows: DataFrame, size: Size) -> DataFrame:
 def measure_size(rows: DataFrame) -> Size:
     """The size of the rows. Unless it is known, that takes one pass over them, without a shuffle of its own."""
     if rows not in _known:
-        observation = Observation()
-        rows.observe(observation, *size_metrics(rows.schema)).write.format("noop").mode("append").save()
-        with_size(rows, Size.observed(observation.get))
+        with_size(rows, measure_while(rows, lambda watched: watched.write.format("noop").mode("append").save()))
     return _known[rows]
 
 
+def measure_while(rows: DataFrame, write: Callable[[DataFrame], object]) -> Size:
+    """Have the rows written, and return their size as it was measured on the way."""
+    observation = Observation()
+    write(rows.observe(observation, *size_metrics(rows.schema)))
+    return Size.observed(observation.get)
+
+
 def size_metrics(schema: T.StructType) -> list[Column]:
     """The aggregates that give the `Size` of rows with this schema."""
     return [F.expr("count(*) AS size_rows"), F.expr(f"sum({row_bytes(schema)}) AS size_bytes")]

@@ -1,117 +1,223 @@
-"""Parquet tables that can be replaced, extended and merged into without ever being half written.
+"""Parquet tables that are replaced in full or appended to, and that a stopped job never leaves half written.
 
-Every write goes to a new numbered subfolder and counts only once Spark has put its success marker
-there. Readers thus see the table as it was before or after a write, never during one, and a job
-that stops leaves nothing to repair. A write can carry a tag, such as a batch id, by which a
-restarted job knows that it has already happened. A table has one writer at a time.
-
-Nothing is deleted here. Subfolders before the newest `full` one are no longer read, and can be left
-to the storage's retention rules.
+A write can carry a tag, such as a batch id, by which a restarted job knows that it has already happened.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterator
+from hashlib import sha256
+from itertools import takewhile
 from typing import NamedTuple
 from urllib.parse import quote, unquote
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from secweave.operators.lookups import lookup, union_tiers
-from secweave.operators.ranking import first_per_key
 from secweave.session import local_frame
+from secweave.sources.bucketing import Bucketing
+from secweave.sources.catalog import create_schema, literal, parquet_table, qualified
 from secweave.sources.files import Folder
+from secweave.sources.sizes import Size, measure_while, with_size
 
-FULL = "full"
-PART = "part"
-FOLD = "fold"
 NUMBER_DIGITS = 10
 
-# A keyed table is laid out in so many slots by a hash of its key. A batch that wants more than
-# a small part of them would touch every row group anyway, and reads them all.
-SLOTS = 2**16
-MOST_SLOTS_SOUGHT = 2**11
-SMALL_PAGES = {"parquet.page.row.count.limit": 2048}
+
+class Version(NamedTuple):
+    """One finished write of a `PublishedTable`."""
+
+    number: int
+    tag: str
+    path: str
+    schema: StructType
+    size: Size
+    bucketing: Bucketing | None
+
+
+class PublishedTable:
+    """A table that is replaced in full, kept as two of Spark's catalog tables that take turns.
+
+    Spark empties a table before it overwrites it, so each write goes over the older copy. It counts once the
+    copy's description has been put beside its files. A write that fails thus leaves the table as it was, readers
+    of one version are safe until the write after the next, and there are never more than two copies.
+
+    The copies lie in the subfolders `copy-0` and `copy-1`; nothing else at the path is touched. They are entered
+    in `catalog_schema`, or else in the session's current schema.
+    """
+
+    DESCRIPTION = "_version"
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | None = None, catalog_schema: str | None = None
+    ):
+        self.spark = spark
+        self.schema = schema
+        self.catalog_schema = catalog_schema
+        self._folder = Folder(spark, str(path))
+        self.path = self._folder.absolute
+
+    def versions(self) -> list[Version]:
+        """The versions that are on disk, newest first."""
+        found = (self._described(copy) for copy in map(self._copy, (0, 1)))
+        return sorted(filter(None, found), key=lambda version: -version.number)
+
+    def latest(self) -> Version | None:
+        return next(iter(self.versions()), None)
+
+    def exists(self) -> bool:
+        return self.latest() is not None
+
+    def read(self) -> DataFrame:
+        """The table's rows. One with a declared schema is empty before its first write."""
+        if self.schema is not None and not self.exists():
+            return local_frame(self.spark, [], self.schema)
+        return self.read_version(self._required())
+
+    def read_version(self, version: Version) -> DataFrame:
+        """The rows of a version, with their size known. Spark learns of buckets only through the catalog."""
+        if version.bucketing:
+            return with_size(self.spark.table(self._entered(version)), version.size)
+        return with_size(self.spark.read.schema(version.schema).parquet(version.path), version.size)
+
+    def sql_name(self) -> str:
+        """What a query calls the present version."""
+        return self._entered(self._required())
+
+    def replace(self, rows: DataFrame, tag: str = "", bucketing: Bucketing | None = None) -> Version:
+        """Make the rows the whole content of the table. They may be derived from its present version."""
+        number = latest.number + 1 if (latest := self.latest()) else 1
+        path = f"{self.path}/{self._copy(number)}"
+
+        def save(watched: DataFrame) -> None:
+            writer = watched.write.format("parquet").mode("overwrite").option("path", path)
+            if bucketing:
+                writer = writer.bucketBy(bucketing.count, bucketing.column).sortBy(bucketing.column)
+            writer.saveAsTable(self._name(number))
+
+        self._create_schema()
+        if number > 2:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._name(number - 2)}")
+        size = measure_while(rows, save)
+        schema = rows.schema.toNullable()
+        described = {"number": number, "tag": tag, "schema": schema.jsonValue(), "size": size, "bucketing": bucketing}
+        Folder(self.spark, path).write(self.DESCRIPTION, json.dumps(described).encode())
+        return Version(number, tag, path, schema, size, bucketing)
+
+    @staticmethod
+    def _copy(number: int) -> str:
+        return f"copy-{number % 2}"
+
+    def _described(self, copy: str) -> Version | None:
+        if not self._folder.holds(f"{copy}/{self.DESCRIPTION}"):
+            return None
+        said = json.loads(self._folder.read(f"{copy}/{self.DESCRIPTION}"))
+        schema, bucketing = StructType.fromJson(said["schema"]), said["bucketing"] and Bucketing(*said["bucketing"])
+        return Version(said["number"], said["tag"], f"{self.path}/{copy}", schema, Size(*said["size"]), bucketing)
+
+    def _required(self) -> Version:
+        if (version := self.latest()) is None:
+            raise FileNotFoundError(f"No table has been published at {self.path}")
+        return version
+
+    def _name(self, number: int) -> str:
+        """Sessions remember the files behind a name, so every version has a name of its own."""
+        stem = re.sub(r"\W", "_", self._folder.name, flags=re.ASCII)[:64]
+        name = f"{stem}_{sha256(self.path.encode()).hexdigest()[:12]}_v{number}"
+        return qualified(self.catalog_schema, name) if self.catalog_schema else qualified(name)
+
+    def _entered(self, version: Version) -> str:
+        """The version's name, after entering it in a catalog that has not outlasted the writing process."""
+        name = self._name(version.number)
+        if not self.spark.catalog.tableExists(name):
+            column, count = version.bucketing or (None, None)
+            buckets = f"CLUSTERED BY ({qualified(column)}) INTO {count} BUCKETS" if version.bucketing else ""
+            self._create_schema()
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({version.schema.toDDL()}) "
+                f"USING parquet {buckets} LOCATION {literal(version.path)}"
+            )
+        return name
+
+    def _create_schema(self) -> None:
+        if self.catalog_schema:
+            create_schema(self.spark, self.catalog_schema, self.path.rpartition("/")[0])
 
 
 class Commit(NamedTuple):
-    """One finished write: the whole table (`full`), an addition (`part`), or all additions so far (`fold`)."""
+    """One finished append to a `StoredTable`."""
 
     number: int
-    kind: str
     tag: str
     path: str
 
 
-def _folder_name(number: str, kind: str, tag: str) -> str:
+def _folder_name(number: str, tag: str) -> str:
     """The tag is percent-encoded, with a sign for the percent that neither globs nor URIs interpret."""
-    return f"{number}-{kind}-{quote(tag, safe='').replace('%', '@')}"
+    return f"{number}-{quote(tag, safe='').replace('%', '@')}"
 
 
 class StoredTable:
-    """A table that is replaced in full or appended to."""
+    """A table that is only appended to. Each append is a numbered subfolder, and counts once Spark has marked it."""
 
     MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
-        self.path = str(path).rstrip("/")
         self.schema = schema
-        self._folder = Folder(spark, self.path)
+        self._folder = Folder(spark, str(path))
+        self.path = self._folder.absolute
 
     def history(self) -> Iterator[Commit]:
-        """The finished writes, newest first."""
-        for name in self._folder.last_first("[0-9]*", holding="_SUCCESS"):
-            number, kind, tag = name.split("-", 2)
-            yield Commit(int(number), kind, unquote(tag.replace("@", "%")), f"{self.path}/{name}")
+        """The finished appends, newest first. Those that the caller does not get to are not looked into."""
+        for name in self._folder.last_first("[0-9]*"):
+            if self._folder.holds(f"{name}/_SUCCESS"):
+                number, _, tag = name.partition("-")
+                yield Commit(int(number), unquote(tag.replace("@", "%")), f"{self.path}/{name}")
+
+    def since(self, number: int) -> list[Commit]:
+        """The finished appends after the one with this number, oldest first."""
+        return list(takewhile(lambda commit: commit.number > number, self.history()))[::-1]
 
     def latest(self) -> Commit | None:
         return next(self.history(), None)
 
-    def current(self) -> list[Commit]:
-        """The writes that make up the table now, oldest first: the last full one and what was added to it."""
-        commits = []
-        for commit in self.history():
-            if commit.kind == FULL or not commits or commits[-1].kind != FOLD:
-                commits.append(commit)
-            if commit.kind == FULL:
-                break
-        return commits[::-1]
-
     def exists(self) -> bool:
         return self.latest() is not None
 
     def has(self, tag: str) -> bool:
-        """Whether a write with this tag has finished."""
-        return any(self._folder.last_first(_folder_name("?" * NUMBER_DIGITS, "????", tag), holding="_SUCCESS"))
+        """Whether an append with this tag has finished."""
+        return any(self._folder.last_first(_folder_name("[0-9]" * NUMBER_DIGITS, tag), holding="_SUCCESS"))
 
     def read(self) -> DataFrame:
         """The table's rows. One with a declared schema is empty before its first write."""
-        return self.read_commits(*self.current())
+        return self.read_commits(*self.since(0))
 
     def read_commits(self, *commits: Commit) -> DataFrame:
-        """The rows that the given writes stored."""
+        """The rows that the given appends stored."""
         if commits:
             return self._load([commit.path for commit in commits])
         if self.schema is None:
             raise FileNotFoundError(f"No table has been published at {self.path}")
         return local_frame(self.spark, [], self.schema)
 
-    def replace(self, rows: DataFrame, tag: str = "") -> None:
-        """Make the rows the whole content of the table. They may be derived from the table itself."""
-        self._commit(rows, FULL, tag)
+    def sql_name(self) -> str:
+        """What a query calls the table, later appends included. It sees each one as Spark commits its files."""
+        return parquet_table(f"{self.path}/[0-9]*")
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
-        """Add the rows, unless a write with this tag has already done so."""
-        if not (tag and self.has(tag)):
-            self._commit(rows, PART, tag)
-
-    def _commit(self, rows: DataFrame, kind: str, tag: str) -> None:
-        # Unfinished subfolders keep their numbers, so that no later write lands among their files.
-        number = 1 + int(next(self._folder.last_first("[0-9]*"), "0").partition("-")[0])
-        self._save(rows, f"{self.path}/{_folder_name(str(number).zfill(NUMBER_DIGITS), kind, tag)}")
+        """Add the rows, unless an append with this tag has already done so."""
+        if tag and self.has(tag):
+            return
+        newest = next(self._folder.last_first("[0-9]*"), None)
+        if newest and not self._folder.holds(f"{newest}/_SUCCESS"):
+            # Kept for inspection, under a name that queries pass over.
+            self._folder.rename(newest, f"_unfinished-{newest}-{uuid4().hex}")
+        number = 1 + int(newest.partition("-")[0]) if newest else 1
+        self._save(rows, f"{self.path}/{_folder_name(str(number).zfill(NUMBER_DIGITS), tag)}")
 
     def _save(self, rows: DataFrame, path: str) -> None:
         rows.write.options(**self.MARK_SUCCESS).parquet(path)
@@ -122,85 +228,10 @@ class StoredTable:
         return reader.parquet(*paths)
 
 
-class KeyedTable(StoredTable):
-    """A table with one row per non-null key, into which changed rows are merged.
-
-    A merge writes only the changed rows, and reading lays the changes over the base. After
-    `compact_after` merges they are folded into one, or into a new base once they are a quarter of its
-    size. All files are partitioned and sorted by a hash of `sought_by`, the keys unless stated, so that
-    Parquet can skip the row groups and pages that a small batch does not touch.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: list[str],
-        schema: StructType | None = None,
-        compact_after: int = 16,
-        sought_by: list[str] | None = None,
-    ):
-        super().__init__(spark, path, schema)
-        self.keys = keys
-        self.compact_after = compact_after
-        self.sought_by = sought_by or keys
-
-    def read(self) -> DataFrame:
-        commits = self.current()
-        base, changes = self.read_commits(*commits[:1]), commits[1:]
-        if not changes:
-            return base
-        unchanged = base.join(self.read_commits(*changes).select(self.keys), self.keys, "left_anti")
-        return self._newest(self._versions(changes)).unionByName(unchanged)
-
-    def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with any of `wanted` on the columns that the table is sought by."""
-        if not (commits := self.current()):
-            return self.read()
-        slots = [slot for (slot,) in wanted.select(self._slot()).distinct().take(MOST_SLOTS_SOUGHT + 1)]
-        sought = None if len(slots) > MOST_SLOTS_SOUGHT else f"_slot IN ({', '.join(map(str, slots or [-1]))})"
-        return self._newest(lookup(self._versions(commits, sought), wanted, self.sought_by, "left_semi"))
-
-    def upsert(self, rows: DataFrame, tag: str = "") -> None:
-        """Insert the rows, one per key, in place of any stored rows with the same keys."""
-        (self.append if self.exists() else self.replace)(rows, tag)
-        base, *changes = self.current()
-        if len(changes) < self.compact_after:
-            return
-        base_bytes, *change_bytes = (Folder(self.spark, commit.path).size() for commit in (base, *changes))
-        if base.kind == FULL and 4 * sum(change_bytes) < base_bytes:
-            self._commit(self._newest(self._versions(changes)), FOLD, tag)
-        else:
-            self.replace(self.read(), tag)
-
-    def _slot(self) -> Column:
-        as_text = (F.col(name).cast("string") for name in self.sought_by)
-        return F.pmod(F.xxhash64(*as_text), F.lit(SLOTS)).cast("int")
-
-    def _save(self, rows: DataFrame, path: str) -> None:
-        slotted = rows.withColumn("_slot", self._slot()).hint("rebalance", "_slot").sortWithinPartitions("_slot")
-        slotted.write.options(**self.MARK_SUCCESS, **SMALL_PAGES).parquet(path)
-        self.schema = rows.schema
-
-    def _load(self, paths: list[str], sought: str | None = None) -> DataFrame:
-        reader = self.spark.read
-        if self.schema:
-            reader = reader.schema(StructType(list(self.schema)).add("_slot", "integer"))
-        return reader.parquet(*paths).where(sought or "true").drop("_slot")
-
-    def _versions(self, commits: list[Commit], sought: str | None = None) -> DataFrame:
-        numbered = (self._load([each.path], sought).withColumn("_commit", F.lit(each.number)) for each in commits)
-        return union_tiers(*numbered)
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return first_per_key(versions, self.keys, [F.desc("_commit")]).drop("_commit")
-
-
-def materialize_table(rows: DataFrame, target: str) -> DataFrame:
-    """Replace the table at `target` in full and return what it now holds."""
-    table = StoredTable(rows.sparkSession, target)
-    table.replace(rows)
-    return table.read()
+def materialize_table(rows: DataFrame, target: str, bucketing: Bucketing | None = None) -> DataFrame:
+    """Replace the `PublishedTable` at `target` in full and return what it now holds."""
+    table = PublishedTable(rows.sparkSession, target)
+    return table.read_version(table.replace(bucketing.cluster(rows) if bucketing else rows, bucketing=bucketing))
 
 
 def materialize_view(rows: DataFrame, name: str) -> DataFrame:

@@ -26,9 +26,10 @@ from secweave.plans.options import Options
 from secweave.plans.staging import stage_updates
 from secweave.quality.freshness import FreshnessLimits
 from secweave.quality.suites import MAX_FALLBACK_SHARE
+from secweave.sources.keyed import KeyedTable
 from secweave.sources.schemas import SECURITY_UPDATES
 from secweave.sources.scratch import materialize
-from secweave.sources.tables import KeyedTable, StoredTable
+from secweave.sources.tables import StoredTable
 from secweave.streaming.job import MAX_BYTES_PER_BATCH, StreamingJob
 
 LATE_AFTER = timedelta(hours=24)
@@ -44,7 +45,7 @@ class MessageJob(StreamingJob, ABC):
         self.inbox = str(inbox)
 
     @cached_property
-    def table(self) -> StoredTable:
+    def table(self) -> KeyedTable | StoredTable:
         return KeyedTable(self.spark, f"{self.root}/table", self.keys, self.stream().schema)
 
     @cached_property
@@ -201,7 +202,7 @@ class ReclassificationAlerts(MessageJob):
     @cached_property
     def table(self) -> KeyedTable:
         schema = StructType.fromDDL(self.SCHEMA)
-        return KeyedTable(self.spark, f"{self.root}/table", self.keys, schema, sought_by=["security_id"])
+        return KeyedTable(self.spark, f"{self.root}/table", self.keys, schema, bucketed_by=["security_id"])
 
     def stream(self) -> DataFrame:
         return self.messages("security_id", "updated_at", "asset_class_code").dropna()

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from secweave.session import local_frame
 from secweave.sources import schemas
+from secweave.sources.csv_feeds import FEEDS
 from tests.support import records
 
 NOON = datetime(2026, 3, 2, 12, tzinfo=UTC)
@@ -59,6 +60,17 @@ def at_hour(hour: int) -> str:
     return f"2026-03-{1 + hour // 24:02d} {hour % 24}:00:00"
 
 
+def delivery(feed: str, file_name: str, day: int, *lines: list[str]) -> tuple:
+    """A delivered file whose lines begin with the given fields, so many days after noon."""
+    columns = FEEDS[feed].schema.names
+    content = "\n".join(",".join([*fields, *[""] * (len(columns) - len(fields))]) for fields in (columns, *lines))
+    return feed, file_name, NOON + timedelta(day), content
+
+
+def inbox(spark: SparkSession, *deliveries: tuple) -> DataFrame:
+    return local_frame(spark, deliveries, "feed string, file_name string, delivered_at timestamp, content string")
+
+
 def tables(spark: SparkSession, *securities: dict) -> dict[str, DataFrame]:
     """The book's source tables, with these rows as its raw master."""
     classes = ({"asset_cls_code": code, "parent_cls_code": parent, "asset_cls_name": code} for code, parent in CLASSES)

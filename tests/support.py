@@ -39,6 +39,11 @@ def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> Counter:
     return Counter(map(tuple, rows))
 
 
+def stop(*_: object, **__: object) -> None:
+    """Stands in for a step during which the job is killed."""
+    raise InterruptedError
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -6,6 +6,9 @@ import csv
 
 from secweave.cli import main, ready_made_jobs
 from secweave.plans.warehouse import Warehouse
+from secweave.sources.history import results_read
+from secweave.sources.raw import FolderSource
+from secweave.sources.tables import PublishedTable
 from tests import book
 from tests.support import SPECIFIED_JOBS, bag
 
@@ -21,11 +24,11 @@ def test_load_build_refresh_and_validate(spark, tmp_path, capsys):
     for name, rows in tables.items():
         write_csv(tmp_path / "landing" / name / "1.csv", rows.columns, rows.collect())
     source = ["--loaded", f"{tmp_path}/raw"]
-    built = [*source, "--destination", f"{tmp_path}/built", "--staging-schema", "from_files"]
+    built = ["--destination", f"{tmp_path}/built"]
 
     assert main(["load", "--landing", f"{tmp_path}/landing", "--destination", f"{tmp_path}/raw"]) == 0
     # The book's taxonomy repeats a code, which fails a test but leaves the mart published and sound.
-    assert main(["build", *built]) == 1
+    assert main(["build", *source, *built, "--staging-schema", "from_files"]) == 1
     assert main(["test", *built, "--tag", "mart"]) == 0
     assert main(["mart", *built]) == 0
     assert bag(spark.newSession().table("from_files.stage_securities"), "security_id") == bag([("a",)])
@@ -44,6 +47,32 @@ def test_load_build_refresh_and_validate(spark, tmp_path, capsys):
     assert "|overall" in output and "securities: warn" in output and "asset_classes: fail" in output
 
 
+def test_day_of_commands_after_the_nightly_build_loses_no_delivered_security(spark, tmp_path, capsys):
+    source, built = FolderSource(spark, tmp_path / "tables"), ["--destination", f"{tmp_path}/built"]
+    delivered = book.delivery("securities", "1.csv", 1, ["y", "Y", *[""] * 6, "HOME", *[""] * 13, book.at_hour(60)])
+    for name, rows in book.tables(spark, book.security("x", "HOME", sec_name="X")).items():
+        source.append(name, rows)
+    source.append("inbox", book.inbox(spark, delivered))
+    write_csv(tmp_path / "edited.csv", source["class_crosswalk"].columns, [("HOME", "", "Cash", "CASH", 1)])
+
+    main(["nightly", *built, "--source", source.folder, "--deliveries", f"{source.folder}/inbox.parquet"])
+    assert main(["refresh", "class_crosswalk", *built, "--csv", f"{tmp_path}/edited.csv"]) == 0
+    assert main(["extract", *built, "--output", f"{tmp_path}/extract"]) == 0
+    changes = PublishedTable(spark, tmp_path / "extract").read().where("change = 'update_after'")
+    assert bag(changes, "SECURITY_ID", "ASSET_CLASS_CODE") == bag([("x", "CASH"), ("y", "CASH")])
+
+    # Naming the original tables here takes nothing from them but the crosswalk.
+    assert main(["refresh", "class_crosswalk", *built, "--source", source.folder]) == 0
+    assert main(["mart", *built]) == main(["status", *built]) == 0
+    main(["validate", *built, "--history", f"{tmp_path}/history"])
+    main(["freshness", *built, "--run-time", "2026-03-04T00:00:00"])
+
+    mart = Warehouse(spark, tmp_path / "built")["securities_mart"]
+    assert bag(mart, "SECURITY_ID", "ASSET_CLASS_CODE") == bag([("x", "EQD"), ("y", "EQD")])
+    reconciled = results_read(spark, tmp_path / "history").where("suite = 'reconcile_layers'")
+    assert bag(reconciled, "status") == {("pass",): 4} and "securities: pass" in capsys.readouterr().out
+
+
 def test_any_ready_made_job_can_be_run_by_name(spark, data_root, tmp_path):
     assert set(SPECIFIED_JOBS) < set(ready_made_jobs())
     assert main(["run", "filter_roots", "--data", f"{data_root}/sf0.001", "--output", f"{tmp_path}/roots"]) == 0

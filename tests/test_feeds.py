@@ -8,11 +8,13 @@ import pytest
 
 from secweave.quality.deliveries import header_drift
 from secweave.session import local_frame, temporary_settings
+from secweave.sources import loading
 from secweave.sources.csv_feeds import FEEDS, csv_feed_load, seed_load
-from secweave.sources.deliveries import land_deliveries
+from secweave.sources.deliveries import Delivery, land_deliveries
 from secweave.sources.loading import FeedTables
 from secweave.streaming.ingest import SECURITIES_FEED, FeedIngest
-from tests.support import bag
+from tests import book
+from tests.support import bag, stop
 
 FEED = FEEDS["security_classifications"]
 HEADER = ",".join(FEED.schema.names)
@@ -96,9 +98,6 @@ def test_rerun_after_a_stop_loads_each_file_once(spark, tmp_path, monkeypatch):
     def deliver(name: str, sec_id: str):
         land_deliveries(inbox(spark, {name: f"{HEADER}\n{sec_id},,,,,,\nshort"}), tmp_path / "landing", [FEED.name])
 
-    def stop(*_):
-        raise InterruptedError
-
     deliver("first.csv", "a")
     stopped = FeedTables(spark, tmp_path / "raw", FEED)
     monkeypatch.setattr(stopped.rows, "append", stop)
@@ -124,6 +123,68 @@ def test_earlier_files_are_not_opened_again(spark, tmp_path):
     assert bag(tables.rows.read(), "sec_id") == bag("ab")
 
 
+@pytest.fixture
+def listings(monkeypatch):
+    """The names of the files that each listing of a load came across."""
+    seen, files = [], Delivery.files
+
+    def noting(delivery):
+        seen.append({row.file_name for row in files(delivery).collect()})
+        return files(delivery)
+
+    monkeypatch.setattr(Delivery, "files", noting)
+    return seen
+
+
+def dated(name: str, day: int, *sec_ids: str) -> tuple:
+    return book.delivery(FEED.name, name, day, *([sec_id] for sec_id in sec_ids))
+
+
+def test_second_load_lists_no_file_of_a_finished_day_yet_finds_late_and_empty_ones(spark, tmp_path, listings):
+    tables, landing = FeedTables(spark, tmp_path / "raw", FEED), tmp_path / "landing"
+    early = [dated("mon.csv", 0, "a"), dated("tue.csv", 1, "b"), dated("wed.csv", 2, "c")]
+    late = [dated("mon late.csv", 0, "d"), (*dated("tue empty.csv", 1)[:3], None), dated("wed 2.csv", 2, "e")]
+    for files in (early, early + late, [*late, dated("mon later.csv", 0, "f"), dated("mon.csv", 3, "sent again")]):
+        land_deliveries(book.inbox(spark, *files), landing, [FEED.name])
+        tables.load_new(landing)
+    tables.load_new(landing)
+
+    assert listings == [
+        {"mon.csv", "tue.csv", "wed.csv"},
+        {"mon late.csv", "tue empty.csv", "wed.csv", "wed 2.csv"},
+        {"mon later.csv", "wed.csv", "wed 2.csv", "mon.csv"},
+        {"mon.csv"},
+    ]
+    assert bag(tables.rows.read(), "sec_id") == bag("abcdef")
+    assert bag(tables.manifest.read(), "status") == {("loaded",): 6, ("empty",): 1}
+
+
+def test_backlog_is_listed_some_days_at_a_time_and_a_name_loads_once(spark, tmp_path, listings, monkeypatch):
+    monkeypatch.setattr(loading, "DAYS_PER_LOAD", 2)
+    tables, landing = FeedTables(spark, tmp_path / "raw", FEED), tmp_path / "landing"
+    files = [dated("twice.csv", 0, "a"), dated("twice.csv", 1, "not this"), dated("last.csv", 2, "b")]
+    land_deliveries(book.inbox(spark, *files), landing, [FEED.name])
+    (landing / FEED.name / "no day [1].csv").write_text(f"{HEADER}\nc,,,,,,")
+    tables.load_new(landing)
+    assert listings == [{"twice.csv", "no day [1].csv"}, {"last.csv"}]
+    assert bag(tables.rows.read(), "sec_id") == bag("abc")
+
+    # A producer breaks its word, and adds to a finished day.
+    (landing / FEED.name / "day=2026-03-02" / "slipped in.csv").write_text(f"{HEADER}\nd,,,,,,")
+    tables.load_new(landing, recheck=True)
+    assert bag(tables.rows.read(), "sec_id") == bag("abcd")
+
+
+def test_load_of_a_folder_whose_days_are_all_taken_changes_nothing(spark, tmp_path):
+    day, tables = tmp_path / "landing" / FEED.name / "day=2026-03-02", FeedTables(spark, tmp_path / "raw", FEED)
+    day.mkdir(parents=True)
+    (day / "a.csv").write_text(f"{HEADER}\na,,,,,,")
+    (day / "_SUCCESS").touch()
+    for _ in range(2):
+        tables.load_new(tmp_path / "landing")
+    assert bag(tables.rows.read(), "sec_id") == bag("a") and tables.manifest.latest().number == 1
+
+
 def test_header_drift_compares_untrimmed_names_at_their_first_position(spark):
     header = HEADER.replace("sec_id,classification_scheme", "CLASSIFICATION_SCHEME,sec_id").replace("end_dt", "end_dt ")
     files = {"drifted": f"\ufeff\r\n{header},sec_id\r\nx", "sound": HEADER, "blank": "\n", "null": None}

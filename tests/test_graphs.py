@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
 from secweave.operators.components import connected_components
-from secweave.operators.hierarchy import filter_roots, find_ancestors, flatten_hierarchy
-from secweave.session import local_frame
+from secweave.operators.hierarchy import filter_roots, find_ancestors, flatten_hierarchy, flattening_query
+from secweave.session import local_frame, temporary_settings
 from tests.support import bag
 
 NODES = "code string, parent string, name string"
@@ -88,6 +88,36 @@ def test_depth_limit(spark):
         flatten(spark, chain, max_depth=2).collect()
 
 
+def flatten_by_view(spark, nodes, **options):
+    local_frame(spark, nodes, NODES).createOrReplaceTempView("nodes_under_test")
+    columns = "code parent name top_level_code top_level_name hierarchy_path resolved_depth".split()
+    return spark.sql(flattening_query("TABLE nodes_under_test", columns, "code", "parent", "name", **options))
+
+
+def test_recursive_query_equals_the_walk_and_the_doubling(spark):
+    # Small dense graphs, kept apart by their numbers, beside the forest and a tangle that no root reaches.
+    random, clique = Random(3), [(code, parent, "x") for code, parent in permutations("abcdefghijklm", 2)]
+    labels = [[*(f"{graph}{letter}" for letter in "abcd"), "", None] for graph in range(30)]
+    nodes = [*tangled_forest(seed=1), *clique, *(tuple(random.choices(each, k=3)) for each in labels * 9)]
+    assert bag(flatten_by_view(spark, nodes)) == bag(flatten_by_walking(nodes)) == bag(flatten(spark, nodes))
+
+
+def test_limits_of_the_session_never_cut_the_recursive_query(spark):
+    chain = [(str(level), str(level - 1) if level else None, "it's") for level in range(7)]
+    with temporary_settings(spark, {"spark.sql.cteRecursionLevelLimit": "2", "spark.sql.cteRecursionRowLimit": "3"}):
+        assert bag(flatten_by_view(spark, chain)) == bag(flatten_by_walking(chain))
+    assert flatten_by_view(spark, chain[:3], max_depth=3).count() == 3
+    with pytest.raises(Exception, match="RECURSION_LEVEL_LIMIT_EXCEEDED"):
+        flatten_by_view(spark, chain[:4], max_depth=3).collect()
+
+
+def test_strict_recursive_query_stops_only_on_a_cycle_that_a_root_reaches(spark):
+    apart = [("root", None, "R"), ("a", "b", "A"), ("b", "a", "B"), ("own", "own", "O")]
+    assert bag(flatten_by_view(spark, apart, strict=True), "code") == bag([("root",)])
+    with pytest.raises(Exception, match="cycle through 'a'"):
+        flatten_by_view(spark, [*apart, ("a", "root", "A")], strict=True).collect()
+
+
 def test_roots_have_a_null_or_empty_parent(spark):
     nodes = local_frame(spark, [("a", None, "A"), ("b", "", "B"), ("c", "a", "C")], NODES)
     assert bag(filter_roots(nodes, "parent"), "code") == bag([("a",), ("b",)])

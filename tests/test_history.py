@@ -14,7 +14,7 @@ from secweave.queries.history import report_latest_run
 from secweave.sources.history import ResultHistory, results_latest, results_read, results_write
 from secweave.sources.schemas import CHECK_RESULTS
 from tests import book
-from tests.support import bag, records
+from tests.support import bag, plan_nodes, records
 
 START = datetime(2026, 3, 8, 2, 30, 0, 123456)
 
@@ -62,6 +62,19 @@ def test_latest_results_open_no_file_of_an_older_day(spark, tmp_path, monkeypatc
         results_read(spark, tmp_path).collect()
 
 
+def test_latest_results_prune_partitions_and_list_no_older_day_or_append(spark, tmp_path, fixed_plans):
+    appends = [[result(0), result(1)], [result(2), result(3)], [result(3, check_name="d")], [result(1, book="other")]]
+    for append in appends:
+        results_write(records(spark, CHECK_RESULTS, *append), tmp_path / "odd=name")
+    latest = results_latest(spark, tmp_path / "odd=name")
+    assert bag(latest, "book", "run_id", "check_name") == bag([("b", 3, "c"), ("b", 3, "d"), ("other", 1, "c")])
+
+    (scan,) = (node for node in plan_nodes(latest) if node.nodeName().startswith("Scan json"))
+    assert "run_date" in scan.partitionFilters().toString()
+    listed = [file.split("/")[-3:-1] for file in latest.inputFiles() if file.endswith(".json")]
+    assert {(int(append[:10]), day[-2:]) for append, day in listed} == {(2, "11"), (3, "11"), (4, "09")}
+
+
 def test_missing_history_is_not_an_error(spark, tmp_path):
     assert results_latest(spark, tmp_path / "absent").isEmpty()
     assert report_latest_run(spark, str(tmp_path)).isEmpty()

@@ -1,4 +1,4 @@
-"""Stored tables, builds and merges, above all when a job stops halfway or is run again."""
+"""Builds and merges, above all when a job stops halfway or is run again."""
 
 from __future__ import annotations
 
@@ -13,64 +13,25 @@ from secweave.plans.conversion import Conversion
 from secweave.plans.incremental import IncrementalMart, SecurityMaster
 from secweave.plans.options import Options
 from secweave.plans.staging import stage_updates
-from secweave.plans.warehouse import Warehouse
+from secweave.plans.status import build_status
+from secweave.plans.warehouse import LAYER_OF, VIEWS, Warehouse
 from secweave.queries.validation import validate_published_build
-from secweave.session import local_frame
+from secweave.session import local_frame, temporary_settings
 from secweave.sources import schemas
-from secweave.sources.raw import FolderSource
+from secweave.sources.csv_feeds import FEEDS
+from secweave.sources.deliveries import land_deliveries
+from secweave.sources.loading import FeedTables, LoadedSource
+from secweave.sources.raw import CatalogSource, FolderSource
 from secweave.sources.scratch import scratch_scope
-from secweave.sources.tables import KeyedTable, StoredTable
+from secweave.sources.tables import StoredTable
 from tests import book
 from tests.book import message, security
-from tests.support import bag, plan_nodes, records
+from tests.support import bag, plan_nodes, records, stop
 
 
-def writes_per_table(root) -> dict[str, int]:
-    return {table.name: len(list(table.glob("*/_SUCCESS"))) for table in root.glob("*/*")}
-
-
-def test_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
-    table = StoredTable(spark, tmp_path)
-    table.replace(spark.range(2))
-    with pytest.raises(Exception, match="disk full"):
-        table.replace(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("disk full"))))
-    assert bag(StoredTable(spark, tmp_path).read()) == bag([(0,), (1,)])
-    table.replace(table.read().where("id = 1"))
-    assert bag(table.read()) == bag([(1,)])
-
-
-def test_tagged_append_happens_once(spark, tmp_path):
-    for tag in ("run 2026-03-02T12:00:00+00:00/a", "run 2026-03-02T12:00:00+00:00/a", "other"):
-        StoredTable(spark, tmp_path).append(spark.range(1), tag)
-    assert StoredTable(spark, tmp_path).read().count() == 2
-
-
-def test_unpublished_table_cannot_be_read(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        StoredTable(spark, tmp_path / "absent").read()
-
-
-def test_merges_store_only_their_rows_and_survive_compaction(spark, tmp_path):
-    table, expected = KeyedTable(spark, tmp_path, ["key"], compact_after=3), {}
-    for version, keys in enumerate(["abc", "b", "bd", "a", "d"]):
-        table.upsert(local_frame(spark, [(key, version) for key in keys], "key string, version int"), str(version))
-        expected |= dict.fromkeys(keys, version)
-        assert bag(table.read()) == bag(expected.items())
-    assert [table.read_commits(commit).count() for commit in table.current()] == [4, 1]
-
-
-def test_small_batches_neither_read_nor_rewrite_a_large_table(spark, tmp_path, fixed_plans):
-    table = KeyedTable(spark, tmp_path, ["id"], compact_after=2)
-    table.upsert(spark.range(1_000_000).withColumn("version", F.lit(0)))
-    for version, first in enumerate([7, 8, 9], 1):
-        table.upsert(spark.range(first, first + 2).withColumn("version", F.lit(version)), str(version))
-    assert [(commit.number, commit.kind) for commit in table.current()] == [(1, "full"), (6, "fold")]
-    assert bag(table.read().where("version > 0")) == bag([(7, 1), (8, 2), (9, 3), (10, 3)])
-
-    found = table.read_keys(spark.range(8, 9))
-    assert found.collect() == [(8, 2)]
-    scans = [node for node in plan_nodes(found) if node.nodeName().startswith("Scan parquet")]
-    assert 0 < sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 50_000
+def writes_per_table(warehouse: Warehouse) -> dict[str, int]:
+    versions = {name: warehouse.table(name).latest() for name in LAYER_OF if name not in VIEWS}
+    return {name: version.number for name, version in versions.items() if version}
 
 
 def test_staging_views_outlast_the_scratch_files_and_follow_the_raw_master(spark, tmp_path):
@@ -88,6 +49,71 @@ def test_staging_views_outlast_the_scratch_files_and_follow_the_raw_master(spark
     assert bag(reader.table("lasting.stage_asset_classes")) == bag(Conversion(tables)["stage_asset_classes"])
 
 
+def test_both_staging_views_follow_later_loads_without_being_published_again(spark, tmp_path):
+    tables, landing = book.tables(spark, security("a", "HOME")), tmp_path / "landing"
+    feeds = {name: FeedTables(spark, tmp_path / "raw", FEEDS[name]) for name in ("securities", "asset_classes")}
+    for name, feed in feeds.items():
+        feed.start_with(tables[name])
+    warehouse = Warehouse(spark, tmp_path / "built", staging_schema="followed")
+    build.publish_staging(LoadedSource(spark, tmp_path / "raw"), warehouse, Options())
+    adopted = "SELECT asset_class_code, hierarchy_path FROM followed.stage_asset_classes WHERE top_level_code = 'GONE'"
+    assert not bag(spark.newSession().sql(adopted))
+
+    missing_parent = book.delivery("asset_classes", "c.csv", 1, ["gone", "Back"])
+    land_deliveries(book.inbox(spark, book.delivery("securities", "s.csv", 1, ["b"]), missing_parent), landing, feeds)
+    for feed in feeds.values():
+        feed.load_new(landing)
+    reader = spark.newSession()
+    assert bag(reader.sql(adopted)) == bag([("GONE", "Back"), ("ORPHAN", "Back > ORPHAN")])
+    assert bag(reader.table("followed.stage_securities"), "security_id") == bag("ab")
+    assert not list((tmp_path / "built").rglob("*.parquet"))
+
+
+def test_commands_after_a_nightly_build_keep_its_deliveries_knowing_only_the_destination(spark, tmp_path):
+    source = book.tables(spark, security("x", "HOME"))
+    inbox = book.inbox(spark, book.delivery("securities", "new.csv", 1, ["y", *[""] * 7, "home"]))
+    nightly.build_from_deliveries(source, inbox, Warehouse(spark, tmp_path, "overnight"), Options())
+
+    def later() -> Warehouse:
+        return Warehouse(spark.newSession(), tmp_path)
+
+    warehouse = later()
+    revised = local_frame(warehouse.spark, [("HOME", None, "Cash", "CASH", 1)], schemas.CLASS_CROSSWALK)
+    build.refresh_crosswalk(warehouse, "class_crosswalk", revised, Options())
+    for _ in range(2):
+        mart = spark.table("overnight_marts.securities_mart")
+        assert bag(mart, "SECURITY_ID", "ASSET_CLASS_CODE") == bag([("x", "CASH"), ("y", "CASH")])
+        build.rebuild_mart(later(), Options())
+    assert bag(build_status(later())) == bag([(2, 2, 2, 0, 0, 2, 2, None)])
+
+
+def exchanges_below_the_join_on_id(mart) -> int:
+    joins = (node for node in plan_nodes(mart) if node.nodeName() == "SortMergeJoin")
+    (join,) = (node for node in joins if "security_id" in node.leftKeys().toString())
+    return join.toString().count("Exchange")
+
+
+@pytest.mark.parametrize("kept_in", ["warehouse", "catalog"])
+def test_master_and_strategy_map_bucketed_by_id_join_in_place(spark, data_root, tmp_path, fixed_plans, kept_in):
+    given, warehouse = FolderSource(spark, data_root / "sf0.001"), Warehouse(spark, tmp_path / "built")
+    if kept_in == "warehouse":
+        source = warehouse.keep_raw({"securities": given["securities"]}, beside=given)
+    else:
+        given.attach("bucketed_raw", ["asset_classes", *build.CROSSWALK_SCHEMAS], str(tmp_path / "raw"))
+        given["securities"].write.bucketBy(5, "sec_id").saveAsTable("bucketed_raw.securities")
+        source = CatalogSource(spark, schema="bucketed_raw")
+    build.publish_layers(source, warehouse, Options(book.NOON), last_layer="mappings")
+
+    layers = Conversion(Warehouse(spark, warehouse.root).source(), Options(book.NOON))
+    for relation in ("map_asset_classes", "map_strategies"):
+        layers[relation] = warehouse[relation]
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mart = layers["securities_mart"]
+        assert exchanges_below_the_join_on_id(mart) == 0
+        found = bag(mart)
+    assert found == bag(Conversion(given, Options(book.NOON))["securities_mart"])
+
+
 def test_nightly_build_takes_the_latest_file_of_each_key_whatever_the_order(spark, tmp_path):
     def delivery(name: str, day: int, *lines: str) -> tuple:
         content = "\n".join([",".join(schemas.SECURITIES.names), *(line + "," * 21 for line in lines), "cut short"])
@@ -131,32 +157,30 @@ def test_stopped_build_resumes_and_a_refresh_rebuilds_only_dependants(spark, tmp
     results = build.build(source, warehouse, Options(book.NOON), resume=True)
     statuses = bag(results, "status")
     assert statuses.total() == 30 and statuses["fail",] and not statuses["error",]
-    assert list(writes_per_table(tmp_path).values()) == [1] * 6
+    assert list(writes_per_table(warehouse).values()) == [1] * 5
     outcome = "SELECT SECURITY_ID, ASSET_CLASS_CODE, STRATEGY_CODE FROM resumed_marts.securities_mart"
     assert bag(spark.sql(outcome)) == bag([("a", "EQD", "T1"), ("b", "EQI", "T1")])
     assert warehouse["stage_securities"].count() == 2
     assert spark.newSession().catalog.getTable("resumed_staging.stage_asset_classes").tableType == "VIEW"
 
     revised = source["class_crosswalk"].where("src_asset_class_code <> 'HOME'")
-    results = build.refresh_crosswalk(source, warehouse, "class_crosswalk", revised, Options(book.NOON + timedelta(1)))
+    results = build.refresh_crosswalk(warehouse, "class_crosswalk", revised, Options(book.NOON + timedelta(1)))
     assert set(bag(results, "relation")) == {("securities_mart",)}
     assert bag(spark.sql(outcome)) == bag([("a", "EQI", "T3"), ("b", "EQI", "T1")])
-    untouched = {name for name, writes in writes_per_table(tmp_path).items() if writes == 1}
-    assert untouched == {"strategy_crosswalk", "stage_asset_classes"}
+    untouched = {name for name, writes in writes_per_table(warehouse).items() if writes == 1}
+    assert untouched == {"strategy_crosswalk"}
 
     revised = source["strategy_crosswalk"].where("src_strategy_code <> 'VALUE'")
-    build.refresh_crosswalk(source, warehouse, "strategy_crosswalk", revised, Options(book.NOON + timedelta(2)))
+    build.refresh_crosswalk(warehouse, "strategy_crosswalk", revised, Options(book.NOON + timedelta(2)))
     assert bag(spark.sql(outcome)) == bag([("a", "EQI", "T3"), ("b", "EQI", "T3")])
-    assert [writes_per_table(tmp_path)[name] for name in ("map_asset_classes", "map_strategies")] == [2, 3]
+    assert [writes_per_table(warehouse)[name] for name in ("map_asset_classes", "map_strategies")] == [2, 3]
 
 
 def test_refresh_without_a_build_changes_nothing(spark, tmp_path):
-    source = book.tables(spark)
+    entries = book.tables(spark)["class_crosswalk"]
     with pytest.raises(FileNotFoundError):
-        build.refresh_crosswalk(
-            source, Warehouse(spark, tmp_path), "class_crosswalk", source["class_crosswalk"], Options()
-        )
-    assert not writes_per_table(tmp_path)
+        build.refresh_crosswalk(Warehouse(spark, tmp_path), "class_crosswalk", entries, Options())
+    assert not list(tmp_path.iterdir())
 
 
 def test_strict_build_stops_before_the_mart_on_a_value_that_the_mart_does_not_show(spark, tmp_path):
@@ -192,10 +216,22 @@ def test_master_holds_the_newest_images_whatever_the_order(spark, tmp_path, orde
     assert bag(master.images.read(), "security_id", "update_id", "security_name", "action") == bag(
         [("old", 5, None, "updated"), ("new", 6, None, "inserted"), ("still", None, None, "kept")]
     )
-    assert master.images.read_commits(master.images.latest()).isEmpty()
+    assert master.changes.read_commits(master.changes.latest()).isEmpty()
     assert bag(master.unidentified.read(), "update_id") == bag([(None,), (3,)])
 
 
+def test_batch_that_stopped_before_it_reached_the_master_is_applied_before_the_next(spark, tmp_path, monkeypatch):
+    master = SecurityMaster(spark, tmp_path)
+    master.load(Conversion(book.tables(spark, *MASTER))["stage_securities"])
+    monkeypatch.setattr(master.images, "upsert", stop)
+    with pytest.raises(InterruptedError):
+        master.merge(staged(spark, "fresh"), "fresh")
+
+    restarted = SecurityMaster(spark, tmp_path)
+    restarted.merge(staged(spark, "late"), "late")
+    assert bag(restarted.images.read(), "security_id", "update_id") == bag([("old", 5), ("new", 6), ("still", None)])
+
+
 def test_mart_catches_up_after_a_stop_and_rewrites_only_changed_rows(spark, tmp_path):
     layers, master = Conversion(book.tables(spark, *MASTER)), SecurityMaster(spark, tmp_path)
     master.load(layers["stage_securities"])

@@ -14,7 +14,7 @@ from tests.support import SPECIFIED_JOBS, assert_meets_specification
 WITH_NO_ROWS = """
     full_build upsert_security_master load_raw_feeds results_history_append profile_source_columns source_freshness
     run_rule_catalog custom_sql_checks validate_class_map mapping_coverage golden_security_records stream_feed_ingest
-    stream_latest_security
+    stream_latest_security staging_follows_loads operate_delivered_build mart_change_extract
 """.split()
 
 # Jobs that choose among rivals or put rows in order.
@@ -22,6 +22,7 @@ WITH_MANY_TIES = """
     stage_asset_classes map_asset_classes map_strategies securities_mart upsert_security_master crosswalk_audit
     crosswalk_change_impact map_nearest_ancestor security_attribute_history price_jump_check classifications_as_of
     classification_period_faults classify_updates_as_of golden_security_records check_failure_streaks check_regressions
+    mart_change_extract
 """.split()
 
 WITH_OTHER_PLANS_WHEN_LARGE = """
