@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secweave.llm.decontamination import find_contamination
+from secweave.llm.exact_duplicates import group_exact_duplicates, without_white_space
+from secweave.llm.fill_in_middle import fill_in_middle, restored
 from secweave.llm.language import fit_languages, identify_languages
 from secweave.llm.mixing import mix_sources, ramped_schedules
 from secweave.llm.near_duplicates import Similarity, group_near_duplicates
@@ -129,5 +131,23 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are equal but for white space, and the one of them that stays."""
+    return group_exact_duplicates(read_table(spark, data_dir, "documents"), without_white_space)
+
+
+def moved_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the output and of its way back."""
+    return fill_in_middle(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
