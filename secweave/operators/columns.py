@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from secweave.functions.conversions import convert_or_raise, try_convert
 from secweave.functions.text import as_column, normalize, or_else, trim
+from secweave.sources.catalog import qualified
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,8 @@ def fill_defaults(rows: DataFrame, defaults: Mapping[str, object], where: Column
 
 def conform_schema(rows: DataFrame, layout: Sequence[TargetColumn]) -> DataFrame:
     """Select, order, rename and cast the columns to a layout, dropping all others."""
-    return rows.select(*(F.col(column.source).cast(column.data_type).alias(column.name) for column in layout))
+    casts = (f"CAST({qualified(each.source)} AS {each.data_type}) AS {qualified(each.name)}" for each in layout)
+    return rows.selectExpr(*casts)
 
 
 def add_audit_columns(

@@ -164,7 +164,7 @@ def _paths_to_roots(nodes: DataFrame, key: str, parent: str, name: str) -> DataF
         .groupBy(F.col(key).alias("code"), empty_to_null(parent).alias("next"), F.col(name).alias("name"))
         # A double, so that the product along a path that no root reaches cannot overflow.
         .agg(F.count("*").cast("double").alias("copies"))
-        .selectExpr("code", "next", "array(code) AS codes", "array(name) AS names", "copies")
+        .selectExpr("next", "code", "array(code) AS codes", "array(name) AS names", "copies")
     )
     passes, is_open, pruned = Passes(), F.col("next").isNotNull(), False
     paths, still_open = passes.store_counting(edges, is_open)
@@ -185,11 +185,11 @@ def _extend(open_paths: DataFrame, paths: DataFrame) -> DataFrame:
     for _ in range(jumps_per_pass(paths)):
         joined = lookup(open_paths, uppers, "next", stored=True)
         open_paths = joined.where("next IS NULL OR NOT arrays_overlap(codes, upper.codes)").selectExpr(
-            "code",
             "upper.next",
+            "code",
             "coalesce(concat(upper.codes, codes), codes) AS codes",
             "coalesce(concat(upper.names, names), names) AS names",
-            "coalesce(upper.copies, 1) * copies AS copies",
+            "coalesce(upper.copies, 1D) * copies AS copies",
         )
     return open_paths.where("next IS NULL OR NOT array_contains(codes, next)")
 

@@ -46,8 +46,9 @@ def lookup(
     if not stored:
         table = measured(table)
     fits = is_small(table)
-    renamed = (f"{qualified(table_key)} AS {qualified(key)}" for key, table_key in pairs.items())
-    table = table.selectExpr(*renamed, *map(qualified, added))
+    if keys != list(pairs.values()):
+        renamed = (f"{qualified(table_key)} AS {qualified(key)}" for key, table_key in pairs.items())
+        table = table.selectExpr(*renamed, *map(qualified, added))
     if origin is None or not set(keys) <= set(origin.columns):
         origin = rows
 
@@ -59,7 +60,8 @@ def lookup(
         joined = _salted_join(with_splits(rows, hot_keys), with_splits(table, hot_keys), keys, how)
     else:
         joined = rows.join(table.hint("merge"), keys, how)
-    return joined.selectExpr(*map(qualified, [*rows.columns, *added]))
+    wanted = [*rows.columns, *added]
+    return joined if joined.columns == wanted else joined.selectExpr(*map(qualified, wanted))
 
 
 def _key_pairs(on: On) -> dict[str, str]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from secweave.plans import target
 from secweave.plans.class_map import class_targets, fill_unknown_class, with_target_class
 from secweave.plans.options import Options
 from secweave.plans.strategy_map import MAPPED_BY, STRATEGY_TARGETS, map_strategies, with_target_strategy
+from secweave.session import run_concurrently
 from secweave.sources.scratch import materialize
 from secweave.sources.sizes import known_size
 
@@ -39,12 +41,15 @@ def securities_mart(
     `rivals` is the securities' `rival_codes`, if they are at hand.
     """
     rivals = rival_codes(securities) if rivals is None else rivals
-    winners = map_strategies(rivals, class_map, strategy_crosswalk, options)
-    agreed = materialize(winners.select("security_id", F.struct(*FROM_STRATEGY_MAP).alias("agreed")))
     strategy = F.coalesce("agreed", F.struct(*FROM_STRATEGY_MAP))
 
+    def agreements() -> DataFrame:
+        winners = map_strategies(rivals, class_map, strategy_crosswalk, options)
+        return materialize(winners.select("security_id", F.struct(*FROM_STRATEGY_MAP).alias("agreed")))
+
     def mapped(rows: DataFrame) -> DataFrame:
-        both = lookup(with_targets(rows, class_map, strategy_crosswalk, options), agreed, "security_id", origin=rows)
+        own_targets = partial(with_targets, rows, class_map, strategy_crosswalk, options)
+        both = lookup(*run_concurrently(rows.sparkSession, [own_targets, agreements]), "security_id", origin=rows)
         return both.withColumns({name: strategy[name] for name in FROM_STRATEGY_MAP}).drop("agreed")
 
     if is_small(class_targets(class_map)) and is_small(strategy_crosswalk):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +67,12 @@ def stage_securities(raw: DataFrame, strict: bool = False, keep: Sequence[str] =
     The id is left exactly as written, since other systems know the security by it. Values that do
     not convert become null or, if `strict`, fail the job.
     """
+    return raw.select(*keep, *_security_columns(strict))
+
+
+@cache
+def _security_columns(strict: bool) -> tuple[Column, ...]:
+    """Building these takes some thousand calls into the JVM, which a stream would repeat for every batch."""
     convert = convert_or_raise if strict else try_convert
     columns = {
         "security_id": F.col("sec_id").cast("string"),
@@ -75,7 +82,7 @@ def stage_securities(raw: DataFrame, strict: bool = False, keep: Sequence[str] =
         **{name: trim(source) for name, source in SECURITY_TEXTS.items()},
         **{name: convert(*conversion) for name, conversion in SECURITY_CASTS.items()},
     }
-    return raw.select(*keep, *(columns[name].alias(name) for name in STAGED_SECURITY_COLUMNS))
+    return tuple(columns[name].alias(name) for name in STAGED_SECURITY_COLUMNS)
 
 
 def stage_updates(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -85,6 +92,11 @@ def stage_updates(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 def clean_asset_classes(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Clean and type the taxonomy row for row, before any flattening."""
+    return raw.select(*_class_columns(strict))
+
+
+@cache
+def _class_columns(strict: bool) -> tuple[Column, ...]:
     convert = convert_or_raise if strict else try_convert
     columns = {
         "asset_class_code": normalize("asset_cls_code"),
@@ -95,7 +107,7 @@ def clean_asset_classes(raw: DataFrame, strict: bool = False) -> DataFrame:
         "is_active": decode_binary_flag("is_active"),
         **{name: convert(*conversion) for name, conversion in RECORD_TIMES.items()},
     }
-    return raw.select(*(column.alias(name) for name, column in columns.items()))
+    return tuple(column.alias(name) for name, column in columns.items())
 
 
 def place_asset_classes(raw: DataFrame, strict: bool = False) -> DataFrame:

@@ -17,12 +17,17 @@ from secweave.sources.sizes import ROW_BYTES, WORD_BYTES, Size, with_size
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A build generates more than the default 100 classes, and would compile many of them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With the stage's number in its name, the same code in another place of a plan is compiled and warmed up anew.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # So is the same code in another session, and each of the compiler's lookups goes to the driver.
+    "spark.sql.artifact.isolation.enabled": "false",
     # HotSpot never compiles a longer method, so a wide projection fused into one would run interpreted.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression doubles the calls that it takes to build a plan.
