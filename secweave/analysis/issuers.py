@@ -15,16 +15,19 @@ from secweave.sources.scratch import materialize
 
 # Legal forms, and the words around them, that end a name without telling one issuer from another.
 LEGAL_FORMS = """
-    AG AND BV CO COMPANY CORP CORPORATION GMBH GROUP GRP INC INCORPORATED LIMITED LLC LLP LP LTD NV PLC SA SPA
-    THE TRUST
+    AG AND BV CO COMPANY CORP CORPORATION GMBH INC INCORPORATED LIMITED LLC LLP LP LTD NV PLC SA SPA THE
 """.split()
 
+# Endings that are often left out, but that may also be all that tells two issuers apart.
+KINDS = ["GROUP", "TRUST"]
+
 # Common abbreviations within names.
 ABBREVIATIONS = {
     "AGCY": "AGENCY",
     "ASSN": "ASSOCIATION",
     "BK": "BANK",
     "FINL": "FINANCIAL",
+    "GRP": "GROUP",
     "HLDGS": "HOLDINGS",
     "INTL": "INTERNATIONAL",
     "MFG": "MANUFACTURING",
@@ -34,11 +37,14 @@ ABBREVIATIONS = {
 }
 
 # A name that is one slip from another misspells it only if that one is used so many times as often.
-# Two names in regular use, like those of Iceland and Ireland, are two issuers.
 MISSPELLING_RATIO = 4
 
-# Digits, single letters and Roman numerals, which number the series of a family of issuers.
-_SERIES_MARK = r"\d+|\b(?:[A-Z]|[IVX]+)\b"
+# A slip may be made so often by mere chance. More uses than that need a slip rate that explains them.
+STRAY_USES = 5
+RATE_ESTIMATES = 3
+
+# Numbers, and single letters or Roman numerals, tell apart the series of a family of issuers.
+_NUMBER, _LETTER_MARK = r"\d+", r"\b(?:[A-Z]|[IVX]+)\b"
 
 
 def similar_issuer_names(securities: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -47,27 +53,39 @@ def similar_issuer_names(securities: DataFrame, max_edits: int = 2) -> DataFrame
     return similar_pairs(names, "name", max_edits).toDF("name_a", "name_b", "distance")
 
 
-def issuer_stem(name: Column | str) -> Column:
-    """A name without case, punctuation, article and legal form, and with its abbreviations spelled out."""
+def plain_name(name: Column | str) -> Column:
+    """A name without case and punctuation, and with its abbreviations spelled out."""
     spelled_out = F.create_map(*(F.lit(word) for pair in ABBREVIATIONS.items() for word in pair))
     plain = words(F.translate(name, ".'’", ""))
     text = F.array_join(F.transform(plain, lambda word: F.coalesce(F.try_element_at(spelled_out, word), word)), " ")
-    stem = F.regexp_replace(text, rf"\ATHE |(?: (?:{'|'.join(LEGAL_FORMS)})\b)++\z", "")
-    return F.coalesce(empty_to_null(stem), normalize(name))
+    return F.coalesce(empty_to_null(text), normalize(name))
+
+
+def _without(endings: list[str], plain: Column | str) -> Column:
+    """A plain name without its article and any run of these words at its end."""
+    return F.regexp_replace(plain, rf"\ATHE |(?: (?:{'|'.join(endings)})\b)++\z", "")
+
+
+def _core(stem: Column | str) -> Column:
+    return _without(LEGAL_FORMS + KINDS, stem)
 
 
 def resolve_issuers(securities: DataFrame, misspelling_ratio: float = MISSPELLING_RATIO) -> DataFrame:
     """The issuer master: each spelling in the raw securities, with its issuer's id and preferred name.
 
-    Spellings denote one issuer if their stems are equal, or if one stem misspells the other. The
-    spelling on the most securities is preferred. `match` tells how a spelling relates to it:
-    `preferred`, `variant` (the same stem) or `misspelling`.
+    Spellings denote one issuer if their stems, the names without legal form, are equal, or if one misspells
+    the other. A misspelling is one slip away, in any word, and is used no more often than the slip rate of these
+    very names explains. So two names in regular use stay two issuers, however unequal their sizes. The same goes
+    for names that differ only in ending on Trust or Group.
+
+    The spelling on the most securities is preferred. `match` tells how a spelling relates to it:
+    `preferred`, `variant` (equal but for such endings) or `misspelling`.
     """
-    spellings = securities.groupBy("issuer_name").agg(F.count("*").alias("security_count"))
-    spellings = materialize(spellings.where(trim("issuer_name") != "").withColumn("stem", issuer_stem("issuer_name")))
+    counted = securities.groupBy("issuer_name").agg(F.count("*").alias("security_count"))
+    named = counted.where(trim("issuer_name") != "").withColumn("plain", plain_name("issuer_name"))
+    spellings = materialize(named.withColumn("stem", _without(LEGAL_FORMS, "plain")))
 
-    stems = materialize(spellings.groupBy("stem").agg(F.sum("security_count").alias("uses")))
-    merged = connected_components(_misspellings(stems, misspelling_ratio), "stem", "meant")
+    merged = connected_components(_links(spellings, misspelling_ratio), "stem", "meant")
     grouped = lookup(spellings, merged, {"stem": "node"}, stored=True).withColumn(
         "issuer_id", F.md5(F.coalesce("component", "stem"))
     )
@@ -80,7 +98,7 @@ def resolve_issuers(securities: DataFrame, misspelling_ratio: float = MISSPELLIN
     )
     relation = {
         "preferred": trim("issuer_name") == F.col("preferred.name"),
-        "variant": F.col("stem") == F.col("preferred.stem"),
+        "variant": _core("stem") == _core("preferred.stem"),
     }
     return lookup(grouped, issuers, "issuer_id").select(
         "issuer_name",
@@ -108,15 +126,70 @@ def match_issuer_mentions(mentions: DataFrame, securities: DataFrame) -> DataFra
     return lookup(lines, described, "issuer_name")
 
 
-def _misspellings(stems: DataFrame, ratio: float) -> DataFrame:
-    """Each `stem` with the far more common one that it `meant`: a letter replaced, added, dropped or swapped.
+def _links(spellings: DataFrame, ratio: float) -> DataFrame:
+    """Each `stem` with the more common one that it `meant`.
 
     A stem follows only its commonest neighbour, so a slip between two names never joins them.
     """
-    slips = similar_pairs(stems, "stem", max_edits=1).drop("distance").union(swapped_pairs(stems, "stem"))
-    left_series, right_series = (F.regexp_extract_all(side, F.lit(_SERIES_MARK), 0) for side in ("left", "right"))
-    both_ways = slips.where(left_series == right_series).select(F.stack(F.lit(2), "left", "right", "right", "left"))
-    pairs = lookup(materialize(both_ways.toDF("stem", "meant")), stems, "stem", stored=True)
-    pairs = lookup(pairs, stems.toDF("meant", "meant_uses"), "meant", stored=True)
-    outnumbered = pairs.where(F.col("meant_uses") >= ratio * F.col("uses"))
-    return first_per_key(outnumbered, ["stem"], [F.desc("meant_uses"), "meant"])
+    uses, has_ending = F.col("security_count"), F.col("plain") != _core("stem")
+    totals = F.sum(uses).alias("uses"), F.sum(F.when(has_ending, uses).otherwise(0)).alias("uses_with_ending")
+    stems = materialize(spellings.groupBy("stem").agg(*totals))
+    near = _one_slip_apart(spellings).union(stems.select("stem", _core("stem"))).where("stem <> meant")
+    both_ways = near.select(F.stack(F.lit(2), "stem", "meant", "meant", "stem")).toDF("stem", "meant").distinct()
+    pairs = lookup(materialize(both_ways), stems, "stem", "inner")
+    pairs = lookup(pairs, stems.selectExpr("stem AS meant", "uses AS meant_uses"), "meant", "inner", stored=True)
+    pairs = materialize(pairs.where("uses < meant_uses OR uses = meant_uses AND stem < meant"))
+
+    is_variant, is_outnumbered = _core("stem") == _core("meant"), F.col("meant_uses") >= ratio * F.col("uses")
+    most = _most_uses_of_a_slip(_slip_rate(pairs.where(~is_variant & is_outnumbered)))
+    is_slip = is_outnumbered & (F.col("uses") <= most)
+    explained = pairs.where(F.when(is_variant, F.col("uses_with_ending") <= most).otherwise(is_slip))
+    return first_per_key(explained, ["stem"], [F.desc("meant_uses"), "meant"])
+
+
+def _one_slip_apart(spellings: DataFrame) -> DataFrame:
+    """Pairs of stems whose names, whole or not, differ by a letter that is replaced, added, dropped or swapped."""
+    texts = materialize(spellings.select(F.explode(F.array("plain", "stem")).alias("text")).distinct())
+    slips = similar_pairs(texts, "text", max_edits=1).drop("distance").union(swapped_pairs(texts, "text"))
+
+    # A slip in the legal form is mended even if nobody has written that form rightly for this issuer.
+    last_word = F.substring_index("text", " ", -1)
+
+    def is_misspelt(form: Column) -> Column:
+        has_its_letters = F.sort_array(F.split(last_word, "")) == F.sort_array(F.split(form, ""))
+        return F.levenshtein(last_word, form, 2).between(1, F.when(has_its_letters, 2).otherwise(1))
+
+    mended = F.regexp_replace("text", r" [^ ]++\z", "")
+    forms = F.lit([form for form in LEGAL_FORMS if len(form) > 2])
+    in_legal_form = texts.where(F.exists(forms, is_misspelt)).select("text", mended)
+    slips = slips.union(in_legal_form).where(~_in_other_series("left", "right"))
+    return slips.select(_without(LEGAL_FORMS, "left").alias("stem"), _without(LEGAL_FORMS, "right").alias("meant"))
+
+
+def _in_other_series(one: str, other: str) -> Column:
+    """Whether two names differ in a number or a letter mark. A lone letter that a slip has split off is no mark."""
+    (numbers, other_numbers), (marks, other_marks) = (
+        [F.regexp_extract_all(name, F.lit(pattern), 0) for name in (one, other)] for pattern in (_NUMBER, _LETTER_MARK)
+    )
+    return (numbers != other_numbers) | (F.size(marks) == F.size(other_marks)) & (marks != other_marks)
+
+
+def _most_uses_of_a_slip(rate: float) -> Column:
+    """Four standard deviations above the count that is to be expected of one slip of the name that was meant."""
+    expected = F.col("meant_uses") * rate
+    return STRAY_USES + expected + 4 * F.sqrt(expected)
+
+
+def _slip_rate(candidates: DataFrame) -> float:
+    """The share of a name's uses that one and the same slip takes.
+
+    Only slips that were made are seen, so it is told from their repeats: a rare slip that was made at all recurs
+    half as often as it is to be expected. Every name has one vote. The estimate starts from the rarest slips and takes
+    in those that it explains, which keeps established names out of it.
+    """
+    rate = 0.0
+    for _ in range(RATE_ESTIMATES):
+        slips = candidates.where(F.col("uses") <= _most_uses_of_a_slip(rate))
+        by_name = slips.groupBy("meant", "meant_uses").agg(F.avg(F.col("uses") - 1).alias("repeats"))
+        rate = by_name.agg(2 * F.sum("repeats") / F.sum("meant_uses")).first()[0] or 0.0
+    return rate

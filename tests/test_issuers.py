@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import combinations
+from math import comb
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 
@@ -86,6 +89,51 @@ def test_slip_between_two_names_follows_the_commoner_and_joins_neither_to_the_ot
     assert preferred == {**dict.fromkeys(uses, "Gambar Bank"), "Zambar Bank": "Zambar Bank"}
 
 
+def master_of(spark, uses: dict[str, int]):
+    return resolve_issuers(local_frame(spark, [(name,) for name in Counter(uses).elements()], "issuer_name string"))
+
+
+def test_names_in_regular_use_stay_apart_and_slips_are_mended_in_any_word(spark):
+    uses = {"Republic of Areland": 200, "Republic of Aceland": 50, "Minisoft Corp": 30, "Municipality of Nelzox": 30}
+    uses |= dict.fromkeys(["Upland Trust Corp", "Upland Group Inc", "Upland Ltd", "Lowland Trust"], 40)
+    meant = {"Minisoft Crop": "Minisoft Corp", "Minisoft Corporaton": "Minisoft Corp", "MinisoftCorp": "Minisoft Corp"}
+    meant |= {"Municipality o fNelzox": "Municipality of Nelzox", "Upland Grp": "Upland Group Inc"}
+    master = master_of(spark, {**uses, **dict.fromkeys(meant, 1), "Lowland": 15})
+    expected = {**{name: name for name in uses}, **meant, "Lowland": "Lowland Trust"}
+    assert dict(master.select("issuer_name", "preferred_name").collect()) == expected
+
+
+def test_slip_may_be_frequent_where_all_names_have_one_that_is(spark):
+    random, uses = Random(2), {"Giant Pools Inc": 3000, "Giant Pols Inc": 60}
+    for _ in range(30):
+        name = "".join(random.choices(ascii_lowercase, k=12))
+        uses |= {name: 150, name[1:]: random.randint(2, 4)}
+    assert master_of(spark, uses).select("issuer_id").distinct().count() == 31
+
+
+def test_pairwise_precision_and_recall_with_near_names_of_all_sizes(spark):
+    random, issuer_of, uses = Random(1), {}, Counter()
+
+    def slip(text: str) -> str:
+        at, letter = random.randrange(len(text) - 1), random.choice(ascii_lowercase)
+        ends = [letter + text[at + 1 :], letter + text[at:], text[at + 1 :], text[at + 1] + text[at] + text[at + 2 :]]
+        return text[:at] + random.choice(ends)
+
+    for ratio in [1, 2, 4, 10, 30, 100] * 3 + [None] * 150:
+        stem = " ".join("".join(random.choices("bdgklmnprstaeiou", k=7)) for _ in range(2))
+        form = random.choice(["Corp", "Inc", "Ltd", "Trust", "Group"])
+        sizes = {stem: 20 * ratio, f"{stem[:3]}å{stem[4:]}": 20} if ratio else {stem: random.randint(10, 150)}
+        for issuer in Counter(sizes).elements():
+            name = random.choices([f"{issuer} {form}", f"{issuer}, {form}.".upper(), issuer], [8, 1, 1])[0]
+            name = slip(name) if random.random() < 0.08 else name
+            issuer_of.setdefault(name, issuer)
+            uses[name] += 1
+
+    found = [(row.issuer_id, issuer_of[row.issuer_name]) for row in master_of(spark, uses).collect()]
+    right, claimed, true = (sum(comb(n, 2) for n in Counter(labels).values()) for labels in (found, *zip(*found)))
+    assert right / claimed > 0.98 and right / true > 0.95
+
+
 def test_mentions_find_their_issuers_and_redeliveries_carry_no_weight(spark):
     securities = local_frame(spark, [("Quill Mining Ltd",)] * 4, "issuer_name string")
     lines = [*[(1, "quill minign")] * 9, (2, "Other Works"), (3, "?"), (4, None)]
