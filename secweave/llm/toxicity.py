@@ -1,52 +1,37 @@
 """Toxicity as the gap between two Kneser-Ney word-pair models, one of toxic and one of ordinary text.
 
-Two models that are estimated apart differ mostly by noise, above all in rare expressions, and that drowns the
-few toxic words of a long text. So both start from shared counts. Only a word or pair that is demonstrably more
-common in one class has its count divided between them; rare ones leave their mass to the shared backoff.
-
-The models are estimated in Spark. Their size decides how texts are scored, by broadcast or by a join, and never
-which expressions they know.
+The models are in `kneser_ney`. This module chooses the examples that they learn from, and turns their gap into a
+score. That calibration uses only margins of models that have not seen the example in question.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from secweave.llm.frames import attach, private_name, text_of, with_fields
+from secweave.llm.frames import one_row_per_key, private_name, text_of
+from secweave.llm.kneser_ney import Model, count_expressions, estimate, with_margin
 from secweave.llm.near_duplicates import Similarity
 from secweave.llm.superminhash import Banding, numbered_shingles, sign
-from secweave.llm.tasks import CHUNK_BYTES, Columns, chunks, per_chunk, per_text, supply_package, well_formed
-from secweave.llm.words import Words, offsets, owners, run_totals
-from secweave.operators.lookups import lookup
-from secweave.session import local_frame
-from secweave.sources.scratch import materialize, materialize_counting
+from secweave.llm.tasks import chunks, supply_package, well_formed
+from secweave.operators.lookups import lookup, union_tiers
+from secweave.session import run_concurrently
+from secweave.sources.scratch import Passes, materialize, materialize_counting
 
 MAX_EXAMPLES = 2_000_000
 THRESHOLD = 0.7
-DISCOUNT = 0.75
-
-# An expression is rare unless a class has it in three texts or it tells the classes apart.
-LEAST_TEXTS = 3
 
-# The most expressions that are broadcast to score texts, and the most telling words to judge the pairs.
+# The most expressions that are broadcast to score texts. At 24 to 40 bytes each, that is 160 MB at most.
 MAX_BROADCAST = 4_000_000
-MAX_BROADCAST_WORDS = 500_000
 
-# An expression tells the classes apart if its texts reach this G statistic (p = 0.0001) and this odds ratio.
-LEAST_EVIDENCE = 15.1
-LEAST_ODDS_RATIO = 2.0
-
-# Counted into every text's length, so that a single word cannot decide a very short one.
-NEUTRAL_WORDS = 10
+# Each example is scored, for the calibration, by models of the examples in the other folds.
+FOLDS = 3
 
 # Margins are compressed beyond this many nats per word before they are calibrated.
 MARGIN_SCALE = 0.02
@@ -54,59 +39,6 @@ MARGIN_SCALE = 0.02
 # Near copies of an example are no further evidence. The bands propose most of them, and the texts confirm each.
 COPY_SIMILARITY, COPY_BANDING = Similarity(shingle_words=3, threshold=0.6), Banding(bands=8, rows=3)
 
-# Words are 31-bit hashes, but for these two. A pair has its context in the upper half of 64 bits.
-RARE_WORD, TEXT_BOUNDARY = 0, 1
-WORD_MASK = (1 << 32) - 1
-CLASSES = ("ordinary", "toxic")
-COUNT_FIELDS = "expression long, uses long, ordinary long, toxic long"
-
-
-@dataclass(frozen=True)
-class ToxicityModel:
-    """Both models side by side: the last axis of each table is (ordinary, toxic).
-
-    `words` and `pairs` are sorted keys, and the first word stands for all rare ones. `continuation` is the
-    lower-order probability of each word, `backoff` the mass that it leaves to the lower order as a context, and
-    `discounted` each pair's own probability. `slope` and `intercept` turn a margin into log-odds.
-    """
-
-    words: np.ndarray
-    continuation: np.ndarray
-    backoff: np.ndarray
-    pairs: np.ndarray
-    discounted: np.ndarray
-    slope: float = 0.0
-    intercept: float = 0.0
-
-    def probabilities(self, pairs: np.ndarray) -> np.ndarray:
-        """The probability of each pair's word after its context, in both classes."""
-        lower = self.backoff[_find(self.words, pairs >> 32)] * self.continuation[_find(self.words, pairs & WORD_MASK)]
-        return self.discounted[_find(self.pairs, pairs)] + lower
-
-    def margins(self, texts: pa.Array) -> np.ndarray:
-        """Each text's toxic less its ordinary log-likelihood, per word."""
-        pairs, sizes = _word_pairs(texts)
-        ordinary, toxic = self.probabilities(pairs).T
-        return np.bincount(owners(sizes), np.log(toxic / ordinary)) / (sizes + NEUTRAL_WORDS)
-
-
-@dataclass(frozen=True)
-class StoredToxicityModel:
-    """Models too large to broadcast, as what each use of an expression adds to the gap in log-likelihood.
-
-    Every word adds `rare_weight`, and a known word or pair its own weight besides. `frequent` has the weights of
-    the most used ones by sorted key, and `others` (`expression`, `weight`) all the rest, in scratch space.
-    """
-
-    rare_weight: float
-    frequent: pd.Series
-    others: DataFrame
-    slope: float = 0.0
-    intercept: float = 0.0
-
-
-type Model = ToxicityModel | StoredToxicityModel
-
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_broadcast: int = MAX_BROADCAST
@@ -119,12 +51,16 @@ def fit_toxicity(
     or none, every text gets the same score. A model of more than `max_broadcast` expressions stays a table,
     and gives the same scores.
     """
-    chosen = _independent_examples(docs, _bounded_labels(labels, max_examples))
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
-    model = _estimate(examples, max_broadcast)
-
+    fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS))
+    examples = _independent_examples(docs, _bounded_labels(labels, max_examples)).withColumn("fold", fold)
+    counts, folds = count_expressions(examples, FOLDS), set(range(FOLDS))
+    learned_from = [folds, *(folds - {held_out} for held_out in range(FOLDS))]
+    fits = [partial(estimate, counts, sorted(each), max_broadcast) for each in learned_from]
+    model, *cross_fitted = run_concurrently(docs.sparkSession, fits)
+
+    margins = (with_margin(examples.where(fold == number), each, "margin") for number, each in enumerate(cross_fitted))
     rounded = F.round(_compressed(F.col("margin")), 2).alias("margin")
-    histogram = _with_margin(examples, model, "margin").groupBy(rounded, "is_toxic").count()
+    histogram = union_tiers(*margins).groupBy(rounded, "is_toxic").count()
     slope, intercept = _calibrate(np.array(sorted(histogram.collect()), float).reshape(-1, 3))
     return replace(model, slope=slope, intercept=intercept)
 
@@ -136,47 +72,14 @@ def score_toxicity(docs: DataFrame, model: Model, threshold: float = THRESHOLD)
     or not, and a score equal to the threshold is toxic.
     An empty table stays empty, and the added columns replace any of the same name.
     """
-    scored = _with_margin(docs, model, "margin").withColumn("score", _score(F.col("margin"), model))
+    scored = with_margin(docs, model, "margin").withColumn("score", _score(F.col("margin"), model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that `score_toxicity` predicts to be ordinary."""
     margin = private_name()
-    return _with_margin(docs, model, margin).where(_score(F.col(margin), model) < threshold).drop(margin)
-
-
-def _with_margin(docs: DataFrame, model: Model, name: str) -> DataFrame:
-    if isinstance(model, StoredToxicityModel):
-        digest = F.unhex(F.sha2(text_of(), 256).substr(1, 32))
-        return attach(docs, digest, _joined_margins(docs.select(digest.alias("digest"), "text"), model, name))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    found = per_text(docs.sparkSession, lambda texts: {"margin": shared.value.margins(texts)}, "margin double")
-    return docs.withColumn(name, found["margin"])
-
-
-def _joined_margins(docs: DataFrame, model: StoredToxicityModel, name: str) -> DataFrame:
-    """The margin of each `digest`. Frequent expressions are weighed in place, and the others by a salted join."""
-    shared = docs.sparkSession.sparkContext.broadcast((model.frequent.index.to_numpy(), model.frequent.to_numpy()))
-    rare_weight = model.rare_weight
-
-    def weigh(texts: pa.Array) -> Columns:
-        (keys, weights), (pairs, sizes) = shared.value, _word_pairs(texts)
-        expressions = np.column_stack([pairs, pairs & WORD_MASK]).ravel()
-        places = _find(keys, expressions)
-        return {
-            "gap": np.bincount(owners(2 * sizes), weights[places]) + rare_weight * sizes,
-            "length": sizes + NEUTRAL_WORDS,
-            "others": pa.ListArray.from_arrays(offsets(run_totals(places == 0, 2 * sizes)), expressions[places == 0]),
-        }
-
-    fields = "gap double, length long, others array<long>"
-    weighed = materialize(with_fields(docs, per_text(docs.sparkSession, weigh, fields)).drop("text"))
-    uses = weighed.select("digest", F.explode("others").alias("expression"))
-    joined = lookup(uses, model.others, "expression", "inner").select("digest", F.col("weight").alias("gap"))
-    # Copies of a text multiply its gap and its length alike.
-    totals = _totals("digest", weighed.drop("others"), joined)
-    return totals.select("digest", (F.col("gap") / F.col("length")).alias(name))
+    return with_margin(docs, model, margin).where(_score(F.col(margin), model) < threshold).drop(margin)
 
 
 def _compressed(margin: Column) -> Column:
@@ -198,29 +101,32 @@ def _bounded_labels(labels: DataFrame, max_examples: int) -> DataFrame:
 
 
 def _independent_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The `doc_id` and label of the examples that are no copy of the first of their class in any of their buckets.
+    """The `doc_id`, label and `text` of the examples that are no copy of the first of their class in any bucket.
 
-    Rows that share an id are told apart by a `version`, and the id stays unless all of them are copies.
+    The documents are read once. Rows that share an id are told apart by a `version`. Equal sets of shingles are
+    settled by their digest, so only texts that differ are ever fetched to be compared.
     """
-    own, first, bucket = ["doc_id", "version"], ["first_id", "first_version"], ["is_toxic", "bucket"]
-    texts = docs.select("doc_id", F.xxhash64(text_of()).alias("version"), text_of().alias("text"))
-    labelled = texts.join(F.broadcast(labels), "doc_id")
-    signed = materialize(sign(labelled, COPY_SIMILARITY.shingle_words, COPY_BANDING).drop("text"))
-
-    # The digest is one more bucket, so that equal texts meet even where other texts come first in all their bands.
-    buckets = F.array_append("buckets", F.xxhash64("digest"))
-    postings = signed.select(*own, "is_toxic", F.explode(buckets).alias("bucket"))
+    own, first, bucket, stores = ["doc_id", "version"], ["first_id", "first_version"], ["is_toxic", "bucket"], Passes()
+    labelled = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(labels), "doc_id")
+    versioned = labelled.withColumn("version", F.xxhash64("text"))
+    signed = stores.store(sign(versioned, COPY_SIMILARITY.shingle_words, COPY_BANDING))
+
+    by_set = signed.groupBy("is_toxic", "digest").agg(F.min(F.struct(*own, "buckets")).alias("first"))
+    originals = materialize(by_set.select("is_toxic", "first.*"))
+    postings = originals.select(*own, "is_toxic", F.explode("buckets").alias("bucket"))
     firsts = postings.groupBy(bucket).agg(F.min(F.struct(*own)).alias("first"), F.count("*").alias("size"))
     collisions = lookup(postings, firsts.where(F.col("size") > 1), bucket, "inner")
     suspects = collisions.select(*own, "first.*").toDF(*own, *first).where(F.col("doc_id") != F.col("first_id"))
     suspects = materialize(suspects.distinct())
 
-    involved = suspects.select(F.explode(F.array("doc_id", "first_id")).alias("doc_id")).distinct()
-    compared = materialize(texts.join(F.broadcast(involved), "doc_id").distinct())
-    pairs = lookup(suspects, compared, own, "inner", stored=True)
+    involved = suspects.select(own).union(suspects.select(first)).distinct()
+    compared = materialize(lookup(signed.select(*own, "text"), involved, own, "left_semi").distinct())
+    pairs = lookup(suspects, compared, own, "inner")
     pairs = lookup(pairs, compared.toDF(*first, "first_text"), first, "inner", stored=True, origin=suspects)
     copies = materialize(pairs.where(_is_copy(docs.sparkSession)).select(own))
-    return materialize(signed.join(copies, own, "left_anti").select("doc_id", "is_toxic").distinct())
+    chosen = lookup(signed, lookup(originals.select(own), copies, own, "left_anti"), own, "left_semi")
+    once_each = one_row_per_key(chosen, F.struct(*own), chosen.select(F.struct(*own)))
+    return stores.store(once_each.select("doc_id", "is_toxic", "text"))
 
 
 def _is_copy(spark: SparkSession) -> Column:
@@ -239,190 +145,12 @@ def _is_copy(spark: SparkSession) -> Column:
     return F.arrow_udf(compare, "boolean")("text", "first_text")
 
 
-def _word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every word with the one before it, from boundary to boundary, and how many such pairs each text has."""
-    words = Words.of_letters(texts)
-    hashed = np.maximum(words.hashes() >> 33, TEXT_BOUNDARY + 1).astype(np.int64)
-    sequence = np.insert(hashed, np.cumsum(words.counts), TEXT_BOUNDARY)
-    return np.roll(sequence, 1) << 32 | sequence, words.counts + 1
-
-
-def _totals(key: str, *parts: DataFrame) -> DataFrame:
-    """The sum of every other column for each key. A part that lacks a column adds nothing to it."""
-    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
-    return rows.groupBy(key).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns if name != key))
-
-
-def _count(examples: DataFrame, of_pairs: bool) -> DataFrame:
-    """Every word, or every pair, as an `expression` with its `uses` and its texts in both classes."""
-
-    def count_chunk(batch: pa.RecordBatch) -> Iterator[Columns]:
-        pairs, sizes = _word_pairs(batch["text"])
-        text, is_toxic = owners(sizes), batch["is_toxic"].to_numpy(zero_copy_only=False)
-        codes, distinct = pd.factorize(pairs if of_pairs else pairs & WORD_MASK)
-        found, found_in = np.divmod(pd.unique(codes * len(sizes) + text), len(sizes))
-        texts = np.bincount(2 * found + is_toxic[found_in], minlength=2 * len(distinct))
-        yield {"expression": distinct, "uses": np.bincount(codes), "ordinary": texts[::2], "toxic": texts[1::2]}
-
-    return _totals("expression", per_chunk(examples, count_chunk, COUNT_FIELDS, 2 * CHUNK_BYTES))
-
-
-def _estimate(examples: DataFrame, max_broadcast: int) -> Model:
-    counts = materialize(_count(examples, of_pairs=False))
-    # One more rare word, seen in both classes, keeps every probability above zero.
-    counts = counts.union(local_frame(examples.sparkSession, [(RARE_WORD, 1, 1, 1)], COUNT_FIELDS))
-    texts = counts.agg(*(F.sum(name).alias(name) for name in CLASSES)).first()
-    prior = {name: F.lit(texts[name] / sum(texts)) for name in CLASSES}
-
-    is_pair = F.col("expression") > WORD_MASK
-    pooled, n_pairs = materialize_counting(_pooled_pairs(_count(examples, of_pairs=True), counts, prior), is_pair)
-    words, n_words = materialize_counting(_pooled_words(counts, pooled, prior))
-    words, pairs = _with_continuation(words), pooled.where(is_pair)
-    return _collected(words, pairs) if n_words + n_pairs <= max_broadcast else _stored(words, pairs, max_broadcast)
-
-
-def _is_common() -> Column:
-    return F.greatest(*CLASSES) >= LEAST_TEXTS
-
-
-def _observed(name: str) -> Column:
-    return F.col(name) / (F.col("ordinary") + F.col("toxic"))
-
-
-def _is_telling(expected: dict[str, Column]) -> Column:
-    tiny = 1e-12
-    ordinary, toxic = (F.log((_observed(name) + tiny) / (expected[name] + tiny)) for name in CLASSES)
-    evidence = 2 * (F.col("ordinary") * ordinary + F.col("toxic") * toxic)
-    return (evidence >= LEAST_EVIDENCE) & (F.abs(toxic - ordinary) >= F.log(F.lit(LEAST_ODDS_RATIO)))
-
-
-def _with_shares(counts: DataFrame, expected: dict[str, Column]) -> DataFrame:
-    """Add how each expression's count is divided: as its texts are if it `is_telling`, or else as expected."""
-    shares = (F.when(F.col("is_telling"), _observed(name)).otherwise(expected[name]) for name in CLASSES)
-    return counts.withColumn("is_telling", _is_telling(expected)).withColumns(dict(zip(_both("share"), shares)))
-
-
-def _both(measure: str) -> list[str]:
-    """The columns that hold a measure for the two classes."""
-    return [f"{name}_{measure}" for name in CLASSES]
-
-
-def _with_halves(pairs: DataFrame) -> DataFrame:
-    pair = F.col("expression")
-    return pairs.withColumns({"context": F.shiftright(pair, 32), "word": pair.bitwiseAND(WORD_MASK)})
-
-
-def _pooled_pairs(pairs: DataFrame, words: DataFrame, prior: dict[str, Column]) -> DataFrame:
-    """Each common or telling pair with its uses in both classes, and how many are `kept` after the discount.
-
-    The rare ones are pooled under their word. Every distinct pair, rare or not, is one of its word's `contexts`:
-    Kneser-Ney's continuation count.
-    """
-    telling = _with_shares(words, prior).where(F.col("is_telling") & (F.col("expression") != RARE_WORD))
-    telling = telling.select("expression", *_both("share")).toDF("word", *_both("expected"))
-    telling, n_telling = materialize_counting(telling)
-    if n_telling <= MAX_BROADCAST_WORDS:
-        pairs = _with_halves(pairs).join(F.broadcast(telling), "word", "left")
-    else:
-        pairs = lookup(_with_halves(materialize(pairs)), telling, "word", stored=True)
-    judged = _with_shares(pairs, {name: F.coalesce(f"{name}_expected", prior[name]) for name in CLASSES})
-
-    key = F.when(_is_common() | F.col("is_telling"), F.col("expression")).otherwise(F.col("word"))
-    class_uses = ((F.col("uses") * F.col(f"{name}_share") / prior[name]).alias(f"{name}_uses") for name in CLASSES)
-    keyed = judged.select(key.alias("expression"), F.lit(1).alias("contexts"), "uses", *class_uses)
-    kept = {f"{name}_kept": _less_discount(f"{name}_uses") for name in CLASSES}
-    return _totals("expression", keyed).withColumns(kept)
-
-
-def _less_discount(count: str) -> Column:
-    return F.greatest(F.col(count) - DISCOUNT, F.lit(0.0))
-
-
-def _pooled_words(counts: DataFrame, pooled_pairs: DataFrame, prior: dict[str, Column]) -> DataFrame:
-    """Each word's `contexts` in both classes and, as a context, its `total` uses and its `backoff`.
-
-    A word that is not common, telling or half of a known pair is pooled into the rare word.
-    """
-    halves = _with_halves(pooled_pairs).withColumn("known_pairs", (F.col("expression") > WORD_MASK).cast("int"))
-    as_word = halves.select(F.col("word").alias("expression"), "known_pairs", "contexts")
-    as_context = (
-        halves.where(F.col("known_pairs") > 0)
-        .select("context", "known_pairs", "uses", *_both("uses"), *_both("kept"))
-        .withColumnsRenamed({"context": "expression", "uses": "pair_uses"})
-    )
-    unseen = local_frame(counts.sparkSession, [(RARE_WORD, 1)], "expression long, contexts long")
-    complete = _totals("expression", counts, as_word, as_context, unseen)
-    is_known, word = _is_common() | _is_telling(prior) | (F.col("known_pairs") > 0), F.col("expression")
-    pooled = _totals("expression", complete.withColumn("expression", F.when(is_known, word).otherwise(RARE_WORD)))
-
-    measures = []
-    for name in CLASSES:
-        scale = F.when(word == RARE_WORD, 1.0).otherwise(F.col(f"{name}_share") / prior[name])
-        total = F.greatest(F.col(f"{name}_uses") + (F.col("uses") - F.col("pair_uses")) * scale, F.lit(DISCOUNT))
-        measures += [
-            (F.col("contexts") * scale).alias(f"{name}_contexts"),
-            total.alias(f"{name}_total"),
-            (1 - F.col(f"{name}_kept") / total).alias(f"{name}_backoff"),
-        ]
-    return _with_shares(pooled, prior).select("expression", "uses", "contexts", *measures)
-
-
-def _with_continuation(words: DataFrame) -> DataFrame:
-    sums = words.agg(
-        *(F.sum(column).alias(column) for column in ("contexts", *_both("contexts"))),
-        *(F.sum(_less_discount(f"{name}_contexts")).alias(f"{name}_kept") for name in CLASSES),
-    ).first()
-    for name in CLASSES:
-        total = sums[f"{name}_contexts"]
-        spread = (total - sums[f"{name}_kept"]) * F.col("contexts") / sums["contexts"]
-        words = words.withColumn(f"{name}_continuation", (_less_discount(f"{name}_contexts") + spread) / total)
-    return words
-
-
-def _arrays(table: DataFrame, *groups: list[str]) -> list[np.ndarray]:
-    """The sorted expressions, and a matrix in their order for each group of columns."""
-    rows = table.select("expression", *(name for group in groups for name in group)).toArrow().sort_by("expression")
-    return [rows["expression"].to_numpy(), *(np.column_stack([rows[name] for name in group]) for group in groups)]
-
-
-def _collected(words: DataFrame, pairs: DataFrame) -> ToxicityModel:
-    word_keys, continuation, backoff, totals = _arrays(words, _both("continuation"), _both("backoff"), _both("total"))
-    pair_keys, kept = _arrays(pairs, _both("kept"))
-    discounted = np.vstack([np.zeros(len(CLASSES)), kept / totals[_find(word_keys, pair_keys >> 32)]])
-    return ToxicityModel(word_keys, continuation, backoff, np.append(RARE_WORD, pair_keys), discounted)
-
-
-def _stored(words: DataFrame, pairs: DataFrame, max_broadcast: int) -> StoredToxicityModel:
-    # Each word of a text is once predicted and once a context. A known pair corrects what its two words add.
-    lower = {name: F.col(f"{name}_backoff") * F.col(f"{name}_continuation") for name in CLASSES}
-    ordinary, toxic = (F.log(lower[name]) for name in CLASSES)
-    rare_weight = words.where(F.col("expression") == RARE_WORD).select(toxic - ordinary).first()[0]
-    weights = words.select("expression", "uses", (toxic - ordinary - rare_weight).alias("weight"))
-
-    halves = _with_halves(pairs)
-    pairs = lookup(halves, words.select("expression", *_both("backoff"), *_both("total")), {"context": "expression"})
-    pairs = lookup(pairs, words.select("expression", *_both("continuation")), {"word": "expression"}, origin=halves)
-    ordinary, toxic = (F.log1p(F.col(f"{name}_kept") / F.col(f"{name}_total") / lower[name]) for name in CLASSES)
-    weights = materialize(weights.union(pairs.select("expression", "uses", toxic - ordinary)))
-
-    # Fewer than n expressions can each have more than one n-th of all uses.
-    is_frequent = F.col("uses") / weights.agg(F.sum("uses")).first()[0] * max_broadcast > 1
-    is_frequent |= F.col("expression") == RARE_WORD
-    keys, frequent = _arrays(weights.where(is_frequent), ["weight"])
-    return StoredToxicityModel(rare_weight, pd.Series(frequent[:, 0], keys), weights.where(~is_frequent).drop("uses"))
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The place of each wanted key among the sorted ones, and 0 for one that is not there."""
-    codes, distinct = pd.factorize(wanted, sort=True)
-    places = np.searchsorted(keys, distinct)
-    return np.where(keys.take(places, mode="clip") == distinct, places, 0)[codes]
-
-
 def _calibrate(histogram: np.ndarray) -> tuple[float, float]:
     """Fit a logistic curve to rows of (margin, label, count), with a ridge that keeps it finite."""
     margin, label, count = histogram.T
-    features, ridge = np.column_stack([margin, np.ones_like(margin)]), np.diag([1.0, 0.05])
+    # Few examples give small margins, which must not be held against a steep slope.
+    spread = np.clip(count @ margin**2 / max(count.sum(), 1), 1e-4, 1.0)
+    features, ridge = np.column_stack([margin, np.ones_like(margin)]), np.diag([spread, 0.05])
 
     def loss(weights: np.ndarray) -> float:
         log_odds = features @ weights

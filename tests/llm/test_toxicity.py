@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from secweave.llm import toxicity
 from secweave.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
@@ -49,6 +53,88 @@ def test_held_out_texts_are_told_apart(spark, model):
     assert np.mean(np.equal(by_id(score_toxicity(documents(spark, texts), model), "predicted"), truth)) > 0.98
 
 
+def plain_log_likelihoods(examples: list[str], labels: list[int], own: int, texts: list[str]) -> list[float]:
+    """One class's model from dictionaries of counts, applied word by word. `None` is the rare word."""
+    (uses, found_in, contexts), all_contexts = (defaultdict(Counter) for _ in range(3)), Counter()
+    for text, label in zip(examples, labels):
+        pairs = list(pairwise(["", *text.split(), ""]))
+        for expression, count in Counter(pairs + [word for _, word in pairs]).items():
+            uses[expression][label] += count
+            found_in[expression][label] += 1
+    known = {each for each, found in found_in.items() if found.total() >= 3 or found[1] >= 2}
+    for each in list(uses):
+        if isinstance(each, tuple):
+            word = each[1] if each[1] in known else None
+            all_contexts[word] += 1
+            contexts[word].update(set(uses[each]))
+        elif each not in known:
+            uses[None] += uses[each]
+            found_in[None] += found_in[each]
+    all_contexts[None] += 1
+    for table in (uses, found_in, contexts):
+        table[None].update([0, 1])
+    words = [None, *(each for each in known if isinstance(each, str))]
+
+    def prior(table, label):
+        return sum(table[word][label] for word in words) / sum(table[word].total() for word in words)
+
+    def trust(found, expected):
+        evidence = sum(count * math.log(count / found.total() / expected[label]) for label, count in found.items())
+        return 1 / (1 + math.exp(max(6 - evidence / (1 + found.total() / 100), -20)))
+
+    text_priors, use_prior = [prior(found_in, label) for label in (0, 1)], prior(uses, own)
+    context_prior = sum(contexts[word][own] for word in words) / all_contexts.total()
+    shares, scale, lower, followers = {}, {}, {}, defaultdict(dict)
+    for word in words:
+        found, weight = found_in[word], trust(found_in[word], text_priors)
+        shares[word] = [weight * found[label] / found.total() + (1 - weight) * text_priors[label] for label in (0, 1)]
+        scale[word] = weight * uses[word][own] / use_prior / uses[word].total() + 1 - weight
+        lower[word] = weight * contexts[word][own] / context_prior + (1 - weight) * all_contexts[word]
+    for context, word in known.difference(words):
+        used, weight = uses[context, word], trust(found_in[context, word], shares[word])
+        followers[context][word] = weight * used[own] / use_prior + (1 - weight) * used.total() * scale[word]
+    all_lower, spread = sum(lower.values()), sum(min(count, 0.75) for count in lower.values())
+
+    def probability(context, word):
+        continuation = (max(lower[word] - 0.75, 0) + spread * all_contexts[word] / all_contexts.total()) / all_lower
+        kept = {follower: max(count - 0.75, 0) for follower, count in followers[context].items()}
+        before_rare = uses[context].total() - sum(uses[context, follower].total() for follower in kept)
+        total = max(sum(followers[context].values()) + before_rare * scale[context], 0.75)
+        return (kept.get(word, 0) + (total - sum(kept.values())) * continuation) / total
+
+    sequences = ([word if word in known else None for word in ["", *text.split(), ""]] for text in texts)
+    return [sum(math.log(probability(*pair)) for pair in pairwise(sequence)) for sequence in sequences]
+
+
+def test_margins_equal_those_of_plain_kneser_ney_models(spark, model):
+    examples, labels = training_set(random.Random(0))
+    texts = [*examples[:20], *training_set(random.Random(9))[0][:40], "", "never heard of"]
+    ordinary, toxic = (plain_log_likelihoods([*examples, ""], [*labels, 0], label, texts) for label in (0, 1))
+    expected = np.subtract(toxic, ordinary) / [len(text.split()) + 11 for text in texts]
+    assert by_id(score_toxicity(documents(spark, texts), model), "margin") == pytest.approx(expected, abs=1e-7)
+
+
+def test_ten_examples_of_each_class_are_enough(spark):
+    rng, labels = random.Random(10), [0, 1] * 10
+    texts = [" ".join(rng.sample([*prose(rng, 30), *["grobnik"] * 5 * label], 30 + 5 * label)) for label in labels * 2]
+    fitted = fit_toxicity(documents(spark, texts), labelled(spark, labels))
+    assert by_id(score_toxicity(documents(spark, [*texts, "grobnik"]), fitted), "predicted") == [*labels * 2, 1]
+
+
+def test_score_at_the_threshold_is_toxic_and_results_replace_columns_of_their_names(spark, model):
+    docs = documents(spark, ["ba grobnik be"]).withColumns(dict.fromkeys(["margin", "score", "predicted"], F.lit("x")))
+    (score,) = by_id(score_toxicity(docs, model), "score")
+    assert by_id(score_toxicity(docs, model, score), "predicted") == [1] and drop_toxic(docs, model, score).isEmpty()
+    assert drop_toxic(docs, model, math.nextafter(score, 2)).collect() == docs.collect()
+
+
+def test_many_copies_of_a_long_example_are_settled_without_being_compared(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_is_copy", lambda _: F.raise_error("first_text").cast("boolean"))
+    copies = spark.range(2000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ba be do "), 2000).alias("text"))
+    labels = toxicity._bounded_labels(copies.withColumn("toxic", F.lit(1)), toxicity.MAX_EXAMPLES)
+    assert by_id(toxicity._independent_examples(copies.union(copies), labels), "doc_id") == [0]
+
+
 def test_phrase_is_toxic_though_its_words_are_not(spark, model):
     texts = [text_of_class(label, random.Random(2), marks=[" ".join(PHRASE)]) for label in (0, 1)]
     assert by_id(score_toxicity(documents(spark, texts), model), "predicted") == [0, 1]
@@ -110,8 +196,7 @@ def test_telling_expressions_are_known_however_few_their_texts(spark):
 
 
 @pytest.mark.parametrize("max_broadcast", [0, 1000])
-def test_model_too_large_to_broadcast_gives_the_same_scores(spark, model, large_plans, monkeypatch, max_broadcast):
-    monkeypatch.setattr(toxicity, "MAX_BROADCAST_WORDS", max_broadcast)
+def test_model_too_large_to_broadcast_gives_the_same_scores(spark, model, large_plans, max_broadcast):
     texts, labels = training_set(random.Random(0))
     stored = fit_toxicity(documents(spark, [*texts, None]), labelled(spark, [*labels, 0]), max_broadcast=max_broadcast)
     assert len(stored.frequent) <= max_broadcast + 1
