@@ -8,6 +8,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.3
 CONTEXT_PENALTY = 0.15
 
+# In bytes of UTF-8.
+LONGEST_CHARACTER = 4
+
 # Words that announce a number which belongs to no person.
 IMPERSONAL_WORDS = ("order", "invoice", "version", "serial", "tracking", "isbn", "sku")
 
@@ -164,8 +168,11 @@ def _spans(text: Column, recognizers: Sequence[Recognizer], min_score: float) ->
     any_clue = "|".join(dict.fromkeys(recognizer.clue for recognizer in recognizers))
 
     def search(whole: Column) -> Column:
-        by_kind = F.array(*(_confirmed(whole, recognizer, rank) for rank, recognizer in enumerate(recognizers)))
-        found = F.filter(F.flatten(F.array_compact(by_kind)), lambda span: span["score"] >= min_score)
+        def by_kind(encoded: Column) -> Column:
+            return F.array(*(_confirmed(whole, encoded, each, rank) for rank, each in enumerate(recognizers)))
+
+        proposed = F.flatten(F.array_compact(let(F.make_valid_utf8(whole).cast("binary"), by_kind)))
+        found = F.filter(proposed, lambda span: span["score"] >= min_score)
         named = F.transform(
             F.sort_array(found), lambda span: F.struct(kinds[span["rank"]], span["start"], span["end"], span["score"])
         )
@@ -174,23 +181,28 @@ def _spans(text: Column, recognizers: Sequence[Recognizer], min_score: float) ->
     return let(text, search)
 
 
-def _confirmed(text: Column, recognizer: Recognizer, rank: int) -> Column:
+def _confirmed(text: Column, encoded: Column, recognizer: Recognizer, rank: int) -> Column:
     """One recognizer's matches, with a null score where they are not valid; null if none is.
 
     Spark does not report where matches are, so that is summed up from their lengths and the gaps' lengths.
     """
 
     def place(matches: Column, gaps: Column) -> Column:
-        ends = accumulate(F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match)), operator.add)
-        return F.transform(
-            ends,
-            lambda end, i: F.struct(
-                (end - F.length(matches[i])).alias("start"),
+        def ends(length: Callable[[Column], Column]) -> Column:
+            return accumulate(F.transform(matches, lambda match, i: length(gaps[i]) + length(match)), operator.add)
+
+        def describe(found: Column) -> Column:
+            match, end, byte_end = found["match"], found["end"], found["byte_end"]
+            nearby = _surroundings(encoded, byte_end - F.octet_length(match), byte_end)
+            return F.struct(
+                (end - F.length(match)).alias("start"),
                 F.lit(rank).alias("rank"),
                 end.alias("end"),
-                F.when(recognizer.is_valid(matches[i]), _score(recognizer, gaps[i], gaps[i + 1])).alias("score"),
-            ),
-        )
+                F.when(recognizer.is_valid(match), let(nearby, partial(_score, recognizer))).alias("score"),
+            )
+
+        located = F.arrays_zip(matches, ends(F.length), ends(F.octet_length))
+        return F.transform(located.cast("array<struct<match: string, end: int, byte_end: int>>"), describe)
 
     def confirm(matches: Column) -> Column:
         placed = let(F.split(text, recognizer.pattern), lambda gaps: place(matches, gaps))
@@ -199,9 +211,19 @@ def _confirmed(text: Column, recognizer: Recognizer, rank: int) -> Column:
     return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), confirm)
 
 
-def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
-    nearby = F.concat_ws(" ", F.right(before, F.lit(CONTEXT_CHARS)), F.left(after, F.lit(CONTEXT_CHARS)))
+def _surroundings(encoded: Column, start: Column, end: Column) -> Column:
+    """The text on both sides of some bytes, other matches included.
+
+    It is cut from the UTF-8 bytes, as cutting by characters would walk the text from its start for every match.
+    """
+    reach = LONGEST_CHARACTER * CONTEXT_CHARS
+    first = F.greatest(start - reach, F.lit(0))
+    before, after = F.substring(encoded, first + 1, start - first), F.substring(encoded, end + 1, reach)
+    wanted = F.lit(CONTEXT_CHARS)
+    return F.concat_ws(" ", F.right(before.cast("string"), wanted), F.left(after.cast("string"), wanted))
+
 
+def _score(recognizer: Recognizer, nearby: Column) -> Column:
     def mentions(words: Sequence[str]) -> Column:
         choices = "|".join(rf"\Q{word}\E" for word in words)
         return nearby.rlike(rf"(?iu)\b(?:{choices})\b").cast("int") if words else F.lit(0)

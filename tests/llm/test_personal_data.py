@@ -93,3 +93,14 @@ def test_odd_tables_need_neither_python_nor_a_shuffle(spark):
     scanned = find_personal_data(spark.range(3).selectExpr("string(id) AS text"))
     assert_no_python(scanned)
     assert "Exchange" not in plan_of(scanned)
+
+
+def test_context_word_reaches_past_other_numbers_but_no_further_than_its_window(spark):
+    masked = {
+        "SSN: 123-45-6789, 234-56-7890": "SSN: <SSN>, <SSN>",
+        "call 555-123-4567 or 555-987-6543": "call <TEL> or <TEL>",
+        "555-123-4567 / 555-987-6543 (fax)": "<TEL> / <TEL> (fax)",
+        f"é ssn {'😀' * 35} 123-45-6789": f"é ssn {'😀' * 35} <SSN>",
+        f"é ssn {'😀' * 36} 123-45-6789": f"é ssn {'😀' * 36} 123-45-6789",
+    }
+    assert by_id(mask_personal_data(documents(spark, masked)), "text") == list(masked.values())
