@@ -7,8 +7,8 @@ bounded size, and a task compares one block, or two, and returns only a spanning
 2. Each block is compared within itself. The first document of every crowded bucket visits the blocks of that
    bucket, so a huge group of near copies is connected with linear work.
 3. A bucket that still holds unconnected documents of different blocks has those blocks compared in twos,
-   which settles every remaining candidate. Only this step can grow faster than the input: with the number of
-   documents that crowd a bucket without being similar enough.
+   which settles every remaining candidate. Where many unconnected documents crowd a bucket, as pages of one
+   template do, an exact filter comes first: they meet only on their rarest shingles, and if their sizes allow a link.
 """
 
 from __future__ import annotations
@@ -19,11 +19,12 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from secweave.llm.frames import one_row_per_key, split_by_keys, text_of
-from secweave.llm.superminhash import Banding, numbered_shingles, sign
+from secweave.llm.superminhash import Banding, hashed_shingles, numbered_shingles, sign
+from secweave.llm.tasks import Columns, per_text
 from secweave.llm.words import offsets
 from secweave.operators.components import connected_components
 from secweave.operators.lookups import lookup
@@ -33,6 +34,9 @@ from secweave.sources.scratch import materialize, materialize_counting
 BLOCK_DOCUMENTS = 256
 BLOCK_BYTES = 4 << 20
 
+# So many blocks of unconnected documents in a bucket are cheaper to compare than to filter.
+FEW_BLOCKS = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -51,9 +55,13 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1")
 
+    @property
+    def ratio(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     def holds(self, common: np.ndarray, either: np.ndarray) -> np.ndarray:
         """Compare in integers, so that a pair exactly at the threshold is linked."""
-        ratio = Fraction(self.threshold).limit_denominator(10**6)
+        ratio = self.ratio
         return common * ratio.denominator >= either * ratio.numerator
 
 
@@ -79,7 +87,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     if n_suspects:
         placed, contents = _in_blocks(suspects, "anchor"), suspects.select("doc_id", "buckets", "text")
         within = materialize(_compare(_seats_within_blocks(placed, contents), similarity))
-        across = _compare(_seats_across_blocks(placed, within).join(contents, "doc_id"), similarity)
+        seats = materialize(_seats_across_blocks(placed, within, contents, similarity))
+        across = _compare(lookup(seats, contents, "doc_id", "inner", stored=True), similarity)
         links = links.union(within).union(across)
 
     components = connected_components(links, "doc_id", "root").toDF("doc_id", "component_id")
@@ -131,7 +140,7 @@ def _seats_within_blocks(placed: DataFrame, contents: DataFrame) -> DataFrame:
     return seats.withColumns({"label": F.col("doc_id"), "other_block": F.col("block")})
 
 
-def _seats_across_blocks(placed: DataFrame, links: DataFrame) -> DataFrame:
+def _seats_across_blocks(placed: DataFrame, links: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
     """Seat each document opposite every block in which it has a candidate that is not settled yet.
 
     Documents with one `label` are known to be connected. Large labels get blocks of their own, which then
@@ -142,32 +151,82 @@ def _seats_across_blocks(placed: DataFrame, links: DataFrame) -> DataFrame:
     labelled = materialize(lookup(narrow, labels, "doc_id").withColumn("label", F.coalesce("label", "doc_id")))
     by_label = _in_blocks(labelled, "label").withColumn("crowd", F.when(F.col("is_split"), F.col("label")))
     dealt = by_label.where("is_split").unionByName(_in_blocks(by_label.where(~F.col("is_split")), "anchor"))
+    members = materialize(dealt.select("doc_id", "label", "crowd", "compared_in", "block", "buckets"))
+
+    of_any_size = {"bucket": F.explode("buckets"), "size": F.lit(0), "room": F.lit(0.0)}
+    cells = _unsettled_cells(members.withColumns(of_any_size))
+    strangers = cells.where("is_stranger").groupBy("bucket").count()
+    crowded, any_crowded = materialize_counting(strangers.where(F.col("count") > FEW_BLOCKS))
+    meetings = _meetings(lookup(cells, crowded, "bucket", "left_anti"))
+    if any_crowded:
+        crowding = lookup(cells, crowded, "bucket", "left_semi").select(F.explode("ids").alias("doc_id")).distinct()
+        rarest = _rarest_shingles(lookup(contents, crowding, "doc_id", "left_semi"), similarity)
+        postings = materialize(lookup(rarest, members.drop("buckets"), "doc_id", "inner", stored=True))
+        meetings = meetings.union(_meetings(_unsettled_cells(postings)))
+
+    sides = meetings.select(F.stack(F.lit(2), "block", "other_block", "ids", "other_block", "block", "other_ids"))
+    seats = sides.toDF("block", "other_block", "ids").select("block", "other_block", F.explode("ids").alias("doc_id"))
+    return lookup(materialize(seats.distinct()), members.select("doc_id", "label").distinct(), "doc_id", "inner")
+
 
-    postings = dealt.withColumn("bucket", F.explode("buckets")).drop("buckets")
+def _unsettled_cells(postings: DataFrame) -> DataFrame:
+    """For each `bucket` with documents that are neither connected nor compared, its `ids` in each `block`.
+
+    A cell `is_stranger` unless it has only documents of one large label, the same one throughout the bucket.
+    """
     is_open = (F.min("label") < F.max("label")) & (F.min("compared_in") < F.max("compared_in"))
+    is_open &= F.min("size") <= F.max("room")
     unsettled = postings.groupBy("bucket").agg(F.min("crowd").alias("main"), is_open.alias("is_open")).where("is_open")
-    cells = materialize(
+    only_label = F.when(F.min("label") == F.max("label"), F.min("label"))
+    return materialize(
         lookup(postings, unsettled, "bucket", "inner")
-        .groupBy("bucket", "main", "block")
+        .groupBy("bucket", "block")
         .agg(
             F.collect_set("doc_id").alias("ids"),
-            F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label"),
+            only_label.alias("only_label"),
+            F.min("size").alias("size"),
+            F.max("room").alias("room"),
+            F.coalesce(only_label != F.min("main"), F.lit(True)).alias("is_stranger"),
         )
     )
 
-    strangers = cells.where(F.coalesce(F.col("only_label") != F.col("main"), F.lit(True)))
-    others = strangers.drop("main").toDF("bucket", "other_block", "other_ids", "other_only_label")
-    meetings = lookup(cells, others, "bucket", "inner", stored=True).where(
-        F.coalesce(F.col("only_label") != F.col("other_only_label"), F.lit(True))
-    )
-    sides = meetings.select(F.stack(F.lit(2), "block", "other_block", "ids", "other_block", "block", "other_ids"))
-    seats = (
-        sides.toDF("block", "other_block", "ids")
-        .groupBy("block", "other_block")
-        .agg(F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids"))
-        .select("block", "other_block", F.explode("ids").alias("doc_id"))
+
+def _meetings(cells: DataFrame) -> DataFrame:
+    """The pairs of cells of a bucket that may hold a new link.
+
+    The smaller document of a link has room for one of its own size, so only cells with such a document need be hosts.
+    """
+    described = ["block", "ids", "only_label", "size", "room"]
+    guests_wanted = F.explode(F.when(F.col("is_stranger"), F.lit([True, False])).otherwise(F.lit([True])))
+    hosts = cells.where(F.col("size") <= F.col("room")).select("bucket", guests_wanted, *described)
+    hosts = hosts.toDF("bucket", "is_stranger", *(f"other_{name}" for name in described))
+    return (
+        lookup(cells, hosts, ["bucket", "is_stranger"], "inner")
+        .where(F.coalesce(F.col("only_label") != F.col("other_only_label"), F.lit(True)))
+        .where((F.col("size") <= F.col("other_room")) & (F.col("other_size") <= F.col("room")))
+        .select("block", "ids", "other_block", "other_ids")
     )
-    return seats.join(labelled.select("doc_id", "label").distinct(), "doc_id")
+
+
+def _rarest_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document's shingles, as `bucket`, that can be the rarest one which it has in common with a similar one.
+
+    All that two documents share is their rarest common shingle and some of the more frequent ones. So each shingle
+    leaves `room` only for partners up to some size, and the frequent ones for none (Xiao et al., 2008).
+    """
+
+    def describe(texts: pa.Array) -> Columns:
+        return {"shingles": [each.view(np.int64) for each in hashed_shingles(texts, similarity.shingle_words)]}
+
+    shingles = per_text(docs.sparkSession, describe, "shingles array<long>")["shingles"]
+    sets = materialize(docs.select("doc_id", F.xxhash64("text").alias("version"), shingles.alias("shingles")))
+    postings = sets.select("doc_id", "version", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket"))
+    shared = materialize(postings.groupBy("bucket").count().where(F.col("count") > 1))
+    most_in_common = F.row_number().over(Window.partitionBy("doc_id", "version").orderBy(F.desc("count"), "bucket"))
+    # Sizes are whole numbers, so half a shingle of slack absorbs any rounding and admits next to nothing.
+    room = most_in_common * float(1 + 1 / similarity.ratio) - F.col("size") + 0.5
+    ranked = lookup(postings, shared, "bucket", "inner").select("doc_id", "bucket", "size", room.alias("room"))
+    return materialize(ranked.where(F.col("room") >= float(similarity.ratio) * F.col("size")))
 
 
 def _compare(seats: DataFrame, similarity: Similarity) -> DataFrame:

@@ -99,6 +99,35 @@ def test_huge_group_of_near_copies_takes_linear_work_in_small_tiles(spark, monke
     assert max(tile_sizes) < 2 * near_duplicates.BLOCK_DOCUMENTS and sum(tile_sizes) < 4 * len(texts)
 
 
+@pytest.mark.parametrize("similarity", [Similarity(3, 0.85), Similarity(5, 0.8)])
+def test_pages_of_one_template_take_linear_work_and_lose_no_link(spark, monkeypatch, similarity):
+    rng, seated, seat = random.Random(5), [], near_duplicates._seats_across_blocks
+    template = prose(rng, 160)
+
+    def counting(*arguments):
+        seats = seat(*arguments)
+        seated.append(seats.count())
+        return seats
+
+    monkeypatch.setattr(near_duplicates, "_seats_across_blocks", counting)
+    for n_pages in (2000, 4000):
+        pages = [[*template, *(f"own{rng.random()}" for _ in range(30))] for _ in range(n_pages)]
+        copies = [[*page[:-1], "changed"] for page in pages[: n_pages // 10]]
+        groups = group_near_duplicates(documents(spark, map(" ".join, pages + copies)), similarity)
+        assert by_id(groups, "component_id") == [*range(n_pages), *range(len(copies))]
+    assert 0 < seated[1] < 2.5 * seated[0] and seated[1] <= 2 * len(copies)
+
+
+def test_filter_by_rare_shingles_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 2)
+    monkeypatch.setattr(near_duplicates, "FEW_BLOCKS", 0)
+    texts = families(random.Random(6))
+    # Each of these pairs lies exactly at the threshold, with one text the start of the other.
+    texts += (" ".join(f"p{pair}w{index}" for index in range(size)) for pair in range(40) for size in (19, 22, 18))
+    groups = group_near_duplicates(documents(spark, texts), Similarity(3, 0.85))
+    assert by_id(groups, "n_shingles", "component_id", "kept") == all_pairs_grouping(texts, 3, 85)
+
+
 def test_threshold_is_exact_and_whole_texts_count(spark, large_plans):
     words, long = [f"w{index}" for index in range(22)], [f"long{index}" for index in range(60_000)]
     others = [word.upper() + "x" for word in words]
