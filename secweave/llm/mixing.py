@@ -38,14 +38,19 @@ class Mix:
         ordered = SortedRows.of(self._uses(), "position", "key", "epoch").with_total("start", F.col("size"))
         return ordered.rows.withColumn("start", F.col("start") - F.col("size"))
 
-    def documents(self, with_positions: bool = True) -> DataFrame:
-        """The documents in training order, each as often as it is taken, by default with `epoch` and `position`."""
+    def documents(self, with_positions: bool = True, order_column: str | None = None) -> DataFrame:
+        """The documents in training order, each as often as it is taken, by default with `epoch` and `position`.
+
+        With `order_column`, they also get a column of that name by which the very same order can be restored.
+        """
         use = private_name()
         uses = self._uses().select("key", F.struct("position", "key", "epoch").alias(use))
         distinct = one_row_per_key(self.docs, _row_key(), self.plan.select("key"))
         drawn = attach(distinct, _row_key(), uses).where(F.col(use).isNotNull())
         order = [F.col(use)[name] for name in ("position", "key", "epoch")]
         shown = {name: F.col(use)[name] for name in ("epoch", "position") if with_positions}
+        if order_column:
+            shown[order_column] = F.col(use)
         return drawn.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(shown).drop(use)
 
     def _uses(self) -> DataFrame:

@@ -17,6 +17,20 @@ from secweave.sources.scratch import materialize
 RANGE = "_range"
 
 
+def present_order(rows: DataFrame) -> list[Column]:
+    """Sort keys for rows that have no column to tell their order.
+
+    Rows read from one Parquet table have the order in which Spark wrote them, wherever they have been moved since:
+    by the numbers in their file's name, then by their place in the file. Any others have that of their partitions.
+    """
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    if inputs.size() != 1 or inputs.head().metadataOutput().isEmpty():
+        return [F.monotonically_increasing_id()]
+    file = rows.metadataColumn("_metadata")
+    numbers = (F.regexp_extract(file["file_name"], part, 1).try_cast("long") for part in (r"^part-(\d+)", r"c(\d+)\."))
+    return [*numbers, file["file_name"], file["row_index"]]
+
+
 @dataclass(frozen=True)
 class SortedRows:
     """Rows that have been cut into consecutive ranges of an order."""
