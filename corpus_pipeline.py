@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 last return the columns of those documents. Null and empty texts pass the three filters, as nothing speaks
 against them, and end at the mix, which takes words. An empty table stays empty. Repeated rows become one with
 the near duplicates, a null id or source keeps no row out, and extra columns pass through whatever their names.
+Texts of any length are read whole. A score at the toxicity threshold goes, a similarity at its threshold is a link,
+and documents with one training position are ordered by id, then content.
 """
 
 from __future__ import annotations
@@ -14,11 +16,14 @@ from pyspark.sql import functions as F
 from secweave.llm.decontamination import drop_contaminated
 from secweave.llm.mixing import mix_sources, ramped_schedules
 from secweave.llm.near_duplicates import drop_near_duplicates
+from secweave.llm.ordering import present_order
 from secweave.llm.queries import END_ID, SOURCE_WEIGHTS, TOKENIZER, read_table, tokenizer_file
 from secweave.llm.token_files import read_token_files, write_token_files
 from secweave.llm.toxicity import drop_toxic, fit_toxicity
 from secweave.sources.scratch import materialize, scratch_folder
 
+ORDER = "_training_order"
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents rejects."""
@@ -36,19 +41,23 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the documents in training order, each as often as its source's weight asks: up to three times."""
-    return mix_sources(docs, ramped_schedules(docs, SOURCE_WEIGHTS)).documents(with_positions=False)
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str, with_order: bool = False) -> DataFrame:
+    """Return the documents in training order, each as often as its source's weight asks: up to three times.
+
+    `with_order` adds that order as the column `ORDER`, so that it no longer depends on how the rows are kept.
+    """
+    mixed = mix_sources(docs, ramped_schedules(docs, SOURCE_WEIGHTS))
+    return mixed.documents(with_positions=False, order_column=ORDER if with_order else None)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, destination: str | None = None) -> DataFrame:
-    """Write token files in the order in which the rows are stored, and return each row as read back from them.
+    """Write token files, and return each row as read back from them.
 
-    Without a `destination` the files last as long as the application.
+    They follow the column `ORDER` or, without it, the rows' `present_order`. Without a `destination` they last as
+    long as the application.
     """
-    folder = destination or scratch_folder(spark)
-    as_stored = (F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
-    write_token_files(docs, folder, tokenizer_file(TOKENIZER), END_ID, as_stored)
+    folder, order = destination or scratch_folder(spark), [ORDER] if ORDER in docs.columns else present_order(docs)
+    write_token_files(docs, folder, tokenizer_file(TOKENIZER), END_ID, order)
     return read_token_files(spark, folder, with_ids=False)
 
 
@@ -64,7 +73,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, destination: str | None = None) -> DataFrame:
     """Apply all stages to the folder's `documents`, storing each result as Parquet for the next."""
     docs = read_table(spark, sf_dir, "documents")
-    *preparing, (_, write) = STAGES
-    for _, stage in preparing:
+    *filters, mixer, writer = (stage for _, stage in STAGES)
+    for stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
-    return write(spark, docs, sf_dir, destination)
+    return writer(spark, materialize(mixer(spark, docs, sf_dir, with_order=True)), sf_dir, destination)
