@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from secweave.session import local_frame
 
@@ -46,6 +47,21 @@ def assert_clutter_survives(rows: DataFrame) -> None:
     assert collected and all(row[name] == name for row in collected for name in CLASHING_NAMES)
 
 
+def assert_results_replace_their_namesakes(operator: Callable[[DataFrame], DataFrame], rows: DataFrame) -> None:
+    plain = operator(rows)
+    clashing = operator(rows.withColumns({name: F.lit("old") for name in plain.columns if name not in rows.columns}))
+    assert sorted(clashing.columns) == sorted(plain.columns) != sorted(rows.columns)
+    assert clashing.select(plain.columns).collect() == plain.collect()
+
+
+def spark_hash(*values: bytes | int) -> int:
+    """Spark's `xxhash64` of some byte strings and 64-bit integers."""
+    state = 42
+    for value in values:
+        state = xxh64_intdigest(value.to_bytes(8, "little", signed=True) if isinstance(value, int) else value, state)
+    return state - (state >> 63 << 64)
+
+
 def by_id(rows: DataFrame, *columns: str) -> list:
     """The values of one column, or tuples of several, in the order of `doc_id`."""
     collected = sorted(rows.select("doc_id", *columns).collect(), key=lambda row: (row[0] is not None, row[0]))

@@ -104,7 +104,7 @@ def test_bytes_that_are_not_utf8_are_compared_as_they_are(spark):
 
 
 def test_dropping_leaves_one_row_of_each_text_with_all_its_columns(spark):
-    rows = [(3, "a b"), (1, "ab"), (2, "a b"), (4, None), (5, ""), (None, "c"), (None, "c"), (6, "d"), (6, "d"), (6, "e")]
+    rows = [(3, "a b"), (1, "ab"), (2, "a b"), (4, None), (5, ""), *[(None, "c"), (6, "d")] * 2, (6, "e")]
     kept = drop_exact_duplicates(cluttered(with_ids(spark, rows)), without_white_space)
     assert bag(kept, "doc_id", "text") == bag([(2, "a b"), (4, None), (None, "c"), (6, "d"), (6, "e")])
     assert_clutter_survives(kept)

@@ -73,7 +73,7 @@ def test_shares_seed_and_sentinels_can_be_chosen(spark):
     moved = fill_in_middle(docs, percent_moved=100, percent_suffix_first=100, seed=2, sentinels=marks)
     back = restored(F.col("output"), F.col("form"), marks)
     assert bag(moved.select("form", F.left("output", F.lit(5)), back)) == {("spm", "[suf]", "def f(x): return x"): 200}
-    assert bag(moved, "doc_id", "prefix_chars") != bag(fill_in_middle(docs, percent_moved=100), "doc_id", "prefix_chars")
+    assert bag(moved, "prefix_chars") != bag(fill_in_middle(docs, percent_moved=100), "prefix_chars")
     assert bag(fill_in_middle(docs, percent_moved=0), "form") == {("plain",): 200}
 
 

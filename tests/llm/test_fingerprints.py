@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tests.llm.corpus import (
     cluttered,
     documents,
     prose,
+    spark_hash,
     with_ids,
 )
 
@@ -97,3 +99,15 @@ def test_empty_corpus_has_an_empty_lexicon(spark):
     nothing = build_lexicon(documents(spark, []))
     assert nothing.size == 0 and add_fingerprints(documents(spark, []), nothing).isEmpty()
     assert likenesses(spark, nothing, [("a b", "b a")]) == [1.0]
+
+
+def test_fingerprints_equal_those_made_subset_by_subset(spark):
+    def signature(codes) -> str:
+        return f"{spark_hash(*sorted(codes, reverse=True)) % 2**64:016x}" if codes else ""
+
+    expected, docs = [], documents(spark, TEXTS)
+    for text in TEXTS:
+        codes = [spark_hash(term.encode()) & fingerprints.GREATEST_CODE for term in IN_BAND.intersection(text.split())]
+        subsets = ([code for code in codes if low < code < high] for high, low in pairwise(fingerprints.FENCES))
+        expected.append(":".join([signature(codes + fingerprints.FENCES), *(signature(each)[:8] for each in subsets)]))
+    assert by_id(add_fingerprints(docs, build_lexicon(docs)), "fingerprint") == expected

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from functools import partial
 from hashlib import sha256
 
 import pandas as pd
@@ -12,10 +13,15 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from secweave.llm import queries
+from secweave.llm.decontamination import find_contamination
+from secweave.llm.language import fit_languages, identify_languages
+from secweave.llm.personal_data import find_personal_data
+from secweave.llm.token_counts import PieceCounter, count_tokens
 from secweave.llm.token_files import read_token_files
+from secweave.llm.urls import RULE_SCHEMA, judge_urls
 from secweave.session import local_frame
 from secweave.sources.scratch import materialize
-from tests.llm.corpus import ODD_TEXTS, cluttered, prose
+from tests.llm.corpus import ODD_TEXTS, assert_results_replace_their_namesakes, cluttered, prose
 from tests.llm.test_decontamination import search_every_window
 from tests.llm.test_near_duplicates import all_pairs_grouping
 from tests.llm.test_personal_data import plain_spans
@@ -56,6 +62,35 @@ def test_languages(spark, folder):
     assert (found.lang_pred == found.lang)[found.held_out].mean() > 0.95
 
 
+def test_token_files(spark, folder):
+    tokenizer, start, expected = Tokenizer.from_file(queries.tokenizer_file(queries.TOKENIZER)), 0, []
+    for text in table(folder, "documents").text:
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, queries.END_ID]
+        expected.append((start, len(ids), zlib.crc32(b"".join(each.to_bytes(4, "little") for each in ids))))
+        start += len(ids)
+    assert list(result(queries.token_files, spark, folder).itertuples(index=False)) == expected
+
+
+def test_token_counts(spark, folder):
+    counted = result(queries.token_counts, spark, folder)
+    assert list(counted.n_words) == [len(text.encode().split()) for text in table(folder, "documents").text]
+    assert (counted.n_tokens >= counted.n_words).all() and counted.n_tokens.sum() > counted.n_words.sum()
+
+
+def test_results_replace_input_columns_of_their_names(spark):
+    made_up = (1, "a@example.org", "en", "http://example.net/es/")
+    rows = local_frame(spark, [made_up], "doc_id long, text string, lang string, url string")
+    operators = [
+        find_personal_data,
+        partial(identify_languages, model=fit_languages(rows)),
+        partial(judge_urls, rules=local_frame(spark, queries.URL_RULES, RULE_SCHEMA)),
+        partial(count_tokens, counter=PieceCounter([b" a"])),
+        lambda docs: find_contamination(docs, rows.withColumnRenamed("doc_id", "item_id")),
+    ]
+    for operator in operators:
+        assert_results_replace_their_namesakes(operator, rows)
+
+
 def test_near_duplicates(spark, folder):
     found = result(queries.near_duplicates, spark, folder)
     assert list(found.itertuples(index=False)) == all_pairs_grouping(list(table(folder, "documents").text), 3, 85)
@@ -121,6 +156,33 @@ def test_each_stage_does_its_part_and_the_files_keep_the_training_order(spark, p
     assert [row.doc_id for row in encode(spark, materialize(mixed), root).sort("start").collect()] == order
 
 
+def written_order(spark, docs, root) -> list:
+    return [row.doc_id for row in corpus_pipeline.encode(spark, docs, root).sort("start").collect()]
+
+
+def test_stages_chain_unstored_over_repeated_rows_ties_and_a_very_long_text(spark, planted):
+    root, rng = planted[0], random.Random(1)
+    texts = [text_of_class(False, rng) for _ in range(60)] + [" ".join(prose(rng, 300_000))] * 2
+    # The sources b and e have one weight and one document each, which therefore come to the same positions.
+    rows = [(doc_id, text, "a" if doc_id > 3 else "bcde"[doc_id]) for doc_id, text in enumerate(texts)]
+    docs = local_frame(spark, rows * 2, DOCUMENTS)
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, root)
+    assert sorted(row.doc_id for row in docs.collect()) == list(range(61))
+
+    mixed = corpus_pipeline.mix(spark, docs, root, with_order=True)
+    order, bare = [row.doc_id for row in mixed.collect()], mixed.drop(corpus_pipeline.ORDER)
+    assert len(set(order)) > 30 and order != sorted(order)
+    for kept in (bare, materialize(bare).repartition(5), mixed.repartition(5)):
+        assert written_order(spark, kept, root) == order
+
+
+def test_stored_order_goes_by_the_numbers_of_the_files(spark, tmp_path):
+    for doc_id, part in enumerate([9, 10_001, 100_000]):
+        pd.DataFrame({"doc_id": [-doc_id], "text": "ba"}).to_parquet(tmp_path / f"part-{part:05d}-x-c000.parquet")
+    assert written_order(spark, spark.read.parquet(str(tmp_path)), "") == [0, -1, -2]
+
+
 def test_run_leaves_files_that_decode_to_the_texts(spark, folder, tmp_path):
     n_rows = corpus_pipeline.run(spark, str(folder), str(tmp_path)).count()
     tokenizer, texts = Tokenizer.from_file(queries.tokenizer_file(queries.TOKENIZER)), table(folder, "documents").text

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
+import numpy as np
 import pytest
 
 from secweave.llm import language
@@ -75,3 +77,22 @@ def test_oversized_model_is_refused_rather_than_cut(spark, monkeypatch):
     monkeypatch.setattr(language, "MAX_MODEL_BYTES", 1 << 20)
     with pytest.raises(ValueError, match="too many values"):
         fit_languages(local_frame(spark, [("a", "x"), ("b", "y")], "lang string, text string"))
+
+
+def test_mixture_is_the_best_of_all_shares_on_a_grid(spark, model):
+    def likelihoods(word: str) -> np.ndarray:
+        spelt, longest = f" {word} ".encode(), language.LONGEST_NGRAM
+        ngrams = (spelt[start : start + n] for n in range(1, longest + 1) for start in range(len(spelt) - n + 1))
+        features = [int.from_bytes(ngram) * 0x9E3779B1 % 2**32 >> 32 - language.FEATURE_BITS for ngram in ngrams]
+        scores = model.log_probabilities[:, features].sum(axis=1) / longest
+        return np.exp(scores - scores.max()) + language.LEAST_RELATIVE_LIKELIHOOD
+
+    rng = random.Random(11)
+    parts = ([written_in(name, rng.choice([0, 1, 25, 60]), rng) for name in SYLLABLES] for _ in range(30))
+    texts = [" ".join([*own, "en"]) for own in parts]
+    grid = np.array([(*two, 100 - sum(two)) for two in product(range(101), repeat=2) if sum(two) <= 100]) / 100
+    for text, found in zip(texts, by_id(identify_languages(documents(spark, texts), model), "languages"), strict=True):
+        words = np.array([likelihoods(word) for word in text.split()])
+        penalty = np.log1p(len(words)) / 2 + 0.05 * len(words)
+        best = grid[np.argmax(np.log(grid @ words.T).sum(axis=1) - penalty * np.count_nonzero(grid, axis=1))]
+        assert [found.get(name, 0) for name in model.languages] == pytest.approx(best, abs=0.02)

@@ -6,11 +6,12 @@ import random
 from collections import Counter
 from itertools import accumulate
 
+import numpy as np
 import pytest
 
 from secweave.llm.mixing import mix_sources, ramped_schedules
 from secweave.session import local_frame
-from tests.llm.corpus import assert_clutter_survives, cluttered
+from tests.llm.corpus import assert_clutter_survives, cluttered, spark_hash
 from tests.support import bag
 
 DOCUMENTS = "doc_id long, source string, text string"
@@ -72,3 +73,26 @@ def test_odd_rows_and_schedules(spark):
 def test_corpus_without_words_gives_an_empty_mix(spark, sizes):
     docs = corpus(spark, sizes)
     assert mix_sources(docs, ramped_schedules(docs, (5, 2, 1))).documents().isEmpty()
+
+
+def test_positions_equal_those_of_queues_served_in_small_steps_of_time(spark, many_partitions):
+    rng, times = random.Random(9), np.linspace(0, 1, 200_001)
+    sizes = {source: [rng.randint(1, 30) for _ in range(n_docs)] for source, n_docs in {"a": 40, "b": 90}.items()}
+    weights, docs = {"a": [1.0, 9.0, 2.0], "b": [4.0, 0.5]}, corpus(spark, sizes)
+    demand = {source: np.interp(times, np.linspace(0, 1, len(own)), own).cumsum() for source, own in weights.items()}
+    words_per_demand = sum(map(sum, sizes.values())) / sum(own[-1] for own in demand.values())
+
+    def place_in_queue(row) -> int:
+        no, seed = bytes(4), bytes(4)
+        return spark_hash(row.doc_id, spark_hash(no, row.source.encode(), row.text.encode()), seed)
+
+    rows, served = sorted(docs.collect(), key=place_in_queue), Counter()
+    expected = {row.doc_id: [] for row in rows}
+    for row in rows * 3:
+        size, wanted = len(row.text.split()), demand[row.source] * words_per_demand
+        if served[row.source] + size / 2 < wanted[-1]:
+            expected[row.doc_id].append(times[np.searchsorted(wanted, served[row.source] + size / 2)])
+        served[row.source] += size
+    for row in mix_sources(docs, schedules(spark, weights)).plan.collect():
+        assert row.positions == pytest.approx(expected.pop(row.doc_id), abs=1e-3)
+    assert not expected

@@ -69,7 +69,7 @@ def test_small_trie_worked_out_by_hand(spark):
     assert bag(trie.ends) == bag([(1, 1, 0), (9, 2, 1), (2, 2, 2), (4, 4, 2), (7, 4, 2)])
 
 
-def test_trie_equals_the_listing_with_a_hot_conversation_and_several_merging_passes(spark, either_plan, many_partitions):
+def test_trie_equals_the_listing_with_a_hot_conversation_and_several_passes(spark, either_plan, many_partitions):
     rng = random.Random(1)
     conversations = {conv_id: rng.choices(SAYINGS, k=rng.randint(0, 6)) for conv_id in range(-200, 1300)}
     conversations |= dict.fromkeys(range(-200, 1300, 3), SAYINGS[:3])
@@ -80,8 +80,8 @@ def test_trie_equals_the_listing_with_a_hot_conversation_and_several_merging_pas
 
 
 def test_nulls_ties_repeats_and_other_columns(spark):
-    rows = [(1, None, None, "first"), (1, -5, "user", None), (2, 3, "", "first"), (2, 4, "user", ""), (None, 0, "a", "b")]
-    rows += [(3, 0, "user", "again"), (3, 0, "user", "again")]
+    rows = [(1, None, None, "first"), (1, -5, "user", None), (2, 3, "", "first"), (2, 4, "user", "")]
+    rows += [(None, 0, "a", "b"), (3, 0, "user", "again"), (3, 0, "user", "again")]
     tied = [(conv_id, 0, "user", text) for conv_id, texts in {4: "xy", 5: "yx"}.items() for text in texts]
     turns = cluttered(local_frame(spark, rows + tied, TURNS)).withColumns({"depth": F.lit(9), "turn_key": F.lit(9)})
     opening, either_order = [("", "first"), ("user", "")], [("user", "x"), ("user", "y")]
@@ -90,7 +90,8 @@ def test_nulls_ties_repeats_and_other_columns(spark):
 
 
 def test_turns_can_be_weighed_in_tokens(spark):
-    trie = trie_of(spark, dict.fromkeys(range(3), [("user", "one two three four")]), weight=F.size(F.split("text", " ")))
+    conversations = dict.fromkeys(range(3), [("user", "one two three four")])
+    trie = trie_of(spark, conversations, weight=F.size(F.split("text", " ")))
     assert bag(trie.nodes, "depth", "saved_tokens") == bag([(0, 8), (1, 8)])
 
 
