@@ -14,7 +14,7 @@ which expressions they know.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -52,6 +52,8 @@ NEUTRAL_WORDS = 10
 RARE_WORD, TEXT_BOUNDARY = 0, 1
 WORD_MASK = (1 << 32) - 1
 
+_COUNTS = [f"{name}_{measure}" for measure in ("uses", "texts") for name in CLASSES]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -101,45 +103,13 @@ class StoredToxicityModel:
 type Model = ToxicityModel | StoredToxicityModel
 
 
-def count_expressions(examples: DataFrame, n_folds: int) -> DataFrame:
-    """Every word and pair of the examples (`text`, `is_toxic`, `fold`), with its uses and texts by fold and class."""
-    n_cells = n_folds * len(CLASSES)
-
-    def count_chunk(batch: pa.RecordBatch) -> Iterator[Columns]:
-        pairs, sizes = _word_pairs(batch["text"])
-        text = owners(sizes)
-        cells = (2 * batch["fold"].to_numpy() + batch["is_toxic"].to_numpy(zero_copy_only=False))[text]
-        for expressions in (pairs, pairs & WORD_MASK):
-            codes, distinct = pd.factorize(expressions)
-            codes, in_cell = pd.factorize(codes * n_cells + cells)
-            yield {
-                "expression": distinct[in_cell // n_cells],
-                "cell": in_cell % n_cells,
-                "uses": np.bincount(codes),
-                "texts": np.bincount(pd.unique(codes * len(sizes) + text) // len(sizes)),
-            }
-
-    fields = "expression long, cell long, uses long, texts long"
-    sums = (
-        F.sum(F.when(F.col("cell") == 2 * fold + label, F.col(measure)).otherwise(0)).alias(f"{name}_{measure}_{fold}")
-        for measure in ("uses", "texts")
-        for fold in range(n_folds)
-        for label, name in enumerate(CLASSES)
-    )
-    # The chunks' counts are shuffled as they are, which is narrower than after a further partial sum.
-    counted = per_chunk(examples, count_chunk, fields, 2 * CHUNK_BYTES).repartition("expression")
-    return materialize(counted.groupBy("expression").agg(*sums))
-
-
-def estimate(counts: DataFrame, folds: Collection[int], max_broadcast: int) -> Model:
-    """The models of some folds of `count_expressions`. With more than `max_broadcast` expressions they stay a table."""
-    summed = (f"{' + '.join(f'{each}_{fold}' for fold in folds)} AS {each}" for each in _both("uses") + _both("texts"))
-    seen = counts.selectExpr("expression", *summed).withColumn("uses", _sum_of("uses")).where(F.col("uses") > 0)
-    known, n_known = materialize_counting(_pooled(seen))
+def estimate(examples: DataFrame, max_broadcast: int) -> Model:
+    """The models of some examples (`text`, `is_toxic`). Beyond `max_broadcast` expressions they stay a table."""
+    known, n_known = materialize_counting(_pooled(_count(examples)))
     words, priors = _shrunk_words(known.where(~_is_pair()))
     pairs = materialize(_shrunk_pairs(known.where(_is_pair()), words, priors))
-    words = materialize(_with_backoff(_with_continuation(words), pairs))
-    return _collected(words, pairs) if n_known <= max_broadcast else _stored(words, pairs, max_broadcast)
+    words = _with_backoff(_with_continuation(words), pairs)
+    return _collected(words, pairs) if n_known <= max_broadcast else _stored(materialize(words), pairs, max_broadcast)
 
 
 def with_margin(docs: DataFrame, model: Model, name: str) -> DataFrame:
@@ -212,21 +182,47 @@ def _less_discount(count: Column | str) -> Column:
     return F.greatest(as_column(count) - DISCOUNT, F.lit(0.0))
 
 
-def _pooled(seen: DataFrame) -> DataFrame:
+def _count(examples: DataFrame) -> DataFrame:
+    """Every word and every pair as an `expression`, with its uses and its texts in each class."""
+
+    def count_chunk(batch: pa.RecordBatch) -> Iterator[Columns]:
+        pairs, sizes = _word_pairs(batch["text"])
+        text, is_toxic = owners(sizes), batch["is_toxic"].to_numpy(zero_copy_only=False)
+        for expressions in (pairs, pairs & WORD_MASK):
+            # In sorted order, the shuffle compresses better.
+            codes, distinct = pd.factorize(expressions, sort=True)
+            found, found_in = np.divmod(pd.unique(codes * len(sizes) + text), len(sizes))
+            cells = (2 * codes + is_toxic[text], 2 * found + is_toxic[found_in])
+            uses, texts = (np.bincount(each, minlength=2 * len(distinct)).reshape(-1, 2).T for each in cells)
+            yield {"expression": distinct, **dict(zip(_COUNTS, [*uses, *texts]))}
+
+    fields = ", ".join(f"{name} long" for name in ("expression", *_COUNTS))
+    return _totals("expression", per_chunk(examples, count_chunk, fields, 2 * CHUNK_BYTES))
+
+
+def _pooled(counts: DataFrame) -> DataFrame:
     """The known pairs, the known words and the rare word, which pools all others.
 
-    Every distinct pair, known or not, is one of its word's `contexts`: Kneser-Ney's continuation count.
+    Every distinct pair, known or not, is one of its word's `contexts`: Kneser-Ney's continuation count. That is all
+    that is kept of the rare pairs, which are most.
     """
     is_known = (_sum_of("texts") >= LEAST_TEXTS) | (F.col("toxic_texts") >= LEAST_TOXIC_TEXTS)
-    in_class = ((F.col(f"{name}_uses") > 0).cast("long").alias(f"{name}_contexts") for name in CLASSES)
-    word = F.col("expression").bitwiseAND(WORD_MASK).alias("expression")
-    contexts = seen.where(_is_pair()).select(word, F.lit(1).alias("contexts"), *in_class)
-    words = _totals("expression", seen.where(~_is_pair()), contexts)
+    expression, is_rare_pair = F.col("expression"), _is_pair() & ~is_known
+    word = expression.bitwiseAND(WORD_MASK).alias("expression")
+    seen_in = {"contexts": F.lit(True), **{f"{name}_contexts": F.col(f"{name}_uses") > 0 for name in CLASSES}}
+    under_word = counts.select(
+        F.when(is_rare_pair, word).otherwise(expression).alias("expression"),
+        *(F.when(~is_rare_pair, F.col(name)).alias(name) for name in _COUNTS),
+        *((_is_pair() & is_seen).cast("long").alias(name) for name, is_seen in seen_in.items()),
+    )
+    reduced = materialize(_totals("expression", under_word))
+
+    pairs = reduced.where(_is_pair())
+    words = _totals("expression", reduced.where(~_is_pair()), pairs.select(word, *seen_in))
     # One more rare word, seen in both classes, keeps every probability above zero.
-    unseen = {**dict.fromkeys(words.columns, 1), "expression": RARE_WORD, "uses": len(CLASSES)}
-    pooled = words.withColumn("expression", F.when(is_known, F.col("expression")).otherwise(RARE_WORD))
-    pooled = _totals("expression", pooled, local_frame(seen.sparkSession, [unseen.values()], words.schema))
-    return pooled.unionByName(seen.where(_is_pair() & is_known), allowMissingColumns=True)
+    unseen = local_frame(counts.sparkSession, [[RARE_WORD, *[1] * (len(words.columns) - 1)]], words.schema)
+    pooled = words.withColumn("expression", F.when(is_known, expression).otherwise(RARE_WORD))
+    return _totals("expression", pooled, unseen).unionByName(pairs).withColumn("uses", _sum_of("uses"))
 
 
 def _trust(expected: dict[str, Column | float]) -> Column:

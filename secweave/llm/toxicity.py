@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secweave.llm.frames import one_row_per_key, private_name, text_of
-from secweave.llm.kneser_ney import Model, count_expressions, estimate, with_margin
+from secweave.llm.kneser_ney import Model, estimate, with_margin
 from secweave.llm.near_duplicates import Similarity
 from secweave.llm.superminhash import Banding, numbered_shingles, sign
 from secweave.llm.tasks import chunks, supply_package, well_formed
@@ -30,7 +30,8 @@ THRESHOLD = 0.7
 # The most expressions that are broadcast to score texts. At 24 to 40 bytes each, that is 160 MB at most.
 MAX_BROADCAST = 4_000_000
 
-# Each example is scored, for the calibration, by models of the examples in the other folds.
+# The calibration takes so many examples at most, and scores each by models of those in the other folds.
+MAX_CALIBRATION_EXAMPLES = 6000
 FOLDS = 3
 
 # Margins are compressed beyond this many nats per word before they are calibrated.
@@ -41,7 +42,11 @@ COPY_SIMILARITY, COPY_BANDING = Similarity(shingle_words=3, threshold=0.6), Band
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_broadcast: int = MAX_BROADCAST
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    max_broadcast: int = MAX_BROADCAST,
+    max_calibration_examples: int = MAX_CALIBRATION_EXAMPLES,
 ) -> Model:
     """Learn from the whole texts of the documents that `labels` (`doc_id`, `toxic`) marks 0 or 1.
 
@@ -49,16 +54,16 @@ def fit_toxicity(
     ignored, and an id with both labels is toxic. An example is left out as a copy only if its three-word shingles
     have a Jaccard similarity of 0.6 or more with those of a smaller id of its class. With examples of one class
     or none, every text gets the same score. A model of more than `max_broadcast` expressions stays a table,
-    and gives the same scores.
+    and gives the same scores. The two numbers of the calibration are fitted on `max_calibration_examples` at most.
     """
+    examples = _independent_examples(docs, _bounded_labels(labels, max_examples))
+    drawn = _bounded_labels(examples.select("doc_id", F.col("is_toxic").alias("toxic")), max_calibration_examples)
+    sample = materialize(examples.join(F.broadcast(drawn), "doc_id", "left_semi"))
     fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS))
-    examples = _independent_examples(docs, _bounded_labels(labels, max_examples)).withColumn("fold", fold)
-    counts, folds = count_expressions(examples, FOLDS), set(range(FOLDS))
-    learned_from = [folds, *(folds - {held_out} for held_out in range(FOLDS))]
-    fits = [partial(estimate, counts, sorted(each), max_broadcast) for each in learned_from]
-    model, *cross_fitted = run_concurrently(docs.sparkSession, fits)
+    fits = [partial(estimate, sample.where(fold != held_out), max_broadcast) for held_out in range(FOLDS)]
+    model, *cross_fitted = run_concurrently(docs.sparkSession, [partial(estimate, examples, max_broadcast), *fits])
 
-    margins = (with_margin(examples.where(fold == number), each, "margin") for number, each in enumerate(cross_fitted))
+    margins = (with_margin(sample.where(fold == number), each, "margin") for number, each in enumerate(cross_fitted))
     rounded = F.round(_compressed(F.col("margin")), 2).alias("margin")
     histogram = union_tiers(*margins).groupBy(rounded, "is_toxic").count()
     slope, intercept = _calibrate(np.array(sorted(histogram.collect()), float).reshape(-1, 3))
