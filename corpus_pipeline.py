@@ -11,7 +11,6 @@ and documents with one training position are ordered by id, then content.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from secweave.llm.decontamination import drop_contaminated
 from secweave.llm.mixing import mix_sources, ramped_schedules
