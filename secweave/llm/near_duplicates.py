@@ -15,17 +15,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from secweave.llm.frames import one_row_per_key, split_by_keys, text_of
 from secweave.llm.superminhash import Banding, hashed_shingles, numbered_shingles, sign
 from secweave.llm.tasks import Columns, per_text
-from secweave.llm.words import offsets
+from secweave.llm.words import offsets, owners, run_totals
 from secweave.operators.components import connected_components
 from secweave.operators.lookups import lookup
 from secweave.sources.scratch import materialize, materialize_counting
@@ -37,6 +38,9 @@ BLOCK_BYTES = 4 << 20
 # So many blocks of unconnected documents in a bucket are cheaper to compare than to filter.
 FEW_BLOCKS = 4
 
+# The counts of so many shingles, the most frequent, are sent to the tasks. All others rank as equally rare.
+MAX_RANKED_SHINGLES = 2_000_000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -160,8 +164,9 @@ def _seats_across_blocks(placed: DataFrame, links: DataFrame, contents: DataFram
     meetings = _meetings(lookup(cells, crowded, "bucket", "left_anti"))
     if any_crowded:
         crowding = lookup(cells, crowded, "bucket", "left_semi").select(F.explode("ids").alias("doc_id")).distinct()
-        rarest = _rarest_shingles(lookup(contents, crowding, "doc_id", "left_semi"), similarity)
-        postings = materialize(lookup(rarest, members.drop("buckets"), "doc_id", "inner", stored=True))
+        rarest = _rarest_shingles(materialize(lookup(contents, crowding, "doc_id", "left_semi")), similarity)
+        described = lookup(rarest, members.drop("buckets"), "doc_id", "inner", stored=True)
+        postings = described.select("*", F.inline(F.arrays_zip("shingles", "rooms")).alias("bucket", "room"))
         meetings = meetings.union(_meetings(_unsettled_cells(postings)))
 
     sides = meetings.select(F.stack(F.lit(2), "block", "other_block", "ids", "other_block", "block", "other_ids"))
@@ -174,21 +179,21 @@ def _unsettled_cells(postings: DataFrame) -> DataFrame:
 
     A cell `is_stranger` unless it has only documents of one large label, the same one throughout the bucket.
     """
-    is_open = (F.min("label") < F.max("label")) & (F.min("compared_in") < F.max("compared_in"))
-    is_open &= F.min("size") <= F.max("room")
-    unsettled = postings.groupBy("bucket").agg(F.min("crowd").alias("main"), is_open.alias("is_open")).where("is_open")
-    only_label = F.when(F.min("label") == F.max("label"), F.min("label"))
-    return materialize(
-        lookup(postings, unsettled, "bucket", "inner")
-        .groupBy("bucket", "block")
-        .agg(
+    cells = materialize(
+        postings.groupBy("bucket", "block").agg(
             F.collect_set("doc_id").alias("ids"),
-            only_label.alias("only_label"),
-            F.min("size").alias("size"),
+            *(F.min(name).alias(name) for name in ("label", "compared_in", "size", "crowd")),
+            *(F.max(name).alias(f"last_{name}") for name in ("label", "compared_in")),
             F.max("room").alias("room"),
-            F.coalesce(only_label != F.min("main"), F.lit(True)).alias("is_stranger"),
         )
     )
+    is_open = (F.min("label") < F.max("last_label")) & (F.min("compared_in") < F.max("last_compared_in"))
+    is_open &= F.min("size") <= F.max("room")
+    unsettled = cells.groupBy("bucket").agg(F.min("crowd").alias("main"), is_open.alias("is_open")).where("is_open")
+    only_label = F.when(F.col("label") == F.col("last_label"), F.col("label")).alias("only_label")
+    is_stranger = F.coalesce(only_label != F.col("main"), F.lit(True)).alias("is_stranger")
+    described = lookup(cells, unsettled, "bucket", "inner")
+    return materialize(described.select("bucket", "block", "ids", "size", "room", only_label, is_stranger))
 
 
 def _meetings(cells: DataFrame) -> DataFrame:
@@ -209,24 +214,45 @@ def _meetings(cells: DataFrame) -> DataFrame:
 
 
 def _rarest_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document's shingles, as `bucket`, that can be the rarest one which it has in common with a similar one.
+    """Each document's `size`, and its `shingles` that can be the rarest which it has in common with a similar one.
 
-    All that two documents share is their rarest common shingle and some of the more frequent ones. So each shingle
-    leaves `room` only for partners up to some size, and the frequent ones for none (Xiao et al., 2008).
+    All that two documents share is their rarest common shingle and some of the more frequent ones. So a shingle leaves
+    room only for partners up to some size, in `rooms`, and the frequent ones for none (Xiao et al., 2008). That holds
+    in any order which all documents follow; the counts only make it a good one.
     """
+    spark, ratio = docs.sparkSession, float(similarity.ratio)
 
-    def describe(texts: pa.Array) -> Columns:
+    def list_all(texts: pa.Array) -> Columns:
         return {"shingles": [each.view(np.int64) for each in hashed_shingles(texts, similarity.shingle_words)]}
 
-    shingles = per_text(docs.sparkSession, describe, "shingles array<long>")["shingles"]
-    sets = materialize(docs.select("doc_id", F.xxhash64("text").alias("version"), shingles.alias("shingles")))
-    postings = sets.select("doc_id", "version", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket"))
-    shared = materialize(postings.groupBy("bucket").count().where(F.col("count") > 1))
-    most_in_common = F.row_number().over(Window.partitionBy("doc_id", "version").orderBy(F.desc("count"), "bucket"))
-    # Sizes are whole numbers, so half a shingle of slack absorbs any rounding and admits next to nothing.
-    room = most_in_common * float(1 + 1 / similarity.ratio) - F.col("size") + 0.5
-    ranked = lookup(postings, shared, "bucket", "inner").select("doc_id", "bucket", "size", room.alias("room"))
-    return materialize(ranked.where(F.col("room") >= float(similarity.ratio) * F.col("size")))
+    listed = docs.select(F.explode(per_text(spark, list_all, "shingles array<long>")["shingles"]).alias("shingle"))
+    shared = spark.sparkContext.broadcast(_most_frequent(listed))
+
+    def list_rarest(texts: pa.Array) -> Columns:
+        (frequent, counts), sets = shared.value, list_all(texts)["shingles"]
+        sizes, shingles = np.array([len(each) for each in sets]), np.concatenate(sets)
+        text, places = owners(sizes), np.searchsorted(frequent, shingles)
+        shingles = shingles[np.lexsort((np.where(frequent[places] == shingles, counts[places], 0), text))]
+        most_in_common = offsets(sizes)[text + 1] - np.arange(len(shingles))
+        # Sizes are whole numbers, so half a shingle of slack absorbs any rounding and admits next to nothing.
+        rooms = most_in_common * (1 + 1 / ratio) - sizes[text] + 0.5
+        fits = rooms >= ratio * sizes[text]
+        lists = partial(pa.ListArray.from_arrays, offsets(run_totals(fits, sizes)))
+        return {"size": sizes, "shingles": lists(shingles[fits]), "rooms": lists(rooms[fits])}
+
+    rarest = per_text(spark, list_rarest, "size long, shingles array<long>, rooms array<double>")
+    return materialize(docs.select("doc_id", rarest.alias("rarest")).select("doc_id", "rarest.*"))
+
+
+def _most_frequent(listed: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent values of `shingle` in ascending order, closed by the greatest possible; and their counts."""
+    counts = materialize(listed.groupBy("shingle").count().where(F.col("count") > 1))
+    least, n_ranked = 2**62, 0
+    for magnitude, n_shingles in sorted(counts.groupBy(F.floor(F.log2("count"))).count().collect(), reverse=True):
+        if (n_ranked := n_ranked + n_shingles) <= MAX_RANKED_SHINGLES:
+            least = 2**magnitude
+    shingles, counts = counts.where(F.col("count") >= least).toArrow().sort_by("shingle").columns
+    return np.append(shingles, np.iinfo(np.int64).max), np.append(counts, 0)
 
 
 def _compare(seats: DataFrame, similarity: Similarity) -> DataFrame:

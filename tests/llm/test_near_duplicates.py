@@ -118,7 +118,9 @@ def test_pages_of_one_template_take_linear_work_and_lose_no_link(spark, monkeypa
     assert 0 < seated[1] < 2.5 * seated[0] and seated[1] <= 2 * len(copies)
 
 
-def test_filter_by_rare_shingles_loses_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("n_ranked", [0, near_duplicates.MAX_RANKED_SHINGLES])
+def test_filter_by_rare_shingles_loses_no_link(spark, monkeypatch, n_ranked):
+    monkeypatch.setattr(near_duplicates, "MAX_RANKED_SHINGLES", n_ranked)
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 2)
     monkeypatch.setattr(near_duplicates, "FEW_BLOCKS", 0)
     texts = families(random.Random(6))
