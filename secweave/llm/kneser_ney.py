@@ -293,15 +293,22 @@ def _with_continuation(words: DataFrame) -> DataFrame:
 
 def _arrays(table: DataFrame, *groups: list[str]) -> list[np.ndarray]:
     """The sorted expressions, and a matrix in their order for each group of columns."""
-    rows = table.select("expression", *(name for group in groups for name in group)).toArrow().sort_by("expression")
-    return [rows["expression"].to_numpy(), *(np.column_stack([rows[name] for name in group]) for group in groups)]
+    rows = table.select("expression", *(name for group in groups for name in group)).toArrow()
+    order = np.argsort(keys := _values(rows["expression"]))
+    return [keys[order], *(np.column_stack([_values(rows[name])[order] for name in group]) for group in groups)]
+
+
+def _values(column: pa.ChunkedArray) -> np.ndarray:
+    """Joined by NumPy, as Arrow's allocator would hold on to the memory afterwards."""
+    return np.concatenate([np.empty(0, column.type.to_pandas_dtype()), *(chunk.to_numpy() for chunk in column.chunks)])
 
 
 def _collected(words: DataFrame, pairs: DataFrame) -> ToxicityModel:
     word_keys, continuation, backoff, totals = _arrays(words, _both("continuation"), _both("backoff"), _both("total"))
-    pair_keys, kept = _arrays(pairs, _both("kept"))
-    discounted = np.vstack([np.zeros(len(CLASSES)), kept / totals[_find(word_keys, pair_keys >> 32)]])
-    return ToxicityModel(word_keys, continuation, backoff, np.append(RARE_WORD, pair_keys), discounted)
+    no_pair = local_frame(pairs.sparkSession, [(RARE_WORD, 0.0, 0.0)], "expression long, ordinary double, toxic double")
+    pair_keys, discounted = _arrays(pairs.select("expression", *_both("kept")).union(no_pair), _both("kept"))
+    discounted /= totals[np.searchsorted(word_keys, pair_keys >> 32)]
+    return ToxicityModel(word_keys, continuation, backoff, pair_keys, discounted)
 
 
 def _stored(words: DataFrame, pairs: DataFrame, max_broadcast: int) -> StoredToxicityModel:

@@ -7,7 +7,6 @@ score. That calibration uses only margins of models that have not seen the examp
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +19,8 @@ from secweave.llm.kneser_ney import Model, estimate, with_margin
 from secweave.llm.near_duplicates import Similarity
 from secweave.llm.superminhash import Banding, numbered_shingles, sign
 from secweave.llm.tasks import chunks, supply_package, well_formed
-from secweave.operators.lookups import lookup, union_tiers
-from secweave.session import run_concurrently
-from secweave.sources.scratch import Passes, materialize, materialize_counting
+from secweave.operators.lookups import lookup
+from secweave.sources.scratch import Passes, materialize, materialize_counting, scratch_scope
 
 MAX_EXAMPLES = 2_000_000
 THRESHOLD = 0.7
@@ -58,16 +56,10 @@ def fit_toxicity(
     """
     examples = _independent_examples(docs, _bounded_labels(labels, max_examples))
     drawn = _bounded_labels(examples.select("doc_id", F.col("is_toxic").alias("toxic")), max_calibration_examples)
-    sample = materialize(examples.join(F.broadcast(drawn), "doc_id", "left_semi"))
-    fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS))
-    fits = [partial(estimate, sample.where(fold != held_out), max_broadcast) for held_out in range(FOLDS)]
-    model, *cross_fitted = run_concurrently(docs.sparkSession, [partial(estimate, examples, max_broadcast), *fits])
-
-    margins = (with_margin(sample.where(fold == number), each, "margin") for number, each in enumerate(cross_fitted))
-    rounded = F.round(_compressed(F.col("margin")), 2).alias("margin")
-    histogram = union_tiers(*margins).groupBy(rounded, "is_toxic").count()
-    slope, intercept = _calibrate(np.array(sorted(histogram.collect()), float).reshape(-1, 3))
-    return replace(model, slope=slope, intercept=intercept)
+    with scratch_scope():
+        sample = materialize(examples.join(F.broadcast(drawn), "doc_id", "left_semi"))
+        slope, intercept = _calibrate(_cross_fitted_margins(sample, max_broadcast))
+    return replace(estimate(examples, max_broadcast), slope=slope, intercept=intercept)
 
 
 def score_toxicity(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
@@ -95,6 +87,16 @@ def _score(margin: Column, model: Model) -> Column:
     return 1 / (1 + F.exp(-model.intercept - model.slope * _compressed(margin)))
 
 
+def _cross_fitted_margins(examples: DataFrame, max_broadcast: int) -> np.ndarray:
+    """Rows of (compressed margin, label, count), each example's margin being that of models of the other folds."""
+    fold, histogram = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)), []
+    for held_out in range(FOLDS):
+        model = estimate(examples.where(fold != held_out), max_broadcast)
+        scored = with_margin(examples.where(fold == held_out), model, "margin")
+        histogram += scored.groupBy(F.round(_compressed(F.col("margin")), 2), "is_toxic").count().collect()
+    return np.array(sorted(histogram), float).reshape(-1, 3)
+
+
 def _bounded_labels(labels: DataFrame, max_examples: int) -> DataFrame:
     known = labels.select("doc_id", F.col("toxic").cast("boolean").alias("is_toxic")).dropna()
     distinct, n_labels = materialize_counting(known.groupBy("doc_id").agg(F.max("is_toxic").alias("is_toxic")))
