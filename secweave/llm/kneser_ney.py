@@ -8,8 +8,8 @@ towards the shared count:
 
 The trust rises smoothly from near 0 to 1 with the evidence that the classes use the expression differently.
 
-The models are estimated in Spark. Their size decides how texts are scored, by broadcast or by a join, and never
-which expressions they know.
+The models are estimated in Spark, those of several sets of examples by the same jobs. Their size decides how texts
+are scored, by broadcast or by a join, and never which expressions they know.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ from secweave.llm.tasks import CHUNK_BYTES, Columns, per_chunk, per_text
 from secweave.llm.words import Words, offsets, owners, run_totals
 from secweave.operators.lookups import lookup
 from secweave.session import local_frame
-from secweave.sources.scratch import materialize, materialize_counting
+from secweave.sources.scratch import Passes, materialize
 
 CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
@@ -52,6 +53,7 @@ NEUTRAL_WORDS = 10
 RARE_WORD, TEXT_BOUNDARY = 0, 1
 WORD_MASK = (1 << 32) - 1
 
+_KEY = ["model", "expression"]
 _COUNTS = [f"{name}_{measure}" for measure in ("uses", "texts") for name in CLASSES]
 
 
@@ -103,13 +105,25 @@ class StoredToxicityModel:
 type Model = ToxicityModel | StoredToxicityModel
 
 
-def estimate(examples: DataFrame, max_broadcast: int) -> Model:
-    """The models of some examples (`text`, `is_toxic`). Beyond `max_broadcast` expressions they stay a table."""
-    known, n_known = materialize_counting(_pooled(_count(examples)))
-    words, priors = _shrunk_words(known.where(~_is_pair()))
-    pairs = materialize(_shrunk_pairs(known.where(_is_pair()), words, priors))
-    words = _with_backoff(_with_continuation(words), pairs)
-    return _collected(words, pairs) if n_known <= max_broadcast else _stored(materialize(words), pairs, max_broadcast)
+class Estimates:
+    """Several models in scratch space, each of the examples (`text`, `is_toxic`) that have its number as `model`.
+
+    The numbers run from 0. The models share their Spark jobs, but no count, and one without examples knows no word.
+    """
+
+    def __init__(self, examples: DataFrame, n_models: int):
+        in_model = (F.col("model") == number for number in range(n_models))
+        known, *self._sizes = Passes().store_counting(_pooled(_count(examples), n_models), *in_model)
+        words, priors = _shrunk_words(known.where(~_is_pair()))
+        self._pairs = materialize(_shrunk_pairs(known.where(_is_pair()), words, priors))
+        self._words = materialize(_with_backoff(_with_continuation(words), self._pairs))
+
+    def model(self, number: int, max_broadcast: int) -> Model:
+        """One of the models, ready to score texts. Beyond `max_broadcast` expressions it stays a table."""
+        words, pairs = (table.where(F.col("model") == number).drop("model") for table in (self._words, self._pairs))
+        if self._sizes[number] > max_broadcast:
+            return _stored(words, pairs, max_broadcast)
+        return _collected(words, pairs)
 
 
 def with_margin(docs: DataFrame, model: Model, name: str) -> DataFrame:
@@ -142,7 +156,7 @@ def _joined_margins(docs: DataFrame, model: StoredToxicityModel, name: str) -> D
     uses = weighed.select("digest", F.explode("others").alias("expression"))
     joined = lookup(uses, model.others, "expression", "inner").select("digest", F.col("weight").alias("gap"))
     # Copies of a text multiply its gap and its length alike.
-    totals = _totals("digest", weighed.drop("others"), joined)
+    totals = _totals(["digest"], weighed.drop("others"), joined)
     return totals.select("digest", (F.col("gap") / F.col("length")).alias(name))
 
 
@@ -154,10 +168,17 @@ def _word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.roll(sequence, 1) << 32 | sequence, words.counts + 1
 
 
-def _totals(key: str, *parts: DataFrame) -> DataFrame:
+def _totals(key: list[str], *parts: DataFrame) -> DataFrame:
     """The sum of every other column for each key. A part that lacks a column adds nothing to it."""
     rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
-    return rows.groupBy(key).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns if name != key))
+    return rows.groupBy(key).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns if name not in key))
+
+
+def _per_model(rows: DataFrame, *aggregates: Column) -> dict[str, Column]:
+    """Each aggregate by its name, as an expression that gives a row the value for its own model."""
+    totals = rows.groupBy("model").agg(*aggregates)
+    found = sorted(totals.collect())
+    return {name: F.get(F.lit([each[name] for each in found]), "model") for name in totals.columns[1:]}
 
 
 def _both(measure: str) -> list[str]:
@@ -183,9 +204,14 @@ def _less_discount(count: Column | str) -> Column:
 
 
 def _count(examples: DataFrame) -> DataFrame:
-    """Every word and every pair as an `expression`, with its uses and its texts in each class."""
+    """Every word and every pair of each `model` as an `expression`, with its uses and its texts in each class."""
 
     def count_chunk(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for model in pc.unique(batch["model"]):
+            for counted in count_texts(batch.filter(pc.equal(batch["model"], model))):
+                yield {"model": pa.repeat(model, len(counted["expression"])), **counted}
+
+    def count_texts(batch: pa.RecordBatch) -> Iterator[Columns]:
         pairs, sizes = _word_pairs(batch["text"])
         text, is_toxic = owners(sizes), batch["is_toxic"].to_numpy(zero_copy_only=False)
         for expressions in (pairs, pairs & WORD_MASK):
@@ -196,11 +222,11 @@ def _count(examples: DataFrame) -> DataFrame:
             uses, texts = (np.bincount(each, minlength=2 * len(distinct)).reshape(-1, 2).T for each in cells)
             yield {"expression": distinct, **dict(zip(_COUNTS, [*uses, *texts]))}
 
-    fields = ", ".join(f"{name} long" for name in ("expression", *_COUNTS))
-    return _totals("expression", per_chunk(examples, count_chunk, fields, 2 * CHUNK_BYTES))
+    fields = ", ".join(["model int", *(f"{name} long" for name in ("expression", *_COUNTS))])
+    return _totals(_KEY, per_chunk(examples, count_chunk, fields, 2 * CHUNK_BYTES))
 
 
-def _pooled(counts: DataFrame) -> DataFrame:
+def _pooled(counts: DataFrame, n_models: int) -> DataFrame:
     """The known pairs, the known words and the rare word, which pools all others.
 
     Every distinct pair, known or not, is one of its word's `contexts`: Kneser-Ney's continuation count. That is all
@@ -211,21 +237,23 @@ def _pooled(counts: DataFrame) -> DataFrame:
     word = expression.bitwiseAND(WORD_MASK).alias("expression")
     seen_in = {"contexts": F.lit(True), **{f"{name}_contexts": F.col(f"{name}_uses") > 0 for name in CLASSES}}
     under_word = counts.select(
+        "model",
         F.when(is_rare_pair, word).otherwise(expression).alias("expression"),
         *(F.when(~is_rare_pair, F.col(name)).alias(name) for name in _COUNTS),
         *((_is_pair() & is_seen).cast("long").alias(name) for name, is_seen in seen_in.items()),
     )
-    reduced = materialize(_totals("expression", under_word))
+    reduced = materialize(_totals(_KEY, under_word))
 
     pairs = reduced.where(_is_pair())
-    words = _totals("expression", reduced.where(~_is_pair()), pairs.select(word, *seen_in))
+    words = _totals(_KEY, reduced.where(~_is_pair()), pairs.select("model", word, *seen_in))
     # One more rare word, seen in both classes, keeps every probability above zero.
-    unseen = local_frame(counts.sparkSession, [[RARE_WORD, *[1] * (len(words.columns) - 1)]], words.schema)
+    once = [1] * (len(words.columns) - len(_KEY))
+    unseen = local_frame(counts.sparkSession, [[model, RARE_WORD, *once] for model in range(n_models)], words.schema)
     pooled = words.withColumn("expression", F.when(is_known, expression).otherwise(RARE_WORD))
-    return _totals("expression", pooled, unseen).unionByName(pairs).withColumn("uses", _sum_of("uses"))
+    return _totals(_KEY, pooled, unseen).unionByName(pairs).withColumn("uses", _sum_of("uses"))
 
 
-def _trust(expected: dict[str, Column | float]) -> Column:
+def _trust(expected: dict[str, Column]) -> Column:
     """The chance that an expression's texts are not divided between the classes as expected."""
     n_texts = _sum_of("texts")
     surprises = (F.col(f"{name}_texts") * F.log(F.col(f"{name}_texts") / n_texts / expected[name]) for name in CLASSES)
@@ -238,52 +266,53 @@ def _shrunk(own: Column, shared: Column | float) -> Column:
     return F.col("trust") * own + (1 - F.col("trust")) * shared
 
 
-def _shrunk_words(words: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+def _shrunk_words(words: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
     """Each word's shrunk `contexts`, `share` of texts and `scale` of uses by class; and the classes' own shares."""
     measures = {"texts": _sum_of("texts"), "uses": F.col("uses"), "contexts": F.col("contexts")}
     shares = ((F.sum(each) / F.sum(total)).alias(each) for name, total in measures.items() for each in _both(name))
-    priors, columns = words.agg(*shares).first().asDict(), {}
+    priors, columns = _per_model(words, *shares), {}
     for name in CLASSES:
         texts, uses, contexts = (f"{name}_{measure}" for measure in measures)
         columns[f"{name}_share"] = _shrunk(F.col(texts) / _sum_of("texts"), priors[texts])
         columns[f"{name}_scale"] = _shrunk(F.col(uses) / priors[uses] / F.col("uses"), 1.0)
         columns[contexts] = _shrunk(F.col(contexts) / priors[contexts], F.col("contexts"))
     trusted = words.withColumn("trust", _trust({name: priors[f"{name}_texts"] for name in CLASSES}))
-    return materialize(trusted.withColumns(columns).select("expression", "uses", "contexts", *columns)), priors
+    return materialize(trusted.withColumns(columns).select(*_KEY, "uses", "contexts", *columns)), priors
 
 
-def _shrunk_pairs(pairs: DataFrame, words: DataFrame, priors: dict[str, float]) -> DataFrame:
+def _shrunk_pairs(pairs: DataFrame, words: DataFrame, priors: dict[str, Column]) -> DataFrame:
     """Each pair's shrunk `count` in each class, and what is `kept` of it after the discount.
 
     A pair is expected to lean to a class as its word does, so only what it adds to that needs evidence.
     """
-    leanings = words.select(F.col("expression").alias("word"), *_both("share"), *_both("scale"))
-    rows = lookup(_with_halves(pairs), leanings, "word", stored=True)
+    leanings = words.select("model", F.col("expression").alias("word"), *_both("share"), *_both("scale"))
+    rows = lookup(_with_halves(pairs), leanings, ["model", "word"], stored=True)
     columns = {}
     for name in CLASSES:
         count = _shrunk(F.col(f"{name}_uses") / priors[f"{name}_uses"], F.col("uses") * F.col(f"{name}_scale"))
         columns |= {f"{name}_count": count, f"{name}_kept": _less_discount(count)}
     trusted = rows.withColumn("trust", _trust({name: F.col(f"{name}_share") for name in CLASSES}))
-    return trusted.withColumns(columns).select("expression", "uses", *columns)
+    return trusted.withColumns(columns).select(*_KEY, "uses", *columns)
 
 
 def _with_backoff(words: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each word with its `continuation` and, as a context, its `total` count and its `backoff` in each class."""
-    as_context = _with_halves(pairs).select("context", "uses", *_both("count"), *_both("kept"))
-    rows = _totals("expression", words, as_context.withColumnsRenamed({"context": "expression", "uses": "pair_uses"}))
+    as_context = _with_halves(pairs).select("model", "context", "uses", *_both("count"), *_both("kept"))
+    rows = _totals(_KEY, words, as_context.withColumnsRenamed({"context": "expression", "uses": "pair_uses"}))
     columns = {}
     for name in CLASSES:
         before_rare = (F.col("uses") - F.col("pair_uses")) * F.col(f"{name}_scale")
         total = F.greatest(F.col(f"{name}_count") + before_rare, F.lit(DISCOUNT))
         columns |= {f"{name}_total": total, f"{name}_backoff": 1 - F.col(f"{name}_kept") / total}
-    return rows.withColumns(columns).select("expression", "uses", *_both("continuation"), *columns)
+    return rows.withColumns(columns).select(*_KEY, "uses", *_both("continuation"), *columns)
 
 
 def _with_continuation(words: DataFrame) -> DataFrame:
-    sums = words.agg(
+    sums = _per_model(
+        words,
         *(F.sum(column).alias(column) for column in ("contexts", *_both("contexts"))),
         *(F.sum(_less_discount(f"{name}_contexts")).alias(f"{name}_kept") for name in CLASSES),
-    ).first()
+    )
     for name in CLASSES:
         total = sums[f"{name}_contexts"]
         spread = (total - sums[f"{name}_kept"]) * F.col("contexts") / sums["contexts"]

@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secweave.llm.frames import one_row_per_key, private_name, text_of
-from secweave.llm.kneser_ney import Model, estimate, with_margin
+from secweave.llm.kneser_ney import Estimates, Model, with_margin
 from secweave.llm.near_duplicates import Similarity
 from secweave.llm.superminhash import Banding, numbered_shingles, sign
 from secweave.llm.tasks import chunks, supply_package, well_formed
-from secweave.operators.lookups import lookup
+from secweave.operators.lookups import lookup, union_tiers
 from secweave.sources.scratch import Passes, materialize, materialize_counting, scratch_scope
 
 MAX_EXAMPLES = 2_000_000
@@ -56,10 +56,16 @@ def fit_toxicity(
     """
     examples = _independent_examples(docs, _bounded_labels(labels, max_examples))
     drawn = _bounded_labels(examples.select("doc_id", F.col("is_toxic").alias("toxic")), max_calibration_examples)
+    fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)).cast("int")
+    sample = materialize(examples.join(F.broadcast(drawn), "doc_id", "left_semi").withColumn("fold", fold))
+
+    # The model with a fold's number learns from the sample's other folds, and the last model from all examples.
+    other_folds = F.explode(F.array_remove(F.lit(list(range(FOLDS))), F.col("fold")))
+    for_folds = sample.withColumn("model", other_folds).drop("fold")
+    estimates = Estimates(examples.withColumn("model", F.lit(FOLDS)).unionByName(for_folds), FOLDS + 1)
     with scratch_scope():
-        sample = materialize(examples.join(F.broadcast(drawn), "doc_id", "left_semi"))
-        slope, intercept = _calibrate(_cross_fitted_margins(sample, max_broadcast))
-    return replace(estimate(examples, max_broadcast), slope=slope, intercept=intercept)
+        slope, intercept = _calibrate(_cross_fitted_margins(sample, estimates, max_broadcast))
+    return replace(estimates.model(FOLDS, max_broadcast), slope=slope, intercept=intercept)
 
 
 def score_toxicity(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
@@ -87,13 +93,13 @@ def _score(margin: Column, model: Model) -> Column:
     return 1 / (1 + F.exp(-model.intercept - model.slope * _compressed(margin)))
 
 
-def _cross_fitted_margins(examples: DataFrame, max_broadcast: int) -> np.ndarray:
+def _cross_fitted_margins(sample: DataFrame, estimates: Estimates, max_broadcast: int) -> np.ndarray:
     """Rows of (compressed margin, label, count), each example's margin being that of models of the other folds."""
-    fold, histogram = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)), []
-    for held_out in range(FOLDS):
-        model = estimate(examples.where(fold != held_out), max_broadcast)
-        scored = with_margin(examples.where(fold == held_out), model, "margin")
-        histogram += scored.groupBy(F.round(_compressed(F.col("margin")), 2), "is_toxic").count().collect()
+    scored = [
+        with_margin(sample.where(F.col("fold") == fold), estimates.model(fold, max_broadcast), "margin")
+        for fold in range(FOLDS)
+    ]
+    histogram = union_tiers(*scored).groupBy(F.round(_compressed(F.col("margin")), 2), "is_toxic").count().collect()
     return np.array(sorted(histogram), float).reshape(-1, 3)
 
 

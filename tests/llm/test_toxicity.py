@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from secweave.llm import toxicity
+from secweave.llm.kneser_ney import Estimates, with_margin
 from secweave.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from secweave.session import local_frame
 from tests.llm.corpus import ODD_TEXTS, assert_clutter_survives, by_id, cluttered, documents, prose, with_ids
@@ -114,6 +115,22 @@ def test_margins_equal_those_of_plain_kneser_ney_models(spark, model):
     assert by_id(score_toxicity(documents(spark, texts), model), "margin") == pytest.approx(expected, abs=1e-7)
 
 
+def test_models_estimated_together_share_no_counts(spark):
+    sets = [[part[:200] for part in training_set(random.Random(seed))] for seed in (11, 12)]
+    rows = [(number, text, bool(label)) for number, each in enumerate(sets) for text, label in zip(*each)]
+    estimates = Estimates(local_frame(spark, rows, "model int, text string, is_toxic boolean").coalesce(1), 3)
+    texts = [*sets[0][0][:10], *sets[1][0][:10], "never heard of"]
+    *learned, untaught = (
+        by_id(with_margin(documents(spark, texts), estimates.model(number, toxicity.MAX_BROADCAST), "margin"), "margin")
+        for number in range(3)
+    )
+    for margins, (examples, labels) in zip(learned, sets, strict=True):
+        ordinary, toxic = (plain_log_likelihoods(examples, labels, label, texts) for label in (0, 1))
+        expected = np.subtract(toxic, ordinary) / [len(text.split()) + 11 for text in texts]
+        assert margins == pytest.approx(expected, abs=1e-7)
+    assert untaught == pytest.approx([0] * len(texts))
+
+
 def test_ten_examples_of_each_class_are_enough(spark):
     rng, labels = random.Random(10), [0, 1] * 10
     texts = [" ".join(rng.sample([*prose(rng, 30), *["grobnik"] * 5 * label], 30 + 5 * label)) for label in labels * 2]
