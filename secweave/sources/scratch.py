@@ -7,9 +7,9 @@ steps read only the columns they need, and measures the data on the way.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -72,10 +72,21 @@ def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tu
     return Passes().store_counting(rows, F.lit(True) if condition is None else condition)
 
 
+def materialize_compactly(derive: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a function derives, in as little space as can be, for rows that stay through later steps.
+
+    They are compressed harder than usual, and the scratch folders that the function made on the way are removed.
+    """
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(Passes(compression="zstd").store, derive())
+
+
 class Passes:
     """The results of a loop that needs only its latest. Storing one removes the one before it."""
 
-    def __init__(self) -> None:
+    def __init__(self, compression: str | None = None) -> None:
+        self._compression = compression
         self._latest: TemporaryFolder | None = None
 
     def store(self, rows: DataFrame) -> DataFrame:
@@ -87,7 +98,8 @@ class Passes:
         folder = _scoped_folder(spark)
         counts = (F.count_if(condition).alias(str(index)) for index, condition in enumerate(conditions))
         writer = rows.observe(observation, *size_metrics(rows.schema), *counts).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path, mode="append")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(folder.path, mode="append", compression=self._compression)
         if self._latest:
             self._latest.remove()
         self._latest = folder
