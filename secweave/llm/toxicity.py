@@ -20,7 +20,7 @@ from secweave.llm.near_duplicates import Similarity
 from secweave.llm.superminhash import Banding, numbered_shingles, sign
 from secweave.llm.tasks import chunks, supply_package, well_formed
 from secweave.operators.lookups import lookup, union_tiers
-from secweave.sources.scratch import Passes, materialize, materialize_counting, scratch_scope
+from secweave.sources.scratch import materialize, materialize_compactly, materialize_counting, scratch_scope
 
 MAX_EXAMPLES = 2_000_000
 THRESHOLD = 0.7
@@ -54,7 +54,7 @@ def fit_toxicity(
     or none, every text gets the same score. A model of more than `max_broadcast` expressions stays a table,
     and gives the same scores. The two numbers of the calibration are fitted on `max_calibration_examples` at most.
     """
-    examples = _independent_examples(docs, _bounded_labels(labels, max_examples))
+    examples = materialize_compactly(lambda: _independent_examples(docs, _bounded_labels(labels, max_examples)))
     drawn = _bounded_labels(examples.select("doc_id", F.col("is_toxic").alias("toxic")), max_calibration_examples)
     fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)).cast("int")
     sample = materialize(examples.join(F.broadcast(drawn), "doc_id", "left_semi").withColumn("fold", fold))
@@ -119,10 +119,10 @@ def _independent_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     The documents are read once. Rows that share an id are told apart by a `version`. Equal sets of shingles are
     settled by their digest, so only texts that differ are ever fetched to be compared.
     """
-    own, first, bucket, stores = ["doc_id", "version"], ["first_id", "first_version"], ["is_toxic", "bucket"], Passes()
+    own, first, bucket = ["doc_id", "version"], ["first_id", "first_version"], ["is_toxic", "bucket"]
     labelled = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(labels), "doc_id")
     versioned = labelled.withColumn("version", F.xxhash64("text"))
-    signed = stores.store(sign(versioned, COPY_SIMILARITY.shingle_words, COPY_BANDING))
+    signed = materialize(sign(versioned, COPY_SIMILARITY.shingle_words, COPY_BANDING))
 
     by_set = signed.groupBy("is_toxic", "digest").agg(F.min(F.struct(*own, "buckets")).alias("first"))
     originals = materialize(by_set.select("is_toxic", "first.*"))
@@ -139,7 +139,7 @@ def _independent_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     copies = materialize(pairs.where(_is_copy(docs.sparkSession)).select(own))
     chosen = lookup(signed, lookup(originals.select(own), copies, own, "left_anti"), own, "left_semi")
     once_each = one_row_per_key(chosen, F.struct(*own), chosen.select(F.struct(*own)))
-    return stores.store(once_each.select("doc_id", "is_toxic", "text"))
+    return once_each.select("doc_id", "is_toxic", "text")
 
 
 def _is_copy(spark: SparkSession) -> Column:
