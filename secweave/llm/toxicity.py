@@ -20,6 +20,7 @@ from secweave.llm.near_duplicates import Similarity
 from secweave.llm.superminhash import Banding, numbered_shingles, sign
 from secweave.llm.tasks import chunks, supply_package, well_formed
 from secweave.operators.lookups import lookup, union_tiers
+from secweave.session import temporary_settings
 from secweave.sources.scratch import materialize, materialize_compactly, materialize_counting, scratch_scope
 
 MAX_EXAMPLES = 2_000_000
@@ -38,6 +39,9 @@ MARGIN_SCALE = 0.02
 # Near copies of an example are no further evidence. The bands propose most of them, and the texts confirm each.
 COPY_SIMILARITY, COPY_BANDING = Similarity(shingle_words=3, threshold=0.6), Banding(bands=8, rows=3)
 
+# Every step of a fit is stored, so its shuffle files need not wait for the JVM's garbage collector.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def fit_toxicity(
     docs: DataFrame,
@@ -54,15 +58,10 @@ def fit_toxicity(
     or none, every text gets the same score. A model of more than `max_broadcast` expressions stays a table,
     and gives the same scores. The two numbers of the calibration are fitted on `max_calibration_examples` at most.
     """
-    examples = materialize_compactly(lambda: _independent_examples(docs, _bounded_labels(labels, max_examples)))
-    drawn = _bounded_labels(examples.select("doc_id", F.col("is_toxic").alias("toxic")), max_calibration_examples)
-    fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)).cast("int")
-    sample = materialize(examples.join(F.broadcast(drawn), "doc_id", "left_semi").withColumn("fold", fold))
-
-    # The model with a fold's number learns from the sample's other folds, and the last model from all examples.
-    other_folds = F.explode(F.array_remove(F.lit(list(range(FOLDS))), F.col("fold")))
-    for_folds = sample.withColumn("model", other_folds).drop("fold")
-    estimates = Estimates(examples.withColumn("model", F.lit(FOLDS)).unionByName(for_folds), FOLDS + 1)
+    with temporary_settings(docs.sparkSession, RELEASE_SHUFFLES):
+        examples = materialize_compactly(lambda: _independent_examples(docs, _bounded_labels(labels, max_examples)))
+        sample = _sample_in_folds(examples, max_calibration_examples)
+        estimates = Estimates(_dealt_to_models(examples, sample), FOLDS + 1)
     with scratch_scope():
         slope, intercept = _calibrate(_cross_fitted_margins(sample, estimates, max_broadcast))
     return replace(estimates.model(FOLDS, max_broadcast), slope=slope, intercept=intercept)
@@ -93,6 +92,18 @@ def _score(margin: Column, model: Model) -> Column:
     return 1 / (1 + F.exp(-model.intercept - model.slope * _compressed(margin)))
 
 
+def _sample_in_folds(examples: DataFrame, max_examples: int) -> DataFrame:
+    drawn = _bounded_labels(examples.select("doc_id", F.col("is_toxic").alias("toxic")), max_examples)
+    fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)).cast("int")
+    return materialize(examples.join(F.broadcast(drawn), "doc_id", "left_semi").withColumn("fold", fold))
+
+
+def _dealt_to_models(examples: DataFrame, sample: DataFrame) -> DataFrame:
+    """The `model` with a fold's number learns from the sample's other folds, and the last one from all examples."""
+    other_folds = F.explode(F.array_remove(F.lit(list(range(FOLDS))), F.col("fold")))
+    return examples.withColumn("model", F.lit(FOLDS)).unionByName(sample.withColumn("model", other_folds).drop("fold"))
+
+
 def _cross_fitted_margins(sample: DataFrame, estimates: Estimates, max_broadcast: int) -> np.ndarray:
     """Rows of (compressed margin, label, count), each example's margin being that of models of the other folds."""
     scored = [
