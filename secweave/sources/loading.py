@@ -38,6 +38,7 @@ class FeedTables:
         )
         self.address = (Published if self.is_replaced else Loaded)(self.rows.path)
         self._finished_days = Record(spark, f"{root}/{feed.name}/finished_days")
+        self._listed_days = Record(spark, f"{root}/{feed.name}/listed_days")
 
     def start_with(self, rows: DataFrame) -> None:
         """Open a source feed's table with rows that came from no file. Doing so again changes nothing."""
@@ -49,7 +50,8 @@ class FeedTables:
 
         Days that were finished when an earlier load took them are not listed again, unless `recheck` asks for it.
         A load enters its files in the manifest before it writes their lines. If it stops in between,
-        the next load finishes those files first, so none is lost and none is loaded twice.
+        the next load finishes those files first, so none is lost and none is loaded twice. Should any of them
+        have left the landing folder by then, it raises `FileNotFoundError` until they are delivered again.
         """
         folder = FeedFolder(self.spark, f"{landing}/{self.feed.name}")
         self._finish_stopped_load(folder)
@@ -58,6 +60,7 @@ class FeedTables:
         for step, days in enumerate(list(batched(waiting, DAYS_PER_LOAD)) or [()]):
             # Asked before the listing, as a day may be finished while it is being loaded.
             taken.update(filter(folder.is_finished, days))
+            self._listed_days.write(days)
             with scratch_scope():
                 self._append_new(folder.open(days, undated=step == 0))
             self._finished_days.write(sorted(taken))
@@ -89,10 +92,20 @@ class FeedTables:
     def _finish_stopped_load(self, folder: FeedFolder) -> None:
         if (last := self.manifest.latest()) and not (self.rows.has(last.tag) and self.rejects.has(last.tag)):
             with scratch_scope():
-                delivery, entered = folder.open(), self.manifest.read_commits(last)
-                files = materialize(lookup(_first_of_each_name(delivery), entered, "file_name", "left_semi"))
+                delivery, files = self._find_again(folder, self.manifest.read_commits(last))
                 self._append_lines(self._parse(delivery, files, among_others=True), last.tag)
 
+    def _find_again(self, folder: FeedFolder, entered: DataFrame) -> tuple[Delivery, DataFrame]:
+        """A stopped load's files. All days are searched only if some are no longer in those that it listed."""
+        listed, n_entered = set(self._listed_days.read() or ()), entered.count()
+        for days in (sorted(listed.intersection(folder.days())), None):
+            delivery = folder.open(days)
+            found = lookup(_first_of_each_name(delivery), entered, "file_name", "left_semi")
+            files, n_files = materialize_counting(found)
+            if n_files == n_entered:
+                return delivery, files
+        raise FileNotFoundError(f"{folder.path} lacks {n_entered - n_files} of the {n_entered} files of a stopped load")
+
     def _parse(self, delivery: Delivery, files: DataFrame, among_others: bool = False) -> ParsedFiles:
         lines = delivery.lines()
         if among_others:

@@ -175,6 +175,37 @@ def test_backlog_is_listed_some_days_at_a_time_and_a_name_loads_once(spark, tmp_
     assert bag(tables.rows.read(), "sec_id") == bag("abcd")
 
 
+def stop_second_load(spark, tmp_path, monkeypatch) -> FeedTables:
+    """Load Monday and Tuesday, and stop the load of Wednesday and Thursday before it has written their rows."""
+    tables, landing = FeedTables(spark, tmp_path / "raw", FEED), tmp_path / "landing"
+    land_deliveries(book.inbox(spark, dated("mon.csv", 0, "a"), dated("tue.csv", 1, "b")), landing, [FEED.name])
+    tables.load_new(landing)
+    land_deliveries(book.inbox(spark, dated("wed.csv", 2, "c"), dated("thu.csv", 3, "d")), landing, [FEED.name])
+    monkeypatch.setattr(tables.rows, "append", stop)
+    with pytest.raises(InterruptedError):
+        tables.load_new(landing)
+    return FeedTables(spark, tmp_path / "raw", FEED)
+
+
+def test_stopped_load_is_finished_from_its_own_days(spark, tmp_path, listings, monkeypatch):
+    tables, landing = stop_second_load(spark, tmp_path, monkeypatch), tmp_path / "landing"
+    land_deliveries(book.inbox(spark, dated("wed.csv", 0, "namesake", "of Monday")), landing, [FEED.name])
+    listings.clear()
+    tables.load_new(landing)
+    assert set().union(*listings) == {"tue.csv", "wed.csv", "thu.csv"}
+    assert bag(tables.rows.read(), "sec_id") == bag("abcd")
+
+
+def test_file_of_a_stopped_load_is_missed_until_it_is_delivered_again(spark, tmp_path, monkeypatch):
+    tables, landing = stop_second_load(spark, tmp_path, monkeypatch), tmp_path / "landing"
+    next(landing.rglob("wed.csv")).unlink()
+    with pytest.raises(FileNotFoundError, match="lacks 1 of the 2 files"):
+        tables.load_new(landing)
+    land_deliveries(book.inbox(spark, dated("wed.csv", 2, "c")), landing, [FEED.name])
+    tables.load_new(landing)
+    assert bag(tables.rows.read(), "sec_id") == bag("abcd") and tables.manifest.read().count() == 4
+
+
 def test_load_of_a_folder_whose_days_are_all_taken_changes_nothing(spark, tmp_path):
     day, tables = tmp_path / "landing" / FEED.name / "day=2026-03-02", FeedTables(spark, tmp_path / "raw", FEED)
     day.mkdir(parents=True)
