@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from secweave import queries
 from secweave.operators.lookups import union_tiers
 from secweave.plans import build, extract, nightly
+from secweave.plans.change_feed import ChangeFeed, OutOfStep
 from secweave.plans.options import Options
 from secweave.plans.status import build_status
 from secweave.plans.target import FALLBACK_CLASS_LABEL
@@ -46,6 +47,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return parsed.command(SparkSession.getActiveSession() or build_session(), parsed)
     except FileNotFoundError as missing:
         parser.error(str(missing))
+    except OutOfStep as misfit:
+        print(f"Refused: {misfit}")
+        return 1
 
 
 def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -157,8 +161,19 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> int:
         old = mart.read_version(versions[1])
     else:
         raise FileNotFoundError(f"{mart.path} has no earlier version to compare with")
-    changes = extract.publish_change_extract(old, mart.read(), args.output)
-    _show(changes.groupBy("change").agg(F.sum("copies").alias("rows")).sort("change"))
+    _show_changes(extract.publish_change_extract(old, mart.read(), args.output))
+    return 0
+
+
+def _send(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Add the mart's changes since they were last sent to a feed, however many builds ago that was."""
+    _show_changes(ChangeFeed(spark, args.changes).send(_warehouse(spark, args)[suites.MART]))
+    return 0
+
+
+def _receive(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Bring a downstream copy of the mart up to date from a feed, or refuse one that does not fit it."""
+    print(f"{args.copy} is up to date, with {ChangeFeed(spark, args.changes).receive(args.copy).count()} rows.")
     return 0
 
 
@@ -196,6 +211,10 @@ def _show(rows: DataFrame) -> None:
     rows.show(ROWS_SHOWN, truncate=False)
 
 
+def _show_changes(changes: DataFrame) -> None:
+    _show(changes.groupBy("change").agg(F.sum("copies").alias("rows")).sort("change"))
+
+
 def _verdict(results: DataFrame) -> int:
     _show(results.select("check_name", "status", "observed"))
     return int(not results.where(F.col("status").isin("fail", "error")).isEmpty())
@@ -275,6 +294,11 @@ def _parser() -> argparse.ArgumentParser:
     changes.add_argument("--output", required=True, help="the folder of the extract's table")
     changes.add_argument("--since", help="the destination of the build to compare with")
 
+    fed = argparse.ArgumentParser(add_help=False)
+    fed.add_argument("--changes", required=True, help="the folder of the change feed")
+    command(_send, published, fed)
+    command(_receive, fed).add_argument("--copy", required=True, help="the folder of the downstream table")
+
     run = command(_run)
     run.add_argument("job", choices=sorted(ready_made_jobs()), metavar="job", help="one of: %(choices)s")
     run.add_argument("--data", required=True, help="a folder of Parquet tables")

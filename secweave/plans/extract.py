@@ -52,12 +52,16 @@ def publish_change_extract(old: DataFrame, new: DataFrame, target: str) -> DataF
 def apply_change_extract(old: DataFrame, extract: DataFrame) -> DataFrame:
     """What a downstream copy of the old table becomes. Taking away a row that it does not have fails the job."""
     columns = [name for name in extract.columns if name not in ("change", "copies")]
-    sign = F.when(F.col("change").isin(DELETE, UPDATE_BEFORE), -1).otherwise(1)
-    held = _net(_signed(old, columns, 1).union(extract.select(*columns, sign * F.col("copies"))), columns)
+    held = _net(_signed(old, columns, 1).union(extract.select(*columns, signed_copies())), columns)
     mismatch = F.raise_error(F.concat(F.lit("The table lacks a row to remove: "), F.to_json(F.struct(*columns))))
     return repeat_copies(held.where(F.when(F.col("copies") < 0, mismatch).otherwise(F.col("copies") > 0)))
 
 
+def signed_copies() -> Column:
+    """How many rows a row of an extract adds; negative if it takes them away."""
+    return F.when(F.col("change").isin(DELETE, UPDATE_BEFORE), -1).otherwise(1) * F.col("copies")
+
+
 def _signed(rows: DataFrame, columns: Sequence[str], sign: int) -> DataFrame:
     return rows.select(*columns, F.lit(sign).cast("bigint").alias("copies"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from secweave.functions.conversions import zoneless
 from secweave.operators.lookups import lookup, union_tiers
 from secweave.plans import build, extract, nightly, quarantine, staging
+from secweave.plans.change_feed import ChangeFeed
 from secweave.plans.conversion import Conversion
 from secweave.plans.incremental import IncrementalMart, SecurityMaster
 from secweave.plans.options import Options
@@ -235,6 +236,26 @@ def mart_change_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.publish_change_extract(built, _merged_mart(conversion, root), f"{root}/extract")
 
 
+def downstream_mart_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the changes of three builds to a feed, and return the copy of a downstream system that missed the second.
+
+    The builds are the first mart, a trial that fills unknown classes, and the switch to the revised class crosswalk.
+    The copy is made from the feed alone, and ends up with the target's columns of the last mart.
+    """
+    source, warehouse, root = FolderSource(spark, data_dir), new_warehouse(spark), scratch_folder(spark)
+    feed, copy = ChangeFeed(spark, f"{root}/feed"), f"{root}/copy"
+    build.publish_layers(source, warehouse, Options(RUN_TIME))
+    feed.send(warehouse["securities_mart"])
+    feed.receive(copy)
+
+    build.rebuild_mart(warehouse, Options(RUN_TIME + timedelta(days=1), fill_unknown=True))
+    feed.send(warehouse["securities_mart"])
+    last_day = Options(RUN_TIME + timedelta(days=2))
+    _report(build.refresh_crosswalk(warehouse, "class_crosswalk", source["class_crosswalk_revised"], last_day))
+    feed.send(warehouse["securities_mart"])
+    return feed.receive(copy)
+
+
 def _merged_mart(conversion: Conversion, root: str) -> DataFrame:
     master = SecurityMaster(conversion.source.spark, root)
     master.load(conversion["stage_securities"])

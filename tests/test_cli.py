@@ -5,6 +5,8 @@ from __future__ import annotations
 import csv
 
 from secweave.cli import main, ready_made_jobs
+from secweave.plans.conversion import Conversion
+from secweave.plans.options import Options
 from secweave.plans.warehouse import Warehouse
 from secweave.sources.history import results_read
 from secweave.sources.raw import FolderSource
@@ -73,6 +75,18 @@ def test_day_of_commands_after_the_nightly_build_loses_no_delivered_security(spa
     assert bag(reconciled, "status") == {("pass",): 4} and "securities: pass" in capsys.readouterr().out
 
 
+def test_changes_of_the_mart_reach_a_copy_unless_it_was_edited(spark, tmp_path, capsys):
+    warehouse, copy = Warehouse(spark, tmp_path / "built"), PublishedTable(spark, tmp_path / "copy")
+    mart = Conversion(book.tables(spark, book.security("x", "HOME")), Options())["securities_mart"]
+    warehouse.publish("securities_mart", mart)
+    feed = ["--changes", f"{tmp_path}/changes"]
+    assert main(["send", "--destination", warehouse.root, *feed]) == main(["receive", *feed, "--copy", copy.path]) == 0
+    assert bag(copy.read(), "SECURITY_ID", "ASSET_CLASS_CODE") == bag([("x", "EQD")])
+
+    copy.replace(copy.read().replace("EQD", "CASH"))
+    assert main(["receive", *feed, "--copy", copy.path]) == 1 and "Refused" in capsys.readouterr().out
+
+
 def test_any_ready_made_job_can_be_run_by_name(spark, data_root, tmp_path):
     assert set(SPECIFIED_JOBS) < set(ready_made_jobs())
     assert main(["run", "filter_roots", "--data", f"{data_root}/sf0.001", "--output", f"{tmp_path}/roots"]) == 0

@@ -14,7 +14,7 @@ from tests.support import SPECIFIED_JOBS, assert_meets_specification
 WITH_NO_ROWS = """
     full_build upsert_security_master load_raw_feeds results_history_append profile_source_columns source_freshness
     run_rule_catalog custom_sql_checks validate_class_map mapping_coverage golden_security_records stream_feed_ingest
-    stream_latest_security staging_follows_loads operate_delivered_build mart_change_extract
+    stream_latest_security staging_follows_loads operate_delivered_build mart_change_extract downstream_mart_copy
 """.split()
 
 # Jobs that choose among rivals or put rows in order.
