@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from secweave.functions.text import or_else
 from secweave.operators.lookups import lookup
-from secweave.operators.ranking import first_per_key
+from secweave.operators.skew import cut_from
 from secweave.sources.scratch import materialize
+from secweave.sources.sizes import measure_size, row_bytes
 
 FOLDS = 4
 SMOOTHING = 0.05
@@ -26,6 +27,12 @@ UNSEEN_TOKENS = 2**14
 # Every row has this token, so its counts are those of the labels themselves.
 ANY_ROW = ""
 
+# What identifies an entry of the model.
+ENTRY = ["fold", "token"]
+
+# Adding up and ranking so many sums, one for each row and candidate, takes a task under 100 MB.
+SUMS_PER_TASK = 250_000
+
 
 def classify_held_out(rows: DataFrame, key: str, tokens: Column, prediction: str) -> DataFrame:
     """For each `key`, its `label` if it has one, the predicted label, and a `confidence` from 0 to 1.
@@ -38,16 +45,12 @@ def classify_held_out(rows: DataFrame, key: str, tokens: Column, prediction: str
     distinct_tokens = F.array_distinct(F.array_append(F.coalesce(tokens, F.array()), ANY_ROW))
     examples = materialize(rows.select(key, "label", distinct_tokens.alias("tokens")))
     fold = F.when(F.col("label").isNull(), FOLDS).otherwise(_assign_folds(examples.dropna(subset="label"), key))
-    uses = examples.select(
-        key, "label", fold.alias("fold"), (F.size("tokens") - 1).alias("length"), F.explode("tokens").alias("token")
-    )
-    weights, labels = _fit(uses.dropna(subset="label"))
+    bags = examples.select(key, "label", fold.alias("fold"), (F.size("tokens") - 1).alias("length"), "tokens")
+    sums = measure_size(examples).rows * examples.select("label").distinct().count()
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, sums // SUMS_PER_TASK + 1)
+    model, labels = _fit(_uses(bags).dropna(subset="label"), tasks)
 
-    evidence = (
-        lookup(uses, weights, ["fold", "token"])
-        .groupBy(key, "label", "fold", "length", "candidate")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    evidence = _sum_weights(bags, key, model, tasks)
     log_likelihood = F.col("log_prior") + F.col("length") * F.col("log_unseen") + F.col("weight")
     rival = F.when(F.col("candidate").isNotNull(), F.struct((-F.round(log_likelihood, 9)).alias("cost"), "candidate"))
     ranked = (
@@ -93,23 +96,65 @@ def _assign_folds(labelled: DataFrame, key: str) -> Column:
     return fold(key, next(filter(separates, count())))
 
 
-def _fit(uses: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _uses(bags: DataFrame) -> DataFrame:
+    return bags.withColumn("token", F.explode_outer("tokens")).drop("tokens")
+
+
+def _fit(uses: DataFrame, tasks: int) -> tuple[DataFrame, DataFrame]:
     """The models of all folds, each from the counts of the others.
 
-    Returns the `weight` by which a token favours a `candidate` more than an unseen token would, and each
-    candidate's `log_prior` and `log_unseen`.
+    Returns for each token its `frequency` and `weights`, the `weight` by which it favours each `candidate` more
+    than an unseen token would; and each candidate's `log_prior` and `log_unseen`.
     """
     by_fold = uses.groupBy(F.col("fold").alias("own_fold"), "token", F.col("label").alias("candidate")).count()
-    taught = by_fold.withColumn("fold", F.explode(F.lit(list(range(FOLDS + 1))).cast("array<bigint>")))
+    all_folds = F.lit(list(range(FOLDS + 1))).cast("array<bigint>")
+    taught = by_fold.repartition(tasks, "token").withColumn("fold", F.explode(all_folds))
     others = taught.where(F.col("fold") != F.col("own_fold"))
-    counts = materialize(others.groupBy("fold", "token", "candidate").agg(F.sum("count").alias("count")))
+    entries = materialize(
+        others.groupBy(*ENTRY, "candidate")
+        .agg(F.sum("count").alias("count"))
+        .groupBy(*ENTRY)
+        .agg(F.sum("count").alias("frequency"), F.collect_list(F.struct("candidate", "count")).alias("counts"))
+    )
 
     is_token, count_of = F.col("token") != ANY_ROW, F.col("count")
     all_tokens = F.sum(F.when(is_token, count_of).otherwise(0))
+    counts = entries.select(*ENTRY, F.inline("counts"))
     labels = counts.groupBy("fold", "candidate").agg(
         F.log(F.max(count_of)).alias("log_prior"),
         F.log(SMOOTHING / (all_tokens + SMOOTHING * UNSEEN_TOKENS)).alias("log_unseen"),
     )
-    commonest = first_per_key(counts.where(~is_token), ["fold"], [count_of.desc(), "candidate"])
-    weight = F.when(is_token, F.log1p(count_of / SMOOTHING)).otherwise(0.0)
-    return counts.where(is_token).unionByName(commonest).withColumn("weight", weight).drop("count"), labels
+
+    def weighed(counted: Column, weight: Column) -> Column:
+        return F.struct(counted["candidate"].alias("candidate"), weight.alias("weight"))
+
+    commonest = F.array_min(F.transform("counts", lambda each: F.struct(-each["count"], each["candidate"])))
+    of_token = F.transform("counts", lambda each: weighed(each, F.log1p(each["count"] / SMOOTHING)))
+    weights = F.when(is_token, of_token).otherwise(F.array(weighed(commonest, F.lit(0.0))))
+    return cut_from(entries, entries.select(*ENTRY, "frequency", weights.alias("weights"))), labels
+
+
+def _sum_weights(bags: DataFrame, key: str, model: DataFrame, tasks: int) -> DataFrame:
+    """The summed `weight` of each row's tokens for each `candidate`.
+
+    There is a term for every row, token and candidate, far too many to shuffle. So they are unfolded only in the
+    task that adds them up. The frequent tokens come to it by broadcast, and the rare ones by a join, one row each.
+    """
+    row, frequent = [key, "label", "fold", "length"], _most_frequent(model)
+    rare_uses = _uses(bags).join(F.broadcast(frequent.select(ENTRY)), ENTRY, "left_anti")
+    fetched = lookup(rare_uses, model, ENTRY, "inner", stored=True).select(*row, F.col("weights").alias("fetched"))
+    gathered = bags.unionByName(fetched, allowMissingColumns=True).repartition(tasks, key)
+    return (
+        _uses(gathered)
+        .join(F.broadcast(frequent), ENTRY, "left")
+        .select(*row, F.inline_outer(F.coalesce("fetched", "weights")))
+        .groupBy(*row, "candidate")
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
+def _most_frequent(model: DataFrame) -> DataFrame:
+    """As many of the model's most frequent entries as are sure to fit into a broadcast."""
+    (widest,) = model.selectExpr(f"max({row_bytes(model.schema)})").first()
+    room = max(0, model.sparkSession._jconf.autoBroadcastJoinThreshold()) // widest if widest else 0
+    return materialize(model.orderBy(F.desc("frequency"), *ENTRY).limit(room).drop("frequency"))

@@ -7,11 +7,12 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from importlib import import_module
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from secweave.operators.skew import HOT_KEY_ROWS_SETTING
@@ -20,6 +21,9 @@ from secweave.session import local_frame
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "3"}
 
+# Some hundred keys can be broadcast, but not a thousand.
+LITTLE_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "16k"}
+
 SPECIFIED_JOBS = [name for name, path in SQL_FILES.items() if path.parent.name != "shared"]
 
 # Jobs that stamp their rows with the time at which they run, which no SQL can state.
@@ -56,6 +60,27 @@ def plan_nodes(rows: DataFrame) -> Iterator:
         waiting += map(node.children().apply, range(node.children().size()))
 
 
+def rows_shuffled(rows: DataFrame, column: str) -> int:
+    """Run a plan that was made without adaptive execution, and count the shuffled rows that carry the column."""
+    rows._jdf.queryExecution().toRdd().count()
+    shuffles = (node for node in plan_nodes(rows) if node.nodeName() == "Exchange")
+    carrying = (node for node in shuffles if column.lower() in node.schema().toDDL().lower())
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in carrying)
+
+
+@contextmanager
+def shuffled_by_writes(column: str) -> Iterator[list[int]]:
+    """A list that holds the `rows_shuffled` of everything that the block writes."""
+    counts, start = [], DataFrameWriter.__init__
+
+    def counting(writer: DataFrameWriter, rows: DataFrame) -> None:
+        counts.append(rows_shuffled(rows, column))
+        start(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", counting):
+        yield counts
+
+
 @contextmanager
 def jobs_started(spark: SparkSession) -> Iterator[list[int]]:
     """A list that, once the block has ended, holds the Spark jobs which it started."""

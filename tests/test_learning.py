@@ -20,11 +20,11 @@ from secweave.plans.mart import FULL_LAYOUT
 from secweave.plans.staging import stage_securities
 from secweave.queries import learning
 from secweave.queries.context import TODAY, open_conversion
-from secweave.session import local_frame
+from secweave.session import local_frame, temporary_settings
 from secweave.sources.schemas import SECURITIES
 from tests import book
 from tests.book import security
-from tests.support import bag, records
+from tests.support import bag, records, rows_shuffled
 
 
 @pytest.mark.parametrize(
@@ -62,6 +62,18 @@ def test_every_one_of_many_labels_is_learned(spark, either_plan):
     assert held_out_accuracy(classify_held_out(rows, "key", tokens, "guess"), "guess").first().accuracy > 0.95
 
 
+def test_large_model_scores_alike_without_shuffling_a_row_for_each_candidate(spark, fixed_plans):
+    rows = spark.range(1000).selectExpr("id AS key", "concat('L', id % 20) AS label")
+    tokens = F.array(F.expr("concat('rare', key % 500)"), *(F.lit(f"common{number}") for number in range(8)))
+    in_one_piece = {row.key: row for row in classify_held_out(rows, "key", tokens, "guess").collect()}
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        scored = classify_held_out(rows, "key", tokens, "guess")
+        assert 0 < rows_shuffled(scored, "candidate") < 5 * 1000
+        found = scored.collect()
+    assert bag(row[:3] for row in found) == bag(row[:3] for row in in_one_piece.values())
+    assert all(row.confidence == pytest.approx(in_one_piece[row.key].confidence) for row in found)
+
+
 def test_single_label_reaches_every_other_row(spark):
     rows = local_frame(spark, [(key, "x" if key == 0 else None) for key in range(40)], "key int, label string")
     scored = classify_held_out(rows, "key", F.array().cast("array<string>"), "predicted")
