@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from secweave.operators.lookups import lookup
+from secweave.operators.lookups import distinct_keys, lookup
 from secweave.operators.ranking import first_per_key
 from secweave.plans.mart import convert_independently
 from secweave.plans.options import Options
@@ -50,7 +50,7 @@ class SecurityMaster:
         if self.images.last_tag() is None:
             images = as_images(securities)
             self._set_aside(images, INITIAL_LOAD)
-            self.images.upsert(self._newest(images).withColumn("action", F.lit("kept")), "0")
+            self.images.upsert(self._newest(images).withColumn("action", F.lit("kept")), "0", shuffled=True)
 
     def merge(self, messages: DataFrame, batch: str) -> None:
         """Merge staged messages. Only images newer than the stored ones are written, and a batch only once."""
@@ -59,11 +59,11 @@ class SecurityMaster:
         if self.changes.has(tag):
             return
         with scratch_scope():
-            incoming = materialize(self._newest(messages))
-            stored = self.images.read_keys(incoming)
+            named = materialize(distinct_keys(messages, "security_id"))
+            stored = self.images.read_keys(named)
             affected = stored.select("security_id", F.struct(*RECENCY).alias("stored"), "action")
             newer = (
-                lookup(incoming, affected, "security_id")
+                lookup(self._newest(messages), affected, "security_id", origin=named)
                 .where(F.col("stored").isNull() | (F.struct(*RECENCY) > F.col("stored")))
                 .withColumn("action", F.when(F.col("action") != "inserted", "updated").otherwise("inserted"))
                 .drop("stored")
@@ -78,7 +78,8 @@ class SecurityMaster:
         if (applied := self.images.last_tag()) is None:
             raise RuntimeError("The master must be loaded before messages are merged into it.")
         for commit in self.changes.since(int(applied)):
-            self.images.upsert(self.changes.read_commits(commit), applied := str(commit.number))
+            applied = str(commit.number)
+            self.images.upsert(self.changes.read_commits(commit), applied, shuffled=True, stored=True)
         return int(applied)
 
     @staticmethod

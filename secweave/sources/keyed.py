@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from secweave.operators.lookups import lookup
-from secweave.session import local_frame
+from secweave.operators.filters import drop_matched, keep_matched
+from secweave.operators.skew import estimated_bytes
+from secweave.session import local_frame, new_session
 from secweave.sources.files import Folder, Record
 from secweave.sources.scratch import materialize, scratch_scope
-from secweave.sources.tables import PublishedTable
+from secweave.sources.tables import FILE_OPTIONS, ROW_GROUP_BYTES, PublishedTable, Version
 
 BUCKET = "key_bucket"
 APPLIED = "_applied"
 
+# Merges add files to a partition. Beyond so many small ones on average, a merge gathers the rows that it rewrites.
+SMALL_FILES_PER_BUCKET = 6
+SMALL_FILE_BYTES = 8 * 2**20
+
 
 class KeyedTable:
     """A table with one row per non-null key. `<path>/rows` is plain partitioned Parquet, for any reader.
 
-    A merge joins the batch to the partitions that it touches, and has Spark overwrite only those. Their new
-    content is staged first, so a merge that stops while they are being swapped is finished by the next call
-    of `has` or `upsert`. Rows that were read before a merge cannot be read again after it.
+    A merge takes the batch's keys out of the partitions that it touches, without shuffling their rows, and has Spark
+    overwrite only those. Their new content is staged first, so a merge that stops while they are being swapped is
+    finished by the next call of `has` or `upsert`. Rows that were read before a merge cannot be read again after it.
 
     The hash is taken of `bucketed_by`, the keys unless stated; these columns must never change for a key. The
     number of `buckets` is fixed by the first write, by default as that of the shuffle partitions.
@@ -40,10 +47,12 @@ class KeyedTable:
         self.keys = keys
         self.schema = schema
         self.bucketed_by = bucketed_by or keys
+        self._folder = Folder(spark, str(path))
         self._rows = Folder(spark, f"{path}/rows")
         self._staged = PublishedTable(spark, f"{path}/staged")
         self._buckets = Record(spark, f"{path}/_buckets")
-        self._wanted_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._wanted_buckets = buckets or self._shuffle_partitions
 
     def exists(self) -> bool:
         return self._staged.exists()
@@ -54,8 +63,8 @@ class KeyedTable:
             return None
         folder = Folder(self.spark, staged.path)
         if not folder.holds(APPLIED):
-            writer = self._staged.read_version(staged).write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self._rows.absolute, mode="overwrite", partitionBy=BUCKET)
+            if staged.size.rows:
+                self._overwrite_partitions(self._read_staged(staged))
             folder.write(APPLIED, b"")
         return staged.tag
 
@@ -71,25 +80,72 @@ class KeyedTable:
         """The rows that agree with any of `wanted` on the columns that the table is bucketed by."""
         if not self.exists():
             return self.read()
-        return lookup(self._touched_by(wanted), wanted, self.bucketed_by, "left_semi")
+        return keep_matched(self._touched_by(wanted), wanted, self.bucketed_by)
 
-    def upsert(self, rows: DataFrame, tag: str = "") -> None:
-        """Insert the rows, one per key, in place of any stored rows with the same keys. They are read once."""
+    def upsert(self, rows: DataFrame, tag: str = "", *, shuffled: bool = False, stored: bool = False) -> None:
+        """Insert the rows, one per key, in place of any stored rows with the same keys.
+
+        They are read once, unless `stored` says that they are a plain scan, which is not worth storing again.
+        `shuffled` says that their last shuffle was by the text columns that the table is bucketed by.
+        """
         if (last := self.last_tag()) == tag and tag:
             return
         with scratch_scope():
             if last is None:
-                self._buckets.write(self._wanted_buckets)
-                self._rows.create()
+                staged = self._start(rows, shuffled).limit(0)
             else:
-                batch = materialize(rows)
-                rows = lookup(self._touched_by(batch), batch, self.keys, "left_anti").unionByName(batch)
-            self._staged.replace(rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET), tag)
+                staged = self._merged(rows if stored else materialize(rows), shuffled)
+            self._staged.replace(staged, tag)
         self.last_tag()
 
+    def _start(self, rows: DataFrame, shuffled: bool) -> DataFrame:
+        """Write and return the first rows. They endanger no others, so only their tag needs staging."""
+        if self._buckets.read() is not None and self._rows.exists():
+            # Left by a first write that stopped. Kept for inspection, under a name that queries pass over.
+            self._folder.rename(self._rows.name, f"_unfinished-rows-{uuid4().hex}")
+        # This is the hash by which Spark shuffles, so a shuffle by the key leaves each bucket in one task.
+        self._buckets.write([self._wanted_buckets, "hash"])
+        self._rows.create()
+        self._overwrite_partitions(rows := self._clustered(rows, shuffled))
+        return self.spark.read.schema(rows.schema).parquet(self._rows.absolute)
+
+    def _merged(self, batch: DataFrame, shuffled: bool) -> DataFrame:
+        """The new content of the partitions that the batch touches."""
+        staying = drop_matched(self._touched_by(batch), batch, self.keys)
+        if self._is_fragmented():
+            return self._clustered(staying.unionByName(batch))
+        return staying.withColumn(BUCKET, self._bucket()).unionByName(self._clustered(batch, shuffled))
+
+    def _is_fragmented(self) -> bool:
+        table, (count, _) = self._partitions(), self._layout()
+        return len(table.inputFiles()) > SMALL_FILES_PER_BUCKET * count + estimated_bytes(table) // SMALL_FILE_BYTES
+
+    def _clustered(self, rows: DataFrame, shuffled: bool = False) -> DataFrame:
+        """The rows with their bucket, and those of a bucket together, so that they make few files."""
+        rows, (count, function) = rows.withColumn(BUCKET, self._bucket()), self._layout()
+        in_place = shuffled and (count, function) == (self._shuffle_partitions, "hash")
+        return rows if in_place else rows.hint("rebalance", BUCKET)
+
+    def _read_staged(self, staged: Version) -> DataFrame:
+        """The staged rows, in splits that a task can sort by partition without spilling."""
+        session = self.spark
+        if min(staged.size.bytes, session._jconf.filesMaxPartitionBytes()) > ROW_GROUP_BYTES:
+            session = new_session(session)
+            session.conf.set("spark.sql.files.maxPartitionBytes", ROW_GROUP_BYTES)
+        return session.read.schema(staged.schema).parquet(staged.path)
+
+    def _overwrite_partitions(self, rows: DataFrame) -> None:
+        writer = rows.write.options(**FILE_OPTIONS, partitionOverwriteMode="dynamic")
+        writer.parquet(self._rows.absolute, mode="overwrite", partitionBy=BUCKET)
+
+    def _layout(self) -> tuple[int, str]:
+        """The number of buckets and the hash function. A table that records only the number uses xxhash64."""
+        recorded = self._buckets.read()
+        return (recorded, "xxhash64") if isinstance(recorded, int) else tuple(recorded)
+
     def _bucket(self) -> Column:
-        as_text = (F.col(name).cast("string") for name in self.bucketed_by)
-        return F.pmod(F.xxhash64(*as_text), F.lit(self._buckets.read())).cast("int")
+        as_text, (count, function) = (F.col(name).cast("string") for name in self.bucketed_by), self._layout()
+        return F.pmod(F.call_function(function, *as_text), F.lit(count)).cast("int")
 
     def _partitions(self) -> DataFrame:
         if staged := self._staged.latest():

@@ -26,6 +26,10 @@ from secweave.sources.sizes import Size, measure_while, with_size
 
 NUMBER_DIGITS = 10
 
+# Tables are written far more compactly than by Spark's default, and in row groups that allow for small splits.
+ROW_GROUP_BYTES = 32 * 2**20
+FILE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(ROW_GROUP_BYTES)}
+
 
 class Version(NamedTuple):
     """One finished write of a `PublishedTable`."""
@@ -93,7 +97,7 @@ class PublishedTable:
         path = f"{self.path}/{self._copy(number)}"
 
         def save(watched: DataFrame) -> None:
-            writer = watched.write.format("parquet").mode("overwrite").option("path", path)
+            writer = watched.write.format("parquet").mode("overwrite").options(**FILE_OPTIONS, path=path)
             if bucketing:
                 writer = writer.bucketBy(bucketing.count, bucketing.column).sortBy(bucketing.column)
             writer.saveAsTable(self._name(number))
@@ -220,7 +224,7 @@ class StoredTable:
         self._save(rows, f"{self.path}/{_folder_name(str(number).zfill(NUMBER_DIGITS), tag)}")
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        rows.write.options(**self.MARK_SUCCESS).parquet(path)
+        rows.write.options(**FILE_OPTIONS, **self.MARK_SUCCESS).parquet(path)
         self.schema = rows.schema
 
     def _load(self, paths: list[str]) -> DataFrame:

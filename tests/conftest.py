@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from secweave.session import build_session, temporary_settings
-from tests.support import NOTHING_IS_SMALL
+from tests.support import LITTLE_IS_SMALL, NOTHING_IS_SMALL
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +41,13 @@ def large_plans(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def few_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Make a thousand rows take the plans of tables that are too large to broadcast."""
+    with temporary_settings(spark, LITTLE_IS_SMALL):
+        yield
+
+
 @pytest.fixture(params=["small", "large"])
 def either_plan(request: pytest.FixtureRequest) -> None:
     """Run a test once with the plans for small tables and once with those for large ones."""

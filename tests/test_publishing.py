@@ -12,7 +12,7 @@ from secweave.plans import build, nightly
 from secweave.plans.conversion import Conversion
 from secweave.plans.incremental import IncrementalMart, SecurityMaster
 from secweave.plans.options import Options
-from secweave.plans.staging import stage_updates
+from secweave.plans.staging import stage_securities, stage_updates
 from secweave.plans.status import build_status
 from secweave.plans.warehouse import LAYER_OF, VIEWS, Warehouse
 from secweave.queries.validation import validate_published_build
@@ -26,7 +26,7 @@ from secweave.sources.scratch import scratch_scope
 from secweave.sources.tables import StoredTable
 from tests import book
 from tests.book import message, security
-from tests.support import bag, plan_nodes, records, stop
+from tests.support import bag, plan_nodes, records, shuffled_by_writes, stop
 
 
 def writes_per_table(warehouse: Warehouse) -> dict[str, int]:
@@ -244,3 +244,22 @@ def test_mart_catches_up_after_a_stop_and_rewrites_only_changed_rows(spark, tmp_
 
     found = mart.table.read().select("SECURITY_ID", "ASSET_CLASS_CODE", "STRATEGY_CODE", F.day("_TRANSFORMATION_TS"))
     assert bag(found) == bag([("old", "EQI", "T3", 3), ("new", "EQD", "T1", 3), ("still", "FIHY", "OTHR_DEF", 2)])
+
+
+def many_securities(spark):
+    raw = (security(f"S{number}", "HOME", sec_desc="As loaded") for number in range(4000))
+    return stage_securities(records(spark, schemas.SECURITIES, *raw))
+
+
+def many_messages(spark):
+    raw = (message(number, f"S{number}", 6, "JUNK") for number in range(3500, 4500))
+    return stage_updates(records(spark, schemas.SECURITY_UPDATES, *raw))
+
+
+def test_master_shuffles_an_image_only_when_it_arrives(spark, tmp_path, few_broadcasts, fixed_plans):
+    master = SecurityMaster(spark, tmp_path)
+    with shuffled_by_writes("security_description") as shuffled:
+        master.load(many_securities(spark))
+        master.merge(many_messages(spark), "1")
+    assert sum(shuffled) == 4000 + 1000
+    assert bag(master.images.read(), "action") == {("kept",): 3500, ("updated",): 500, ("inserted",): 500}

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from secweave.plans.warehouse import Warehouse
 from secweave.session import local_frame
+from secweave.sources import keyed
 from secweave.sources.bucketing import Bucketing
+from secweave.sources.files import Record
 from secweave.sources.keyed import KeyedTable
 from secweave.sources.sizes import Size, known_size
 from secweave.sources.tables import PublishedTable, StoredTable, materialize_table
@@ -124,3 +126,32 @@ def test_merge_that_stops_while_partitions_are_swapped_is_finished_by_the_restar
 
     restarted = KeyedTable(spark, tmp_path, ["key"])
     assert restarted.has("1") and bag(restarted.read()) == bag([("a", 0), ("b", 1), ("c", 1)])
+
+
+def test_rows_of_a_first_write_that_stopped_do_not_count(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, tmp_path, ["key"], buckets=4)
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(PublishedTable, "replace", stop)
+        table.upsert(versions(spark, "abcdefgh", 0), "0")
+    assert not table.exists()
+    table.upsert(versions(spark, "a", 1), "0")
+    assert bag(table.read()) == bag([("a", 1)])
+
+
+def test_merges_gather_the_small_files_that_they_leave(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "SMALL_FILES_PER_BUCKET", 1)
+    monkeypatch.setattr(keyed, "ROW_GROUP_BYTES", 128)
+    table = KeyedTable(spark, tmp_path, ["key"], buckets=1)
+    for key in "abcd":
+        table.upsert(versions(spark, key, 0))
+        assert len(list(tmp_path.glob("rows/*/*.parquet"))) <= 2
+    assert bag(table.read()) == bag(versions(spark, "abcd", 0))
+
+
+def test_table_that_records_only_its_number_of_buckets_keeps_its_hash(spark, tmp_path):
+    rows = versions(spark, "abcdefgh", 0).withColumn(keyed.BUCKET, F.expr("int(pmod(xxhash64(key), 64))"))
+    Record(spark, f"{tmp_path}/_buckets").write(64)
+    PublishedTable(spark, tmp_path / "staged").replace(rows, "0")
+    table = KeyedTable(spark, tmp_path, ["key"])
+    table.upsert(versions(spark, "ab", 1), "1")
+    assert bag(table.read()) == bag(versions(spark, "ab", 1)) + bag(versions(spark, "cdefgh", 0))
