@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from secweave.operators.lookups import distinct_keys, lookup
 from secweave.operators.ranking import first_per_key
-from secweave.plans.mart import convert_independently
+from secweave.plans.mart import convert_by_id
 from secweave.plans.options import Options
 from secweave.plans.staging import STAGED_SECURITY_COLUMNS
 from secweave.sources.keyed import KeyedTable
@@ -116,5 +116,5 @@ class IncrementalMart:
 
     def _convert(self, changed: DataFrame, number: int, options: Options) -> None:
         with scratch_scope():
-            converted = convert_independently(changed, self.class_map, self.strategy_crosswalk, options)
-            self.table.upsert(converted, str(number))
+            converted = convert_by_id(changed, self.class_map, self.strategy_crosswalk, options)
+            self.table.upsert(converted, str(number), shuffled=True)

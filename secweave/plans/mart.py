@@ -13,7 +13,7 @@ from secweave.operators.columns import TargetColumn, add_audit_columns, conform_
 from secweave.operators.lookups import enrich_by_keys, lookup, repeated_keys
 from secweave.operators.skew import cut_from, is_small, measured
 from secweave.plans import target
-from secweave.plans.class_map import class_targets, fill_unknown_class, with_target_class
+from secweave.plans.class_map import FROM_CLASS_MAP, class_targets, fill_unknown_class, with_target_class
 from secweave.plans.options import Options
 from secweave.plans.strategy_map import MAPPED_BY, STRATEGY_TARGETS, map_strategies, with_target_strategy
 from secweave.session import run_concurrently
@@ -96,6 +96,18 @@ def convert_independently(
     return to_layout(with_targets(securities, class_map, strategy_crosswalk, options), options, layout)
 
 
+def convert_by_id(
+    securities: DataFrame, class_map: DataFrame, strategy_crosswalk: DataFrame, options: Options
+) -> DataFrame:
+    """The mart of stored rows whose ids are unique and not null.
+
+    The mappings are resolved on the key columns. The wide rows are shuffled once at most, and then by id.
+    """
+    mapped = with_targets(securities.select(MAPPED_BY), class_map, strategy_crosswalk, options)
+    targets = materialize(mapped.select("security_id", *FROM_CLASS_MAP, *FROM_STRATEGY_MAP))
+    return to_layout(lookup(securities, targets, "security_id", origin=targets), options)
+
+
 def with_targets(
     securities: DataFrame, class_map: DataFrame, strategy_crosswalk: DataFrame, options: Options
 ) -> DataFrame:

@@ -22,7 +22,7 @@ from secweave.sources.csv_feeds import FEEDS
 from secweave.sources.deliveries import land_deliveries
 from secweave.sources.loading import FeedTables, LoadedSource
 from secweave.sources.raw import CatalogSource, FolderSource
-from secweave.sources.scratch import scratch_scope
+from secweave.sources.scratch import materialize, scratch_scope
 from secweave.sources.tables import StoredTable
 from tests import book
 from tests.book import message, security
@@ -263,3 +263,22 @@ def test_master_shuffles_an_image_only_when_it_arrives(spark, tmp_path, few_broa
         master.merge(many_messages(spark), "1")
     assert sum(shuffled) == 4000 + 1000
     assert bag(master.images.read(), "action") == {("kept",): 3500, ("updated",): 500, ("inserted",): 500}
+
+
+def test_mart_shuffles_a_row_only_when_it_is_converted(spark, tmp_path, few_broadcasts, fixed_plans):
+    layers, master = Conversion(book.tables(spark)), SecurityMaster(spark, tmp_path)
+    class_map = with_unused_classes(layers["map_asset_classes"])
+    mart = IncrementalMart(master, tmp_path / "mart", class_map, layers["strategy_crosswalk"])
+    master.load(many_securities(spark))
+    with shuffled_by_writes("security_description") as at_first:
+        mart.catch_up(Options())
+    master.merge(many_messages(spark), "1")
+    with shuffled_by_writes("security_description") as later:
+        mart.catch_up(Options())
+    assert (sum(at_first), sum(later)) == (4000, 1000)
+    assert bag(mart.table.read(), "ASSET_CLASS_CODE") == {("EQD",): 3500, ("FIHY",): 1000}
+
+
+def with_unused_classes(class_map):
+    unused = class_map.sparkSession.range(1000).selectExpr("concat('UNUSED', id) AS src_asset_class_code")
+    return materialize(class_map.unionByName(unused, allowMissingColumns=True))
