@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secweave.operators.lookups import lookup_matched, lookup_unmatched
-from secweave.plans.extract import TARGET_COLUMNS, apply_change_extract, change_extract, signed_copies
+from secweave.plans.extract import TARGET_COLUMNS, apply_change_extract, change_extract, row_hash, signed_copies
 from secweave.sources.scratch import materialize, scratch_scope
 from secweave.sources.tables import Commit, PublishedTable, StoredTable
 
@@ -36,7 +36,7 @@ class ControlTotal:
     def of(cls, table: DataFrame, columns: Sequence[str], copies: Column | int = 1) -> ControlTotal:
         """The total of the `columns`, from one scan. Each row counts `copies` times, which may be negative."""
         weight = F.lit(copies).cast("decimal(18,0)")
-        sums = table.agg(F.sum(weight), F.sum(weight * _row_hash(columns).cast("decimal(19,0)"))).first()
+        sums = table.agg(F.sum(weight), F.sum(weight * row_hash(columns).cast("decimal(19,0)"))).first()
         return cls(*(int(each or 0) for each in sums))
 
     @classmethod
@@ -123,14 +123,9 @@ def with_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
     Only rows with the hash of a removed one are set against the changes, by all their columns. While those hashes
     are few enough to broadcast, the other rows are not shuffled.
     """
-    row_hash = _row_hash(table.columns).alias(ROW_HASH)
-    hashed = table.select("*", row_hash)
-    removed = materialize(changes.where(signed_copies() < 0).select(row_hash).distinct())
+    own_hash = row_hash(table.columns).alias(ROW_HASH)
+    hashed = table.select("*", own_hash)
+    removed = materialize(changes.where(signed_copies() < 0).select(own_hash).distinct())
     touched = lookup_matched(hashed, removed, ROW_HASH).drop(ROW_HASH)
     untouched = lookup_unmatched(hashed, removed, ROW_HASH).drop(ROW_HASH)
     return untouched.unionByName(apply_change_extract(touched, changes))
-
-
-def _row_hash(columns: Sequence[str]) -> Column:
-    """Spark's hash passes over nulls, so each value is preceded by whether it is one."""
-    return F.xxhash64(*(part for name in columns for part in (F.col(name).isNull(), F.col(name))))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
+from secweave.operators.filters import split_by_keys
 from secweave.operators.hierarchy import repeat_copies
-from secweave.operators.lookups import lookup, lookup_matched
+from secweave.operators.lookups import lookup
 from secweave.plans.target import MART_LAYOUT
 from secweave.sources.scratch import materialize, scratch_scope
 from secweave.sources.tables import materialize_table
@@ -26,21 +28,17 @@ def change_extract(
     `copies` is the difference. `change` is update_before or update_after if the key is on exactly one row of each
     table, and otherwise delete or insert. Null equals null, but a null key is never updated. Other columns are ignored.
 
-    The tables are shuffled once, by all columns, so neither a key on many rows nor many copies of a row weigh on
-    one task. After that only the keys that have changed are counted.
+    Of the whole tables, only keys and 64-bit checksums are shuffled. The rows of the keys that differ are then
+    compared by all columns, so neither a key on many rows nor many copies of a row weigh on one task.
     """
     both = _signed(old, columns, -1).union(_signed(new, columns, 1))
-    differences = materialize(_net(both, columns).where(F.col("copies") != 0))
+    changed = _changed_keys(both, columns, key)
+    candidates, _ = split_by_keys(both, changed.select(key))
+    differences = _net(lookup(candidates, changed, key), [*columns, "_is_update"]).where(F.col("copies") != 0)
     is_gain = F.col("copies") > 0
-    updated = (
-        lookup_matched(both.select(key, "copies"), differences, key)
-        .groupBy(key)
-        .agg(((F.count_if(is_gain) == 1) & (F.count_if(~is_gain) == 1)).alias("_is_update"))
-        .where("_is_update")
-    )
     as_update = F.when(is_gain, UPDATE_AFTER).otherwise(UPDATE_BEFORE)
     change = F.when(F.col("_is_update"), as_update).when(is_gain, INSERT).otherwise(DELETE)
-    return lookup(differences, updated, key).select(change.alias("change"), F.abs("copies").alias("copies"), *columns)
+    return differences.select(change.alias("change"), F.abs("copies").alias("copies"), *columns)
 
 
 def publish_change_extract(old: DataFrame, new: DataFrame, target: str) -> DataFrame:
@@ -62,6 +60,25 @@ def signed_copies() -> Column:
     return F.when(F.col("change").isin(DELETE, UPDATE_BEFORE), -1).otherwise(1) * F.col("copies")
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """Spark's hash passes over nulls, so each value is preceded by whether it is one."""
+    return F.xxhash64(*(part for name in columns for part in (F.col(name).isNull(), F.col(name))))
+
+
+def _changed_keys(both: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
+    """The keys whose rows differ in number or in the sum of their hashes, and whether each table has just one."""
+    # The hash cannot see nulls inside nested values, so with those no key is taken to be unchanged.
+    is_flat = all(isinstance(field.dataType, AtomicType) for field in both.schema)
+    signed_hash = F.col("copies").cast("decimal(1,0)") * row_hash(columns).cast("decimal(19,0)")
+    totals = both.groupBy(key).agg(
+        F.count_if(F.col("copies") < 0).alias("_before"),
+        F.count_if(F.col("copies") > 0).alias("_after"),
+        (F.sum(signed_hash) != 0 if is_flat else F.lit(True)).alias("_differs"),
+    )
+    changed = totals.where("_before != _after OR _differs")
+    return materialize(changed.select(key, F.expr("_before = 1 AND _after = 1").alias("_is_update")))
+
+
 def _signed(rows: DataFrame, columns: Sequence[str], sign: int) -> DataFrame:
     return rows.select(*columns, F.lit(sign).cast("bigint").alias("copies"))
 

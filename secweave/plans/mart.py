@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,12 +37,13 @@ def securities_mart(
 
     An id on a single row has that row's own strategy, so only repeated ids need their strategy map
     row. While those and the class map are small enough to broadcast, nothing but the ids is shuffled.
-    Beyond that the mappings are resolved on the key columns, and the wide rows are shuffled once.
+    Beyond that the wide rows are shuffled once; several large mappings are first resolved on the key columns.
     `rivals` is the securities' `rival_codes`, if they are at hand.
     """
     rivals = rival_codes(securities) if rivals is None else rivals
     strategy = F.coalesce("agreed", F.struct(*FROM_STRATEGY_MAP))
 
+    @cache
     def agreements() -> DataFrame:
         winners = map_strategies(rivals, class_map, strategy_crosswalk, options)
         return materialize(winners.select("security_id", F.struct(*FROM_STRATEGY_MAP).alias("agreed")))
@@ -52,7 +53,7 @@ def securities_mart(
         both = lookup(*run_concurrently(rows.sparkSession, [own_targets, agreements]), "security_id", origin=rows)
         return both.withColumns({name: strategy[name] for name in FROM_STRATEGY_MAP}).drop("agreed")
 
-    if is_small(class_targets(class_map)) and is_small(strategy_crosswalk):
+    if is_small(strategy_crosswalk) and (is_small(class_targets(class_map)) or is_small(agreements())):
         return to_layout(mapped(securities), options)
     return to_layout(enrich_by_keys(securities, MAPPED_BY, mapped), options)
 

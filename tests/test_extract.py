@@ -12,7 +12,7 @@ from secweave.plans.options import Options
 from secweave.session import local_frame
 from secweave.sources.scratch import materialize
 from tests import book
-from tests.support import bag
+from tests.support import bag, shuffled_by_writes
 
 ROWS = "id string, name string"
 
@@ -55,3 +55,22 @@ def test_audit_columns_are_no_change_and_a_rerun_replaces_the_extract(spark, tmp
     for _ in range(2):
         assert bag(publish_change_extract(mart.limit(0), mart, tmp_path), "change", "copies") == bag([("insert", 1)])
     assert publish_change_extract(mart, mart.replace("DIRECT", "FALLBACK"), tmp_path).isEmpty()
+
+
+def test_unchanged_rows_are_not_shuffled(spark, few_broadcasts, fixed_plans):
+    old = [(str(number), "a") for number in range(10_000)]
+    new = [*((key, "b") for key, _ in old[:1000]), *old[1000:]]
+    with shuffled_by_writes("name") as shuffled:
+        changes = materialize(extract(spark, old, new))
+    assert sum(shuffled) < 2100
+    assert bag(changes, "change", "name") == {("update_before", "a"): 1000, ("update_after", "b"): 1000}
+
+
+@pytest.mark.parametrize(
+    ("data_type", "old", "new"),
+    [("string", ("a", None), (None, "a")), ("array<string>", (["a", None], []), ([None, "a"], []))],
+)
+def test_null_that_moves_is_a_change(spark, data_type, old, new):
+    tables = (local_frame(spark, [("x", *row)], f"id string, one {data_type}, two {data_type}") for row in (old, new))
+    changes = change_extract(*tables, ["id", "one", "two"], "id")
+    assert bag(changes, "change") == bag([("update_before",), ("update_after",)])
