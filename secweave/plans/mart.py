@@ -25,6 +25,9 @@ FULL_LAYOUT = (*target.MART_LAYOUT, *target.AUDIT_LAYOUT)
 # What a security takes from the strategy map.
 FROM_STRATEGY_MAP = [*STRATEGY_TARGETS, "strategy_mapping_method"]
 
+# A join in the buckets compares each row of an id with each of that id's codes, which is cheap up to so many rows.
+FEW_ROWS_PER_ID = 1000
+
 
 def securities_mart(
     securities: DataFrame,
@@ -70,7 +73,7 @@ def mart_from_maps(
     """Convert every staged row by two given maps, so that the mart agrees with them whatever the source now says.
 
     The class follows the row's own code and the strategy its id. The wide rows are shuffled once at most.
-    If they are `bucketed` by id like the strategy map, that join, the only one of two large tables, moves neither.
+    If they are `bucketed` by id like the strategy map, that join moves neither, and the classes are brought to them.
     """
     classes = measured(class_targets(class_map))
     strategies = cut_from(strategy_map, strategy_map.select("security_id", *FROM_STRATEGY_MAP))
@@ -81,11 +84,34 @@ def mart_from_maps(
         with_strategy = lookup(rows, strategies, "security_id", stored=True)
         return fill_unknown_class(with_target_class(with_strategy, classes, origin=rows), options)
 
+    if bucketed and not is_small(classes) and _most_rows_of_an_id(securities) <= FEW_ROWS_PER_ID:
+        return to_layout(fill_unknown_class(_mapped_in_buckets(securities, classes, strategies), options), options)
     if bucketed or is_small(classes) or is_small(strategies):
         return to_layout(mapped(securities), options)
     return to_layout(enrich_by_keys(securities, ["security_id", "asset_class_code"], mapped), options)
 
 
+def _most_rows_of_an_id(securities: DataFrame) -> int:
+    return securities.dropna(subset="security_id").groupBy("security_id").count().agg(F.max("count")).first()[0] or 0
+
+
+def _mapped_in_buckets(securities: DataFrame, classes: DataFrame, strategies: DataFrame) -> DataFrame:
+    """Add both maps to rows that are bucketed by id. Only ids, codes and the rows without an id are shuffled."""
+    has_id = F.col("security_id").isNotNull()
+    codes = securities.select("security_id", "asset_class_code").dropna().distinct()
+    steps = [
+        partial(with_target_class, codes, classes, origin=securities),
+        partial(lookup, securities.where(has_id), strategies, "security_id", stored=True),
+        partial(with_target_class, securities.where(~has_id), classes),
+    ]
+    classed, with_strategy, without_id = run_concurrently(securities.sparkSession, steps)
+    classed = classed.withColumnsRenamed({"security_id": "_id", "asset_class_code": "_code"})
+    # As an equality the code would become a key of the join, and Spark would shuffle both sides by it.
+    same_code = F.col("asset_class_code").between(F.col("_code"), F.col("_code"))
+    with_both = classed.hint("merge").join(with_strategy, (F.col("_id") == F.col("security_id")) & same_code, "right")
+    return with_both.drop("_id", "_code").unionByName(without_id, allowMissingColumns=True)
+
+
 def convert_independently(
     securities: DataFrame,
     class_map: DataFrame,

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from secweave.functions.text import normalize
-from secweave.operators.lookups import lookup, lookup_unmatched
+from secweave.operators.filters import drop_matched
+from secweave.operators.lookups import lookup
 from secweave.plans.build import build
 from secweave.plans.options import Options
 from secweave.plans.warehouse import Warehouse
@@ -52,7 +53,7 @@ def latest_deliveries(delivered: DataFrame, key: Column) -> DataFrame:
 
 def apply_deliveries(table: DataFrame, latest: DataFrame, key: Column) -> DataFrame:
     """Replace all rows of each key among the `latest_deliveries`. The others stay, those without a key included."""
-    staying = lookup_unmatched(table.withColumn("_key", key), latest.withColumn("_key", key), "_key")
+    staying = drop_matched(table.withColumn("_key", key), latest.withColumn("_key", key), ["_key"])
     return staying.select(table.columns).union(latest.select(table.columns))
 
 

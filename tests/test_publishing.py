@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from secweave.plans import build, nightly
 from secweave.plans.conversion import Conversion
 from secweave.plans.incremental import IncrementalMart, SecurityMaster
+from secweave.plans.mart import mart_from_maps
 from secweave.plans.options import Options
 from secweave.plans.staging import stage_securities, stage_updates
 from secweave.plans.status import build_status
@@ -26,7 +27,7 @@ from secweave.sources.scratch import materialize, scratch_scope
 from secweave.sources.tables import StoredTable
 from tests import book
 from tests.book import message, security
-from tests.support import bag, plan_nodes, records, shuffled_by_writes, stop
+from tests.support import bag, plan_nodes, records, rows_shuffled, shuffled_by_writes, stop
 
 
 def writes_per_table(warehouse: Warehouse) -> dict[str, int]:
@@ -282,3 +283,22 @@ def test_mart_shuffles_a_row_only_when_it_is_converted(spark, tmp_path, few_broa
 def with_unused_classes(class_map):
     unused = class_map.sparkSession.range(1000).selectExpr("concat('UNUSED', id) AS src_asset_class_code")
     return materialize(class_map.unionByName(unused, allowMissingColumns=True))
+
+
+def test_deliveries_replace_rows_without_shuffling_the_table(spark, few_broadcasts, fixed_plans):
+    def rows(first: int, end: int, origin: str):
+        return spark.range(first, end).withColumn("origin", F.lit(origin))
+
+    updated = nightly.apply_deliveries(rows(0, 4000, "table"), rows(3500, 4500, "file"), F.col("id"))
+    assert rows_shuffled(updated, "origin") == 0 and bag(updated, "origin") == {("table",): 3500, ("file",): 1000}
+
+
+@pytest.mark.parametrize("fill_unknown", [False, True])
+def test_large_class_map_is_brought_to_the_bucketed_master(spark, tmp_path, few_broadcasts, fixed_plans, fill_unknown):
+    codes = ["HOME", "HOME", "JUNK", "UNKNOWN", None]
+    given = book.tables(spark, *(security("x", code) for code in codes), security("y", "SMALL"), security(None, "JUNK"))
+    layers = Conversion(given, Options(book.NOON, fill_unknown=fill_unknown))
+    master = stage_securities(Warehouse(spark, tmp_path).keep_raw({"securities": given["securities"]})["securities"])
+    maps = with_unused_classes(layers["map_asset_classes"]), layers["map_strategies"]
+    mart = mart_from_maps(master, *maps, layers.options, bucketed=True)
+    assert rows_shuffled(mart, "security_description") == 1 and bag(mart) == bag(layers["securities_mart"])
