@@ -13,7 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from secweave.operators.lookups import lookup_matched, lookup_unmatched
+from secweave.operators.filters import split_by_keys
+from secweave.operators.hierarchy import repeat_copies
+from secweave.operators.lookups import union_tiers
 from secweave.plans.extract import TARGET_COLUMNS, apply_change_extract, change_extract, row_hash, signed_copies
 from secweave.sources.scratch import materialize, scratch_scope
 from secweave.sources.tables import Commit, PublishedTable, StoredTable
@@ -120,12 +122,15 @@ class ChangeFeed:
 def with_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
     """The table after any number of consecutive extracts, in any order.
 
-    Only rows with the hash of a removed one are set against the changes, by all their columns. While those hashes
-    are few enough to broadcast, the other rows are not shuffled.
+    Only rows that may have the hash of a removed one are set against each other, by all their columns. The other
+    rows, held or added, are not shuffled.
     """
     own_hash = row_hash(table.columns).alias(ROW_HASH)
-    hashed = table.select("*", own_hash)
-    removed = materialize(changes.where(signed_copies() < 0).select(own_hash).distinct())
-    touched = lookup_matched(hashed, removed, ROW_HASH).drop(ROW_HASH)
-    untouched = lookup_unmatched(hashed, removed, ROW_HASH).drop(ROW_HASH)
-    return untouched.unionByName(apply_change_extract(touched, changes))
+    removed = materialize(changes.where(signed_copies() < 0).select(own_hash))
+
+    def split(rows: DataFrame) -> list[DataFrame]:
+        return [part.drop(ROW_HASH) for part in split_by_keys(rows.select("*", own_hash), removed)]
+
+    (touched, untouched), (contested, added) = split(table), split(changes)
+    added = repeat_copies(added.select(*table.columns, signed_copies().alias("copies")).where("copies > 0"))
+    return union_tiers(untouched, added, apply_change_extract(touched, contested))

@@ -32,6 +32,8 @@ def change_extract(
     compared by all columns, so neither a key on many rows nor many copies of a row weigh on one task.
     """
     both = _signed(old, columns, -1).union(_signed(new, columns, 1))
+    if old.isEmpty():
+        return _all_inserted(both, columns, key)
     changed = _changed_keys(both, columns, key)
     candidates, _ = split_by_keys(both, changed.select(key))
     differences = _net(lookup(candidates, changed, key), [*columns, "_is_update"]).where(F.col("copies") != 0)
@@ -65,6 +67,13 @@ def row_hash(columns: Sequence[str]) -> Column:
     return F.xxhash64(*(part for name in columns for part in (F.col(name).isNull(), F.col(name))))
 
 
+def _all_inserted(signed: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
+    """The extract that fills an empty table. Only rows that share their key can be copies, so no others move."""
+    repeated = materialize(signed.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(key))
+    sharing, single = split_by_keys(signed, repeated)
+    return single.unionByName(_net(sharing, columns)).select(F.lit(INSERT).alias("change"), "copies", *columns)
+
+
 def _changed_keys(both: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     """The keys whose rows differ in number or in the sum of their hashes, and whether each table has just one."""
     # The hash cannot see nulls inside nested values, so with those no key is taken to be unchanged.

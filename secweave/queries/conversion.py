@@ -244,7 +244,9 @@ def downstream_mart_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     source, warehouse, root = FolderSource(spark, data_dir), new_warehouse(spark), scratch_folder(spark)
     feed, copy = ChangeFeed(spark, f"{root}/feed"), f"{root}/copy"
-    build.publish_layers(source, warehouse, Options(RUN_TIME))
+    # Bucketed by id once, the master need not be shuffled by any of the three builds.
+    raw = warehouse.keep_raw({"securities": source["securities"]}, beside=source)
+    build.publish_layers(raw, warehouse, Options(RUN_TIME))
     feed.send(warehouse["securities_mart"])
     feed.receive(copy)
 

@@ -11,7 +11,7 @@ from secweave.plans.change_feed import ChangeFeed, ControlTotal, OutOfStep, with
 from secweave.session import local_frame
 from secweave.sources.scratch import materialize
 from secweave.sources.tables import PublishedTable, StoredTable
-from tests.support import bag, plan_nodes
+from tests.support import bag, plan_nodes, shuffled_by_writes
 
 COLUMNS = ["id", "name"]
 
@@ -103,3 +103,15 @@ def test_untouched_rows_are_not_shuffled(spark, table, fixed_plans):
     untouched = next(node for node in plan_nodes(changed) if node.nodeName() == "Union").children().head().toString()
     assert "LeftAnti" in untouched and "hashpartitioning" not in untouched
     assert bag(changed) == bag([("x", "a"), ("y", "b")])
+
+
+def test_large_batches_shuffle_only_copies_and_removed_rows(feed, copy, table, few_broadcasts, fixed_plans):
+    first = [(str(number), "a") for number in range(5000)] + [(None, "a")] * 2
+    second = [*((key, "b") for key, _ in first[:1000]), *first[1000:]]
+    with shuffled_by_writes("name") as at_first:
+        assert feed.send(table(*first)).count() == 5001
+        feed.receive(copy.path)
+    feed.send(table(*second))
+    with shuffled_by_writes("name") as later:
+        assert bag(feed.receive(copy.path)) == bag(second)
+    assert sum(at_first) < 20 and sum(later) < 2020
