@@ -16,6 +16,7 @@ from secweave.functions.codes import first_label
 from secweave.functions.conversions import try_convert
 from secweave.functions.text import empty_to_null, trim
 from secweave.operators.lookups import lookup
+from secweave.operators.skew import estimated_bytes
 from secweave.sources import schemas
 from secweave.sources.deliveries import read_lines, with_true_names
 from secweave.sources.scratch import materialize
@@ -29,6 +30,8 @@ FILE = ["day_folder", "file_name"]
 
 REJECTS_SCHEMA = schemas.all_text(["file_name", "line", "reason"])
 
+BYTES_PER_TASK = 128 * 2**20
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -82,8 +85,10 @@ class ParsedFiles:
         split = chosen.withColumn("fields", F.explode(F.array(feed.split(F.col("line")))))
         names_columns = F.lower(F.array_join("fields", ",", "")) == ",".join(feed.schema.names).lower()
         judged = split.withColumns({"fault": self._fault(), "names_columns": names_columns})
+        # Spark gives a task only a few dozen files, however small, and each task would store a file of its own.
+        tasks = max(lines.sparkSession.sparkContext.defaultParallelism, estimated_bytes(lines) // BYTES_PER_TASK + 1)
         # Stored, because line numbers hold for one reading only. An unquoted line is just its fields.
-        parsed = materialize(judged if feed.quoted else judged.drop("line"))
+        parsed = materialize((judged if feed.quoted else judged.drop("line")).coalesce(tasks))
 
         is_header = F.col("names_columns") & ~F.col("fault").eqNullSafe(WRONG_FIELD_COUNT)
         first = F.min(F.struct("place", is_header.alias("is_header"), "fault"))

@@ -227,3 +227,13 @@ def test_header_drift_compares_untrimmed_names_at_their_first_position(spark):
             ("drifted", "end_dt ", "unexpected", None, 6),
         ]
     )
+
+
+def test_many_small_files_are_not_stored_as_many_again(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(5 * cores):
+        (tmp_path / f"{number}.csv").write_text(f"a,b\n{number},x\n")
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        rows = csv_feed_load(spark, str(tmp_path), ["a", "b"]).rows()
+    assert len(rows.inputFiles()) <= 2 * cores
+    assert bag(rows) == bag((f"{number}.csv", str(number), "x") for number in range(5 * cores))
